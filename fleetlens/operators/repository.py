@@ -1,0 +1,91 @@
+"""The central workload repository, into which staged exports are merged."""
+
+from collections.abc import Mapping
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetlens.actions import run_together
+from fleetlens.primitives.joins import lookup
+from fleetlens.sinks.append_tables import AppendTable
+from fleetlens.sources.schemas import FACT_TABLES, KEYS, RUN_KEY, SCHEMAS, SNAPSHOT_KEY
+from fleetlens.sources.tables import table_path
+from fleetlens.storage import materialize
+
+_ROW_COUNTS = {
+    "db_snapshots": "snapshot_rows",
+    "counters": "counter_rows",
+    "io_counters": "io_rows",
+    "sql_stats": "sql_rows",
+}
+
+
+class Repository:
+    """Five tables without copies, laid out like a data folder so that every workload job can read them.
+
+    What cannot be loaded is kept under ``set_aside``, with a ``reject_reason``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self.tables = {
+            name: AppendTable(spark, table_path(folder, name), SCHEMAS[name], key) for name, key in KEYS.items()
+        }
+        self.set_aside = {
+            name: AppendTable(
+                spark,
+                table_path(f"{folder}/set_aside", name),
+                f"{SCHEMAS[name]}, reject_reason string",
+                [*key, "reject_reason"],
+            )
+            for name, key in KEYS.items()
+        }
+
+    def load(self, staged: Mapping[str, DataFrame]) -> DataFrame:
+        """Merge every staged export that holds exactly one database, and report on all of them.
+
+        Rows that are already there are skipped, so a load that stopped is resumed by repeating it.
+        Snapshots are stored last: jobs see a fact only through its snapshot, so never half an export.
+        """
+        snapshots = staged["db_snapshots"]
+        exports = materialize(snapshots.groupBy("export_id").agg(F.count_distinct("dbid").alias("dbid_count")))
+        judged = materialize(
+            lookup(snapshots.distinct(), exports, ["export_id"]).withColumn("is_accepted", F.expr("dbid_count = 1"))
+        )
+        runs = judged.groupBy(*RUN_KEY).agg(F.bool_or("is_accepted").alias("is_accepted"))
+        owners = judged.select(*SNAPSHOT_KEY, "is_accepted")
+
+        dependants = {name: lookup(staged[name], owners, SNAPSHOT_KEY, "left") for name in FACT_TABLES}
+        dependants["db_instances"] = lookup(staged["db_instances"], runs, RUN_KEY, "left")
+        run_together(
+            self._spark,
+            *[partial(self._accept, name, rows) for name, rows in dependants.items()],
+            *[partial(self._reject, name, rows) for name, rows in (dependants | {"db_snapshots": judged}).items()],
+        )
+        self._accept("db_snapshots", judged)
+
+        outcomes = exports.withColumn("outcome", F.expr("IF(dbid_count = 1, 'loaded', 'rejected')"))
+        return lookup(outcomes, self.rows_by_export(), ["export_id"], "left").fillna(0, list(_ROW_COUNTS.values()))
+
+    def rows_by_export(self) -> DataFrame:
+        """How many rows of each table the repository holds for each export."""
+        snapshots = self.tables["db_snapshots"].read().select(*SNAPSHOT_KEY, "export_id")
+        rows = [self.tables[name].read().selectExpr(*SNAPSHOT_KEY, f"'{name}' AS source") for name in _ROW_COUNTS]
+        per_snapshot = (
+            reduce(DataFrame.union, rows)
+            .groupBy(*SNAPSHOT_KEY)
+            .agg(*[F.expr(f"count_if(source = '{name}') AS {column}") for name, column in _ROW_COUNTS.items()])
+        )
+        totals = [F.sum(column).alias(column) for column in _ROW_COUNTS.values()]
+        return lookup(per_snapshot, snapshots, SNAPSHOT_KEY).groupBy("export_id").agg(*totals)
+
+    def _accept(self, name: str, rows: DataFrame) -> None:
+        table = self.tables[name]
+        table.append_new(rows.where("is_accepted").select(table.schema.names).distinct())
+
+    def _reject(self, name: str, rows: DataFrame) -> None:
+        table = self.set_aside[name]
+        reason = F.expr("IF(is_accepted IS NULL, 'no snapshot', 'export holds several databases')")
+        rejected = rows.where("is_accepted IS NOT TRUE").withColumn("reject_reason", reason)
+        table.append_new(rejected.select(table.schema.names).distinct())

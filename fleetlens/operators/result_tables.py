@@ -1,0 +1,158 @@
+"""The keyed vCPU and redo tables, kept up to date batch by batch.
+
+Both end in the same state however their input is cut into batches, ordered or repeated.
+"""
+
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetlens.actions import run_together
+from fleetlens.functions.numbers import MIB, MICROS_PER_SECOND, round_ratio
+from fleetlens.functions.times import epoch_micros, format_time, from_epoch_micros
+from fleetlens.operators.constraints import check_texts, check_unique
+from fleetlens.operators.counters import sample_counters, with_rises
+from fleetlens.operators.cpu import CPU_STATISTICS, DB_TIME, HEADROOM
+from fleetlens.operators.snapshots import healthy, with_names
+from fleetlens.primitives.joins import lookup
+from fleetlens.sinks.append_tables import AppendTable
+from fleetlens.sinks.keyed_table import KeyedTable
+from fleetlens.sources.files import explode_lines
+from fleetlens.sources.records import RecordFormat
+from fleetlens.sources.schemas import INSTANCE_KEY, SNAPSHOT_KEY
+from fleetlens.storage import materialize
+
+_NAME_LENGTHS = {"host_name": 25, "instance_name": 25}
+
+
+def arrival_batches(rows: DataFrame, arrival_time: str, count: int) -> Iterator[DataFrame]:
+    """Cut a backlog into up to ``count`` batches of similar size, oldest first. Every row is in one."""
+    if count < 1:
+        raise ValueError(f"the number of batches must be at least 1, got {count}")
+    shares = [i / count for i in range(1, count)]
+    cuts = rows.select(F.percentile_approx(epoch_micros(arrival_time), shares, 100)).first()[0] if shares else None
+    for after, until in pairwise([None, *sorted(set(cuts or [])), None]):
+        batch = rows
+        if after is not None:
+            batch = batch.where(F.col(arrival_time) > from_epoch_micros(F.lit(after)))
+        if until is not None:
+            batch = batch.where(F.col(arrival_time) <= from_epoch_micros(F.lit(until)))
+        yield batch
+
+
+class VcpuTable:
+    """vCPU and DB time between consecutive healthy snapshots, by host and instance name.
+
+    The two snapshots of a pair can arrive in different batches, and a clone can claim a key that was
+    already published. So each snapshot's counters are kept in ``samples``, and a batch recomputes every
+    key next to one of its snapshots, withdrawing rows that have become ambiguous.
+    """
+
+    KEY = ("host_name", "instance_name", "begin_snap", "end_snap")
+    SCHEMA = """
+        host_name string, instance_name string, begin_snap bigint, end_snap bigint,
+        snap_interval_ms bigint, snap_date string, vcpu double, dbtime_min double"""
+    _SAMPLE_SCHEMA = """
+        dbid bigint, instance_number int, snap_id bigint, startup_time timestamp_ntz,
+        host_name string, instance_name string, end_time timestamp_ntz, length_micros bigint,
+        foreground bigint, background bigint, db_time bigint"""
+    _STATISTICS = CPU_STATISTICS | {"db_time": DB_TIME}
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._samples = AppendTable(spark, f"{folder}/samples", self._SAMPLE_SCHEMA, SNAPSHOT_KEY)
+        self.table = KeyedTable(spark, f"{folder}/table", self.SCHEMA, self.KEY)
+        self.rejected = KeyedTable(
+            spark,
+            f"{folder}/rejected",
+            f"dbid bigint, instance_number int, {self.SCHEMA}, reject_reason string",
+            [*INSTANCE_KEY, "end_snap"],
+        )
+
+    def apply(self, snapshots: DataFrame, counters: DataFrame, instances: DataFrame) -> None:
+        """Take in a batch of snapshots with their counters and runs."""
+        snapshots = healthy(snapshots)
+        self._samples.append_new(with_names(sample_counters(counters, snapshots, self._STATISTICS), instances, "left"))
+
+        neighbours = with_names(snapshots, instances, "left").selectExpr(
+            "explode(sequence(snap_id - 1, snap_id + 1)) AS snap_id", *_NAME_LENGTHS
+        )
+        nearby = lookup(self._samples.read(), neighbours.distinct(), neighbours.columns, "left_semi", nulls_match=True)
+        checked = check_unique(materialize(check_texts(self._pairs(nearby), _NAME_LENGTHS)), self.KEY)
+
+        rejected = checked.where("reject_reason IS NOT NULL")
+        withdrawn = rejected.select(*self.KEY, "reject_reason").distinct()
+        changes = checked.where("reject_reason IS NULL").unionByName(withdrawn, allowMissingColumns=True)
+        run_together(
+            self._spark,
+            lambda: self.rejected.upsert(rejected),
+            lambda: self.table.upsert(changes, delete_when=F.isnotnull("reject_reason")),
+        )
+
+    def _pairs(self, samples: DataFrame) -> DataFrame:
+        return with_rises(samples, self._STATISTICS).select(
+            *INSTANCE_KEY,
+            *_NAME_LENGTHS,
+            F.expr("snap_id - 1 AS begin_snap"),
+            F.expr("snap_id AS end_snap"),
+            F.expr("(length_micros - pmod(length_micros, 1000)) div 1000 AS snap_interval_ms"),
+            format_time("end_time", "yyyy-MM-dd HH:mm").alias("snap_date"),
+            round_ratio("foreground_rise + background_rise", "length_micros", factor=HEADROOM).alias("vcpu"),
+            round_ratio("db_time_rise", factor=Fraction(1, 60 * MICROS_PER_SECOND)).alias("dbtime_min"),
+        )
+
+
+class RedoTable:
+    """Redo rates in MiB per second by host, instance name and snapshot, loaded from spool files.
+
+    Each row remembers the file and line it came from, so a later spool corrects an earlier one whichever
+    is loaded first.
+    """
+
+    KEY = ("host_name", "instance_name", "end_snap")
+    _VALUES = ("dbid", "snap_date", "snap_interval_s", "redo_mo_s")
+    _ORIGIN = ("mtime", "file_path", "line_no")
+    _SCHEMA = """
+        host_name string, instance_name string, end_snap int, dbid bigint, snap_date string,
+        snap_interval_s int, redo_mo_s double, mtime timestamp_ntz, file_path string, line_no int"""
+    _FORMAT = RecordFormat(
+        """host_name string, end_snap int NOT NULL, dbid bigint NOT NULL, instance_name string,
+        snap_date string, snap_interval_s int NOT NULL, redo_bytes_s double""",
+        separator="|",
+        trim=True,
+    )
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self.table = KeyedTable(spark, f"{folder}/table", self._SCHEMA, self.KEY, precedence=self._ORIGIN)
+        self.rejected = KeyedTable(
+            spark,
+            f"{folder}/rejected",
+            "file_path string, line_no int, line string, reject_reason string",
+            ["file_path", "line_no"],
+        )
+
+    def apply(self, spools: DataFrame) -> None:
+        """Take in a batch of spool files."""
+        lines = explode_lines(spools.select("file_path", "mtime", "file_text"))
+        records = self._FORMAT.read_strictly(lines.where(self._FORMAT.has_all_fields(self._FORMAT.split("line"))))
+        checked = materialize(check_texts(records, _NAME_LENGTHS | {"snap_date": 14}))
+        winners = (
+            checked.where("reject_reason IS NULL")
+            .withColumn("redo_mo_s", F.col("redo_bytes_s") / MIB)
+            .groupBy(*self.KEY)
+            .agg(F.max(F.struct(*self._ORIGIN, *self._VALUES)).alias("latest"))
+            .select(*self.KEY, "latest.*")
+        )
+        run_together(
+            self._spark,
+            lambda: self.rejected.upsert(checked.where("reject_reason IS NOT NULL")),
+            lambda: self.table.upsert(winners),
+        )
+
+    def read(self) -> DataFrame:
+        """The current rows, without their origin."""
+        return self.table.read().select(*self.KEY, *self._VALUES)
