@@ -30,7 +30,8 @@ WITH read_tables AS (
            map(list(label), list(if(regexp_full_match(cell, '[0-9]+'), try_cast(cell AS BIGINT), NULL))) AS integers,
            map(list(label), list(if(regexp_full_match(cell, '-?[0-9]*\.?[0-9]+'), try_cast(cell AS DOUBLE), NULL)))
                AS decimals,
-           map(list(label), list(cell[:7] || '20' || cell[8:])) AS times
+           map(list(label), list(if(regexp_full_match(cell, '\d\d-\w{3}-\d\d [\d:]+'), cell[:7] || '20' || cell[8:],
+                                    NULL))) AS times
     FROM firsts
     GROUP BY ALL
 ), reports AS (
