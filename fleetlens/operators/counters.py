@@ -10,16 +10,16 @@ The snapshots handed in decide which values exist at all. Filter them first (``h
 filtering afterwards would give other deltas at the edges.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import any_of
-from fleetlens.functions.times import micros_between, seconds_between
-from fleetlens.operators.snapshots import time_axis, with_times
-from fleetlens.primitives.series import with_predecessor, with_previous
+from fleetlens.functions.numbers import MICROS_PER_SECOND
+from fleetlens.operators.snapshots import time_axis, with_length, with_times
+from fleetlens.primitives.series import has_long_series, with_predecessor, with_previous
 from fleetlens.sources.schemas import RUN_KEY, SNAPSHOT_KEY, STATISTIC_KEY
 
 CUMULATIVE_GROUPS = ("time_model", "sysstat", "osstat", "event")
@@ -34,7 +34,7 @@ class Statistic(NamedTuple):
 
     def matches(self) -> Column:
         """Whether a row belongs to this statistic."""
-        return (F.col("stat_group") == self.group) & (F.col("stat_name") == self.name)
+        return (F.col("stat_name") == self.name) & (F.col("stat_group") == self.group)
 
     def value(self) -> Column:
         """The row's value if it belongs to this statistic, else null."""
@@ -61,27 +61,30 @@ def sample_counters(counters: DataFrame, snapshots: DataFrame, statistics: Mappi
     """
     rows = spread_statistics(counters, statistics).unionByName(time_axis(snapshots), allowMissingColumns=True)
     merged = [F.expr(f"max({name}) AS {name}") for name in rows.columns if name not in SNAPSHOT_KEY]
-    return (
-        rows.groupBy(*SNAPSHOT_KEY)
-        .agg(*merged)
-        .where("startup_time IS NOT NULL")
-        .withColumn("length_micros", micros_between("begin_time", "end_time"))
-    )
+    return with_length(rows.groupBy(*SNAPSHOT_KEY).agg(*merged).where("startup_time IS NOT NULL"))
 
 
-def with_deltas(samples: DataFrame, names: Collection[str]) -> DataFrame:
-    """Add ``<name>_delta``: the increase since the statistic's previous row in the run.
+def snapshot_deltas(counters: DataFrame, snapshots: DataFrame, statistics: Mapping[str, Statistic]) -> DataFrame:
+    """The samples that have any of the statistics, with ``<name>_delta`` for each.
 
-    It is null for the first row and if either value is null. A counter that fell gives a negative delta.
+    A delta is null for a statistic's first row in a run and if either value is null. A counter that fell
+    gives a negative one.
     """
-    rows = {f"{name}_row": F.expr(f"IF(has_{name}, struct({name}), NULL)") for name in names}
+    rows = {f"{name}_row": F.expr(f"IF(has_{name}, struct({name}), NULL)") for name in statistics}
+    deltas = {f"{name}_delta": F.expr(f"{name}_row.{name} - prev_{name}_row.{name}") for name in statistics}
+    samples = _sampled_snapshots(counters, snapshots, statistics).withColumns(rows)
     return (
-        with_previous(samples.withColumns(rows), RUN_KEY, "snap_id", list(rows))
-        .withColumns({f"{name}_delta": F.expr(f"{name}_row.{name} - prev_{name}_row.{name}") for name in names})
+        with_previous(samples, RUN_KEY, "snap_id", list(rows), split=has_long_series(snapshots, RUN_KEY))
+        .withColumns(deltas)
         .drop(*rows, *[f"prev_{name}" for name in rows])
     )
 
 
+def snapshot_rises(counters: DataFrame, snapshots: DataFrame, statistics: Mapping[str, Statistic]) -> DataFrame:
+    """The rises of some statistics, between consecutive snapshots that both have a row of any of them."""
+    return with_rises(_sampled_snapshots(counters, snapshots, statistics), statistics)
+
+
 def with_rises(samples: DataFrame, names: Collection[str]) -> DataFrame:
     """Keep the samples that directly follow another in their run, and add ``<name>_rise`` since that one."""
     return (
@@ -91,28 +94,30 @@ def with_rises(samples: DataFrame, names: Collection[str]) -> DataFrame:
     )
 
 
-def snapshot_deltas(counters: DataFrame, snapshots: DataFrame, statistics: Mapping[str, Statistic]) -> DataFrame:
-    """The deltas of some statistics, for each snapshot that has a row of any of them."""
-    return with_deltas(_sampled_snapshots(counters, snapshots, statistics), statistics)
+def series_deltas(facts: DataFrame, snapshots: DataFrame, series: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Deltas for facts whose series are told apart by columns, so that their names need not be known.
 
-
-def snapshot_rises(counters: DataFrame, snapshots: DataFrame, statistics: Mapping[str, Statistic]) -> DataFrame:
-    """The rises of some statistics, between consecutive snapshots that both have a row of any of them."""
-    return with_rises(_sampled_snapshots(counters, snapshots, statistics), statistics)
+    Gives each distinct fact that has a snapshot, with the times, ``prev_snap_id`` and ``<value>_delta``.
+    """
+    timed = with_times(facts.select(*SNAPSHOT_KEY, *series, *values).distinct(), snapshots)
+    rows = timed.withColumn("row", F.struct("snap_id", *values))
+    deltas = {f"{name}_delta": F.expr(f"row.{name} - prev_row.{name}") for name in values}
+    return (
+        with_previous(rows, [*RUN_KEY, *series], "snap_id", ["row"], split=has_long_series(snapshots, RUN_KEY))
+        .withColumns({"prev_snap_id": F.col("prev_row.snap_id"), **deltas})
+        .drop("row", "prev_row")
+    )
 
 
 def all_deltas(counters: DataFrame, snapshots: DataFrame, groups: Collection[str] = CUMULATIVE_GROUPS) -> DataFrame:
     """The delta of every statistic in some groups: one row per counter that has a snapshot."""
-    values = counters.where(F.col("stat_group").isin(*groups)).select(*SNAPSHOT_KEY, *STATISTIC_KEY, "stat_value")
-    timed = with_times(values.distinct(), snapshots).withColumns(
-        {"secs": seconds_between("begin_time", "end_time"), "row": F.struct("snap_id", "stat_value")}
-    )
-    return with_previous(timed, [*RUN_KEY, *STATISTIC_KEY], "snap_id", ["row"]).selectExpr(
+    cumulative = counters.where(F.col("stat_group").isin(list(groups)))
+    return series_deltas(cumulative, snapshots, STATISTIC_KEY, ["stat_value"]).selectExpr(
         *SNAPSHOT_KEY,
         *STATISTIC_KEY,
-        "prev_row.snap_id AS prev_snap_id",
-        "row.stat_value - prev_row.stat_value AS stat_delta",
-        "secs",
+        "prev_snap_id",
+        "stat_value_delta AS stat_delta",
+        f"length_micros / {MICROS_PER_SECOND} AS secs",
     )
 
 

@@ -29,9 +29,12 @@ def write_archives(logs: DataFrame, path: str) -> None:
     Whole files are range-sorted, so a busy host's month spreads over several tasks. Its parts, taken in
     name order, concatenate to one valid gzip stream with the lines in their original order.
     """
-    ordered = logs.where("size(lines) > 0").withColumn("text", F.array_join("lines", "\n"))
-    texts = ordered.orderBy(*_ARCHIVE, *_ORDER_IN_ARCHIVE).select(*_ARCHIVE, "text")
-    texts.write.mode("overwrite").partitionBy(*_ARCHIVE).text(path, compression="gzip")
+    order = [*_ARCHIVE, *_ORDER_IN_ARCHIVE]
+    # Opening many small archives costs more than their bytes, so the tasks must not be merged by size.
+    tasks = int(logs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = logs.where("size(lines) > 0").withColumn("text", F.array_join("lines", "\n"))
+    ordered = texts.repartitionByRange(tasks, *order).sortWithinPartitions(order).select(*_ARCHIVE, "text")
+    ordered.write.mode("overwrite").partitionBy(*_ARCHIVE).text(path, compression="gzip")
 
 
 def archive_manifest(logs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.times import HOUR, at, seconds_between, truncate_time, whole_seconds_between
+from fleetlens.functions.times import HOUR, at, micros_between, seconds_between, truncate_time, whole_seconds_between
 from fleetlens.primitives.joins import lookup
 from fleetlens.primitives.series import with_previous
 from fleetlens.sources.schemas import INSTANCE_KEY, RUN_KEY, SNAPSHOT_KEY
@@ -32,9 +32,14 @@ def time_axis(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def with_length(rows: DataFrame) -> DataFrame:
+    """Add ``length_micros``, the time from ``begin_time`` to ``end_time``."""
+    return rows.withColumn("length_micros", micros_between("begin_time", "end_time"))
+
+
 def with_times(facts: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add the times of each fact's snapshot. Facts without one drop out."""
-    return lookup(facts, time_axis(snapshots).dropDuplicates(list(SNAPSHOT_KEY)), SNAPSHOT_KEY)
+    """Add the times and the length of each fact's snapshot. Facts without one drop out."""
+    return lookup(facts, with_length(time_axis(snapshots).dropDuplicates(list(SNAPSHOT_KEY))), SNAPSHOT_KEY)
 
 
 def with_names(rows: DataFrame, instances: DataFrame, how: str = "inner") -> DataFrame:

@@ -69,26 +69,27 @@ def io_per_execution(sql_stats: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def most_expensive(sql_stats: DataFrame, limit: int) -> DataFrame:
-    """The statements with the most elapsed time in each database, and their share of its total."""
+    """The statements with the most elapsed time in each database, and their share of its total.
+
+    A database's total is an extra row without a ``sql_id`` that ranks first, so the table is read once.
+    """
     measures = {"elapsed_micro": "elapsed_time", "cpu_micro": "cpu_time", "executions": "executions"}
-    plans = (
+    totals = (
         sql_stats.dropDuplicates(_ROW_KEY)
         .groupBy("dbid", "sql_id", "plan_hash_value")
         .agg(*[F.expr(f"sum(coalesce({source}_delta, 0)) AS {name}") for name, source in measures.items()])
+        .groupingSets([["dbid", "sql_id"], ["dbid"]], "dbid", "sql_id")
+        .agg(*[F.sum(name).alias(name) for name in measures], F.count("*").alias("plan_count"))
     )
-    statements = plans.groupBy("dbid", "sql_id").agg(
-        *[F.sum(name).alias(name) for name in measures], F.count("*").alias("plan_count")
-    )
-    totals = plans.groupBy("dbid").agg(F.sum("elapsed_micro").alias("total_micro"))
-    top = top_per_group(statements, ["dbid"], [F.desc("elapsed_micro"), "sql_id"], limit)
-    return lookup(top, totals, ["dbid"]).selectExpr(
+    top = top_per_group(totals, ["dbid"], [F.isnotnull("sql_id"), F.desc("elapsed_micro"), "sql_id"], limit + 1)
+    return top.selectExpr(
         "dbid",
-        "rank_no",
+        "rank_no - 1 AS rank_no",
         "sql_id",
         *measures,
         "plan_count",
-        "try_divide(elapsed_micro, total_micro) AS elapsed_share",
-    )
+        "try_divide(elapsed_micro, min_by(elapsed_micro, rank_no) OVER (PARTITION BY dbid)) AS elapsed_share",
+    ).where("sql_id IS NOT NULL")
 
 
 def plan_regressions(sql_stats: DataFrame, min_slowdown: float) -> DataFrame:

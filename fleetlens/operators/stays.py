@@ -40,7 +40,6 @@ def resolve_intervals(services: DataFrame, stays: DataFrame, price_catalog: Data
         "overrides",
     ).distinct()
     first_day, last_day = f"DATE '{OPEN_START}'", f"DATE '{OPEN_END}'"
-    # A service without a stay is clipped to the open period too.
     clipped = (
         lookup(services.where(F.col("service_type") == LODGING_TYPE), stay_periods, ["source_stay_id"], "left")
         .where("is_excluded IS NOT TRUE")
@@ -50,10 +49,11 @@ def resolve_intervals(services: DataFrame, stays: DataFrame, price_catalog: Data
                 "end_date": F.expr(f"least(nvl(date(end_at), {last_day}), nvl(stay_end, {last_day}))"),
             }
         )
+        .selectExpr("*", "CAST(start_date AS TIMESTAMP_NTZ) AS opens", "CAST(end_date AS TIMESTAMP_NTZ) AS closes")
     )
     same_period = f"""filter(overrides, o -> o IS NOT NULL AND stay_start IS NOT NULL
-        AND nvl(o.start_at, TIMESTAMP_NTZ '{OPEN_START}') = CAST(start_date AS TIMESTAMP_NTZ)
-        AND nvl(o.end_at, TIMESTAMP_NTZ '{OPEN_END}') = CAST(end_date AS TIMESTAMP_NTZ))"""
+        AND nvl(o.start_at, TIMESTAMP_NTZ '{OPEN_START}') = opens
+        AND nvl(o.end_at, TIMESTAMP_NTZ '{OPEN_END}') = closes)"""
     overridden = clipped.withColumn("override", F.expr(f"explode_outer({same_period})"))
 
     # Despite its name, discount_pct holds the amount that a percentage discount comes to.
@@ -116,7 +116,7 @@ def merge_history(table: KeyedTable, intervals: DataFrame, touched: DataFrame, l
     Only those stays are recomputed, and only their rows that differ are written, so a row that is still
     right keeps its load time and merging again changes nothing.
     """
-    touched = materialize(touched.select("stay_id").distinct())
+    touched = touched.select("stay_id").distinct()
     wanted = price_history(lookup(intervals, touched, ["stay_id"], "left_semi"), load_time)
     stamps = ["inserted_at", "updated_at"]
     changes = materialize(

@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import MIB, MICROS_PER_SECOND, round_ratio
-from fleetlens.functions.times import micros_between, whole_seconds_between
-from fleetlens.operators.counters import Statistic, snapshot_deltas, snapshot_rises
-from fleetlens.operators.snapshots import with_names, with_times
+from fleetlens.functions.times import whole_seconds_between
+from fleetlens.operators.counters import Statistic, series_deltas, snapshot_deltas, snapshot_rises
+from fleetlens.operators.snapshots import with_names
 from fleetlens.primitives.ranking import top_per_group
-from fleetlens.primitives.series import with_previous
-from fleetlens.sources.schemas import INSTANCE_KEY, RUN_KEY, SNAPSHOT_KEY
+from fleetlens.sources.schemas import INSTANCE_KEY, SNAPSHOT_KEY
 
 REDO_BYTES = Statistic("sysstat", "redo size")
 READ_BYTES = Statistic("sysstat", "physical read total bytes")
@@ -61,21 +60,14 @@ def io_class_rates(io_counters: DataFrame, snapshots: DataFrame, instances: Data
     A row needs all eight deltas.
     """
     names = [f"{io_class}_{unit}" for unit in ("megabytes", "reqs") for io_class in _IO_CLASSES]
-    values = io_counters.where(F.col("io_kind") == io_kind).select(*SNAPSHOT_KEY, "io_name", *names).distinct()
-    timed = with_times(values, snapshots).withColumns(
-        {"length_micros": micros_between("begin_time", "end_time"), "row": F.struct(*names)}
-    )
-    deltas = (
-        with_previous(timed, [*RUN_KEY, "io_name"], "snap_id", ["row"])
-        .withColumns({name: F.expr(f"row.{name} - prev_row.{name}") for name in names})
-        .dropna(subset=names)
-    )
+    deltas = series_deltas(io_counters.where(F.col("io_kind") == io_kind), snapshots, ["io_name"], names)
+    deltas = deltas.dropna(subset=[f"{name}_delta" for name in names])
     return with_names(deltas, instances).select(
         *SNAPSHOT_KEY,
         "io_name",
         *_NAMED_END,
-        *[_per_second(f"{c}_megabytes", places=0, unit=MIB).alias(f"{c}_bytes_sec") for c in _IO_CLASSES],
-        *[_per_second(f"{c}_reqs", places=2).alias(f"{c}_reqs_sec") for c in _IO_CLASSES],
+        *[_per_second(f"{c}_megabytes_delta", places=0, unit=MIB).alias(f"{c}_bytes_sec") for c in _IO_CLASSES],
+        *[_per_second(f"{c}_reqs_delta", places=2).alias(f"{c}_reqs_sec") for c in _IO_CLASSES],
     )
 
 

@@ -10,12 +10,13 @@ from fleetlens.operators import stays
 from fleetlens.plans.defaults import AS_OF
 from fleetlens.sinks.output import OutputFolder
 from fleetlens.sources.tables import FleetTables
+from fleetlens.storage import materialize
 
 
 def stay_intervals_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lodging service with its warehouse ids, its period within the stay and its effective price."""
     tables = FleetTables(spark, data_dir)
-    return _resolve(tables, tables["stay_services"])
+    return stays.resolve_intervals(tables["stay_services"], tables["stays"], tables["price_catalog"])
 
 
 def stay_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,15 +42,9 @@ def stay_history_merge(
     Services count as new unless they were inserted before ``new_since``. Keeps ``table``, which a first
     run starts from the older services.
     """
-    tables = FleetTables(spark, data_dir)
     history = stays.history_table(spark, OutputFolder(spark, output_dir, data_dir).path("table"))
-    services = tables["stay_services"]
+    intervals = materialize(stay_intervals_resolved(spark, data_dir))
     is_known = F.coalesce(F.col("inserted_at") < at(new_since), F.lit(False))
     if history.is_new():
-        history.upsert(stays.price_history(_resolve(tables, services.where(is_known)), load_time))
-    touched = _resolve(tables, services.where(~is_known))
-    return stays.merge_history(history, _resolve(tables, services), touched, load_time)
-
-
-def _resolve(tables: FleetTables, services: DataFrame) -> DataFrame:
-    return stays.resolve_intervals(services, tables["stays"], tables["price_catalog"])
+        history.upsert(stays.price_history(intervals.where(is_known), load_time))
+    return stays.merge_history(history, intervals, intervals.where(~is_known), load_time)

@@ -37,7 +37,8 @@ def flatten_intervals(intervals: DataFrame, key: str, identity: Sequence[str], v
     ends = boundaries.selectExpr(key, "start_date AS end_date", "position AS stop")
     spans = lookup(lookup(intervals, starts, [key, "start_date"]), ends, [key, "end_date"])
     exact = spans.where("stop = first + 1")
-    wide = lookup(spans.where("stop > first + 1"), exact.select(key, *identity), [key, *identity], "left_anti")
+    matched = exact.select(key, *identity).distinct()
+    wide = lookup(spans.where("stop > first + 1"), matched, matched.columns, "left_anti")
 
     is_last = "position = segment_count - 1 AS is_last"
     unmatched = boundaries.where("end_date IS NOT NULL AND exact_count = 0")
@@ -97,8 +98,9 @@ def _greatest_covering(segments: DataFrame, spans: DataFrame, key: str, values:
     )
     segment = [key, "start_date", "end_date", "position", "segment_count"]
     memberships = (
-        segments.select(segment)
+        segments.where("covering_count > 0")
         .withColumn("level", F.expr("explode(sequence(0, length(bin(segment_count)) - 1))"))
         .withColumn("block", F.expr("shiftright(position, level)"))
     )
-    return lookup(memberships, blocks, [key, "level", "block"], "left").groupBy(segment).agg(*greatest)
+    covered = lookup(memberships, blocks, [key, "level", "block"])
+    return covered.unionByName(segments, allowMissingColumns=True).groupBy(segment).agg(*greatest)

@@ -17,8 +17,19 @@ from fleetlens.functions.times import epoch_micros, micros_in
 BLOCK_SIZE = 4000
 
 
+def has_long_series(rows: DataFrame, series: Sequence[str]) -> bool:
+    """Whether some series has more rows than fit in a block. This runs a small aggregation."""
+    return not rows.groupBy(*series).count().where(f"count > {BLOCK_SIZE}").isEmpty()
+
+
 def with_previous(
-    rows: DataFrame, series: Sequence[str], order: str, columns: Sequence[str], block_size: int = BLOCK_SIZE
+    rows: DataFrame,
+    series: Sequence[str],
+    order: str,
+    columns: Sequence[str],
+    *,
+    split: bool = True,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Add ``prev_<column>``: the nearest earlier non-null value in the series, however far back.
 
@@ -26,13 +37,16 @@ def with_previous(
     the column itself is not null; wrap a value in a struct to let its nulls count as values.
 
     Most rows find their answer inside their block. A second window runs over only the first and last
-    values of each block and answers the rest. Both read the same shuffle.
+    values of each block and answers the rest. That reads the shuffle twice, so a caller who has checked
+    that every series is short (:func:`has_long_series`) can pass ``split=False``.
     """
-    in_block = Window.partitionBy(*series, "_block").orderBy(order)
     in_series = Window.partitionBy(*series).orderBy(order)
     earlier = {f"prev_{name}": F.expr(f"lag({name}) IGNORE NULLS") for name in columns}
-    later = {f"_next_{name}": F.expr(f"lead({name}) IGNORE NULLS") for name in columns}
+    if not split:
+        return rows.withColumns({name: value.over(in_series) for name, value in earlier.items()})
 
+    in_block = Window.partitionBy(*series, "_block").orderBy(order)
+    later = {f"_next_{name}": F.expr(f"lead({name}) IGNORE NULLS") for name in columns}
     blocks = (
         rows.withColumn("_block", F.expr(f"{order} div {block_size}"))
         .withColumns({name: value.over(in_block) for name, value in (earlier | later).items()})
@@ -50,7 +64,7 @@ def with_previous(
 
 
 def with_predecessor(
-    rows: DataFrame, series: Sequence[str], order: str, columns: Sequence[str], block_size: int = BLOCK_SIZE
+    rows: DataFrame, series: Sequence[str], order: str, columns: Sequence[str], *, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Keep the rows whose series has a row at ``order - 1``, and add its values as ``prev_<column>``.
 

@@ -17,7 +17,7 @@ from fleetlens.functions.times import micros_between, micros_in, seconds_between
 from fleetlens.operators.capacity import daily_peaks
 from fleetlens.operators.counters import spread_statistics
 from fleetlens.operators.cpu import CPU_STATISTICS, as_readings
-from fleetlens.operators.snapshots import time_axis
+from fleetlens.operators.snapshots import time_axis, with_length
 from fleetlens.primitives.joins import lookup
 from fleetlens.primitives.series import with_predecessor
 from fleetlens.sinks.append_tables import DayTable
@@ -62,13 +62,12 @@ class CounterDeltas:
             if not days:
                 return
             unmatched = arrived.where(f"NOT ({is_whole})")
-            completed = _merge_halves(unmatched.unionByName(self._waiting.read(days)), self._KEY)
+            partners = lookup(self._waiting.read(days), unmatched.select(*self._KEY), self._KEY, "left_semi")
+            completed = _merge_halves(unmatched.unionByName(partners), self._KEY)
             whole = arrived.unionByName(completed).where(is_whole)
             deltas = whole.withColumn("stat_delta", F.expr("later_stat_value - earlier_stat_value"))
             run_together(
-                self._spark,
-                lambda: self._deltas.append_new(deltas.select(self._deltas.schema.names).distinct(), days),
-                lambda: self._waiting.append(unmatched),
+                self._spark, lambda: self._deltas.append_new(deltas, days), lambda: self._waiting.append(unmatched)
             )
 
     def read(self) -> DataFrame:
@@ -92,9 +91,7 @@ class VcpuDailyPeaks:
 
     def apply(self, counters: DataFrame, snapshots: DataFrame) -> None:
         """Take in a batch of counters. ``snapshots`` must already hold both snapshots of their pairs."""
-        pairs = _later_snapshots(snapshots).withColumns(
-            {"usage_day": F.to_date("begin_time"), "length_micros": micros_between("begin_time", "end_time")}
-        )
+        pairs = with_length(_later_snapshots(snapshots)).withColumn("usage_day", F.to_date("begin_time"))
         halves = _halves(spread_statistics(counters, CPU_STATISTICS), [], list(CPU_STATISTICS))
         with cached(lookup(halves, pairs, SNAPSHOT_KEY).select(self._halves.schema.names)) as arrived:
             days = self._halves.days_in(arrived)
