@@ -15,6 +15,7 @@ from fleetlens.functions.text import file_name
 from fleetlens.functions.times import DAY, HOUR, at, micros_between, micros_in, truncate_time
 from fleetlens.primitives.joins import lookup
 from fleetlens.primitives.ranking import top_per_group
+from fleetlens.primitives.series import with_previous
 
 SESSION_KEY = ("dbid", "session_recid", "session_stamp")
 
@@ -24,6 +25,8 @@ GRACE_DAYS = 15
 LEVEL0_MARKER = "BDB_IL0"
 BACKUP_FILESPACE_TYPES = ("API:", "JFS")
 
+_IS_FULL = "backup_type = 'D' OR incremental_level = 0"
+
 # The return codes of the checks after a cleanup; the first condition that holds decides.
 _RETURN_CODES = {
     28: "uses_catalog IS NOT TRUE AND keep_time_days IS NULL",
@@ -80,9 +83,8 @@ def obsolete_by_redundancy(backup_files: DataFrame, redundancy: int, as_of: date
     """The pieces older than each database's ``redundancy`` newest full backups."""
     if redundancy < 1:
         raise ValueError(f"redundancy must be at least 1, got {redundancy}")
-    newest_first = [F.desc("start_time"), "session_recid", "session_stamp"]
     anchors = (
-        top_per_group(_full_backups(backup_files), ["dbid"], newest_first, redundancy)
+        top_per_group(_full_backups(backup_files), ["dbid"], _newest_first(), redundancy)
         .where(F.col("rank_no") == redundancy)
         .selectExpr("dbid", "start_time AS anchor_time")
     )
@@ -159,6 +161,46 @@ def archived_log_bounds(backup_files: DataFrame, catalog: DataFrame, keep: int)
     )
 
 
+def archived_log_gaps(backup_files: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The ranges of sequences that are missing between the listed logs of each thread's current history."""
+    history = ["dbid", "resetlogs_time"]
+    logs = lookup(backup_files.where("file_kind = 'archived_log'"), catalog.select(history), history)
+    sequences = logs.select("dbid", "log_thread", "log_sequence").dropna().distinct()
+    return (
+        with_previous(sequences, ["dbid", "log_thread"], "log_sequence", ["log_sequence"])
+        .where("log_sequence - prev_log_sequence > 1")
+        .selectExpr(
+            "dbid",
+            "log_thread",
+            "prev_log_sequence + 1 AS first_missing",
+            "log_sequence - 1 AS last_missing",
+            "log_sequence - prev_log_sequence - 1 AS missing_count",
+        )
+    )
+
+
+def restore_pieces(backup_files: DataFrame, as_of: datetime) -> DataFrame:
+    """The pieces from which each database is restored as far as the backups finished by ``as_of`` reach.
+
+    These are the latest full backup (``base``), and the ``incremental`` and ``logs`` pieces that were
+    completed since it started. A database without a finished full backup has none.
+    """
+    is_finished = F.col("stop_time") <= at(as_of)
+    bases = top_per_group(_full_backups(backup_files).where(is_finished), ["dbid"], _newest_first(), 1).selectExpr(
+        "dbid", "session_recid AS base_recid", "session_stamp AS base_stamp", "start_time AS base_time"
+    )
+    role = f"""CASE
+        WHEN {_IS_FULL} THEN IF(session_recid = base_recid AND session_stamp = base_stamp, 'base', NULL)
+        WHEN completion_time >= base_time THEN CASE backup_type WHEN 'I' THEN 'incremental' WHEN 'L' THEN 'logs' END
+        END AS piece_role"""
+    return (
+        lookup(_pieces(backup_files).where(F.col("completion_time") <= at(as_of)), bases, ["dbid"])
+        .selectExpr("record_id", "dbid", role, "piece_path", "completion_time", "output_bytes")
+        .where("piece_role IS NOT NULL")
+        .distinct()
+    )
+
+
 def _pieces(backup_files: DataFrame) -> DataFrame:
     return backup_files.where("file_kind = 'piece'")
 
@@ -181,8 +223,11 @@ def _session_spans(pieces: DataFrame) -> DataFrame:
 
 
 def _full_backups(backup_files: DataFrame) -> DataFrame:
-    full_pieces = _pieces(backup_files).where("backup_type = 'D' OR incremental_level = 0")
-    return _session_spans(full_pieces).where("is_finished")
+    return _session_spans(_pieces(backup_files).where(_IS_FULL)).where("is_finished")
+
+
+def _newest_first() -> list[Column | str]:
+    return [F.desc("start_time"), "session_recid", "session_stamp"]
 
 
 def _pieces_before(backup_files: DataFrame, anchors: DataFrame, as_of: datetime) -> DataFrame:

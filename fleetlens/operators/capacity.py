@@ -13,9 +13,13 @@ from fleetlens.operators.snapshots import with_names
 from fleetlens.operators.throughput import READ_BYTES, WRITE_BYTES
 from fleetlens.primitives.components import connected_components
 from fleetlens.primitives.joins import lookup
-from fleetlens.primitives.ranking import number_rows_by_group
+from fleetlens.primitives.ranking import number_rows_by_group, top_per_group
 from fleetlens.primitives.series import with_moving_mean
 from fleetlens.sources.schemas import INSTANCE_KEY, SNAPSHOT_KEY
+from fleetlens.storage import materialize
+
+# Sums in this type do not depend on their order, so equal loads tie instead of differing in the last bit.
+_EXACT_LOAD = "decimal(32, 12)"
 
 
 def moving_mean(readings: DataFrame, half_width: timedelta) -> DataFrame:
@@ -39,16 +43,10 @@ def busiest_readings(readings: DataFrame, instances: DataFrame, limit: int) -> D
 
 
 def host_peaks(readings: DataFrame, instances: DataFrame) -> DataFrame:
-    """The busiest hour of each host and day. An hour's load adds up its instances' mean readings."""
-    hourly = (
-        with_names(readings, instances.where("host_name IS NOT NULL"))
-        .groupBy("host_name", truncate_time("begin_time", HOUR).alias("hour"), *INSTANCE_KEY)
-        .agg(F.avg("vcpu").alias("vcpu"))
-        .groupBy("host_name", "hour")
-        .agg(F.sum("vcpu").alias("load"), F.count("*").alias("instance_count"))
-    )
+    """The busiest hour of each host and day; ties go to the earliest."""
     return (
-        hourly.groupBy("host_name", F.to_date("hour").alias("usage_day"))
+        _host_loads(readings, instances)
+        .groupBy("host_name", F.to_date("hour").alias("usage_day"))
         .agg(F.expr("min(struct(-load, hour, load, instance_count)) AS peak"))
         .selectExpr(
             "host_name", "usage_day", "peak.hour AS peak_hour", "peak.load AS peak_vcpu", "peak.instance_count"
@@ -118,3 +116,58 @@ def migration_groups(instances: DataFrame) -> DataFrame:
     members = lookup(hosts, roots, ["host_name"], "left").withColumn("group_name", F.coalesce("root", "host_name"))
     groups = members.groupBy("group_name").agg(F.count("*").alias("host_count"), F.sum("home_count").alias("db_count"))
     return lookup(members.select("host_name", "group_name"), groups, ["group_name"])
+
+
+def group_sizing(readings: DataFrame, instances: DataFrame, headroom: float = HEADROOM) -> DataFrame:
+    """The vCPUs that each migration group needs if its hosts are sized one by one, and if they share a pool.
+
+    A pool needs only the peak of the summed load, which is lower when the hosts peak at different times.
+    """
+    loads = materialize(lookup(_host_loads(readings, instances), migration_groups(instances), ["host_name"]))
+    separate = (
+        loads.groupBy("group_name", "host_count", "db_count", "host_name")
+        .agg(F.max("load").alias("load"))
+        .groupBy("group_name", "host_count", "db_count")
+        .agg((F.sum("load") * headroom).alias("separate_vcpu"))
+    )
+    pooled = (
+        loads.groupBy("group_name", "hour")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("group_name")
+        .agg((F.max("load") * headroom).alias("pooled_vcpu"))
+    )
+    return lookup(separate, pooled, ["group_name"])
+
+
+def quietest_windows(readings: DataFrame, hours: int) -> DataFrame:
+    """Per database, the stretch of ``hours`` clock hours with the least usual load; it may span midnight.
+
+    An hour's usual load adds up the instances' mean readings in it. A stretch counts only if all its hours
+    have readings, and ties go to the earliest start.
+    """
+    if not 1 <= hours <= 24:
+        raise ValueError(f"hours must be from 1 to 24, got {hours}")
+    windows = (
+        readings.groupBy(*INSTANCE_KEY, F.hour("begin_time").alias("hour"))
+        .agg(F.avg("vcpu").alias("vcpu"))
+        .groupBy("dbid", "hour")
+        .agg(F.sum(F.col("vcpu").cast(_EXACT_LOAD)).alias("load"))
+        .withColumn("start_hour", F.expr(f"explode(transform(sequence(0, {hours - 1}), ago -> pmod(hour - ago, 24)))"))
+        .groupBy("dbid", "start_hour")
+        .agg(F.expr(f"double(sum(load)) / {hours} AS mean_vcpu"), F.count("*").alias("known_hours"))
+        .where(F.col("known_hours") == hours)
+    )
+    return top_per_group(windows, ["dbid"], ["mean_vcpu", "start_hour"], 1).selectExpr(
+        "dbid", "start_hour", f"(start_hour + {hours}) % 24 AS end_hour", "mean_vcpu"
+    )
+
+
+def _host_loads(readings: DataFrame, instances: DataFrame) -> DataFrame:
+    """The ``load`` of each host in each clock ``hour``: the sum of its instances' mean readings."""
+    return (
+        with_names(readings, instances.where("host_name IS NOT NULL"))
+        .groupBy("host_name", truncate_time("begin_time", HOUR).alias("hour"), *INSTANCE_KEY)
+        .agg(F.avg("vcpu").alias("vcpu"))
+        .groupBy("host_name", "hour")
+        .agg(F.sum("vcpu").alias("load"), F.count("*").alias("instance_count"))
+    )

@@ -9,11 +9,12 @@ from fleetlens.functions.times import format_time
 from fleetlens.primitives.ranking import number_rows
 
 SYSTEM_TABLESPACES = ("SYSTEM", "SYSAUX")
+STORAGE_MANAGER_MARKER = "ASM"
 
 
 def is_storage_manager(name: str) -> Column:
     """Whether a name column denotes a storage-manager instance, which runs beside the databases."""
-    return F.coalesce(F.col(name).contains("ASM"), F.lit(False))
+    return F.coalesce(F.col(name).contains(STORAGE_MANAGER_MARKER), F.lit(False))
 
 
 def full_tablespaces(catalog: DataFrame, threshold: float) -> DataFrame:

@@ -87,10 +87,9 @@ def activity_statistics(reports: DataFrame) -> DataFrame:
 
 def activity_totals(reports: DataFrame, statistics: Mapping[str, str]) -> DataFrame:
     """One row per report with its key and the totals of the named statistics, null where absent."""
+    totals = [_total(name).alias(column) for column, name in statistics.items()]
     activity = _classified(reports).withColumn("activity", _activity_grid())
-    return activity.select("file_path", report_key().alias("report_key"), "activity").withColumns(
-        {column: _total(name) for column, name in statistics.items()}
-    ).drop("activity")
+    return activity.select("file_path", report_key().alias("report_key"), *totals)
 
 
 def summaries(reports: DataFrame) -> DataFrame:

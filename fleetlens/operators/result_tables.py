@@ -65,7 +65,7 @@ class VcpuTable:
         self._spark = spark
         self._samples = AppendTable(spark, f"{folder}/samples", self._SAMPLE_SCHEMA, SNAPSHOT_KEY)
         self.table = KeyedTable(spark, f"{folder}/table", self.SCHEMA, self.KEY)
-        self.rejected = KeyedTable(
+        self.rejected = AppendTable(
             spark,
             f"{folder}/rejected",
             f"dbid bigint, instance_number int, {self.SCHEMA}, reject_reason string",
@@ -88,7 +88,7 @@ class VcpuTable:
         changes = checked.where("reject_reason IS NULL").unionByName(withdrawn, allowMissingColumns=True)
         run_together(
             self._spark,
-            lambda: self.rejected.upsert(rejected),
+            lambda: self.rejected.append_new(rejected),
             lambda: self.table.upsert(changes, delete_when=F.isnotnull("reject_reason")),
         )
 
@@ -128,11 +128,8 @@ class RedoTable:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self.table = KeyedTable(spark, f"{folder}/table", self._SCHEMA, self.KEY, precedence=self._ORIGIN)
-        self.rejected = KeyedTable(
-            spark,
-            f"{folder}/rejected",
-            "file_path string, line_no int, line string, reject_reason string",
-            ["file_path", "line_no"],
+        self.rejected = AppendTable(
+            spark, f"{folder}/rejected", "file_path string, line_no int, line string, reject_reason string"
         )
 
     def apply(self, spools: DataFrame) -> None:
@@ -149,7 +146,7 @@ class RedoTable:
         )
         run_together(
             self._spark,
-            lambda: self.rejected.upsert(checked.where("reject_reason IS NOT NULL")),
+            lambda: self.rejected.append_new(checked.where("reject_reason IS NOT NULL")),
             lambda: self.table.upsert(winners),
         )
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import MIB, MICROS_PER_SECOND, round_ratio
 from fleetlens.operators.snapshots import with_times
-from fleetlens.primitives.joins import lookup
 from fleetlens.primitives.ranking import top_per_group
 from fleetlens.sources.schemas import SNAPSHOT_KEY
 

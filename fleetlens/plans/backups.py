@@ -92,3 +92,20 @@ def archivelog_purge_bounds(
     command = F.format_string(f"%d\t{_DELETE_COMMAND}", "dbid", "until_sequence", "log_thread")
     output.write_lines(bounds, command, "commands", order=["dbid", "log_thread"])
     return bounds
+
+
+def archivelog_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived logs that are missing from each thread's sequence; recovery and standbys stop there."""
+    tables = FleetTables(spark, data_dir)
+    return backups.archived_log_gaps(tables["backup_files"], tables["db_catalog"])
+
+
+def backup_restore_plan(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """The backup pieces to fetch in order to restore each database, or to seed a standby from it.
+
+    Writes the plan as ``table``.
+    """
+    plan = backups.restore_pieces(FleetTables(spark, data_dir)["backup_files"], as_of)
+    return OutputFolder(spark, output_dir, data_dir).write_table(plan)

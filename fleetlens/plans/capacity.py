@@ -95,6 +95,16 @@ def host_migration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.migration_groups(FleetTables(spark, data_dir)["db_instances"])
 
 
+def migration_group_sizing(spark: SparkSession, data_dir: str, *, headroom: float = HEADROOM) -> DataFrame:
+    """The vCPUs to order for each migration group, host by host or as one shared pool."""
+    return capacity.group_sizing(_readings(spark, data_dir), FleetTables(spark, data_dir)["db_instances"], headroom)
+
+
+def quiet_maintenance_windows(spark: SparkSession, data_dir: str, *, hours: int = 4) -> DataFrame:
+    """The hours of the day in which each database is least busy, for backups and cut-overs."""
+    return capacity.quietest_windows(_readings(spark, data_dir), hours)
+
+
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = FleetTables(spark, data_dir)
     return vcpu_readings(tables["counters"], tables["db_snapshots"])

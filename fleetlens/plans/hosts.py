@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.actions import run_together
 from fleetlens.operators import host_metrics, listener_logs, nfs, spools
 from fleetlens.plans.defaults import QUANTILE_ACCURACY, RECORD_MARKER
-from fleetlens.sinks.keyed_table import KeyedTable
+from fleetlens.sinks.append_tables import AppendTable
 from fleetlens.sinks.output import OutputFolder
 from fleetlens.sources.records import RecordFormat
 from fleetlens.sources.tables import FleetTables
@@ -86,14 +86,12 @@ def host_metrics_ingest(spark: SparkSession, data_dir: str, *, output_dir: str |
     """
     output = OutputFolder(spark, output_dir, data_dir)
     samples = host_metrics.sample_table(spark, output.path("table"))
-    rejected = KeyedTable(
-        spark, output.path("rejected"), "file_path string, line_no int, line string", ["file_path", "line_no"]
-    )
+    rejected = AppendTable(spark, output.path("rejected"), "file_path string, line_no int, line string")
     lines = materialize(host_metrics.sampler_lines(FleetTables(spark, data_dir)["host_files"]))
     run_together(
         spark,
         lambda: samples.append_new(host_metrics.samples_of(lines).distinct()),
-        lambda: rejected.upsert(host_metrics.stray_lines(lines)),
+        lambda: rejected.append_new(host_metrics.stray_lines(lines)),
     )
     return samples.read()
 

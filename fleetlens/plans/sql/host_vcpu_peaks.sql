@@ -1,13 +1,3 @@
-WITH instance_hours AS (
-    SELECT host_name, date_trunc('hour', begin_time) AS clock_hour, dbid, instance_number, avg(vcpu) AS vcpu
-    FROM $readings JOIN $runs USING (dbid, instance_number, startup_time)
-    WHERE host_name IS NOT NULL
-    GROUP BY ALL
-), host_hours AS (
-    SELECT host_name, clock_hour::DATE AS usage_day, clock_hour AS peak_hour, sum(vcpu) AS peak_vcpu,
-           count(*) AS instance_count
-    FROM instance_hours
-    GROUP BY ALL
-)
-SELECT * FROM host_hours
-QUALIFY row_number() OVER (PARTITION BY host_name, usage_day ORDER BY peak_vcpu DESC, peak_hour) = 1
+SELECT host_name, clock_hour::DATE AS usage_day, clock_hour AS peak_hour, vcpu AS peak_vcpu, instance_count
+FROM $host_loads
+QUALIFY row_number() OVER (PARTITION BY host_name, usage_day ORDER BY vcpu DESC, clock_hour) = 1

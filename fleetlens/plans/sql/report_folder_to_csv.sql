@@ -14,7 +14,8 @@ WITH read_tables AS (
     UNION ALL
     SELECT file_path, label, replace(cell, ' ', ''), place FROM headed WHERE section_kind = 'host'
     UNION ALL
-    SELECT file_path, unnest([cells[1] || ' id', cells[1]]), unnest([cells[2], replace(cells[3], ' (mins)', '')]), row_no
+    SELECT file_path, unnest([cells[1] || ' id', cells[1]]),
+           unnest([cells[2], replace(cells[3], ' (mins)', '')]), row_no
     FROM read_rows WHERE section_kind = 'snapshot' AND is_first
     UNION ALL
     SELECT file_path, unnest([cells[1] || ' begin', cells[1] || ' end']), unnest([cells[2], cells[3]]),

@@ -1,5 +1,5 @@
 -- The finished full backups.
-SELECT dbid, min(start_time) AS started, max(completion_time) AS ended
+SELECT dbid, session_recid, session_stamp, min(start_time) AS started, max(completion_time) AS ended
 FROM $pieces
 WHERE (backup_type = 'D' OR incremental_level = 0) AND session_recid IS NOT NULL AND session_stamp IS NOT NULL
 GROUP BY dbid, session_recid, session_stamp

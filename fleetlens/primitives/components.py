@@ -2,7 +2,7 @@
 
 The method is the alternation of large-star and small-star steps from Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014). It never adds edges, and the number of passes grows only with
-the logarithm of a component's size. Before each pass, every task also contracts the batch of edges it
+the logarithm of a component's size. Before each pass, every task also collapses the batch of edges it
 happens to hold, which settles small components without any shuffle.
 """
 
@@ -24,16 +24,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.toDF("node", "root").where("node != root")
     while True:
-        links = materialize(_contract_within_batches(links.distinct()))
+        links = materialize(_collapse_within_batches(links.distinct()))
         if _is_forest_of_stars(links):
             return links
         links = _small_star(_large_star(links))
 
 
-def _contract_within_batches(links: DataFrame) -> DataFrame:
+def _collapse_within_batches(links: DataFrame) -> DataFrame:
     """Replace each Arrow batch of edges by edges to the least node that the batch alone connects."""
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ends, nodes = pd.factorize(pd.concat([batch["node"], batch["root"]]), sort=True)
             left, right = ends.reshape(2, -1)
@@ -45,7 +45,7 @@ def _contract_within_batches(links: DataFrame) -> DataFrame:
             members = np.flatnonzero(root != np.arange(len(nodes)))
             yield pd.DataFrame({"node": nodes[members], "root": nodes[root[members]]})
 
-    return links.mapInPandas(contract, links.schema)
+    return links.mapInPandas(collapse, links.schema)
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:

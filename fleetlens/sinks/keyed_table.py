@@ -60,7 +60,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, *, delete_when: Column | None = None) -> None:
         """Insert or replace ``rows``, which must hold each key once, or delete those that meet a condition."""
-        self._write(rows, "changes", F.lit(False) if delete_when is None else delete_when)
+        self._write(rows, "changes", F.lit(False) if delete_when is None else delete_when.eqNullSafe(True))
         if len(self._live_folders()) > self._compact_after:
             self.compact()
 

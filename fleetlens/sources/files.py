@@ -26,6 +26,11 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*", host_name:
     )
 
 
+def read_metrics_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Well-formed CSV with a header and ``NA`` for missing values. Without a schema, an extra pass infers one."""
+    return spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None, nullValue="NA")
+
+
 def named(files: DataFrame, pattern: str) -> DataFrame:
     """The files whose name matches a pattern in which only ``*`` is special."""
     # The suffix test is implied by the pattern, but only it can be pushed into the scan.

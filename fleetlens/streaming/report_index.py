@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.actions import cached, run_together
 from fleetlens.operators.reports import report_key
+from fleetlens.sinks.append_tables import AppendTable
 from fleetlens.sinks.keyed_table import KeyedTable
 from fleetlens.sources.files import named
 
@@ -25,7 +26,7 @@ class ReportIndex:
         self._listing = KeyedTable(
             spark, f"{folder}/listing", f"report_key string, {self._FILE_FIELDS}", ["report_key", "file_path"]
         )
-        self.unkeyed = KeyedTable(spark, f"{folder}/unkeyed", self._FILE_FIELDS, ["file_path"])
+        self.unkeyed = AppendTable(spark, f"{folder}/unkeyed", self._FILE_FIELDS, ["file_path"])
 
     def apply(self, files: DataFrame) -> None:
         """Take in a batch of host files."""
@@ -45,7 +46,7 @@ class ReportIndex:
                 self._spark,
                 lambda: self._index.upsert(entries),
                 lambda: self._listing.upsert(keyed),
-                lambda: self.unkeyed.upsert(arrived.where("report_key IS NULL")),
+                lambda: self.unkeyed.append_new(arrived.where("report_key IS NULL")),
             )
 
     def read(self) -> DataFrame:

@@ -117,7 +117,7 @@ def _add_instance(dice: _Dice, tables: dict, instance: dict, snap_id: int, clock
         key = instance | {"snap_id": snap_id}
         if dice.chance(0.95):
             times = {"startup_time": startup, "begin_interval_time": begin, "end_interval_time": clock}
-            health = {name: dice.pick(1, -1, None) if dice.chance(0.1) else 0 for name in ("error_count", "snap_status")}
+            health = {name: dice.pick(1, -1, None, *[0] * 27) for name in ("error_count", "snap_status")}
             export_id = 7 if dice.chance(0.05) else instance["dbid"] * 4 + dice.randrange(4)
             arrival = {"export_id": export_id, "received_at": AS_OF - timedelta(hours=export_id % 4)}
             tables["db_snapshots"].append(key | times | health | arrival)
@@ -253,14 +253,16 @@ def _host_files(dice: _Dice) -> list[dict]:
         period = [dice.pick("20240105-10:00", "20240105-10:000", "d", ""), dice.pick("3600", "3600", "1.5")]
         record = dice.record("|", [dice.pick("h", " h", "H", "", "h" * 26), *ids, "😀" * 25, *period, dice.number()])
         banner = dice.pick("------ A ------", "------ - ------", "------ +ASM ------", "------ A B ------")
-        return dice.pick(record, record, record, banner, "", " ", "---", "--- ", "instance_name", "it's", "INSTANCE_NAME")
+        noise = dice.pick("", " ", "---", "--- ", "instance_name", "it's", "INSTANCE_NAME")
+        return dice.pick(record, record, record, banner, noise, noise)
 
     def sampler_line() -> str:
         record = dice.record(",", [dice.minute() + dice.pick(":00", ":59", ":60"), dice.number(), *["1"] * 9])
         return dice.pick(record, record, record, "", "warning")
 
     def nfs_line() -> str:
-        return dice.record(",", [dice.pick("read", "read", "write", "write", "Read"), *[dice.number() for _ in range(4)]])
+        op_type = dice.pick("read", "read", "write", "write", "Read")
+        return dice.record(",", [op_type, *[dice.number() for _ in range(4)]])
 
     def io_line() -> str:
         instance = dice.pick("MART1", "MART2", "STAGE", "STAGE ", "")
@@ -327,7 +329,7 @@ def _report(dice: _Dice) -> str:
 
     title = f"<title>Report DB: D{dice.randrange(3)} , Inst: i, Snaps: {dice.randrange(9)}-9</title>"
     if dice.chance(2 * fault_share):
-        title = dice.pick("", f"\n{title}", "<title>a: b: c</title>", "<title>:::</title>", "<title>a,b:c:d:e:f</title>")
+        title = dice.pick("", f"\n{title}", *[f"<title>{text}</title>" for text in ("a: b: c", ":::", "a,b:c:d:e:f")])
     sections = [
         table(
             "database",
@@ -409,7 +411,8 @@ def _stays(dice: _Dice) -> dict[str, list[dict]]:
 
     def entry(entry_id: int) -> dict:
         names = {"entry_kind": dice.pick("service", "tariff", "tariff"), "site_id": dice.pick(1, 2, None)}
-        return {"entry_id": entry_id, "entry_code": code(), "valid_from": day(), "valid_to": dice.pick(day(), None)} | names
+        period = {"valid_from": day(), "valid_to": dice.pick(day(), None)}
+        return {"entry_id": entry_id, "entry_code": code()} | names | period
 
     return {
         "stays": dice.with_copies([stay() for _ in range(80)]),
