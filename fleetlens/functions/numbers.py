@@ -9,39 +9,31 @@ MIB = 2**20
 GIB = 2**30
 MICROS_PER_SECOND = 10**6
 
-_LARGEST_LONG = 2**63 - 1
 
-
-def round_ratio(
-    numerator: str, denominator: str = "1", *, factor: Fraction | float = 1, places: int = 2
-) -> Column:
+def round_ratio(numerator: str, denominator: str = "1", *, factor: Fraction | float = 1, places: int = 2) -> Column:
     """``numerator * factor / denominator``, rounded half away from zero without floating-point error.
 
-    Both operands are integer SQL expressions, and ``factor`` counts at its written value (1.1 is
-    11/10), so an exact tie such as 0.605 always gives 0.61. The result is a bigint for zero
-    ``places``, otherwise a double. A null operand or a zero denominator gives null.
+    Both operands are integer SQL expressions, and ``factor`` counts at its written value (1.1 is 11/10), so
+    an exact tie such as 0.605 always gives 0.61. The result is a bigint for zero ``places``, otherwise a
+    double. A null operand or a zero denominator gives null.
 
-    Rows whose products fit in 64 bits use integer arithmetic; only the others pay for decimals.
+    A floating-point quotient settles nearly every row. Only where it lies within its own error of a tie
+    does a decimal division count the whole half-units; an odd count then rounds outwards.
     """
-    halves_per_unit = 2 * 10**places * Fraction(str(factor))
-    up, down = halves_per_unit.as_integer_ratio()
-    if not 0 < up <= _LARGEST_LONG or down > _LARGEST_LONG:
+    to_units = 10**places * Fraction(str(factor))
+    up, down = (2 * to_units).as_integer_ratio()
+    if not 0 < up < 10**17 or down >= 10**17:
         raise ValueError(f"factor must be positive and have a moderate number of digits, got {factor}")
-    top, bottom = f"({numerator})", f"({denominator})"
-    top_limit, bottom_limit = _LARGEST_LONG // up, _LARGEST_LONG // down
-    fits = f"{top} >= -{top_limit} AND {top} <= {top_limit} AND abs({bottom}) <= {bottom_limit}"
-
-    halves = f"(({top} * {up}L) div ({bottom} * {down}L))"
-    narrow = f"({halves} - {halves} div 2)"
-    wide_top = f"(CAST({top} AS DECIMAL(38, 0)) * {up}L)"
-    wide_bottom = f"(CAST({bottom} AS DECIMAL(38, 0)) * {down}L)"
-    wide = f"round(({wide_top} - {wide_top} % {wide_bottom}) / ({wide_bottom} * 2))"
-
-    if places:
-        narrow, wide = f"{narrow} / {10**places}D", f"CAST({wide} / {10**places} AS DOUBLE)"
-    else:
-        wide = f"try_cast({wide} AS BIGINT)"
-    return F.expr(f"CASE WHEN {bottom} = 0 THEN NULL WHEN {fits} THEN {narrow} ELSE {wide} END")
+
+    rough = f"try_divide(({numerator}) * {float(to_units)}D, {denominator})"
+    # Beyond 4e18 the count would not fit in 64 bits, and a double has no digits left to round.
+    is_doubtful = f"abs({rough} - rint({rough})) + abs({rough}) * 1e-15 >= 0.5D AND abs({rough}) < 4e18"
+    halves = f"(({numerator}) * {up}BD) div (({denominator}) * {down}BD)"
+    exact = f"shiftright({halves} + int({rough} > 0), 1)"
+    if places == 0:
+        return F.expr(f"IF({is_doubtful}, {exact}, try_cast(rint({rough}) AS BIGINT))")
+    # Adding zero turns a negative zero into a plain one.
+    return F.expr(f"IF({is_doubtful}, {exact}, rint({rough}) + 0) / {10**places}D")
 
 
 def quantile_of_sorted(values: Column, share: float) -> Column:

@@ -109,7 +109,7 @@ def migration_groups(instances: DataFrame) -> DataFrame:
     """
     placements = instances.where("host_name IS NOT NULL").select("dbid", "host_name").distinct()
     homes = placements.groupBy("dbid").agg(F.min("host_name").alias("home"))
-    placements = lookup(placements, homes, ["dbid"])
+    placements = materialize(lookup(placements, homes, ["dbid"]))
     roots = connected_components(placements.select("host_name", "home")).toDF("host_name", "root")
 
     hosts = placements.groupBy("host_name").agg(F.expr("count_if(host_name = home) AS home_count"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import any_of
 from fleetlens.functions.numbers import MICROS_PER_SECOND
-from fleetlens.operators.snapshots import time_axis, with_length, with_times
+from fleetlens.operators.snapshots import run_names, time_axis, with_length, with_names, with_times
 from fleetlens.primitives.series import has_long_series, with_predecessor, with_previous
 from fleetlens.sources.schemas import RUN_KEY, SNAPSHOT_KEY, STATISTIC_KEY
 
@@ -64,20 +64,27 @@ def sample_counters(counters: DataFrame, snapshots: DataFrame, statistics: Mappi
     return with_length(rows.groupBy(*SNAPSHOT_KEY).agg(*merged).where("startup_time IS NOT NULL"))
 
 
-def snapshot_deltas(counters: DataFrame, snapshots: DataFrame, statistics: Mapping[str, Statistic]) -> DataFrame:
+def snapshot_deltas(
+    counters: DataFrame, snapshots: DataFrame, statistics: Mapping[str, Statistic], instances: DataFrame | None = None
+) -> DataFrame:
     """The samples that have any of the statistics, with ``<name>_delta`` for each.
 
     A delta is null for a statistic's first row in a run and if either value is null. A counter that fell
-    gives a negative one.
+    gives a negative one. With ``instances``, the runs' names are added and unlisted runs drop out.
     """
     rows = {f"{name}_row": F.expr(f"IF(has_{name}, struct({name}), NULL)") for name in statistics}
-    deltas = {f"{name}_delta": F.expr(f"{name}_row.{name} - prev_{name}_row.{name}") for name in statistics}
+    differences = {f"{name}_delta": F.expr(f"{name}_row.{name} - prev_{name}_row.{name}") for name in statistics}
     samples = _sampled_snapshots(counters, snapshots, statistics).withColumns(rows)
-    return (
-        with_previous(samples, RUN_KEY, "snap_id", list(rows), split=has_long_series(snapshots, RUN_KEY))
-        .withColumns(deltas)
+    has_long_run = has_long_series(snapshots, RUN_KEY)
+    deltas = (
+        with_previous(samples, RUN_KEY, "snap_id", list(rows), split=has_long_run)
+        .withColumns(differences)
         .drop(*rows, *[f"prev_{name}" for name in rows])
     )
+    if instances is None:
+        return deltas
+    # Short runs cannot crowd a task, so their join may reuse the window's partitioning.
+    return with_names(deltas, instances) if has_long_run else deltas.join(run_names(instances), list(RUN_KEY))
 
 
 def snapshot_rises(counters: DataFrame, snapshots: DataFrame, statistics: Mapping[str, Statistic]) -> DataFrame:

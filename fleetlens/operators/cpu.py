@@ -35,14 +35,13 @@ def vcpu_usage(
     A snapshot needs both deltas. One that follows dropped snapshots carries their CPU time too.
     """
     vcpu = round_ratio("cpu_micros", "length_micros", factor=factor)
-    return with_names(_cpu_time(counters, snapshots), instances).select(*_NAMED_SNAPSHOT, vcpu.alias("vcpu"))
+    return _cpu_time(counters, snapshots, instances).select(*_NAMED_SNAPSHOT, vcpu.alias("vcpu"))
 
 
 def foreground_cpu_rates(counters: DataFrame, snapshots: DataFrame, instances: DataFrame) -> DataFrame:
     """Foreground CPU seconds per second for every snapshot with that counter; null on a run's first."""
-    deltas = snapshot_deltas(counters, snapshots, {"cpu": FOREGROUND_CPU})
-    rate = round_ratio("cpu_delta", "length_micros")
-    return with_names(deltas, instances).select(*_NAMED_SNAPSHOT, rate.alias("cpu_per_sec"))
+    deltas = snapshot_deltas(counters, snapshots, {"cpu": FOREGROUND_CPU}, instances)
+    return deltas.select(*_NAMED_SNAPSHOT, round_ratio("cpu_delta", "length_micros").alias("cpu_per_sec"))
 
 
 def adjacent_foreground_cpu_rates(counters: DataFrame, snapshots: DataFrame, instances: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def database_timeline(counters: DataFrame, snapshots: DataFrame, instances: Data
     snapshot, at the first member's time.
     """
     # Whole hundredths keep the sums exact, so that equal points are recognised as equal.
-    usage = with_names(_cpu_time(counters, snapshots).where("length_micros != 0"), instances).select(
+    usage = _cpu_time(counters, snapshots, instances).where("length_micros != 0").select(
         "dbid",
         "snap_id",
         "end_time",
@@ -120,7 +119,7 @@ def host_busy_share(counters: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _cpu_time(counters: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The snapshots with both CPU deltas, and their sum as ``cpu_micros``."""
-    deltas = snapshot_deltas(counters, snapshots, CPU_STATISTICS)
+def _cpu_time(counters: DataFrame, snapshots: DataFrame, instances: DataFrame) -> DataFrame:
+    """The named snapshots with both CPU deltas, and their sum as ``cpu_micros``."""
+    deltas = snapshot_deltas(counters, snapshots, CPU_STATISTICS, instances)
     return deltas.withColumn("cpu_micros", F.expr("foreground_delta + background_delta")).dropna(subset="cpu_micros")

@@ -42,10 +42,14 @@ def with_times(facts: DataFrame, snapshots: DataFrame) -> DataFrame:
     return lookup(facts, with_length(time_axis(snapshots).dropDuplicates(list(SNAPSHOT_KEY))), SNAPSHOT_KEY)
 
 
+def run_names(instances: DataFrame) -> DataFrame:
+    """One row per run, with its ``db_name``, ``instance_name`` and ``host_name``."""
+    return instances.select(*RUN_KEY, "db_name", "instance_name", "host_name").distinct()
+
+
 def with_names(rows: DataFrame, instances: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``db_name``, ``instance_name`` and ``host_name`` of each row's run. Unlisted runs drop out."""
-    names = instances.select(*RUN_KEY, "db_name", "instance_name", "host_name").distinct()
-    return lookup(rows, names, RUN_KEY, how)
+    """Add the names of each row's run. Unlisted runs drop out, unless ``how`` is left."""
+    return lookup(rows, run_names(instances), RUN_KEY, how)
 
 
 def longest_sound_spans(snapshots: DataFrame, instances: DataFrame) -> DataFrame:

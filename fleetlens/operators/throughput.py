@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import with_columns_once
 from fleetlens.functions.numbers import MIB, MICROS_PER_SECOND, round_ratio
 from fleetlens.functions.times import whole_seconds_between
 from fleetlens.operators.counters import Statistic, series_deltas, snapshot_deltas, snapshot_rises
@@ -44,8 +45,8 @@ def daily_redo(counters: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def read_write_rates(counters: DataFrame, snapshots: DataFrame, instances: DataFrame) -> DataFrame:
     """Bytes read, written and both per second, for each snapshot that has the two counters."""
-    deltas = snapshot_deltas(counters, snapshots, {"reads": READ_BYTES, "writes": WRITE_BYTES})
-    return with_names(deltas.where("has_reads AND has_writes"), instances).select(
+    deltas = snapshot_deltas(counters, snapshots, {"reads": READ_BYTES, "writes": WRITE_BYTES}, instances)
+    return deltas.where("has_reads AND has_writes").select(
         *SNAPSHOT_KEY,
         *_NAMED_END,
         _per_second("reads_delta", places=0).alias("read_bytes_sec"),
@@ -61,14 +62,12 @@ def io_class_rates(io_counters: DataFrame, snapshots: DataFrame, instances: Data
     """
     names = [f"{io_class}_{unit}" for unit in ("megabytes", "reqs") for io_class in _IO_CLASSES]
     deltas = series_deltas(io_counters.where(F.col("io_kind") == io_kind), snapshots, ["io_name"], names)
-    deltas = deltas.dropna(subset=[f"{name}_delta" for name in names])
-    return with_names(deltas, instances).select(
-        *SNAPSHOT_KEY,
-        "io_name",
-        *_NAMED_END,
-        *[_per_second(f"{c}_megabytes_delta", places=0, unit=MIB).alias(f"{c}_bytes_sec") for c in _IO_CLASSES],
-        *[_per_second(f"{c}_reqs_delta", places=2).alias(f"{c}_reqs_sec") for c in _IO_CLASSES],
-    )
+    complete = with_names(deltas.dropna(subset=[f"{name}_delta" for name in names]), instances)
+    volumes = {f"{c}_bytes_sec": _per_second(f"{c}_megabytes_delta", places=0, unit=MIB) for c in _IO_CLASSES}
+    requests = {f"{c}_reqs_sec": _per_second(f"{c}_reqs_delta", places=2) for c in _IO_CLASSES}
+    # In one projection, the eight rates would make a generated method too long for the JVM to compile.
+    rates = with_columns_once(with_columns_once(complete, volumes), requests)
+    return rates.select(*SNAPSHOT_KEY, "io_name", *_NAMED_END, *IO_RATE_COLUMNS)
 
 
 def logical_read_peaks(counters: DataFrame, snapshots: DataFrame, limit: int = 1) -> DataFrame:
@@ -92,7 +91,7 @@ def weekly_profile(
     # Decimals make the total independent of the order in which tasks add it up.
     rate = F.try_divide(known_sum.cast("decimal(19, 0)"), seconds.cast("decimal(12, 0)"))
     by_hour = (
-        with_names(snapshot_deltas(counters, snapshots, named), instances)
+        snapshot_deltas(counters, snapshots, named, instances)
         .groupBy(F.to_date("begin_time").alias("day"), F.hour("begin_time").alias("hour_of_day"))
         .agg(F.sum(rate).alias("rate"))
     )

@@ -84,10 +84,10 @@ def host_metrics_ingest(spark: SparkSession, data_dir: str, *, output_dir: str |
 
     Keeps ``table``, which takes each sample once, and the ``rejected`` lines that are no samples.
     """
-    output = OutputFolder(spark, output_dir, data_dir)
-    samples = host_metrics.sample_table(spark, output.path("table"))
-    rejected = AppendTable(spark, output.path("rejected"), "file_path string, line_no int, line string")
-    lines = materialize(host_metrics.sampler_lines(FleetTables(spark, data_dir)["host_files"]))
+    folder = OutputFolder(spark, output_dir).folder
+    samples = host_metrics.sample_table(spark, f"{folder}/table")
+    rejected = AppendTable(spark, f"{folder}/rejected", "file_path string, line_no int, line string")
+    lines = materialize(host_metrics.sampler_lines(FleetTables(spark, data_dir).files("*.csv")))
     run_together(
         spark,
         lambda: samples.append_new(host_metrics.samples_of(lines).distinct()),
@@ -100,7 +100,7 @@ def host_metric_buckets(
     spark: SparkSession, data_dir: str, *, bucket_seconds: int = host_metrics.BUCKET_SECONDS
 ) -> DataFrame:
     """The mean CPU, disk, network, paging and system metrics of each host, every five minutes."""
-    samples = host_metrics.samples_of(host_metrics.sampler_lines(FleetTables(spark, data_dir)["host_files"]))
+    samples = host_metrics.samples_of(host_metrics.sampler_lines(FleetTables(spark, data_dir).files("*.csv")))
     return host_metrics.bucket_means(samples.distinct(), timedelta(seconds=bucket_seconds))
 
 
@@ -131,6 +131,6 @@ def listener_log_archive(spark: SparkSession, data_dir: str, *, output_dir: str
 
     Writes ``archives``. The daily files stay as they are.
     """
-    logs = listener_logs.daily_logs(FleetTables(spark, data_dir)["host_files"])
-    listener_logs.write_archives(logs, OutputFolder(spark, output_dir, data_dir).path("archives"))
+    logs = listener_logs.daily_logs(FleetTables(spark, data_dir).files("listener_*.log"))
+    listener_logs.write_archives(logs, OutputFolder(spark, output_dir, data_dir).replaceable_path("archives"))
     return listener_logs.archive_manifest(logs)

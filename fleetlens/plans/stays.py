@@ -42,7 +42,7 @@ def stay_history_merge(
     Services count as new unless they were inserted before ``new_since``. Keeps ``table``, which a first
     run starts from the older services.
     """
-    history = stays.history_table(spark, OutputFolder(spark, output_dir, data_dir).path("table"))
+    history = stays.history_table(spark, f"{OutputFolder(spark, output_dir).folder}/table")
     intervals = materialize(stay_intervals_resolved(spark, data_dir))
     is_known = F.coalesce(F.col("inserted_at") < at(new_since), F.lit(False))
     if history.is_new():

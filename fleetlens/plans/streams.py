@@ -26,9 +26,9 @@ def stream_host_metrics(
 
     Keeps ``table`` by day, the ``samples`` behind it and the stream's ``progress``.
     """
-    tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, data_dir)
-    buckets = HostMetricBuckets(spark, output.folder, timedelta(seconds=bucket_seconds))
-    follow(tables.stream("host_files", files_per_batch), buckets.apply, output.path("progress"), poll_seconds)
+    tables, folder = FleetTables(spark, data_dir), OutputFolder(spark, output_dir).folder
+    buckets = HostMetricBuckets(spark, folder, timedelta(seconds=bucket_seconds))
+    follow(tables.stream("host_files", files_per_batch), buckets.apply, f"{folder}/progress", poll_seconds)
     return buckets.read()
 
 
@@ -45,10 +45,10 @@ def stream_counter_deltas(
 
     Keeps ``table``, the values that were ``waiting`` for their partner and the stream's ``progress``.
     """
-    tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, data_dir)
-    deltas = CounterDeltas(spark, output.folder, timedelta(hours=max_gap_hours))
+    tables, folder = FleetTables(spark, data_dir), OutputFolder(spark, output_dir).folder
+    deltas = CounterDeltas(spark, folder, timedelta(hours=max_gap_hours))
     counters = tables.stream("counters", files_per_batch)
-    follow(counters, lambda batch: deltas.apply(batch, tables["db_snapshots"]), output.path("progress"), poll_seconds)
+    follow(counters, lambda batch: deltas.apply(batch, tables["db_snapshots"]), f"{folder}/progress", poll_seconds)
     return deltas.read()
 
 
@@ -64,10 +64,10 @@ def stream_vcpu_daily_peaks(
 
     Keeps ``table``, the ``halves`` of the readings behind it and the stream's ``progress``.
     """
-    tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, data_dir)
-    peaks = VcpuDailyPeaks(spark, output.folder)
+    tables, folder = FleetTables(spark, data_dir), OutputFolder(spark, output_dir).folder
+    peaks = VcpuDailyPeaks(spark, folder)
     counters = tables.stream("counters", files_per_batch)
-    follow(counters, lambda batch: peaks.apply(batch, tables["db_snapshots"]), output.path("progress"), poll_seconds)
+    follow(counters, lambda batch: peaks.apply(batch, tables["db_snapshots"]), f"{folder}/progress", poll_seconds)
     return peaks.read()
 
 
@@ -83,7 +83,7 @@ def stream_report_index(
 
     Keeps ``table``, the ``listing`` behind it, the ``unkeyed`` pages and the stream's ``progress``.
     """
-    tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, data_dir)
-    index = ReportIndex(spark, output.folder)
-    follow(tables.stream("host_files", files_per_batch), index.apply, output.path("progress"), poll_seconds)
+    tables, folder = FleetTables(spark, data_dir), OutputFolder(spark, output_dir).folder
+    index = ReportIndex(spark, folder)
+    follow(tables.stream("host_files", files_per_batch), index.apply, f"{folder}/progress", poll_seconds)
     return index.read()

@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # HotSpot does not compile longer methods, so Spark should not fuse a stage into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs that run one after another share most of their generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation dominates the time to build a plan.

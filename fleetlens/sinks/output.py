@@ -1,52 +1,58 @@
 """The folder in which one job leaves its results."""
 
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from fleetlens.storage import fresh_folder, is_inside
+from fleetlens.storage import child_names, fresh_folder, is_inside
 
 logger = logging.getLogger(__name__)
 
 # Quoting as in RFC 4180, with text and times written exactly as they are.
-CSV_OPTIONS = {
+_CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# Part files, partition folders and the committer's own entries.
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging)|\w+=")
 
 
 class OutputFolder:
-    """Writes each result of a job to a subfolder of its own, replacing that result of an earlier run.
+    """Writes each result of a job to a subfolder of its own, in place of that result of an earlier run.
 
-    Nothing else in the folder is touched, and a subfolder that holds the job's ``source`` is refused.
-    Without a ``folder``, the job gets a new one on shared storage.
+    Nothing else in the folder is touched. Without a ``folder``, the job gets a new one on shared storage.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, source: str | None = None) -> None:
+        """``source`` is the job's input folder, which no result may take the place of."""
         self._spark = spark
         self._source = source
         self.folder = folder or fresh_folder(spark, "output")
         logger.info("Writing results to %s", self.folder)
 
-    def path(self, name: str) -> str:
-        """The location of one result."""
-        subfolder = f"{self.folder}/{name.partition('/')[0]}"
+    def replaceable_path(self, name: str) -> str:
+        """The location of one result, checked to hold neither the job's input nor anyone else's files."""
+        path, subfolder = f"{self.folder}/{name}", f"{self.folder}/{name.partition('/')[0]}"
         if self._source and is_inside(self._spark, self._source, subfolder):
-            raise ValueError(f"Writing to {subfolder} would replace the input in {self._source}.")
-        return f"{self.folder}/{name}"
+            raise ValueError(f"Writing to {path} would replace the input in {self._source}.")
+        if not all(_WRITTEN_BY_SPARK.match(entry) for entry in child_names(self._spark, path)):
+            raise ValueError(f"{path} holds files that are not the result of an earlier run.")
+        return path
 
     def write_table(self, rows: DataFrame, name: str = "table") -> DataFrame:
         """Write Parquet and return a reader of it, so that further outputs do not repeat the work."""
-        path = self.path(name)
-        rows.write.mode("overwrite").parquet(path)
+        path = self.replaceable_path(name)
+        rows.write.parquet(path, mode="overwrite")
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def write_csv(self, rows: DataFrame, name: str = "csv", *, separator: str = ",", header: bool = False) -> None:
         """Write CSV in which null is an empty field."""
-        rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(self.path(name), sep=separator, header=header)
+        writer = rows.write.options(**_CSV_OPTIONS)
+        writer.csv(self.replaceable_path(name), mode="overwrite", sep=separator, header=header)
 
     def write_lines(self, rows: DataFrame, line: Column, name: str = "lines", *, order: Sequence[str] = ()) -> None:
         """Write one line of text per row.
@@ -54,4 +60,6 @@ class OutputFolder:
         ``order`` may name columns or ``line`` itself. The files, taken by name, then hold the lines in that order.
         """
         lines = rows.withColumn("line", line)
-        (lines.orderBy(*order) if order else lines).select("line").write.mode("overwrite").text(self.path(name))
+        if order:
+            lines = lines.orderBy(*order)
+        lines.select("line").write.mode("overwrite").text(self.replaceable_path(name))

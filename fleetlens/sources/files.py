@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import file_name, lines_of, matches_glob
 from fleetlens.functions.times import from_epoch_micros
+from fleetlens.storage import qualified
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str = "*", host_name: str | None = None) -> DataFrame:
-    """One ``host_files`` row per non-empty file below a folder, with ``mtime`` in UTC.
+def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """One ``host_files`` row per file below a folder, with ``mtime`` in UTC.
 
-    A file is opened only if the query uses its ``file_text``, so this also serves as a plain listing.
+    A file's host is the subfolder that it lies under, or else the folder itself. Spark skips empty files and
+    names that start with ``_`` or ``.``. A file is opened only if the query uses its ``file_text``, so this
+    also serves as a plain listing.
     """
     files = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(
+    depth = qualified(spark, folder).count("/")
+    return files.withColumn("pieces", F.split("path", "/")).select(
         F.col("path").alias("file_path"),
-        F.lit(host_name).cast("string").alias("host_name"),
+        F.expr(f"pieces[least({depth}, size(pieces) - 2)] AS host_name"),
         from_epoch_micros(F.unix_micros("modificationTime")).alias("mtime"),
         F.col("length").alias("size_bytes"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),

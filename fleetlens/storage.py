@@ -58,10 +58,11 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether ``path`` is ``folder`` or lies below it, however the two are spelled."""
-    return _qualified(spark, path).startswith(_qualified(spark, folder))
+    return qualified(spark, path).startswith(qualified(spark, folder))
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full form of a folder's path, with its scheme and a closing slash."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString().rstrip("/") + "/"
 

@@ -49,13 +49,13 @@ class CounterDeltas:
 
     def apply(self, counters: DataFrame, snapshots: DataFrame) -> None:
         """Take in a batch of counters. ``snapshots`` must already hold both snapshots of their pairs."""
+        values = counters.where(F.col("stat_group").isin(*STREAMED_GROUPS))
         pairs = (
-            _later_snapshots(snapshots)
+            _later_snapshots(snapshots, values)
             .where(micros_between("prev_end_time", "end_time").between(0, micros_in(self._max_gap)))
             .withColumns({"secs": seconds_between("begin_time", "end_time"), "end_day": F.to_date("end_time")})
             .select(*SNAPSHOT_KEY, "end_time", "secs", "end_day")
         )
-        values = counters.where(F.col("stat_group").isin(*STREAMED_GROUPS))
         is_whole = "has_earlier AND has_later"
         with cached(lookup(_halves(values, STATISTIC_KEY, ["stat_value"]), pairs, SNAPSHOT_KEY)) as arrived:
             days = self._deltas.days_in(arrived)
@@ -91,8 +91,9 @@ class VcpuDailyPeaks:
 
     def apply(self, counters: DataFrame, snapshots: DataFrame) -> None:
         """Take in a batch of counters. ``snapshots`` must already hold both snapshots of their pairs."""
-        pairs = with_length(_later_snapshots(snapshots)).withColumn("usage_day", F.to_date("begin_time"))
-        halves = _halves(spread_statistics(counters, CPU_STATISTICS), [], list(CPU_STATISTICS))
+        values = spread_statistics(counters, CPU_STATISTICS)
+        pairs = with_length(_later_snapshots(snapshots, values)).withColumn("usage_day", F.to_date("begin_time"))
+        halves = _halves(values, [], list(CPU_STATISTICS))
         with cached(lookup(halves, pairs, SNAPSHOT_KEY).select(self._halves.schema.names)) as arrived:
             days = self._halves.days_in(arrived)
             if not days:
@@ -112,9 +113,12 @@ class VcpuDailyPeaks:
         return self._peaks.read()
 
 
-def _later_snapshots(snapshots: DataFrame) -> DataFrame:
-    """The snapshots that directly follow another in their run, with that one's ``prev_end_time``."""
-    return with_predecessor(time_axis(snapshots).distinct(), RUN_KEY, "snap_id", ["end_time"])
+def _later_snapshots(snapshots: DataFrame, values: DataFrame) -> DataFrame:
+    """The snapshots around ``values`` that directly follow another in their run, with its ``prev_end_time``."""
+    touched = values.select(*SNAPSHOT_KEY).distinct()
+    around = touched.withColumn("snap_id", F.expr("explode(sequence(snap_id - 1, snap_id + 1))"))
+    nearby = lookup(time_axis(snapshots), around, SNAPSHOT_KEY, "left_semi")
+    return with_predecessor(nearby.distinct(), RUN_KEY, "snap_id", ["end_time"])
 
 
 def _halves(values: DataFrame, series: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -1,13 +1,8 @@
 """Looks at the physical plans that Spark chooses."""
 
-import io
-from contextlib import redirect_stdout
-
 from pyspark.sql import DataFrame
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan as text. After ``collect`` it is the final adaptive plan."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue().partition("== Initial Plan ==")[0]
+    """The physical plan as ``explain`` prints it. After ``collect`` it is the final adaptive plan."""
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

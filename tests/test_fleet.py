@@ -2,6 +2,8 @@
 
 from datetime import datetime, timedelta
 
+import pytest
+
 from fleetlens.functions.numbers import MIB
 from fleetlens.plans import backups, fleet
 from fleetlens.plans.defaults import AS_OF
@@ -85,3 +87,12 @@ def test_archived_logs_of_an_earlier_history_do_not_count(spark, data_folder, ou
     assert backups.archivelog_purge_bounds(spark, folder, output_dir=out).collect() == [(1, 2, 120, 70)]
     assert written_lines(f"{out}/commands") == ["1\tdelete noprompt archivelog until sequence 70 thread 2;"]
     assert backups.archivelog_sequence_gaps(spark, folder).collect() == [(1, 2, 121, 124, 4)]
+
+
+def test_a_job_does_not_replace_files_of_another_origin(spark, sample_dir, tmp_path):
+    notes = tmp_path / "csv" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(ValueError, match="not the result of an earlier run"):
+        fleet.tablespace_usage_alerts(spark, sample_dir, output_dir=str(tmp_path))
+    assert notes.read_text() == "keep me"

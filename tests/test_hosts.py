@@ -100,3 +100,23 @@ def test_work_within_a_file_needs_no_shuffle_and_splits_it_once(spark, sample_di
 def test_well_formed_metrics_csv(spark, tmp_path, schema):
     (tmp_path / "rates.csv").write_text("instance,rate\nA,1.5\nB,NA\n")
     assert read_metrics_csv(spark, str(tmp_path), schema).collect() == [("A", 1.5), ("B", None)]
+
+
+def test_files_in_a_folder_belong_to_the_host_that_they_lie_under(spark, tmp_path):
+    for path in ("all hosts/db 1/captures/a.cap", "all hosts/b.cap"):
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text("ORA-00001")
+    runs = hosts.capture_error_scan(spark, f"{tmp_path}/all hosts/")
+    assert_same_rows(runs.select("host_name", "failed").collect(), [("db 1", True), ("all hosts", True)])
+
+
+def test_one_very_long_file_takes_linear_time(spark, data_folder):
+    repeats = 100_000
+    folder = data_folder(
+        host_files=[
+            host_file("/all.lst", "------ DB ------\nline\n" * repeats),
+            host_file("/nfsiostats_1.csv", "read,1,1,1,1\nwrite,1,1,1,1\n" * repeats),
+        ]
+    )
+    assert hosts.fleet_spool_union(spark, folder).count() == repeats
+    assert {row.value_count for row in hosts.nfs_io_summary(spark, folder).collect()} == {repeats}

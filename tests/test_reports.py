@@ -125,3 +125,14 @@ def test_extraction_needs_no_shuffle_and_splits_each_report_once(spark, sample_d
 def test_filtering_summaries_does_not_parse_reports_again(spark, sample_dir):
     whole = summaries(FleetTables(spark, sample_dir).files("*.html")).where("parse_ok")
     assert plan_of(whole).count("split(file_text") == 1
+
+
+def test_one_very_long_report_takes_linear_time(spark, data_folder):
+    repeats = 100_000
+    statistic = "<tr><td>user calls</td><td>1</td><td>0.1</td><td>0.1</td></tr>\n"
+    text = REPORT.replace("<tr><td>bytes sent", statistic * repeats + "<tr><td>bytes sent") + "<table >" * repeats
+    folder = data_folder(host_files=[host_file("/long.html", text)])
+    assert reports.report_sections(spark, folder).where("NOT is_read").count() == repeats + 1
+    assert reports.report_activity_stats(spark, folder).where("stat_name = 'user calls'").count() == repeats
+    assert reports.report_cells(spark, folder).where("cell_text = 'user calls'").count() == repeats
+    assert reports.report_folder_to_csv(spark, folder).first().parse_ok

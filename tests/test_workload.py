@@ -195,3 +195,9 @@ def test_a_report_range_starts_one_snapshot_early(spark, data_folder):
         [(1, *period), (2, *period)], "dbid bigint, start_time timestamp_ntz, stop_time timestamp_ntz"
     )
     assert_same_rows(snapshot_ranges(requests, snapshots).collect(), [(1, *period, 10, 12), (2, *period, None, None)])
+
+
+def test_names_join_without_another_shuffle_when_all_runs_are_short(spark, sample_dir, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Two for the samples (by snapshot, then by run), and two for the small table of names.
+    assert plan_of(cpu.cpu_minutes_per_hour(spark, sample_dir)).count("Exchange") == 4
