@@ -8,9 +8,18 @@ text full of unclosed tags is scanned once rather than once per tag.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import as_column
+
+
+def _up_to(tag: str) -> str:
+    """A pattern for all text before the next ``<`` that ``tag`` follows. It never backtracks."""
+    return f"(?:[^<]++|<(?!{tag}))*+"
+
+
 _TABLE_START = "<table "
-_CLOSED_ROW = r"(?s)\G(?>.*?<tr)(.*?)</tr>"
-_CLOSED_CELL = r"(?s)\G(?>.*?<t[dh](?=[\s>]))[^>]*+>(.*?)</t[dh]>"
+_CELL_START = r"t[dh][\s>]"
+_CLOSED_ROW = rf"\G{_up_to('tr')}<tr({_up_to('/tr>')})</tr>"
+_CLOSED_CELL = rf"\G{_up_to(_CELL_START)}<[^>]*+>({_up_to('/t[dh]>')})</t[dh]>"
 # A "<" that no ">" follows is text. It is taken with the rest of the cell and put back.
 _TAG_OR_STRAY_BRACKET = r"<[^>]*+>|(<[^>]*+)"
 _FIRST_LINE_TITLE = r"\A(?>[^\n]*?<title>)([^\n]*?)</title>"
@@ -38,7 +47,8 @@ def cells_of(row: Column | str) -> Column:
 
 def cell_text(cell: Column | str) -> Column:
     """A cell without its tags, commas (the thousands separator) and outer spaces. Entities stay."""
-    return F.trim(F.replace(F.regexp_replace(cell, _TAG_OR_STRAY_BRACKET, "$1"), F.lit(",")))
+    without_tags = F.when(F.contains(cell, F.lit("<")), F.regexp_replace(cell, _TAG_OR_STRAY_BRACKET, "$1"))
+    return F.trim(F.replace(without_tags.otherwise(as_column(cell)), F.lit(",")))
 
 
 def texts_of(row: Column | str) -> Column:

@@ -164,8 +164,8 @@ def archived_log_bounds(backup_files: DataFrame, catalog: DataFrame, keep: int)
 def archived_log_gaps(backup_files: DataFrame, catalog: DataFrame) -> DataFrame:
     """The ranges of sequences that are missing between the listed logs of each thread's current history."""
     history = ["dbid", "resetlogs_time"]
-    logs = lookup(backup_files.where("file_kind = 'archived_log'"), catalog.select(history), history)
-    sequences = logs.select("dbid", "log_thread", "log_sequence").dropna().distinct()
+    logs = backup_files.where("file_kind = 'archived_log'").select(*history, "log_thread", "log_sequence")
+    sequences = lookup(logs.dropna().distinct(), catalog.select(history), history)
     return (
         with_previous(sequences, ["dbid", "log_thread"], "log_sequence", ["log_sequence"])
         .where("log_sequence - prev_log_sequence > 1")
@@ -194,10 +194,9 @@ def restore_pieces(backup_files: DataFrame, as_of: datetime) -> DataFrame:
         WHEN completion_time >= base_time THEN CASE backup_type WHEN 'I' THEN 'incremental' WHEN 'L' THEN 'logs' END
         END AS piece_role"""
     return (
-        lookup(_pieces(backup_files).where(F.col("completion_time") <= at(as_of)), bases, ["dbid"])
+        lookup(_pieces(backup_files).where(F.col("completion_time") <= at(as_of)).distinct(), bases, ["dbid"])
         .selectExpr("record_id", "dbid", role, "piece_path", "completion_time", "output_bytes")
         .where("piece_role IS NOT NULL")
-        .distinct()
     )
 
 
@@ -233,8 +232,8 @@ def _newest_first() -> list[Column | str]:
 def _pieces_before(backup_files: DataFrame, anchors: DataFrame, as_of: datetime) -> DataFrame:
     """The pieces completed before their database's ``anchor_time``, unless they are still to be kept."""
     releasable = _pieces(backup_files).where(F.isnull("keep_until") | (F.col("keep_until") <= at(as_of)))
-    pieces = releasable.select("record_id", "dbid", "piece_path", "completion_time")
-    return lookup(pieces, anchors, ["dbid"], condition="completion_time < anchor_time").distinct()
+    pieces = releasable.select("record_id", "dbid", "piece_path", "completion_time").distinct()
+    return lookup(pieces, anchors, ["dbid"], condition="completion_time < anchor_time")
 
 
 def _server_pieces(backup_files: DataFrame, catalog: DataFrame, as_of: datetime, grace_days: int) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import round_ratio
 from fleetlens.functions.times import SECOND, truncate_time
-from fleetlens.operators.counters import Statistic, snapshot_deltas, snapshot_rises
-from fleetlens.operators.snapshots import with_names, with_times
+from fleetlens.operators.counters import Statistic, sample_counters, snapshot_deltas, snapshot_rises
+from fleetlens.operators.snapshots import with_names
 from fleetlens.primitives.joins import lookup
 from fleetlens.sources.schemas import SNAPSHOT_KEY
 from fleetlens.storage import materialize
@@ -94,11 +94,13 @@ def database_timeline(counters: DataFrame, snapshots: DataFrame, instances: Data
 
 def host_cpu_counters(counters: DataFrame, snapshots: DataFrame, instances: DataFrame) -> DataFrame:
     """The distinct raw busy and idle counters by host, instance name and second."""
-    values = counters.where(HOST_BUSY.matches() | HOST_IDLE.matches())
-    end_time = truncate_time("end_time", SECOND).alias("end_time")
+    samples = sample_counters(counters, snapshots, {"busy": HOST_BUSY, "idle": HOST_IDLE})
+    one_row_each = f"stack(2, has_busy, '{HOST_BUSY.name}', busy, has_idle, '{HOST_IDLE.name}', idle)"
     return (
-        with_names(with_times(values, snapshots), instances)
-        .select("host_name", "instance_name", "stat_name", end_time, "stat_value")
+        with_names(samples.withColumn("end_time", truncate_time("end_time", SECOND)), instances)
+        .selectExpr("*", f"{one_row_each} AS (is_present, stat_name, stat_value)")
+        .where("is_present")
+        .select("host_name", "instance_name", "stat_name", "end_time", "stat_value")
         .distinct()
     )
 

@@ -53,42 +53,40 @@ class Repository:
         judged = materialize(
             lookup(snapshots.distinct(), exports, ["export_id"]).withColumn("is_accepted", F.expr("dbid_count = 1"))
         )
-        runs = judged.groupBy(*RUN_KEY).agg(F.bool_or("is_accepted").alias("is_accepted"))
-        owners = judged.select(*SNAPSHOT_KEY, "is_accepted")
+        by_run = judged.groupBy(*RUN_KEY).agg(F.bool_or("is_accepted").alias("is_accepted"))
+        by_snapshot = judged.select(*SNAPSHOT_KEY, "is_accepted")
+        verdicts = {name: by_run if name == "db_instances" else by_snapshot for name in self.tables}
 
-        dependants = {name: lookup(staged[name], owners, SNAPSHOT_KEY, "left") for name in FACT_TABLES}
-        dependants["db_instances"] = lookup(staged["db_instances"], runs, RUN_KEY, "left")
         run_together(
             self._spark,
-            *[partial(self._accept, name, rows) for name, rows in dependants.items()],
-            *[partial(self._reject, name, rows) for name, rows in (dependants | {"db_snapshots": judged}).items()],
+            *[partial(self._accept, name, staged[name], verdicts[name]) for name in (*FACT_TABLES, "db_instances")],
+            *[partial(self._reject, name, staged[name], verdicts[name]) for name in self.tables],
         )
-        self._accept("db_snapshots", judged)
+        self._accept("db_snapshots", snapshots, by_snapshot)
 
         outcomes = exports.withColumn("outcome", F.expr("IF(dbid_count = 1, 'loaded', 'rejected')"))
-        return lookup(outcomes, self.rows_by_export(), ["export_id"], "left").fillna(0, list(_ROW_COUNTS.values()))
+        counts = self._stored_rows_by_export(judged.where("is_accepted"))
+        return lookup(outcomes, counts, ["export_id"], "left").fillna(0, list(_ROW_COUNTS.values()))
 
-    def rows_by_export(self) -> DataFrame:
-        """How many rows of each table the repository holds for each export."""
-        snapshots = self.tables["db_snapshots"].read().select(*SNAPSHOT_KEY, "export_id")
-        rows = [self.tables[name].read().selectExpr(*SNAPSHOT_KEY, f"'{name}' AS source") for name in _ROW_COUNTS]
-        per_snapshot = (
-            reduce(DataFrame.union, rows)
-            .groupBy(*SNAPSHOT_KEY)
-            .agg(*[F.expr(f"count_if(source = '{name}') AS {column}") for name, column in _ROW_COUNTS.items()])
-        )
-        totals = [F.sum(column).alias(column) for column in _ROW_COUNTS.values()]
-        return lookup(per_snapshot, snapshots, SNAPSHOT_KEY).groupBy("export_id").agg(*totals)
-
-    def _accept(self, name: str, rows: DataFrame) -> None:
-        table = self.tables[name]
-        table.append_new(rows.where("is_accepted").select(table.schema.names).distinct())
+    def _accept(self, name: str, rows: DataFrame, verdicts: DataFrame) -> None:
+        accepted = verdicts.where("is_accepted").drop("is_accepted")
+        self.tables[name].append_new(lookup(rows.distinct(), accepted, accepted.columns), within=accepted)
 
-    def _reject(self, name: str, rows: DataFrame) -> None:
-        table = self.set_aside[name]
+    def _reject(self, name: str, rows: DataFrame, verdicts: DataFrame) -> None:
+        rejected = lookup(rows, verdicts, verdicts.drop("is_accepted").columns, "left").where("is_accepted IS NOT TRUE")
         reason = F.expr("IF(is_accepted IS NULL, 'no snapshot', 'export holds several databases')")
-        rejected = rows.where("is_accepted IS NOT TRUE").withColumn("reject_reason", reason)
-        table.append_new(rejected.select(table.schema.names).distinct())
+        self.set_aside[name].append_new(rejected.distinct().withColumn("reject_reason", reason))
+
+    def _stored_rows_by_export(self, snapshots: DataFrame) -> DataFrame:
+        """How many rows of each table the repository holds for the exports of some snapshots."""
+        rows = [self.tables[name].read().selectExpr(*SNAPSHOT_KEY, f"'{name}' AS source") for name in _ROW_COUNTS]
+        counts = [F.expr(f"count_if(source = '{name}') AS {column}") for name, column in _ROW_COUNTS.items()]
+        per_snapshot = reduce(DataFrame.union, rows).groupBy(*SNAPSHOT_KEY).agg(*counts)
+        return (
+            lookup(per_snapshot, snapshots.select(*SNAPSHOT_KEY, "export_id"), SNAPSHOT_KEY)
+            .groupBy("export_id")
+            .agg(*[F.sum(column).alias(column) for column in _ROW_COUNTS.values()])
+        )
 
 
 def quality_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -22,7 +22,7 @@ from fleetlens.sinks.append_tables import AppendTable
 from fleetlens.sinks.keyed_table import KeyedTable
 from fleetlens.sources.files import explode_lines
 from fleetlens.sources.records import RecordFormat
-from fleetlens.sources.schemas import INSTANCE_KEY, SNAPSHOT_KEY
+from fleetlens.sources.schemas import INSTANCE_KEY, RUN_KEY, SNAPSHOT_KEY
 from fleetlens.storage import materialize
 
 _NAME_LENGTHS = {"host_name": 25, "instance_name": 25}
@@ -75,11 +75,11 @@ class VcpuTable:
     def apply(self, snapshots: DataFrame, counters: DataFrame, instances: DataFrame) -> None:
         """Take in a batch of snapshots with their counters and runs."""
         snapshots = healthy(snapshots)
-        self._samples.append_new(with_names(sample_counters(counters, snapshots, self._STATISTICS), instances, "left"))
+        samples = with_names(sample_counters(counters, snapshots, self._STATISTICS), instances, "left")
+        self._samples.append_new(samples, within=snapshots.select(*SNAPSHOT_KEY).distinct())
 
-        neighbours = with_names(snapshots, instances, "left").selectExpr(
-            "explode(sequence(snap_id - 1, snap_id + 1)) AS snap_id", *_NAME_LENGTHS
-        )
+        named = with_names(snapshots.select(*RUN_KEY, "snap_id").distinct(), instances, "left")
+        neighbours = named.selectExpr("explode(sequence(snap_id - 1, snap_id + 1)) AS snap_id", *_NAME_LENGTHS)
         nearby = lookup(self._samples.read(), neighbours.distinct(), neighbours.columns, "left_semi", nulls_match=True)
         checked = check_unique(materialize(check_texts(self._pairs(nearby), _NAME_LENGTHS)), self.KEY)
 

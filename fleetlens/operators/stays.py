@@ -40,8 +40,9 @@ def resolve_intervals(services: DataFrame, stays: DataFrame, price_catalog: Data
         "overrides",
     ).distinct()
     first_day, last_day = f"DATE '{OPEN_START}'", f"DATE '{OPEN_END}'"
+    lodging = services.where(F.col("service_type") == LODGING_TYPE).distinct()
     clipped = (
-        lookup(services.where(F.col("service_type") == LODGING_TYPE), stay_periods, ["source_stay_id"], "left")
+        lookup(lodging, stay_periods, ["source_stay_id"], "left")
         .where("is_excluded IS NOT TRUE")
         .withColumns(
             {

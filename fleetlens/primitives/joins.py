@@ -1,5 +1,6 @@
 """An equi-join whose hot keys Spark can always split."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,13 +24,15 @@ def lookup(
     if it is under the session's size threshold, and otherwise shuffles both. Adaptive execution then
     splits a hot key over many tasks, but only if both sides come straight from a shuffle and no later
     step relies on the join's partitioning. That fails in the most common case, a per-key aggregate
-    joined back to its rows. One redundant join key, which no neighbouring step shares, makes it hold.
+    joined back to its rows. So the join gets one redundant key, a hash of the first with a seed of its
+    own, which gives it a partitioning that no neighbouring step shares.
     """
     renamed = {key: f"_other_{key}" for key in keys}
     equals = "<=>" if nulls_match else "="
     terms = [f"{key} {equals} {other_key}" for key, other_key in renamed.items()]
     first, first_type = keys[0], rows.schema[keys[0]].dataType.simpleString()
-    terms.append(f"hash({first}) = hash(try_cast({renamed[first]} AS {first_type}))")
+    seed = zlib.crc32(" ".join(rows.columns + other.columns).encode())
+    terms.append(f"hash({seed}L, {first}) = hash({seed}L, try_cast({renamed[first]} AS {first_type}))")
     if condition:
         terms.append(f"({condition})")
     return rows.join(other.withColumnsRenamed(renamed), F.expr(" AND ".join(terms)), how).drop(*renamed.values())

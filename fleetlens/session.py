@@ -8,6 +8,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Counters compress to a few bytes per row, so even small inputs are worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # HotSpot does not compile longer methods, so Spark should not fuse a stage into one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs that run one after another share most of their generated classes.

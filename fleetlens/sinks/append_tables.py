@@ -1,4 +1,8 @@
-"""Plain Parquet tables that grow batch by batch. Each table has one writer at a time."""
+"""Plain Parquet tables that grow batch by batch, with one writer at a time.
+
+A Parquet file becomes visible whole or not at all, and ``append_new`` skips the keys that are present, so an
+interrupted or repeated load can simply be run again.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -12,40 +16,32 @@ from fleetlens.storage import exists
 
 
 class AppendTable:
-    """A table that takes each key once.
-
-    A Parquet file becomes visible whole or not at all, and keys already present are skipped, so an
-    interrupted or repeated load can simply be run again.
-    """
+    """A table that takes each key once. Without a ``key``, all columns together are the key."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] | None = None) -> None:
-        """Without a ``key``, all columns together are the key."""
-        self.spark = spark
+        self._spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.key = list(key or self.schema.names)
 
-    def read(self) -> DataFrame:
-        """The stored rows; none before the first write."""
-        return self._scan(self.schema)
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The stored rows, or those that agree with a row of ``matching`` on its columns."""
+        stored = _scan(self._spark, self.path, self.schema)
+        return stored if matching is None else lookup(stored, matching, matching.columns, "left_semi")
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet. ``rows`` must hold each key once."""
-        # Sorted files let readers skip row groups by the leading key columns.
-        new_rows = self._without_stored(rows).select(self.schema.names).sortWithinPartitions(self.key)
-        new_rows.write.mode("append").parquet(self.path)
-
-    def _without_stored(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self.read(), self.key, "left_anti", nulls_match=True)
+    def append_new(self, rows: DataFrame, within: DataFrame | None = None) -> None:
+        """Add the rows whose key is not stored yet. ``rows`` must hold each key once.
 
-    def _scan(self, schema: StructType) -> DataFrame:
-        if exists(self.spark, self.path):
-            return self.spark.read.schema(schema).parquet(self.path)
-        return empty_frame(self.spark, schema)
+        ``within`` may give key columns that cover all of ``rows``. A small batch then narrows the stored rows
+        while they are scanned, instead of shuffling the whole table.
+        """
+        new_rows = lookup(rows, self.read(within), self.key, "left_anti", nulls_match=True)
+        # Sorted files let readers skip row groups by the leading key columns.
+        new_rows.select(self.schema.names).sortWithinPartitions(self.key).write.parquet(self.path, mode="append")
 
 
-class DayTable(AppendTable):
-    """A table stored by day, so that a batch reads and writes only the days it touches.
+class DayTable:
+    """A table stored by the date in its ``day`` column, so that a batch touches only its own days.
 
     A long history can keep one folder per month instead; days are then skipped by file statistics.
     """
@@ -60,9 +56,13 @@ class DayTable(AppendTable):
         *,
         monthly_folders: bool = False,
     ) -> None:
-        super().__init__(spark, path, schema, key)
+        self._spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema)
+        self.key = list(key or self.schema.names)
         self.day = day
-        self._folder = "month" if monthly_folders else day
+        self._is_monthly = monthly_folders
+        self._stored_schema = StructType.fromDDL(f"{schema}, month date") if monthly_folders else self.schema
 
     def days_in(self, rows: DataFrame) -> list[date]:
         """The days that ``rows`` touch. The calendar bounds this list, whatever the number of rows."""
@@ -70,11 +70,10 @@ class DayTable(AppendTable):
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The stored rows of some days, or of all."""
-        has_month = self._folder != self.day
-        stored = self._scan(StructType(list(self.schema)).add("month", "date") if has_month else self.schema)
+        stored = _scan(self._spark, self.path, self._stored_schema)
         if days is not None:
             stored = stored.where(_among(self.day, days))
-            if has_month:
+            if self._is_monthly:
                 stored = stored.where(_among("month", [day.replace(day=1) for day in days]))
         return stored.select(self.schema.names)
 
@@ -88,16 +87,16 @@ class DayTable(AppendTable):
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace each day that occurs in ``rows`` and keep the others."""
-        if self._folder != self.day:
+        if self._is_monthly:
             raise ValueError("Days can be replaced only in a table with daily folders.")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(self.schema.names)
-        if self._folder != self.day:
-            rows = rows.withColumn("month", F.trunc(self.day, "month"))
+        rows, folder = rows.select(self.schema.names), self.day
+        if self._is_monthly:
+            rows, folder = rows.withColumn("month", F.trunc(self.day, "month")), "month"
         # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-        return rows.hint("rebalance", self._folder).write.partitionBy(self._folder)
+        return rows.hint("rebalance", self.day).write.partitionBy(folder)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -105,6 +104,10 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
+def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_frame(spark, schema)
+
+
 def _among(column: str, days: Sequence[date]) -> str:
     literals = ", ".join(f"DATE '{day}'" for day in sorted(set(days)))
     return f"{column} IN ({literals})" if days else "false"

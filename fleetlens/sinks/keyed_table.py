@@ -36,7 +36,7 @@ class KeyedTable:
         compact_after: int = 32,
     ) -> None:
         """Without a ``key``, all columns together are the key."""
-        self.spark = spark
+        self._spark = spark
         self.path = path
         self._stored_schema = StructType.fromDDL(f"{schema}, _version int, _deleted boolean")
         self.columns = self._stored_schema.names[:-2]
@@ -48,8 +48,8 @@ class KeyedTable:
         """The current rows, or those that agree with a row of ``matching`` on its (key) columns."""
         folders = [f"{self.path}/{name}" for name in self._live_folders()]
         if not folders:
-            return empty_frame(self.spark, self._stored_schema).select(self.columns)
-        changes = self.spark.read.schema(self._stored_schema).parquet(*folders)
+            return empty_frame(self._spark, self._stored_schema).select(self.columns)
+        changes = self._spark.read.schema(self._stored_schema).parquet(*folders)
         if matching is not None:
             changes = lookup(changes, matching, matching.columns, "left_semi")
         if len(folders) > 1:
@@ -84,13 +84,13 @@ class KeyedTable:
         writer.parquet(f"{self.path}/{version:09d}-{kind}")
 
     def _folders(self) -> list[str]:
-        return [name for name in child_names(self.spark, self.path) if _VERSION_FOLDER.fullmatch(name)]
+        return [name for name in child_names(self._spark, self.path) if _VERSION_FOLDER.fullmatch(name)]
 
     def _live_folders(self) -> list[str]:
         """The complete folders from the last full one on, oldest first."""
         live = []
         for name in reversed(self._folders()):
-            if exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            if exists(self._spark, f"{self.path}/{name}/_SUCCESS"):
                 live.insert(0, name)
                 if name.endswith("full"):
                     break

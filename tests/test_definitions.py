@@ -6,6 +6,7 @@ import pytest
 
 from fleetlens.plans.definitions import defined_jobs, definition
 from fleetlens.plans.registry import JOBS
+from fleetlens.sources.schemas import SCHEMAS
 from tests.compare import assert_matches_sql
 from tests.plans import plan_of
 
@@ -42,5 +43,24 @@ def test_job_matches_its_definition_on_an_awkward_fleet(spark, awkward_dir, sett
     assert assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, definition(name)) > 0
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "host_migration_groups",
+        "inventory_export",
+        "listener_log_archive",
+        "redo_table_upsert",
+        "repository_load",
+        "stream_counter_deltas",
+        "stream_host_metrics",
+        "stream_vcpu_daily_peaks",
+        "vcpu_next_day_forecast",
+        "vcpu_smooth_curve",
+    ],
+)
+def test_jobs_with_several_steps_accept_empty_tables(spark, data_folder, name):
+    assert JOBS[name](spark, data_folder(**{table: [] for table in SCHEMAS})).isEmpty()
+
+
 def test_the_plan_check_notices_an_unpartitioned_window(spark):
     assert UNSCALABLE.search(plan_of(spark.range(3).selectExpr("row_number() OVER (ORDER BY id)")))

@@ -102,7 +102,7 @@ def test_top_rows_per_group(spark, limit):
     assert ("WindowGroupLimit" in plan_of(top)) == (limit == 3)
 
 
-def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, settings):
+def test_lookups_let_spark_split_a_hot_key_among_other_steps_on_that_key(spark, settings):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -112,9 +112,11 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, setti
     )
     rows = spark.range(0, 100_000, 1, 8).selectExpr("IF(id < 90000, 0, id) AS key", "id")
     means = rows.groupBy("key").agg(F.avg("id").alias("mean"))
-    above_mean = lookup(rows, means, ["key"], condition="id > mean").groupBy("key").count()
-    assert above_mean.collect() == [(0, 45_000)]
-    assert "skew=true" in plan_of(above_mean)
+    peaks = rows.groupBy("key").agg(F.max("id").alias("peak"))
+    above_mean = lookup(rows, means, ["key"], condition="id > mean")
+    below_peak = lookup(above_mean, peaks, ["key"], condition="id < peak").groupBy("key").count()
+    assert below_peak.collect() == [(0, 44_999)]
+    assert plan_of(below_peak).count("skew=true") == 2
 
 
 def test_lookup_matches_keys_of_different_widths_and_nulls_only_on_request(spark):

@@ -13,6 +13,7 @@ from fleetlens.plans.hosts import host_metric_buckets
 from fleetlens.sources.tables import FleetTables
 from fleetlens.streaming import watermarked
 from fleetlens.streaming.counters import CounterDeltas, VcpuDailyPeaks
+from fleetlens.streaming.follow import follow
 from fleetlens.streaming.host_metrics import HostMetricBuckets
 from fleetlens.streaming.report_index import ReportIndex
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -73,6 +74,21 @@ def test_pages_without_a_key_are_set_aside(spark, data_folder, out):
     assert {row.file_path for row in ReportIndex(spark, out).unkeyed.read().collect()} == {"/b.html", "/c.html"}
 
 
+def test_a_polling_stream_picks_up_files_that_land_while_it_runs(spark, data_folder, out):
+    seen = []
+
+    def apply(batch):
+        seen.append(batch.first().file_path)
+        if len(seen) == 2:
+            raise InterruptedError("stopped by the test")
+        data_folder(host_files=[host_file("/second")])
+
+    files = FleetTables(spark, data_folder(host_files=[host_file("/first")])).stream("host_files")
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        follow(files, apply, out, poll_seconds=0.2)
+    assert seen == ["/first", "/second"]
+
+
 def drain(stream, out: str):
     query = stream.writeStream.trigger(availableNow=True).start(f"{out}/table", checkpointLocation=f"{out}/progress")
     query.awaitTermination()
