@@ -1,4 +1,4 @@
-"""Daily listener logs, rolled into monthly archives."""
+"""Daily listener logs, and the monthly archives that they belong to."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +7,8 @@ from fleetlens.functions.text import file_name, lines_of
 from fleetlens.functions.times import format_time, parse_time
 from fleetlens.sources.files import named
 
-_ARCHIVE = ("host_name", "log_month")
-_ORDER_IN_ARCHIVE = ("log_day", "file_path")
+ARCHIVE_KEY = ("host_name", "log_month")
+ORDER_IN_ARCHIVE = ("log_day", "file_path")
 
 
 def daily_logs(files: DataFrame) -> DataFrame:
@@ -19,36 +19,22 @@ def daily_logs(files: DataFrame) -> DataFrame:
         .withColumn("log_day", parse_time(stamp, "yyyyMMdd"))
         .where("log_day IS NOT NULL")
         .withColumns({"log_month": format_time("log_day", "yyyy-MM"), "lines": lines_of("file_text")})
-        .select(*_ARCHIVE, *_ORDER_IN_ARCHIVE, "lines")
+        .select(*ARCHIVE_KEY, *ORDER_IN_ARCHIVE, "lines")
     )
 
 
-def write_archives(logs: DataFrame, path: str) -> None:
-    """Write one folder of gzip text per host and month, replacing earlier archives under ``path``.
-
-    Whole files are range-sorted, so a busy host's month spreads over several tasks. Its parts, taken in
-    name order, concatenate to one valid gzip stream with the lines in their original order.
-    """
-    order = [*_ARCHIVE, *_ORDER_IN_ARCHIVE]
-    # Opening many small archives costs more than their bytes, so the tasks must not be merged by size.
-    tasks = int(logs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = logs.where("size(lines) > 0").withColumn("text", F.array_join("lines", "\n"))
-    ordered = texts.repartitionByRange(tasks, *order).sortWithinPartitions(order).select(*_ARCHIVE, "text")
-    ordered.write.mode("overwrite").partitionBy(*_ARCHIVE).text(path, compression="gzip")
-
-
 def archive_manifest(logs: DataFrame) -> DataFrame:
     """What each archive holds: its files, lines and characters, and its first and last line."""
-    position = F.when(F.size("lines") > 0, F.struct(*_ORDER_IN_ARCHIVE))
+    position = F.when(F.size("lines") > 0, F.struct(*ORDER_IN_ARCHIVE))
     files = logs.select(
-        *_ARCHIVE,
+        *ARCHIVE_KEY,
         position.alias("position"),
         F.size("lines").alias("line_count"),
         F.length(F.array_join("lines", "")).alias("char_count"),
         F.expr("try_element_at(lines, 1) AS first_line"),
         F.expr("try_element_at(lines, -1) AS last_line"),
     )
-    return files.groupBy(*_ARCHIVE).agg(
+    return files.groupBy(*ARCHIVE_KEY).agg(
         F.count("*").alias("file_count"),
         F.sum("line_count").alias("line_count"),
         F.sum("char_count").alias("char_count"),

@@ -4,7 +4,9 @@ A run is an instance between two restarts, identified by its ``startup_time``. N
 at a restart, so they belong to the run.
 """
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.times import HOUR, at, micros_between, seconds_between, truncate_time, whole_seconds_between
 from fleetlens.primitives.joins import lookup
 from fleetlens.primitives.series import with_previous
-from fleetlens.sources.schemas import INSTANCE_KEY, RUN_KEY, SNAPSHOT_KEY
+from fleetlens.sources.schemas import FACT_TABLES, INSTANCE_KEY, KEYS, RUN_KEY, SNAPSHOT_KEY
 
 
 def healthy(snapshots: DataFrame) -> DataFrame:
@@ -111,3 +113,25 @@ def snapshot_ranges(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
         .groupBy(requests.columns)
         .agg(F.min("first_snap").alias("begin_snap"), F.max("last_snap").alias("end_snap"))
     )
+
+
+def fact_quality(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per fact table and database: its rows, the surplus copies, and the distinct rows without a snapshot."""
+    per_snapshot = [
+        tables[name]
+        .groupBy(*KEYS[name])
+        .count()
+        .groupBy(F.lit(name).alias("table_name"), *SNAPSHOT_KEY)
+        .agg(F.sum("count").alias("delivered"), F.count("*").alias("different"))
+        for name in FACT_TABLES
+    ]
+    known = tables["db_snapshots"].select(*SNAPSHOT_KEY).distinct().withColumn("is_known", F.lit(True))
+    return (
+        lookup(reduce(DataFrame.union, per_snapshot), known, SNAPSHOT_KEY, "left")
+        .groupBy("table_name", "dbid")
+        .agg(
+            F.expr("sum(delivered) AS row_count"),
+            F.expr("sum(delivered - different) AS copy_count"),
+            F.expr("sum(IF(is_known, 0, different)) AS orphan_count"),
+        )
+    )

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.actions import run_together
 from fleetlens.operators import host_metrics, listener_logs, nfs, spools
 from fleetlens.plans.defaults import QUANTILE_ACCURACY, RECORD_MARKER
-from fleetlens.sinks.append_tables import AppendTable
 from fleetlens.sinks.output import OutputFolder
 from fleetlens.sources.records import RecordFormat
 from fleetlens.sources.tables import FleetTables
-from fleetlens.storage import materialize
+from fleetlens.stores.host_samples import HostSamples
+from fleetlens.stores.listener_archive import ListenerArchive
 
 # The records that fleet_vcpu_collect writes.
 VCPU_RECORD = (
@@ -84,16 +84,9 @@ def host_metrics_ingest(spark: SparkSession, data_dir: str, *, output_dir: str |
 
     Keeps ``table``, which takes each sample once, and the ``rejected`` lines that are no samples.
     """
-    folder = OutputFolder(spark, output_dir).folder
-    samples = host_metrics.sample_table(spark, f"{folder}/table")
-    rejected = AppendTable(spark, f"{folder}/rejected", "file_path string, line_no int, line string")
-    lines = materialize(host_metrics.sampler_lines(FleetTables(spark, data_dir).files("*.csv")))
-    run_together(
-        spark,
-        lambda: samples.append_new(host_metrics.samples_of(lines).distinct()),
-        lambda: rejected.append_new(host_metrics.stray_lines(lines)),
-    )
-    return samples.read()
+    samples = HostSamples(spark, OutputFolder(spark, output_dir).folder)
+    samples.apply(FleetTables(spark, data_dir).files("*.csv"))
+    return samples.table.read()
 
 
 def host_metric_buckets(
@@ -129,8 +122,8 @@ def nfs_latency_quantiles_approx(spark: SparkSession, data_dir: str, *, accuracy
 def listener_log_archive(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Roll daily listener logs into a compressed archive per host and month, and describe each archive.
 
-    Writes ``archives``. The daily files stay as they are.
+    Keeps ``archives`` and the ``listing`` of the logs in them. The daily files stay as they are.
     """
     logs = listener_logs.daily_logs(FleetTables(spark, data_dir).files("listener_*.log"))
-    listener_logs.write_archives(logs, OutputFolder(spark, output_dir, data_dir).replaceable_path("archives"))
-    return listener_logs.archive_manifest(logs)
+    archived = ListenerArchive(spark, OutputFolder(spark, output_dir).folder).update(logs)
+    return listener_logs.archive_manifest(archived)

@@ -11,6 +11,7 @@ from fleetlens.plans.defaults import AS_OF
 from fleetlens.sinks.output import OutputFolder
 from fleetlens.sources.tables import FleetTables
 from fleetlens.storage import materialize
+from fleetlens.stores.stay_history import StayHistory
 
 
 def stay_intervals_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +43,8 @@ def stay_history_merge(
     Services count as new unless they were inserted before ``new_since``. Keeps ``table``, which a first
     run starts from the older services.
     """
-    history = stays.history_table(spark, f"{OutputFolder(spark, output_dir).folder}/table")
+    history = StayHistory(spark, OutputFolder(spark, output_dir).folder)
     intervals = materialize(stay_intervals_resolved(spark, data_dir))
     is_known = F.coalesce(F.col("inserted_at") < at(new_since), F.lit(False))
-    if history.is_new():
-        history.upsert(stays.price_history(intervals.where(is_known), load_time))
-    return stays.merge_history(history, intervals, intervals.where(~is_known), load_time)
+    history.start(intervals.where(is_known), load_time)
+    return history.merge(intervals, intervals.where(~is_known), load_time)

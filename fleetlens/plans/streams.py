@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators.host_metrics import BUCKET_SECONDS
 from fleetlens.sinks.output import OutputFolder
 from fleetlens.sources.tables import FleetTables
+from fleetlens.streaming import watermarked
 from fleetlens.streaming.counters import CounterDeltas, VcpuDailyPeaks
-from fleetlens.streaming.follow import follow
+from fleetlens.streaming.follow import append_to_table, follow
 from fleetlens.streaming.host_metrics import HostMetricBuckets
 from fleetlens.streaming.report_index import ReportIndex
 
@@ -28,7 +29,7 @@ def stream_host_metrics(
     """
     tables, folder = FleetTables(spark, data_dir), OutputFolder(spark, output_dir).folder
     buckets = HostMetricBuckets(spark, folder, timedelta(seconds=bucket_seconds))
-    follow(tables.stream("host_files", files_per_batch), buckets.apply, f"{folder}/progress", poll_seconds)
+    follow(tables.stream("host_files", files_per_batch), buckets.apply, folder, poll_seconds)
     return buckets.read()
 
 
@@ -48,7 +49,7 @@ def stream_counter_deltas(
     tables, folder = FleetTables(spark, data_dir), OutputFolder(spark, output_dir).folder
     deltas = CounterDeltas(spark, folder, timedelta(hours=max_gap_hours))
     counters = tables.stream("counters", files_per_batch)
-    follow(counters, lambda batch: deltas.apply(batch, tables["db_snapshots"]), f"{folder}/progress", poll_seconds)
+    follow(counters, lambda batch: deltas.apply(batch, tables["db_snapshots"]), folder, poll_seconds)
     return deltas.read()
 
 
@@ -67,7 +68,7 @@ def stream_vcpu_daily_peaks(
     tables, folder = FleetTables(spark, data_dir), OutputFolder(spark, output_dir).folder
     peaks = VcpuDailyPeaks(spark, folder)
     counters = tables.stream("counters", files_per_batch)
-    follow(counters, lambda batch: peaks.apply(batch, tables["db_snapshots"]), f"{folder}/progress", poll_seconds)
+    follow(counters, lambda batch: peaks.apply(batch, tables["db_snapshots"]), folder, poll_seconds)
     return peaks.read()
 
 
@@ -85,5 +86,41 @@ def stream_report_index(
     """
     tables, folder = FleetTables(spark, data_dir), OutputFolder(spark, output_dir).folder
     index = ReportIndex(spark, folder)
-    follow(tables.stream("host_files", files_per_batch), index.apply, f"{folder}/progress", poll_seconds)
+    follow(tables.stream("host_files", files_per_batch), index.apply, folder, poll_seconds)
     return index.read()
+
+
+def live_host_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_late_minutes: float,
+    bucket_seconds: int = BUCKET_SECONDS,
+    poll_seconds: float | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Five-minute host metrics for dashboards: each bucket is written once, and later samples are ignored.
+
+    Keeps ``table`` and the stream's ``progress``.
+    """
+    files = FleetTables(spark, data_dir).stream("host_files")
+    buckets = watermarked.host_buckets(files, timedelta(seconds=bucket_seconds), timedelta(minutes=max_late_minutes))
+    return append_to_table(buckets, OutputFolder(spark, output_dir).folder, poll_seconds)
+
+
+def live_counter_deltas(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_late_minutes: float,
+    max_gap_hours: float = 2,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Counter increases for dashboards, from bounded state that forgets counters later than a limit.
+
+    Keeps ``table`` and the stream's ``progress``. A run sees the snapshots that exist when it starts.
+    """
+    tables = FleetTables(spark, data_dir)
+    limits = timedelta(hours=max_gap_hours), timedelta(minutes=max_late_minutes)
+    deltas = watermarked.counter_deltas(tables.stream("counters"), tables["db_snapshots"], *limits)
+    return append_to_table(deltas, OutputFolder(spark, output_dir).folder)

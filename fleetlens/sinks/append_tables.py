@@ -4,6 +4,7 @@ A Parquet file becomes visible whole or not at all, and ``append_new`` skips the
 interrupted or repeated load can simply be run again.
 """
 
+import secrets
 from collections.abc import Sequence
 from datetime import date
 
@@ -37,7 +38,7 @@ class AppendTable:
         """
         new_rows = lookup(rows, self.read(within), self.key, "left_anti", nulls_match=True)
         # Sorted files let readers skip row groups by the leading key columns.
-        new_rows.select(self.schema.names).sortWithinPartitions(self.key).write.parquet(self.path, mode="append")
+        _append(new_rows.select(self.schema.names).sortWithinPartitions(self.key).write, self.path)
 
 
 class DayTable:
@@ -79,10 +80,10 @@ class DayTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking for stored copies."""
-        self._writer(rows).mode("append").parquet(self.path)
+        _append(self._writer(rows), self.path)
 
-    def append_new(self, rows: DataFrame, days: Sequence[date] | None = None) -> None:
-        """Add the rows whose key is not stored yet, looking only at ``days`` if they are known."""
+    def append_new(self, rows: DataFrame, days: Sequence[date]) -> None:
+        """Add the rows, all of them on ``days``, whose key is not stored yet. ``rows`` must hold each key once."""
         self.append(lookup(rows, self.read(days), self.key, "left_anti", nulls_match=True))
 
     def replace_days(self, rows: DataFrame) -> None:
@@ -104,6 +105,12 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
+def _append(writer: DataFrameWriter, path: str) -> None:
+    # Hadoop's committer publishes every task file staged under its attempt number, which is normally always 0.
+    # With a number of its own, a write cannot publish what a killed one left behind.
+    writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30)).parquet(path, mode="append")
+
+
 def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_frame(spark, schema)
 

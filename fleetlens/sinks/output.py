@@ -17,8 +17,8 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-# Part files, partition folders and the committer's own entries.
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging)|\w+=")
+# Part files and the committer's own entries.
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging)")
 
 
 class OutputFolder:
@@ -34,25 +34,16 @@ class OutputFolder:
         self.folder = folder or fresh_folder(spark, "output")
         logger.info("Writing results to %s", self.folder)
 
-    def replaceable_path(self, name: str) -> str:
-        """The location of one result, checked to hold neither the job's input nor anyone else's files."""
-        path, subfolder = f"{self.folder}/{name}", f"{self.folder}/{name.partition('/')[0]}"
-        if self._source and is_inside(self._spark, self._source, subfolder):
-            raise ValueError(f"Writing to {path} would replace the input in {self._source}.")
-        if not all(_WRITTEN_BY_SPARK.match(entry) for entry in child_names(self._spark, path)):
-            raise ValueError(f"{path} holds files that are not the result of an earlier run.")
-        return path
-
     def write_table(self, rows: DataFrame, name: str = "table") -> DataFrame:
         """Write Parquet and return a reader of it, so that further outputs do not repeat the work."""
-        path = self.replaceable_path(name)
+        path = self._replaceable_path(name)
         rows.write.parquet(path, mode="overwrite")
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def write_csv(self, rows: DataFrame, name: str = "csv", *, separator: str = ",", header: bool = False) -> None:
         """Write CSV in which null is an empty field."""
         writer = rows.write.options(**_CSV_OPTIONS)
-        writer.csv(self.replaceable_path(name), mode="overwrite", sep=separator, header=header)
+        writer.csv(self._replaceable_path(name), mode="overwrite", sep=separator, header=header)
 
     def write_lines(self, rows: DataFrame, line: Column, name: str = "lines", *, order: Sequence[str] = ()) -> None:
         """Write one line of text per row.
@@ -62,4 +53,13 @@ class OutputFolder:
         lines = rows.withColumn("line", line)
         if order:
             lines = lines.orderBy(*order)
-        lines.select("line").write.mode("overwrite").text(self.replaceable_path(name))
+        lines.select("line").write.mode("overwrite").text(self._replaceable_path(name))
+
+    def _replaceable_path(self, name: str) -> str:
+        """The location of one result, checked to hold neither the job's input nor anyone else's files."""
+        path, subfolder = f"{self.folder}/{name}", f"{self.folder}/{name.partition('/')[0]}"
+        if self._source and is_inside(self._spark, self._source, subfolder):
+            raise ValueError(f"Writing to {path} would replace the input in {self._source}.")
+        if not all(_WRITTEN_BY_SPARK.match(entry) for entry in child_names(self._spark, path)):
+            raise ValueError(f"{path} holds files that are not the result of an earlier run.")
+        return path

@@ -87,25 +87,3 @@ class Repository:
             .groupBy("export_id")
             .agg(*[F.sum(column).alias(column) for column in _ROW_COUNTS.values()])
         )
-
-
-def quality_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per fact table and database: its rows, the surplus copies, and the distinct rows without a snapshot."""
-    per_snapshot = [
-        tables[name]
-        .groupBy(*KEYS[name])
-        .count()
-        .groupBy(F.lit(name).alias("table_name"), *SNAPSHOT_KEY)
-        .agg(F.sum("count").alias("delivered"), F.count("*").alias("different"))
-        for name in FACT_TABLES
-    ]
-    known = tables["db_snapshots"].select(*SNAPSHOT_KEY).distinct().withColumn("is_known", F.lit(True))
-    return (
-        lookup(reduce(DataFrame.union, per_snapshot), known, SNAPSHOT_KEY, "left")
-        .groupBy("table_name", "dbid")
-        .agg(
-            F.expr("sum(delivered) AS row_count"),
-            F.expr("sum(delivered - different) AS copy_count"),
-            F.expr("sum(IF(is_known, 0, different)) AS orphan_count"),
-        )
-    )

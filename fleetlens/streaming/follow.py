@@ -1,21 +1,30 @@
-"""Runs a stream into a set of stored tables."""
+"""Runs a stream into a folder, resuming from the ``progress`` that earlier runs saved there.
+
+Without ``poll_seconds`` a run ends when all that has arrived is done; with it, it goes on until it is stopped.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 
 def follow(
-    stream: DataFrame, apply: Callable[[DataFrame], None], progress_folder: str, poll_seconds: float | None = None
+    stream: DataFrame, apply: Callable[[DataFrame], None], folder: str, poll_seconds: float | None = None
 ) -> None:
-    """Hand each batch of ``stream`` to ``apply``, resuming from the progress that earlier runs saved.
+    """Hand each batch to ``apply``. One that was cut short comes again, so a repeat must change nothing."""
+    _run(stream.writeStream.foreachBatch(lambda batch, _: apply(batch)), folder, poll_seconds)
+
+
+def append_to_table(stream: DataFrame, folder: str, poll_seconds: float | None = None) -> DataFrame:
+    """Append each row to the Parquet ``table`` exactly once, and return that table."""
+    _run(stream.writeStream.format("parquet").option("path", f"{folder}/table"), folder, poll_seconds)
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/table")
+
 
-    A batch that was cut short is handed over again, so applying one twice must change nothing. Without
-    ``poll_seconds`` this returns when all that has arrived is done; with it, it runs until it is stopped.
-    """
+def _run(writer: DataStreamWriter, folder: str, poll_seconds: float | None) -> None:
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, _: apply(batch)).trigger(**trigger)
-    query = writer.start(checkpointLocation=progress_folder)
+    query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/progress")
     try:
         query.awaitTermination()
     finally:

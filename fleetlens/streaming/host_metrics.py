@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.actions import cached
 from fleetlens.operators import host_metrics
 from fleetlens.sinks.append_tables import DayTable
+from fleetlens.stores.host_samples import sample_table
 
 
 class HostMetricBuckets:
@@ -24,7 +25,7 @@ class HostMetricBuckets:
         if width <= timedelta(0) or timedelta(days=1) % width:
             raise ValueError(f"the bucket width must divide a day, got {width}")
         self._width = width
-        self._samples = host_metrics.sample_table(spark, f"{folder}/samples")
+        self._samples = sample_table(spark, f"{folder}/samples")
         self._buckets = DayTable(spark, f"{folder}/table", self._SCHEMA, day="bucket_day")
 
     def apply(self, files: DataFrame) -> None:

@@ -16,7 +16,7 @@ from fleetlens.sources.schemas import RUN_KEY, SNAPSHOT_KEY, STATISTIC_KEY
 from fleetlens.streaming.counters import STREAMED_GROUPS
 
 
-def live_host_buckets(files: DataFrame, width: timedelta, max_lateness: timedelta) -> DataFrame:
+def host_buckets(files: DataFrame, width: timedelta, max_lateness: timedelta) -> DataFrame:
     """Host metric buckets from a stream of host files. A bucket is emitted once the watermark passes it."""
     samples = host_metrics.samples_of(host_metrics.sampler_lines(files))
     bucket_start = from_epoch_micros(F.unix_micros("window.start")).alias("bucket_start")
@@ -28,9 +28,7 @@ def live_host_buckets(files: DataFrame, width: timedelta, max_lateness: timedelt
     )
 
 
-def live_counter_deltas(
-    counters: DataFrame, snapshots: DataFrame, max_gap: timedelta, max_lateness: timedelta
-) -> DataFrame:
+def counter_deltas(counters: DataFrame, snapshots: DataFrame, max_gap: timedelta, max_lateness: timedelta) -> DataFrame:
     """Rises between consecutive snapshots from a stream of counters, as a time-bounded self-join."""
     series = [*RUN_KEY, *STATISTIC_KEY]
     timed = with_times(counters.where(F.col("stat_group").isin(*STREAMED_GROUPS)), snapshots)

@@ -8,7 +8,7 @@ import pytest
 from fleetlens.plans import hosts
 from fleetlens.sources.files import read_metrics_csv
 from tests.compare import assert_same_rows
-from tests.data import host_file, written_csv
+from tests.data import host_file, write_tables, written_csv
 from tests.plans import plan_of
 
 
@@ -89,6 +89,14 @@ def test_archives_hold_every_line_in_order_even_when_split_over_tasks(spark, dat
     assert {row.log_month: row.line_count for row in manifest.collect()} == {"2024-01": 124, "2024-02": 1, "2024-03": 0}
 
 
+def test_archives_outlive_their_daily_logs(spark, tmp_path, out):
+    for days in (["1130", "1201", "1231"], ["1231", "1001"], ["1001", "1002"]):
+        logs = [host_file(f"/listener_2023{day}.log", day) for day in days]
+        hosts.listener_log_archive(spark, write_tables(tmp_path / days[0], host_files=logs), output_dir=out)
+    lines = [row.value for row in spark.read.text(f"{out}/archives").collect()]
+    assert sorted(lines) == ["1001", "1002", "1130", "1201", "1231"]
+
+
 @pytest.mark.parametrize("job", [hosts.nfs_io_summary, hosts.nfs_total_throughput, hosts.capture_error_scan])
 def test_work_within_a_file_needs_no_shuffle_and_splits_it_once(spark, sample_dir, job):
     plan = plan_of(job(spark, sample_dir))

@@ -3,8 +3,8 @@
 from datetime import datetime
 from decimal import Decimal
 
-from fleetlens.operators.stays import history_table
 from fleetlens.plans import stays
+from fleetlens.stores.stay_history import StayHistory
 from tests.compare import assert_same_rows
 
 STAY = {"source_stay_id": 1, "stay_id": 7, "id_source": "HM", "site_id": 3, "start_at": datetime(2024, 1, 1, 9)}
@@ -70,8 +70,8 @@ def test_a_merged_history_equals_a_rebuild_and_merging_again_changes_nothing(spa
     report = stays.stay_history_merge(spark, awkward_dir, output_dir=out)
     assert "updated" in {row.change_kind for row in report.collect()}
     rebuilt = stays.stay_price_history(spark, awkward_dir).collect()
-    assert_same_rows(history_table(spark, f"{out}/table").read().collect(), rebuilt)
+    assert_same_rows(StayHistory(spark, out).table.read().collect(), rebuilt)
 
     again = stays.stay_history_merge(spark, awkward_dir, load_time=datetime(2024, 2, 1), output_dir=out)
     assert {row.change_kind for row in again.collect()} == {"unchanged"}
-    assert_same_rows(history_table(spark, f"{out}/table").read().collect(), rebuilt)
+    assert_same_rows(StayHistory(spark, out).table.read().collect(), rebuilt)

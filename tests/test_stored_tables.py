@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fleetlens.operators.result_tables import RedoTable, VcpuTable, arrival_batches
 from fleetlens.plans import repository
 from fleetlens.plans.definitions import definition
 from fleetlens.plans.workload import counter_deltas
@@ -16,6 +15,7 @@ from fleetlens.sinks.keyed_table import KeyedTable
 from fleetlens.sources.schemas import KEYS
 from fleetlens.sources.tables import FleetTables
 from fleetlens.storage import materialize, shared_folder
+from fleetlens.stores.result_tables import RedoTable, VcpuTable, arrival_batches
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.data import START, cpu_counters, host_file, read_rows, run, snapshot, write_tables
 
@@ -78,10 +78,10 @@ def test_a_stopped_partial_and_repeated_load_ends_like_a_single_one(spark, awkwa
 
     append_new = AppendTable.append_new
 
-    def fail_on_snapshots(table, rows):
+    def fail_on_snapshots(table, rows, **options):
         if table.path == f"{out}/db_snapshots.parquet":
             raise InterruptedError
-        append_new(table, rows)
+        append_new(table, rows, **options)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(AppendTable, "append_new", fail_on_snapshots)
@@ -157,3 +157,11 @@ def test_a_failed_append_adds_nothing(spark, out):
         table.append_new(spark.range(0, 8, 1, 4).selectExpr("IF(id = 7, raise_error('stopped'), id) AS id"))
     table.append_new(spark.range(8))
     assert_same_rows(table.read().collect(), spark.range(8).collect())
+
+
+def test_the_leftovers_of_a_killed_append_are_not_published_by_the_next(spark, out):
+    # Where Hadoop's committer keeps the files of finished tasks until the whole job commits.
+    spark.range(4).write.parquet(f"{out}/_temporary/0/task_202401010000_0001_m_000000")
+    table = AppendTable(spark, out, "id bigint")
+    table.append_new(spark.range(8))
+    assert_same_rows(table.read().collect(), spark.range(8).collect())

@@ -1,6 +1,5 @@
 """Streams end in the same state as their definitions, whatever the arrival order, batches and restarts."""
 
-from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -11,7 +10,6 @@ from fleetlens.plans import streams
 from fleetlens.plans.definitions import definition
 from fleetlens.plans.hosts import host_metric_buckets
 from fleetlens.sources.tables import FleetTables
-from fleetlens.streaming import watermarked
 from fleetlens.streaming.counters import CounterDeltas, VcpuDailyPeaks
 from fleetlens.streaming.follow import follow
 from fleetlens.streaming.host_metrics import HostMetricBuckets
@@ -89,22 +87,16 @@ def test_a_polling_stream_picks_up_files_that_land_while_it_runs(spark, data_fol
     assert seen == ["/first", "/second"]
 
 
-def drain(stream, out: str):
-    query = stream.writeStream.trigger(availableNow=True).start(f"{out}/table", checkpointLocation=f"{out}/progress")
-    query.awaitTermination()
-    return stream.sparkSession.read.parquet(f"{out}/table")
-
-
-def test_watermarked_buckets_equal_the_batch_once_the_watermark_has_passed(spark, awkward_dir, data_folder, out):
+def test_live_buckets_equal_the_batch_once_closed_and_then_ignore_late_samples(spark, awkward_dir, data_folder, out):
     much_later = host_file("/dstat_later.csv", "2024-06-01 00:00:00" + ",0" * 10)
-    files = FleetTables(spark, data_folder(host_files=[*read_rows(awkward_dir, "host_files"), much_later]))
-    live = watermarked.live_host_buckets(files.stream("host_files"), timedelta(minutes=5), timedelta(hours=1))
-    assert_same_rows(drain(live, out).collect(), host_metric_buckets(spark, awkward_dir).collect())
+    folder = data_folder(host_files=[*read_rows(awkward_dir, "host_files"), much_later])
+    streams.live_host_metrics(spark, folder, max_late_minutes=60, output_dir=out)
+
+    data_folder(host_files=[host_file("/dstat_late.csv", "2024-01-06 00:00:01" + ",7" * 10)])
+    buckets = streams.live_host_metrics(spark, folder, max_late_minutes=60, output_dir=out)
+    assert_same_rows(buckets.collect(), host_metric_buckets(spark, awkward_dir).collect())
 
 
-def test_watermarked_deltas_equal_their_definition_when_nothing_is_late(spark, awkward_dir, out):
-    tables = FleetTables(spark, awkward_dir)
-    live = watermarked.live_counter_deltas(
-        tables.stream("counters"), tables["db_snapshots"], max_gap=timedelta(hours=2), max_lateness=timedelta(days=1)
-    )
-    assert_matches_sql(drain(live, out), awkward_dir, definition("stream_counter_deltas"))
+def test_live_deltas_equal_the_exact_ones_when_nothing_is_late(spark, awkward_dir):
+    deltas = streams.live_counter_deltas(spark, awkward_dir, max_late_minutes=60)
+    assert_matches_sql(deltas, awkward_dir, definition("stream_counter_deltas"))
