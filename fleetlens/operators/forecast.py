@@ -84,7 +84,8 @@ def _typical_week(hours: str, counts: str, log_totals: str) -> Column:
         weights[cell], totals[cell] = np.concatenate(counts.to_list()), np.concatenate(log_totals.to_list())
         normal = np.tensordot(weights, terms[:, :, None] * terms[:, None, :], axes=1) + np.diag(penalties)
         effects = np.linalg.solve(normal, (totals @ terms)[:, :, None])[:, :, 0]
-        weeks = np.maximum(np.exp(effects @ terms.T) - _IDLE_VCPU, 0)
+        # Dropping the last digits makes the estimates independent of the order in which sums were taken.
+        weeks = np.maximum(np.exp(effects @ terms.T) - _IDLE_VCPU, 0).round(6)
         return pd.Series(list(weeks * weights.any(axis=1, keepdims=True)))
 
     return fit(hours, counts, log_totals)

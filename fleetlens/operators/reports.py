@@ -27,7 +27,8 @@ SECTION_HEADERS = {
 }
 MEMORY_LABELS = ("Host Mem", "SGA use", "PGA use")
 
-# The activity statistics that the exports carry, by output column.
+# The memory rows and activity statistics that the exports carry, by output column.
+MEMORY_ROWS = {"sga_mb": "SGA use (MB):", "pga_mb": "PGA use (MB):"}
 TRAFFIC_STATISTICS = {
     "read_bytes": "physical read total bytes",
     "write_bytes": "physical write total bytes",
@@ -73,7 +74,7 @@ def sections(reports: DataFrame) -> DataFrame:
 
 def activity_statistics(reports: DataFrame) -> DataFrame:
     """One typed row per statistic of each report's activity table."""
-    activity_rows = F.posexplode(html.rows_of(_section("activity"))).alias("r", "markup")
+    activity_rows = F.posexplode(html.rows_of(_activity_table())).alias("r", "markup")
     rows = with_columns_once(_classified(reports).select("file_path", activity_rows), {"row": html.texts_of("markup")})
     return rows.where(_is_statistic(F.col("row"))).select(
         "file_path",
@@ -95,7 +96,7 @@ def activity_totals(reports: DataFrame, statistics: Mapping[str, str]) -> DataFr
 def summaries(reports: DataFrame) -> DataFrame:
     """One row per report: database, host, period, memory and traffic. ``parse_ok`` says nothing is missing."""
     read_tables = F.slice("tables", 1, F.col("read_count"))
-    memory_table = F.get(F.filter(read_tables, lambda table: table.contains("GA use (MB):")), 0)
+    memory_table = F.get(F.filter(read_tables, lambda table: _holds_any(table, *MEMORY_ROWS.values())), 0)
     grids = _classified(reports).select(
         "file_path",
         report_key().alias("report_key"),
@@ -121,8 +122,7 @@ def summaries(reports: DataFrame) -> DataFrame:
         "end_time": parse_time(_snapshot_cell("End Snap:", 2), "dd-MMM-yy HH:mm:ss"),
         "elapsed_min": _minutes("Elapsed:"),
         "db_time_min": _minutes("DB Time:"),
-        "sga_mb": _memory_in_use("SGA use (MB):"),
-        "pga_mb": _memory_in_use("PGA use (MB):"),
+        **{column: _memory_in_use(label) for column, label in MEMORY_ROWS.items()},
         **{column: _total(name) for column, name in TRAFFIC_STATISTICS.items()},
     }
     is_whole = " AND ".join(f"{name} IS NOT NULL" for name in ("report_key", *figures))
@@ -181,7 +181,7 @@ def _kind(table: Column) -> Column:
         kind = kind.when(holds_in_order(headers, gap=r"[^\n]*?"), name)
     return (
         kind.when(holds_in_order(MEMORY_LABELS, gap="(?s:.*?)"), "memory")
-        .when(any_of(table.contains(caption) for caption in ACTIVITY_CAPTIONS), "activity")
+        .when(_holds_any(table, *ACTIVITY_CAPTIONS), "activity")
         .otherwise("other")
     )
 
@@ -192,13 +192,23 @@ def _section(kind: str) -> Column:
     return F.expr(f"IF({position} <= read_count, get(tables, {position} - 1), NULL)")
 
 
+def _activity_table() -> Column:
+    """The markup of the first table with an activity caption, unless the tablespace section comes first."""
+    captioned = F.filter("tables", lambda table: _holds_any(table, STOP_CAPTION, *ACTIVITY_CAPTIONS))
+    return F.get(F.filter(F.slice(captioned, 1, 1), lambda table: ~table.contains(STOP_CAPTION)), 0)
+
+
+def _holds_any(table: Column, *texts: str) -> Column:
+    return any_of(table.contains(text) for text in texts)
+
+
 def _is_statistic(row: Column) -> Column:
     """Whether a row is a name, a total, and two rates. Cells hold no commas, so one pattern can check all."""
     return matches_whole(F.array_join(row, ","), r"[^,]*+,[0-9]++(?:,[0-9]++\.[0-9]++){2}")
 
 
 def _activity_grid() -> Column:
-    return F.filter(html.grid_of(_section("activity")), _is_statistic)
+    return F.filter(html.grid_of(_activity_table()), _is_statistic)
 
 
 def _total(statistic: str) -> Column:

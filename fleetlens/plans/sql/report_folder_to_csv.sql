@@ -12,7 +12,7 @@ WITH read_tables AS (
 ), found AS (
     SELECT file_path, label, cell, place FROM headed WHERE section_kind = 'database'
     UNION ALL
-    SELECT file_path, label, replace(cell, ' ', ''), place FROM headed WHERE section_kind = 'host'
+    SELECT file_path, 'host ' || label, replace(cell, ' ', ''), place FROM headed WHERE section_kind = 'host'
     UNION ALL
     SELECT file_path, unnest([cells[1] || ' id', cells[1]]),
            unnest([cells[2], replace(cells[3], ' (mins)', '')]), row_no
@@ -39,9 +39,9 @@ WITH read_tables AS (
     SELECT file_path, report_key, texts['DB Name'] AS db_name, integers['DB Id'] AS dbid,
            texts['Instance'] AS instance_name, try_cast(integers['Inst num'] AS INTEGER) AS instance_number,
            try_strptime(times['Startup Time'], '%d-%b-%Y %H:%M') AS startup_time,
-           texts['Host Name'] AS host_name, texts['Platform'] AS platform,
-           try_cast(integers['CPUs'] AS INTEGER) AS cpus, try_cast(integers['Cores'] AS INTEGER) AS cores,
-           try_cast(integers['Sockets'] AS INTEGER) AS sockets, decimals['Memory (GB)'] AS memory_gb,
+           texts['host Host Name'] AS host_name, texts['host Platform'] AS platform,
+           try_cast(integers['host CPUs'] AS INTEGER) AS cpus, try_cast(integers['host Cores'] AS INTEGER) AS cores,
+           try_cast(integers['host Sockets'] AS INTEGER) AS sockets, decimals['host Memory (GB)'] AS memory_gb,
            integers['Begin Snap: id'] AS begin_snap, try_strptime(times['Begin Snap:'], '%d-%b-%Y %X') AS begin_time,
            integers['End Snap: id'] AS end_snap, try_strptime(times['End Snap:'], '%d-%b-%Y %X') AS end_time,
            decimals['Elapsed:'] AS elapsed_min, decimals['DB Time:'] AS db_time_min,

@@ -18,8 +18,10 @@ BLOCK_SIZE = 4000
 
 
 def has_long_series(rows: DataFrame, series: Sequence[str]) -> bool:
-    """Whether some series has more rows than fit in a block. This runs a small aggregation."""
-    return not rows.groupBy(*series).count().where(f"count > {BLOCK_SIZE}").isEmpty()
+    """Whether some series exceeds both a block and half of a task's fair share of the rows. Runs a count."""
+    longest, total = rows.groupBy(*series).count().agg(F.max("count"), F.sum("count")).first()
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return longest is not None and longest > max(BLOCK_SIZE, total / tasks / 2)
 
 
 def with_previous(

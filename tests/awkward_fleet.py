@@ -315,7 +315,8 @@ def _report(dice: _Dice) -> str:
         return f"<{tag}{dice.pick('', ' class=c')}>{dice.pick('', '  ')}{text}</{tag}>"
 
     def table(caption: str, header: list[str], *rows: list[str]) -> list[str]:
-        lines = [f'<table summary="{caption}">', "<tr>" + "".join(cell("th", text) for text in header) + "</tr>"]
+        opening = "<table\t" if dice.chance(fault_share / 2) else "<table "
+        lines = [f'{opening}summary="{caption}">', "<tr>" + "".join(cell("th", text) for text in header) + "</tr>"]
         for row in rows:
             end = "" if dice.chance(fault_share) else "</tr>"
             lines.append("<tr class=r>" + "".join(cell("td", text) for text in row) + end)

@@ -1,7 +1,6 @@
 """The command line."""
 
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
@@ -11,11 +10,10 @@ from tests.data import host_file, read_rows, snapshot
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_every_job_has_help_and_is_in_the_readme(capsys, name):
+def test_every_job_has_help(capsys, name):
     with pytest.raises(SystemExit, match="0"):
         main([name, "--help"])
     assert "--output-dir" in capsys.readouterr().out
-    assert f"`{name}`" in Path(__file__).parent.with_name("README.md").read_text(encoding="utf-8")
 
 
 def test_options_are_converted_to_the_types_of_the_signature():

@@ -117,8 +117,8 @@ def test_the_forecast_learns_a_rhythm_from_the_past_alone(spark, data_folder):
         predicted[row.dbid][row.snap_id] = row.predicted_vcpu
     assert predicted.keys() == loads.keys()
     assert predicted[1] == pytest.approx({i: usual(i) for i in range(-1, 23)}, rel=0.03)
-    assert predicted[2] == pytest.approx(predicted[1], rel=1e-12)
-    assert all(0 <= value < 1e-6 for dbid in (3, 4) for value in predicted[dbid].values())
+    assert predicted[2] == predicted[1]
+    assert all(value == 0 for dbid in (3, 4) for value in predicted[dbid].values())
 
 
 def curves_of(spark, points: list[tuple], span: float = 0.75, count: int = 25) -> dict[int, list]:
