@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import any_of
 from fleetlens.functions.numbers import MICROS_PER_SECOND
 from fleetlens.operators.snapshots import run_names, time_axis, with_length, with_names, with_times
-from fleetlens.primitives.series import has_long_series, with_predecessor, with_previous
+from fleetlens.primitives.series import distinct_with_previous, has_long_series, with_predecessor, with_previous
 from fleetlens.sources.schemas import RUN_KEY, SNAPSHOT_KEY, STATISTIC_KEY
 
 CUMULATIVE_GROUPS = ("time_model", "sysstat", "osstat", "event")
@@ -101,25 +101,27 @@ def with_rises(samples: DataFrame, names: Collection[str]) -> DataFrame:
     )
 
 
-def series_deltas(facts: DataFrame, snapshots: DataFrame, series: Sequence[str], values: Sequence[str]) -> DataFrame:
+def series_deltas(
+    facts: DataFrame, snapshots: DataFrame, series: Sequence[str], values: Sequence[str], times: Sequence[str]
+) -> DataFrame:
     """Deltas for facts whose series are told apart by columns, so that their names need not be known.
 
-    Gives each distinct fact that has a snapshot, with the times, ``prev_snap_id`` and ``<value>_delta``.
+    Gives each distinct fact that has a snapshot, with ``prev_snap_id``, ``<value>_delta`` and the named
+    ``times``: any of ``begin_time``, ``end_time`` and ``length_micros``.
     """
-    timed = with_times(facts.select(*SNAPSHOT_KEY, *series, *values).distinct(), snapshots)
-    rows = timed.withColumn("row", F.struct("snap_id", *values))
-    deltas = {f"{name}_delta": F.expr(f"row.{name} - prev_row.{name}") for name in values}
+    rows = with_times(facts, snapshots).select(*RUN_KEY, *series, "snap_id", *values, *times)
+    deltas = {f"{name}_delta": F.expr(f"{name} - previous.{name}") for name in values}
     return (
-        with_previous(rows, [*RUN_KEY, *series], "snap_id", ["row"], split=has_long_series(snapshots, RUN_KEY))
-        .withColumns({"prev_snap_id": F.col("prev_row.snap_id"), **deltas})
-        .drop("row", "prev_row")
+        distinct_with_previous(rows, [*RUN_KEY, *series], "snap_id", split=has_long_series(snapshots, RUN_KEY))
+        .withColumns({"prev_snap_id": F.col("previous.snap_id"), **deltas})
+        .drop("previous")
     )
 
 
 def all_deltas(counters: DataFrame, snapshots: DataFrame, groups: Collection[str] = CUMULATIVE_GROUPS) -> DataFrame:
     """The delta of every statistic in some groups: one row per counter that has a snapshot."""
     cumulative = counters.where(F.col("stat_group").isin(list(groups)))
-    return series_deltas(cumulative, snapshots, STATISTIC_KEY, ["stat_value"]).selectExpr(
+    return series_deltas(cumulative, snapshots, STATISTIC_KEY, ["stat_value"], ["length_micros"]).selectExpr(
         *SNAPSHOT_KEY,
         *STATISTIC_KEY,
         "prev_snap_id",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.times import HOUR, at, micros_between, seconds_between, truncate_time, whole_seconds_between
 from fleetlens.primitives.joins import lookup
-from fleetlens.primitives.series import with_previous
+from fleetlens.primitives.series import distinct_with_previous, has_long_series
 from fleetlens.sources.schemas import FACT_TABLES, INSTANCE_KEY, KEYS, RUN_KEY, SNAPSHOT_KEY
 
 
@@ -70,15 +70,15 @@ def longest_sound_spans(snapshots: DataFrame, instances: DataFrame) -> DataFrame
 
 def history_gaps(snapshots: DataFrame) -> DataFrame:
     """The snapshots that follow a restart or skipped ids, with the time that no snapshot covers."""
-    axis = time_axis(snapshots).distinct().withColumn("snapshot", F.struct("snap_id", "startup_time", "end_time"))
+    split = has_long_series(snapshots, INSTANCE_KEY)
     return (
-        with_previous(axis, INSTANCE_KEY, "snap_id", ["snapshot"])
+        distinct_with_previous(time_axis(snapshots), INSTANCE_KEY, "snap_id", split=split)
         .select(
             *SNAPSHOT_KEY,
-            F.expr("prev_snapshot.snap_id AS prev_snap_id"),
-            F.expr("startup_time != prev_snapshot.startup_time AS restarted"),
-            F.expr("snap_id - prev_snapshot.snap_id - 1 AS missing_ids"),
-            seconds_between("prev_snapshot.end_time", "begin_time").alias("uncovered_secs"),
+            F.expr("previous.snap_id AS prev_snap_id"),
+            F.expr("startup_time != previous.startup_time AS restarted"),
+            F.expr("snap_id - previous.snap_id - 1 AS missing_ids"),
+            seconds_between("previous.end_time", "begin_time").alias("uncovered_secs"),
         )
         .where("restarted OR missing_ids > 0")
     )

@@ -57,14 +57,17 @@ def clean_lines(spools: DataFrame, noise_markers: Sequence[str] = NOISE_MARKERS)
 def lines_by_source(spools: DataFrame, noise_markers: Sequence[str] = NOISE_MARKERS) -> DataFrame:
     """The data lines of each spool, labelled with the database named by the nearest banner above them."""
     banner_numbers = F.transform("lines", lambda line, i: F.when(matches_whole(line, _BANNER), i + 1))
-    section_length = "coalesce(get(banners, section + 1), size(lines) + 1) - banner_no - 1"
+    sections = """inline(transform(banners, (banner_no, i) -> struct(
+        banner_no,
+        lines[banner_no - 1] AS banner,
+        slice(lines, banner_no + 1, coalesce(get(banners, i + 1) - 1, size(lines)) - banner_no) AS body)))"""
     return (
         spools.withColumn("lines", lines_of("file_text"))
         .withColumn("banners", F.array_compact(banner_numbers))
-        .select("*", F.posexplode_outer("banners").alias("section", "banner_no"))
-        .withColumn("source_name", F.regexp_extract(F.expr("lines[banner_no - 1]"), _BANNER, 1))
+        .selectExpr("file_path", "host_name", sections)
+        .withColumn("source_name", F.regexp_extract("banner", _BANNER, 1))
         .where(~is_storage_manager("source_name"))
-        .selectExpr("*", f"posexplode(slice(lines, banner_no + 1, {section_length})) AS (offset, line)")
+        .selectExpr("*", "posexplode_outer(body) AS (offset, line)")
         .where(~_is_noise(noise_markers) & ~matches_whole("line", "-++"))
         .selectExpr("file_path", "banner_no + offset + 1 AS line_no", "host_name", "source_name", "line")
     )

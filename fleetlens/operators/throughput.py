@@ -61,7 +61,8 @@ def io_class_rates(io_counters: DataFrame, snapshots: DataFrame, instances: Data
     A row needs all eight deltas.
     """
     names = [f"{io_class}_{unit}" for unit in ("megabytes", "reqs") for io_class in _IO_CLASSES]
-    deltas = series_deltas(io_counters.where(F.col("io_kind") == io_kind), snapshots, ["io_name"], names)
+    of_kind = io_counters.where(F.col("io_kind") == io_kind)
+    deltas = series_deltas(of_kind, snapshots, ["io_name"], names, ["end_time", "length_micros"])
     complete = with_names(deltas.dropna(subset=[f"{name}_delta" for name in names]), instances)
     volumes = {f"{c}_bytes_sec": _per_second(f"{c}_megabytes_delta", places=0, unit=MIB) for c in _IO_CLASSES}
     requests = {f"{c}_reqs_sec": _per_second(f"{c}_reqs_delta", places=2) for c in _IO_CLASSES}

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import MICROS_PER_SECOND
-from fleetlens.operators.counters import Statistic, snapshot_deltas
-from fleetlens.operators.snapshots import with_times
+from fleetlens.operators.counters import Statistic, series_deltas, snapshot_deltas
 from fleetlens.primitives.ranking import top_per_group
-from fleetlens.primitives.series import with_predecessor
-from fleetlens.sources.schemas import RUN_KEY, SNAPSHOT_KEY
+from fleetlens.sources.schemas import SNAPSHOT_KEY
 
 
 def event_deltas(counters: DataFrame, snapshots: DataFrame, event: str) -> DataFrame:
@@ -30,15 +28,14 @@ def top_events(counters: DataFrame, snapshots: DataFrame, limit: int) -> DataFra
 
     Only rises between consecutive snapshots count, and only where neither of an event's counters fell.
     """
-    events = counters.where("stat_group = 'event'").selectExpr(
-        *SNAPSHOT_KEY, "stat_name AS event_name", "stat_value AS waits", "time_waited_micro AS waited"
+    events = counters.where("stat_group = 'event'").withColumnsRenamed(
+        {"stat_name": "event_name", "stat_value": "waits", "time_waited_micro": "waited"}
     )
-    dated = with_times(events.distinct(), snapshots).withColumn("wait_day", F.to_date("begin_time"))
     daily = (
-        with_predecessor(dated, [*RUN_KEY, "event_name"], "snap_id", ["waits", "waited"])
-        .where("waits >= prev_waits AND waited >= prev_waited")
-        .groupBy("dbid", "wait_day", "event_name")
-        .agg(F.expr("sum(waits - prev_waits) AS waits"), F.expr("sum(waited - prev_waited) AS waited_micro"))
+        series_deltas(events, snapshots, ["event_name"], ["waits", "waited"], ["begin_time"])
+        .where("prev_snap_id + 1 = snap_id AND waits_delta >= 0 AND waited_delta >= 0")
+        .groupBy("dbid", F.to_date("begin_time").alias("wait_day"), "event_name")
+        .agg(F.sum("waits_delta").alias("waits"), F.sum("waited_delta").alias("waited_micro"))
     )
     return top_per_group(daily, ["dbid", "wait_day"], [F.desc("waited_micro"), "event_name"], limit).selectExpr(
         "dbid",

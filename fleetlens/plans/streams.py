@@ -29,7 +29,7 @@ def stream_host_metrics(
     """
     tables, folder = FleetTables(spark, data_dir), OutputFolder(spark, output_dir).folder
     buckets = HostMetricBuckets(spark, folder, timedelta(seconds=bucket_seconds))
-    follow(tables.stream("host_files", files_per_batch), buckets.apply, folder, poll_seconds)
+    follow(buckets.prepare(tables.stream("host_files", files_per_batch)), buckets.apply, folder, poll_seconds)
     return buckets.read()
 
 
@@ -48,8 +48,8 @@ def stream_counter_deltas(
     """
     tables, folder = FleetTables(spark, data_dir), OutputFolder(spark, output_dir).folder
     deltas = CounterDeltas(spark, folder, timedelta(hours=max_gap_hours))
-    counters = tables.stream("counters", files_per_batch)
-    follow(counters, lambda batch: deltas.apply(batch, tables["db_snapshots"]), folder, poll_seconds)
+    values = deltas.prepare(tables.stream("counters", files_per_batch))
+    follow(values, lambda batch: deltas.apply(batch, tables["db_snapshots"]), folder, poll_seconds)
     return deltas.read()
 
 
@@ -67,8 +67,8 @@ def stream_vcpu_daily_peaks(
     """
     tables, folder = FleetTables(spark, data_dir), OutputFolder(spark, output_dir).folder
     peaks = VcpuDailyPeaks(spark, folder)
-    counters = tables.stream("counters", files_per_batch)
-    follow(counters, lambda batch: peaks.apply(batch, tables["db_snapshots"]), folder, poll_seconds)
+    values = peaks.prepare(tables.stream("counters", files_per_batch))
+    follow(values, lambda batch: peaks.apply(batch, tables["db_snapshots"]), folder, poll_seconds)
     return peaks.read()
 
 
@@ -86,7 +86,7 @@ def stream_report_index(
     """
     tables, folder = FleetTables(spark, data_dir), OutputFolder(spark, output_dir).folder
     index = ReportIndex(spark, folder)
-    follow(tables.stream("host_files", files_per_batch), index.apply, folder, poll_seconds)
+    follow(index.prepare(tables.stream("host_files", files_per_batch)), index.apply, folder, poll_seconds)
     return index.read()
 
 

@@ -12,16 +12,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import epoch_micros, micros_in
+from fleetlens.primitives.joins import lookup
+from fleetlens.storage import materialize
 
 # Small enough that Spark buffers a block's rows in a plain array rather than a spillable sorter.
 BLOCK_SIZE = 4000
+# The most rows that one task ever takes as a whole series: over two years of hourly snapshots.
+_LONGEST_UNSPLIT = 5 * BLOCK_SIZE
 
 
 def has_long_series(rows: DataFrame, series: Sequence[str]) -> bool:
-    """Whether some series exceeds both a block and half of a task's fair share of the rows. Runs a count."""
+    """Whether some series needs splitting, by its length or as half a task's share of the rows. Runs a count."""
     longest, total = rows.groupBy(*series).count().agg(F.max("count"), F.sum("count")).first()
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return longest is not None and longest > max(BLOCK_SIZE, total / tasks / 2)
+    return longest is not None and longest > BLOCK_SIZE and longest > min(_LONGEST_UNSPLIT, total / tasks / 2)
 
 
 def with_previous(
@@ -65,6 +69,31 @@ def with_previous(
     return blocks.where("NOT _opens").union(borders.where("_opens")).drop("_block", "_opens", "_closes", *later)
 
 
+def distinct_with_previous(
+    rows: DataFrame, series: Sequence[str], order: str, *, split: bool = True, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Drop copies, and add ``previous``: the row before in the series, as a struct without the series columns.
+
+    ``order`` is an integer column that only copies share within a series. Each block is gathered into one
+    sorted set. Copies vanish before the shuffle and the series key travels once per block, so this takes one
+    small shuffle where ``distinct`` and a window take two large ones. ``split`` is as in :func:`with_previous`.
+    """
+    row = F.struct(order, *[name for name in rows.columns if name not in (*series, order)])
+    block = F.expr(f"{order} div {block_size}") if split else F.lit(0)
+    blocks = rows.groupBy(*series, block.alias("_block")).agg(F.sort_array(F.collect_set(row)).alias("_row"))
+    if split:
+        blocks = materialize(blocks)
+        carried = (
+            blocks.select(*series, "_block", F.element_at("_row", -1).alias("_carried"))
+            .withColumn("_carried", F.lag("_carried").over(Window.partitionBy(*series).orderBy("_block")))
+            .dropna(subset="_carried")
+        )
+        blocks = lookup(blocks, carried, [*series, "_block"], "left", nulls_match=True)
+    shifted = F.expr(f"slice(concat(array({'_carried' if split else 'NULL'}), _row), 1, size(_row))")
+    pairs = F.inline(F.arrays_zip("_row", shifted.alias("previous")))
+    return blocks.select(*series, pairs).select(*series, "_row.*", "previous")
+
+
 def with_predecessor(
     rows: DataFrame, series: Sequence[str], order: str, columns: Sequence[str], *, block_size: int = BLOCK_SIZE
 ) -> DataFrame:

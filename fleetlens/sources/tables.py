@@ -8,6 +8,9 @@ from fleetlens.sources.files import named, read_folder
 from fleetlens.sources.schemas import SCHEMAS
 from fleetlens.storage import exists
 
+# A large backlog is worked off in batches of this size, so that a failure repeats only the last one.
+_BATCH_BYTES = 64 * 2**30
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a data folder keeps a table: a Parquet file, or a folder of them."""
@@ -32,8 +35,7 @@ class FleetTables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up each of its files once, as it lands."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**limit)
         # A file stream takes a folder or a pattern; a one-name pattern also admits a single file.
         return reader.parquet(table_path(self.folder, f"{{{name}}}"))

@@ -1 +1,5 @@
-"""Structured Streaming versions of the feeds that arrive continuously."""
+"""Structured Streaming versions of the feeds that arrive continuously.
+
+A feed has two steps. ``prepare`` is stateless and runs in the stream's own plan, where its filters still reach
+the scan. ``apply`` takes one prepared batch into the stored tables, and may be given the same batch twice.
+"""

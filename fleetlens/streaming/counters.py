@@ -47,9 +47,14 @@ class CounterDeltas:
             for name, schema in (("table", self._DELTA_SCHEMA), ("waiting", self._HALF_SCHEMA))
         )
 
-    def apply(self, counters: DataFrame, snapshots: DataFrame) -> None:
-        """Take in a batch of counters. ``snapshots`` must already hold both snapshots of their pairs."""
-        values = counters.where(F.col("stat_group").isin(*STREAMED_GROUPS))
+    @staticmethod
+    def prepare(counters: DataFrame) -> DataFrame:
+        """The values of the streamed statistics."""
+        streamed = counters.where(F.col("stat_group").isin(*STREAMED_GROUPS))
+        return streamed.select(*SNAPSHOT_KEY, *STATISTIC_KEY, "stat_value")
+
+    def apply(self, values: DataFrame, snapshots: DataFrame) -> None:
+        """Take in a prepared batch. ``snapshots`` must already hold both snapshots of its pairs."""
         pairs = (
             _later_snapshots(snapshots, values)
             .where(micros_between("prev_end_time", "end_time").between(0, micros_in(self._max_gap)))
@@ -89,9 +94,13 @@ class VcpuDailyPeaks:
         self._halves = DayTable(self._spark, f"{folder}/halves", self._HALF_SCHEMA, "usage_day", monthly_folders=True)
         self._peaks = KeyedTable(self._spark, f"{folder}/table", self._PEAK_SCHEMA, self._KEY)
 
-    def apply(self, counters: DataFrame, snapshots: DataFrame) -> None:
-        """Take in a batch of counters. ``snapshots`` must already hold both snapshots of their pairs."""
-        values = spread_statistics(counters, CPU_STATISTICS)
+    @staticmethod
+    def prepare(counters: DataFrame) -> DataFrame:
+        """The values of the two CPU statistics."""
+        return spread_statistics(counters, CPU_STATISTICS)
+
+    def apply(self, values: DataFrame, snapshots: DataFrame) -> None:
+        """Take in a prepared batch. ``snapshots`` must already hold both snapshots of its pairs."""
         pairs = with_length(_later_snapshots(snapshots, values)).withColumn("usage_day", F.to_date("begin_time"))
         halves = _halves(values, [], list(CPU_STATISTICS))
         with cached(lookup(halves, pairs, SNAPSHOT_KEY).select(self._halves.schema.names)) as arrived:

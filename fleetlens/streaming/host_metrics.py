@@ -28,13 +28,18 @@ class HostMetricBuckets:
         self._samples = sample_table(spark, f"{folder}/samples")
         self._buckets = DayTable(spark, f"{folder}/table", self._SCHEMA, day="bucket_day")
 
-    def apply(self, files: DataFrame) -> None:
-        """Take in a batch of host files."""
-        with cached(host_metrics.samples_of(host_metrics.sampler_lines(files)).distinct()) as samples:
-            days = self._samples.days_in(samples)
+    @staticmethod
+    def prepare(files: DataFrame) -> DataFrame:
+        """The samples in the sampler files."""
+        return host_metrics.samples_of(host_metrics.sampler_lines(files))
+
+    def apply(self, samples: DataFrame) -> None:
+        """Take in a prepared batch."""
+        with cached(samples.distinct()) as arrived:
+            days = self._samples.days_in(arrived)
             if not days:
                 return
-            self._samples.append_new(samples, days)
+            self._samples.append_new(arrived, days)
         buckets = host_metrics.bucket_means(self._samples.read(days), self._width)
         self._buckets.replace_days(buckets.withColumn("bucket_day", F.to_date("bucket_start")))
 

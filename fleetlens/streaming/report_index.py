@@ -28,9 +28,13 @@ class ReportIndex:
         )
         self.unkeyed = AppendTable(spark, f"{folder}/unkeyed", self._FILE_FIELDS, ["file_path"])
 
-    def apply(self, files: DataFrame) -> None:
-        """Take in a batch of host files."""
-        pages = named(files, "*.html").select(report_key().alias("report_key"), "file_path", "mtime")
+    @staticmethod
+    def prepare(files: DataFrame) -> DataFrame:
+        """The HTML pages with their key, and without their text."""
+        return named(files, "*.html").select(report_key().alias("report_key"), "file_path", "mtime")
+
+    def apply(self, pages: DataFrame) -> None:
+        """Take in a prepared batch."""
         with cached(_latest_per_file(pages)) as arrived:
             keyed = arrived.where("report_key IS NOT NULL")
             entries = (

@@ -47,6 +47,13 @@ def test_previous_values_cross_blocks(spark, gappy_rows, options):
     assert_same_rows(result.selectExpr("key", "position", *meaningful).collect(), expected)
 
 
+@pytest.mark.parametrize("options", [{"block_size": 1}, {"block_size": 7}, {"split": False}])
+def test_previous_rows_cross_blocks_and_copies_count_once(spark, gappy_rows, options):
+    expected = [(*row, before[1:] if before[0] == row[0] else None) for before, row in pairwise([("",), *gappy_rows])]
+    rows = spark.createDataFrame(gappy_rows + gappy_rows[::-3], "key string, position bigint, a int, b int")
+    assert_same_rows(series.distinct_with_previous(rows, ["key"], "position", **options).collect(), expected)
+
+
 @pytest.mark.parametrize("block_size", [1, 7, 1000])
 def test_predecessors_cross_blocks(spark, gappy_rows, block_size):
     expected = [(*row, before[2]) for before, row in pairwise(gappy_rows) if (before[0], before[1] + 1) == row[:2]]

@@ -122,7 +122,7 @@ def test_the_deltas_of_a_run_add_up_to_its_last_value_minus_its_first(spark, res
     assert sum(row.stat_delta or 0 for row in deltas) == (11800 - 1000 + 1850 - 50) * 10**6
 
 
-@pytest.mark.parametrize("name", ["vcpu_usage", "counter_deltas", "io_throughput", "io_by_function"])
+@pytest.mark.parametrize("name", ["vcpu_usage", "counter_deltas", "io_throughput", "io_by_function", "snapshot_gaps"])
 def test_results_hold_when_a_long_run_makes_the_series_split(spark, awkward_dir, data_folder, name):
     tables = ("db_snapshots", "db_instances", "counters", "io_counters")
     data_folder(**{table: read_rows(awkward_dir, table) for table in tables})
