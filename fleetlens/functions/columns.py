@@ -18,6 +18,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
+def fingerprint(*values: Column | str) -> Column:
+    """A 64-bit hash that, unlike Spark's own, also depends on which of the values are null."""
+    return F.xxhash64(*values, *map(F.isnull, values))
+
+
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, but later filters reuse the values instead of computing them again.
 

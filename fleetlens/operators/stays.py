@@ -5,17 +5,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import fingerprint
 from fleetlens.functions.times import at
 from fleetlens.primitives.intervals import elementary_segments, flatten_intervals
 from fleetlens.primitives.joins import lookup
 
 # The warehouse's conventions: the id of an unknown member, and the bounds of an open period.
 UNKNOWN_ID = -2
-OPEN_START = "2000-01-01"
-OPEN_END = "2999-12-31"
+OPEN_START = "DATE '2000-01-01'"
+OPEN_END = "DATE '2999-12-31'"
 LODGING_TYPE = "HOTE"
 ID_SOURCE = "HM"
 
+_STAY_ROW = ("source_stay_id", "stay_version")
+
 
 def resolve_intervals(services: DataFrame, stays: DataFrame, price_catalog: DataFrame) -> DataFrame:
     """Each lodging service with its warehouse ids, its period within the stay and its effective price.
@@ -23,44 +26,37 @@ def resolve_intervals(services: DataFrame, stays: DataFrame, price_catalog: Data
     A stay may override a service of exactly the same period. The override's codes and amounts then take
     precedence, and the service fills in whatever it leaves open.
     """
+    stays = _with_version(stays)
     stay_periods = stays.selectExpr(
-        "source_stay_id",
+        *_STAY_ROW,
         f"IF(id_source = '{ID_SOURCE}', stay_id, NULL) AS stay_id",
-        "site_id",
         "date(start_at) AS stay_start",
         "date(end_at) AS stay_end",
-        "stay_class <=> 0 AS is_excluded",
-        "overrides",
-    ).distinct()
-    first_day, last_day = f"DATE '{OPEN_START}'", f"DATE '{OPEN_END}'"
-    lodging = services.where(F.col("service_type") == LODGING_TYPE).distinct()
+        "stay_class",
+    )
+    lodging = services.where(F.col("service_type") == LODGING_TYPE)
     clipped = (
-        lookup(lodging, stay_periods, ["source_stay_id"], "left")
-        .where("is_excluded IS NOT TRUE")
+        lookup(lodging.distinct(), stay_periods.distinct(), ["source_stay_id"], "left")
+        .where("stay_class IS DISTINCT FROM 0")
         .withColumns(
             {
-                "start_date": F.expr(f"greatest(nvl(date(start_at), {first_day}), nvl(stay_start, {first_day}))"),
-                "end_date": F.expr(f"least(nvl(date(end_at), {last_day}), nvl(stay_end, {last_day}))"),
+                "start_date": F.expr(f"greatest(nvl(date(start_at), {OPEN_START}), nvl(stay_start, {OPEN_START}))"),
+                "end_date": F.expr(f"least(nvl(date(end_at), {OPEN_END}), nvl(stay_end, {OPEN_END}))"),
             }
         )
-        .selectExpr("*", "CAST(start_date AS TIMESTAMP_NTZ) AS opens", "CAST(end_date AS TIMESTAMP_NTZ) AS closes")
     )
-    same_period = f"""filter(overrides, o -> o IS NOT NULL AND stay_start IS NOT NULL
-        AND nvl(o.start_at, TIMESTAMP_NTZ '{OPEN_START}') = opens
-        AND nvl(o.end_at, TIMESTAMP_NTZ '{OPEN_END}') = closes)"""
-    overridden = clipped.withColumn("override", F.expr(f"explode_outer({same_period})"))
 
     # Despite its name, discount_pct holds the amount that a percentage discount comes to.
-    price = "coalesce(override.entered_price, entered_price, rate - discount, rate - discount_pct)"
+    price = "coalesce(override_price, entered_price, rate - discount, rate - discount_pct)"
     return (
-        _with_catalog_ids(overridden, price_catalog)
+        lookup(clipped, _overrides(stays, price_catalog), [*_STAY_ROW, "start_date", "end_date"], "left")
         .selectExpr(
             f"coalesce(stay_id, {UNKNOWN_ID}) AS stay_id",
-            f"coalesce(catalog_service_id, service_id, {UNKNOWN_ID}) AS service_id",
-            f"coalesce(catalog_tariff_id, tariff_id, {UNKNOWN_ID}) AS tariff_id",
+            f"coalesce(override_service_id, service_id, {UNKNOWN_ID}) AS service_id",
+            f"coalesce(override_tariff_id, tariff_id, {UNKNOWN_ID}) AS tariff_id",
             "start_date",
             "end_date",
-            "coalesce(override.rate, rate) AS rate",
+            "coalesce(override_rate, rate) AS rate",
             f"CAST({price} AS DECIMAL(18, 2)) AS price",
             "inserted_at",
             "updated_at",
@@ -99,19 +95,42 @@ def price_history(intervals: DataFrame, load_time: datetime) -> DataFrame:
     )
 
 
-def _with_catalog_ids(services: DataFrame, price_catalog: DataFrame) -> DataFrame:
-    """Look up an override's codes at the stay's site. A tariff must be valid on the override's first day."""
-    service_entries = price_catalog.where("entry_kind = 'service'").selectExpr(
-        "site_id", "entry_code AS service_code", "entry_id AS catalog_service_id"
+def _with_version(stays: DataFrame) -> DataFrame:
+    """Add ``stay_version``, which tells apart the differing rows of one stay. Each has its own overrides."""
+    fields = stays.schema["overrides"].dataType.elementType.names
+    overrides = F.transform("overrides", lambda override: fingerprint(*[override[name] for name in fields]))
+    return stays.withColumn("stay_version", fingerprint(*stays.drop("overrides").columns, overrides))
+
+
+def _overrides(stays: DataFrame, price_catalog: DataFrame) -> DataFrame:
+    """The overrides that can match a service, with the catalog ids of their codes at the stay's site.
+
+    Periods are whole days, so an override with a time of day matches nothing; nor does one of a stay without
+    a start. A tariff must be valid on the override's first day.
+    """
+    overrides = (
+        stays.where("start_at IS NOT NULL")
+        .select(*_STAY_ROW, "site_id", F.inline(F.array_compact("overrides")))
+        .where("start_at <=> CAST(date(start_at) AS TIMESTAMP_NTZ) AND end_at <=> CAST(date(end_at) AS TIMESTAMP_NTZ)")
+        .distinct()
+    )
+    services = price_catalog.where("entry_kind = 'service'").selectExpr(
+        "site_id", "entry_code AS service_code", "entry_id AS override_service_id"
+    )
+    tariffs = price_catalog.where("entry_kind = 'tariff'").selectExpr(
+        "site_id", "entry_code AS tariff_code", "entry_id AS override_tariff_id", "valid_from", "valid_to"
     )
-    tariff_entries = price_catalog.where("entry_kind = 'tariff'").selectExpr(
-        "site_id", "entry_code AS tariff_code", "entry_id AS catalog_tariff_id", "valid_from", "valid_to"
+    is_valid = "date(valid_from) <= date(start_at) AND (valid_to IS NULL OR date(start_at) < date(valid_to))"
+    overrides = lookup(overrides, services, ["site_id", "service_code"], "left")
+    return lookup(overrides, tariffs, ["site_id", "tariff_code"], "left", condition=is_valid).selectExpr(
+        *_STAY_ROW,
+        f"nvl(date(start_at), {OPEN_START}) AS start_date",
+        f"nvl(date(end_at), {OPEN_END}) AS end_date",
+        "override_service_id",
+        "override_tariff_id",
+        "rate AS override_rate",
+        "entered_price AS override_price",
     )
-    is_valid = """date(valid_from) <= date(override.start_at)
-        AND (valid_to IS NULL OR date(override.start_at) < date(valid_to))"""
-    coded = services.select("*", "override.service_code", "override.tariff_code")
-    coded = lookup(coded, service_entries, ["site_id", "service_code"], "left")
-    return lookup(coded, tariff_entries, ["site_id", "tariff_code"], "left", condition=is_valid)
 
 
 def _valid(intervals: DataFrame) -> DataFrame:

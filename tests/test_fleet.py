@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetlens.functions.numbers import MIB
@@ -96,3 +97,9 @@ def test_a_job_does_not_replace_files_of_another_origin(spark, sample_dir, tmp_p
     with pytest.raises(ValueError, match="not the result of an earlier run"):
         fleet.tablespace_usage_alerts(spark, sample_dir, output_dir=str(tmp_path))
     assert notes.read_text() == "keep me"
+
+
+def test_overdue_pieces_are_listed_by_database(spark, sample_dir, settings, out):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    overdue = backups.overdue_backups(spark, sample_dir, output_dir=out)
+    assert pq.read_table(f"{out}/table")["dbid"].to_pylist() == sorted(row.dbid for row in overdue.collect())

@@ -66,6 +66,14 @@ def test_an_override_of_the_same_period_brings_its_codes_and_rate(spark, data_fo
     assert_same_rows(resolved.collect(), [(501, 602, 99, 45), (10, 100, 50, 40)])
 
 
+def test_versions_of_a_stay_keep_their_own_overrides(spark, data_folder):
+    override = {"start_at": datetime(2024, 1, 2), "end_at": datetime(2024, 1, 5), "rate": Decimal(99)}
+    a_moment_late = override | {"start_at": datetime(2024, 1, 2, microsecond=1)}
+    versions = [STAY | {"overrides": [override]}, STAY | {"overrides": [a_moment_late]}]
+    folder = data_folder(stays=versions, stay_services=[service(10, 2, 5, 50, 40)], price_catalog=[])
+    assert sorted(row.rate for row in stays.stay_intervals_resolved(spark, folder).collect()) == [50, 99]
+
+
 def test_a_merged_history_equals_a_rebuild_and_merging_again_changes_nothing(spark, awkward_dir, out):
     report = stays.stay_history_merge(spark, awkward_dir, output_dir=out)
     assert "updated" in {row.change_kind for row in report.collect()}
