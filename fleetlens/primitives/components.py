@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.primitives.joins import lookup
-from fleetlens.storage import materialize
+from fleetlens.storage import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,12 +22,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``root`` is the least node of the component. Roots have no row of their own.
     """
-    links = edges.toDF("node", "root").where("node != root")
-    while True:
-        links = materialize(_collapse_within_batches(links.distinct()))
-        if _is_forest_of_stars(links):
-            return links
-        links = _small_star(_large_star(links))
+    links = materialize(_collapse_within_batches(edges.toDF("node", "root").where("node != root").distinct()))
+    while not _is_forest_of_stars(links):
+        earlier, links = links, materialize(_collapse_within_batches(_small_star(_large_star(links)).distinct()))
+        release(earlier)
+    return links
 
 
 def _collapse_within_batches(links: DataFrame) -> DataFrame:

@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder behind each reader that ``materialize`` has handed out.
+_SCRATCH_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it.
@@ -31,15 +35,37 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a reader of it.
 
-    This cuts the lineage in a way that survives lost executors. The table is removed when the
-    application ends.
+    This cuts the lineage in a way that survives lost executors. The table is removed by :func:`release`,
+    or else when the application ends.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "scratch")
     rows.write.parquet(path)
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    reader = spark.read.schema(rows.schema).parquet(path)
+    _SCRATCH_FOLDERS[reader] = path
+    return reader
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that :func:`materialize` returned and that nothing will read again."""
+    for table in tables:
+        file_system, location = _locate(table.sparkSession, _SCRATCH_FOLDERS.pop(table))
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+
+def scratch_file(spark: SparkSession, suffix: str, content: bytes) -> str:
+    """Put ``content`` in a new file of the shared folder until the application ends, and return its full path."""
+    file_system, location = _locate(spark, fresh_folder(spark, "file") + suffix)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    file_system.deleteOnExit(location)
+    return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
