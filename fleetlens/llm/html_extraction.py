@@ -5,7 +5,9 @@ not matter how the source was wrapped. Text lengths are summed over a sliding wi
 a surge of that sum and ends where it dives to nothing; menus and link lists have no weight, and notices stay low.
 """
 
+from bisect import bisect_right
 from collections import Counter
+from collections.abc import Hashable
 from itertools import pairwise
 
 import numpy as np
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.chunks import Columns, map_chunks
 from fleetlens.llm.expressions import text_or_empty
-from fleetlens.llm.html_lines import Line, page_lines
+from fleetlens.llm.html_lines import Element, Line, page_lines
 
 # A line with more than this share of link text has no weight.
 _MAX_LINK_SHARE = 0.7
@@ -61,8 +63,8 @@ def _weights(lines: list[Line]) -> list[int]:
         len(line.text) if line.element.block == "h1" else (len(line.text) - line.link_chars) * (not _is_link(line))
         for line in lines
     ]
-    declared = [weight * line.element.in_article for line, weight in zip(lines, weights)]
-    has_headline = any(line.element.in_article and line.element.block == "h1" for line in lines)
+    declared = [weight * bool(line.element.article_depth) for line, weight in zip(lines, weights)]
+    has_headline = any(line.element.article_depth and line.element.block == "h1" for line in lines)
     return declared if has_headline or sum(declared) * _HEADLINE_FAVOUR > sum(weights) else weights
 
 
@@ -91,33 +93,45 @@ def _article(lines: list[Line], weights: list[int], stretches: list[tuple[range,
     stretches that surge vote for their layout with their text, and comments, which have another, stay out.
     """
 
-    def layout(stretch: range) -> tuple[int, bool]:
-        element = lines[max(stretch, key=weights.__getitem__)].element
-        return element.style, element.block == element.container.tag
+    def heaviest(stretch: range) -> int:
+        return max(stretch, key=weights.__getitem__)
 
+    layouts = {stretch: _layout(lines[heaviest(stretch)].element) for stretch, _ in stretches}
     surges = [stretch for stretch, peak in stretches if peak >= level]
     headlines = [number for number, line in enumerate(lines) if line.element.block == "h1" and weights[number]]
     under_headline = next((stretch for stretch in surges if headlines and stretch[-1] > headlines[-1]), None)
-    votes: Counter[tuple[int, bool]] = Counter()
+    votes: Counter[Hashable] = Counter()
     for stretch in surges:
         favour = _HEADLINE_FAVOUR if stretch == under_headline else 1
-        votes[layout(stretch)] += favour * sum(weights[stretch.start : stretch.stop])
+        votes[layouts[stretch]] += favour * sum(weights[stretch.start : stretch.stop])
     ((chosen, _),) = votes.most_common(1)
 
-    body = [stretch for stretch in surges if layout(stretch) == chosen]
-    if lines[body[0].start].element.in_article:
-        body = [stretch for stretch, _ in stretches if layout(stretch) == chosen]
-    first = body[0].start
-    above = [number for number in headlines if number < body[0].stop]
-    if above and above[-1] < first and _share_a_box(lines, above[-1], first):
-        first = above[-1]
-    return range(first, body[-1].stop)
-
-
-def _share_a_box(lines: list[Line], first: int, last: int) -> bool:
-    """Whether a container other than the page's body holds both lines, and closely."""
-    shared_depth = min(line.shallowest for line in lines[first + 1 : last + 1])
-    return lines[first].element.in_article or shared_depth >= max(lines[last].element.depth - 1, 2)
+    body = [stretch for stretch in surges if layouts[stretch] == chosen]
+    core = under_headline if under_headline in body else max(body, key=lambda stretch: weights[heaviest(stretch)])
+    anchor = heaviest(core)
+    box, depth = _box_around(lines, anchor, max((number for number in headlines if number < anchor), default=None))
+    if lines[anchor].element.article_depth:
+        body = [stretch for stretch, layout in layouts.items() if layout == chosen]
+    inside = [stretch for stretch in body if heaviest(stretch) in box]
+    # A headline that shares only the page's body with the text may be the name of the site.
+    titles = [number for number in headlines if number in box and (depth > 1 or lines[anchor].element.article_depth)]
+    return range(max(min([inside[0].start, *titles]), box.start), min(inside[-1].stop, box.stop))
+
+
+def _layout(element: Element) -> Hashable:
+    """What the parts of one article have in common. Bare lines, as in a table cell, go only with their own box."""
+    is_bare = element.block == element.container.tag
+    return element.container if is_bare and element.container.lines > 1 else (element.style, is_bare)
+
+
+def _box_around(lines: list[Line], anchor: int, headline: int | None) -> tuple[range, int]:
+    """The lines and depth of the declared article around ``anchor``, or of the box that it shares with a headline."""
+    depth = lines[anchor].element.article_depth
+    if not depth and headline is not None:
+        depth = min(line.shallowest for line in lines[headline + 1 : anchor + 1])
+    exits = [number for number, line in enumerate(lines) if line.shallowest < depth]
+    after = bisect_right(exits, anchor)
+    return range(exits[after - 1] if after else 0, exits[after] if after < len(exits) else len(lines)), depth
 
 
 def _is_link(line: Line) -> bool:

@@ -48,7 +48,10 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{32,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element of the page. ``style`` stands for the tags and classes of the containers down to it."""
+    """An element of the page, within ``depth`` containers. ``style`` stands for their tags and classes.
+
+    ``article_depth`` is the depth of the innermost element around it that declares the main content, or 0.
+    """
 
     tag: str
     parent: "Element | None" = None
@@ -58,7 +61,7 @@ class Element:
     depth: int = 0
     furniture: bool = False
     is_header: bool = False
-    in_article: bool = False
+    article_depth: int = 0
     has_headline: bool = False
     chars: int = 0
     lines: int = 0
@@ -112,15 +115,17 @@ class _Reader:
                 self.close(ended)
         if tag in _BLOCKS:
             self._end_block()
-        if tag in _VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
+        is_empty = tag in _VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/"
+        if is_empty or (tag == "a" and "href" not in attributes.lower()):
             return
         parent, (classes, marks, is_main) = self._top, _describe(tag, attributes[:2048])
         element = Element(tag, parent, parent.container, tag if tag in _BLOCKS else parent.block, parent.style)
-        element.depth, element.in_article = parent.depth, parent.in_article or is_main
-        element.furniture, element.is_header, element.has_headline = bool(marks), marks == {"header"}, tag == "h1"
+        element.depth = parent.depth + (tag in _CONTAINERS)
+        element.article_depth = element.depth if is_main else parent.article_depth
+        element.furniture, element.is_header = bool(marks), marks == {"header"}
+        element.has_headline = tag in ("h1", "main")
         if tag in _CONTAINERS:
             element.container, element.style = element, hash((parent.style, tag, classes))
-            element.depth += 1
         self._top = element
         self._elements.append(element)
         self._open[tag] += 1
@@ -170,7 +175,7 @@ class _Reader:
             if parent.furniture:
                 element.is_header = parent.is_header and (element.is_header or not element.furniture)
                 element.furniture = True
-            if element.is_header and element.in_article and element.tag in ("h1", "h2", "h3"):
+            if element.is_header and element.article_depth and element.tag in ("h1", "h2", "h3"):
                 element.furniture = False
 
 
