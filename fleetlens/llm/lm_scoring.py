@@ -167,7 +167,7 @@ def _train(encoded: DataFrame, vocabulary: _Vocabulary, settings: ModelSettings)
     counts = vocabulary.token_counts
     model = LogBilinearModel.from_counts(counts, settings.classes, settings.dimensions, settings.context_size)
     squares = np.zeros(len(model.weights), np.float32)
-    shards = vocabulary.n_tokens // (settings.cycles * settings.shard_tokens) + 1
+    shards = vocabulary.n_tokens // max(settings.cycles * settings.shard_tokens, 1) + 1
     dealt = encoded.select(F.xxhash64("doc_id").alias("lot"), "tokens")
     for cycle in range(settings.cycles):
         ordered = (
