@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import any_of
 from fleetlens.functions.numbers import MICROS_PER_SECOND
-from fleetlens.operators.snapshots import run_names, time_axis, with_length, with_names, with_times
-from fleetlens.primitives.series import distinct_with_previous, has_long_series, with_predecessor, with_previous
+from fleetlens.operators.snapshots import time_axis, with_length, with_names, with_times
+from fleetlens.primitives.series import distinct_with_previous, with_predecessor, with_previous
 from fleetlens.sources.schemas import RUN_KEY, SNAPSHOT_KEY, STATISTIC_KEY
 
 CUMULATIVE_GROUPS = ("time_model", "sysstat", "osstat", "event")
@@ -75,16 +75,12 @@ def snapshot_deltas(
     rows = {f"{name}_row": F.expr(f"IF(has_{name}, struct({name}), NULL)") for name in statistics}
     differences = {f"{name}_delta": F.expr(f"{name}_row.{name} - prev_{name}_row.{name}") for name in statistics}
     samples = _sampled_snapshots(counters, snapshots, statistics).withColumns(rows)
-    has_long_run = has_long_series(snapshots, RUN_KEY)
     deltas = (
-        with_previous(samples, RUN_KEY, "snap_id", list(rows), split=has_long_run)
+        with_previous(samples, RUN_KEY, "snap_id", list(rows))
         .withColumns(differences)
         .drop(*rows, *[f"prev_{name}" for name in rows])
     )
-    if instances is None:
-        return deltas
-    # Short runs cannot crowd a task, so their join may reuse the window's partitioning.
-    return with_names(deltas, instances) if has_long_run else deltas.join(run_names(instances), list(RUN_KEY))
+    return deltas if instances is None else with_names(deltas, instances)
 
 
 def snapshot_rises(counters: DataFrame, snapshots: DataFrame, statistics: Mapping[str, Statistic]) -> DataFrame:
@@ -112,7 +108,7 @@ def series_deltas(
     rows = with_times(facts, snapshots).select(*RUN_KEY, *series, "snap_id", *values, *times)
     deltas = {f"{name}_delta": F.expr(f"{name} - previous.{name}") for name in values}
     return (
-        distinct_with_previous(rows, [*RUN_KEY, *series], "snap_id", split=has_long_series(snapshots, RUN_KEY))
+        distinct_with_previous(rows, [*RUN_KEY, *series], "snap_id")
         .withColumns({"prev_snap_id": F.col("previous.snap_id"), **deltas})
         .drop("previous")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.times import HOUR, at, micros_between, seconds_between, truncate_time, whole_seconds_between
 from fleetlens.primitives.joins import lookup
-from fleetlens.primitives.series import distinct_with_previous, has_long_series
+from fleetlens.primitives.series import distinct_with_previous
 from fleetlens.sources.schemas import FACT_TABLES, INSTANCE_KEY, KEYS, RUN_KEY, SNAPSHOT_KEY
 
 
@@ -70,9 +70,8 @@ def longest_sound_spans(snapshots: DataFrame, instances: DataFrame) -> DataFrame
 
 def history_gaps(snapshots: DataFrame) -> DataFrame:
     """The snapshots that follow a restart or skipped ids, with the time that no snapshot covers."""
-    split = has_long_series(snapshots, INSTANCE_KEY)
     return (
-        distinct_with_previous(time_axis(snapshots), INSTANCE_KEY, "snap_id", split=split)
+        distinct_with_previous(time_axis(snapshots), INSTANCE_KEY, "snap_id")
         .select(
             *SNAPSHOT_KEY,
             F.expr("previous.snap_id AS prev_snap_id"),
@@ -93,7 +92,8 @@ def snapshot_ranges(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     The range join runs as an equi-join on calendar days over snapshots summarised by hour, so a request
     meets only the hours of its own days. A snapshot or request that ends before it begins is listed
-    under every day between its two times, which keeps the result exact for those too.
+    under every day between its two times, which keeps the result exact for those too. A request is
+    listed only within its database's history, so an open end costs nothing.
     """
     hours = (
         snapshots.groupBy(
@@ -104,9 +104,16 @@ def snapshot_ranges(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
         .agg(F.min("snap_id").alias("first_snap"), F.max("snap_id").alias("last_snap"))
         .withColumn("day", F.expr("explode(sequence(date(least(begin_hour, end_hour)), date(begin_hour)))"))
     )
-    windows = requests.withColumns(
-        {"from_hour": truncate_time("start_time", HOUR) - HOUR, "to_hour": truncate_time("stop_time", HOUR)}
-    ).withColumn("day", F.expr("explode_outer(sequence(date(from_hour), date(to_hour)))"))
+    histories = snapshots.groupBy("dbid").agg(
+        F.expr("date(min(least(begin_interval_time, end_interval_time))) AS first_day"),
+        F.expr("date(max(begin_interval_time)) AS last_day"),
+    )
+    first_day = "greatest(date(least(from_hour, to_hour)), first_day)"
+    last_day = "least(date(greatest(from_hour, to_hour)), last_day)"
+    days = f"IF(first_day IS NOT NULL AND {first_day} <= {last_day}, sequence({first_day}, {last_day}), NULL)"
+    bounds = {"from_hour": truncate_time("start_time", HOUR) - HOUR, "to_hour": truncate_time("stop_time", HOUR)}
+    windows = lookup(requests.withColumns(bounds), histories, ["dbid"], "left")
+    windows = windows.withColumn("day", F.explode_outer(F.expr(days)))
     fits = "begin_hour >= from_hour AND end_hour <= to_hour"
     return (
         lookup(windows, hours, ["dbid", "day"], "left", condition=fits)

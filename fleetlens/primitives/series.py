@@ -5,37 +5,20 @@ tasks handle, and pass only what a block needs across its borders. The results e
 window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import epoch_micros, micros_in
-from fleetlens.primitives.joins import lookup
-from fleetlens.storage import materialize
 
 # Small enough that Spark buffers a block's rows in a plain array rather than a spillable sorter.
 BLOCK_SIZE = 4000
-# The most rows that one task ever takes as a whole series: over two years of hourly snapshots.
-_LONGEST_UNSPLIT = 5 * BLOCK_SIZE
-
-
-def has_long_series(rows: DataFrame, series: Sequence[str]) -> bool:
-    """Whether some series needs splitting, by its length or as half a task's share of the rows. Runs a count."""
-    longest, total = rows.groupBy(*series).count().agg(F.max("count"), F.sum("count")).first()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return longest is not None and longest > BLOCK_SIZE and longest > min(_LONGEST_UNSPLIT, total / tasks / 2)
 
 
 def with_previous(
-    rows: DataFrame,
-    series: Sequence[str],
-    order: str,
-    columns: Sequence[str],
-    *,
-    split: bool = True,
-    block_size: int = BLOCK_SIZE,
+    rows: DataFrame, series: Sequence[str], order: str, columns: Sequence[str], *, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Add ``prev_<column>``: the nearest earlier non-null value in the series, however far back.
 
@@ -43,14 +26,10 @@ def with_previous(
     the column itself is not null; wrap a value in a struct to let its nulls count as values.
 
     Most rows find their answer inside their block. A second window runs over only the first and last
-    values of each block and answers the rest. That reads the shuffle twice, so a caller who has checked
-    that every series is short (:func:`has_long_series`) can pass ``split=False``.
+    values of each block and answers the rest. Both read the same shuffle.
     """
     in_series = Window.partitionBy(*series).orderBy(order)
     earlier = {f"prev_{name}": F.expr(f"lag({name}) IGNORE NULLS") for name in columns}
-    if not split:
-        return rows.withColumns({name: value.over(in_series) for name, value in earlier.items()})
-
     in_block = Window.partitionBy(*series, "_block").orderBy(order)
     later = {f"_next_{name}": F.expr(f"lead({name}) IGNORE NULLS") for name in columns}
     blocks = (
@@ -70,28 +49,50 @@ def with_previous(
 
 
 def distinct_with_previous(
-    rows: DataFrame, series: Sequence[str], order: str, *, split: bool = True, block_size: int = BLOCK_SIZE
+    rows: DataFrame, series: Sequence[str], order: str, *, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Drop copies, and add ``previous``: the row before in the series, as a struct without the series columns.
 
     ``order`` is an integer column that only copies share within a series. Each block is gathered into one
     sorted set. Copies vanish before the shuffle and the series key travels once per block, so this takes one
-    small shuffle where ``distinct`` and a window take two large ones. ``split`` is as in :func:`with_previous`.
+    small shuffle where ``distinct`` and a window take two large ones. Only the first and last row of each
+    block go on to a second one, which finds the rows before the first.
     """
     row = F.struct(order, *[name for name in rows.columns if name not in (*series, order)])
-    block = F.expr(f"{order} div {block_size}") if split else F.lit(0)
-    blocks = rows.groupBy(*series, block.alias("_block")).agg(F.sort_array(F.collect_set(row)).alias("_row"))
-    if split:
-        blocks = materialize(blocks)
-        carried = (
-            blocks.select(*series, "_block", F.element_at("_row", -1).alias("_carried"))
-            .withColumn("_carried", F.lag("_carried").over(Window.partitionBy(*series).orderBy("_block")))
-            .dropna(subset="_carried")
-        )
-        blocks = lookup(blocks, carried, [*series, "_block"], "left", nulls_match=True)
-    shifted = F.expr(f"slice(concat(array({'_carried' if split else 'NULL'}), _row), 1, size(_row))")
-    pairs = F.inline(F.arrays_zip("_row", shifted.alias("previous")))
-    return blocks.select(*series, pairs).select(*series, "_row.*", "previous")
+    block = F.expr(f"{order} div {block_size} AS _block")
+    blocks = rows.groupBy(*series, block).agg(F.collect_set(row).alias("_rows"))
+    pairs = "inline(arrays_zip(slice(_rows, 2, size(_rows)), slice(_rows, 1, size(_rows) - 1))) AS (_row, previous)"
+    inner = blocks.withColumn("_rows", F.sort_array("_rows")).selectExpr(*series, pairs)
+    carried = F.lag("_last").over(Window.partitionBy(*series).orderBy("_block"))
+    borders = blocks.selectExpr(*series, "_block", "array_min(_rows) AS _row", "array_max(_rows) AS _last")
+    return inner.union(borders.select(*series, "_row", carried)).select(*series, "_row.*", "previous")
+
+
+def merge_ranges(
+    ranges: DataFrame,
+    series: Sequence[str],
+    first: str,
+    last: str,
+    *,
+    block_size: int = BLOCK_SIZE,
+    **merged_by: Callable[[str], Column],
+) -> DataFrame:
+    """Merge the integer ranges of a series that overlap or follow on, bounds included.
+
+    Keywords name further columns and ``min`` or ``max`` to merge them by. Ranges are first merged within the block
+    in which they begin, so the pass over the whole series sees about one row per block and one per gap.
+    """
+    merged = [aggregate(name).alias(name) for name, aggregate in {last: F.max, **merged_by}.items()]
+
+    def merge_within(rows: DataFrame, *group: str) -> DataFrame:
+        so_far = Window.partitionBy(*group).orderBy(first)
+        reach = F.max(last).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+        opening = rows.withColumn("_opens", F.coalesce(F.col(first) - 1 > reach, F.lit(True)))
+        numbered = opening.withColumn("_chain", F.count_if("_opens").over(so_far))
+        return numbered.groupBy(*group, "_chain").agg(F.min(first).alias(first), *merged).drop("_chain", "_block")
+
+    distinct = ranges.groupBy(*series, first).agg(*merged).withColumn("_block", F.expr(f"{first} div {block_size}"))
+    return merge_within(merge_within(distinct, *series, "_block"), *series)
 
 
 def with_predecessor(

@@ -8,6 +8,7 @@ import pytest
 from fleetlens.session import build_session
 from tests.awkward_fleet import awkward_tables
 from tests.data import write_tables
+from tests.plans import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic fleet."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -51,6 +54,20 @@ def out(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """Collects the plan of every frame that is written during the test."""
+    frame_class, plans = type(spark.range(0)), []
+    writer_of = frame_class.write.fget
+
+    def recording_writer(rows):
+        plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_class, "write", property(recording_writer))
+    return plans
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""

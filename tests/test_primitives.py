@@ -33,8 +33,8 @@ def gappy_rows() -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("options", [{"block_size": 1}, {"block_size": 7}, {"block_size": 1000}, {"split": False}])
-def test_previous_values_cross_blocks(spark, gappy_rows, options):
+@pytest.mark.parametrize("block_size", [1, 7, 1000])
+def test_previous_values_cross_blocks(spark, gappy_rows, block_size):
     expected, last = [], {}
     for key, position, *values in gappy_rows:
         previous = [None if value is None else last.get((key, column)) for column, value in enumerate(values)]
@@ -42,16 +42,26 @@ def test_previous_values_cross_blocks(spark, gappy_rows, options):
         last |= {(key, column): value for column, value in enumerate(values) if value is not None}
 
     rows = spark.createDataFrame(gappy_rows, "key string, position bigint, a int, b int")
-    result = series.with_previous(rows, ["key"], "position", ["a", "b"], **options)
+    result = series.with_previous(rows, ["key"], "position", ["a", "b"], block_size=block_size)
     meaningful = [f"IF({name} IS NULL, NULL, prev_{name})" for name in "ab"]
     assert_same_rows(result.selectExpr("key", "position", *meaningful).collect(), expected)
 
 
-@pytest.mark.parametrize("options", [{"block_size": 1}, {"block_size": 7}, {"split": False}])
-def test_previous_rows_cross_blocks_and_copies_count_once(spark, gappy_rows, options):
+@pytest.mark.parametrize("block_size", [1, 7, 1000])
+def test_previous_rows_cross_blocks_and_copies_count_once(spark, gappy_rows, block_size):
     expected = [(*row, before[1:] if before[0] == row[0] else None) for before, row in pairwise([("",), *gappy_rows])]
     rows = spark.createDataFrame(gappy_rows + gappy_rows[::-3], "key string, position bigint, a int, b int")
-    assert_same_rows(series.distinct_with_previous(rows, ["key"], "position", **options).collect(), expected)
+    result = series.distinct_with_previous(rows, ["key"], "position", block_size=block_size)
+    assert_same_rows(result.collect(), expected)
+
+
+@pytest.mark.parametrize("block_size", [1, 7, 1000])
+def test_ranges_that_overlap_or_follow_on_merge_across_blocks(spark, block_size):
+    spans = [(-9, -3), (-2, 0), (2, 30), (2, 3), (5, 6), (20, 21), (31, 31), (33, 34), (33, 34)]
+    rows = [("a", first, last, first * last) for first, last in spans] + [("b", 1, 1, 7)]
+    ranges = spark.createDataFrame(rows, "key string, low bigint, high bigint, mark bigint")
+    merged = series.merge_ranges(ranges, ["key"], "low", "high", block_size=block_size, mark=F.min)
+    assert_same_rows(merged.collect(), [("a", -9, 0, 0), ("a", 2, 31, 6), ("a", 33, 34, 1122), ("b", 1, 1, 7)])
 
 
 @pytest.mark.parametrize("block_size", [1, 7, 1000])
@@ -62,12 +72,14 @@ def test_predecessors_cross_blocks(spark, gappy_rows, block_size):
     assert_same_rows(result.collect(), expected)
 
 
-def test_one_long_series_is_detected_and_spread_over_tasks(spark):
+def test_one_long_series_is_spread_over_tasks(spark):
     rows = spark.range(60 * series.BLOCK_SIZE).selectExpr("'hot' AS key", "id")
-    assert series.has_long_series(rows, ["key"])
-    assert not series.has_long_series(rows, ["id"])
-    for operator in (series.with_previous, series.with_predecessor):
-        sizes = operator(rows, ["key"], "id", ["id"]).where("prev_id = id - 1").groupBy(F.spark_partition_id()).count()
+    for result in (
+        series.with_previous(rows, ["key"], "id", ["id"]),
+        series.with_predecessor(rows, ["key"], "id", ["id"]),
+        series.distinct_with_previous(rows, ["key"], "id").selectExpr("id", "previous.id AS prev_id"),
+    ):
+        sizes = result.where("prev_id = id - 1").groupBy(F.spark_partition_id()).count()
         counts = [row["count"] for row in sizes.collect()]
         assert sum(counts) == rows.count() - 1
         assert max(counts) < sum(counts) / 3

@@ -197,7 +197,10 @@ def test_a_report_range_starts_one_snapshot_early(spark, data_folder):
     assert_same_rows(snapshot_ranges(requests, snapshots).collect(), [(1, *period, 10, 12), (2, *period, None, None)])
 
 
-def test_names_join_without_another_shuffle_when_all_runs_are_short(spark, sample_dir, settings):
+@pytest.mark.parametrize("job", [cpu.cpu_minutes_per_hour, workload.counter_deltas])
+def test_deltas_read_the_counters_once_and_store_no_copy(spark, sample_dir, settings, written_plans, job):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    # Two for the samples (by snapshot, then by run), and two for the small table of names.
-    assert plan_of(cpu.cpu_minutes_per_hour(spark, sample_dir)).count("Exchange") == 4
+    deltas = job(spark, sample_dir)
+    deltas.collect()
+    assert plan_of(deltas).count("/counters.parquet") == 1
+    assert written_plans == []
