@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import MICROS_PER_SECOND, quantile_of_ranked
@@ -19,7 +19,9 @@ from fleetlens.sources.schemas import INSTANCE_KEY, SNAPSHOT_KEY
 from fleetlens.storage import materialize
 
 # Sums in this type do not depend on their order, so equal loads tie instead of differing in the last bit.
-_EXACT_LOAD = "decimal(32, 12)"
+_EXACT_LOAD = "decimal(38, 18)"
+# Loads are compared to this many places, which also hides the rounding of the readings themselves.
+_COMPARED_PLACES = 12
 
 
 def moving_mean(readings: DataFrame, half_width: timedelta) -> DataFrame:
@@ -47,7 +49,7 @@ def host_peaks(readings: DataFrame, instances: DataFrame) -> DataFrame:
     return (
         _host_loads(readings, instances)
         .groupBy("host_name", F.to_date("hour").alias("usage_day"))
-        .agg(F.expr("min(struct(-load, hour, load, instance_count)) AS peak"))
+        .agg(F.expr(f"min(struct(-round(load, {_COMPARED_PLACES}), hour, load, instance_count)) AS peak"))
         .selectExpr(
             "host_name", "usage_day", "peak.hour AS peak_hour", "peak.load AS peak_vcpu", "peak.instance_count"
         )
@@ -79,7 +81,7 @@ def sizing_profile(counters: DataFrame, snapshots: DataFrame, headroom: float =
             F.max("io_bytes_sec").alias("peak_io_bytes_sec"),
         )
     )
-    return lookup(load, instance_memory_peaks(counters), INSTANCE_KEY, "left")
+    return load.join(instance_memory_peaks(counters), list(INSTANCE_KEY), "left")
 
 
 def hourly_quantiles(readings: DataFrame, accuracy: int) -> DataFrame:
@@ -136,7 +138,7 @@ def group_sizing(readings: DataFrame, instances: DataFrame, headroom: float = HE
         .groupBy("group_name")
         .agg((F.max("load") * headroom).alias("pooled_vcpu"))
     )
-    return lookup(separate, pooled, ["group_name"])
+    return separate.join(pooled, "group_name")
 
 
 def quietest_windows(readings: DataFrame, hours: int) -> DataFrame:
@@ -157,7 +159,7 @@ def quietest_windows(readings: DataFrame, hours: int) -> DataFrame:
         .agg(F.expr(f"double(sum(load)) / {hours} AS mean_vcpu"), F.count("*").alias("known_hours"))
         .where(F.col("known_hours") == hours)
     )
-    return top_per_group(windows, ["dbid"], ["mean_vcpu", "start_hour"], 1).selectExpr(
+    return top_per_group(windows, ["dbid"], [F.round("mean_vcpu", _COMPARED_PLACES), "start_hour"], 1).selectExpr(
         "dbid", "start_hour", f"(start_hour + {hours}) % 24 AS end_hour", "mean_vcpu"
     )
 
@@ -167,7 +169,11 @@ def _host_loads(readings: DataFrame, instances: DataFrame) -> DataFrame:
     return (
         with_names(readings, instances.where("host_name IS NOT NULL"))
         .groupBy("host_name", truncate_time("begin_time", HOUR).alias("hour"), *INSTANCE_KEY)
-        .agg(F.avg("vcpu").alias("vcpu"))
+        .agg((_exact_sum("vcpu") / F.count("*")).alias("vcpu"))
         .groupBy("host_name", "hour")
-        .agg(F.sum("vcpu").alias("load"), F.count("*").alias("instance_count"))
+        .agg(_exact_sum("vcpu").alias("load"), F.count("*").alias("instance_count"))
     )
+
+
+def _exact_sum(load: str) -> Column:
+    return F.sum(F.col(load).cast(_EXACT_LOAD)).cast("double")

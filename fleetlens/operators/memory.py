@@ -9,7 +9,6 @@ from fleetlens.functions.numbers import MIB, round_ratio
 from fleetlens.functions.text import whole_number
 from fleetlens.operators.counters import Statistic, sample_counters
 from fleetlens.operators.snapshots import with_names
-from fleetlens.primitives.joins import lookup
 from fleetlens.sources.schemas import INSTANCE_KEY, RUN_KEY, SNAPSHOT_KEY
 
 SGA_PARAMETERS = ("sga_max_size", "sga_target")
@@ -55,7 +54,7 @@ def latest_settings(counters: DataFrame, snapshots: DataFrame, instances: DataFr
         F.max(F.when(name.isin(*SGA_PARAMETERS), size)).alias("sga_bytes"),
         F.max(F.when(name.isin(*PGA_PARAMETERS), size)).alias("pga_bytes"),
     )
-    return with_names(lookup(sizes.dropna(), last, SNAPSHOT_KEY), instances).select(
+    return with_names(sizes.dropna().join(last, list(SNAPSHOT_KEY)), instances).select(
         *SNAPSHOT_KEY, "host_name", "instance_name", "sga_bytes", "pga_bytes"
     )
 

@@ -1,5 +1,5 @@
 WITH usual AS (
-    SELECT dbid, instance_number, hour(begin_time) AS hour_of_day, avg(vcpu)::DECIMAL(32, 12) AS vcpu
+    SELECT dbid, instance_number, hour(begin_time) AS hour_of_day, avg(vcpu)::DECIMAL(38, 18) AS vcpu
     FROM $readings
     GROUP BY ALL
 ), stretches AS (
@@ -8,4 +8,4 @@ WITH usual AS (
     GROUP BY ALL
     HAVING count(DISTINCT hour_of_day) = 4
 )
-SELECT * FROM stretches QUALIFY row_number() OVER (PARTITION BY dbid ORDER BY mean_vcpu, start_hour) = 1
+SELECT * FROM stretches QUALIFY row_number() OVER (PARTITION BY dbid ORDER BY round(mean_vcpu, 12), start_hour) = 1
