@@ -30,7 +30,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = {}
     for parameter in _options_of(job):
         value = options[parameter.name]
-        arguments[parameter.name] = spark.read.parquet(value) if parameter.annotation is DataFrame else value
+        is_table = _kind_of(parameter) is DataFrame and value is not None
+        arguments[parameter.name] = spark.read.parquet(value) if is_table else value
     result = job(spark, options["source"], **arguments)
 
     if options["output_dir"] and "output_dir" not in arguments:
@@ -73,12 +74,19 @@ def _options_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
 
 
-def _argument_settings(parameter: inspect.Parameter) -> dict:
+def _kind_of(parameter: inspect.Parameter) -> type:
     kind = parameter.annotation
     if isinstance(kind, UnionType):
         (kind,) = set(get_args(kind)) - {NoneType}
+    return kind
+
 
-    if parameter.default is parameter.empty:
+def _argument_settings(parameter: inspect.Parameter) -> dict:
+    kind = _kind_of(parameter)
+    if kind is bool:
+        return {"action": argparse.BooleanOptionalAction, "default": parameter.default}
+    # A forgotten time must not make a look-back or a purge count from some fixed day.
+    if parameter.default is parameter.empty or kind is datetime:
         settings = {"required": True}
     else:
         settings = {"default": parameter.default, "help": "default: %(default)s"}

@@ -26,6 +26,8 @@ LEVEL0_MARKER = "BDB_IL0"
 BACKUP_FILESPACE_TYPES = ("API:", "JFS")
 
 _IS_FULL = "backup_type = 'D' OR incremental_level = 0"
+_ROLE = f"""CASE WHEN {_IS_FULL} THEN 'base' WHEN backup_type = 'L' THEN 'logs'
+    WHEN backup_type = 'I' OR incremental_level > 0 THEN 'incremental' END"""
 
 # The return codes of the checks after a cleanup; the first condition that holds decides.
 _RETURN_CODES = {
@@ -38,15 +40,33 @@ _RETURN_CODES = {
 }
 
 
+def pieces_of(backup_files: DataFrame) -> DataFrame:
+    """The backup pieces, without the archived logs."""
+    return backup_files.where("file_kind = 'piece'")
+
+
+def session_spans(pieces: DataFrame) -> DataFrame:
+    """The ``start_time`` and ``stop_time`` of each session of some pieces, and whether it ``is_finished``."""
+    return (
+        pieces.dropna(subset=list(SESSION_KEY))
+        .groupBy(*SESSION_KEY)
+        .agg(
+            F.min("start_time").alias("start_time"),
+            F.max("completion_time").alias("stop_time"),
+            F.expr("bool_and(start_time IS NOT NULL AND completion_time IS NOT NULL) AS is_finished"),
+        )
+    )
+
+
 def session_windows(backup_files: DataFrame) -> DataFrame:
     """The ``start_time`` and ``stop_time`` of each backup session."""
-    return _session_spans(_pieces(backup_files)).select(*SESSION_KEY, "start_time", "stop_time")
+    return session_spans(pieces_of(backup_files)).select(*SESSION_KEY, "start_time", "stop_time")
 
 
 def session_summaries(backup_files: DataFrame) -> DataFrame:
     """GiB read and written, and the first and last hour, per session, type and level. Log backups are left out."""
     return (
-        _distinct(_pieces(backup_files).where("backup_type != 'L'"), "backup_type")
+        _distinct(pieces_of(backup_files).where("backup_type != 'L'"), "backup_type")
         .groupBy(*SESSION_KEY, "backup_type", "incremental_level")
         .agg(
             round_ratio("sum(original_input_bytes)", factor=Fraction(1, GIB)).alias("input_gib"),
@@ -61,7 +81,7 @@ def offline_sessions_between(backup_files: DataFrame, opens: time, closes: time)
     """The offline backups that started after the minute ``opens`` and no later than the minute ``closes``."""
     minute = F.expr("hour(started_at) * 60 + minute(started_at)")
     return (
-        _distinct(_pieces(backup_files).where("backup_mode = 'OFFLINE'").dropna(subset=list(SESSION_KEY)))
+        _distinct(pieces_of(backup_files).where("backup_mode = 'OFFLINE'").dropna(subset=list(SESSION_KEY)))
         .groupBy(*SESSION_KEY)
         .agg(F.min("start_time").alias("started_at"), F.count("*").alias("piece_count"))
         .where((minute > opens.hour * 60 + opens.minute) & (minute <= closes.hour * 60 + closes.minute))
@@ -182,26 +202,25 @@ def archived_log_gaps(backup_files: DataFrame, catalog: DataFrame) -> DataFrame:
 def restore_pieces(backup_files: DataFrame, as_of: datetime) -> DataFrame:
     """The pieces from which each database is restored as far as the backups finished by ``as_of`` reach.
 
-    These are the latest full backup (``base``), and the ``incremental`` and ``logs`` pieces that were
-    completed since it started. A database without a finished full backup has none.
+    These are the latest full backup (``base``), and the ``incremental`` backups and pieces of ``logs`` that were
+    completed since it started. Full and incremental backups count by whole sessions, all of whose pieces must be
+    finished; a log piece is of use on its own. A database without a finished full backup has none.
     """
-    is_finished = F.col("stop_time") <= at(as_of)
-    bases = top_per_group(_full_backups(backup_files).where(is_finished), ["dbid"], _newest_first(), 1).selectExpr(
-        "dbid", "session_recid AS base_recid", "session_stamp AS base_stamp", "start_time AS base_time"
-    )
-    role = f"""CASE
-        WHEN {_IS_FULL} THEN IF(session_recid = base_recid AND session_stamp = base_stamp, 'base', NULL)
-        WHEN completion_time >= base_time THEN CASE backup_type WHEN 'I' THEN 'incremental' WHEN 'L' THEN 'logs' END
-        END AS piece_role"""
-    return (
-        lookup(_pieces(backup_files).where(F.col("completion_time") <= at(as_of)).distinct(), bases, ["dbid"])
-        .selectExpr("record_id", "dbid", role, "piece_path", "completion_time", "output_bytes")
-        .where("piece_role IS NOT NULL")
-    )
+    by_then = F.col("stop_time") <= at(as_of)
+    bases = top_per_group(_full_backups(backup_files).where(by_then), ["dbid"], _newest_first(), 1)
+    base_times = bases.selectExpr("dbid", "start_time AS base_time")
 
+    def since_base(backups: DataFrame) -> DataFrame:
+        return lookup(backups.where(by_then), base_times, ["dbid"], "left_semi", condition="stop_time >= base_time")
 
-def _pieces(backup_files: DataFrame) -> DataFrame:
-    return backup_files.where("file_kind = 'piece'")
+    pieces = pieces_of(backup_files).withColumn("piece_role", F.expr(_ROLE))
+    increments = since_base(session_spans(pieces.where("piece_role = 'incremental'")).where("is_finished"))
+    sessions = bases.selectExpr(*SESSION_KEY, "'base' AS piece_role").union(
+        increments.selectExpr(*SESSION_KEY, "'incremental'")
+    )
+    logs = since_base(pieces.where("piece_role = 'logs'").withColumn("stop_time", F.col("completion_time")))
+    needed = lookup(pieces, sessions, sessions.columns, "left_semi").union(logs.drop("stop_time"))
+    return needed.select("record_id", "dbid", "piece_role", "piece_path", "completion_time", "output_bytes").distinct()
 
 
 def _distinct(pieces: DataFrame, *text_columns: str) -> DataFrame:
@@ -209,20 +228,8 @@ def _distinct(pieces: DataFrame, *text_columns: str) -> DataFrame:
     return pieces.dropDuplicates(["record_id", *text_columns])
 
 
-def _session_spans(pieces: DataFrame) -> DataFrame:
-    return (
-        pieces.dropna(subset=list(SESSION_KEY))
-        .groupBy(*SESSION_KEY)
-        .agg(
-            F.min("start_time").alias("start_time"),
-            F.max("completion_time").alias("stop_time"),
-            F.expr("bool_and(start_time IS NOT NULL AND completion_time IS NOT NULL) AS is_finished"),
-        )
-    )
-
-
 def _full_backups(backup_files: DataFrame) -> DataFrame:
-    return _session_spans(_pieces(backup_files).where(_IS_FULL)).where("is_finished")
+    return session_spans(pieces_of(backup_files).where(_IS_FULL)).where("is_finished")
 
 
 def _newest_first() -> list[Column | str]:
@@ -231,14 +238,14 @@ def _newest_first() -> list[Column | str]:
 
 def _pieces_before(backup_files: DataFrame, anchors: DataFrame, as_of: datetime) -> DataFrame:
     """The pieces completed before their database's ``anchor_time``, unless they are still to be kept."""
-    releasable = _pieces(backup_files).where(F.isnull("keep_until") | (F.col("keep_until") <= at(as_of)))
+    releasable = pieces_of(backup_files).where(F.isnull("keep_until") | (F.col("keep_until") <= at(as_of)))
     pieces = releasable.select("record_id", "dbid", "piece_path", "completion_time").distinct()
     return lookup(pieces, anchors, ["dbid"], condition="completion_time < anchor_time")
 
 
 def _server_pieces(backup_files: DataFrame, catalog: DataFrame, as_of: datetime, grace_days: int) -> DataFrame:
     """The distinct pieces of known databases on the backup server, with ``is_overdue``."""
-    pieces = _pieces(backup_files).where("media_kind = 'API'")
+    pieces = pieces_of(backup_files).where("media_kind = 'API'")
     pieces = pieces.select("record_id", "dbid", "piece_path", "completion_time").distinct()
     targets = catalog.select("dbid", _target_days(grace_days).alias("target_days"))
     is_overdue = _age("completion_time", as_of) > _days("target_days")

@@ -1,8 +1,9 @@
-"""Daily listener logs, and the monthly archives that they belong to."""
+"""Daily listener logs, the connections in them, and the monthly archives that they belong to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import with_columns_once
 from fleetlens.functions.text import file_name, lines_of
 from fleetlens.functions.times import format_time, parse_time
 from fleetlens.sources.files import named
@@ -10,6 +11,12 @@ from fleetlens.sources.files import named
 ARCHIVE_KEY = ("host_name", "log_month")
 ORDER_IN_ARCHIVE = ("log_day", "file_path")
 
+_MONTHS = "JAN FEB MAR APR MAY JUN JUL AUG SEP OCT NOV DEC".split()
+_CONNECTION = (
+    r"\A(\d\d)-([A-Z]{3})-(\d{4}) (\d\d:\d\d:\d\d)"
+    r" \* \(SERVICE=([^()]++)\) \* \(ADDRESS=([^()]++)\) \* establish \* (\d{1,9})\z"
+)
+
 
 def daily_logs(files: DataFrame) -> DataFrame:
     """The files named ``listener_YYYYMMDD.log`` for a real date, with that day, its month and their ``lines``."""
@@ -23,21 +30,58 @@ def daily_logs(files: DataFrame) -> DataFrame:
     )
 
 
-def archive_manifest(logs: DataFrame) -> DataFrame:
+def line_figures() -> dict[str, Column]:
+    """What an archive's listing records about a log's ``lines``."""
+    return {
+        "line_count": F.size("lines"),
+        "char_count": F.length(F.array_join("lines", "")),
+        "first_line": F.expr("try_element_at(lines, 1)"),
+        "last_line": F.expr("try_element_at(lines, -1)"),
+    }
+
+
+def archive_manifest(listing: DataFrame) -> DataFrame:
     """What each archive holds: its files, lines and characters, and its first and last line."""
-    position = F.when(F.size("lines") > 0, F.struct(*ORDER_IN_ARCHIVE))
-    files = logs.select(
-        *ARCHIVE_KEY,
-        position.alias("position"),
-        F.size("lines").alias("line_count"),
-        F.length(F.array_join("lines", "")).alias("char_count"),
-        F.expr("try_element_at(lines, 1) AS first_line"),
-        F.expr("try_element_at(lines, -1) AS last_line"),
-    )
-    return files.groupBy(*ARCHIVE_KEY).agg(
-        F.count("*").alias("file_count"),
+    position = F.when(F.col("line_count") > 0, F.struct("part", *ORDER_IN_ARCHIVE))
+    return listing.groupBy(*ARCHIVE_KEY).agg(
+        F.count_distinct("file_path").alias("file_count"),
         F.sum("line_count").alias("line_count"),
         F.sum("char_count").alias("char_count"),
-        F.min_by("first_line", "position").alias("first_line"),
-        F.max_by("last_line", "position").alias("last_line"),
+        F.min_by("first_line", position).alias("first_line"),
+        F.max_by("last_line", position).alias("last_line"),
+    )
+
+
+def connections(logs: DataFrame) -> DataFrame:
+    """One typed row for each line that records a connection at a real time. Other lines give none."""
+    lines = logs.select("host_name", "file_path", F.posexplode("lines").alias("position", "line"))
+    # A line holds no line feed, so one can separate the fields of a single match.
+    marked = F.regexp_replace("line", _CONNECTION, "\n".join(f"${group}" for group in range(1, 8)))
+    split = with_columns_once(lines, {"fields": F.split(marked, "\n")}).where("size(fields) > 1")
+    day, month_name, year, clock, service, address, code = (F.get("fields", number) for number in range(7))
+    month = F.array_position(F.lit(_MONTHS), month_name)
+    seen = parse_time(F.format_string("%s-%02d-%s %s", year, month, day, clock))
+    return (
+        with_columns_once(split, {"connected_at": seen})
+        .where("connected_at IS NOT NULL")
+        .select(
+            "host_name",
+            "file_path",
+            F.expr("position + 1 AS line_no"),
+            "connected_at",
+            service.alias("service_name"),
+            address.alias("client_address"),
+            code.cast("int").alias("return_code"),
+        )
+    )
+
+
+def client_inventory(connected: DataFrame) -> DataFrame:
+    """How often, on how many days and over what period each client used each service of a host."""
+    return connected.groupBy("host_name", "service_name", "client_address").agg(
+        F.count("*").alias("connection_count"),
+        F.expr("count_if(return_code != 0) AS refused_count"),
+        F.count_distinct(F.to_date("connected_at")).alias("active_days"),
+        F.min("connected_at").alias("first_seen"),
+        F.max("connected_at").alias("last_seen"),
     )

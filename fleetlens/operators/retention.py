@@ -16,8 +16,14 @@ from fleetlens.functions.text import file_name, folder_name, matches_glob, match
 from fleetlens.functions.times import DAY, at, micros_between, micros_in
 from fleetlens.primitives.joins import lookup
 from fleetlens.primitives.ranking import number_rows_by_group
+from fleetlens.primitives.series import BLOCK_SIZE
 from fleetlens.sources.files import named
-from fleetlens.sources.schemas import SNAPSHOT_KEY
+from fleetlens.sources.schemas import INSTANCE_KEY
+from fleetlens.storage import materialize
+
+# This many ranges of snapshot ids take about a hundred megabytes as a hash table.
+MOST_RANGES_TO_BROADCAST = 1_000_000
+_SALTS = 64
 
 # Log backups run far more often than other jobs, so this many times more of their logs are kept.
 _ARCHIVELOG_JOB = "backup_archivelog"
@@ -71,24 +77,23 @@ def surviving_audit_rows(audit_records: DataFrame, as_of: datetime, days: int) -
 def without_expired_snapshots(tables: Mapping[str, DataFrame], cutoff: datetime) -> dict[str, DataFrame]:
     """``db_snapshots`` and its fact tables without the snapshots that ended before ``cutoff``.
 
-    Facts that have no snapshot stay, since their age is unknown.
+    Facts that have no snapshot stay, since their age is unknown. The expired ids are merged into ranges, of which
+    an instance has about one however long its history.
     """
     snapshots = tables["db_snapshots"]
     has_expired = F.col("end_interval_time") < at(cutoff)
-    expired = snapshots.where(has_expired).select(*SNAPSHOT_KEY).distinct()
-    return {
-        name: rows.where(~has_expired) if rows is snapshots else lookup(rows, expired, SNAPSHOT_KEY, "left_anti")
-        for name, rows in tables.items()
-    }
+    ids = F.sort_array(F.collect_set("snap_id")).alias("ids")
+    blocks = snapshots.where(has_expired).groupBy(*INSTANCE_KEY, F.expr(f"snap_id div {BLOCK_SIZE}")).agg(ids)
+    lows, highs = (f"filter(ids, (id, n) -> get(ids, n {step}) IS DISTINCT FROM id {step})" for step in ("- 1", "+ 1"))
+    ranges = blocks.selectExpr(*INSTANCE_KEY, f"inline(arrays_zip({lows}, {highs})) AS (low_snap, high_snap)")
+    facts = {name: rows for name, rows in tables.items() if rows is not snapshots}
+    return {"db_snapshots": snapshots.where(~has_expired), **_without_ranges(facts, ranges, INSTANCE_KEY)}
 
 
 def without_snapshot_ranges(tables: Mapping[str, DataFrame], requests: DataFrame) -> dict[str, DataFrame]:
     """The tables without the rows that a request ``(dbid, low_snap, high_snap)`` covers, bounds included."""
-    ranges = requests.select("dbid", "low_snap", "high_snap").distinct()
-    return {
-        name: lookup(rows, ranges, ["dbid"], "left_anti", condition="snap_id >= low_snap AND snap_id <= high_snap")
-        for name, rows in tables.items()
-    }
+    ranges = requests.select("dbid", "low_snap", "high_snap").where("low_snap <= high_snap").distinct()
+    return _without_ranges(tables, ranges, ["dbid"])
 
 
 def purge_counts(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
@@ -153,6 +158,25 @@ def job_log_rotation(files: DataFrame, keep: int) -> DataFrame:
     )
 
 
+def _without_ranges(tables: Mapping[str, DataFrame], ranges: DataFrame, owner: Sequence[str]) -> dict[str, DataFrame]:
+    """Drop the rows whose ``snap_id`` is in one of their owner's ``ranges``.
+
+    Ranges that are counted to be few are broadcast, and no row is shuffled. Otherwise the join is salted by the
+    snapshot id, so that the rows of one large database go to many tasks.
+    """
+    ranges, is_within = materialize(ranges), "snap_id >= low_snap AND snap_id <= high_snap"
+    if ranges.count() <= MOST_RANGES_TO_BROADCAST:
+        ranges, key = F.broadcast(ranges), owner
+    else:
+        salts = f"transform(sequence(low_snap, least(high_snap, low_snap + {_SALTS - 1})), id -> pmod(id, {_SALTS}))"
+        ranges, key = ranges.withColumn("salt", F.explode(F.expr(salts))), [*owner, "salt"]
+    salt = F.expr(f"pmod(snap_id, {_SALTS})")
+    return {
+        name: lookup(rows.withColumn("salt", salt), ranges, key, "left_anti", condition=is_within).drop("salt")
+        for name, rows in tables.items()
+    }
+
+
 def _judged(files: DataFrame, rules: Sequence[FileRule], as_of: datetime) -> DataFrame:
     """Add ``folder``, ``name``, ``age_days`` (rounded down) and the ``rule_id`` that fires first."""
     if not rules or len({rule.rule_id for rule in rules}) < len(rules):

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from fleetlens.functions.times import HOUR, epoch_micros, from_epoch_micros, micros_in
 
 
-def smooth_curve(timeline: DataFrame, span: float, points: int) -> DataFrame:
+def smooth_curve(timeline: DataFrame, span: float, points: int, clip: bool = False) -> DataFrame:
     """``points`` evenly spaced values per database, from its first ``end_time`` to its last.
 
-    ``span`` is the share of the timeline that each local fit sees. The curve is kept within the observed
-    range, since a parabola swings wildly across a long gap. A timeline with one time gives one point.
+    ``span`` is the share of the timeline that each local fit sees. A parabola can swing wildly across a long
+    gap; ``clip`` keeps the curve within the range of the hourly means. A timeline with one time gives one point.
     """
     if not 0 < span <= 1 or points < 2:
         raise ValueError("span must be above 0 and at most 1, and points at least 2")
@@ -35,7 +35,7 @@ def smooth_curve(timeline: DataFrame, span: float, points: int) -> DataFrame:
         F.sort_array(F.collect_list("hour")).alias("hours"), F.min("first").alias("first"), F.max("last").alias("last")
     )
     places = F.expr("transform(hours.at, at -> (at - first) / greatest(last - first, 1))")
-    curve = _local_regression(places, "hours.vcpu", "hours.weight", span, points)
+    curve = _local_regression(places, "hours.vcpu", "hours.weight", span, points, clip)
     curve_time = from_epoch_micros(F.expr(f"first + bigint(round((last - first) * (pos / {points - 1})))"))
     return (
         series.select("dbid", "first", "last", F.posexplode(curve))
@@ -44,7 +44,7 @@ def smooth_curve(timeline: DataFrame, span: float, points: int) -> DataFrame:
     )
 
 
-def _local_regression(places: Column, values: str, weights: str, span: float, points: int) -> Column:
+def _local_regression(places: Column, values: str, weights: str, span: float, points: int, clip: bool) -> Column:
     """The fitted values at ``points`` even steps from 0 to 1, for arrays of weighted observations."""
     grid = np.linspace(0, 1, points)
 
@@ -60,7 +60,7 @@ def _local_regression(places: Column, values: str, weights: str, span: float, po
         powers = np.stack([np.ones_like(scaled), scaled, scaled * scaled][: len(place)], axis=1)
         weighted = powers * local_weight[:, None, :]
         parabola = np.linalg.pinv(weighted @ powers.transpose(0, 2, 1), hermitian=True) @ (weighted @ value)[..., None]
-        return np.clip(parabola[:, 0, 0], value.min(), value.max())
+        return np.clip(parabola[:, 0, 0], value.min(), value.max()) if clip else parabola[:, 0, 0]
 
     @F.pandas_udf("array<double>")
     def fit_each(places: pd.Series, values: pd.Series, weights: pd.Series) -> pd.Series:

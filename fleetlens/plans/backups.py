@@ -6,45 +6,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import backups
+from fleetlens.operators.recovery import recovery_reach
 from fleetlens.plans.defaults import AS_OF
 from fleetlens.sinks.output import OutputFolder
-from fleetlens.sources.tables import FleetTables
+from fleetlens.sources.tables import Databases, FleetTables
 
 # The backup tool's command that deletes a thread's archived logs up to a sequence.
 _DELETE_COMMAND = "delete noprompt archivelog until sequence %d thread %d;"
 
 
-def backup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def backup_summary(spark: SparkSession, data_dir: str, *, dbids: Databases = None) -> DataFrame:
     """How much each backup session read and wrote, and when it ran, by type and level."""
-    return backups.session_summaries(FleetTables(spark, data_dir)["backup_files"])
+    return backups.session_summaries(FleetTables(spark, data_dir, dbids)["backup_files"])
 
 
 def offline_backups_in_business_hours(
-    spark: SparkSession, data_dir: str, *, opens: time = time(7), closes: time = time(21)
+    spark: SparkSession, data_dir: str, *, opens: time = time(7), closes: time = time(21), dbids: Databases = None
 ) -> DataFrame:
     """The offline backups that took a database down while people were working."""
-    return backups.offline_sessions_between(FleetTables(spark, data_dir)["backup_files"], opens, closes)
+    return backups.offline_sessions_between(FleetTables(spark, data_dir, dbids)["backup_files"], opens, closes)
 
 
 def obsolete_backups_by_window(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    dbids: Databases = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The backup pieces that no recovery within a database's retention window needs.
 
     Writes the plan as ``table``.
     """
-    tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, data_dir)
+    tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
     return output.write_table(backups.obsolete_by_window(tables["backup_files"], tables["db_catalog"], as_of))
 
 
 def obsolete_backups_by_redundancy(
-    spark: SparkSession, data_dir: str, *, redundancy: int = 2, as_of: datetime = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    redundancy: int = 2,
+    as_of: datetime = AS_OF,
+    dbids: Databases = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The backup pieces that are not needed if each database keeps its newest full backups.
 
     Writes the plan as ``table``.
     """
-    tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, data_dir)
+    tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
     return output.write_table(backups.obsolete_by_redundancy(tables["backup_files"], redundancy, as_of))
 
 
@@ -54,58 +66,80 @@ def overdue_backups(
     *,
     as_of: datetime = AS_OF,
     grace_days: int = backups.GRACE_DAYS,
+    dbids: Databases = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The pieces that cleanup has left on the backup server well past their retention.
 
     Writes the list as ``table``, ordered by database and age.
     """
-    tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, data_dir)
+    tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
     pieces = backups.overdue_pieces(tables["backup_files"], tables["db_catalog"], as_of, grace_days)
     return output.write_table(pieces.orderBy("dbid", "completion_time", "record_id"))
 
 
 def backup_policy_audit(
-    spark: SparkSession, data_dir: str, *, grace_days: int = backups.GRACE_DAYS, archive_limit_pct: int = 70
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    grace_days: int = backups.GRACE_DAYS,
+    archive_limit_pct: int = 70,
+    dbids: Databases = None,
 ) -> DataFrame:
     """Each database's record retention, filespaces, change tracking and archive space, against the policy."""
-    return backups.policy_checks(FleetTables(spark, data_dir)["db_catalog"], grace_days, archive_limit_pct)
+    return backups.policy_checks(FleetTables(spark, data_dir, dbids)["db_catalog"], grace_days, archive_limit_pct)
 
 
 def backup_cleanup_verdict(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, grace_days: int = backups.GRACE_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    grace_days: int = backups.GRACE_DAYS,
+    dbids: Databases = None,
 ) -> DataFrame:
     """One return code per database for the checks that follow a backup cleanup, for a scheduler to act on."""
-    tables = FleetTables(spark, data_dir)
+    tables = FleetTables(spark, data_dir, dbids)
     return backups.cleanup_verdicts(tables["backup_files"], tables["db_catalog"], as_of, grace_days)
 
 
 def archivelog_purge_bounds(
-    spark: SparkSession, data_dir: str, *, keep: int = 50, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, keep: int = 50, dbids: Databases = None, output_dir: str | None = None
 ) -> DataFrame:
     """The sequence up to which each thread's archived logs may go, keeping the last applied ones.
 
     Writes ``table`` and ``commands``: lines of a dbid, a tab and a delete command. None is run.
     """
-    tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, data_dir)
+    tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
     bounds = output.write_table(backups.archived_log_bounds(tables["backup_files"], tables["db_catalog"], keep))
     command = F.format_string(f"%d\t{_DELETE_COMMAND}", "dbid", "until_sequence", "log_thread")
     output.write_lines(bounds, command, "commands", order=["dbid", "log_thread"])
     return bounds
 
 
-def archivelog_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def archivelog_sequence_gaps(spark: SparkSession, data_dir: str, *, dbids: Databases = None) -> DataFrame:
     """The archived logs that are missing from each thread's sequence; recovery and standbys stop there."""
-    tables = FleetTables(spark, data_dir)
+    tables = FleetTables(spark, data_dir, dbids)
     return backups.archived_log_gaps(tables["backup_files"], tables["db_catalog"])
 
 
 def backup_restore_plan(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    dbids: Databases = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The backup pieces to fetch in order to restore each database, or to seed a standby from it.
 
     Writes the plan as ``table``.
     """
-    plan = backups.restore_pieces(FleetTables(spark, data_dir)["backup_files"], as_of)
+    plan = backups.restore_pieces(FleetTables(spark, data_dir, dbids)["backup_files"], as_of)
     return OutputFolder(spark, output_dir, data_dir).write_table(plan)
+
+
+def backup_recovery_reach(spark: SparkSession, data_dir: str, *, dbids: Databases = None) -> DataFrame:
+    """How far the backed-up logs can roll each finished backup forward, and which missing log stops them."""
+    tables = FleetTables(spark, data_dir, dbids)
+    return recovery_reach(tables["backup_files"], tables["backup_piece_logs"], tables["db_catalog"])

@@ -13,13 +13,15 @@ from fleetlens.plans.cpu import cluster_vcpu_timeline
 from fleetlens.plans.defaults import AS_OF, QUANTILE_ACCURACY
 from fleetlens.sinks.output import OutputFolder
 from fleetlens.sources.schemas import SNAPSHOT_KEY
-from fleetlens.sources.tables import FleetTables
+from fleetlens.sources.tables import Databases, FleetTables
 from fleetlens.storage import materialize
 
 
-def vcpu_moving_mean(spark: SparkSession, data_dir: str, *, window_hours: float = 24) -> DataFrame:
+def vcpu_moving_mean(
+    spark: SparkSession, data_dir: str, *, window_hours: float = 24, dbids: Databases = None
+) -> DataFrame:
     """Each instance's vCPU series beside its centred moving mean, which evens out the daily rhythm."""
-    return capacity.moving_mean(_readings(spark, data_dir), timedelta(hours=window_hours / 2))
+    return capacity.moving_mean(_readings(spark, data_dir, dbids), timedelta(hours=window_hours / 2))
 
 
 def vcpu_smooth_curve(
@@ -30,14 +32,19 @@ def vcpu_smooth_curve(
     days: float = 90,
     span: float = 0.75,
     points: int = 80,
+    clip: bool = False,
+    dbids: Databases = None,
 ) -> DataFrame:
     """The smooth trend line through each database's vCPU timeline, as points ready for a chart."""
-    return smooth_curve(cluster_vcpu_timeline(spark, data_dir, as_of=as_of, days=days), span, points)
+    timeline = cluster_vcpu_timeline(spark, data_dir, as_of=as_of, days=days, dbids=dbids)
+    return smooth_curve(timeline, span, points, clip)
 
 
-def vcpu_growth_trend(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def vcpu_growth_trend(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, dbids: Databases = None
+) -> DataFrame:
     """The straight line through each instance's vCPU history, to see which instances are growing."""
-    return capacity.growth_trend(_readings(spark, data_dir), as_of)
+    return capacity.growth_trend(_readings(spark, data_dir, dbids), as_of)
 
 
 def vcpu_next_day_forecast(
@@ -47,6 +54,7 @@ def vcpu_next_day_forecast(
     as_of: datetime = AS_OF,
     held_out_days: float = 1,
     min_readings: int = 24,
+    dbids: Databases = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Learn each instance's weekly rhythm and test it on the last day, which the model never sees.
@@ -54,7 +62,7 @@ def vcpu_next_day_forecast(
     Writes the ``model``, the predictions as ``table``, and the ``errors`` of model and baseline as CSV.
     """
     output = OutputFolder(spark, output_dir, data_dir)
-    readings = materialize(_readings(spark, data_dir).select(*SNAPSHOT_KEY, "begin_time", "end_time", "vcpu"))
+    readings = materialize(_readings(spark, data_dir, dbids).select(*SNAPSHOT_KEY, "begin_time", "end_time", "vcpu"))
     is_training = F.col("end_time") < at(as_of - timedelta(days=held_out_days))
     model = output.write_table(forecast.fit_weekly_rhythm(readings.where(is_training), min_readings), "model")
     predictions = output.write_table(forecast.predict(model, readings.where(~is_training)))
@@ -62,14 +70,17 @@ def vcpu_next_day_forecast(
     return predictions
 
 
-def vcpu_quantiles_approx(spark: SparkSession, data_dir: str, *, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def vcpu_quantiles_approx(
+    spark: SparkSession, data_dir: str, *, accuracy: int = QUANTILE_ACCURACY, dbids: Databases = None
+) -> DataFrame:
     """The approximate median, 95th and 99th percentile of vCPU use across the fleet, by hour of the day."""
-    return capacity.hourly_quantiles(_readings(spark, data_dir), accuracy)
+    return capacity.hourly_quantiles(_readings(spark, data_dir, dbids), accuracy)
 
 
-def busiest_snapshots(spark: SparkSession, data_dir: str, *, limit: int = 20) -> DataFrame:
+def busiest_snapshots(spark: SparkSession, data_dir: str, *, limit: int = 20, dbids: Databases = None) -> DataFrame:
     """The snapshots with the highest vCPU use in the whole fleet."""
-    return capacity.busiest_readings(_readings(spark, data_dir), FleetTables(spark, data_dir)["db_instances"], limit)
+    instances = FleetTables(spark, data_dir, dbids)["db_instances"]
+    return capacity.busiest_readings(_readings(spark, data_dir, dbids), instances, limit)
 
 
 def host_vcpu_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +89,18 @@ def host_vcpu_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def instance_sizing_profile(
-    spark: SparkSession, data_dir: str, *, headroom: float = HEADROOM, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    headroom: float = HEADROOM,
+    dbids: Databases = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """What each instance needs on a new platform: typical and peak vCPU, peak I/O and memory.
 
     Writes ``table`` and ``csv`` with a header.
     """
-    tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, data_dir)
+    tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
     profile = output.write_table(capacity.sizing_profile(tables["counters"], tables["db_snapshots"], headroom))
     output.write_csv(profile, header=True)
     return profile
@@ -100,11 +116,13 @@ def migration_group_sizing(spark: SparkSession, data_dir: str, *, headroom: floa
     return capacity.group_sizing(_readings(spark, data_dir), FleetTables(spark, data_dir)["db_instances"], headroom)
 
 
-def quiet_maintenance_windows(spark: SparkSession, data_dir: str, *, hours: int = 4) -> DataFrame:
+def quiet_maintenance_windows(
+    spark: SparkSession, data_dir: str, *, hours: int = 4, dbids: Databases = None
+) -> DataFrame:
     """The hours of the day in which each database is least busy, for backups and cut-overs."""
-    return capacity.quietest_windows(_readings(spark, data_dir), hours)
+    return capacity.quietest_windows(_readings(spark, data_dir, dbids), hours)
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = FleetTables(spark, data_dir)
+def _readings(spark: SparkSession, data_dir: str, dbids: Databases = None) -> DataFrame:
+    tables = FleetTables(spark, data_dir, dbids)
     return vcpu_readings(tables["counters"], tables["db_snapshots"])

@@ -1,6 +1,5 @@
 """CPU use of instances and hosts."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from fleetlens.operators.snapshots import healthy, recent
 from fleetlens.plans.defaults import AS_OF, RECORD_MARKER
 from fleetlens.sinks.output import OutputFolder
 from fleetlens.sources.schemas import SNAPSHOT_KEY
-from fleetlens.sources.tables import FleetTables
+from fleetlens.sources.tables import Databases, FleetTables
 
 _EXPORT_TIME = "yyyy-MM-dd-HH-mm-ss"
 
@@ -27,13 +26,14 @@ def vcpu_usage(
     as_of: datetime = AS_OF,
     days: float = 300,
     headroom: float = cpu.HEADROOM,
+    dbids: Databases = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """How many vCPUs each instance used in each healthy snapshot, with headroom for sizing.
 
     Writes ``table`` and ``csv``.
     """
-    tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, data_dir)
+    tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
     snapshots = healthy(recent(tables["db_snapshots"], as_of, days))
     usage = output.write_table(cpu.vcpu_usage(tables["counters"], snapshots, tables["db_instances"], headroom))
     output.write_csv(usage)
@@ -46,20 +46,17 @@ def fleet_vcpu_collect(
     *,
     as_of: datetime = AS_OF,
     days: float = 90,
-    dbids: Sequence[int] | None = None,
+    dbids: Databases = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The vCPU use of all databases, or of the listed ones, as tagged records for other tools.
 
     Writes ``table``, the tagged ``lines``, and ``csv``: the same records without the marker, after their dbid.
     """
-    tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, data_dir)
+    tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
     snapshots = healthy(recent(tables["db_snapshots"], as_of, days))
     instances = tables["db_instances"].where(~is_storage_manager("instance_name"))
-    usage = cpu.vcpu_usage(tables["counters"], snapshots, instances)
-    if dbids is not None:
-        usage = usage.where(F.col("dbid").isin(list(dbids)))
-    usage = output.write_table(usage)
+    usage = output.write_table(cpu.vcpu_usage(tables["counters"], snapshots, instances))
 
     record = [
         F.lit("cpu").alias("record_tag"),
@@ -76,20 +73,24 @@ def fleet_vcpu_collect(
     return usage.select(*SNAPSHOT_KEY, "vcpu", line)
 
 
-def cpu_minutes_per_hour(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: float = 7) -> DataFrame:
+def cpu_minutes_per_hour(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: float = 7, dbids: Databases = None
+) -> DataFrame:
     """The CPU minutes that each instance used per hour in each recent healthy snapshot, without headroom."""
-    tables = FleetTables(spark, data_dir)
+    tables = FleetTables(spark, data_dir, dbids)
     snapshots = healthy(recent(tables["db_snapshots"], as_of, days))
     usage = cpu.vcpu_usage(tables["counters"], snapshots, tables["db_instances"], factor=60)
     return usage.withColumnRenamed("vcpu", "cpu_minutes")
 
 
-def db_cpu_per_second(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def db_cpu_per_second(
+    spark: SparkSession, data_dir: str, *, dbids: Databases = None, output_dir: str | None = None
+) -> DataFrame:
     """Foreground CPU seconds per second over the whole history of every instance.
 
     Writes ``table`` and sorted ``lines``.
     """
-    tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, data_dir)
+    tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
     rates = cpu.foreground_cpu_rates(tables["counters"], tables["db_snapshots"], tables["db_instances"])
     rates = output.write_table(rates)
     fields = ["host_name", "instance_name", format_time("end_time", _EXPORT_TIME), two_decimals("cpu_per_sec")]
@@ -97,24 +98,28 @@ def db_cpu_per_second(spark: SparkSession, data_dir: str, *, output_dir: str | N
     return rates
 
 
-def db_cpu_adjacent(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def db_cpu_adjacent(
+    spark: SparkSession, data_dir: str, *, dbids: Databases = None, output_dir: str | None = None
+) -> DataFrame:
     """Foreground CPU per second between directly consecutive healthy snapshots, which no gap inflates.
 
     Writes ``table`` and ``csv``.
     """
-    tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, data_dir)
+    tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
     snapshots = healthy(tables["db_snapshots"])
     rates = output.write_table(cpu.adjacent_foreground_cpu_rates(tables["counters"], snapshots, tables["db_instances"]))
     output.write_csv(rates)
     return rates
 
 
-def os_cpu_counters(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def os_cpu_counters(
+    spark: SparkSession, data_dir: str, *, dbids: Databases = None, output_dir: str | None = None
+) -> DataFrame:
     """The operating system's raw busy and idle counters by host, instance and time.
 
     Writes ``table`` and sorted ``lines``.
     """
-    tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, data_dir)
+    tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
     counters = cpu.host_cpu_counters(tables["counters"], tables["db_snapshots"], tables["db_instances"])
     counters = output.write_table(counters)
     fields = ["host_name", "instance_name", "stat_name", format_time("end_time", _EXPORT_TIME), "stat_value"]
@@ -122,16 +127,16 @@ def os_cpu_counters(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     return counters
 
 
-def host_cpu_busy_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_cpu_busy_share(spark: SparkSession, data_dir: str, *, dbids: Databases = None) -> DataFrame:
     """How busy each instance's host was in each snapshot, and how much of that the instance caused."""
-    tables = FleetTables(spark, data_dir)
+    tables = FleetTables(spark, data_dir, dbids)
     return cpu.host_busy_share(tables["counters"], tables["db_snapshots"])
 
 
 def cluster_vcpu_timeline(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: float = 90
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: float = 90, dbids: Databases = None
 ) -> DataFrame:
     """One vCPU timeline per database that continues when a two-node cluster becomes a single instance."""
-    tables = FleetTables(spark, data_dir)
+    tables = FleetTables(spark, data_dir, dbids)
     snapshots = recent(tables["db_snapshots"], as_of, days)
     return cpu.database_timeline(tables["counters"], snapshots, tables["db_instances"])

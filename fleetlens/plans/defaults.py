@@ -2,9 +2,10 @@
 
 from datetime import datetime
 
-# The reporting time of a job that is given none. Jobs never read the clock, so that a rerun gives the
-# same rows; a scheduled run passes its own time (``--as-of now`` on the command line).
+# The times of a job that is called from Python without any. Jobs never read the clock, so that a rerun gives
+# the same rows. The command line has no default times: a scheduled run must pass its own (``--as-of now``).
 AS_OF = datetime(2024, 1, 31)
+WORKING_DAY = (datetime(2024, 1, 30, 8, 30), datetime(2024, 1, 30, 18, 15))
 
 # Approximate quantiles are within 1 / QUANTILE_ACCURACY of the true rank.
 QUANTILE_ACCURACY = 1000

@@ -5,66 +5,68 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import catalog, memory
 from fleetlens.sinks.output import OutputFolder
-from fleetlens.sources.tables import FleetTables
+from fleetlens.sources.tables import Databases, FleetTables
 
 
 def tablespace_usage_alerts(
-    spark: SparkSession, data_dir: str, *, threshold: float = 85, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, threshold: float = 85, dbids: Databases = None, output_dir: str | None = None
 ) -> DataFrame:
     """The tablespaces of the fleet that are more than ``threshold`` percent full.
 
     Writes ``table`` and ``csv`` with a header.
     """
     output = OutputFolder(spark, output_dir, data_dir)
-    alerts = output.write_table(catalog.full_tablespaces(_catalog(spark, data_dir), threshold))
+    alerts = output.write_table(catalog.full_tablespaces(_catalog(spark, data_dir, dbids), threshold))
     output.write_csv(alerts, header=True)
     return alerts
 
 
-def tablespace_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+def tablespace_headroom(spark: SparkSession, data_dir: str, *, dbids: Databases = None) -> DataFrame:
     """How many MiB of every tablespace are allocated, occupied by segments and still free."""
-    return catalog.tablespace_headroom(_catalog(spark, data_dir))
+    return catalog.tablespace_headroom(_catalog(spark, data_dir, dbids))
 
 
-def memory_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+def memory_parameters(spark: SparkSession, data_dir: str, *, dbids: Databases = None) -> DataFrame:
     """The six memory settings of every database, in MiB."""
-    return memory.catalog_settings(_catalog(spark, data_dir))
+    return memory.catalog_settings(_catalog(spark, data_dir, dbids))
 
 
-def inventory_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def inventory_export(
+    spark: SparkSession, data_dir: str, *, dbids: Databases = None, output_dir: str | None = None
+) -> DataFrame:
     """The fleet's databases with version, application and memory, as sorted lines for migration planning.
 
     Writes ``lines``.
     """
-    inventory = catalog.inventory_lines(_catalog(spark, data_dir))
+    inventory = catalog.inventory_lines(_catalog(spark, data_dir, dbids))
     OutputFolder(spark, output_dir, data_dir).write_lines(inventory, F.col("line"), order=["line_no"])
     return inventory
 
 
-def version_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_inventory(spark: SparkSession, data_dir: str, *, dbids: Databases = None) -> DataFrame:
     """The software and time-zone file version of every database, in version order, to plan upgrades."""
-    return catalog.versions(_catalog(spark, data_dir))
+    return catalog.versions(_catalog(spark, data_dir, dbids))
 
 
-def standby_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def standby_progress_report(spark: SparkSession, data_dir: str, *, dbids: Databases = None) -> DataFrame:
     """How far each logical standby has got in reading and applying its source's changes."""
-    return catalog.standby_progress(_catalog(spark, data_dir))
+    return catalog.standby_progress(_catalog(spark, data_dir, dbids))
 
 
-def standby_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def standby_event_log(spark: SparkSession, data_dir: str, *, dbids: Databases = None) -> DataFrame:
     """The apply events of each logical standby in order; the last ones show what blocks it."""
-    return catalog.standby_events(_catalog(spark, data_dir))
+    return catalog.standby_events(_catalog(spark, data_dir, dbids))
 
 
-def standby_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def standby_stats_report(spark: SparkSession, data_dir: str, *, dbids: Databases = None) -> DataFrame:
     """The replication statistics of all standbys in one list."""
-    return catalog.standby_statistics(_catalog(spark, data_dir))
+    return catalog.standby_statistics(_catalog(spark, data_dir, dbids))
 
 
-def corruption_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def corruption_report(spark: SparkSession, data_dir: str, *, dbids: Databases = None) -> DataFrame:
     """The corrupt block ranges that are known in backups and in live data files."""
-    return catalog.corrupt_blocks(_catalog(spark, data_dir))
+    return catalog.corrupt_blocks(_catalog(spark, data_dir, dbids))
 
 
-def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FleetTables(spark, data_dir)["db_catalog"]
+def _catalog(spark: SparkSession, data_dir: str, dbids: Databases) -> DataFrame:
+    return FleetTables(spark, data_dir, dbids)["db_catalog"]

@@ -122,8 +122,33 @@ def nfs_latency_quantiles_approx(spark: SparkSession, data_dir: str, *, accuracy
 def listener_log_archive(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Roll daily listener logs into a compressed archive per host and month, and describe each archive.
 
-    Keeps ``archives`` and the ``listing`` of the logs in them. The daily files stay as they are.
+    Keeps ``archives``, in date order, and the ``listing`` of the logs in them. The daily files stay as they are, and
+    may be gone by the next run.
+    """
+    archive = ListenerArchive(spark, OutputFolder(spark, output_dir).folder)
+    archive.roll(listener_logs.daily_logs(FleetTables(spark, data_dir).files("listener_*.log")))
+    return listener_logs.archive_manifest(archive.listing.read())
+
+
+def append_listener_logs(
+    spark: SparkSession, archive_dir: str, *, delivery: DataFrame, delivery_no: int | None = None
+) -> DataFrame:
+    """Add one delivery of host files to the ends of the monthly listener archives, and return all their lines.
+
+    Keeps ``archives`` and their ``listing``. Writes ``removable``, the delivered logs that are safely archived;
+    none is deleted. Without a ``delivery_no``, the delivery gets the next one.
+    """
+    archive, logs = ListenerArchive(spark, archive_dir), listener_logs.daily_logs(delivery)
+    archive.append(logs, delivery_no)
+    OutputFolder(spark, archive_dir).write_table(archive.removable(logs), "removable")
+    return archive.lines()
+
+
+def listener_client_inventory(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Which clients use which service on each host, from the listener logs: whom a migration affects.
+
+    Writes the parsed ``connections``.
     """
     logs = listener_logs.daily_logs(FleetTables(spark, data_dir).files("listener_*.log"))
-    archived = ListenerArchive(spark, OutputFolder(spark, output_dir).folder).update(logs)
-    return listener_logs.archive_manifest(archived)
+    connected = OutputFolder(spark, output_dir, data_dir).write_table(listener_logs.connections(logs), "connections")
+    return listener_logs.client_inventory(connected)

@@ -15,7 +15,7 @@ from fleetlens.plans.defaults import AS_OF
 from fleetlens.primitives.joins import lookup
 from fleetlens.sinks.output import OutputFolder
 from fleetlens.sources.schemas import FACT_TABLES
-from fleetlens.sources.tables import FleetTables, table_path
+from fleetlens.sources.tables import Databases, FleetTables, table_path
 
 _SURVIVORS = "survivors"
 
@@ -42,13 +42,18 @@ def audit_retention(
 
 
 def audit_purge_plan(
-    spark: SparkSession, data_dir: str, *, min_free_mib: float = 50, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_free_mib: float = 50,
+    dbids: Databases = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Whether each database's audit table must be truncated or has the room to be thinned.
 
     Writes the plan as ``table``.
     """
-    plan = audit_purge_decisions(FleetTables(spark, data_dir)["db_catalog"], min_free_mib)
+    plan = audit_purge_decisions(FleetTables(spark, data_dir, dbids)["db_catalog"], min_free_mib)
     return OutputFolder(spark, output_dir, data_dir).write_table(plan)
 
 

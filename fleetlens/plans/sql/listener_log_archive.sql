@@ -1,11 +1,6 @@
-WITH logs AS (
-    SELECT file_path, host_name, try_strptime(name[10:17], '%Y%m%d') AS log_day
-    FROM $named_files
-    WHERE regexp_full_match(name, 'listener_[0-9]{8}\.log') AND year(log_day) > 0
-)
-SELECT logs.host_name, strftime(log_day, '%Y-%m') AS log_month, count(DISTINCT file_path) AS file_count,
+SELECT host_files.host_name, log_month, count(DISTINCT file_path) AS file_count,
        count(line) AS line_count, coalesce(sum(length(line)), 0)::BIGINT AS char_count,
        any_value(line ORDER BY log_day, file_path, line_no) AS first_line,
        any_value(line ORDER BY log_day DESC, file_path DESC, line_no DESC) AS last_line
-FROM logs LEFT JOIN $file_lines USING (file_path)
+FROM $daily_logs JOIN host_files USING (file_path) LEFT JOIN $file_lines USING (file_path)
 GROUP BY ALL

@@ -3,45 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import statements
-from fleetlens.sources.tables import FleetTables
+from fleetlens.sources.tables import Databases, FleetTables
 
 
 def sql_exec_history(
-    spark: SparkSession, data_dir: str, *, sql_id: str | None = None, instance_number: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sql_id: str | None = None,
+    instance_number: int | None = None,
+    dbids: Databases = None,
 ) -> DataFrame:
     """The plan, cost and work of all statements, or of one, in every snapshot in which they ran."""
-    tables = FleetTables(spark, data_dir)
+    tables = FleetTables(spark, data_dir, dbids)
     chosen = statements.select_statements(tables["sql_stats"], sql_id, instance_number)
     return statements.execution_history(chosen, tables["db_snapshots"])
 
 
-def sql_plan_stats(spark: SparkSession, data_dir: str, *, sql_id: str | None = None) -> DataFrame:
+def sql_plan_stats(
+    spark: SparkSession, data_dir: str, *, sql_id: str | None = None, dbids: Databases = None
+) -> DataFrame:
     """Rows, reads and time per execution, to compare a statement's plans snapshot by snapshot."""
-    tables = FleetTables(spark, data_dir)
+    tables = FleetTables(spark, data_dir, dbids)
     chosen = statements.select_statements(tables["sql_stats"], sql_id)
     return statements.work_per_execution(chosen, tables["db_snapshots"])
 
 
 def sql_io_stats(
-    spark: SparkSession, data_dir: str, *, sql_id: str | None = None, instance_number: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sql_id: str | None = None,
+    instance_number: int | None = None,
+    dbids: Databases = None,
 ) -> DataFrame:
     """MiB read, fetches and storage-cell bytes per execution, for each statement, plan and snapshot."""
-    tables = FleetTables(spark, data_dir)
+    tables = FleetTables(spark, data_dir, dbids)
     chosen = statements.select_statements(tables["sql_stats"], sql_id, instance_number)
     return statements.io_per_execution(chosen, tables["db_snapshots"])
 
 
-def top_statements(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
+def top_statements(spark: SparkSession, data_dir: str, *, limit: int = 10, dbids: Databases = None) -> DataFrame:
     """The statements that took the most time in each database: where tuning pays off."""
-    return statements.most_expensive(FleetTables(spark, data_dir)["sql_stats"], limit)
+    return statements.most_expensive(FleetTables(spark, data_dir, dbids)["sql_stats"], limit)
 
 
-def sql_plan_regressions(spark: SparkSession, data_dir: str, *, min_slowdown: float = 2) -> DataFrame:
+def sql_plan_regressions(
+    spark: SparkSession, data_dir: str, *, min_slowdown: float = 2, dbids: Databases = None
+) -> DataFrame:
     """The statements whose current plan is much slower than one that they have used before."""
-    return statements.plan_regressions(FleetTables(spark, data_dir)["sql_stats"], min_slowdown)
+    return statements.plan_regressions(FleetTables(spark, data_dir, dbids)["sql_stats"], min_slowdown)
 
 
-def distinct_statements_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_statements_approx(spark: SparkSession, data_dir: str, *, dbids: Databases = None) -> DataFrame:
     """Roughly how many different statements and plans the fleet runs each day."""
-    tables = FleetTables(spark, data_dir)
+    tables = FleetTables(spark, data_dir, dbids)
     return statements.daily_variety(tables["sql_stats"], tables["db_snapshots"])

@@ -10,7 +10,7 @@ from fleetlens.operators import stays
 from fleetlens.plans.defaults import AS_OF
 from fleetlens.sinks.output import OutputFolder
 from fleetlens.sources.tables import FleetTables
-from fleetlens.storage import materialize
+from fleetlens.storage import materialize, release
 from fleetlens.stores.stay_history import StayHistory
 
 
@@ -34,17 +34,19 @@ def stay_history_merge(
     spark: SparkSession,
     data_dir: str,
     *,
-    new_since: datetime = datetime(2024, 1, 1),
+    new_since: datetime = AS_OF.replace(day=1),
     load_time: datetime = AS_OF,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Merge new and late services into the stored history, and report what changed for each stay.
+    """Bring the stored history up to date with the services, stays and tariffs, and report what changed.
 
-    Services count as new unless they were inserted before ``new_since``. Keeps ``table``, which a first
-    run starts from the older services.
+    Keeps ``table`` and the digests of what was ``merged``. A first run starts the table from the services that were
+    inserted before ``new_since``, and reports on the others; later runs find changes whatever their dates.
     """
     history = StayHistory(spark, OutputFolder(spark, output_dir).folder)
     intervals = materialize(stay_intervals_resolved(spark, data_dir))
-    is_known = F.coalesce(F.col("inserted_at") < at(new_since), F.lit(False))
-    history.start(intervals.where(is_known), load_time)
-    return history.merge(intervals, intervals.where(~is_known), load_time)
+    if history.table.is_new():
+        history.merge(intervals.where(F.col("inserted_at") < at(new_since)), load_time)
+    report = history.merge(intervals, load_time)
+    release(intervals)
+    return report

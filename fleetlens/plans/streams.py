@@ -25,7 +25,7 @@ def stream_host_metrics(
 ) -> DataFrame:
     """Five-minute host metrics, revised whenever a late sample lands.
 
-    Keeps ``table`` by day, the ``samples`` behind it and the stream's ``progress``.
+    Keeps the buckets' revisions as ``table`` by day, the ``samples`` behind it and the stream's ``progress``.
     """
     tables, folder = FleetTables(spark, data_dir), OutputFolder(spark, output_dir).folder
     buckets = HostMetricBuckets(spark, folder, timedelta(seconds=bucket_seconds))
@@ -44,12 +44,12 @@ def stream_counter_deltas(
 ) -> DataFrame:
     """Counter increases between consecutive snapshots, each written once whichever value comes first.
 
-    Keeps ``table``, the values that were ``waiting`` for their partner and the stream's ``progress``.
+    Keeps ``table``, the values that are ``waiting`` for a partner or a snapshot, and the stream's ``progress``.
     """
     tables, folder = FleetTables(spark, data_dir), OutputFolder(spark, output_dir).folder
     deltas = CounterDeltas(spark, folder, timedelta(hours=max_gap_hours))
-    values = deltas.prepare(tables.stream("counters", files_per_batch))
-    follow(values, lambda batch: deltas.apply(batch, tables["db_snapshots"]), folder, poll_seconds)
+    arrivals = deltas.prepare(tables.stream("counters", files_per_batch), tables.stream("db_snapshots"))
+    follow(arrivals, lambda batch: deltas.apply(batch, tables["db_snapshots"]), folder, poll_seconds)
     return deltas.read()
 
 
@@ -63,12 +63,12 @@ def stream_vcpu_daily_peaks(
 ) -> DataFrame:
     """Each instance's daily mean and peak vCPU, corrected as late counters come in.
 
-    Keeps ``table``, the ``halves`` of the readings behind it and the stream's ``progress``.
+    Keeps ``table``, the ``readings`` behind it, the values still ``waiting`` and the stream's ``progress``.
     """
     tables, folder = FleetTables(spark, data_dir), OutputFolder(spark, output_dir).folder
     peaks = VcpuDailyPeaks(spark, folder)
-    values = peaks.prepare(tables.stream("counters", files_per_batch))
-    follow(values, lambda batch: peaks.apply(batch, tables["db_snapshots"]), folder, poll_seconds)
+    arrivals = peaks.prepare(tables.stream("counters", files_per_batch), tables.stream("db_snapshots"))
+    follow(arrivals, lambda batch: peaks.apply(batch, tables["db_snapshots"]), folder, poll_seconds)
     return peaks.read()
 
 

@@ -11,14 +11,19 @@ from fleetlens.functions.times import format_time
 from fleetlens.operators import memory, throughput, waits
 from fleetlens.operators.counters import CUMULATIVE_GROUPS, Statistic, all_deltas
 from fleetlens.operators.snapshots import healthy, recent
-from fleetlens.plans.defaults import AS_OF, RECORD_MARKER
+from fleetlens.operators.window_report import report_page, window_figures
+from fleetlens.plans.defaults import AS_OF, RECORD_MARKER, WORKING_DAY
 from fleetlens.sinks.output import OutputFolder
-from fleetlens.sources.tables import FleetTables
+from fleetlens.sources.schemas import INSTANCE_KEY
+from fleetlens.sources.tables import Databases, FleetTables
+from fleetlens.storage import materialize
 
 
-def counter_deltas(spark: SparkSession, data_dir: str, *, groups: Sequence[str] = CUMULATIVE_GROUPS) -> DataFrame:
+def counter_deltas(
+    spark: SparkSession, data_dir: str, *, groups: Sequence[str] = CUMULATIVE_GROUPS, dbids: Databases = None
+) -> DataFrame:
     """Every cumulative counter as its increase per snapshot, never across a restart."""
-    tables = FleetTables(spark, data_dir)
+    tables = FleetTables(spark, data_dir, dbids)
     return all_deltas(tables["counters"], tables["db_snapshots"], groups)
 
 
@@ -27,6 +32,7 @@ def redo_rate(
     data_dir: str,
     *,
     excluded_instances: Sequence[str] = ("awr",),
+    dbids: Databases = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Redo bytes per second between consecutive snapshots of each named instance.
@@ -34,7 +40,7 @@ def redo_rate(
     By default the instance that hosts the repository itself is left out. Writes ``table`` and ordered
     ``lines``, in the format that ``redo_table_upsert`` loads.
     """
-    tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, data_dir)
+    tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
     name = F.col("instance_name")
     instances = tables["db_instances"].where(name.isNotNull() & ~name.isin(list(excluded_instances)))
     rates = output.write_table(throughput.redo_rates(tables["counters"], tables["db_snapshots"], instances))
@@ -44,96 +50,153 @@ def redo_rate(
     return rates
 
 
-def redo_daily(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: float = 90) -> DataFrame:
+def redo_daily(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: float = 90, dbids: Databases = None
+) -> DataFrame:
     """The redo volume of each instance and day, which sizes archive storage and standby links."""
-    tables = FleetTables(spark, data_dir)
+    tables = FleetTables(spark, data_dir, dbids)
     return throughput.daily_redo(tables["counters"], recent(tables["db_snapshots"], as_of, days))
 
 
-def io_throughput(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: float = 30) -> DataFrame:
+def io_throughput(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: float = 30, dbids: Databases = None
+) -> DataFrame:
     """The bytes that each instance read and wrote per second in each recent snapshot."""
-    tables = FleetTables(spark, data_dir)
+    tables = FleetTables(spark, data_dir, dbids)
     snapshots = recent(tables["db_snapshots"], as_of, days)
     return throughput.read_write_rates(tables["counters"], snapshots, tables["db_instances"])
 
 
 def io_by_filetype(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: float = 1, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    days: float = 1,
+    dbids: Databases = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Rates of small and large reads and writes per file type.
 
     Writes ``table`` and marked ``lines``.
     """
-    return _io_rates(spark, data_dir, "filetype", as_of, days, output_dir)
+    return _io_rates(spark, data_dir, dbids, "filetype", as_of, days, output_dir)
 
 
 def io_by_function(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: float = 30, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    days: float = 30,
+    dbids: Databases = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Rates of small and large reads and writes per I/O function.
 
     Writes ``table`` and marked ``lines``.
     """
-    return _io_rates(spark, data_dir, "function", as_of, days, output_dir)
+    return _io_rates(spark, data_dir, dbids, "function", as_of, days, output_dir)
 
 
 def peak_logical_reads(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: float = 90, limit: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    days: float = 90,
+    limit: int = 1,
+    dbids: Databases = None,
 ) -> DataFrame:
     """The snapshot in which each instance read the most from its cache: where to look for heavy SQL."""
-    tables = FleetTables(spark, data_dir)
+    tables = FleetTables(spark, data_dir, dbids)
     return throughput.logical_read_peaks(tables["counters"], recent(tables["db_snapshots"], as_of, days), limit)
 
 
-def weekly_io_profile(spark: SparkSession, data_dir: str, *, instance_names: Sequence[str] | None = None) -> DataFrame:
+def weekly_io_profile(
+    spark: SparkSession, data_dir: str, *, instance_names: Sequence[str] | None = None, dbids: Databases = None
+) -> DataFrame:
     """Read plus write throughput by weekday and hour, of the fleet or of the listed instances."""
-    return _weekly_profile(spark, data_dir, instance_names, throughput.READ_BYTES, throughput.WRITE_BYTES)
+    return _weekly_profile(spark, data_dir, dbids, instance_names, throughput.READ_BYTES, throughput.WRITE_BYTES)
 
 
 def weekly_write_profile(
-    spark: SparkSession, data_dir: str, *, instance_names: Sequence[str] | None = None
+    spark: SparkSession, data_dir: str, *, instance_names: Sequence[str] | None = None, dbids: Databases = None
 ) -> DataFrame:
     """Write throughput by weekday and hour, of the fleet or of the listed instances."""
-    return _weekly_profile(spark, data_dir, instance_names, throughput.WRITE_BYTES)
+    return _weekly_profile(spark, data_dir, dbids, instance_names, throughput.WRITE_BYTES)
 
 
 def weekly_redo_profile(
-    spark: SparkSession, data_dir: str, *, instance_names: Sequence[str] | None = None
+    spark: SparkSession, data_dir: str, *, instance_names: Sequence[str] | None = None, dbids: Databases = None
 ) -> DataFrame:
     """Redo throughput by weekday and hour, of the fleet or of the listed instances."""
-    return _weekly_profile(spark, data_dir, instance_names, throughput.REDO_BYTES)
+    return _weekly_profile(spark, data_dir, dbids, instance_names, throughput.REDO_BYTES)
 
 
 def wait_event_deltas(
-    spark: SparkSession, data_dir: str, *, event: str = "direct path read", as_of: datetime = AS_OF, days: float = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    event: str = "direct path read",
+    as_of: datetime = AS_OF,
+    days: float = 3,
+    dbids: Databases = None,
 ) -> DataFrame:
     """How often and how long each instance waited on one event in each recent snapshot."""
-    tables = FleetTables(spark, data_dir)
+    tables = FleetTables(spark, data_dir, dbids)
     return waits.event_deltas(tables["counters"], recent(tables["db_snapshots"], as_of, days), event)
 
 
-def top_wait_events(spark: SparkSession, data_dir: str, *, limit: int = 5) -> DataFrame:
+def top_wait_events(spark: SparkSession, data_dir: str, *, limit: int = 5, dbids: Databases = None) -> DataFrame:
     """The events that cost each database the most waiting time, day by day."""
-    tables = FleetTables(spark, data_dir)
+    tables = FleetTables(spark, data_dir, dbids)
     return waits.top_events(tables["counters"], tables["db_snapshots"], limit)
 
 
-def max_pga(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_pga(spark: SparkSession, data_dir: str, *, dbids: Databases = None) -> DataFrame:
     """The high-water mark of process memory under each instance name."""
-    tables = FleetTables(spark, data_dir)
+    tables = FleetTables(spark, data_dir, dbids)
     return memory.pga_peaks(tables["counters"], tables["db_snapshots"], tables["db_instances"])
 
 
-def latest_memory_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_memory_settings(spark: SparkSession, data_dir: str, *, dbids: Databases = None) -> DataFrame:
     """The shared and process memory that each instance was configured with at its last snapshot."""
-    tables = FleetTables(spark, data_dir)
+    tables = FleetTables(spark, data_dir, dbids)
     return memory.latest_settings(tables["counters"], tables["db_snapshots"], tables["db_instances"])
 
 
+def workload_window_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: datetime = WORKING_DAY[0],
+    stop: datetime = WORKING_DAY[1],
+    dbids: Databases = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Each instance's snapshot range, load, I/O, top wait event and top statement within a time window.
+
+    Writes an HTML page per instance with figures, under ``reports/<window>``. Pages of other windows and of
+    databases that were not chosen stay as they are.
+    """
+    tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
+    figures = materialize(window_figures(tables["db_snapshots"], tables["counters"], tables["sql_stats"], start, stop))
+    window = f"{start:%Y%m%dT%H%M}-{stop:%Y%m%dT%H%M}"
+    output.write_pages(figures.where("outcome = 'ok'"), report_page(), INSTANCE_KEY, f"reports/{window}")
+    return figures
+
+
 def _io_rates(
-    spark: SparkSession, data_dir: str, io_kind: str, as_of: datetime, days: float, output_dir: str | None
+    spark: SparkSession,
+    data_dir: str,
+    dbids: Databases,
+    io_kind: str,
+    as_of: datetime,
+    days: float,
+    output_dir: str | None,
 ) -> DataFrame:
-    tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, data_dir)
+    tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
     snapshots = recent(tables["db_snapshots"], as_of, days)
     rates = throughput.io_class_rates(tables["io_counters"], snapshots, tables["db_instances"], io_kind)
     rates = output.write_table(rates)
@@ -152,9 +215,9 @@ def _io_rates(
 
 
 def _weekly_profile(
-    spark: SparkSession, data_dir: str, instance_names: Sequence[str] | None, *statistics: Statistic
+    spark: SparkSession, data_dir: str, dbids: Databases, instance_names: Sequence[str] | None, *statistics: Statistic
 ) -> DataFrame:
-    tables = FleetTables(spark, data_dir)
+    tables = FleetTables(spark, data_dir, dbids)
     instances = tables["db_instances"]
     if instance_names is not None:
         instances = instances.where(F.col("instance_name").isin(list(instance_names)))

@@ -13,32 +13,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.primitives.joins import lookup
+from fleetlens.sinks.buckets import DatabaseBuckets, Reach
+from fleetlens.sources.schemas import BUCKET
 from fleetlens.storage import exists
 
 
 class AppendTable:
     """A table that takes each key once. Without a ``key``, all columns together are the key."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] | None = None,
+        *,
+        buckets: DatabaseBuckets | None = None,
+    ) -> None:
         self._spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.key = list(key or self.schema.names)
+        self._buckets = buckets
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The stored rows, or those that agree with a row of ``matching`` on its columns."""
-        stored = _scan(self._spark, self.path, self.schema)
-        return stored if matching is None else lookup(stored, matching, matching.columns, "left_semi")
+    def read(self, reach: Reach | None = None) -> DataFrame:
+        """The stored rows; of a table in buckets, only those within a ``reach`` if one is given."""
+        return scan(self._spark, [self.path] if exists(self._spark, self.path) else [], self.schema, reach)
 
-    def append_new(self, rows: DataFrame, within: DataFrame | None = None) -> None:
-        """Add the rows whose key is not stored yet. ``rows`` must hold each key once.
+    def append_new(self, rows: DataFrame, reach: Reach | None = None) -> None:
+        """Add the rows whose key is not stored yet. They must hold each key once, and lie within ``reach``."""
+        self.append(lookup(rows, self.read(reach), self.key, "left_anti", nulls_match=True))
 
-        ``within`` may give key columns that cover all of ``rows``. A small batch then narrows the stored rows
-        while they are scanned, instead of shuffling the whole table.
-        """
-        new_rows = lookup(rows, self.read(within), self.key, "left_anti", nulls_match=True)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without looking for stored copies."""
+        rows = rows.select(self.schema.names)
         # Sorted files let readers skip row groups by the leading key columns.
-        _append(new_rows.select(self.schema.names).sortWithinPartitions(self.key).write, self.path)
+        _append(self._buckets.writer(rows) if self._buckets else rows.sortWithinPartitions(self.key).write, self.path)
 
 
 class DayTable:
@@ -69,9 +79,13 @@ class DayTable:
         """The days that ``rows`` touch. The calendar bounds this list, whatever the number of rows."""
         return [row[0] for row in rows.select(self.day).distinct().collect()]
 
+    def stored_days_in(self, rows: DataFrame) -> list[date]:
+        """The days on which to look for stored rows like ``rows``: none while the table is new."""
+        return self.days_in(rows) if exists(self._spark, self.path) else []
+
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The stored rows of some days, or of all."""
-        stored = _scan(self._spark, self.path, self._stored_schema)
+        stored = scan(self._spark, [self.path] if exists(self._spark, self.path) else [], self._stored_schema)
         if days is not None:
             stored = stored.where(_among(self.day, days))
             if self._is_monthly:
@@ -84,13 +98,11 @@ class DayTable:
 
     def append_new(self, rows: DataFrame, days: Sequence[date]) -> None:
         """Add the rows, all of them on ``days``, whose key is not stored yet. ``rows`` must hold each key once."""
-        self.append(lookup(rows, self.read(days), self.key, "left_anti", nulls_match=True))
+        self.append_absent(rows, self.read(days))
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace each day that occurs in ``rows`` and keep the others."""
-        if self._is_monthly:
-            raise ValueError("Days can be replaced only in a table with daily folders.")
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def append_absent(self, rows: DataFrame, stored: DataFrame) -> None:
+        """Like :meth:`append_new`, for a caller that has narrowed down the ``stored`` rows that could be copies."""
+        self.append(lookup(rows, stored, self.key, "left_anti", nulls_match=True))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows, folder = rows.select(self.schema.names), self.day
@@ -100,6 +112,16 @@ class DayTable:
         return rows.hint("rebalance", self.day).write.partitionBy(folder)
 
 
+def scan(spark: SparkSession, paths: Sequence[str], schema: StructType, reach: Reach | None = None) -> DataFrame:
+    """The Parquet rows in some folders, or those within a ``reach`` if the folders are in buckets."""
+    if reach is not None:
+        paths = [folder for path in paths for folder in reach.folders(spark, path)]
+    if not paths:
+        return empty_frame(spark, schema)
+    rows = spark.read.schema(schema).parquet(*paths, recursiveFileLookup=len(paths) > 1).drop(BUCKET)
+    return rows if reach is None else rows.where(reach.bounds)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that Spark knows to be empty, so that it drops the joins and unions with it."""
     return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
@@ -111,10 +133,6 @@ def _append(writer: DataFrameWriter, path: str) -> None:
     writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30)).parquet(path, mode="append")
 
 
-def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_frame(spark, schema)
-
-
 def _among(column: str, days: Sequence[date]) -> str:
     literals = ", ".join(f"DATE '{day}'" for day in sorted(set(days)))
     return f"{column} IN ({literals})" if days else "false"

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.primitives.joins import lookup
-from fleetlens.sinks.append_tables import empty_frame
+from fleetlens.sinks.append_tables import scan
+from fleetlens.sinks.buckets import DatabaseBuckets, Reach
 from fleetlens.storage import child_names, exists
 
 _VERSION_FOLDER = re.compile(r"\d{9}-(changes|full)")
@@ -34,6 +35,7 @@ class KeyedTable:
         *,
         precedence: Sequence[str] = (),
         compact_after: int = 32,
+        buckets: DatabaseBuckets | None = None,
     ) -> None:
         """Without a ``key``, all columns together are the key."""
         self._spark = spark
@@ -43,13 +45,12 @@ class KeyedTable:
         self.key = list(key or self.columns)
         self._precedence = list(precedence)
         self._compact_after = compact_after
+        self._buckets = buckets
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching`` on its (key) columns."""
+    def read(self, matching: DataFrame | None = None, reach: Reach | None = None) -> DataFrame:
+        """The current rows, or those within ``reach`` that agree with a row of ``matching`` on its (key) columns."""
         folders = [f"{self.path}/{name}" for name in self._live_folders()]
-        if not folders:
-            return empty_frame(self._spark, self._stored_schema).select(self.columns)
-        changes = self._spark.read.schema(self._stored_schema).parquet(*folders)
+        changes = scan(self._spark, folders, self._stored_schema, reach)
         if matching is not None:
             changes = lookup(changes, matching, matching.columns, "left_semi")
         if len(folders) > 1:
@@ -80,7 +81,8 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str, deleted: Column) -> None:
         version = 1 + max((int(name[:9]) for name in self._folders()), default=0)
         stamped = rows.select(*self.columns, F.lit(version).alias("_version"), deleted.alias("_deleted"))
-        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = self._buckets.writer(stamped) if self._buckets else stamped.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{version:09d}-{kind}")
 
     def _folders(self) -> list[str]:

@@ -55,6 +55,15 @@ class OutputFolder:
             lines = lines.orderBy(*order)
         lines.select("line").write.mode("overwrite").text(self._replaceable_path(name))
 
+    def write_pages(self, rows: DataFrame, page: Column, key: Sequence[str], name: str) -> None:
+        """Write each row's one-line HTML page to a folder named by its ``key``. Pages of other keys stay."""
+        path = f"{self.folder}/{name}"
+        if self._source and is_inside(self._spark, self._source, path):
+            raise ValueError(f"Writing to {path} could replace the input in {self._source}.")
+        # Only Spark's CSV writer can choose a file extension. It adds nothing to text without tabs and quotes.
+        writer = rows.select(*key, page.alias("page")).repartition(*key).write.partitionBy(*key)
+        writer.options(partitionOverwriteMode="dynamic", extension="htm").csv(path, mode="overwrite", sep="\t")
+
     def _replaceable_path(self, name: str) -> str:
         """The location of one result, checked to hold neither the job's input nor anyone else's files."""
         path, subfolder = f"{self.folder}/{name}", f"{self.folder}/{name.partition('/')[0]}"

@@ -8,6 +8,9 @@ SNAPSHOT_KEY = (*INSTANCE_KEY, "snap_id")
 RUN_KEY = (*INSTANCE_KEY, "startup_time")
 STATISTIC_KEY = ("stat_group", "stat_name")
 
+# What names the folders of a table that is stored by database. It is no column of the table.
+BUCKET = "db_bucket"
+
 # The tables whose rows belong to one snapshot each.
 FACT_TABLES = ("counters", "io_counters", "sql_stats")
 
@@ -67,6 +70,9 @@ SCHEMAS = {
         incremental_level int, backup_mode string, media_kind string, piece_path string,
         keep_until timestamp_ntz, original_input_bytes bigint, output_bytes bigint,
         log_thread int, log_sequence bigint, applied string, resetlogs_time timestamp_ntz""",
+    "backup_piece_logs": """
+        record_id bigint, log_thread int, resetlogs_time timestamp_ntz, first_sequence bigint, last_sequence bigint,
+        first_time timestamp_ntz, next_time timestamp_ntz""",
     "audit_records": """
         audit_id bigint, dbid bigint, legacy_time timestamp_ntz, event_time timestamp_ntz,
         user_name string, action_name string, return_code int, sql_text string""",

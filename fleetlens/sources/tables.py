@@ -1,16 +1,20 @@
 """The input tables of a data folder, as batch frames or as streams."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.sources.files import named, read_folder
-from fleetlens.sources.schemas import SCHEMAS
+from fleetlens.sources.schemas import BUCKET, SCHEMAS
 from fleetlens.storage import exists
 
 # A large backlog is worked off in batches of this size, so that a failure repeats only the last one.
 _BATCH_BYTES = 64 * 2**30
 
+# The databases that a job is to cover, by ``dbid``. None means the whole fleet.
+Databases = Sequence[int] | None
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a data folder keeps a table: a Parquet file, or a folder of them."""
@@ -19,13 +23,23 @@ def table_path(folder: str, name: str) -> str:
 
 @dataclass(frozen=True)
 class FleetTables:
-    """Reads ``<folder>/<table>.parquet`` with the table's declared schema: ``tables["counters"]``."""
+    """Reads ``<folder>/<table>.parquet`` with the table's declared schema: ``tables["counters"]``.
+
+    With ``dbids``, the tables that have a ``dbid`` give only the rows of those databases.
+    """
 
     spark: SparkSession
     folder: str
+    dbids: Databases = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.folder, name))
+        return self.chosen(self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.folder, name)).drop(BUCKET))
+
+    def chosen(self, rows: DataFrame) -> DataFrame:
+        """The rows of the chosen databases."""
+        if self.dbids is None or "dbid" not in rows.columns:
+            return rows
+        return rows.where(rows["dbid"].isin(list(self.dbids)))
 
     def files(self, pattern: str = "*") -> DataFrame:
         """The host files with matching names: from the ``host_files`` table, or else from the folder itself."""
@@ -36,6 +50,6 @@ class FleetTables:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up each of its files once, as it lands."""
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
-        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**limit)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **limit)
         # A file stream takes a folder or a pattern; a one-name pattern also admits a single file.
         return reader.parquet(table_path(self.folder, f"{{{name}}}"))

@@ -74,6 +74,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they are there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is missing."""
     file_system, location = _locate(spark, path)

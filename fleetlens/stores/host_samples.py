@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.actions import run_together
 from fleetlens.operators import host_metrics
 from fleetlens.sinks.append_tables import AppendTable, DayTable
-from fleetlens.storage import materialize
+from fleetlens.storage import materialize, release
 
 
 def sample_table(spark: SparkSession, path: str) -> DayTable:
@@ -28,6 +28,7 @@ class HostSamples:
         samples = host_metrics.samples_of(lines)
         run_together(
             self._spark,
-            lambda: self.table.append_new(samples.distinct(), self.table.days_in(samples)),
+            lambda: self.table.append_new(samples.distinct(), self.table.stored_days_in(samples)),
             lambda: self.rejected.append_new(host_metrics.stray_lines(lines)),
         )
+        release(lines)

@@ -1,45 +1,113 @@
-"""Compressed monthly archives of listener logs."""
+"""Compressed monthly archives of listener logs, which grow as daily logs arrive and outlive them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fleetlens.operators.listener_logs import ARCHIVE_KEY, ORDER_IN_ARCHIVE
+from fleetlens.functions.times import format_time
+from fleetlens.operators.listener_logs import ARCHIVE_KEY, ORDER_IN_ARCHIVE, line_figures
 from fleetlens.primitives.joins import lookup
-from fleetlens.sinks.append_tables import AppendTable
-from fleetlens.storage import exists
+from fleetlens.sinks.append_tables import empty_frame
+from fleetlens.sinks.keyed_table import KeyedTable
+from fleetlens.storage import exists, materialize, release
+
+_PART_KEY = [*ARCHIVE_KEY, "part"]
+_PARTS = "text string, host_name string, log_month string, part string"
+# ``digest`` and ``file_lines`` describe the whole file, and the other figures what this entry added of it.
+_LISTING = """
+    file_path string, digest string, file_lines int, host_name string, log_month string, log_day timestamp_ntz,
+    part string, delivery_no int, line_count int, char_count int, first_line string, last_line string"""
 
 
 class ListenerArchive:
-    """One folder of gzip text per host and month, and a listing of the daily logs that went in.
+    """One folder of gzip text per host and month, and a ``listing`` of the daily logs that went in.
 
-    An archive's parts, taken in name order, concatenate to one gzip stream with the lines in their
-    original order.
+    A run adds subfolders and leaves the earlier ones alone. An archive's files, taken in path order, concatenate to
+    one gzip stream of its lines. A log is listed only after its lines are written, and subfolders are numbered from
+    the listing, so the next attempt replaces what an interrupted one left. Keep an archive with one of
+    :meth:`roll` and :meth:`append`, not both.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._path = f"{folder}/archives"
-        self._listing = AppendTable(spark, f"{folder}/listing", "file_path string, host_name string, log_month string")
+        self.listing = KeyedTable(spark, f"{folder}/listing", _LISTING, ["file_path", "digest"])
+
+    def roll(self, logs: DataFrame) -> None:
+        """Add the ``logs`` that are new, each at its date. Of a log that has grown, only the new lines are added."""
+        listed = self.listing.read()
+        latest = listed.groupBy("file_path").agg(F.expr("max(struct(delivery_no, file_lines, digest)) AS known"))
+        changed = lookup(_with_digest(logs), listed, self.listing.key, "left_anti")
+        has_grown = _digest("slice(lines, 1, known.file_lines)") == F.col("known.digest")
+        lines = F.when(has_grown, F.expr("slice(lines, known.file_lines + 1, file_lines)")).otherwise(F.col("lines"))
+        added = lookup(changed, latest, ["file_path"], "left").withColumn("lines", lines).drop("known")
+        self._add(added, [*ARCHIVE_KEY, "log_day"], format_time("log_day", "yyyyMMdd-"))
+
+    def append(self, logs: DataFrame, delivery_no: int | None = None) -> None:
+        """Add the ``logs`` whose path is new at the ends of their archives, so that no archived line moves."""
+        added = lookup(_with_digest(logs), self.listing.read(), ["file_path"], "left_anti")
+        self._add(added, ARCHIVE_KEY, F.lit(""), delivery_no)
+
+    def removable(self, logs: DataFrame) -> DataFrame:
+        """The hosts and paths of those ``logs`` that are archived with just their present lines."""
+        archived = lookup(_with_digest(logs), self.listing.read(), self.listing.key, "left_semi")
+        return archived.select("host_name", "file_path")
 
-    def update(self, logs: DataFrame) -> DataFrame:
-        """Rebuild the archives of the months that ``logs`` touch, and return the logs that went in.
+    def lines(self) -> DataFrame:
+        """Every line, read from the gzip files, with its ``line_no`` in its archive and its ``delivery_no``."""
+        if exists(self._spark, self._path):
+            files = self._spark.read.schema(_PARTS).text(self._path, wholetext=True).select("*", "_metadata.file_name")
+        else:
+            files = empty_frame(self._spark, StructType.fromDDL(f"{_PARTS}, file_name string"))
+        files = files.select(
+            F.url_decode(F.coalesce("host_name", F.lit(""))).alias("host_name"),
+            "log_month",
+            "part",
+            F.regexp_extract("file_name", r"^part-(\d+)", 1).cast("int").alias("task_no"),
+            F.regexp_extract("file_name", r"c(\d+)\.txt", 1).cast("int").alias("file_no"),
+            F.regexp_extract_all("text", F.lit(r"([^\n]*+)\n"), 1).alias("lines"),
+        )
+        file_key = [*_PART_KEY, "task_no", "file_no"]
+        parts = self.listing.read().where("line_count > 0").select(*_PART_KEY, "delivery_no").distinct()
+        so_far = F.sum("size").over(Window.partitionBy(*ARCHIVE_KEY).orderBy(file_key))
+        sizes = lookup(files.select(*file_key, F.size("lines").alias("size")), parts, _PART_KEY)
+        placed = lookup(files, sizes.withColumn("before", so_far - F.col("size")), file_key)
+        return placed.select(*ARCHIVE_KEY, "before", "delivery_no", F.posexplode("lines")).selectExpr(
+            *ARCHIVE_KEY, "before + pos + 1 AS line_no", "col AS line", "delivery_no"
+        )
 
-        Daily logs are purged long before their archive. Once one of a month's logs is gone, that archive is
-        final, since rebuilding it would lose lines.
-        """
-        purged = lookup(self._listing.read(), logs.select("file_path"), ["file_path"], "left_anti")
-        logs = lookup(logs, purged.select(*ARCHIVE_KEY).distinct(), ARCHIVE_KEY, "left_anti")
-        self._listing.append_new(logs)
-        self._write(logs)
-        return logs
+    def _add(self, logs: DataFrame, scope: Sequence[str], prefix: Column, delivery_no: int | None = None) -> None:
+        """Write the logs of each ``scope`` to its next subfolder, and then list them."""
+        listed = self.listing.read()
+        if delivery_no is None:
+            delivery_no = 1 + (listed.select(F.max("delivery_no")).first()[0] or 0)
+        earlier = listed.groupBy(*scope).agg(F.count_distinct("part").alias("parts"))
+        part = F.concat(prefix, F.format_string("%06d", F.expr("coalesce(parts, 0) + 1")))
+        placed = {"part": part, "delivery_no": F.lit(delivery_no)}
+        added = materialize(lookup(logs, earlier, scope, "left").withColumns(placed))
+        if not added.isEmpty():
+            self._write(added)
+            self.listing.upsert(added.withColumns(line_figures()))
+        release(added)
 
     def _write(self, logs: DataFrame) -> None:
         # Range-sorting whole files spreads a busy host's month over several tasks. Their number is fixed,
         # because opening many small archives costs more than their bytes suggest.
-        order, tasks = [*ARCHIVE_KEY, *ORDER_IN_ARCHIVE], int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        texts = logs.where("size(lines) > 0").withColumn("text", F.array_join("lines", "\n"))
-        ordered = texts.repartitionByRange(tasks, *order).sortWithinPartitions(order).select(*ARCHIVE_KEY, "text")
-        writer = ordered.write.partitionBy(*ARCHIVE_KEY)
+        order, tasks = [*_PART_KEY, *ORDER_IN_ARCHIVE], int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        written = {"text": F.array_join("lines", "\n"), "host_name": F.url_encode("host_name")}
+        texts = logs.where("size(lines) > 0").withColumns(written)
+        ordered = texts.repartitionByRange(tasks, *order).sortWithinPartitions(order).select(*_PART_KEY, "text")
+        writer = ordered.write.partitionBy(*_PART_KEY).option("maxRecordsPerFile", 1)
         if exists(self._spark, self._path):
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.text(self._path, compression="gzip")
+
+
+def _digest(lines: str) -> Column:
+    return F.sha2(F.array_join(F.array_append(F.expr(lines), ""), "\n"), 256)
+
+
+def _with_digest(logs: DataFrame) -> DataFrame:
+    return logs.withColumns({"digest": _digest("lines"), "file_lines": F.size("lines")})

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from fleetlens.actions import run_together
 from fleetlens.primitives.joins import lookup
 from fleetlens.sinks.append_tables import AppendTable
+from fleetlens.sinks.buckets import DatabaseBuckets, Reach
 from fleetlens.sources.schemas import FACT_TABLES, KEYS, RUN_KEY, SCHEMAS, SNAPSHOT_KEY
 from fleetlens.sources.tables import table_path
-from fleetlens.storage import materialize
+from fleetlens.storage import materialize, release
 
 _ROW_COUNTS = {
     "db_snapshots": "snapshot_rows",
@@ -24,13 +25,17 @@ _ROW_COUNTS = {
 class Repository:
     """Five tables without copies, laid out like a data folder so that every workload job can read them.
 
-    What cannot be loaded is kept under ``set_aside``, with a ``reject_reason``.
+    Snapshots and facts lie in folders by database, and a load reads only the folders and snapshot ids of its
+    exports. What cannot be loaded is kept under ``set_aside``, with a ``reject_reason``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
+        self._buckets = DatabaseBuckets.of_folder(spark, folder)
+        layouts = dict.fromkeys(_ROW_COUNTS, self._buckets)
         self.tables = {
-            name: AppendTable(spark, table_path(folder, name), SCHEMAS[name], key) for name, key in KEYS.items()
+            name: AppendTable(spark, table_path(folder, name), SCHEMAS[name], key, buckets=layouts.get(name))
+            for name, key in KEYS.items()
         }
         self.set_aside = {
             name: AppendTable(
@@ -55,31 +60,37 @@ class Repository:
         )
         by_run = judged.groupBy(*RUN_KEY).agg(F.bool_or("is_accepted").alias("is_accepted"))
         by_snapshot = judged.select(*SNAPSHOT_KEY, "is_accepted")
-        verdicts = {name: by_run if name == "db_instances" else by_snapshot for name in self.tables}
+        reach = self._buckets.reach(judged.where("is_accepted"), snapshots_around=0)
 
         run_together(
             self._spark,
-            *[partial(self._accept, name, staged[name], verdicts[name]) for name in (*FACT_TABLES, "db_instances")],
-            *[partial(self._reject, name, staged[name], verdicts[name]) for name in self.tables],
+            partial(self._take_in, "db_instances", staged["db_instances"], by_run, None),
+            *[partial(self._take_in, name, staged[name], by_snapshot, reach) for name in FACT_TABLES],
         )
-        self._accept("db_snapshots", snapshots, by_snapshot)
+        self._sort_out("db_snapshots", judged, reach)
 
         outcomes = exports.withColumn("outcome", F.expr("IF(dbid_count = 1, 'loaded', 'rejected')"))
-        counts = self._stored_rows_by_export(judged.where("is_accepted"))
-        return lookup(outcomes, counts, ["export_id"], "left").fillna(0, list(_ROW_COUNTS.values()))
+        counts = self._stored_rows_by_export(judged.where("is_accepted"), reach)
+        return outcomes.join(counts, "export_id", "left").fillna(0, list(_ROW_COUNTS.values()))
 
-    def _accept(self, name: str, rows: DataFrame, verdicts: DataFrame) -> None:
-        accepted = verdicts.where("is_accepted").drop("is_accepted")
-        self.tables[name].append_new(lookup(rows.distinct(), accepted, accepted.columns), within=accepted)
+    def _take_in(self, name: str, rows: DataFrame, verdicts: DataFrame, reach: Reach | None) -> None:
+        """Judge the staged rows of one table in a single pass, and store them on either side."""
+        judged = materialize(lookup(rows.distinct(), verdicts, verdicts.drop("is_accepted").columns, "left"))
+        self._sort_out(name, judged, reach)
+        release(judged)
 
-    def _reject(self, name: str, rows: DataFrame, verdicts: DataFrame) -> None:
-        rejected = lookup(rows, verdicts, verdicts.drop("is_accepted").columns, "left").where("is_accepted IS NOT TRUE")
+    def _sort_out(self, name: str, judged: DataFrame, reach: Reach | None) -> None:
         reason = F.expr("IF(is_accepted IS NULL, 'no snapshot', 'export holds several databases')")
-        self.set_aside[name].append_new(rejected.distinct().withColumn("reject_reason", reason))
+        rejected = judged.where("is_accepted IS NOT TRUE").withColumn("reject_reason", reason)
+        run_together(
+            self._spark,
+            lambda: self.tables[name].append_new(judged.where("is_accepted"), reach),
+            lambda: self.set_aside[name].append_new(rejected),
+        )
 
-    def _stored_rows_by_export(self, snapshots: DataFrame) -> DataFrame:
+    def _stored_rows_by_export(self, snapshots: DataFrame, reach: Reach) -> DataFrame:
         """How many rows of each table the repository holds for the exports of some snapshots."""
-        rows = [self.tables[name].read().selectExpr(*SNAPSHOT_KEY, f"'{name}' AS source") for name in _ROW_COUNTS]
+        rows = [self.tables[name].read(reach).selectExpr(*SNAPSHOT_KEY, f"'{name}' AS source") for name in _ROW_COUNTS]
         counts = [F.expr(f"count_if(source = '{name}') AS {column}") for name, column in _ROW_COUNTS.items()]
         per_snapshot = reduce(DataFrame.union, rows).groupBy(*SNAPSHOT_KEY).agg(*counts)
         return (

@@ -14,22 +14,26 @@ from fleetlens.actions import run_together
 from fleetlens.functions.numbers import MIB, MICROS_PER_SECOND, round_ratio
 from fleetlens.functions.times import epoch_micros, format_time, from_epoch_micros
 from fleetlens.operators.constraints import check_texts, check_unique
-from fleetlens.operators.counters import sample_counters, with_rises
+from fleetlens.operators.counters import spread_statistics, with_rises
 from fleetlens.operators.cpu import CPU_STATISTICS, DB_TIME, HEADROOM
-from fleetlens.operators.snapshots import healthy, with_names
+from fleetlens.operators.snapshots import healthy, with_length, with_names
 from fleetlens.primitives.joins import lookup
 from fleetlens.sinks.append_tables import AppendTable
+from fleetlens.sinks.buckets import DatabaseBuckets
 from fleetlens.sinks.keyed_table import KeyedTable
 from fleetlens.sources.files import explode_lines
 from fleetlens.sources.records import RecordFormat
-from fleetlens.sources.schemas import INSTANCE_KEY, RUN_KEY, SNAPSHOT_KEY
-from fleetlens.storage import materialize
+from fleetlens.sources.schemas import INSTANCE_KEY, RUN_KEY, SCHEMAS, SNAPSHOT_KEY
+from fleetlens.storage import materialize, release
 
 _NAME_LENGTHS = {"host_name": 25, "instance_name": 25}
 
 
 def arrival_batches(rows: DataFrame, arrival_time: str, count: int) -> Iterator[DataFrame]:
-    """Cut a backlog into up to ``count`` batches of similar size, oldest first. Every row is in one."""
+    """Cut a backlog into up to ``count`` batches of similar size, oldest first.
+
+    Every row is in one; those without a time are in the last.
+    """
     if count < 1:
         raise ValueError(f"the number of batches must be at least 1, got {count}")
     shares = [i / count for i in range(1, count)]
@@ -37,7 +41,8 @@ def arrival_batches(rows: DataFrame, arrival_time: str, count: int) -> Iterator[
     for after, until in pairwise([None, *sorted(set(cuts or [])), None]):
         batch = rows
         if after is not None:
-            batch = batch.where(F.col(arrival_time) > from_epoch_micros(F.lit(after)))
+            is_later = F.col(arrival_time) > from_epoch_micros(F.lit(after))
+            batch = batch.where(is_later | F.isnull(arrival_time))
         if until is not None:
             batch = batch.where(F.col(arrival_time) <= from_epoch_micros(F.lit(until)))
         yield batch
@@ -46,9 +51,10 @@ def arrival_batches(rows: DataFrame, arrival_time: str, count: int) -> Iterator[
 class VcpuTable:
     """vCPU and DB time between consecutive healthy snapshots, by host and instance name.
 
-    The two snapshots of a pair can arrive in different batches, and a clone can claim a key that was
-    already published. So each snapshot's counters are kept in ``samples``, and a batch recomputes every
-    key next to one of its snapshots, withdrawing rows that have become ambiguous.
+    A pair's two snapshots, their counters and the names of their run can all arrive in different batches, and a
+    clone can claim a key that was already published. So whatever is known of a snapshot is kept in ``samples``
+    and the names in ``runs``. A batch recomputes the keys next to its news, for every instance of the same name,
+    and withdraws rows that have become ambiguous.
     """
 
     KEY = ("host_name", "instance_name", "begin_snap", "end_snap")
@@ -57,39 +63,74 @@ class VcpuTable:
         snap_interval_ms bigint, snap_date string, vcpu double, dbtime_min double"""
     _SAMPLE_SCHEMA = """
         dbid bigint, instance_number int, snap_id bigint, startup_time timestamp_ntz,
-        host_name string, instance_name string, end_time timestamp_ntz, length_micros bigint,
-        foreground bigint, background bigint, db_time bigint"""
+        begin_time timestamp_ntz, end_time timestamp_ntz, foreground bigint, background bigint, db_time bigint"""
     _STATISTICS = CPU_STATISTICS | {"db_time": DB_TIME}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._samples = AppendTable(spark, f"{folder}/samples", self._SAMPLE_SCHEMA, SNAPSHOT_KEY)
+        self._buckets = DatabaseBuckets.of_folder(spark, folder)
+        self._samples = AppendTable(spark, f"{folder}/samples", self._SAMPLE_SCHEMA, buckets=self._buckets)
+        self._runs = AppendTable(spark, f"{folder}/runs", SCHEMAS["db_instances"], RUN_KEY)
         self.table = KeyedTable(spark, f"{folder}/table", self.SCHEMA, self.KEY)
-        self.rejected = AppendTable(
+        self.rejected = KeyedTable(
             spark,
             f"{folder}/rejected",
             f"dbid bigint, instance_number int, {self.SCHEMA}, reject_reason string",
             [*INSTANCE_KEY, "end_snap"],
         )
 
-    def apply(self, snapshots: DataFrame, counters: DataFrame, instances: DataFrame) -> None:
-        """Take in a batch of snapshots with their counters and runs."""
-        snapshots = healthy(snapshots)
-        samples = with_names(sample_counters(counters, snapshots, self._STATISTICS), instances, "left")
-        self._samples.append_new(samples, within=snapshots.select(*SNAPSHOT_KEY).distinct())
-
-        named = with_names(snapshots.select(*RUN_KEY, "snap_id").distinct(), instances, "left")
-        neighbours = named.selectExpr("explode(sequence(snap_id - 1, snap_id + 1)) AS snap_id", *_NAME_LENGTHS)
-        nearby = lookup(self._samples.read(), neighbours.distinct(), neighbours.columns, "left_semi", nulls_match=True)
-        checked = check_unique(materialize(check_texts(self._pairs(nearby), _NAME_LENGTHS)), self.KEY)
-
-        rejected = checked.where("reject_reason IS NOT NULL")
+    @classmethod
+    def prepare(cls, snapshots: DataFrame, counters: DataFrame) -> DataFrame:
+        """One row per snapshot key with what a delivery says of it: times and ``received_at``, counters, or both."""
+        short_names = {"begin_interval_time": "begin_time", "end_interval_time": "end_time"}
+        times = healthy(snapshots).withColumnsRenamed(short_names)
+        rows = spread_statistics(counters, cls._STATISTICS).unionByName(times, allowMissingColumns=True)
+        known = ["startup_time", "begin_time", "end_time", *cls._STATISTICS, "received_at"]
+        return _combined(rows.select(*SNAPSHOT_KEY, *known))
+
+    def apply(self, samples: DataFrame, instances: DataFrame) -> None:
+        """Take in a batch of prepared samples and of runs. What is stored already costs no recomputation."""
+        arrived = samples.select(self._samples.schema.names)
+        stored = self._samples.read(self._buckets.reach(arrived, snapshots_around=0))
+        new_samples, new_runs = run_together(
+            self._spark,
+            lambda: materialize(lookup(arrived, stored, arrived.columns, "left_anti", nulls_match=True)),
+            lambda: materialize(lookup(instances.distinct(), self._runs.read(), RUN_KEY, "left_anti")),
+        )
+        pairs = materialize(check_texts(self._pairs(self._affected(new_samples, new_runs)), _NAME_LENGTHS))
+        self._publish(check_unique(pairs, self.KEY))
+        # The news is stored last, so that a batch which stopped earlier is news again when it is repeated.
+        run_together(self._spark, lambda: self._samples.append(new_samples), lambda: self._runs.append(new_runs))
+        release(new_samples, new_runs, pairs)
+
+    def _affected(self, new_samples: DataFrame, new_runs: DataFrame) -> DataFrame:
+        """The named samples that are next to some news, or have the name and snapshot id of one that is."""
+        runs, names = self._runs.read().unionByName(new_runs), list(_NAME_LENGTHS)
+        changed = new_samples.select(*INSTANCE_KEY).union(new_runs.select(*INSTANCE_KEY)).distinct()
+        their_names = lookup(runs, changed, INSTANCE_KEY, "left_semi").select(names).distinct()
+        involved = changed.union(lookup(runs, their_names, names, "left_semi").select(*INSTANCE_KEY)).distinct()
+
+        stored = lookup(self._samples.read(self._buckets.reach(involved)), involved, INSTANCE_KEY, "left_semi")
+        first, last = new_samples.select(F.min("snap_id") - 1, F.max("snap_id") + 1).first()
+        if new_runs.isEmpty():
+            stored = stored.where(F.col("snap_id").between(first, last))
+        parts = stored.withColumn("is_new", F.lit(False)).union(new_samples.withColumn("is_new", F.lit(True)))
+        named = with_names(with_length(_combined(parts)).where("startup_time IS NOT NULL"), runs, "left")
+
+        news = named.where("is_new").union(lookup(named, new_runs.select(*RUN_KEY), RUN_KEY, "left_semi"))
+        neighbours = news.selectExpr("explode(sequence(snap_id - 1, snap_id + 1)) AS snap_id", *names).distinct()
+        return lookup(named, neighbours, neighbours.columns, "left_semi", nulls_match=True)
+
+    def _publish(self, checked: DataFrame) -> None:
+        is_rejected = F.isnotnull("reject_reason")
+        accepted, rejected = checked.where(~is_rejected), checked.where(is_rejected)
         withdrawn = rejected.select(*self.KEY, "reject_reason").distinct()
-        changes = checked.where("reject_reason IS NULL").unionByName(withdrawn, allowMissingColumns=True)
+        changes = accepted.unionByName(withdrawn, allowMissingColumns=True)
+        cleared = lookup(accepted, self.rejected.read().select(self.rejected.key), self.rejected.key, "left_semi")
         run_together(
             self._spark,
-            lambda: self.rejected.append_new(rejected),
-            lambda: self.table.upsert(changes, delete_when=F.isnotnull("reject_reason")),
+            lambda: self.rejected.upsert(rejected.union(cleared), delete_when=~is_rejected),
+            lambda: self.table.upsert(changes, delete_when=is_rejected),
         )
 
     def _pairs(self, samples: DataFrame) -> DataFrame:
@@ -149,7 +190,14 @@ class RedoTable:
             lambda: self.rejected.append_new(checked.where("reject_reason IS NOT NULL")),
             lambda: self.table.upsert(winners),
         )
+        release(checked)
 
     def read(self) -> DataFrame:
         """The current rows, without their origin."""
         return self.table.read().select(*self.KEY, *self._VALUES)
+
+
+def _combined(parts: DataFrame) -> DataFrame:
+    """Put together what several rows say about each snapshot."""
+    merged = [F.max(name).alias(name) for name in parts.columns if name not in SNAPSHOT_KEY]
+    return parts.groupBy(*SNAPSHOT_KEY).agg(*merged)

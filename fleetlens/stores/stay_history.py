@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import fingerprint
 from fleetlens.operators.stays import price_history
 from fleetlens.primitives.joins import lookup
 from fleetlens.sinks.keyed_table import KeyedTable
-from fleetlens.storage import materialize
+from fleetlens.storage import materialize, release
 
 _SCHEMA = """
     stay_id bigint, start_date date, end_date date, service_id bigint, tariff_id bigint,
@@ -18,22 +19,26 @@ _LOAD_TIMES = ("inserted_at", "updated_at")
 
 
 class StayHistory:
-    """The history as a table. A segment can have several rows, so a row is identified by all its columns."""
+    """The history as a table. A segment can have several rows, so a row is identified by all its columns.
+
+    ``merged`` holds a digest of each stay's intervals as they were last merged. A stay whose digest differs has
+    changed, whether through a service of any date, the stay itself or a tariff.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = KeyedTable(spark, f"{folder}/table", _SCHEMA)
+        self._merged = KeyedTable(spark, f"{folder}/merged", "stay_id bigint, digest bigint", ["stay_id"])
 
-    def start(self, intervals: DataFrame, load_time: datetime) -> None:
-        """Store the history of ``intervals``, unless a history is stored already."""
-        if self.table.is_new():
-            self.table.upsert(price_history(intervals, load_time))
-
-    def merge(self, intervals: DataFrame, arrivals: DataFrame, load_time: datetime) -> DataFrame:
-        """Rebuild the stays that ``arrivals`` touch from all their ``intervals``, and report on every stay.
+    def merge(self, intervals: DataFrame, load_time: datetime) -> DataFrame:
+        """Bring the table to the history of ``intervals``, which are distinct and complete, and report on every stay.
 
-        Only rows that differ are written, so a row that is still right keeps its load time.
+        Only changed stays are rebuilt and only rows that differ are written, so a row that is still right keeps
+        its load time.
         """
-        touched = arrivals.select("stay_id").distinct()
+        digests = intervals.groupBy("stay_id").agg(F.bit_xor(fingerprint(*intervals.columns)).alias("digest"))
+        compared = digests.join(self._merged.read().withColumnRenamed("digest", "merged"), "stay_id", "full")
+        stale = materialize(compared.where("(digest = merged) IS NOT TRUE"))
+        touched = stale.select("stay_id")
         wanted = price_history(lookup(intervals, touched, ["stay_id"], "left_semi"), load_time)
         changes = materialize(
             wanted.withColumn("change", F.lit(1))
@@ -43,7 +48,11 @@ class StayHistory:
             .where("change != 0")
         )
         before = self.table.read()
+        # While its rows change, a stay has no digest, so a merge that stops there is made up for by any later one.
+        self._merged.upsert(touched.withColumn("digest", F.lit(None).cast("bigint")))
         self.table.upsert(changes, delete_when=F.col("change") < 0)
+        self._merged.upsert(stale, delete_when=F.isnull("digest"))
+        release(stale)
         return _change_report(before, changes)
 
 

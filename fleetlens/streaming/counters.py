@@ -1,12 +1,13 @@
-"""Counter rises and daily vCPU peaks from counters that arrive in any order, however late.
+"""Counter rises and daily vCPU peaks from counters and snapshots that arrive in any order, however late.
 
-A rise needs a counter at two consecutive snapshots. Each arriving value is therefore filed as one half
-of two pairs: the later half of its own snapshot's, and the earlier half of the next one's. Both halves of
-a pair carry the later snapshot's day, so a batch finds its partners by reading only the days it touches.
-The halves lie in tables rather than in streaming state, which no watermark could bound.
+A rise needs a counter at two consecutive snapshots. Each arriving value is therefore filed, by its own snapshot
+key and before any join, as one half of two pairs: the later half of its snapshot's, and the earlier half of the
+next one's. A pair waits until it has both halves and both its snapshots are known, and is then retired. The pairs
+wait in a table rather than in streaming state, which no watermark could bound.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,101 +21,131 @@ from fleetlens.operators.cpu import CPU_STATISTICS, as_readings
 from fleetlens.operators.snapshots import time_axis, with_length
 from fleetlens.primitives.joins import lookup
 from fleetlens.primitives.series import with_predecessor
-from fleetlens.sinks.append_tables import DayTable
+from fleetlens.sinks.append_tables import AppendTable, DayTable
+from fleetlens.sinks.buckets import DatabaseBuckets, Reach
 from fleetlens.sinks.keyed_table import KeyedTable
-from fleetlens.sources.schemas import INSTANCE_KEY, RUN_KEY, SNAPSHOT_KEY, STATISTIC_KEY
+from fleetlens.sources.schemas import INSTANCE_KEY, SNAPSHOT_KEY, STATISTIC_KEY
 
 STREAMED_GROUPS = ("time_model", "sysstat")
 
 _SNAPSHOT_FIELDS = "dbid bigint, instance_number int, snap_id bigint"
 
 
+class WaitingPairs:
+    """The pairs that still lack a value or a snapshot, keyed by their later snapshot and the ``series`` columns."""
+
+    def __init__(self, spark: SparkSession, folder: str, series: Sequence[str], values: Sequence[str]) -> None:
+        self.buckets = DatabaseBuckets.of_folder(spark, folder)
+        self._key, self._values = [*SNAPSHOT_KEY, *series], values
+        fields = [_SNAPSHOT_FIELDS, *[f"{name} string" for name in series]]
+        for side in ("earlier", "later"):
+            fields += [f"{side}_{name} bigint, {side}_has_{name} boolean" for name in values]
+        self.table = KeyedTable(spark, f"{folder}/waiting", ", ".join(fields), self._key, buckets=self.buckets)
+
+    @contextmanager
+    def completed_by(self, arrivals: DataFrame, snapshots: DataFrame) -> Iterator[tuple[DataFrame, Reach]]:
+        """Yield the pairs that ``arrivals`` complete, with their times and ``<value>_rise``, and the batch's reach.
+
+        An arrival has ``<value>`` and ``has_<value>`` columns; one with neither announces a snapshot. The table
+        changes only after the block, so a batch that fails there finds the same pairs when it is repeated.
+        """
+        flags = [name for name in self.table.columns if "_has_" in name]
+        with cached(self._halves(arrivals)) as arrived:
+            reach = self.buckets.reach(arrived, snapshots_around=1)
+            halves = arrived.where(" OR ".join(flags)).withColumn("was_waiting", F.lit(False))
+            if not self.table.is_new():
+                waiting = self.table.read(arrived.select(*SNAPSHOT_KEY).distinct(), reach)
+                halves = self._merged(halves.unionByName(waiting.withColumn("was_waiting", F.lit(True))))
+
+            times = time_axis(snapshots).where(reach.bounds).distinct()
+            times = with_predecessor(times, INSTANCE_KEY, "snap_id", ["startup_time", "end_time"])
+            is_complete = F.expr(f"({' AND '.join(flags)} AND startup_time IS NOT NULL) IS TRUE")
+            with cached(lookup(halves, times, SNAPSHOT_KEY, "left").withColumn("is_complete", is_complete)) as pairs:
+                rises = {f"{name}_rise": F.expr(f"later_{name} - earlier_{name}") for name in self._values}
+                yield pairs.where("is_complete AND startup_time = prev_startup_time").withColumns(rises), reach
+                self.table.upsert(pairs.where("was_waiting OR NOT is_complete"), delete_when=F.col("is_complete"))
+
+    def _halves(self, arrivals: DataFrame) -> DataFrame:
+        sides = [
+            f"IF(step = {step}, {name}, NULL) AS {side}_{name}"
+            for step, side in enumerate(("later", "earlier"))
+            for value in self._values
+            for name in (value, f"has_{value}")
+        ]
+        filed = arrivals.withColumn("step", F.expr("explode(array(0, 1))"))
+        return self._merged(filed.withColumn("snap_id", F.expr("snap_id + step")).selectExpr(*self._key, *sides))
+
+    def _merged(self, halves: DataFrame) -> DataFrame:
+        """Put the halves of each pair together. Copies of a half change nothing."""
+        merged = [F.expr(f"max({name}) AS {name}") for name in halves.columns if name not in self._key]
+        return halves.groupBy(self._key).agg(*merged)
+
+
 class CounterDeltas:
-    """Appends the rise of each counter once, as soon as both of its values have arrived."""
+    """Appends the rise of each counter once, as soon as both of its values and snapshots have arrived."""
 
-    _KEY = (*SNAPSHOT_KEY, *STATISTIC_KEY)
-    _KEY_AND_TIME = f"{_SNAPSHOT_FIELDS}, stat_group string, stat_name string, end_time timestamp_ntz"
-    _DELTA_SCHEMA = f"{_KEY_AND_TIME}, stat_delta bigint, secs double, end_day date"
-    _HALF_SCHEMA = f"""{_KEY_AND_TIME}, secs double, end_day date,
-        has_earlier boolean, has_later boolean, earlier_stat_value bigint, later_stat_value bigint"""
+    _SCHEMA = f"""{_SNAPSHOT_FIELDS}, stat_group string, stat_name string,
+        end_time timestamp_ntz, stat_delta bigint, secs double"""
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: timedelta) -> None:
         """Snapshots that end more than ``max_gap`` apart give no rise."""
-        self._spark = spark
         self._max_gap = max_gap
-        self._deltas, self._waiting = (
-            DayTable(self._spark, f"{folder}/{name}", schema, "end_day", self._KEY, monthly_folders=True)
-            for name, schema in (("table", self._DELTA_SCHEMA), ("waiting", self._HALF_SCHEMA))
-        )
+        self.waiting = WaitingPairs(spark, folder, STATISTIC_KEY, ["stat_value"])
+        key = [*SNAPSHOT_KEY, *STATISTIC_KEY]
+        self._deltas = AppendTable(spark, f"{folder}/table", self._SCHEMA, key, buckets=self.waiting.buckets)
 
     @staticmethod
-    def prepare(counters: DataFrame) -> DataFrame:
-        """The values of the streamed statistics."""
+    def prepare(counters: DataFrame, snapshots: DataFrame) -> DataFrame:
+        """The values of the streamed statistics, and the keys of the snapshots."""
         streamed = counters.where(F.col("stat_group").isin(*STREAMED_GROUPS))
-        return streamed.select(*SNAPSHOT_KEY, *STATISTIC_KEY, "stat_value")
-
-    def apply(self, values: DataFrame, snapshots: DataFrame) -> None:
-        """Take in a prepared batch. ``snapshots`` must already hold both snapshots of its pairs."""
-        pairs = (
-            _later_snapshots(snapshots, values)
-            .where(micros_between("prev_end_time", "end_time").between(0, micros_in(self._max_gap)))
-            .withColumns({"secs": seconds_between("begin_time", "end_time"), "end_day": F.to_date("end_time")})
-            .select(*SNAPSHOT_KEY, "end_time", "secs", "end_day")
-        )
-        is_whole = "has_earlier AND has_later"
-        with cached(lookup(_halves(values, STATISTIC_KEY, ["stat_value"]), pairs, SNAPSHOT_KEY)) as arrived:
-            days = self._deltas.days_in(arrived)
-            if not days:
-                return
-            unmatched = arrived.where(f"NOT ({is_whole})")
-            partners = lookup(self._waiting.read(days), unmatched.select(*self._KEY), self._KEY, "left_semi")
-            completed = _merge_halves(unmatched.unionByName(partners), self._KEY)
-            whole = arrived.unionByName(completed).where(is_whole)
-            deltas = whole.withColumn("stat_delta", F.expr("later_stat_value - earlier_stat_value"))
-            run_together(
-                self._spark, lambda: self._deltas.append_new(deltas, days), lambda: self._waiting.append(unmatched)
-            )
+        values = streamed.selectExpr(*SNAPSHOT_KEY, *STATISTIC_KEY, "stat_value", "true AS has_stat_value")
+        return _with_announcements(values, snapshots)
+
+    def apply(self, arrivals: DataFrame, snapshots: DataFrame) -> None:
+        """Take in a prepared batch, given the table of all ``snapshots`` so far."""
+        with self.waiting.completed_by(arrivals, snapshots) as (pairs, reach):
+            close = pairs.where(micros_between("prev_end_time", "end_time").between(0, micros_in(self._max_gap)))
+            figures = {"stat_delta": F.col("stat_value_rise"), "secs": seconds_between("begin_time", "end_time")}
+            self._deltas.append_new(close.withColumns(figures), reach)
 
     def read(self) -> DataFrame:
         """All rises so far."""
-        return self._deltas.read().drop("end_day")
+        return self._deltas.read()
 
 
 class VcpuDailyPeaks:
-    """Keeps each instance's daily mean and peak vCPU current, recomputing the days that a batch touches."""
+    """Keeps each instance's daily mean and peak vCPU current, recomputing the days that get a new reading."""
 
     _KEY = (*INSTANCE_KEY, "usage_day")
     _PEAK_SCHEMA = """
         dbid bigint, instance_number int, usage_day date, reading_count bigint, mean_vcpu double, peak_vcpu double"""
-    _HALF_SCHEMA = f"""{_SNAPSHOT_FIELDS}, usage_day date, begin_time timestamp_ntz, length_micros bigint,
-        earlier_foreground bigint, later_foreground bigint, earlier_background bigint, later_background bigint"""
+    _READING_SCHEMA = f"{_SNAPSHOT_FIELDS}, usage_day date, begin_time timestamp_ntz, vcpu double"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._halves = DayTable(self._spark, f"{folder}/halves", self._HALF_SCHEMA, "usage_day", monthly_folders=True)
-        self._peaks = KeyedTable(self._spark, f"{folder}/table", self._PEAK_SCHEMA, self._KEY)
+        self.waiting = WaitingPairs(spark, folder, [], list(CPU_STATISTICS))
+        self._readings = DayTable(
+            spark, f"{folder}/readings", self._READING_SCHEMA, "usage_day", SNAPSHOT_KEY, monthly_folders=True
+        )
+        self._peaks = KeyedTable(spark, f"{folder}/table", self._PEAK_SCHEMA, self._KEY)
 
     @staticmethod
-    def prepare(counters: DataFrame) -> DataFrame:
-        """The values of the two CPU statistics."""
-        return spread_statistics(counters, CPU_STATISTICS)
-
-    def apply(self, values: DataFrame, snapshots: DataFrame) -> None:
-        """Take in a prepared batch. ``snapshots`` must already hold both snapshots of its pairs."""
-        pairs = with_length(_later_snapshots(snapshots, values)).withColumn("usage_day", F.to_date("begin_time"))
-        halves = _halves(values, [], list(CPU_STATISTICS))
-        with cached(lookup(halves, pairs, SNAPSHOT_KEY).select(self._halves.schema.names)) as arrived:
-            days = self._halves.days_in(arrived)
-            if not days:
-                return
-            stored = lookup(self._halves.read(days), arrived.select(*self._KEY).distinct(), self._KEY, "left_semi")
-            rises = _merge_halves(arrived.unionByName(stored), SNAPSHOT_KEY).withColumns(
-                {f"{name}_rise": F.expr(f"later_{name} - earlier_{name}") for name in CPU_STATISTICS}
-            )
+    def prepare(counters: DataFrame, snapshots: DataFrame) -> DataFrame:
+        """The values of the two CPU statistics, and the keys of the snapshots."""
+        return _with_announcements(spread_statistics(counters, CPU_STATISTICS), snapshots)
+
+    def apply(self, arrivals: DataFrame, snapshots: DataFrame) -> None:
+        """Take in a prepared batch, given the table of all ``snapshots`` so far."""
+        with self.waiting.completed_by(arrivals, snapshots) as (pairs, reach):
+            dated = as_readings(with_length(pairs)).withColumn("usage_day", F.to_date("begin_time"))
+            arrived = dated.select(self._readings.schema.names)
+            stored = self._readings.read(self._readings.stored_days_in(arrived)).where(reach.bounds)
+            stored = lookup(stored, arrived.select(*self._KEY).distinct(), self._KEY, "left_semi")
+            new = lookup(arrived, stored, SNAPSHOT_KEY, "left_anti")
             run_together(
                 self._spark,
-                lambda: self._halves.append(arrived),
-                lambda: self._peaks.upsert(daily_peaks(as_readings(rises))),
+                lambda: self._readings.append(new),
+                lambda: self._peaks.upsert(daily_peaks(new.union(stored))),
             )
 
     def read(self) -> DataFrame:
@@ -122,28 +153,5 @@ class VcpuDailyPeaks:
         return self._peaks.read()
 
 
-def _later_snapshots(snapshots: DataFrame, values: DataFrame) -> DataFrame:
-    """The snapshots around ``values`` that directly follow another in their run, with its ``prev_end_time``."""
-    touched = values.select(*SNAPSHOT_KEY).distinct()
-    around = touched.withColumn("snap_id", F.expr("explode(sequence(snap_id - 1, snap_id + 1))"))
-    nearby = lookup(time_axis(snapshots), around, SNAPSHOT_KEY, "left_semi")
-    return with_predecessor(nearby.distinct(), RUN_KEY, "snap_id", ["end_time"])
-
-
-def _halves(values: DataFrame, series: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per pair that the values belong to, keyed by the pair's later snapshot."""
-    return (
-        values.withColumn("step", F.expr("explode(array(0, 1))"))
-        .groupBy(*INSTANCE_KEY, F.expr("snap_id + step AS snap_id"), *series)
-        .agg(
-            F.expr("bool_or(step = 1) AS has_earlier"),
-            F.expr("bool_or(step = 0) AS has_later"),
-            *[F.expr(f"max(IF(step = 1, {name}, NULL)) AS earlier_{name}") for name in columns],
-            *[F.expr(f"max(IF(step = 0, {name}, NULL)) AS later_{name}") for name in columns],
-        )
-    )
-
-
-def _merge_halves(halves: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Put the halves of each pair together. Copies of a half change nothing."""
-    return halves.groupBy(*key).agg(*[F.expr(f"max({name}) AS {name}") for name in halves.columns if name not in key])
+def _with_announcements(values: DataFrame, snapshots: DataFrame) -> DataFrame:
+    return values.unionByName(snapshots.select(*SNAPSHOT_KEY), allowMissingColumns=True)

@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.actions import cached
+from fleetlens.functions.times import at, truncate_time
 from fleetlens.operators import host_metrics
+from fleetlens.primitives.joins import lookup
 from fleetlens.sinks.append_tables import DayTable
 from fleetlens.stores.host_samples import sample_table
 
+_KEY = ["host_name", "bucket_start"]
+
 
 class HostMetricBuckets:
-    """Keeps the distinct samples by day, and rebuilds the buckets of each day that a batch touches.
+    """Keeps the distinct samples by day, and appends a revision of each bucket that a batch adds to.
 
+    A bucket only gains samples, so its current revision is the one that counts the most, and nothing is rewritten.
     The history lies in tables rather than in streaming state, so executors hold nothing between batches.
     """
 
@@ -26,7 +31,7 @@ class HostMetricBuckets:
             raise ValueError(f"the bucket width must divide a day, got {width}")
         self._width = width
         self._samples = sample_table(spark, f"{folder}/samples")
-        self._buckets = DayTable(spark, f"{folder}/table", self._SCHEMA, day="bucket_day")
+        self._revisions = DayTable(spark, f"{folder}/table", self._SCHEMA, "bucket_day", [*_KEY, "sample_count"])
 
     @staticmethod
     def prepare(files: DataFrame) -> DataFrame:
@@ -35,14 +40,26 @@ class HostMetricBuckets:
 
     def apply(self, samples: DataFrame) -> None:
         """Take in a prepared batch."""
+        bucket_start = truncate_time("sample_time", self._width).alias("bucket_start")
         with cached(samples.distinct()) as arrived:
             days = self._samples.days_in(arrived)
             if not days:
                 return
-            self._samples.append_new(arrived, days)
-        buckets = host_metrics.bucket_means(self._samples.read(days), self._width)
-        self._buckets.replace_days(buckets.withColumn("bucket_day", F.to_date("bucket_start")))
+            touched = arrived.select("host_name", bucket_start).distinct()
+            # Each batch appends files of its own, so these bounds skip most of a day's files by their statistics.
+            *hosts, first, last = touched.select([bound(name) for name in _KEY for bound in (F.min, F.max)]).first()
+
+            def nearby(table: DayTable, time: str) -> DataFrame:
+                is_near = F.col("host_name").between(*hosts) & (F.col(time) >= at(first))
+                return table.read(days).where(is_near & (F.col(time) < at(last) + self._width))
+
+            self._samples.append_absent(arrived, nearby(self._samples, "sample_time"))
+            members = lookup(nearby(self._samples, "sample_time").select("*", bucket_start), touched, _KEY, "left_semi")
+            revised = host_metrics.bucket_means(members.drop("bucket_start"), self._width)
+            revised = revised.withColumn("bucket_day", F.to_date("bucket_start"))
+            self._revisions.append_absent(revised, nearby(self._revisions, "bucket_start"))
 
     def read(self) -> DataFrame:
         """The current buckets."""
-        return self._buckets.read().drop("bucket_day")
+        latest = [F.max_by(name, "sample_count").alias(name) for name in ("sample_count", *host_metrics.METRICS)]
+        return self._revisions.read().groupBy(_KEY).agg(*latest)

@@ -38,7 +38,9 @@ _SKIPPED_HOUR = datetime(2023, 3, 12, 2)
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """All tables, as lists of rows."""
     dice = _Dice(seed)
-    return _workload(dice) | _administration(dice) | _stays(dice) | {"host_files": _host_files(dice)}
+    tables = _workload(dice) | _administration(dice) | _stays(dice) | {"host_files": _host_files(dice)}
+    tables["host_files"] += _connection_logs(dice)
+    return tables | {"backup_piece_logs": _piece_logs(dice)}
 
 
 class _Dice(Random):
@@ -241,6 +243,40 @@ def _backup_file(dice: _Dice) -> dict:
     }
 
 
+def _piece_logs(dice: _Dice) -> list[dict]:
+    rows = []
+    for record_id, thread in dice.sample([(record_id, thread) for record_id in range(910) for thread in (1, 2)], 700):
+        first = dice.randrange(34)
+        last = first + dice.pick(0, 0, 1, 2, 5, -1)
+        opened, closed = (AS_OF - timedelta(days=33 - number + dice.pick(0, 0, 0, 3)) for number in (first, last + 1))
+        logs = {"first_sequence": first + BLOCK_SIZE - 20, "last_sequence": last + BLOCK_SIZE - 20}
+        logs |= {"first_time": opened, "next_time": closed, "resetlogs_time": dice.pick(AS_OF, AS_OF, _SKIPPED_HOUR)}
+        values = {name: dice.or_null(value, 0.03) for name, value in logs.items()}
+        rows.append({"record_id": record_id, "log_thread": thread} | values)
+    return dice.with_copies(rows)
+
+
+def _connection_logs(dice: _Dice) -> list[dict]:
+    def line() -> str:
+        fields = [
+            dice.pick("02-JAN-2024 13:05:09", "12-MAR-2023 02:30:00", "29-FEB-2024 23:59:59"),
+            f"(SERVICE={dice.pick('s', 'S', ' s', 'a * b', '$1')})",
+            "(ADDRESS=" + dice.pick("10.0.0.1", "é😀", "a\rb") + ")",
+            "establish",
+            dice.pick("0", "000", "12514", "9" * 9),
+        ]
+        odd_times = ["02-Jan-2024 13:05:09", "30-FEB-2024 01:00:00", "02-JAN-2024 24:00:00", "02-XYZ-2024 01:00:00"]
+        faults = [odd_times, ["(SERVICE=)", "(SERVICE=a(b)"], ["(ADDRESS=a)b)"], ["status"], ["", "-1", "9" * 10, "0 "]]
+        if dice.chance(0.4):
+            place = dice.randrange(5)
+            fields[place] = dice.choice(faults[place])
+        return " * ".join(fields)
+
+    names = [f"/{folder}/clients/listener_{day}.log" for folder in range(3) for day in (20231230, 20240102, 20240230)]
+    file = {"host_name": "h1", "mtime": AS_OF, "size_bytes": 1}
+    return [file | {"file_path": name, "file_text": dice.text([line() for _ in range(40)])} for name in names]
+
+
 def _host_files(dice: _Dice) -> list[dict]:
     def capture_line() -> str:
         snap_id = dice.pick("12", "12", " 012 ", "", "-1", "9" * 19)

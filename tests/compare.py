@@ -17,8 +17,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            files = path / "**/*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files), hive_partitioning=False).create_view(name)
     return connection
 
 

@@ -2,6 +2,8 @@
 
 import csv
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetlens.sources.schemas import SCHEMAS
+from fleetlens.sources.schemas import BUCKET, SCHEMAS
 
 START = datetime(2024, 1, 30, 1)
 
@@ -30,6 +32,22 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 
 
+@contextmanager
+def only_bucket_of(dbid: int, folder: str) -> Iterator[None]:
+    """Fail if the block reads or writes a bucket of the stored tables other than that of one database."""
+    files = list(Path(folder).rglob(f"{BUCKET}=*/*.parquet"))
+    (own,) = {file.parent.name for file in files if dbid in pq.ParquetFile(file).read()["dbid"].to_pylist()}
+    others = {file: file.read_bytes() for file in files if file.parent.name != own}
+    assert others
+    # These files are deliberately made unreadable for the length of the block.
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    assert {file for file in Path(folder).rglob(f"{BUCKET}=*/*.parquet") if file.parent.name != own} == set(others)
+    for file, content in others.items():
+        file.write_bytes(content)
+
+
 def written_lines(folder: str) -> list[str]:
     """The lines of a folder's part files, in file name order."""
     text = "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))

@@ -28,6 +28,13 @@ def test_purging_audit_trails_requires_the_days(capsys):
     assert "--days" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(("job", "option"), [("snapshot_retention", "--as-of"), ("stay_history_merge", "--new-since")])
+def test_times_have_no_default(capsys, job, option):
+    with pytest.raises(SystemExit, match="2"):
+        main([job, "data"])
+    assert option in capsys.readouterr().err.splitlines()[-1]
+
+
 def test_a_report_with_its_own_rules_is_shown_and_saved(spark, data_folder, tmp_path, out, capsys):
     rules = tmp_path / "rules.csv"
     rules.write_text("rule_id,folder,pattern,days,action\n5,tmp,*.bin,3,delete\n")

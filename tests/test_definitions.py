@@ -7,27 +7,13 @@ import pytest
 from fleetlens.plans.definitions import defined_jobs, definition
 from fleetlens.plans.registry import JOBS
 from fleetlens.sources.schemas import SCHEMAS
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.plans import plan_of
 
 # Joins without an equality, row-at-a-time Python, and windows whose first key is already a sort order.
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\([^,]* (ASC|DESC)")
 
 
-@pytest.fixture
-def written_plans(spark, monkeypatch) -> list[str]:
-    """Collects the plan of every frame that is written during the test."""
-    frame_class, plans = type(spark.range(0)), []
-    writer_of = frame_class.write.fget
-
-    def recording_writer(rows):
-        plans.append(plan_of(rows))
-        return writer_of(rows)
-
-    monkeypatch.setattr(frame_class, "write", property(recording_writer))
-    return plans
-
-
 @pytest.mark.parametrize("name", defined_jobs())
 def test_job_matches_its_definition_on_a_realistic_fleet(spark, sample_dir, written_plans, name):
     result = JOBS[name](spark, sample_dir)
@@ -48,19 +34,36 @@ def test_job_matches_its_definition_on_an_awkward_fleet(spark, awkward_dir, sett
     [
         "host_migration_groups",
         "inventory_export",
+        "listener_client_inventory",
         "listener_log_archive",
         "redo_table_upsert",
         "repository_load",
+        "snapshot_retention",
+        "stay_history_merge",
         "stream_counter_deltas",
         "stream_host_metrics",
         "stream_vcpu_daily_peaks",
         "vcpu_next_day_forecast",
         "vcpu_smooth_curve",
+        "vcpu_table_upsert",
+        "workload_window_report",
     ],
 )
 def test_jobs_with_several_steps_accept_empty_tables(spark, data_folder, name):
     assert JOBS[name](spark, data_folder(**{table: [] for table in SCHEMAS})).isEmpty()
 
 
+@pytest.mark.parametrize("name", ["memory_parameters", "counter_deltas", "sql_plan_stats", "backup_summary"])
+def test_a_choice_of_databases_reaches_every_scan(spark, sample_dir, settings, name):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    whole_fleet = JOBS[name](spark, sample_dir).collect()
+    dbids = sorted({row.dbid for row in whole_fleet})[:2]
+    chosen = JOBS[name](spark, sample_dir, dbids=dbids)
+    scans = [line for line in plan_of(chosen).splitlines() if "FileScan" in line]
+    assert scans and all("In(dbid, " in scan.partition("PushedFilters")[2] for scan in scans)
+    assert_same_rows(chosen.collect(), [row for row in whole_fleet if row.dbid in dbids])
+    assert JOBS[name](spark, sample_dir, dbids=[]).isEmpty()
+
+
 def test_the_plan_check_notices_an_unpartitioned_window(spark):
     assert UNSCALABLE.search(plan_of(spark.range(3).selectExpr("row_number() OVER (ORDER BY id)")))

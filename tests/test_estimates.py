@@ -121,11 +121,11 @@ def test_the_forecast_learns_a_rhythm_from_the_past_alone(spark, data_folder):
     assert all(value == 0 for dbid in (3, 4) for value in predicted[dbid].values())
 
 
-def curves_of(spark, points: list[tuple], span: float = 0.75, count: int = 25) -> dict[int, list]:
+def curves_of(spark, points: list[tuple], span: float = 0.75, count: int = 25, clip=False) -> dict[int, list]:
     rows = [(dbid, START + timedelta(hours=hours), float(vcpu)) for dbid, hours, vcpu in points]
     timeline = spark.createDataFrame(rows, "dbid bigint, end_time timestamp_ntz, vcpu double")
     curves = defaultdict(list)
-    for row in sorted(smooth_curve(timeline, span, count).collect()):
+    for row in sorted(smooth_curve(timeline, span, count, clip).collect()):
         curves[row.dbid].append(((row.curve_time - START) / timedelta(hours=1), row.smooth_vcpu))
     return curves
 
@@ -133,7 +133,7 @@ def curves_of(spark, points: list[tuple], span: float = 0.75, count: int = 25) -
 def local_regression(x: np.ndarray, y: np.ndarray, at: float, span: float) -> float:
     distance = np.abs(x - at)
     weight = np.clip(1 - (distance / np.sort(distance)[int(span * len(x)) - 1]) ** 3, 0, None) ** 3
-    return np.clip(np.polyfit(x - at, y, 2, w=np.sqrt(weight))[-1], y.min(), y.max())
+    return np.polyfit(x - at, y, 2, w=np.sqrt(weight))[-1]
 
 
 @pytest.mark.parametrize(("step_hours", "span", "tolerance"), [(1, 0.75, 1e-6), (1, 0.2, 1e-6), (0.25, 0.75, 0.01)])
@@ -154,7 +154,8 @@ def test_the_smooth_curve_of_very_short_timelines(spark):
     assert np.allclose(curves[1], [(0, 2)])
     assert np.allclose(curves[2], [(0, 2)])
     assert np.allclose(curves[3], [(0, 1), (5, 2), (10, 3)])
-    assert all(1 <= value <= 9 for _, value in curves[4])
+    assert not all(1 <= value <= 9 for _, value in curves[4])
+    assert all(1 <= value <= 9 for _, value in curves_of(spark, far_apart, count=3, clip=True)[4])
 
 
 def test_every_timeline_gets_a_curve_within_its_range(spark, either_dir):
@@ -163,7 +164,7 @@ def test_every_timeline_gets_a_curve_within_its_range(spark, either_dir):
         FROM ({definition("cluster_vcpu_timeline")}) GROUP BY ALL"""
     ranges = {dbid: bounds for dbid, *bounds in connect(either_dir).execute(query).fetchall()}
     curves = defaultdict(list)
-    for row in sorted(capacity.vcpu_smooth_curve(spark, either_dir).collect()):
+    for row in sorted(capacity.vcpu_smooth_curve(spark, either_dir, clip=True).collect()):
         curves[row.dbid].append(row)
     assert curves.keys() == ranges.keys()
     for dbid, (first, last, low, high) in ranges.items():

@@ -82,6 +82,38 @@ def test_what_may_go_and_what_a_restore_needs(spark, data_folder, out):
     assert ids(backups.backup_restore_plan(spark, folder, as_of=AS_OF - timedelta(days=22))) == {2, 3}
 
 
+def test_a_restore_takes_whole_incremental_sessions_even_without_a_type(spark, data_folder):
+    pieces = [
+        piece(1, 10),
+        piece(2, 8, "I", incremental_level=1),
+        piece(3, 8, "I", incremental_level=1, session_recid=2, completion_time=None),
+        piece(4, 6, None, incremental_level=1),
+        piece(5, 5, None),
+    ]
+    plan = backups.backup_restore_plan(spark, data_folder(backup_files=pieces * 2))
+    assert sorted((row.record_id, row.piece_role) for row in plan.collect()) == [(1, "base"), (4, "incremental")]
+
+
+def test_recovery_stops_at_the_first_gap_of_any_thread(spark, data_folder):
+    def logs(record_id: int, thread: int, first: int, last: int, **changes) -> dict:
+        """Log number n opens n days after the first of January."""
+        times = {"first_time": datetime(2024, 1, 1 + first), "next_time": datetime(2024, 1, 2 + last)}
+        held = {"log_thread": thread, "first_sequence": first, "last_sequence": last, "resetlogs_time": AS_OF}
+        return {"record_id": record_id} | held | times | changes
+
+    backed_up = [piece(1, 30), piece(2, 24), piece(3, 20), piece(4, 20, completion_time=None)]
+    log_pieces = [piece(11, 1, "L"), piece(12, 1, None), piece(13, 1, "L"), piece(14, 1, "L", completion_time=None)]
+    ranges = [logs(11, 1, 0, 3), logs(12, 1, 4, 5), logs(13, 1, 7, 20), logs(14, 1, 6, 6), logs(11, 2, 0, 14)]
+    ranges.append(logs(12, 2, 15, 25, resetlogs_time=datetime(2020, 1, 1)))
+    catalog = [{"dbid": 1, "db_name": "DB", "resetlogs_time": AS_OF}]
+    folder = data_folder(backup_files=backed_up + log_pieces, backup_piece_logs=ranges * 2, db_catalog=catalog)
+    assert {row.session_recid: row[-3:] for row in backups.backup_recovery_reach(spark, folder).collect()} == {
+        1: (datetime(2024, 1, 7), 1, 6),
+        2: (None, None, None),
+        3: (datetime(2024, 1, 16), 2, 15),
+    }
+
+
 def test_archived_logs_of_an_earlier_history_do_not_count(spark, data_folder, out):
     logs = [archived_log(120), archived_log(125, "NO"), archived_log(900, resetlogs_time=datetime(2020, 1, 1))]
     folder = data_folder(backup_files=logs, db_catalog=[{"dbid": 1, "db_name": "DB", "resetlogs_time": AS_OF}])

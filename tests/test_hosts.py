@@ -1,12 +1,15 @@
 """Captures, spools, sampler files and logs. All file contents are made up for these tests."""
 
 import gzip
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from fleetlens.plans import hosts
+from fleetlens.sinks.keyed_table import KeyedTable
 from fleetlens.sources.files import read_metrics_csv
+from fleetlens.sources.tables import FleetTables
 from tests.compare import assert_same_rows
 from tests.data import host_file, write_tables, written_csv
 from tests.plans import plan_of
@@ -80,7 +83,7 @@ def test_archives_hold_every_line_in_order_even_when_split_over_tasks(spark, dat
 
     def parts(month: str) -> list[bytes]:
         archive = Path(out, "archives", "host_name=host1", f"log_month={month}")
-        return [part.read_bytes() for part in sorted(archive.glob("part-*.gz"))]
+        return [part.read_bytes() for part in sorted(archive.rglob("part-*.gz"))]
 
     assert len(parts("2024-01")) > 1
     expected = "".join(f"day {day}\n\nday {day}\nopen end\n" for day in sorted(texts))
@@ -97,6 +100,55 @@ def test_archives_outlive_their_daily_logs(spark, tmp_path, out):
     assert sorted(lines) == ["1001", "1002", "1130", "1201", "1231"]
 
 
+def archived_text(out: str) -> str:
+    return gzip.decompress(b"".join(part.read_bytes() for part in sorted(Path(out).rglob("part-*.gz")))).decode()
+
+
+def test_runs_that_each_see_one_log_build_the_month_in_date_order(spark, tmp_path, out):
+    for run_no, (day, text) in enumerate([(1, "a"), (3, "c"), (2, "b\n"), (2, "b\n"), (1, "a\ngrown"), (1, "a")]):
+        logs = [host_file(f"/listener_2024010{day}.log", text)]
+        folder = write_tables(tmp_path / str(run_no), host_files=logs)
+        manifest = hosts.listener_log_archive(spark, folder, output_dir=out)
+    assert archived_text(out) == "a\ngrown\nb\nc\n"
+    assert manifest.collect() == [("host1", "2024-01", 3, 4, 8, "a", "c")]
+
+
+def test_appended_lines_never_move_or_double_even_after_a_crash(spark, tmp_path, monkeypatch, out):
+    def deliver(name: str, texts: dict[int, str]):
+        logs = [host_file(f"/listener_2024010{day}.log", text) for day, text in texts.items()]
+        delivery = FleetTables(spark, write_tables(tmp_path / name, host_files=logs))["host_files"]
+        return hosts.append_listener_logs(spark, out, delivery=delivery)
+
+    def stop(*_):
+        raise InterruptedError
+
+    assert deliver("none", {}).isEmpty()
+    deliver("first", {2: "b\r\n\nb"})
+    first_parts = set(Path(out).rglob("*.gz"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "upsert", stop)
+        deliver("stopped", {3: "c"})
+    lines = deliver("second", {3: "c", 1: "late", 2: "changed since"}).select("line_no", "line", "delivery_no")
+    assert_same_rows(lines.collect(), [(1, "b", 1), (2, "", 1), (3, "b", 1), (4, "late", 2), (5, "c", 2)])
+    assert archived_text(out) == "b\n\nb\nlate\nc\n"
+    assert first_parts < set(Path(out).rglob("*.gz"))
+    removable = {row.file_path for row in spark.read.parquet(f"{out}/removable").collect()}
+    assert removable == {"/listener_20240101.log", "/listener_20240103.log"}
+
+
+def test_clients_are_counted_from_well_formed_lines_only(spark, data_folder, out):
+    def line(time: str, code: str = "0") -> str:
+        return f"{time} * (SERVICE=sales) * (ADDRESS=10.0.0.1) * establish * {code}"
+
+    lines = [line("02-JAN-2024 13:05:09")] * 2 + [line("31-DEC-2023 23:59:59", "12514"), ""]
+    lines += [line("02-Jan-2024 13:05:09"), line("30-FEB-2024 00:00:00"), line("02-JAN-2024 13:05:09", "0 ")]
+    folder = data_folder(host_files=[host_file("/listener_20240102.log", "\r\n".join(lines))])
+    seen = datetime(2023, 12, 31, 23, 59, 59), datetime(2024, 1, 2, 13, 5, 9)
+    inventory = hosts.listener_client_inventory(spark, folder, output_dir=out)
+    assert inventory.collect() == [("host1", "sales", "10.0.0.1", 3, 1, 2, *seen)]
+    assert sorted(row.line_no for row in spark.read.parquet(f"{out}/connections").collect()) == [1, 2, 3]
+
+
 @pytest.mark.parametrize("job", [hosts.nfs_io_summary, hosts.nfs_total_throughput, hosts.capture_error_scan])
 def test_work_within_a_file_needs_no_shuffle_and_splits_it_once(spark, sample_dir, job):
     plan = plan_of(job(spark, sample_dir))

@@ -6,11 +6,12 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from fleetlens.functions.numbers import MIB
-from fleetlens.operators.retention import FileRule
+from fleetlens.operators.retention import FileRule, without_expired_snapshots, without_snapshot_ranges
 from fleetlens.plans import retention
 from fleetlens.plans.defaults import AS_OF
+from fleetlens.sources.tables import FleetTables
 from tests.compare import assert_same_rows
-from tests.data import counter, host_file, read_rows, snapshot
+from tests.data import START, counter, host_file, read_rows, snapshot
 from tests.plans import plan_of
 
 
@@ -95,3 +96,20 @@ def test_log_backup_jobs_keep_ten_times_as_many_logs(spark, data_folder):
     ]
     kept = retention.backup_log_rotation(spark, data_folder(host_files=logs), keep=2).where("planned_action = 'keep'")
     assert {row.file_path for row in kept.collect()} == {log["file_path"] for log in logs[:2] + logs[25:45]}
+
+
+@pytest.mark.parametrize("most_ranges", [0, 100])
+def test_purges_shuffle_facts_only_when_the_ranges_are_too_many(spark, data_folder, settings, monkeypatch, most_ranges):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("fleetlens.operators.retention.MOST_RANGES_TO_BROADCAST", most_ranges)
+    folder = data_folder(
+        db_snapshots=[snapshot(i) for i in range(-3, 200) if i != 70],
+        counters=[counter(i, "sysstat", "a", 0) for i in range(-3, 200)],
+    )
+    tables = {name: FleetTables(spark, folder)[name] for name in ("db_snapshots", "counters")}
+    ranges = [(1, -(2**62), 69), (1, 71, 72), (1, 72, 149), (1, 199, 150), (1, None, 170)]
+    requests = spark.createDataFrame(ranges, "dbid bigint, low_snap bigint, high_snap bigint")
+    by_age = without_expired_snapshots(tables, START + timedelta(hours=150))
+    for survivors in (by_age["counters"], without_snapshot_ranges(tables, requests)["counters"]):
+        assert sorted(row.snap_id for row in survivors.collect()) == [70, *range(150, 200)]
+        assert ("hashpartitioning" in plan_of(survivors)) == (most_ranges == 0)

@@ -6,6 +6,7 @@ from decimal import Decimal
 from fleetlens.plans import stays
 from fleetlens.stores.stay_history import StayHistory
 from tests.compare import assert_same_rows
+from tests.data import write_tables
 
 STAY = {"source_stay_id": 1, "stay_id": 7, "id_source": "HM", "site_id": 3, "start_at": datetime(2024, 1, 1, 9)}
 
@@ -83,3 +84,22 @@ def test_a_merged_history_equals_a_rebuild_and_merging_again_changes_nothing(spa
     again = stays.stay_history_merge(spark, awkward_dir, load_time=datetime(2024, 2, 1), output_dir=out)
     assert {row.change_kind for row in again.collect()} == {"unchanged"}
     assert_same_rows(StayHistory(spark, out).table.read().collect(), rebuilt)
+
+
+def test_changes_of_any_date_and_origin_are_merged_by_a_later_run(spark, tmp_path, out):
+    override = {"tariff_code": "T", "start_at": datetime(2024, 1, 1), "end_at": datetime(2024, 1, 10)}
+    tariff = {"entry_id": 1, "entry_kind": "tariff", "site_id": 3, "entry_code": "T", "valid_from": STAY["start_at"]}
+    stay_rows = [STAY | {"source_stay_id": number, "stay_id": number} for number in range(5)]
+    stay_rows[2]["overrides"] = [override]
+    services = [service(10, 1, 10, 50, 45, source_stay_id=number) for number in range(5)]
+    first = write_tables(tmp_path / "first", stays=stay_rows, stay_services=services, price_catalog=[tariff])
+    stays.stay_history_merge(spark, first, output_dir=out)
+
+    # Stay 0 gets a back-dated service, 1 is closed, the tariff of 2 changes, 3 stays and 4 loses its service.
+    services = [*services[:4], service(20, 4, 6, 80, 80, source_stay_id=0)]
+    stay_rows[1]["end_at"] = datetime(2024, 1, 5)
+    catalog = [tariff | {"entry_id": 2}]
+    later = write_tables(tmp_path / "later", stays=stay_rows, stay_services=services, price_catalog=catalog)
+    report = stays.stay_history_merge(spark, later, output_dir=out).select("stay_id", "change_kind", "rows_after")
+    assert_same_rows(report.collect(), [(0, "updated", 3), (1, "updated", 1), (2, "updated", 1), (3, "unchanged", 1)])
+    assert_same_rows(StayHistory(spark, out).table.read().collect(), stays.stay_price_history(spark, later).collect())

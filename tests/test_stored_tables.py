@@ -1,6 +1,8 @@
 """Loads and upserts reach the same state however they are ordered, repeated or interrupted."""
 
 from datetime import date, timedelta
+from itertools import permutations
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -14,10 +16,10 @@ from fleetlens.sinks.append_tables import AppendTable, DayTable
 from fleetlens.sinks.keyed_table import KeyedTable
 from fleetlens.sources.schemas import KEYS
 from fleetlens.sources.tables import FleetTables
-from fleetlens.storage import materialize, shared_folder
+from fleetlens.storage import materialize, release, shared_folder
 from fleetlens.stores.result_tables import RedoTable, VcpuTable, arrival_batches
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.data import START, cpu_counters, host_file, read_rows, run, snapshot, write_tables
+from tests.data import START, cpu_counters, host_file, only_bucket_of, read_rows, run, snapshot, write_tables
 
 
 @pytest.fixture
@@ -70,6 +72,16 @@ def test_scratch_tables_go_to_the_shared_folder_which_a_cluster_must_name(spark)
         shared_folder(cluster)
 
 
+def test_only_scratch_tables_can_be_released(spark, sample_dir):
+    scratch = materialize(spark.range(3))
+    folder = Path(scratch.inputFiles()[0].removeprefix("file:")).parent
+    assert folder.exists()
+    release(scratch)
+    assert not folder.exists()
+    with pytest.raises(KeyError):
+        release(FleetTables(spark, sample_dir)["counters"])
+
+
 def test_a_stopped_partial_and_repeated_load_ends_like_a_single_one(spark, awkward_dir, tmp_path, monkeypatch, out):
     staged = {name: read_rows(awkward_dir, name) for name in KEYS}
     later_exports = [row for row in staged["db_snapshots"] if row["export_id"] % 2]
@@ -78,10 +90,10 @@ def test_a_stopped_partial_and_repeated_load_ends_like_a_single_one(spark, awkwa
 
     append_new = AppendTable.append_new
 
-    def fail_on_snapshots(table, rows, **options):
+    def fail_on_snapshots(table, *arguments):
         if table.path == f"{out}/db_snapshots.parquet":
             raise InterruptedError
-        append_new(table, rows, **options)
+        append_new(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(AppendTable, "append_new", fail_on_snapshots)
@@ -111,12 +123,41 @@ def test_batches_hold_every_row_once(spark, awkward_dir, count):
 
 def test_the_vcpu_table_does_not_depend_on_the_order_of_batches(spark, awkward_dir, out):
     tables, vcpu = FleetTables(spark, awkward_dir), VcpuTable(spark, out)
-    first, second, third = arrival_batches(tables["db_snapshots"], "received_at", 3)
+    first, second, third = arrival_batches(vcpu.prepare(tables["db_snapshots"], tables["counters"]), "received_at", 3)
     for batch in (third, first, third, second):
-        vcpu.apply(batch, tables["counters"], tables["db_instances"])
+        vcpu.apply(batch, tables["db_instances"])
     assert_matches_sql(vcpu.table.read(), awkward_dir, definition("vcpu_table_upsert"))
 
 
+def test_the_vcpu_table_takes_its_three_tables_in_any_order(spark, tmp_path, out):
+    deliveries = [{"db_snapshots": [], "db_instances": [], "counters": []} for _ in range(3)]
+    for dbid, order in enumerate(permutations(deliveries)):
+        order[0]["db_snapshots"] += [snapshot(i, dbid=dbid) for i in (1, 2)]
+        order[1]["db_instances"] += [run(dbid=dbid, host_name=f"host{dbid}")]
+        order[2]["counters"] += [row for i in (1, 2) for row in cpu_counters(i, 3600 * i, dbid=dbid)]
+    for number, delivery in enumerate(deliveries):
+        folder = write_tables(tmp_path / str(number), **delivery)
+        table = repository.vcpu_table_upsert(spark, folder, batches=1, output_dir=out)
+    assert_same_rows(table.select("host_name", "end_snap", "vcpu").collect(), [(f"host{i}", 2, 1.1) for i in range(6)])
+    assert VcpuTable(spark, out).rejected.read().isEmpty()
+
+
+@pytest.mark.parametrize("job", [repository.repository_load, repository.vcpu_table_upsert])
+def test_a_batch_of_one_database_touches_only_its_own_bucket(spark, tmp_path, out, job):
+    def deliver(name: str, dbids, snap_ids):
+        tables = {
+            "db_snapshots": [snapshot(i, dbid=dbid, export_id=dbid) for dbid in dbids for i in snap_ids],
+            "db_instances": [run(dbid=dbid, host_name=f"host{dbid}") for dbid in dbids],
+            "counters": [row for dbid in dbids for i in snap_ids for row in cpu_counters(i, 3600 * i, dbid=dbid)],
+        }
+        return job(spark, write_tables(tmp_path / name, io_counters=[], sql_stats=[], **tables), output_dir=out)
+
+    deliver("fleet", range(12), [1, 2])
+    with only_bucket_of(3, out):
+        rows = deliver("one", [3], [2, 3]).collect()
+    assert (3, 1, "loaded", 2, 4, 0, 0) in rows or ("host3", "SALES", 2, 3) in [row[:4] for row in rows if row.vcpu]
+
+
 def test_a_late_clone_withdraws_a_published_row(spark, data_folder, out):
     folder = data_folder(
         db_snapshots=[snapshot(i, dbid=dbid) for dbid, last in ((1, 3), (2, 2), (3, 2)) for i in range(1, last + 1)],
@@ -126,7 +167,7 @@ def test_a_late_clone_withdraws_a_published_row(spark, data_folder, out):
     tables, vcpu = FleetTables(spark, folder), VcpuTable(spark, out)
     published = []
     for batch in ("dbid = 1", "dbid > 1 AND snap_id = 2", "dbid > 1 AND snap_id = 1"):
-        vcpu.apply(tables["db_snapshots"].where(batch), tables["counters"], tables["db_instances"])
+        vcpu.apply(vcpu.prepare(tables["db_snapshots"].where(batch), tables["counters"]), tables["db_instances"])
         published.append({row.end_snap: row.vcpu for row in vcpu.table.read().collect()})
     assert published == [{2: 1.1, 3: 1.1}, {2: 1.1, 3: 1.1}, {3: 1.1}]
     assert {row.dbid: row.reject_reason for row in vcpu.rejected.read().collect()} == {

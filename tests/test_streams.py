@@ -15,7 +15,7 @@ from fleetlens.streaming.follow import follow
 from fleetlens.streaming.host_metrics import HostMetricBuckets
 from fleetlens.streaming.report_index import ReportIndex
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.data import host_file, read_rows
+from tests.data import cpu_counters, host_file, only_bucket_of, read_rows, snapshot
 
 
 @pytest.mark.parametrize(
@@ -49,18 +49,54 @@ def test_shuffled_arrivals_and_a_crash(spark, awkward_dir, data_folder, monkeypa
     assert_matches_sql(result, awkward_dir, definition(job.__name__))
 
 
-def test_a_late_sample_revises_its_bucket_and_no_other_day(spark, data_folder, out):
-    def sampler_file(name: str, *samples: tuple[str, int]) -> dict:
-        return host_file(f"/dstat_{name}.csv", "\n".join(time + f",{value}" * 10 for time, value in samples))
+@pytest.mark.parametrize("job", [streams.stream_counter_deltas, streams.stream_vcpu_daily_peaks])
+def test_a_feed_of_one_snapshot_per_run_loses_nothing(spark, data_folder, out, job):
+    # Database 1 delivers in step, 2 its counters a run early, and 3 its snapshots.
+    for step in range(4):
+        ids = {1: (step, step), 2: (step - 1, step), 3: (step, step - 1)}
+        snapshots = [snapshot(i, dbid=dbid) for dbid, (i, _) in ids.items() if 0 <= i < 3]
+        counters = [row for dbid, (_, i) in ids.items() if 0 <= i < 3 for row in cpu_counters(i, i * i, dbid=dbid)]
+        folder = data_folder(db_snapshots=snapshots, counters=counters)
+        assert_matches_sql(job(spark, folder, output_dir=out), folder, definition(job.__name__))
 
-    folder = data_folder(host_files=[sampler_file("a", ("2024-01-01 00:00:00", 1), ("2024-01-20 00:00:00", 5))])
+
+def test_a_snapshot_that_comes_alone_releases_its_values_and_retires_them(spark, data_folder, out):
+    folder = data_folder(db_snapshots=[snapshot(1)], counters=cpu_counters(1, 0) + cpu_counters(2, 1800))
+    assert streams.stream_vcpu_daily_peaks(spark, folder, output_dir=out).isEmpty()
+    data_folder(db_snapshots=[snapshot(2)])
+    assert [row.peak_vcpu for row in streams.stream_vcpu_daily_peaks(spark, folder, output_dir=out).collect()] == [0.5]
+    assert {row.snap_id for row in VcpuDailyPeaks(spark, out).waiting.table.read().collect()} == {1, 3}
+
+
+def test_counters_of_one_database_touch_only_its_own_bucket(spark, data_folder, out):
+    def deliver(dbids, snap_ids) -> str:
+        return data_folder(
+            db_snapshots=[snapshot(i, dbid=dbid) for dbid in dbids for i in snap_ids],
+            counters=[row for dbid in dbids for i in snap_ids for row in cpu_counters(i, i, dbid=dbid)],
+        )
+
+    streams.stream_counter_deltas(spark, deliver(range(12), [1, 2]), output_dir=out)
+    folder = deliver([3], [3])
+    with only_bucket_of(3, out):
+        deltas = streams.stream_counter_deltas(spark, folder, output_dir=out)
+    assert assert_matches_sql(deltas, folder, definition("stream_counter_deltas")) == 26
+
+
+def test_a_late_sample_revises_its_bucket_and_no_other(spark, data_folder, out):
+    def sampler_file(name: str, *samples: tuple[str, int], **changes) -> dict:
+        return host_file(f"/dstat_{name}.csv", "\n".join(time + f",{value}" * 10 for time, value in samples), **changes)
+
+    other_host = sampler_file("c", ("2024-01-01 00:00:00", 7), host_name="host2")
+    own_host = sampler_file("a", ("2024-01-01 00:00:00", 1), ("2024-01-20 00:00:00", 5))
+    folder = data_folder(host_files=[own_host, other_host])
     streams.stream_host_metrics(spark, folder, output_dir=out)
     other_day = Path(out, "table", "bucket_day=2024-01-20")
     files_before = set(other_day.iterdir())
 
     data_folder(host_files=[sampler_file("b", ("2024-01-01 00:04:59", 3), ("2024-01-01 00:00:00", 1))])
     buckets = streams.stream_host_metrics(spark, folder, output_dir=out)
-    assert_same_rows(buckets.select("sample_count", "cpu_usr").collect(), [(2, 2.0), (1, 5.0)])
+    assert_same_rows(buckets.select("sample_count", "cpu_usr").collect(), [(2, 2.0), (1, 5.0), (1, 7.0)])
+    assert spark.read.parquet(f"{out}/table").count() == 4
     assert set(other_day.iterdir()) == files_before
 
 
