@@ -109,6 +109,20 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replaced.select("doc_id", "text", F.size("entities").cast("long").alias("n_entities"), "entities")
 
 
+JOBS = (
+    url_verdicts,
+    page_texts,
+    predicted_languages,
+    quality_verdicts,
+    language_model_scores,
+    near_duplicate_classes,
+    benchmark_contamination,
+    pseudonymized_texts,
+    packed_pieces,
+    stored_token_ids,
+)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document is in one of several folds, by its id alone. One without an id is in all of them."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % of == fold, F.lit(True))

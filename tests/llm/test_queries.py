@@ -1,6 +1,7 @@
 """Every job and pipeline stage on the sample corpus, on odd rows and on empty tables. Personal data is made up."""
 
 import re
+import zlib
 from pathlib import Path
 
 import duckdb
@@ -10,22 +11,12 @@ import pytest
 
 import corpus_pipeline
 from fleetlens.llm import definitions, queries
+from fleetlens.llm.__main__ import main
 from fleetlens.storage import materialize
 from tests.compare import assert_same_rows
 from tests.llm.texts import ODD_TEXTS, prose
 from tests.plans import plan_of
 
-PAGE_JOBS = [queries.url_verdicts, queries.page_texts]
-DOCUMENT_JOBS = [
-    queries.language_model_scores,
-    queries.quality_verdicts,
-    queries.benchmark_contamination,
-    queries.near_duplicate_classes,
-    queries.packed_pieces,
-    queries.stored_token_ids,
-    queries.predicted_languages,
-    queries.pseudonymized_texts,
-]
 NATIVE_JOBS = [queries.url_verdicts, queries.quality_verdicts, queries.pseudonymized_texts]
 COLUMNS = {
     "documents": {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"},
@@ -58,7 +49,7 @@ def odd_dir(tmp_path_factory) -> str:
     )
 
 
-@pytest.mark.parametrize("job", PAGE_JOBS + DOCUMENT_JOBS)
+@pytest.mark.parametrize("job", queries.JOBS)
 def test_every_odd_row_gets_a_result_by_a_plan_that_can_scale(spark, odd_dir, written_plans, job):
     result = job(spark, odd_dir)
     ids = [row[0] for row in result.collect() if row.asDict().get("piece", 0) == 0]
@@ -69,11 +60,17 @@ def test_every_odd_row_gets_a_result_by_a_plan_that_can_scale(spark, odd_dir, wr
     assert not any(re.search(forbidden, plan) for plan in [plan_of(result), *written_plans])
 
 
-@pytest.mark.parametrize("job", [*PAGE_JOBS, *DOCUMENT_JOBS, corpus_pipeline.run])
+@pytest.mark.parametrize("job", [*queries.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
 
 
+def test_the_command_line_writes_a_store_beside_its_listing(spark, tmp_path, out):
+    main(["stored_token_ids", write_corpus(tmp_path, documents=[(5, None)]), out])
+    assert spark.read.parquet(f"{out}/table").collect() == [(5, 0, 1, zlib.crc32(bytes([2, 0, 0, 0])))]
+    assert spark.read.orc(f"{out}/tokens").first().ids == [2]
+
+
 def test_without_training_documents_everything_is_unknown(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=[(None, "Some words", "en")])
     assert queries.language_model_scores(spark, folder).first()[1:6] == (True, 3, 0, 0, 0.0)
