@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 from fleetlens.llm.chunks import Columns, map_chunks, map_partitions
 from fleetlens.llm.expressions import text_or_empty
 from fleetlens.llm.tokenization import Encoding
-from fleetlens.storage import materialize
 
 SEQUENCE_LENGTH = 2048
 _ID_BYTES = 4
@@ -43,21 +42,22 @@ def cut_pieces(documents: DataFrame, encoding: Encoding, capacity: int = SEQUENC
     )
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, *, open_bins: int = 8192, shard_pieces: int = 16384
-) -> DataFrame:
+def shards_for(documents: DataFrame, documents_per_shard: int = 16384) -> int:
+    """How many packers to use. A document has at most one piece that does not fill a sequence of its own."""
+    return documents.count() // documents_per_shard + 1
+
+
+def pack_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_LENGTH, open_bins: int = 8192) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (gapless from 0) to pieces with ``doc_id``, ``piece`` and ``length``.
 
     Other columns travel along, so drop ``ids`` first if only the plan is wanted; columns named like the two
-    results are replaced. A shard has about ``shard_pieces`` pieces. Ties in length go by ``doc_id`` and
-    ``piece``, so the result does not depend on the input's order or partitions. Repeated rows are each packed,
-    and no pieces give no rows.
+    results are replaced. Ties in length go by ``doc_id`` and ``piece``, so the result does not depend on the
+    input's order or partitions. Repeated rows are each packed, and no pieces give no rows.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"))
-    shards = stored.count() // shard_pieces + 1
     # Until the packer has placed it, a piece holds the first sequence id of its shard.
     ordered = (
-        stored.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)) * _IDS_PER_SHARD)
+        pieces.drop("sequence_id", "offset")
+        .withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)) * _IDS_PER_SHARD)
         .repartitionById(shards, F.expr(f"int(sequence_id div {_IDS_PER_SHARD})"))
         .sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
     )

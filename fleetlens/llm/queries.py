@@ -14,7 +14,7 @@ from fleetlens.llm.html_extraction import extract_main_text
 from fleetlens.llm.language_id import fit_language_models, identify_languages
 from fleetlens.llm.lm_scoring import score_documents
 from fleetlens.llm.near_duplicates import find_near_duplicates
-from fleetlens.llm.packing import cut_pieces, pack_pieces
+from fleetlens.llm.packing import cut_pieces, pack_pieces, shards_for
 from fleetlens.llm.quality import assess_quality
 from fleetlens.llm.surrogates import replace_personal_data
 from fleetlens.llm.token_store import read_token_store, with_binary_ids, write_token_store
@@ -30,6 +30,8 @@ URL_RULES = (
     UrlRule("allow", "org", "/fr/"),
 )
 TOKENIZER_NAME = "word_bpe_49k.json"
+PACKING_END_ID = 0
+STORE_END_ID = 2
 # Spark hides settings with "secret" in their name from its logs.
 SURROGATE_KEY_SETTING = "spark.fleetlens.surrogates.secret"
 _PUBLIC_KEY = "fleetlens"
@@ -45,6 +47,16 @@ def surrogate_key(spark: SparkSession) -> str:
     return spark.conf.get(SURROGATE_KEY_SETTING, _PUBLIC_KEY)
 
 
+def standard_encoding(end_id: int, tokenizer_file: str | None = None) -> Encoding:
+    """The given tokenizer, or else the usual one in the folder that ``TOKENIZER_DIR`` names."""
+    return Encoding.load(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME), end_id)
+
+
+def with_checksum(rows: DataFrame) -> DataFrame:
+    """Add ``ids_crc32``, the checksum of the binary ``ids``."""
+    return rows.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page, by the URL rules or else by its host's trust and distrust."""
     return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
@@ -76,14 +88,10 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None) -> DataFrame:
-    """The place of each piece of each document in sequences of 2048 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_file)
-
-
-def packing_plan(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Pack ``documents``, each ended by id 0. A piece has the checksum of its ids in their place."""
-    pieces = cut_pieces(documents, _encoding(tokenizer_file, end_id=0))
-    return pack_pieces(_with_checksum(pieces))
+    """The place of each piece of each document, ended by id 0, in sequences of 2048 tokens."""
+    documents = read_table(spark, data_dir, "documents")
+    pieces = cut_pieces(documents, standard_encoding(PACKING_END_ID, tokenizer_file))
+    return pack_pieces(with_checksum(pieces).drop("ids"), shards_for(documents))
 
 
 def stored_token_ids(
@@ -91,8 +99,8 @@ def stored_token_ids(
 ) -> DataFrame:
     """Write the documents' ids, each ended by id 2, as an ORC store, and list what is read back from it."""
     folder = output_dir or fresh_folder(spark, "token-store")
-    write_token_store(read_table(spark, data_dir, "documents"), folder, _encoding(tokenizer_file, end_id=2))
-    return _with_checksum(with_binary_ids(read_token_store(spark, folder)))
+    write_token_store(read_table(spark, data_dir, "documents"), folder, standard_encoding(STORE_END_ID, tokenizer_file))
+    return with_checksum(with_binary_ids(read_token_store(spark, folder))).drop("ids")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,11 +134,3 @@ JOBS = (
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document is in one of several folds, by its id alone. One without an id is in all of them."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % of == fold, F.lit(True))
-
-
-def _encoding(tokenizer_file: str | None, end_id: int) -> Encoding:
-    return Encoding.load(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME), end_id)
-
-
-def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -37,7 +37,7 @@ def test_every_document_can_be_read_back_from_the_sequences(documents, tokenizer
     dice, capacity = Random(1), 64
     texts = [prose(seed, dice.randrange(50)) for seed in range(300)] + ODD_TEXTS + ["a " * 63, "a " * 64]
     pieces = cut_pieces(documents(texts), Encoding.load(tokenizer_file, 0), capacity)
-    packed = pack_pieces(pieces, capacity, shard_pieces=300)
+    packed = pack_pieces(pieces, 2, capacity)
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
 
     read_back = defaultdict(list)
@@ -57,5 +57,5 @@ def test_the_sample_corpus_needs_hardly_more_sequences_than_its_tokens_fill(spar
 
 def test_ties_are_packed_alike_in_any_input_order(spark):
     pieces = spark.range(500).selectExpr("id AS doc_id", "0 AS piece", "1 + id % 3 AS length", "'old' AS offset")
-    first, second = (pack_pieces(rows, 8, open_bins=3, shard_pieces=100) for rows in (pieces, pieces.repartition(3)))
+    first, second = (pack_pieces(rows, 5, capacity=8, open_bins=3) for rows in (pieces, pieces.repartition(3)))
     assert sorted(first.collect()) == sorted(second.collect())
