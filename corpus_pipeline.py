@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from fleetlens.llm.decontamination import drop_contaminated
 from fleetlens.llm.expressions import spare_name
 from fleetlens.llm.near_duplicates import drop_near_duplicates
+from fleetlens.llm.packing import cut_pieces, pack_pieces, shards_for
 from fleetlens.llm.quality import assess_quality
-from fleetlens.llm.queries import packing_plan, read_table, surrogate_key
+from fleetlens.llm.queries import PACKING_END_ID, read_table, standard_encoding, surrogate_key, with_checksum
 from fleetlens.llm.surrogates import replace_personal_data
 from fleetlens.storage import materialize, release
 
@@ -41,8 +42,8 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place each piece of each document in a sequence of 2048 tokens."""
-    return packing_plan(docs)
+    """Place each piece of each document, with its ``ids`` and their checksum, in a sequence of 2048 tokens."""
+    return pack_pieces(with_checksum(cut_pieces(docs, standard_encoding(PACKING_END_ID))), shards_for(docs))
 
 
 STAGES = [
