@@ -62,13 +62,13 @@ def replace_personal_data(
     personal = materialize(_cut_at_mentions(rows.where(is_personal), person))
     mentions = _mentions(personal, list(exchanged))
     surrogates = _assign_surrogates(mentions.select(*_ENTITY).distinct(), key, exchanged)
-    rewritten = personal.join(_replacements(lookup(mentions, surrogates, _ENTITY)), "row")
-    text = F.array_join(F.zip_with("gaps", "replacements", lambda gap, new: F.concat_ws("", gap, new)), "")
+    rewritten = personal.join(_replacements(lookup(mentions, surrogates, _ENTITY)), "row", "left")
+    replacements, no_spans = F.coalesce("replacements", F.array()), F.array().cast(_SPANS)
+    text = F.array_join(F.zip_with("gaps", replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
 
-    changed = rewritten.select(F.col("document").withField("text", text).withField(output, F.col("spans")).alias("row"))
-    no_spans = F.array().cast(_SPANS)
+    replaced = F.col("document").withField("text", text).withField(output, F.coalesce("spans", no_spans))
     unchanged = rows.where(~F.coalesce(is_personal, F.lit(False))).select(F.col("document").withField(output, no_spans))
-    return changed.union(unchanged).select("row.*")
+    return rewritten.select(replaced.alias("row")).union(unchanged).select("row.*")
 
 
 def _exchange_given_names(pools: NamePools, key: str) -> dict[str, str]:
@@ -85,7 +85,8 @@ def _exchange_given_names(pools: NamePools, key: str) -> dict[str, str]:
 def _person_pattern(given_names: Sequence[str]) -> str:
     given = "|".join(map(re.escape, sorted(given_names))) or "(?!)"
     initial, particle = r"(?:\p{Lu}\. )?", "(?:(?:van der|van|von|de la|de|di) )?"
-    return rf"(?=\p{{Lu}})(?:{TITLE} (?:{NAME_PART} )?|(?:(?:{given}) ){{1,3}}){initial}{particle}{NAME_PART}"
+    titled, named = f"(?:{TITLE} ){{1,3}}+(?:{NAME_PART} )?", f"(?:(?:{given}) ){{1,3}}"
+    return rf"(?=\p{{Lu}})(?:{titled}|{named}){initial}{particle}{NAME_PART}"
 
 
 def _cut_at_mentions(rows: DataFrame, person: str) -> DataFrame:
