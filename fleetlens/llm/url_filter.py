@@ -37,7 +37,7 @@ def filter_urls(
     *,
     max_distrust: float = 0.4,
     damping: float = 0.85,
-    tolerance: float = 0.01,
+    tolerance: float = 0.001,
 ) -> DataFrame:
     """Judge each row of ``pages`` (``page_id``, ``url``, ``html``).
 
@@ -60,15 +60,16 @@ def filter_urls(
     return judged.select("page_id", "host", "path", "rule", verdict, "trust", "distrust")
 
 
-def rank_hosts(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+def rank_hosts(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Spread ``seeds`` (``host``, ``trust``, ``distrust``) over distinct ``edges`` (``source``, ``target``).
 
     A host's score is its seed plus ``damping`` times what its neighbours pass on, each dividing its own score
     evenly: trust among the hosts that it links to, distrust among those that link to it. This is personalised
     PageRank in units of one seed, so a threshold means the same in a graph of any size.
 
-    Each step moves only what the step before added, and the last is the first that adds no more than
-    ``tolerance`` to any host. Hosts that nothing reaches have no row.
+    Each step moves only what the step before added. The last is the first that adds no more than ``tolerance``
+    of all seeded trust and distrust, so the number of steps has a bound that does not depend on the graph. Hosts
+    that nothing reaches have no row.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError(f"Need 0 <= damping < 1 and tolerance > 0, got {damping} and {tolerance}")
@@ -78,12 +79,14 @@ def rank_hosts(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tol
 
     first = seeds.selectExpr("host", "stack(2, true, double(trust), false, double(distrust)) AS (trusting, gain)")
     steps = [materialize(first.where("gain > 0"))]
-    while not steps[-1].where(F.col("gain") > tolerance).isEmpty():
+    totals = [F.expr("sum(IF(trusting, gain, 0)) AS trust"), F.expr("sum(IF(trusting, 0, gain)) AS distrust")]
+    seeded = added = steps[0].select(totals).fillna(0).first()
+    while any(new > tolerance * whole for new, whole in zip(added, seeded)):
         passed = lookup(arcs, steps[-1], ["host", "trusting"])
         received = passed.groupBy(F.col("receiver").alias("host"), "trusting")
         steps.append(materialize(received.agg(F.expr("sum(gain * share) AS gain"))))
+        added = steps[-1].select(totals).fillna(0).first()
 
-    totals = [F.expr("sum(IF(trusting, gain, 0)) AS trust"), F.expr("sum(IF(trusting, 0, gain)) AS distrust")]
     standing = materialize(reduce(DataFrame.union, steps).groupBy("host").agg(*totals))
     release(arcs, *steps)
     return standing
