@@ -16,8 +16,10 @@ from fleetlens.llm.arrays import Ragged
 from fleetlens.llm.words import split_words
 
 # A worker forgets the words it has encoded when they and their ids take more than this.
-_MEMO_BYTES = 48 * 2**20
-_TEXTS_PER_CALL = 2048
+_MEMO_BYTES = 80 * 2**20
+# A call costs the tokenizer more than a word does, so words go in together, each followed by a separator.
+_WORDS_PER_CALL = 64
+_SEPARATOR = "^"
 _SPACING_PROBE = " It's  a\tprobe,\r\n\n of 12 3 . . (white space) "
 
 
@@ -44,8 +46,8 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, by_word = (self._encode_each(pa.array(texts)) for texts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
-        self._drops_white_space = np.array_equal(whole.values, by_word.values)
+        self._drops_white_space = self._ids_of(_SPACING_PROBE) == [*chain(*map(self._ids_of, _SPACING_PROBE.split()))]
+        self._separator_ids = self._ids_of(_SEPARATOR)
         self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -67,7 +69,7 @@ class _Encoder:
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._words) + np.arange(len(new))
         new_words = words.take(new)
-        ids = self._encode_each(new_words)
+        ids = self._encode_words(new_words)
         self._words = pa.concat_arrays([self._words, new_words])
         self._ids = Ragged(
             np.concatenate([self._ids.values, ids.values]),
@@ -79,13 +81,29 @@ class _Encoder:
         self._words = pa.array([], pa.string())
         self._ids = self._encode_each(self._words)
 
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """The ids of each word. Words that share a call with one that has the separator's id are done singly."""
+        if len(self._separator_ids) != 1:
+            return self._encode_each(words)
+        spellings, (separator,) = words.to_numpy(zero_copy_only=False).tolist(), self._separator_ids
+        marked = [np.empty(0, np.int64)]
+        for first in range(0, len(spellings), _WORDS_PER_CALL):
+            some = spellings[first : first + _WORDS_PER_CALL]
+            ids = np.array(self._ids_of(f" {_SEPARATOR} ".join([*some, ""])))
+            ids[ids == separator] = -1
+            if np.count_nonzero(ids < 0) != len(some):
+                ids = np.array([number for word in some for number in (*self._ids_of(word), -1)])
+            marked.append(ids)
+        ids = np.concatenate(marked)
+        return Ragged(ids.astype("<u4"), np.append(0, np.flatnonzero(ids < 0))).where(ids >= 0)
+
     def _encode_each(self, texts: pa.Array) -> Ragged:
-        strings, ids = texts.to_numpy(zero_copy_only=False).tolist(), []
-        for first in range(0, len(strings), _TEXTS_PER_CALL):
-            part = strings[first : first + _TEXTS_PER_CALL]
-            ids += [encoded.ids for encoded in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        ids = [self._ids_of(text) for text in texts.to_pylist()]
         return Ragged.of_lengths(np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int64))
 
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
 
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> _Encoder:

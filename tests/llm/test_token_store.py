@@ -24,7 +24,7 @@ def encoding(tokenizer_file) -> Encoding:
 
 
 @hypothesis_settings(deadline=None)
-@given(st.lists(st.text() | st.text(" \t\n'sΣa\u0301\u00a0\x1c\x85.1"), max_size=4))
+@given(st.lists(st.text() | st.text(" \t\n'sΣa\u0301\u00a0\x1c\x85.1^"), max_size=4))
 def test_word_by_word_encoding_gives_the_ids_of_whole_texts(encoding, plain_ids, texts):
     encoded = encoding.encode(pa.array(texts, pa.string()))
     assert encoded.to_lists().to_pylist() == [[*plain_ids(text), 2] for text in texts]
