@@ -66,10 +66,19 @@ class Ragged:
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))
 
+    def take(self, rows: np.ndarray) -> Self:
+        starts = self.offsets.take(rows)
+        places = Ragged.of_ranges(starts, self.offsets[1:].take(rows) - starts)
+        return places.holding(self.values.take(places.values))
+
+    def followed_by(self, other: Self) -> Self:
+        offsets = np.concatenate([self.offsets, self.offsets[-1] + other.offsets[1:]])
+        return Ragged(np.concatenate([self.values, other.values]), offsets)
+
     def expand(self, table: Self) -> Self:
         """Replace each value by the values of that row of ``table``."""
-        places = Ragged.of_ranges(table.offsets[self.values], table.lengths[self.values])
-        return Ragged(table.values[places.values], places.offsets[self.offsets])
+        taken = table.take(self.values)
+        return Ragged(taken.values, taken.offsets[self.offsets])
 
     def ended_by(self, value: int) -> Self:
         """Append ``value`` to every row."""

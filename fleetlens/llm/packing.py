@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetlens.llm.arrays import Ragged
 from fleetlens.llm.chunks import Columns, map_chunks, map_partitions
 from fleetlens.llm.expressions import text_or_empty
 from fleetlens.llm.tokenization import Encoding
 
 SEQUENCE_LENGTH = 2048
-_ID_BYTES = 4
 _IDS_PER_SHARD = 2**32
 
 
@@ -29,17 +29,16 @@ def cut_pieces(documents: DataFrame, encoding: Encoding, capacity: int = SEQUENC
     (little-endian unsigned 32-bit integers). A null or empty text is the end id alone. Every row is encoded,
     even if its ``doc_id`` is null or repeated. Other columns are ignored.
     """
-    encoded = map_chunks(
-        documents.select("doc_id", text_or_empty()),
-        lambda chunk: [chunk["doc_id"], encoding.encode(chunk["text"]).to_binary()],
-        "doc_id long, ids binary",
-    )
-    starts = F.expr(f"sequence(0L, length(ids) div {_ID_BYTES} - 1, {capacity})")
-    return (
-        encoded.select("doc_id", "ids", F.posexplode(starts).alias("piece", "start"))
-        .withColumn("ids", F.expr(f"substring(ids, start * {_ID_BYTES} + 1, {capacity * _ID_BYTES})"))
-        .selectExpr("doc_id", "piece", "start", f"length(ids) div {_ID_BYTES} AS length", "ids")
-    )
+
+    def cut(chunk: pa.RecordBatch) -> Columns:
+        ids = encoding.encode(chunk["text"])
+        numbers = Ragged.of_ranges(np.zeros(len(ids), np.int64), (ids.lengths - 1) // capacity + 1)
+        starts = numbers.values * capacity
+        pieces = Ragged(ids.values, np.append(ids.offsets[numbers.owners] + starts, len(ids.values)))
+        return [chunk["doc_id"].take(numbers.owners), numbers.values, starts, pieces.lengths, pieces.to_binary()]
+
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return map_chunks(documents.select("doc_id", text_or_empty()), cut, schema)
 
 
 def shards_for(documents: DataFrame, documents_per_shard: int = 16384) -> int:
