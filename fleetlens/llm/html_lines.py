@@ -41,8 +41,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# Classes such as ``has-sidebar`` and ``tag-social`` describe the content; they do not name furniture.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+# Classes such as ``has-sidebar``, ``tag-social`` and ``post-header`` describe content; they do not name furniture.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:(?:has|with|no|tag|category)[-_]\S*|(?:article|entry|post)[-_]+header)")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{32,};?")
 
 

@@ -25,7 +25,7 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE.replace('<p>', '').replace('</p>', '<br><br>')}<td>{BLURB}</table>",
     "sections": f"<main><header><h1>Title</h1>By someone</header><section><p>{FIRST}</section><section><p>Short."
     f"</section><section><p>{SECOND}</section><section><p>End.</section></main>",
-    "headline in its own box": f'<div><div class="t"><h1>Title</h1></div><div>{ARTICLE[14:]}</div></div>',
+    "headline in its own box": f'<div><div class="post-header"><h1>Title</h1></div><div>{ARTICLE[14:]}</div></div>',
     "advert and form inside": ARTICLE.replace("<p>Short", f'<div class="ad">{BLURB}</div><form>{BLURB}</form><p>Short'),
     "link list inside": ARTICLE.replace("<p>Short", f"{MENU}<p>Short"),
     "form around the page": f'<form><div class="has-sidebar">{ARTICLE}</div><footer>{BLURB}</footer></form>',
