@@ -95,7 +95,7 @@ def score_documents(documents: DataFrame, held_out: Column, settings: ModelSetti
     )
     scored = _score(encoded, model).join(by_count, "row", "left").fillna(0, by_count.columns[1:])
     per_token = math.log10(vocabulary.n_tokens + vocabulary.n_distinct + 1)
-    return scored.select(
+    scores = scored.select(
         "doc_id",
         "held_out",
         "n_tokens",
@@ -103,7 +103,10 @@ def score_documents(documents: DataFrame, held_out: Column, settings: ModelSetti
         F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
         (F.expr("base + more_base") - F.col("n_tokens") * per_token).alias("base_score"),
         F.expr("modelled + rare + more_rare AS score"),
-    ).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+    )
+    scores = materialize(scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")))
+    release(counts, encoded)
+    return scores
 
 
 def _words_of(chunk: pa.RecordBatch) -> Words:
