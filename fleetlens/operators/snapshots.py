@@ -27,6 +27,16 @@ def recent(snapshots: DataFrame, as_of: datetime, days: float) -> DataFrame:
     return snapshots.where(F.col("begin_interval_time") > at(as_of - timedelta(days=days)))
 
 
+def id_spans(rows: DataFrame) -> DataFrame:
+    """For each instance of some rows, the snapshot ids just below (``low``) and just above (``high``) all of theirs."""
+    return rows.groupBy(*INSTANCE_KEY).agg(F.expr("min(snap_id) - 1 AS low"), F.expr("max(snap_id) + 1 AS high"))
+
+
+def within_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows whose snapshot id is within their instance's span, which narrows a long history to a batch."""
+    return lookup(rows, spans, INSTANCE_KEY, "left_semi", condition="snap_id >= low AND snap_id <= high")
+
+
 def time_axis(snapshots: DataFrame) -> DataFrame:
     """The key, ``startup_time``, ``begin_time`` and ``end_time`` of each row, copies included."""
     return snapshots.selectExpr(

@@ -36,7 +36,7 @@ def resolve_intervals(services: DataFrame, stays: DataFrame, price_catalog: Data
     )
     lodging = services.where(F.col("service_type") == LODGING_TYPE)
     clipped = (
-        lookup(lodging.distinct(), stay_periods.distinct(), ["source_stay_id"], "left")
+        lookup(lodging, stay_periods.distinct(), ["source_stay_id"], "left")
         .where("stay_class IS DISTINCT FROM 0")
         .withColumns(
             {

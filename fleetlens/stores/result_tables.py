@@ -16,7 +16,7 @@ from fleetlens.functions.times import epoch_micros, format_time, from_epoch_micr
 from fleetlens.operators.constraints import check_texts, check_unique
 from fleetlens.operators.counters import spread_statistics, with_rises
 from fleetlens.operators.cpu import CPU_STATISTICS, DB_TIME, HEADROOM
-from fleetlens.operators.snapshots import healthy, with_length, with_names
+from fleetlens.operators.snapshots import healthy, id_spans, with_length, with_names, within_spans
 from fleetlens.primitives.joins import lookup
 from fleetlens.sinks.append_tables import AppendTable
 from fleetlens.sinks.buckets import DatabaseBuckets
@@ -105,22 +105,25 @@ class VcpuTable:
 
     def _affected(self, new_samples: DataFrame, new_runs: DataFrame) -> DataFrame:
         """The named samples that are next to some news, or have the name and snapshot id of one that is."""
-        runs, names = self._runs.read().unionByName(new_runs), list(_NAME_LENGTHS)
-        changed = new_samples.select(*INSTANCE_KEY).union(new_runs.select(*INSTANCE_KEY)).distinct()
-        their_names = lookup(runs, changed, INSTANCE_KEY, "left_semi").select(names).distinct()
-        involved = changed.union(lookup(runs, their_names, names, "left_semi").select(*INSTANCE_KEY)).distinct()
-
-        stored = lookup(self._samples.read(self._buckets.reach(involved)), involved, INSTANCE_KEY, "left_semi")
-        first, last = new_samples.select(F.min("snap_id") - 1, F.max("snap_id") + 1).first()
-        if new_runs.isEmpty():
-            stored = stored.where(F.col("snap_id").between(first, last))
-        parts = stored.withColumn("is_new", F.lit(False)).union(new_samples.withColumn("is_new", F.lit(True)))
+        runs = self._runs.read().unionByName(new_runs)
+        newly_named = lookup(self._samples.read(self._buckets.reach(new_runs)), new_runs, RUN_KEY, "left_semi")
+        news = new_samples.union(newly_named)
+        stored = self._stored_around(news, runs)
+        parts = stored.withColumn("is_new", F.lit(False)).union(news.withColumn("is_new", F.lit(True)))
         named = with_names(with_length(_combined(parts)).where("startup_time IS NOT NULL"), runs, "left")
-
-        news = named.where("is_new").union(lookup(named, new_runs.select(*RUN_KEY), RUN_KEY, "left_semi"))
-        neighbours = news.selectExpr("explode(sequence(snap_id - 1, snap_id + 1)) AS snap_id", *names).distinct()
+        around = "explode(sequence(snap_id - 1, snap_id + 1)) AS snap_id"
+        neighbours = named.where("is_new").selectExpr(around, *_NAME_LENGTHS).distinct()
         return lookup(named, neighbours, neighbours.columns, "left_semi", nulls_match=True)
 
+    def _stored_around(self, news: DataFrame, runs: DataFrame) -> DataFrame:
+        """The stored samples within the span of ids that the news of their instance, or of its namesakes, has."""
+        names, span = list(_NAME_LENGTHS), [F.min("low").alias("low"), F.max("high").alias("high")]
+        own = id_spans(news)
+        by_name = lookup(runs, own, INSTANCE_KEY).groupBy(names).agg(*span)
+        spans = own.union(lookup(runs, by_name, names).select(own.columns)).groupBy(*INSTANCE_KEY).agg(*span)
+        reach = self._buckets.reach(spans.selectExpr("dbid", "explode(array(low, high)) AS snap_id"), 0)
+        return within_spans(self._samples.read(reach), spans)
+
     def _publish(self, checked: DataFrame) -> None:
         is_rejected = F.isnotnull("reject_reason")
         accepted, rejected = checked.where(~is_rejected), checked.where(is_rejected)

@@ -18,7 +18,7 @@ from fleetlens.functions.times import micros_between, micros_in, seconds_between
 from fleetlens.operators.capacity import daily_peaks
 from fleetlens.operators.counters import spread_statistics
 from fleetlens.operators.cpu import CPU_STATISTICS, as_readings
-from fleetlens.operators.snapshots import time_axis, with_length
+from fleetlens.operators.snapshots import id_spans, time_axis, with_length, within_spans
 from fleetlens.primitives.joins import lookup
 from fleetlens.primitives.series import with_predecessor
 from fleetlens.sinks.append_tables import AppendTable, DayTable
@@ -57,7 +57,7 @@ class WaitingPairs:
                 waiting = self.table.read(arrived.select(*SNAPSHOT_KEY).distinct(), reach)
                 halves = self._merged(halves.unionByName(waiting.withColumn("was_waiting", F.lit(True))))
 
-            times = time_axis(snapshots).where(reach.bounds).distinct()
+            times = within_spans(time_axis(snapshots).where(reach.bounds), id_spans(arrived)).distinct()
             times = with_predecessor(times, INSTANCE_KEY, "snap_id", ["startup_time", "end_time"])
             is_complete = F.expr(f"({' AND '.join(flags)} AND startup_time IS NOT NULL) IS TRUE")
             with cached(lookup(halves, times, SNAPSHOT_KEY, "left").withColumn("is_complete", is_complete)) as pairs:
