@@ -37,6 +37,8 @@ class LogBilinearModel:
     @classmethod
     def from_counts(cls, counts: np.ndarray, classes: int, dimensions: int, context_size: int) -> Self:
         """An untrained model, which gives each token its share of ``counts``. Frequent tokens must come first."""
+        if dimensions % 2:
+            raise ValueError(f"dimensions must be even, got {dimensions}")
         shares = counts / counts.sum()
         # Binning by a root of the share keeps the classes of frequent tokens small and the others moderate.
         mass = shares**0.7
@@ -58,10 +60,11 @@ class LogBilinearModel:
         """
         model = replace(self, weights=self.weights.copy())
         trainer = _Trainer(model, squares.copy(), np.random.default_rng(seed))
-        contexts, order = self._contexts(texts), trainer.random.permutation(len(texts.values))
+        examples = np.column_stack([texts.values, *self._contexts(texts)])
+        order = trainer.random.permutation(len(examples))
         for first in range(0, len(order), _TRAINING_BATCH):
-            batch = order[first : first + _TRAINING_BATCH]
-            trainer.step(contexts[:, batch], texts.values[batch].astype(np.int32))
+            batch = examples.take(order[first : first + _TRAINING_BATCH], axis=0).T.astype(np.int64, order="C")
+            trainer.step(batch[1:], batch[0])
         return model, trainer.squares
 
     def log_probabilities(self, texts: Ragged) -> Ragged:
@@ -74,9 +77,9 @@ class LogBilinearModel:
             for first in range(bounds[number], bounds[number + 1], _SCORING_BATCH):
                 batch = by_token[first : min(first + _SCORING_BATCH, bounds[number + 1])]
                 predicted = self._predict(contexts[:, batch])[0]
-                result[batch] = _log_softmax_at(predicted @ token_classes.T, number)
+                result[batch] = _log_softmax_at(token_classes @ predicted.T, number)
                 if end - start > 1:
-                    result[batch] += _log_softmax_at(predicted @ tokens[start:end].T, texts.values[batch] - start)
+                    result[batch] += _log_softmax_at(tokens[start:end] @ predicted.T, texts.values[batch] - start)
         return texts.holding(result)
 
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +92,7 @@ class LogBilinearModel:
 
     def _contexts(self, texts: Ragged) -> np.ndarray:
         """Row ``p`` holds the token ``p + 1`` places before each token."""
-        contexts, places = np.empty((self.context_size, len(texts.values)), np.int32), texts.places
+        contexts, places = np.empty((self.context_size, len(texts.values)), texts.values.dtype), texts.places
         for back, row in enumerate(contexts, 1):
             row[back:] = texts.values[:-back]
             row[places < back] = len(self.shares)
@@ -156,22 +159,27 @@ class _Trainer:
 
 def _ascend(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
     """Add up the ``slopes`` of equal ``rows`` and take one Adagrad step on those rows of ``table``."""
-    rows, width = rows.ravel(), table.shape[1]
-    touched = np.flatnonzero(np.bincount(rows))
-    slot = np.empty(len(table), np.int64)
-    slot[touched] = np.arange(len(touched)) * width
-    total = np.zeros((len(touched), width), np.float32)
-    np.add.at(total.ravel(), (slot[rows, None] + np.arange(width)).ravel(), slopes.ravel())
+    rows, pairs = rows.ravel(), table.shape[1] // 2
+    is_touched = np.zeros(len(table), bool)
+    is_touched[rows] = True
+    touched, slot = np.flatnonzero(is_touched), np.empty(len(table), np.int64)
+    slot[touched] = np.arange(len(touched))
+    # Scattered addition costs the same for any element, so two floats at a time go as one complex number.
+    cells = np.arange(len(touched) * pairs).reshape(-1, pairs).take(slot.take(rows), axis=0)
+    total = np.zeros((len(touched), 2 * pairs), np.float32)
+    np.add.at(total.ravel().view(np.complex64), cells.ravel(), slopes.ravel().view(np.complex64))
     squares[touched] += np.einsum("rd,rd->r", total, total)
-    table[touched] += total * (_LEARNING_RATE / np.sqrt(1 + squares[touched]))[:, None]
+    total *= (_LEARNING_RATE / np.sqrt(1 + squares[touched]))[:, None]
+    total += table.take(touched, axis=0)
+    table[touched] = total
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.minimum(-values, 60)))
 
 
-def _log_softmax_at(scores: np.ndarray, columns: np.ndarray | int) -> np.ndarray:
-    """Each row's normalised log-probability at its column. ``scores`` is overwritten."""
-    scores -= scores.max(axis=1, keepdims=True)
-    chosen = scores[np.arange(len(scores)), columns]
-    return chosen - np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], np.float32))
+def _log_softmax_at(scores: np.ndarray, rows: np.ndarray | int) -> np.ndarray:
+    """Each column's normalised log-probability at its row. ``scores`` is overwritten."""
+    scores -= scores.max(axis=0)
+    chosen = scores[rows, np.arange(scores.shape[1])]
+    return chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
