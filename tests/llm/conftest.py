@@ -3,11 +3,18 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 from tokenizers import Tokenizer
 
 from fleetlens.llm.queries import TOKENIZER_NAME
 
+# Spark runs beside these tests, so how long an example takes says nothing about it.
+hypothesis.settings.register_profile(
+    "beside spark", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("beside spark")
+
 
 @pytest.fixture(autouse=True)
 def as_on_a_cluster(settings):
