@@ -36,7 +36,10 @@ class ListenerArchive:
         self.listing = KeyedTable(spark, f"{folder}/listing", _LISTING, ["file_path", "digest"])
 
     def roll(self, logs: DataFrame) -> None:
-        """Add the ``logs`` that are new, each at its date. Of a log that has grown, only the new lines are added."""
+        """Add the ``logs`` that are new or changed, each after what its date already has.
+
+        Of a log that has grown, only the new lines are added; one that was rewritten is added whole.
+        """
         listed = self.listing.read()
         latest = listed.groupBy("file_path").agg(F.expr("max(struct(delivery_no, file_lines, digest)) AS known"))
         changed = lookup(_with_digest(logs), listed, self.listing.key, "left_anti")
