@@ -15,8 +15,10 @@ from tokenizers import Tokenizer
 from fleetlens.llm.arrays import Ragged
 from fleetlens.llm.words import split_words
 
-# A worker forgets the words it has encoded when they and their ids take more than this.
-_MEMO_BYTES = 80 * 2**20
+# A worker remembers the words that it has encoded, up to these sizes: 88 MB in all.
+_MEMO_WORDS = 2 * 2**20
+_MEMO_IDS = 10 * 2**20
+_MEMO_TEXT_BYTES = 40 * 2**20
 # A call costs the tokenizer more than a word does, so words go in together, each followed by a separator.
 _WORDS_PER_CALL = 64
 _SEPARATOR = "^"
@@ -48,38 +50,21 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._drops_white_space = self._ids_of(_SPACING_PROBE) == [*chain(*map(self._ids_of, _SPACING_PROBE.split()))]
         self._separator_ids = self._ids_of(_SEPARATOR)
-        self._forget()
+        self._memo = _Memo()
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._drops_white_space:
             return self._encode_each(texts)
         words = split_words(texts.cast(pa.string()))
-        entries = self._memorize(words.distinct)
-        return words.mapped(entries).expand(self._ids)
-
-    def _memorize(self, words: pa.Array) -> np.ndarray:
-        """Encode those of the distinct ``words`` that are new, and return each word's row in the memo."""
-        if self._words.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes > _MEMO_BYTES:
-            self._forget()
-        wanted = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted >= 0)
-        entries = np.full(len(words), -1)
-        entries[wanted[known]] = known
-
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-        new_words = words.take(new)
-        ids = self._encode_words(new_words)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = Ragged(
-            np.concatenate([self._ids.values, ids.values]),
-            np.concatenate([self._ids.offsets, self._ids.offsets[-1] + ids.offsets[1:]]),
-        )
-        return entries
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = self._encode_each(self._words)
+        known, known_ids = self._memo.recall(words.distinct)
+        new = np.delete(np.arange(len(words.distinct)), known)
+        new_words = words.distinct.take(new)
+        new_ids = self._encode_words(new_words)
+        self._memo.remember(new_words, new_ids)
+
+        rows = np.empty(len(words.distinct), np.int32)
+        rows[np.concatenate([known, new])] = np.arange(len(rows))
+        return words.mapped(rows).expand(known_ids.followed_by(new_ids))
 
     def _encode_words(self, words: pa.Array) -> Ragged:
         """The ids of each word. Words that share a call with one that has the separator's id are done singly."""
@@ -105,6 +90,31 @@ class _Encoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+class _Memo:
+    """The ids of the words that a worker has seen. Its buffers have a fixed size and are never copied."""
+
+    def __init__(self) -> None:
+        self._ids = Ragged(np.empty(_MEMO_IDS, "<u4"), np.zeros(_MEMO_WORDS + 1, np.int32))
+        self._words = pa.chunked_array([], pa.string())
+
+    def recall(self, words: pa.Array) -> tuple[np.ndarray, Ragged]:
+        """The positions of the known ones among distinct ``words``, and their ids in the same order."""
+        positions = pc.index_in(self._words, value_set=words)
+        rows = np.flatnonzero(positions.is_valid().to_numpy())
+        return positions.drop_null().to_numpy(), self._ids.take(rows)
+
+    def remember(self, words: pa.Array, ids: Ragged) -> None:
+        """Add new words. If they do not fit, start afresh."""
+        first_row, last_row = len(self._words), len(self._words) + len(words)
+        offsets = self._ids.offsets[first_row] + ids.offsets
+        if last_row > _MEMO_WORDS or offsets[-1] > _MEMO_IDS or self._words.nbytes + words.nbytes > _MEMO_TEXT_BYTES:
+            self._words = pa.chunked_array([], pa.string())
+        elif len(words):
+            self._ids.offsets[first_row : last_row + 1] = offsets
+            self._ids.values[offsets[0] : offsets[-1]] = ids.values
+            self._words = pa.chunked_array([*self._words.chunks, words])
+
+
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> _Encoder:
     # Spark gives a task one core, so the library's own threads would only compete with other tasks.

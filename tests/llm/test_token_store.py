@@ -6,7 +6,6 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from hypothesis import given
-from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyarrow import orc
 from pyspark.errors import AnalysisException
@@ -23,7 +22,6 @@ def encoding(tokenizer_file) -> Encoding:
     return Encoding.load(tokenizer_file, end_id=2)
 
 
-@hypothesis_settings(deadline=None)
 @given(st.lists(st.text() | st.text(" \t\n'sΣa\u0301\u00a0\x1c\x85.1^"), max_size=4))
 def test_word_by_word_encoding_gives_the_ids_of_whole_texts(encoding, plain_ids, texts):
     encoded = encoding.encode(pa.array(texts, pa.string()))
@@ -31,9 +29,10 @@ def test_word_by_word_encoding_gives_the_ids_of_whole_texts(encoding, plain_ids,
 
 
 def test_a_full_memo_of_words_changes_no_id(encoding, plain_ids, monkeypatch):
-    monkeypatch.setattr(tokenization, "_MEMO_BYTES", 2000)
-    for text in (prose(1, 40), prose(1, 90), prose(1, 40)):
-        assert encoding.encode(pa.array([text])).values.tolist() == [*plain_ids(text), 2]
+    monkeypatch.setattr(tokenization, "_MEMO_WORDS", 70)
+    encoder = tokenization._Encoder(encoding.definition)
+    for text in (prose(1, 40), prose(1, 70), prose(1, 90), prose(2, 40), prose(2, 50)):
+        assert encoder.encode(pa.array([text])).values.tolist() == plain_ids(text)
 
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(tokenizer_file):
