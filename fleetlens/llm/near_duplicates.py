@@ -56,6 +56,10 @@ class Similarity:
     def labelled(self, words: Ragged) -> Ragged:
         return order_minhash.with_occurrence_labels(self.shingles(words))
 
+    def budget(self, total_shingles: Column | np.ndarray | int) -> Column | np.ndarray | float:
+        """The most shingles that two similar texts, of this many together, leave unmatched."""
+        return total_shingles * ((1 - self.threshold) / (1 + self.threshold)) + 1e-9
+
 
 def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per ``doc_id`` with its ``class_id``, the least id of its group, and whether it ``is_duplicate``.
@@ -68,7 +72,7 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     originals = sketches.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys"))
     profiles = materialize(_profiles(texts, _bucket_mates(originals, similarity), similarity))
 
-    central_links = materialize(_aligned(_pairs_with_centres(profiles), profiles, similarity))
+    central_links = materialize(_aligned(_pairs_with_centres(profiles, similarity), profiles, similarity))
     members = materialize(_unsettled_members(profiles, central_links, similarity))
     other_links = _aligned(_plausible_pairs(members, similarity), profiles, similarity)
     roots = connected_components(central_links.union(other_links).select("node", "partner"))
@@ -137,10 +141,13 @@ def _profiles(texts: DataFrame, mates: DataFrame, similarity: Similarity) -> Dat
     return map_chunks(fetched.select(*known.columns, "text"), profile, schema)
 
 
-def _pairs_with_centres(profiles: DataFrame) -> DataFrame:
-    members = profiles.selectExpr("node", "centrality", "explode(concat(small_buckets, crowded_buckets)) AS bucket")
-    centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("partner"))
-    return lookup(members, centres, ["bucket"]).where("node != partner").select("node", "partner").distinct()
+def _pairs_with_centres(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text with the most central member of each of its buckets, unless their sizes alone are too different."""
+    members = profiles.withColumn("bucket", F.explode(F.concat("small_buckets", "crowded_buckets")))
+    centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node", "size")).alias("centre"))
+    is_near = F.expr("abs(size - centre.size)") <= similarity.budget(F.expr("size + centre.size"))
+    paired = lookup(members.select("bucket", "node", "size"), centres, ["bucket"]).where(is_near)
+    return paired.selectExpr("node", "centre.node AS partner").where("node != partner").distinct()
 
 
 def _aligned(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -152,7 +159,7 @@ def _aligned(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> D
         sides = [similarity.shingles(Ragged.of_binary(chunk[name], _WORD_HASH)) for name in ("words", "partner_words")]
         similar = []
         for left, right, left_set, right_set in zip(*sides, *map(order_minhash.with_occurrence_labels, sides)):
-            budget = order_minhash.edit_budget(len(left) + len(right), similarity.threshold)
+            budget = similarity.budget(len(left) + len(right))
             unshared = len(np.setxor1d(left_set, right_set, assume_unique=True))
             similar.append(unshared <= budget and order_minhash.align_within(left, right, budget))
         return chunk.select(["node", "partner", "centrality"]).filter(similar).columns
@@ -214,12 +221,12 @@ def _plausible_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     cells = by_cell.agg(F.collect_list("entry").alias("cell"))
 
     def compare(chunk: pa.RecordBatch) -> Columns:
-        return _compare_cells(chunk["cell"], similarity.threshold).T
+        return _compare_cells(chunk["cell"], similarity).T
 
     return map_chunks(cells.select("cell"), compare, "node long, partner long").distinct()
 
 
-def _compare_cells(cells: pa.ListArray, threshold: float) -> np.ndarray:
+def _compare_cells(cells: pa.ListArray, similarity: Similarity) -> np.ndarray:
     """The pairs of an asking and an asked entry of a cell that are not connected yet and may be similar."""
     entries = cells.flatten()
     node, anchor, size, loose, asks = (
@@ -237,8 +244,7 @@ def _compare_cells(cells: pa.ListArray, threshold: float) -> np.ndarray:
                 due = (anchor[asked] != anchor[asker]) & (np.minimum(widths[asked], widths[asker]) == width)
                 due &= ~loose[asked] | (node[asked] < node[asker])
                 unshared = np.bitwise_count(bitmaps[due] ^ bitmap).sum(axis=1)
-                budget = order_minhash.edit_budget(size[asked[due]] + size[asker], threshold)
-                close = node[asked[due]][unshared <= budget]
+                close = node[asked[due]][unshared <= similarity.budget(size[asked[due]] + size[asker])]
                 if len(close):
                     pairs.append(np.column_stack([np.maximum(close, node[asker]), np.minimum(close, node[asker])]))
     return np.concatenate(pairs)

@@ -75,11 +75,6 @@ def parity_bitmaps(labelled: Ragged) -> Ragged:
     return bitmaps
 
 
-def edit_budget(total_shingles: np.ndarray | int, threshold: float) -> np.ndarray | float:
-    """The most shingles that two similar texts, of this many together, leave unmatched."""
-    return total_shingles * ((1 - threshold) / (1 + threshold)) + 1e-9
-
-
 def align_within(left: np.ndarray, right: np.ndarray, budget: float) -> bool:
     """Whether an alignment of two sequences leaves at most ``budget`` elements unmatched.
 
