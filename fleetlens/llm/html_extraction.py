@@ -111,7 +111,7 @@ def _article(lines: list[Line], weights: list[int], stretches: list[tuple[range,
     anchor = heaviest(core)
     box, depth = _box_around(lines, anchor, max((number for number in headlines if number < anchor), default=None))
     if lines[anchor].element.article_depth:
-        body = [stretch for stretch, layout in layouts.items() if layout == chosen]
+        body = [stretch for stretch in layouts if any(_layout(lines[number].element) == chosen for number in stretch)]
     inside = [stretch for stretch in body if heaviest(stretch) in box]
     # A headline that shares only the page's body with the text may be the name of the site.
     titles = [number for number in headlines if number in box and (depth > 1 or lines[anchor].element.article_depth)]

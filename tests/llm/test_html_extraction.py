@@ -28,6 +28,7 @@ LAYOUTS = {
     "headline in its own box": f'<div><div class="post-header"><h1>Title</h1></div><div>{ARTICLE[14:]}</div></div>',
     "advert and form inside": ARTICLE.replace("<p>Short", f'<div class="ad">{BLURB}</div><form>{BLURB}</form><p>Short'),
     "link list inside": ARTICLE.replace("<p>Short", f"{MENU}<p>Short"),
+    "boxed quote after links": f"<article><h1>Title</h1><p>{FIRST}{MENU}<p>Short.<div>{SECOND}</div><p>End.</article>",
     "form around the page": f'<form><div class="has-sidebar">{ARTICLE}</div><footer>{BLURB}</footer></form>',
     "unclosed menu": f"<nav>{MENU}<div>{ARTICLE}</div>",
     "hidden": f'<div>{ARTICLE}<p hidden>{BLURB}<p style="display: none">{BLURB}</div>',
