@@ -1,5 +1,7 @@
 """Runs vectorised Python over a DataFrame a few megabytes at a time, which bounds a task's memory."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -36,10 +38,18 @@ def map_partitions(
         for columns in function(chunk for batch in batches for chunk in _cut(batch)):
             arrays = [_as_array(column, field.type) for column, field in zip(columns, target, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=target)
+        return_free_memory()
 
     return rows.mapInArrow(run, fields)
 
 
+def return_free_memory() -> None:
+    """Hand freed memory back to the system. Both allocators would keep it for as long as the worker is reused."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices that are not empty and that exceed ``CHUNK_BYTES`` by at most their first row."""
     sizes = np.full(batch.num_rows, _ENTRY_BYTES)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from fleetlens.llm.arrays import Ragged
 from fleetlens.llm.chunks import Columns, map_chunks, map_partitions
 from fleetlens.llm.expressions import text_or_empty
-from fleetlens.llm.tokenization import Encoding
+from fleetlens.llm.tokenization import Encoding, release_encoder
 
 SEQUENCE_LENGTH = 2048
 _IDS_PER_SHARD = 2**32
@@ -62,6 +62,7 @@ def pack_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_LENGTH,
     )
 
     def pack(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        release_encoder()
         shard = packer = None
         for chunk in chunks:
             places = []

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from fleetlens.llm.arrays import Ragged
+from fleetlens.llm.chunks import return_free_memory
 from fleetlens.llm.words import split_words
 
 # A worker remembers the words that it has encoded, up to these sizes: 88 MB in all.
@@ -41,6 +42,12 @@ class Encoding:
         return _worker_encoder(self.definition).encode(texts).ended_by(self.end_id)
 
 
+def release_encoder() -> None:
+    """Drop this worker's tokenizer and memo. Workers are reused, and would otherwise keep them."""
+    _worker_encoder.cache_clear()
+    return_free_memory()
+
+
 class _Encoder:
     """Gives a tokenizer's ids. If it only splits at white space and drops it, each word is encoded just once."""
 
