@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.chunks import Columns, map_chunks
 from fleetlens.llm.expressions import text_or_empty
-from fleetlens.llm.html_lines import Element, Line, page_lines
+from fleetlens.llm.html_lines import HEADINGS, Element, Line, page_lines
 
 # A line with more than this share of link text has no weight.
 _MAX_LINK_SHARE = 0.7
 # The stretch under the headline is the article unless another has this many times its text.
 _HEADLINE_FAVOUR = 8
-_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_CELLS = ("td", "th")
 
 
 def extract_main_text(pages: DataFrame, *, window_lines: int = 2, surge_chars: int = 80) -> DataFrame:
@@ -79,9 +79,10 @@ def _stretches(lines: list[Line], weights: list[int], window_lines: int) -> list
 
 
 def _blank_lines(before: Line, line: Line) -> int:
-    """The layout boundaries between two lines. Like boxes of one line each are only paragraphs."""
+    """The layout boundaries between two lines. Like boxes or cells of one line each are only paragraphs."""
     left, right = before.element.container, line.element.container
-    if left.style == right.style and left.lines == right.lines == 1 and line.shallowest >= right.depth - 1:
+    are_alike = left.style == right.style or (left.tag in _CELLS and right.tag in _CELLS and left.depth == right.depth)
+    if are_alike and left.lines == right.lines == 1 and line.shallowest >= right.depth - 1:
         return 0
     return max(left.depth + right.depth - 2 * line.shallowest, 0)
 
@@ -109,13 +110,40 @@ def _article(lines: list[Line], weights: list[int], stretches: list[tuple[range,
     body = [stretch for stretch in surges if layouts[stretch] == chosen]
     core = under_headline if under_headline in body else max(body, key=lambda stretch: weights[heaviest(stretch)])
     anchor = heaviest(core)
-    box, depth = _box_around(lines, anchor, max((number for number in headlines if number < anchor), default=None))
-    if lines[anchor].element.article_depth:
+    headline = max((number for number in headlines if number < anchor), default=anchor)
+    declared_depth = lines[anchor].element.article_depth
+    shared_depth = min((line.shallowest for line in lines[headline + 1 : anchor + 1]), default=0)
+    box = _box_around(lines, anchor, declared_depth or shared_depth)
+    if declared_depth:
         body = [stretch for stretch in layouts if any(_layout(lines[number].element) == chosen for number in stretch)]
     inside = [stretch for stretch in body if heaviest(stretch) in box]
+    article = range(inside[0].start, inside[-1].stop)
     # A headline that shares only the page's body with the text may be the name of the site.
-    titles = [number for number in headlines if number in box and (depth > 1 or lines[anchor].element.article_depth)]
-    return range(max(min([inside[0].start, *titles]), box.start), min(inside[-1].stop, box.stop))
+    if declared_depth or shared_depth > 1:
+        own_box = _box_around(lines, anchor, max(declared_depth, shared_depth))
+        later = [stretch for stretch in layouts if stretch.start >= article.stop and heaviest(stretch) in own_box]
+        start = min([article.start, *(number for number in headlines if number in box)])
+        article = range(start, _continued_to(lines, weights, article, later))
+    return range(max(article.start, box.start), min(article.stop, box.stop))
+
+
+def _continued_to(lines: list[Line], weights: list[int], article: range, later: list[range]) -> int:
+    """Where an article ends, given the ``later`` stretches of its box, which are laid out differently.
+
+    It goes on through sections and listings, and from a lead of one paragraph into a longer body.
+    """
+    paragraphs = [weights[number] for number in article if lines[number].element.block not in HEADINGS]
+    stop, body_layout = article.stop, None
+    for stretch in later:
+        element = lines[max(stretch, key=weights.__getitem__)].element
+        follows_lead = stop == article.stop and len(paragraphs) == 1 and element.container.lines > 1
+        if follows_lead and element.container.chars > paragraphs[0]:
+            body_layout = _layout(element)
+        if _layout(element) == body_layout or element.container.tag == "section" or element.block == "pre":
+            stop = stretch.stop
+        elif body_layout is None:
+            break
+    return stop
 
 
 def _layout(element: Element) -> Hashable:
@@ -124,14 +152,11 @@ def _layout(element: Element) -> Hashable:
     return element.container if is_bare and element.container.lines > 1 else (element.style, is_bare)
 
 
-def _box_around(lines: list[Line], anchor: int, headline: int | None) -> tuple[range, int]:
-    """The lines and depth of the declared article around ``anchor``, or of the box that it shares with a headline."""
-    depth = lines[anchor].element.article_depth
-    if not depth and headline is not None:
-        depth = min(line.shallowest for line in lines[headline + 1 : anchor + 1])
+def _box_around(lines: list[Line], anchor: int, depth: int) -> range:
+    """The lines of the container at ``depth`` around ``anchor``."""
     exits = [number for number, line in enumerate(lines) if line.shallowest < depth]
     after = bisect_right(exits, anchor)
-    return range(exits[after - 1] if after else 0, exits[after] if after < len(exits) else len(lines)), depth
+    return range(exits[after - 1] if after else 0, exits[after] if after < len(exits) else len(lines))
 
 
 def _is_link(line: Line) -> bool:
@@ -140,4 +165,4 @@ def _is_link(line: Line) -> bool:
 
 def _reads_as_prose(line: Line) -> bool:
     """Whether a line without weight belongs to the text around it, as a linked sentence or heading does."""
-    return _is_link(line) and line.element.block in ("p", *_HEADINGS)
+    return _is_link(line) and line.element.block in ("p", *HEADINGS)

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -13,6 +14,7 @@ _BLOCKS = _CONTAINERS | frozenset(
     "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre "
     "summary table tr ul".split()
 )
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends, where end tags are optional.
 _ENDS = dict.fromkeys(_BLOCKS - {"br"}, ("p",)) | {
@@ -32,6 +34,13 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pagination popup promo related replies reply share side sidebar social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+# The headings under which sites put their readers' comments and their own teasers, in four languages.
+_FURNITURE_HEADING = re.compile(
+    r"""[\W\d]*+(?: (?:readers?['’]?\ |user\ )?comments? | (?<=\d\ )(?:responses?|replies|reply)
+        | (?:leave|add|post)\ a\ (?:comment|reply) | related\ (?:articles|posts|stories) | you\ m\w+\ also\ like
+        | (?:leser)?kommentare? | commentaires? | comentarios? )[\W\d]*+""",
+    re.IGNORECASE | re.VERBOSE,
+)
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)
@@ -42,7 +51,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Classes such as ``has-sidebar``, ``tag-social`` and ``post-header`` describe content; they do not name furniture.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:(?:has|with|no|tag|category)[-_]\S*|(?:article|entry|post)[-_]+header)")
+_DESCRIPTIVE_CLASS = re.compile(
+    r"(?<![a-z])(?:(?:has|with|no|tag|category)[-_]\S*|(?:article|entry|post|section)[-_]+header)"
+)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{32,};?")
 
 
@@ -88,7 +99,22 @@ def page_lines(html: str) -> list[Line]:
         elif tag:
             reader.open(tag.lower(), attributes)
     reader.read_text(html[position:])
-    return reader.finish()
+    return list(_outside_furniture_sections(reader.finish()))
+
+
+def _outside_furniture_sections(lines: list[Line]) -> Iterator[Line]:
+    """Leave out a heading such as "3 Comments" and what follows it, until its box ends or has a like heading."""
+    heading = None
+    for line in lines:
+        element = line.element
+        if heading:
+            is_next_part = element.container is heading.container and "h1" <= element.block <= heading.block
+            if line.shallowest < heading.depth or is_next_part or element.block == "h1":
+                heading = None
+        if not heading and element.block in HEADINGS[1:] and _FURNITURE_HEADING.fullmatch(line.text):
+            heading = element
+        if not heading:
+            yield line
 
 
 class _Reader:
@@ -122,7 +148,9 @@ class _Reader:
         element = Element(tag, parent, parent.container, tag if tag in _BLOCKS else parent.block, parent.style)
         element.depth = parent.depth + (tag in _CONTAINERS)
         element.article_depth = element.depth if is_main else parent.article_depth
-        element.furniture, element.is_header = bool(marks), marks == {"header"}
+        # In a listing, classes such as ``comment`` only colour the syntax.
+        is_syntax = tag == "span" and self._open["pre"] + self._open["code"] > 0 and "hidden" not in marks
+        element.furniture, element.is_header = bool(marks) and not is_syntax, marks == {"header"}
         element.has_headline = tag in ("h1", "main")
         if tag in _CONTAINERS:
             element.container, element.style = element, hash((parent.style, tag, classes))
@@ -184,7 +212,9 @@ def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
     """An element's classes without digits, what marks it as furniture, and whether it declares the main content."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     is_main = tag in ("article", "main") or values.get("role") == "main" or values.get("itemprop") == "articlebody"
-    names = _DESCRIPTIVE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    # The id of a heading is usually made from its words.
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = _DESCRIPTIVE_CLASS.sub("", " ".join(values.get(name, "") for name in naming))
     marks = _FURNITURE_TAGS & {tag}
     if tag not in ("html", "body", "main"):
         marks |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", names))

@@ -8,7 +8,8 @@ from fleetlens.llm.html_extraction import extract_main_text, main_text
 from tests.llm.texts import prose
 
 FIRST, SECOND, REMARK, BLURB = prose(1, 30), prose(2, 30), prose(3, 30), prose(4, 14)
-ARTICLE = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>End.</p>"
+REST = f"<p>Short.</p><p>{SECOND}</p><p>End.</p>"
+ARTICLE = f"<h1>Title</h1><p>{FIRST}</p>{REST}"
 EXPECTED = f"Title\n{FIRST}\nShort.\n{SECOND}\nEnd."
 MENU = "<ul>" + '<li><a href="/x">Some section</a></li>' * 9 + "</ul>"
 
@@ -32,6 +33,12 @@ LAYOUTS = {
     "form around the page": f'<form><div class="has-sidebar">{ARTICLE}</div><footer>{BLURB}</footer></form>',
     "unclosed menu": f"<nav>{MENU}<div>{ARTICLE}</div>",
     "hidden": f'<div>{ARTICLE}<p hidden>{BLURB}<p style="display: none">{BLURB}</div>',
+    "lead and body": f'<div><h1>Title</h1><div class="a"><p>{FIRST}</div><div class="b">{REST}</div></div><p>{BLURB}',
+    "unlike sections": f'<article><h1>Title</h1><section class="a"><p>{FIRST}</section><section>{REST}</section>',
+    "section beside the article": f'<main><section class="a">{ARTICLE}</section><section><p>{REMARK}</section></main>',
+    "comments under a heading": f"<article>{ARTICLE}<div><h3>2 Comments</h3><p>{REMARK}<p>{BLURB}</div></article>",
+    "comments without a box": f'<div>{ARTICLE}<h2 id="comments">Kommentare (1)</h2><h3>Someone</h3><p>{REMARK}</div>',
+    "teasers inside": ARTICLE.replace("<p>Short", f"<div><h3>Related posts</h3><p>{BLURB}</div><p>Short"),
     "raw text": f"<script>s = '</p>{BLURB}'</script><!-- <p>{BLURB} --><style>p {{}}</style>{ARTICLE}<script>cut off",
 }
 
@@ -41,6 +48,21 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html><head><title>{BLURB}</title></head><body>{LAYOUTS[layout]}") == EXPECTED
 
 
+@pytest.mark.parametrize("box", ["article", "div"])
+@pytest.mark.parametrize(
+    ("ending", "text"),
+    [
+        ('<table><tr><th>Tree<th>Age<tr><td>oak<td class="number">12</table>', "Tree\nAge\noak\n12"),
+        ('<div><div><pre>x = 1 <span class="comment"># one</span></pre></div></div>', "x = 1 # one"),
+        ('<h2 id="social-history">Social history</h2><p>None.', "Social history\nNone."),
+        ('<h2 class="section-header">Comments on the law</h2><p>None.', "Comments on the law\nNone."),
+        (f"<h2>Related stories</h2><p>{BLURB}<h2>Outlook</h2><p>None.", "Outlook\nNone."),
+    ],
+)
+def test_an_article_keeps_its_last_table_listing_or_part(box, ending, text):
+    assert main_text(f"<body><div>{MENU}</div><{box}>{ARTICLE}{ending}</{box}><div>{MENU}") == f"{EXPECTED}\n{text}"
+
+
 def test_references_are_decoded_once_and_inline_markup_leaves_no_gap():
     html = '<p title="a > b"> Fish &amp;amp;\n\tch<b>ip</b>s &lt;p&gt; &#233;&#x1F600; 1 < 2 <a href=x>here</a>. '
     assert main_text(html) == "Fish &amp; chips <p> é😀 1 < 2 here."
