@@ -4,7 +4,11 @@ The model is that of Mnih and Teh, "A fast and simple algorithm for training neu
 models" (2012): the vectors of the preceding tokens, weighted by position, add up to a predicted vector, and a
 token scores by its product with it. As in Baltescu and Blunsom, "Pragmatic neural language modelling in machine
 translation" (2015), a token's probability is that of its class times its own within the class. Training only
-tells true outcomes from sampled noise; scoring normalises both factors exactly, with two small matrix products.
+tells true outcomes from noise; scoring normalises both factors exactly, with two small matrix products.
+
+Examples train in random groups of one class, whose tokens are each other's noise (Oualil and Klakow, "A batch
+noise contrastive estimation approach for training large vocabulary language models", 2017). Noise then needs no
+vectors of its own, and every gradient is a matrix product too.
 """
 
 from dataclasses import dataclass, replace
@@ -14,10 +18,10 @@ import numpy as np
 
 from fleetlens.llm.arrays import Ragged
 
-_TRAINING_BATCH = 2048
+_GROUP_SIZE = 16
+_GROUPS_PER_STEP = 128
 _SCORING_BATCH = 2048
 _CLASS_NOISE = 12
-_TOKEN_NOISE = 2
 _LEARNING_RATE = 1.0
 
 
@@ -54,17 +58,18 @@ class LogBilinearModel:
         return model
 
     def trained(self, texts: Ragged, squares: np.ndarray, seed: int) -> tuple[Self, np.ndarray]:
-        """The model after one pass of row-wise Adagrad over ``texts``, in random order.
+        """The model after one pass of row-wise Adagrad over all tokens of ``texts``, in random order.
 
         ``squares`` is each row's sum of squared gradients so far, and the new sums are returned too.
         """
         model = replace(self, weights=self.weights.copy())
         trainer = _Trainer(model, squares.copy(), np.random.default_rng(seed))
-        examples = np.column_stack([texts.values, *self._contexts(texts)])
+        examples, is_filler = trainer.grouped(np.column_stack([texts.values, *self._contexts(texts)]))
         order = trainer.random.permutation(len(examples))
-        for first in range(0, len(order), _TRAINING_BATCH):
-            batch = examples.take(order[first : first + _TRAINING_BATCH], axis=0).T.astype(np.int64, order="C")
-            trainer.step(batch[1:], batch[0])
+        for first in range(0, len(order), _GROUPS_PER_STEP):
+            groups = order[first : first + _GROUPS_PER_STEP]
+            batch = examples[groups].reshape(-1, 1 + self.context_size).T.astype(np.int64, order="C")
+            trainer.step(batch[1:], batch[0].reshape(-1, _GROUP_SIZE), np.flatnonzero(is_filler[groups]))
         return model, trainer.squares
 
     def log_probabilities(self, texts: Ragged) -> Ragged:
@@ -121,40 +126,66 @@ class _Trainer:
         self._class_of, self._class_shares = model._class_of(), model._class_shares()
         self._share_below = np.concatenate([[0], np.cumsum(model.shares)])
         self._class_odds = np.log(_CLASS_NOISE * self._class_shares).astype(np.float32)
-        self._token_odds = np.log(_TOKEN_NOISE * model.shares / self._class_shares[self._class_of]).astype(np.float32)
+        within_class = model.shares / self._class_shares[self._class_of]
+        self._token_odds = np.log((_GROUP_SIZE - 1) * within_class).astype(np.float32)
+        self._is_contested = np.diff(model.class_starts) > 1
+        # Which of a group's candidates is true for each of its examples.
+        self._true_class = np.eye(1 + _CLASS_NOISE, 1, dtype=np.float32).repeat(_GROUP_SIZE, axis=1)
+        self._true_token = np.eye(_GROUP_SIZE, dtype=np.float32)
+
+    def grouped(self, examples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Deal rows of a token and its context to random groups of one class, and mark the fillers.
 
-    def step(self, contexts: np.ndarray, targets: np.ndarray) -> None:
+        Fillers complete the last group of each class. They are drawn from its tokens and serve only as noise.
+        """
+        sizes = np.bincount(self._class_of[examples[:, 0]], minlength=len(self._class_shares))
+        classes = np.repeat(np.arange(len(sizes)), -sizes % _GROUP_SIZE)
+        starts, ends = self._model.class_starts[classes], self._model.class_starts[classes + 1]
+        drawn = self._share_below[starts] + self.random.random(len(classes)) * self._class_shares[classes]
+        fillers = np.zeros((len(classes), examples.shape[1]), examples.dtype)
+        fillers[:, 0] = np.minimum(np.searchsorted(self._share_below, drawn, side="right"), ends) - 1
+
+        filled = np.concatenate([examples, fillers])
+        order = self.random.permutation(len(filled))
+        order = order[np.argsort(self._class_of.astype(examples.dtype)[filled[:, 0]][order], kind="stable")]
+        order = order.reshape(-1, _GROUP_SIZE)
+        return filled.take(order, axis=0), order >= len(examples)
+
+    def step(self, contexts: np.ndarray, targets: np.ndarray, fillers: np.ndarray) -> None:
+        """Train on some groups. ``targets`` has a row for each; ``contexts`` and ``fillers`` go by example."""
         predicted, vectors = self._model._predict(contexts)
-        classes = self._class_of[targets]
-        slope = self._contrast_classes(predicted, classes)
-        contested = np.flatnonzero(np.diff(self._model.class_starts)[classes] > 1)
-        slope[contested] += self._contrast_tokens(predicted[contested], targets[contested], classes[contested])
-        slope[:, -1] = 0
-        _ascend(*self._inputs, contexts, slope * self._positions[0][:, None])
+        predicted[fillers] = 0
+        by_group, classes = predicted.reshape(*targets.shape, -1), self._class_of[targets[:, 0]]
+        slope = _contrast(*self._classes, by_group, self._with_noise(classes), self._class_odds, self._true_class)
+        contested = np.flatnonzero(self._is_contested[classes])
+        slope[contested] += _contrast(
+            *self._tokens, by_group[contested], targets[contested], self._token_odds, self._true_token
+        )
+        slope = slope.reshape(predicted.shape)
+        slope[fillers] = slope[:, -1] = 0
+        _ascend(*self._inputs, contexts, np.einsum("bd,pd->pbd", slope, self._positions[0]))
         _ascend(*self._positions, np.arange(len(contexts)), np.einsum("pbd,bd->pd", vectors, slope))
 
-    def _contrast_classes(self, predicted: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Train the class vectors against noise that the batch shares, and return the slope at ``predicted``."""
-        strata = (np.arange(_CLASS_NOISE) + self.random.random(_CLASS_NOISE)) / _CLASS_NOISE
+    def _with_noise(self, classes: np.ndarray) -> np.ndarray:
+        """Each group's class, followed by a stratified sample of all classes."""
+        strata = (np.arange(_CLASS_NOISE)[:, None] + self.random.random((_CLASS_NOISE, len(classes)))) / _CLASS_NOISE
         noise = np.searchsorted(self._share_below[self._model.class_starts[1:-1]], strata, side="right")
-        true_vectors, noise_vectors = self._classes[0].take(classes, axis=0), self._classes[0][noise]
-        pull = _sigmoid(self._class_odds[classes] - np.einsum("bd,bd->b", predicted, true_vectors))[:, None]
-        push = _sigmoid(predicted @ noise_vectors.T - self._class_odds[noise])
-        slopes = np.concatenate([pull * predicted, -(push.T @ predicted)])
-        _ascend(*self._classes, np.concatenate([classes, noise]), slopes)
-        return pull * true_vectors - push @ noise_vectors
-
-    def _contrast_tokens(self, predicted: np.ndarray, targets: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Train the token vectors against noise from each target's class, and return the slope at ``predicted``."""
-        starts, ends = (self._model.class_starts[classes + shift, None] for shift in (0, 1))
-        within = self.random.random((len(targets), _TOKEN_NOISE)) * self._class_shares[classes, None]
-        noise = np.searchsorted(self._share_below, self._share_below[starts] + within, side="right") - 1
-        tokens = np.column_stack([targets, np.minimum(noise, ends - 1)])
-        vectors = self._tokens[0].take(tokens, axis=0)
-        pull = -_sigmoid(np.einsum("bd,bkd->bk", predicted, vectors) - self._token_odds[tokens])
-        pull[:, 0] += 1
-        _ascend(*self._tokens, tokens, pull[:, :, None] * predicted[:, None])
-        return np.einsum("bk,bkd->bd", pull, vectors)
+        return np.column_stack([classes, noise.T])
+
+
+def _contrast(
+    table: np.ndarray,
+    squares: np.ndarray,
+    predicted: np.ndarray,
+    candidates: np.ndarray,
+    noise_odds: np.ndarray,
+    is_true: np.ndarray,
+) -> np.ndarray:
+    """Train each group's ``candidates``, which are rows of ``table``, and return the slope at ``predicted``."""
+    vectors = table.take(candidates, axis=0)
+    pull = is_true - _sigmoid(vectors @ predicted.mT - noise_odds[candidates][:, :, None])
+    _ascend(table, squares, candidates, pull @ predicted)
+    return pull.mT @ vectors
 
 
 def _ascend(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
@@ -175,7 +206,7 @@ def _ascend(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, slopes: np
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(np.minimum(-values, 60)))
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
 def _log_softmax_at(scores: np.ndarray, rows: np.ndarray | int) -> np.ndarray:

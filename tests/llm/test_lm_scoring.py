@@ -49,6 +49,16 @@ def test_noise_contrastive_training_learns_from_the_whole_context(trained):
     assert math.exp(-trained.log_probabilities(unseen).values.mean()) < 5
 
 
+@pytest.mark.parametrize("length", [1, 15, 16, 17, 199])
+def test_every_example_is_trained_on_even_if_it_fills_no_group(length):
+    model = LogBilinearModel.from_counts(np.ones(200), classes=4, dimensions=8, context_size=1)
+    text, no_squares = as_texts([[*range(1, length + 1)]]), np.zeros(len(model.weights), np.float32)
+    # Contexts have a gradient only once a first pass has moved the predicted tokens' vectors from zero.
+    _, squares = model.trained(text, no_squares, seed=0)[0].trained(text, no_squares, seed=1)
+    # Each example has a context token of its own: 200 stands before the text, and fillers have 0.
+    assert np.flatnonzero(squares[:201]).tolist() == [*range(1, length), 200]
+
+
 def test_counts_are_exact_and_results_do_not_depend_on_partitions(documents):
     dice = Random(2)
     texts = [" ".join(f"W{int(dice.paretovariate(0.5))}" for _ in range(40)) for _ in range(130)] + ODD_TEXTS * 3
