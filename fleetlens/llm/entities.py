@@ -28,9 +28,15 @@ GIVEN_NAMES: Mapping[tuple[str, str], tuple[str, ...]] = {
         ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης",
     }.items()
 }
-TITLE = r"(?:(?:Mrs|Mr|Ms|Dr|Prof|Mme|Mlle|Sra|Sr)\.?|Miss|Herr|Frau|Madame|Monsieur|Señora|Señor)"
-NAME_PART = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?(?![\p{L}\p{N}])"
-WORD_START = r"(?<![\p{L}\p{N}])"
+TITLE = (
+    r"(?:(?:Mrs|Mr|Ms|Dr|Prof|Mme|Mlle|Sra|Sr)\.?|Miss|Herrn?|Frau|Madame|Monsieur|Señora|Señor"
+    "|[Гг](?:-н|-жа|осподин|оспожа)|[Κκ](?:ύριος|υρία))"
+)
+# The first letter of any title or name, which is much cheaper to test than all of them.
+PERSON_START = r"(?=[\p{Lu}гκ])"
+NAME_PART = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?(?![\p{LC}\p{N}])"
+# Only letters with case continue a word: Chinese, Japanese and Thai put no space around an address or a number.
+WORD_START = r"(?<![\p{LC}\p{N}])"
 
 # A character that fits a pattern is replaced by one of its alphabet. Vowels stay vowels, so names can be spoken.
 _ALPHABETS = (
@@ -201,10 +207,14 @@ def _cased_like(mention: Column, surrogate: Column) -> Column:
 # Where several kinds fit at one place, the first wins.
 IDENTIFIERS: Mapping[str, Kind] = {
     "email": Kind(
-        r"[\p{L}\d][\p{L}\d._%+-]{0,127}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}", _invent_email, F.lower, _cased_like
+        r"(?:[\p{LC}\d][\p{LC}\d._%+-]{0,127}+|\p{Lo}(?<!\p{Lo}{2})[\p{Lo}\d._%+-]{0,127}+(?<!\d))"
+        r"@(?:[\p{L}\d-]{1,63}+\.){1,8}(?:\p{LC}{2,24}|\p{Lo}{2,24})",
+        _invent_email,
+        F.lower,
+        _cased_like,
     ),
     "iban": Kind(
-        r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2}(?: ?[A-Z\d]{3}\d){0,4}(?: ?\d{1,3})?(?![\p{L}\d])",
+        r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2}(?: ?[A-Z\d]{3}\d){0,4}(?: ?\d{1,3})?(?![\p{LC}\d])",
         _invent_iban,
         _compact,
         _spaced_like,

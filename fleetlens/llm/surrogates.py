@@ -20,6 +20,7 @@ from fleetlens.llm.entities import (
     GIVEN_NAMES,
     IDENTIFIERS,
     NAME_PART,
+    PERSON_START,
     TITLE,
     WORD_START,
     Draw,
@@ -86,7 +87,7 @@ def _person_pattern(given_names: Sequence[str]) -> str:
     given = "|".join(map(re.escape, sorted(given_names))) or "(?!)"
     initial, particle = r"(?:\p{Lu}\. )?", "(?:(?:van der|van|von|de la|de|di) )?"
     titled, named = f"(?:{TITLE} ){{1,3}}+(?:{NAME_PART} )?", f"(?:(?:{given}) ){{1,3}}"
-    return rf"(?=\p{{Lu}})(?:{titled}|{named}){initial}{particle}{NAME_PART}"
+    return f"{PERSON_START}(?:{titled}|{named}){initial}{particle}{NAME_PART}"
 
 
 def _cut_at_mentions(rows: DataFrame, person: str) -> DataFrame:
@@ -95,7 +96,7 @@ def _cut_at_mentions(rows: DataFrame, person: str) -> DataFrame:
     people = F.array_join(F.regexp_extract_all(text, F.lit(WORD_START + person), 0), " ")
     parts = F.regexp_extract_all(people, F.lit(f"{WORD_START}(?!{TITLE} ){NAME_PART}"), 0)
     any_part = F.array_join(F.array_append(F.array_distinct(parts), "(?!)"), "|")
-    before, after = rf"{WORD_START}(?:{_IDENTIFIER}|(?=\p{{Lu}})(?=(?:", rf")(?!\p{{L}})){NAME_PART})"
+    before, after = rf"{WORD_START}(?:{_IDENTIFIER}|(?=\p{{Lu}})(?=(?:", rf")(?!\p{{LC}})){NAME_PART})"
     return with_column_once(rows, "pattern", F.concat(F.lit(before), any_part, F.lit(after))).select(
         F.monotonically_increasing_id().alias("row"),
         F.col("document").withField("text", F.lit("")).alias("document"),
