@@ -99,7 +99,7 @@ def file_retention_plan(
 
     Writes the plan as ``table``; no file is touched.
     """
-    plan = retention.file_plan(FleetTables(spark, data_dir).files(), rules, as_of)
+    plan = retention.file_plan(FleetTables(spark, data_dir).listing(), rules, as_of)
     return OutputFolder(spark, output_dir, data_dir).write_table(plan)
 
 
@@ -107,7 +107,7 @@ def file_retention_counts(
     spark: SparkSession, data_dir: str, *, rules: Sequence[FileRule] = STANDARD_FILE_RULES, as_of: datetime = AS_OF
 ) -> DataFrame:
     """How many files each retention rule covers before and after a purge, and the bytes that it would free."""
-    return retention.file_counts(FleetTables(spark, data_dir).files(), rules, as_of)
+    return retention.file_counts(FleetTables(spark, data_dir).listing(), rules, as_of)
 
 
 def backup_log_rotation(
@@ -117,7 +117,7 @@ def backup_log_rotation(
 
     Writes the plan as ``table``; no file is touched.
     """
-    plan = retention.job_log_rotation(FleetTables(spark, data_dir).files(), keep)
+    plan = retention.job_log_rotation(FleetTables(spark, data_dir).listing(), keep)
     return OutputFolder(spark, output_dir, data_dir).write_table(plan)
 
 

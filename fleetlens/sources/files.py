@@ -4,7 +4,7 @@ Every text operator takes rows shaped like the ``host_files`` table, so the same
 that were collected into Parquet and files that still lie in a folder.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import file_name, lines_of, matches_glob
@@ -15,21 +15,25 @@ from fleetlens.storage import qualified
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """One ``host_files`` row per file below a folder, with ``mtime`` in UTC.
 
-    A file's host is the subfolder that it lies under, or else the folder itself. Spark skips empty files and
-    names that start with ``_`` or ``.``. A file is opened only if the query uses its ``file_text``, so this
-    also serves as a plain listing.
+    Spark skips empty files and names that start with ``_`` or ``.``. A file is opened only if the query uses
+    its ``file_text``.
     """
     files = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    depth = qualified(spark, folder).count("/")
-    return files.withColumn("pieces", F.split("path", "/")).select(
+    return files.select(
         F.col("path").alias("file_path"),
-        F.expr(f"pieces[least({depth}, size(pieces) - 2)] AS host_name"),
+        host_below(qualified(spark, folder), F.col("path")).alias("host_name"),
         from_epoch_micros(F.unix_micros("modificationTime")).alias("mtime"),
         F.col("length").alias("size_bytes"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
     )
 
 
+def host_below(root: str, path: Column) -> Column:
+    """A file's host: the subfolder of the qualified ``root`` that it lies under, or else that folder itself."""
+    pieces = F.split(path, "/")
+    return pieces[F.least(F.lit(root.count("/")), F.size(pieces) - 2)]
+
+
 def read_metrics_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Well-formed CSV with a header and ``NA`` for missing values. Without a schema, an extra pass infers one."""
     return spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None, nullValue="NA")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.sources.files import named, read_folder
+from fleetlens.sources.listings import list_folder
 from fleetlens.sources.schemas import BUCKET, SCHEMAS
 from fleetlens.storage import exists
 
@@ -47,6 +48,12 @@ class FleetTables:
             return named(self["host_files"], pattern)
         return read_folder(self.spark, self.folder, pattern)
 
+    def listing(self) -> DataFrame:
+        """All host files without their text, empty and hidden ones included."""
+        if exists(self.spark, table_path(self.folder, "host_files")):
+            return self["host_files"].drop("file_text")
+        return list_folder(self.spark, self.folder)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up each of its files once, as it lands."""
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
