@@ -67,9 +67,10 @@ def rank_hosts(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tol
     evenly: trust among the hosts that it links to, distrust among those that link to it. This is personalised
     PageRank in units of one seed, so a threshold means the same in a graph of any size.
 
-    Each step moves only what the step before added. The last is the first that adds no more than ``tolerance``
-    of all seeded trust and distrust, so the number of steps has a bound that does not depend on the graph. Hosts
-    that nothing reaches have no row.
+    Each step moves only what the step before added, and adds at most ``damping`` times as much. The steps end
+    when all later ones together could not add more than ``tolerance`` of one seed, even if it all gathered on one
+    host. So every score is within ``tolerance`` of the exact one, and the number of steps grows at most with the
+    logarithm of the number of seeds. Hosts that nothing reaches have no row.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError(f"Need 0 <= damping < 1 and tolerance > 0, got {damping} and {tolerance}")
@@ -80,12 +81,10 @@ def rank_hosts(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tol
     first = seeds.selectExpr("host", "stack(2, true, double(trust), false, double(distrust)) AS (trusting, gain)")
     steps = [materialize(first.where("gain > 0"))]
     totals = [F.expr("sum(IF(trusting, gain, 0)) AS trust"), F.expr("sum(IF(trusting, 0, gain)) AS distrust")]
-    seeded = added = steps[0].select(totals).fillna(0).first()
-    while any(new > tolerance * whole for new, whole in zip(added, seeded)):
+    while max(steps[-1].select(totals).fillna(0).first()) * damping / (1 - damping) > tolerance:
         passed = lookup(arcs, steps[-1], ["host", "trusting"])
         received = passed.groupBy(F.col("receiver").alias("host"), "trusting")
         steps.append(materialize(received.agg(F.expr("sum(gain * share) AS gain"))))
-        added = steps[-1].select(totals).fillna(0).first()
 
     standing = materialize(reduce(DataFrame.union, steps).groupBy("host").agg(*totals))
     release(arcs, *steps)

@@ -1,5 +1,6 @@
 """URL rules by hand, and the spread of trust against linear algebra. All hosts are made up."""
 
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -83,6 +84,26 @@ def test_scores_solve_the_pagerank_equations_in_a_graph_with_cycles_and_a_hub(sp
         assert scores[:, channel] == pytest.approx(exact, abs=1e-3)
 
 
+@pytest.mark.parametrize("unrelated", [0, 3000])
+def test_unrelated_seed_hosts_change_no_verdict(pages, unrelated):
+    chain = ["spam.net", *(f"hop{hop}.test" for hop in range(1, 7))]
+    rows = [(f"http://{host}/", f'<a href="http://{target}/">') for target, host in pairwise(chain)]
+    rows += [(f"http://seed{number}.net/", "") for number in range(unrelated)]
+    judged = filter_urls(pages(rows), URL_RULES).where("rule IS NULL")
+    assert_same_rows(
+        judged.select("host", "verdict", "distrust").collect(),
+        [(chain[hop], "block" if hop <= 5 else "allow", 0.85**hop) for hop in range(1, 7)],
+    )
+
+
+def test_distrust_that_is_spread_thinly_still_gathers_on_one_host(pages):
+    relays = [f"http://relay{number}.test/" for number in range(2000)]
+    rows = [(url, '<a href="http://spam.net/">') for url in relays]
+    rows.append(("http://hub.test/", "".join(f'<a href="{url}">' for url in relays)))
+    blocked = filter_urls(pages(rows), URL_RULES).where("verdict = 'block'")
+    assert_same_rows(blocked.select("host", "distrust").collect(), [("hub.test", 0.85**2)])
+
+
 def test_a_block_wins_a_tie_of_rules(pages):
     rules = [UrlRule("allow", "a.test"), UrlRule("block", "a.test")]
     assert filter_urls(pages([("http://a.test/", "")]), rules).first().verdict == "block"
