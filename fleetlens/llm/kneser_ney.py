@@ -1,5 +1,6 @@
 """An interpolated Kneser-Ney model of characters (Chen and Goodman, 1998), held in sorted arrays of hashes."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -23,6 +24,20 @@ class _HashArray(NamedTuple):
         return np.where(self.keys[slots] == keys, self.values[slots], default)
 
 
+class OrderCounts(NamedTuple):
+    """The n-grams that a model holds of one order, one row of code points each, with their positive ``counts``.
+
+    The rest describes all n-grams of that order, held or pruned: ``totals`` has the sum of the counts in each
+    row's context, and ``once`` and ``twice`` are the numbers of n-grams with a count of 1 and 2.
+    """
+
+    grams: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    once: int
+    twice: int
+
+
 @dataclass(frozen=True)
 class KneserNeyModel:
     """For each order from 1 up: each n-gram's discounted share, and what each context leaves to the order below."""
@@ -35,18 +50,27 @@ class KneserNeyModel:
         orders = []
         while grams.shape[1]:
             once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
+            _, context_of = np.unique(_keys(grams[:, :-1]), return_inverse=True)
+            orders.append(OrderCounts(grams, counts, np.bincount(context_of, counts)[context_of], once, twice))
+            # A shorter n-gram counts the different characters that it follows.
+            _, first, counts = np.unique(_keys(grams[:, 1:]), return_index=True, return_counts=True)
+            grams = grams[first, 1:]
+        return cls.from_orders(reversed(orders))
+
+    @classmethod
+    def from_orders(cls, counted: Iterable[OrderCounts]) -> Self:
+        """Fit a model to each order from 1 up. A context leaves the mass of its pruned n-grams to the order below."""
+        orders = []
+        for grams, counts, totals, once, twice in counted:
             discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
-            contexts, context_of, followers = np.unique(_keys(grams[:, :-1]), return_inverse=True, return_counts=True)
-            totals = np.bincount(context_of, counts)
+            contexts, first, context_of = np.unique(_keys(grams[:, :-1]), return_index=True, return_inverse=True)
+            pruned = totals[first] - np.bincount(context_of, counts)
             keys = _keys(grams)
             by_key = np.argsort(keys)
-            shares = ((counts - discount) / totals[context_of]).astype(np.float32)
-            left_over = (discount * followers / totals).astype(np.float32)
+            shares = ((counts - discount) / totals).astype(np.float32)
+            left_over = ((discount * np.bincount(context_of) + pruned) / totals[first]).astype(np.float32)
             orders.append((_HashArray(keys[by_key], shares[by_key]), _HashArray(contexts, left_over)))
-            # A shorter n-gram counts the different characters that it follows.
-            _, first, counts = np.unique(_keys(grams[:, 1:]), return_index=True, return_counts=True)
-            grams = grams[first, 1:]
-        return cls(tuple(reversed(orders)))
+        return cls(tuple(orders))
 
     def bits(self, keys: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """The surprise at the last character of each n-gram, given the n-grams' :func:`lookup_keys`."""

@@ -10,6 +10,7 @@ languages can be trusted. The final models are then fitted to all counts.
 
 import math
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,9 @@ from pyspark.sql.types import StructType
 from fleetlens.llm.arrays import Ragged, window_hashes
 from fleetlens.llm.chunks import Columns, map_chunks, map_partitions
 from fleetlens.llm.expressions import text_or_empty
-from fleetlens.llm.kneser_ney import KneserNeyModel, lookup_keys
+from fleetlens.llm.kneser_ney import KneserNeyModel, OrderCounts, lookup_keys
 from fleetlens.llm.words import Words, folded_words
+from fleetlens.primitives.joins import lookup
 from fleetlens.primitives.ranking import top_per_group
 from fleetlens.storage import materialize, release
 
@@ -30,6 +32,8 @@ UNDETERMINED = "und"
 _SEPARATOR = r"[^\p{L}\p{M}]+()"
 _TEMPERATURES = np.geomspace(0.5, 50, 41)
 _PREDICTION = "lang_pred string, score double, cross_entropy double, rejected boolean"
+# The columns that name one order of one model.
+_MODEL_ORDER = ("early", "lang", "width")
 
 
 @dataclass(frozen=True)
@@ -64,9 +68,12 @@ def fit_language_models(
 ) -> LanguageModels:
     """Learn from ``text`` and ``lang`` of all rows that have a language and a letter.
 
-    The models hold at most ``max_grams`` n-grams of the highest order, an equal number of the most frequent for
-    each language, which bounds what is broadcast. Calibration uses at most ``calibration_texts`` distinct texts
-    of a language. A language with too few of them to promise ``false_rejection_rate`` rejects nothing.
+    Discounts, context totals and continuation counts come from all n-grams. Only then are the models pruned, to
+    bound what is broadcast: they hold at most ``max_grams`` n-grams of each order, an equal number of the most
+    frequent for each language, and the mass of the others goes to the order below.
+
+    Calibration uses at most ``calibration_texts`` distinct texts of a language. A language with too few of them
+    to promise ``false_rejection_rate`` rejects nothing.
     """
     texts = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), text_or_empty())
     sizes = texts.groupBy("lang").count().limit(max_languages + 1).collect()
@@ -80,13 +87,13 @@ def fit_language_models(
     texts = texts.withColumn("lot", lot).withColumn("set_aside", F.col("lot") < rates[F.col("lang")])
 
     counts = materialize(_count_grams(texts, order))
-    kept = top_per_group(counts, ["lang"], [F.desc("n"), "gram"], max_grams // max(len(sizes), 1))
-    table = kept.drop("rank_no").toArrow()
-    release(counts)
+    grams = materialize(_all_orders(counts, order))
+    early, final = _estimate(grams, order, max_grams // max(len(sizes), 1))
+    release(counts, grams)
 
-    tried = _try(texts.where("set_aside"), _estimate(table, "n_early", order))
+    tried = _try(texts.where("set_aside"), early)
     trials = top_per_group(tried, ["lang"], ["lot"], calibration_texts).toArrow()
-    return _calibrated(_estimate(table, "n", order), trials, false_rejection_rate)
+    return _calibrated(final, trials, false_rejection_rate)
 
 
 def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
@@ -161,13 +168,45 @@ def _count_grams(texts: DataFrame, order: int) -> DataFrame:
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("n_early").alias("n_early"))
 
 
-def _estimate(counts: pa.Table, column: str, order: int) -> LanguageModels:
-    languages, models = tuple(sorted(counts["lang"].unique().to_pylist())), []
-    for language in languages:
-        own = counts.filter(pc.and_(pc.equal(counts["lang"], language), pc.greater(counts[column], 0)))
-        grams = np.frombuffer(b"".join(own["gram"].to_numpy()), "<u4").reshape(-1, order)
-        models.append(KneserNeyModel.estimate(grams, own[column].to_numpy()))
-    return LanguageModels(order, languages, tuple(models), np.full(len(languages), np.inf))
+def _all_orders(counts: DataFrame, order: int) -> DataFrame:
+    """The count ``n`` of each n-gram of any ``width``, once for the ``early`` models and once for the final ones."""
+    longest = counts.selectExpr("lang", "gram", "stack(2, true, n_early, false, n) AS (early, n)").where("n > 0")
+    orders = [longest.withColumn("width", F.lit(order))]
+    for width in range(order - 1, 0, -1):
+        # A shorter n-gram counts the different characters, of four bytes each, that it follows.
+        endings = orders[-1].groupBy("early", "lang", F.expr("substring(gram, 5)").alias("gram"))
+        orders.append(endings.agg(F.count("*").alias("n")).withColumn("width", F.lit(width)))
+    return reduce(DataFrame.unionByName, orders)
+
+
+def _estimate(grams: DataFrame, order: int, limit: int) -> tuple[LanguageModels, LanguageModels]:
+    """The early and the final models, fitted to all ``grams`` and pruned to ``limit`` for each language and order."""
+    tallies = grams.groupBy(*_MODEL_ORDER).agg(F.expr("count_if(n = 1)"), F.expr("count_if(n = 2)")).collect()
+    rare = {(early, lang, width): (once, twice) for early, lang, width, once, twice in tallies}
+    languages = tuple(sorted({row.lang for row in tallies}))
+
+    context = F.expr("substring(gram, 1, length(gram) - 4)").alias("context")
+    totals = grams.groupBy(*_MODEL_ORDER, context).agg(F.sum("n").alias("total"))
+    frequent = top_per_group(grams, _MODEL_ORDER, [F.desc("n"), "gram"], limit).select(*grams.columns, context)
+    kept = materialize(lookup(frequent, totals, ["context", *_MODEL_ORDER]).drop("context"))
+
+    def counted(own: pa.Table, early: bool, language: str, width: int) -> OrderCounts:
+        rows = own.filter(pc.equal(own["width"], width))
+        points = np.frombuffer(b"".join(rows["gram"].to_numpy()), "<u4").reshape(-1, width)
+        once, twice = rare.get((early, language, width), (0, 0))
+        return OrderCounts(points, rows["n"].to_numpy(), rows["total"].to_numpy(), once, twice)
+
+    def fitted(early: bool) -> LanguageModels:
+        table, models = kept.where(F.col("early") == early).drop("early").toArrow(), []
+        for language in languages:
+            own = table.filter(pc.equal(table["lang"], language))
+            orders = (counted(own, early, language, width) for width in range(1, order + 1))
+            models.append(KneserNeyModel.from_orders(orders))
+        return LanguageModels(order, languages, tuple(models), np.full(len(languages), np.inf))
+
+    both = fitted(early=True), fitted(early=False)
+    release(kept)
+    return both
 
 
 def _try(texts: DataFrame, models: LanguageModels) -> DataFrame:

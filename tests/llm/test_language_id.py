@@ -32,10 +32,11 @@ def textbook_probability(counts: Counter, gram: str) -> float:
     return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers)
 
 
-def test_probabilities_follow_the_formula_and_add_up_to_one():
-    def points(grams) -> np.ndarray:
-        return np.array([list(map(ord, gram)) for gram in grams], np.uint32)
+def points(grams) -> np.ndarray:
+    return np.array([list(map(ord, gram)) for gram in grams], np.uint32)
+
 
+def test_probabilities_follow_the_formula_and_add_up_to_one():
     text = sentence(Random(1), SYLLABLES["bb"], 40)
     counts = Counter(text[at : at + 3] for at in range(len(text) - 2))
     model = KneserNeyModel.estimate(points(counts), np.array(list(counts.values())))
@@ -46,6 +47,22 @@ def test_probabilities_follow_the_formula_and_add_up_to_one():
         assert sum(seen) + unseen * (CODE_POINTS - len(seen)) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("max_grams", [20, 300, 1_000_000])
+def test_all_counts_shape_a_model_and_pruned_mass_backs_off(spark, max_grams):
+    texts = {lang: sentence(Random(3), SYLLABLES[lang], 200) for lang in ("bb", "cc")}
+    fitted = fit_language_models(spark.createDataFrame(texts.items(), "lang string, text string"), max_grams=max_grams)
+    assert fitted.languages == tuple(texts)
+    for text, model in zip(texts.values(), fitted.models, strict=True):
+        counts = Counter(f"   {word} "[at : at + 4] for word in text.split() for at in range(len(word) + 1))
+        whole = KneserNeyModel.estimate(points(counts), np.array(list(counts.values())))
+        for (shares, _), (all_shares, _) in zip(model.orders, whole.orders, strict=True):
+            assert shares.values == pytest.approx(all_shares.get(shares.keys, 0.0))
+            assert len(shares.keys) == min(len(all_shares.keys), max_grams // 2)
+        for context in {gram[:-1] for gram in counts}:
+            *seen, unseen = 2 ** -model.bits(lookup_keys(points(context + char for char in [*set(text), "😀"])))
+            assert sum(seen) + unseen * (CODE_POINTS - len(seen)) == pytest.approx(1)
+
+
 @pytest.mark.parametrize("max_grams", [300, 1_000_000])
 def test_known_languages_are_told_apart_and_others_rejected(spark, documents, max_grams):
     dice = Random(2)
