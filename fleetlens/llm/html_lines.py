@@ -41,10 +41,14 @@ _FURNITURE_HEADING = re.compile(
         | (?:leser)?kommentare? | commentaires? | comentarios? )[\W\d]*+""",
     re.IGNORECASE | re.VERBOSE,
 )
+# A quoted value may have any length, but a distant quote closes it only if the tag can go on from there. Otherwise
+# the value was left unclosed, and must not swallow the text up to the next quote.
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)
-           | (/?)([a-z][^\s/<>]*+)((?:=\s*+"[^"]{0,4096}+"|=\s*+'[^']{0,4096}+'|[^>=]++|=)*+)>?
+           | (/?)([a-z][^\s/<>]*+)
+             ((?: =\s*+(?: "[^"]{0,4096}+" | '[^']{0,4096}+' | (?:"[^"]*+"|'[^']*+')(?=\s|/?>|\Z|[\w:-]++=["']) )
+                | [^>=]++ | = )*+)>?
            | [!?/][^>]*+>? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
@@ -55,6 +59,8 @@ _DESCRIPTIVE_CLASS = re.compile(
     r"(?<![a-z])(?:(?:has|with|no|tag|category)[-_]\S*|(?:article|entry|post|section)[-_]+header)"
 )
 _OVERLONG_REFERENCE = re.compile(r"&#\d{32,};?")
+# Longer attribute strings are parsed anew each time, so that the cache stays small.
+_MAX_CACHED_CHARS = 2048
 
 
 @dataclass(eq=False, slots=True)
@@ -144,7 +150,8 @@ class _Reader:
         is_empty = tag in _VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/"
         if is_empty or (tag == "a" and "href" not in attributes.lower()):
             return
-        parent, (classes, marks, is_main) = self._top, _describe(tag, attributes[:2048])
+        describe = _describe if len(attributes) <= _MAX_CACHED_CHARS else _describe.__wrapped__
+        parent, (classes, marks, is_main) = self._top, describe(tag, attributes)
         element = Element(tag, parent, parent.container, tag if tag in _BLOCKS else parent.block, parent.style)
         element.depth = parent.depth + (tag in _CONTAINERS)
         element.article_depth = element.depth if is_main else parent.article_depth

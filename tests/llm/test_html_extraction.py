@@ -63,6 +63,19 @@ def test_an_article_keeps_its_last_table_listing_or_part(box, ending, text):
     assert main_text(f"<body><div>{MENU}</div><{box}>{ARTICLE}{ending}</{box}><div>{MENU}") == f"{EXPECTED}\n{text}"
 
 
+@pytest.mark.parametrize("marker", ['class="ad"', "id=notice", 'role="banner"', "hidden", 'style="display: none"'])
+@pytest.mark.parametrize("quote", ['"', "'"])
+@pytest.mark.parametrize("filler", ["abc", "<b>x</b>"])
+def test_a_marker_counts_after_an_attribute_of_any_length(marker, quote, filler):
+    box = f"<div data-state={quote}{filler * 1000}{quote} {marker}><p>{BLURB}</div>"
+    assert main_text(f"<article><h1>Title</h1><p>{FIRST}</p>{box}{REST}</article>") == EXPECTED
+
+
+def test_an_unclosed_quote_does_not_swallow_a_long_article():
+    html = '<div class="text>' + f"<p>{FIRST}" * 100 + f'</div><div class="footer">{BLURB}</div>'
+    assert main_text(html) == "\n".join([FIRST] * 100)
+
+
 def test_references_are_decoded_once_and_inline_markup_leaves_no_gap():
     html = '<p title="a > b"> Fish &amp;amp;\n\tch<b>ip</b>s &lt;p&gt; &#233;&#x1F600; 1 < 2 <a href=x>here</a>. '
     assert main_text(html) == "Fish &amp; chips <p> é😀 1 < 2 here."
