@@ -101,6 +101,14 @@ class Ragged:
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
 
+def places_in_queue(queues: np.ndarray) -> np.ndarray:
+    """For each entry, how many earlier entries have the same value."""
+    order = np.argsort(queues, kind="stable")
+    places = np.empty(len(queues), np.int64)
+    places[order] = np.arange(len(queues)) - np.searchsorted(queues[order], queues[order])
+    return places
+
+
 def scramble(numbers: np.ndarray) -> np.ndarray:
     """A one-to-one map of unsigned 64-bit numbers in which every input bit moves every output bit."""
     for _ in range(2):

@@ -1,7 +1,8 @@
 """The corpus operators as jobs over a data folder, with their production settings.
 
-The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``pages`` (``page_id``, ``url``, ``html``) and
-``benchmark`` (``item_id``, ``text``). Each operator's docstring says how it treats null, empty and repeated rows.
+The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``pages`` (``page_id``, ``url``, ``html``),
+``benchmark`` (``item_id``, ``text``), ``embeddings`` (``vec_id``, ``embedding``) and ``conversations`` (``conv_id``,
+``turn``, ``role``, ``text``). Each operator's docstring says how it treats null, empty and repeated rows.
 """
 
 import os
@@ -9,13 +10,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.conversation_repair import repair_conversations
 from fleetlens.llm.decontamination import find_contamination
 from fleetlens.llm.html_extraction import extract_main_text
 from fleetlens.llm.language_id import fit_language_models, identify_languages
 from fleetlens.llm.lm_scoring import score_documents
 from fleetlens.llm.near_duplicates import find_near_duplicates
+from fleetlens.llm.nearest_neighbours import build_index, search
 from fleetlens.llm.packing import cut_pieces, pack_pieces, shards_for
 from fleetlens.llm.quality import assess_quality
+from fleetlens.llm.spelling_variants import group_spelling_variants, letter_runs
 from fleetlens.llm.surrogates import replace_personal_data
 from fleetlens.llm.token_store import read_token_store, with_binary_ids, write_token_store
 from fleetlens.llm.tokenization import Encoding
@@ -117,7 +121,29 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replaced.select("doc_id", "text", F.size("entities").cast("long").alias("n_entities"), "entities")
 
 
-JOBS = (
+def nearest_embeddings(spark: SparkSession, data_dir: str, *, query_step: int = 100) -> DataFrame:
+    """The ten nearest of all other vectors, for each vector whose id is a multiple of the query step."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % query_step == 0))
+
+
+def conversation_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults of each conversation, and the cheapest edits that repair its structure."""
+    return repair_conversations(read_table(spark, data_dir, "conversations")).report()
+
+
+def repaired_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of each conversation after the cheapest repair of its structure."""
+    return repair_conversations(read_table(spark, data_dir, "conversations")).turns()
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recurring word of the documents with the more usual spelling that it is a variant of."""
+    return group_spelling_variants(letter_runs(read_table(spark, data_dir, "documents")))
+
+
+# These give a result for each document or page.
+DOCUMENT_JOBS = (
     url_verdicts,
     page_texts,
     predicted_languages,
@@ -129,6 +155,7 @@ JOBS = (
     packed_pieces,
     stored_token_ids,
 )
+JOBS = (*DOCUMENT_JOBS, nearest_embeddings, conversation_audits, repaired_turns, spelling_groups)
 
 
 def _in_fold(fold: int, of: int) -> Column:

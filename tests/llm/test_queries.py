@@ -22,6 +22,8 @@ COLUMNS = {
     "documents": {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"},
     "pages": {"page_id": "int64", "url": "string", "html": "string"},
     "benchmark": {"item_id": "int64", "text": "string"},
+    "embeddings": {"vec_id": "int64", "embedding": pa.list_(pa.float32())},
+    "conversations": {"conv_id": "int64", "turn": "int64", "role": "string", "text": "string"},
 }
 # Names that the operators use for their own columns.
 CLASHING = "Quality entities held_out score row copy digest host place rule kind lot ids length document a.b".split()
@@ -49,7 +51,7 @@ def odd_dir(tmp_path_factory) -> str:
     )
 
 
-@pytest.mark.parametrize("job", queries.JOBS)
+@pytest.mark.parametrize("job", queries.DOCUMENT_JOBS)
 def test_every_odd_row_gets_a_result_by_a_plan_that_can_scale(spark, odd_dir, written_plans, job):
     result = job(spark, odd_dir)
     ids = [row[0] for row in result.collect() if row.asDict().get("piece", 0) == 0]
