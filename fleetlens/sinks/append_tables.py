@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from fleetlens.primitives.joins import lookup
 from fleetlens.sinks.buckets import DatabaseBuckets, Reach
 from fleetlens.sources.schemas import BUCKET
-from fleetlens.storage import exists
+from fleetlens.storage import child_names, exists, literal_glob
 
 
 class AppendTable:
@@ -38,7 +38,11 @@ class AppendTable:
 
     def read(self, reach: Reach | None = None) -> DataFrame:
         """The stored rows; of a table in buckets, only those within a ``reach`` if one is given."""
-        return scan(self._spark, [self.path] if exists(self._spark, self.path) else [], self.schema, reach)
+        if reach is None:
+            return scan(self._spark, [self.path] if exists(self._spark, self.path) else [], self.schema)
+        wanted = {f"{BUCKET}={part}" for part in reach.parts}
+        folders = [f"{self.path}/{name}" for name in child_names(self._spark, self.path) if name in wanted]
+        return scan(self._spark, folders, self.schema).where(reach.bounds)
 
     def append_new(self, rows: DataFrame, reach: Reach | None = None) -> None:
         """Add the rows whose key is not stored yet. They must hold each key once, and lie within ``reach``."""
@@ -47,92 +51,67 @@ class AppendTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking for stored copies."""
         rows = rows.select(self.schema.names)
-        # Sorted files let readers skip row groups by the leading key columns.
-        _append(self._buckets.writer(rows) if self._buckets else rows.sortWithinPartitions(self.key).write, self.path)
+        # Sorted files let readers skip row groups by the leading columns.
+        if self._buckets:
+            _append(self._buckets.gathered(rows, ["dbid", "snap_id"]).write.partitionBy(BUCKET), self.path)
+        else:
+            _append(rows.sortWithinPartitions(self.key).write, self.path)
 
+    def append_by_day(self, rows: DataFrame, reach: Reach) -> None:
+        """Like :meth:`append_new`, for a table in buckets and rows that have copies and an extra column ``day``.
 
-class DayTable:
-    """A table stored by the date in its ``day`` column, so that a batch touches only its own days.
+        One range sort drops the copies and gives each file a stretch of time, which lets a zone map skip it.
+        """
+        order = [BUCKET, "day", "dbid", "snap_id"]
+        absent = lookup(rows, self.read(reach), self.key, "left_anti").select(*self.schema.names, "day")
+        ranged = absent.withColumn(BUCKET, self._buckets.value).repartitionByRange(*order).distinct()
+        _append(ranged.sortWithinPartitions(order).drop("day").write.partitionBy(BUCKET), self.path)
 
-    A long history can keep one folder per month instead; days are then skipped by file statistics.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        day: str,
-        key: Sequence[str] | None = None,
-        *,
-        monthly_folders: bool = False,
-    ) -> None:
+class DayTable:
+    """A table of distinct rows, stored by the date in its ``day`` column, so that a batch touches only its own days."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, day: str) -> None:
         self._spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
-        self.key = list(key or self.schema.names)
         self.day = day
-        self._is_monthly = monthly_folders
-        self._stored_schema = StructType.fromDDL(f"{schema}, month date") if monthly_folders else self.schema
-
-    def days_in(self, rows: DataFrame) -> list[date]:
-        """The days that ``rows`` touch. The calendar bounds this list, whatever the number of rows."""
-        return [row[0] for row in rows.select(self.day).distinct().collect()]
 
     def stored_days_in(self, rows: DataFrame) -> list[date]:
-        """The days on which to look for stored rows like ``rows``: none while the table is new."""
-        return self.days_in(rows) if exists(self._spark, self.path) else []
+        """The days on which to look for stored rows like ``rows``. The calendar bounds this list."""
+        return [row[0] for row in rows.select(self.day).distinct().collect()] if exists(self._spark, self.path) else []
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The stored rows of some days, or of all."""
-        stored = scan(self._spark, [self.path] if exists(self._spark, self.path) else [], self._stored_schema)
+        """The stored rows of some days, or of all. The folders of other days are not even listed."""
+        names = {name for name in child_names(self._spark, self.path) if name.startswith(f"{self.day}=")}
         if days is not None:
-            stored = stored.where(_among(self.day, days))
-            if self._is_monthly:
-                stored = stored.where(_among("month", [day.replace(day=1) for day in days]))
-        return stored.select(self.schema.names)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without looking for stored copies."""
-        _append(self._writer(rows), self.path)
+            names &= {f"{self.day}={day}" for day in days}
+        if not names:
+            return empty_frame(self._spark, self.schema)
+        reader = self._spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*[literal_glob(f"{self.path}/{name}") for name in names]).select(self.schema.names)
 
     def append_new(self, rows: DataFrame, days: Sequence[date]) -> None:
-        """Add the rows, all of them on ``days``, whose key is not stored yet. ``rows`` must hold each key once."""
-        self.append_absent(rows, self.read(days))
-
-    def append_absent(self, rows: DataFrame, stored: DataFrame) -> None:
-        """Like :meth:`append_new`, for a caller that has narrowed down the ``stored`` rows that could be copies."""
-        self.append(lookup(rows, stored, self.key, "left_anti", nulls_match=True))
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows, folder = rows.select(self.schema.names), self.day
-        if self._is_monthly:
-            rows, folder = rows.withColumn("month", F.trunc(self.day, "month")), "month"
+        """Add those of some distinct rows that are not stored yet on ``days``."""
+        names = self.schema.names
+        absent = lookup(rows.select(names), self.read(days), names, "left_anti", nulls_match=True)
         # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-        return rows.hint("rebalance", self.day).write.partitionBy(folder)
+        _append(absent.hint("rebalance", self.day).write.partitionBy(self.day), self.path)
 
 
-def scan(spark: SparkSession, paths: Sequence[str], schema: StructType, reach: Reach | None = None) -> DataFrame:
-    """The Parquet rows in some folders, or those within a ``reach`` if the folders are in buckets."""
-    if reach is not None:
-        paths = [folder for path in paths for folder in reach.folders(spark, path)]
+def scan(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of some Parquet files, and of all that lie below some folders."""
     if not paths:
         return empty_frame(spark, schema)
-    rows = spark.read.schema(schema).parquet(*paths, recursiveFileLookup=len(paths) > 1).drop(BUCKET)
-    return rows if reach is None else rows.where(reach.bounds)
+    return spark.read.schema(schema).parquet(*map(literal_glob, paths), recursiveFileLookup=True)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that Spark knows to be empty, so that it drops the joins and unions with it."""
-    return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def _append(writer: DataFrameWriter, path: str) -> None:
     # Hadoop's committer publishes every task file staged under its attempt number, which is normally always 0.
     # With a number of its own, a write cannot publish what a killed one left behind.
     writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30)).parquet(path, mode="append")
-
-
-def _among(column: str, days: Sequence[date]) -> str:
-    literals = ", ".join(f"DATE '{day}'" for day in sorted(set(days)))
-    return f"{column} IN ({literals})" if days else "false"

@@ -1,9 +1,10 @@
-"""Stored tables in folders by database, so that a batch reads and writes only its own part of them."""
+"""Stored tables in folders by database, key or day, so that a batch reads and writes only its own part of them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.sources.schemas import BUCKET
@@ -11,30 +12,40 @@ from fleetlens.storage import child_names, make_folder
 
 
 class Reach(NamedTuple):
-    """The part of a table that a batch can touch: some folders, and ``bounds`` that Parquet statistics can test."""
+    """What of a table a batch can touch: some ``parts``, and ``bounds`` that Parquet statistics can test."""
 
-    buckets: frozenset[int]
-    bounds: str
+    parts: frozenset[str]
+    bounds: Column | str
 
-    def folders(self, spark: SparkSession, path: str) -> list[str]:
-        """Those of its folders that the table at ``path`` has. No other folder is even listed."""
-        wanted = {f"{BUCKET}={bucket}" for bucket in self.buckets}
-        return [f"{path}/{name}" for name in child_names(spark, path) if name in wanted]
 
+@dataclass(frozen=True, eq=False)
+class Parts:
+    """Divides a table into folders ``<name>=<value>``. The value depends only on a row's key."""
 
-@dataclass(frozen=True)
-class DatabaseBuckets:
-    """Deals databases to ``count`` folders by a hash of ``dbid``."""
+    name: str
+    value: Column
 
-    count: int
+    def gathered(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Ready rows to be written: a small part by one task, a large one by many, sorted so that bounds skip most."""
+        dealt = rows.withColumn(self.name, self.value).hint("rebalance", self.name)
+        return dealt.sortWithinPartitions(self.name, *order)
+
+
+def hash_buckets(spark: SparkSession, folder: str, name: str, column: str) -> Parts:
+    """Parts by a hash of one column. The first run in ``folder`` fixes their number, at its shuffle partitions."""
+    marker = f"{folder}/_buckets"
+    if not child_names(spark, marker):
+        make_folder(spark, f"{marker}/{spark.conf.get('spark.sql.shuffle.partitions')}")
+    return Parts(name, F.pmod(F.xxhash64(column), F.lit(int(child_names(spark, marker)[0]))))
+
+
+class DatabaseBuckets(Parts):
+    """Parts by a hash of ``dbid``, which all tables of one job share."""
 
     @classmethod
     def of_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """The buckets of a job's tables. The first run fixes their number, at its number of shuffle partitions."""
-        marker = f"{folder}/_buckets"
-        if not child_names(spark, marker):
-            make_folder(spark, f"{marker}/{spark.conf.get('spark.sql.shuffle.partitions')}")
-        return cls(int(child_names(spark, marker)[0]))
+        """The buckets of the tables in a job's folder."""
+        return cls(BUCKET, hash_buckets(spark, folder, BUCKET, "dbid").value)
 
     def reach(self, rows: DataFrame, snapshots_around: int | None = None) -> Reach:
         """Where the databases of ``rows`` lie; if asked, only their snapshots and so many ids around those.
@@ -43,18 +54,9 @@ class DatabaseBuckets:
         """
         margins = {"dbid": 0} if snapshots_around is None else {"dbid": 0, "snap_id": snapshots_around}
         spans = [F.array(F.min(name), F.max(name)).alias(name) for name in margins]
-        found = self._dealt(rows).groupBy(BUCKET).agg(*spans).collect()
+        found = rows.groupBy(self.value.alias(BUCKET)).agg(*spans).collect()
         if not found:
             return Reach(frozenset(), "false")
         lows, highs = ({name: pick(pick(row[name]) for row in found) for name in margins} for pick in (min, max))
         bounds = [f"{name} BETWEEN {lows[name] - extra} AND {highs[name] + extra}" for name, extra in margins.items()]
-        return Reach(frozenset(row[BUCKET] for row in found), " AND ".join(bounds))
-
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Writes a small bucket as one file and a large one from many tasks, sorted so that bounds skip row groups."""
-        order = [name for name in ("dbid", "snap_id") if name in rows.columns]
-        gathered = self._dealt(rows).hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *order)
-        return gathered.write.partitionBy(BUCKET)
-
-    def _dealt(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET, F.pmod(F.xxhash64("dbid"), F.lit(self.count)))
+        return Reach(frozenset(str(row[BUCKET]) for row in found), " AND ".join(bounds))

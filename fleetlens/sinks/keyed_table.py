@@ -1,7 +1,7 @@
 """Upserts by primary key on plain Parquet."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,21 +9,18 @@ from pyspark.sql.types import StructType
 
 from fleetlens.primitives.joins import lookup
 from fleetlens.sinks.append_tables import scan
-from fleetlens.sinks.buckets import DatabaseBuckets, Reach
-from fleetlens.storage import child_names, exists
-
-_VERSION_FOLDER = re.compile(r"\d{9}-(changes|full)")
+from fleetlens.sinks.buckets import Parts, Reach, hash_buckets
+from fleetlens.sinks.layers import Layer, LayeredFolder
 
 
 class KeyedTable:
-    """A table with one row per key, stored as numbered folders of changes. It has one writer at a time.
+    """A table with one row per key, divided into parts that each have their own layers of changes.
 
-    An upsert writes only its own rows, so its cost does not grow with the table, and reading picks the
-    winning row of each key. A folder counts once Spark has marked it complete, which makes every upsert
-    all-or-nothing. After ``compact_after`` upserts the current rows are written out in full, and
-    reading starts from there. Nothing is ever deleted; see :meth:`superseded`.
+    An upsert is all-or-nothing and writes only its own rows, as a new layer of the parts that they fall in. The latest
+    upsert of a key wins, unless ``precedence`` names columns whose greatest values win first.
 
-    The latest upsert wins, unless ``precedence`` names columns whose greatest values win first.
+    A part with more than ``compact_after`` layers has its newest ones merged, and an older one only once these have
+    grown to half its size. So a row is rewritten a logarithmic number of times, and never for changes to another part.
     """
 
     def __init__(
@@ -34,66 +31,104 @@ class KeyedTable:
         key: Sequence[str] | None = None,
         *,
         precedence: Sequence[str] = (),
-        compact_after: int = 32,
-        buckets: DatabaseBuckets | None = None,
+        parts: Parts | None = None,
+        compact_after: int = 8,
+        settle_after: int | None = None,
     ) -> None:
-        """Without a ``key``, all columns together are the key."""
+        """Without a ``key``, all columns together are the key. Without ``parts``, its first column is hashed.
+
+        With ``settle_after``, a part that so many writes have passed by is merged into one layer, which is read
+        without any join. A later row simply opens it again.
+        """
         self._spark = spark
         self.path = path
         self._stored_schema = StructType.fromDDL(f"{schema}, _version int, _deleted boolean")
         self.columns = self._stored_schema.names[:-2]
         self.key = list(key or self.columns)
         self._precedence = list(precedence)
-        self._compact_after = compact_after
-        self._buckets = buckets
+        self.parts = parts or hash_buckets(spark, path, "key_bucket", self.key[0])
+        self._compact_after, self._settle_after = compact_after, settle_after
+        self._folder = LayeredFolder(spark, path, self.parts.name)
 
     def read(self, matching: DataFrame | None = None, reach: Reach | None = None) -> DataFrame:
         """The current rows, or those within ``reach`` that agree with a row of ``matching`` on its (key) columns."""
-        folders = [f"{self.path}/{name}" for name in self._live_folders()]
-        changes = scan(self._spark, folders, self._stored_schema, reach)
-        if matching is not None:
-            changes = lookup(changes, matching, matching.columns, "left_semi")
-        if len(folders) > 1:
-            rest = [name for name in self.columns if name not in self.key + self._precedence]
-            winner = F.max(F.struct(*self._precedence, "_version", "_deleted", *rest))
-            changes = changes.groupBy(self.key).agg(winner.alias("_winner")).select(*self.key, "_winner.*")
-        return changes.where("NOT _deleted").select(self.columns)
+
+        def rows(layers: Sequence[Layer]) -> DataFrame:
+            found = self._scan(layers) if reach is None else self._scan(layers).where(reach.bounds)
+            return found if matching is None else lookup(found, matching, matching.columns, "left_semi")
+
+        stacks = [stack for part, stack in self._folder.stacks().items() if reach is None or part in reach.parts]
+        current = rows([stack[0] for stack in stacks if len(stack) == 1])
+        if changes := [layer for stack in stacks for layer in stack[1:]]:
+            bases = [stack[0] for stack in stacks if len(stack) > 1]
+            older, newer = rows(bases), rows(changes)
+            if self._precedence:
+                current = current.union(self._winners(older.union(newer)))
+            else:
+                # While the changes are small, Spark broadcasts their keys, and the bulk of the table is not shuffled.
+                untouched = lookup(older, newer, self.key, "left_anti", nulls_match=True)
+                current = current.union(untouched).union(self._winners(newer) if len(changes) > len(bases) else newer)
+        return current.where("NOT _deleted").select(self.columns)
 
     def upsert(self, rows: DataFrame, *, delete_when: Column | None = None) -> None:
         """Insert or replace ``rows``, which must hold each key once, or delete those that meet a condition."""
-        self._write(rows, "changes", F.lit(False) if delete_when is None else delete_when.eqNullSafe(True))
-        if len(self._live_folders()) > self._compact_after:
-            self.compact()
+        self.prepare(rows, delete_when=delete_when)()
+
+    def prepare(self, rows: DataFrame, *, delete_when: Column | None = None) -> Callable[[], None]:
+        """Write the files of an upsert, and return the quick step that makes it count.
+
+        That lets a job write several tables at once and still change them in a chosen order.
+        """
+        number = self._folder.next_number()
+        deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
+        stamped = rows.select(*self.columns, F.lit(number).alias("_version"), deleted.alias("_deleted"))
+        return partial(self._commit, number, self._write(stamped, number))
 
     def compact(self) -> None:
-        """Write the current rows in full, so that readers no longer merge the earlier folders."""
-        self._write(self.read(), "full", F.lit(False))
+        """Merge every part into one layer."""
+        self._merge([stack for stack in self._folder.stacks().values() if len(stack) > 1], [])
 
     def is_new(self) -> bool:
         """Whether no upsert has completed yet."""
-        return not self._live_folders()
+        return self._folder.is_new()
 
     def superseded(self) -> list[str]:
-        """The folders that new readers ignore, for the table's owner to remove when convenient."""
-        live = self._live_folders()
-        return [f"{self.path}/{name}" for name in self._folders() if live and name < live[-1] and name not in live]
-
-    def _write(self, rows: DataFrame, kind: str, deleted: Column) -> None:
-        version = 1 + max((int(name[:9]) for name in self._folders()), default=0)
-        stamped = rows.select(*self.columns, F.lit(version).alias("_version"), deleted.alias("_deleted"))
-        writer = self._buckets.writer(stamped) if self._buckets else stamped.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{version:09d}-{kind}")
-
-    def _folders(self) -> list[str]:
-        return [name for name in child_names(self._spark, self.path) if _VERSION_FOLDER.fullmatch(name)]
-
-    def _live_folders(self) -> list[str]:
-        """The complete folders from the last full one on, oldest first."""
-        live = []
-        for name in reversed(self._folders()):
-            if exists(self._spark, f"{self.path}/{name}/_SUCCESS"):
-                live.insert(0, name)
-                if name.endswith("full"):
-                    break
-        return live
+        """What new readers ignore and the table's owner may remove. A run removes only what it wrote itself."""
+        return self._folder.superseded()
+
+    def _commit(self, number: int, layers: Sequence[Layer]) -> None:
+        self._folder.commit(number, layers)
+        whole, tops = [], []
+        for stack in self._folder.stacks().values():
+            if self._settle_after and len(stack) > 1 and number - stack[-1].number >= self._settle_after:
+                whole.append(stack)
+            elif len(stack) > self._compact_after:
+                kept = _layers_to_keep(stack)
+                (tops if kept else whole).append(stack[kept:])
+        self._merge(whole, tops)
+
+    def _merge(self, whole: Sequence[Sequence[Layer]], tops: Sequence[Sequence[Layer]]) -> None:
+        """Make one layer of each of some stacks. Where older layers stay, the marks of deleted keys must stay too."""
+        if whole or tops:
+            complete, partial_ones = ([layer for stack in stacks for layer in stack] for stacks in (whole, tops))
+            rows = self._winners(self._scan(complete)).where("NOT _deleted")
+            number = self._folder.next_number()
+            merged = self._write(rows.union(self._winners(self._scan(partial_ones))), number)
+            self._folder.commit(number, merged, complete + partial_ones)
+
+    def _winners(self, changes: DataFrame) -> DataFrame:
+        rest = [name for name in self.columns if name not in self.key + self._precedence]
+        winner = F.max(F.struct(*self._precedence, "_version", "_deleted", *rest)).alias("_winner")
+        return changes.groupBy(self.key).agg(winner).select(*self.key, "_winner.*").select(self._stored_schema.names)
+
+    def _scan(self, layers: Sequence[Layer]) -> DataFrame:
+        return scan(self._spark, [self._folder.folder_of(layer) for layer in layers], self._stored_schema)
+
+    def _write(self, rows: DataFrame, number: int) -> list[Layer]:
+        return self._folder.write(self.parts.gathered(rows, self.key).write, number)
+
+
+def _layers_to_keep(stack: Sequence[Layer]) -> int:
+    """How many of the oldest layers are each over twice as large as all that follow. The last two are always merged."""
+    sizes = [layer.size_bytes for layer in stack]
+    return next((at for at, size in enumerate(sizes[:-2]) if size <= 2 * sum(sizes[at + 1 :])), len(sizes) - 2)

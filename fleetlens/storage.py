@@ -1,9 +1,13 @@
 """Access to shared storage: folder lookups, and scratch tables that outlive any executor."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -32,8 +36,8 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/fleetlens/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a reader of it.
+def materialize(rows: DataFrame, more: Iterable[DataFrame] = ()) -> DataFrame:
+    """Compute ``rows``, and any ``more`` one after another, once into a scratch table and return a reader of it.
 
     This cuts the lineage in a way that survives lost executors. The table is removed by :func:`release`,
     or else when the application ends.
@@ -43,6 +47,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
+    for batch in more:
+        batch.write.parquet(path, mode="append")
     reader = spark.read.schema(rows.schema).parquet(path)
     _SCRATCH_FOLDERS[reader] = path
     return reader
@@ -59,13 +65,47 @@ def release(*tables: DataFrame) -> None:
 def scratch_file(spark: SparkSession, suffix: str, content: bytes) -> str:
     """Put ``content`` in a new file of the shared folder until the application ends, and return its full path."""
     file_system, location = _locate(spark, fresh_folder(spark, "file") + suffix)
-    stream = file_system.create(location, False)
+    _create(file_system, location, content)
+    file_system.deleteOnExit(location)
+    return file_system.makeQualified(location).toString()
+
+
+class OwnPath:
+    """A file or folder that this run is about to make, and may therefore remove again."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was made by another run. Is a second writer at work?")
+        self._spark = spark
+        self.path = path
+
+    def write_whole(self, content: bytes) -> None:
+        """Make it a file that readers find complete or not at all."""
+        draft = f"{self.path}.{uuid.uuid4().hex}"
+        _create(*_locate(self._spark, draft), content)
+        move(self._spark, draft, self.path)
+
+    def remove(self, child: str = "") -> None:
+        """Remove it with all that is inside, or only one ``child``."""
+        file_system, location = _locate(self._spark, f"{self.path}/{child}")
+        file_system.delete(location, True)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
     try:
-        stream.write(content)
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
-    file_system.deleteOnExit(location)
-    return file_system.makeQualified(location).toString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a path that is still free, in a folder that exists. Nothing is ever overwritten."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Cannot move {source} to {target}.")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -88,6 +128,31 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def folder_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The bytes in each subfolder of a folder, by name."""
+    file_system, location = _locate(spark, path)
+    folders = [status.getPath() for status in file_system.listStatus(location) if status.isDirectory()]
+    return {folder.getName(): file_system.getContentSummary(folder).getLength() for folder in folders}
+
+
+def files_below(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
+    """Yield the path, size and time of change in milliseconds of every file below a folder, page by page."""
+    file_system, location = _locate(spark, path)
+    open_listings = [file_system.listStatusIterator(location)]
+    while open_listings:
+        if not open_listings[-1].hasNext():
+            open_listings.pop()
+        elif (status := open_listings[-1].next()).isFile():
+            yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+        elif status.isDirectory():
+            open_listings.append(file_system.listStatusIterator(status.getPath()))
+
+
+def literal_glob(path: str) -> str:
+    """A pattern that matches only ``path``, since Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether ``path`` is ``folder`` or lies below it, however the two are spelled."""
     return qualified(spark, path).startswith(qualified(spark, folder))
@@ -99,7 +164,21 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
 
+def _create(file_system, location, content: bytes) -> None:
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path object of a location, so that any storage scheme works."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()

@@ -7,11 +7,7 @@ from fleetlens.operators import host_metrics
 from fleetlens.sinks.append_tables import AppendTable, DayTable
 from fleetlens.storage import materialize, release
 
-
-def sample_table(spark: SparkSession, path: str) -> DayTable:
-    """A table of distinct samples, by the day on which they were taken."""
-    schema = f"host_name string, sample_time timestamp_ntz, sample_day date, {host_metrics.METRIC_FIELDS}"
-    return DayTable(spark, path, schema, day="sample_day")
+_SCHEMA = f"host_name string, sample_time timestamp_ntz, sample_day date, {host_metrics.METRIC_FIELDS}"
 
 
 class HostSamples:
@@ -19,7 +15,7 @@ class HostSamples:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self.table = sample_table(spark, f"{folder}/table")
+        self.table = DayTable(spark, f"{folder}/table", _SCHEMA, day="sample_day")
         self.rejected = AppendTable(spark, f"{folder}/rejected", "file_path string, line_no int, line string")
 
     def apply(self, files: DataFrame) -> None:
