@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import truncate_time
-from fleetlens.sources.files import explode_lines, named
+from fleetlens.sources.files import named
+from fleetlens.sources.pieces import explode_lines
 from fleetlens.sources.records import RecordFormat
 
 METRICS = (
@@ -25,6 +26,8 @@ METRICS = (
 )
 METRIC_FIELDS = ", ".join(f"{metric} double" for metric in METRICS)
 BUCKET_SECONDS = 300
+SAMPLER_FILES = "dstat_*.csv"
+IO_RATE_FILES = "rw_stats_*.csv"
 
 _SAMPLE_FORMAT = RecordFormat(f"sample_time timestamp_ntz, {METRIC_FIELDS}")
 _IO_RATE_FORMAT = RecordFormat("instance string, sample_time timestamp_ntz, readb_sec double, iobytes_sec double")
@@ -32,8 +35,7 @@ _IO_RATE_FORMAT = RecordFormat("instance string, sample_time timestamp_ntz, read
 
 def sampler_lines(files: DataFrame) -> DataFrame:
     """Every line of the sampler files with its typed fields. ``sample_time`` is null if it is no sample."""
-    sampler_files = named(files, "dstat_*.csv").select("file_path", "host_name", "file_text")
-    return _SAMPLE_FORMAT.read(explode_lines(sampler_files))
+    return _SAMPLE_FORMAT.read(explode_lines(named(files, SAMPLER_FILES), "file_path", "host_name"))
 
 
 def samples_of(lines: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def io_series(files: DataFrame, instances: Sequence[str]) -> DataFrame:
 
     Records without a read rate are the first of a run and are left out.
     """
-    records = _IO_RATE_FORMAT.read(explode_lines(named(files, "rw_stats_*.csv").select("file_text")))
+    records = _IO_RATE_FORMAT.read(explode_lines(named(files, IO_RATE_FILES)))
     instance, rate = F.coalesce("instance", F.lit("")), F.col("iobytes_sec")
     return (
         records.dropna(subset=["sample_time", "readb_sec"])

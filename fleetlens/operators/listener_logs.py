@@ -7,9 +7,10 @@ from fleetlens.functions.columns import with_columns_once
 from fleetlens.functions.text import file_name, lines_of
 from fleetlens.functions.times import format_time, parse_time
 from fleetlens.sources.files import named
+from fleetlens.sources.pieces import as_pieces
 
+DAILY_LOGS = "listener_*.log"
 ARCHIVE_KEY = ("host_name", "log_month")
-ORDER_IN_ARCHIVE = ("log_day", "file_path")
 
 _MONTHS = "JAN FEB MAR APR MAY JUN JUL AUG SEP OCT NOV DEC".split()
 _CONNECTION = (
@@ -19,19 +20,19 @@ _CONNECTION = (
 
 
 def daily_logs(files: DataFrame) -> DataFrame:
-    """The files named ``listener_YYYYMMDD.log`` for a real date, with that day, its month and their ``lines``."""
+    """The pieces of the files named ``listener_YYYYMMDD.log`` for a real date: that day, its month, their ``lines``."""
     stamp = F.regexp_extract(file_name("file_path"), r"\Alistener_([0-9]{8})\.log\z", 1)
     return (
-        named(files, "listener_*.log")
+        named(as_pieces(files), DAILY_LOGS)
         .withColumn("log_day", parse_time(stamp, "yyyyMMdd"))
         .where("log_day IS NOT NULL")
         .withColumns({"log_month": format_time("log_day", "yyyy-MM"), "lines": lines_of("file_text")})
-        .select(*ARCHIVE_KEY, *ORDER_IN_ARCHIVE, "lines")
+        .select(*ARCHIVE_KEY, "log_day", "file_path", "lines_before", "lines")
     )
 
 
 def line_figures() -> dict[str, Column]:
-    """What an archive's listing records about a log's ``lines``."""
+    """What an archive's listing records about the ``lines`` of a piece."""
     return {
         "line_count": F.size("lines"),
         "char_count": F.length(F.array_join("lines", "")),
@@ -42,7 +43,7 @@ def line_figures() -> dict[str, Column]:
 
 def archive_manifest(listing: DataFrame) -> DataFrame:
     """What each archive holds: its files, lines and characters, and its first and last line."""
-    position = F.when(F.col("line_count") > 0, F.struct("part", *ORDER_IN_ARCHIVE))
+    position = F.when(F.col("line_count") > 0, F.col("lines_ahead"))
     return listing.groupBy(*ARCHIVE_KEY).agg(
         F.count_distinct("file_path").alias("file_count"),
         F.sum("line_count").alias("line_count"),
@@ -54,7 +55,7 @@ def archive_manifest(listing: DataFrame) -> DataFrame:
 
 def connections(logs: DataFrame) -> DataFrame:
     """One typed row for each line that records a connection at a real time. Other lines give none."""
-    lines = logs.select("host_name", "file_path", F.posexplode("lines").alias("position", "line"))
+    lines = logs.select("host_name", "file_path", "lines_before", F.posexplode("lines").alias("position", "line"))
     # A line holds no line feed, so one can separate the fields of a single match.
     marked = F.regexp_replace("line", _CONNECTION, "\n".join(f"${group}" for group in range(1, 8)))
     split = with_columns_once(lines, {"fields": F.split(marked, "\n")}).where("size(fields) > 1")
@@ -67,7 +68,7 @@ def connections(logs: DataFrame) -> DataFrame:
         .select(
             "host_name",
             "file_path",
-            F.expr("position + 1 AS line_no"),
+            F.expr("lines_before + position + 1 AS line_no"),
             "connected_at",
             service.alias("service_name"),
             address.alias("client_address"),

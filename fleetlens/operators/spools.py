@@ -1,17 +1,19 @@
 """Captured output of database clients: terminal captures and spool files.
 
-A file is one input row, so its line order is known without any window or shuffle.
+The input is whole files or pieces of them. Lines are numbered and labelled within their row, and where a file has
+several pieces, only one small row per piece is compared with the others.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import any_of
 from fleetlens.functions.text import lines_of, matches_whole
 from fleetlens.operators.catalog import is_storage_manager
-from fleetlens.sources.files import explode_lines
+from fleetlens.primitives.joins import lookup
+from fleetlens.sources.pieces import as_pieces, explode_lines
 from fleetlens.sources.records import RecordFormat
 
 # What marks a spool line as a repeated column header or as echoed SQL.
@@ -25,7 +27,7 @@ def tagged_records(captures: DataFrame, marker: str, record_format: RecordFormat
 
     A faulty record keeps its line and gets a ``reject_reason``, and all its fields are null.
     """
-    lines = explode_lines(captures.select("file_path", "file_text")).where(F.col("line").contains(marker))
+    lines = explode_lines(captures, "file_path").where(F.col("line").contains(marker))
     records = record_format.read_strictly(lines, F.substr("line", F.instr("line", marker) + len(marker)))
     return records.withColumns(
         {name: F.when(F.isnull("reject_reason"), F.col(name)) for name in record_format.names}
@@ -34,45 +36,63 @@ def tagged_records(captures: DataFrame, marker: str, record_format: RecordFormat
 
 def error_summary(captures: DataFrame, marker: str) -> DataFrame:
     """Per capture, how many lines hold the error marker, and the first of them."""
-    first_line_no = "nullif(int(array_position(lines, get(errors, 0))), 0)"
-    return (
-        captures.withColumn("lines", lines_of("file_text"))
+    first_line_no = "int(lines_before + nullif(array_position(lines, get(errors, 0)), 0))"
+    by_piece = (
+        as_pieces(captures)
+        .withColumn("lines", lines_of("file_text"))
         .withColumn("errors", F.filter("lines", lambda line: line.contains(marker)))
         .selectExpr(
             "file_path",
             "host_name",
+            "is_whole",
             "bigint(size(errors)) AS error_lines",
-            "size(errors) > 0 AS failed",
             f"{first_line_no} AS first_error_line_no",
             "get(errors, 0) AS first_error",
         )
     )
+    combined = [F.sum("error_lines"), F.min("first_error_line_no"), F.min_by("first_error", "first_error_line_no")]
+    of_cut_files = by_piece.where("NOT is_whole").groupBy("file_path", "host_name", "is_whole").agg(*combined)
+    by_file = by_piece.where("is_whole").union(of_cut_files).withColumn("failed", F.col("error_lines") > 0)
+    return by_file.select("file_path", "host_name", "error_lines", "failed", "first_error_line_no", "first_error")
 
 
 def clean_lines(spools: DataFrame, noise_markers: Sequence[str] = NOISE_MARKERS) -> DataFrame:
     """The numbered lines of each spool that are neither empty nor hold a noise marker."""
-    return explode_lines(spools.select("file_path", "file_text")).where(~_is_noise(noise_markers))
+    return explode_lines(spools, "file_path").where(~_is_noise(noise_markers))
 
 
 def lines_by_source(spools: DataFrame, noise_markers: Sequence[str] = NOISE_MARKERS) -> DataFrame:
     """The data lines of each spool, labelled with the database named by the nearest banner above them."""
     banner_numbers = F.transform("lines", lambda line, i: F.when(matches_whole(line, _BANNER), i + 1))
+    # The lines above a piece's first banner are a section too, under the banner that the piece inherits.
     sections = """inline(transform(banners, (banner_no, i) -> struct(
         banner_no,
-        lines[banner_no - 1] AS banner,
+        coalesce(get(lines, banner_no - 1), inherited) AS banner,
         slice(lines, banner_no + 1, coalesce(get(banners, i + 1) - 1, size(lines)) - banner_no) AS body)))"""
+    line_no = "int(lines_before + banner_no + offset + 1) AS line_no"
     return (
-        spools.withColumn("lines", lines_of("file_text"))
-        .withColumn("banners", F.array_compact(banner_numbers))
-        .selectExpr("file_path", "host_name", sections)
+        _with_inherited_banner(as_pieces(spools))
+        .withColumn("lines", lines_of("file_text"))
+        .withColumn("banners", F.array_prepend(F.array_compact(banner_numbers), 0))
+        .selectExpr("file_path", "host_name", "lines_before", sections)
         .withColumn("source_name", F.regexp_extract("banner", _BANNER, 1))
-        .where(~is_storage_manager("source_name"))
+        .where(F.isnotnull("banner") & ~is_storage_manager("source_name"))
         .selectExpr("*", "posexplode_outer(body) AS (offset, line)")
         .where(~_is_noise(noise_markers) & ~matches_whole("line", "-++"))
-        .selectExpr("file_path", "banner_no + offset + 1 AS line_no", "host_name", "source_name", "line")
+        .selectExpr("file_path", line_no, "host_name", "source_name", "line")
     )
 
 
+def _with_inherited_banner(pieces: DataFrame) -> DataFrame:
+    """Add ``inherited``, the last banner of the file's earlier pieces."""
+    cut, place = pieces.where("NOT is_whole"), ["file_path", "lines_before"]
+    banners = F.filter(lines_of("file_text"), lambda line: matches_whole(line, _BANNER))
+    earlier = F.expr("lag(last_banner) IGNORE NULLS").over(Window.partitionBy("file_path").orderBy("lines_before"))
+    last_banners = cut.select(*place, F.try_element_at(banners, F.lit(-1)).alias("last_banner"))
+    continued = lookup(cut, last_banners.select(*place, earlier.alias("inherited")), place)
+    return pieces.where("is_whole").unionByName(continued, allowMissingColumns=True)
+
+
 def _is_noise(noise_markers: Sequence[str]) -> Column:
     line = F.col("line")
     return any_of([line == "", *[line.contains(marker) for marker in noise_markers]])

@@ -1,33 +1,51 @@
-"""Host files: read from a folder, picked by name and split into lines.
+"""Host files: read from a folder and picked by name.
 
 Every text operator takes rows shaped like the ``host_files`` table, so the same code serves files
 that were collected into Parquet and files that still lie in a folder.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import file_name, lines_of, matches_glob
+from fleetlens.functions.columns import any_of
+from fleetlens.functions.text import file_name, matches_glob
 from fleetlens.functions.times import from_epoch_micros
-from fleetlens.storage import qualified
+from fleetlens.storage import literal_glob, qualified
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One ``host_files`` row per file below a folder, with ``mtime`` in UTC.
+def read_folder(spark: SparkSession, folder: str, *patterns: str) -> DataFrame:
+    """One ``host_files`` row per file below a folder, or per file with a matching name, with ``mtime`` in UTC.
 
     Spark skips empty files and names that start with ``_`` or ``.``. A file is opened only if the query uses
-    its ``file_text``.
+    its ``file_text``, and must then fit in a task; see ``pieces`` for larger ones.
     """
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(
+    return describe_files(spark, folder, *patterns).drop("uri", "content")
+
+
+def describe_files(spark: SparkSession, folder: str, *patterns: str) -> DataFrame:
+    """The same rows with the ``uri`` by which Spark's other readers name each file, and its bytes as ``content``."""
+    return folder_reader(spark, *patterns).load(folder, format="binaryFile").select(
         F.col("path").alias("file_path"),
         host_below(qualified(spark, folder), F.col("path")).alias("host_name"),
         from_epoch_micros(F.unix_micros("modificationTime")).alias("mtime"),
         F.col("length").alias("size_bytes"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
+        as_text("content").alias("file_text"),
+        F.col("_metadata.file_path").alias("uri"),
+        "content",
     )
 
 
+def folder_reader(spark: SparkSession, *patterns: str) -> DataFrameReader:
+    """A reader of all files below a folder, or of those whose name matches one of the patterns."""
+    globs = ["*".join(map(literal_glob, pattern.split("*"))).replace(",", r"\,") for pattern in patterns or ["*"]]
+    return spark.read.options(pathGlobFilter=f"{{{','.join(globs)}}}", recursiveFileLookup=True)
+
+
+def as_text(content: str) -> Column:
+    """Bytes as UTF-8, with a replacement character for whatever is not."""
+    return F.make_valid_utf8(F.col(content).cast("string"))
+
+
 def host_below(root: str, path: Column) -> Column:
     """A file's host: the subfolder of the qualified ``root`` that it lies under, or else that folder itself."""
     pieces = F.split(path, "/")
@@ -39,14 +57,8 @@ def read_metrics_csv(spark: SparkSession, path: str, schema: str | None = None)
     return spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None, nullValue="NA")
 
 
-def named(files: DataFrame, pattern: str) -> DataFrame:
-    """The files whose name matches a pattern in which only ``*`` is special."""
-    # The suffix test is implied by the pattern, but only it can be pushed into the scan.
-    has_suffix = F.col("file_path").endswith(pattern.rpartition("*")[2])
-    return files.where(has_suffix & matches_glob(file_name("file_path"), pattern))
-
-
-def explode_lines(files: DataFrame) -> DataFrame:
-    """One row per line, with ``line_no`` (from 1) and ``line`` in place of ``file_text``."""
-    lines = files.select("*", F.posexplode(lines_of("file_text")).alias("line_no", "line"))
-    return lines.withColumn("line_no", F.expr("line_no + 1")).drop("file_text")
+def named(files: DataFrame, *patterns: str) -> DataFrame:
+    """The files whose name matches one of some patterns, in which only ``*`` is special."""
+    # The suffix test is implied by the patterns, but only it can be pushed into the scan.
+    has_suffix = any_of(F.col("file_path").endswith(pattern.rpartition("*")[2]) for pattern in patterns)
+    return files.where(has_suffix & any_of(matches_glob(file_name("file_path"), pattern) for pattern in patterns))

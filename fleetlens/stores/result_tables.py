@@ -21,7 +21,7 @@ from fleetlens.primitives.joins import lookup
 from fleetlens.sinks.append_tables import AppendTable
 from fleetlens.sinks.buckets import DatabaseBuckets
 from fleetlens.sinks.keyed_table import KeyedTable
-from fleetlens.sources.files import explode_lines
+from fleetlens.sources.pieces import explode_lines
 from fleetlens.sources.records import RecordFormat
 from fleetlens.sources.schemas import INSTANCE_KEY, RUN_KEY, SCHEMAS, SNAPSHOT_KEY
 from fleetlens.storage import materialize, release
@@ -77,6 +77,7 @@ class VcpuTable:
             f"{folder}/rejected",
             f"dbid bigint, instance_number int, {self.SCHEMA}, reject_reason string",
             [*INSTANCE_KEY, "end_snap"],
+            parts=self._buckets,
         )
 
     @classmethod
@@ -177,8 +178,8 @@ class RedoTable:
         )
 
     def apply(self, spools: DataFrame) -> None:
-        """Take in a batch of spool files."""
-        lines = explode_lines(spools.select("file_path", "mtime", "file_text"))
+        """Take in a batch of spool files, whole or in pieces."""
+        lines = explode_lines(spools, "file_path", "mtime")
         records = self._FORMAT.read_strictly(lines.where(self._FORMAT.has_all_fields(self._FORMAT.split("line"))))
         checked = materialize(check_texts(records, _NAME_LENGTHS | {"snap_date": 14}))
         winners = (

@@ -54,6 +54,14 @@ def out(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def in_a_store(spark, tmp_path_factory):
+    """Gives a temporary path a name that only Hadoop can open, as if it lay on HDFS or in an object store."""
+    root = tmp_path_factory.getbasetemp()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./data", root.as_uri())
+    return lambda path: f"viewfs://store/data/{Path(path).relative_to(root)}"
+
+
 @pytest.fixture
 def written_plans(spark, monkeypatch) -> list[str]:
     """Collects the plan of every frame that is written during the test."""
