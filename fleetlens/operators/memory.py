@@ -9,6 +9,7 @@ from fleetlens.functions.numbers import MIB, round_ratio
 from fleetlens.functions.text import whole_number
 from fleetlens.operators.counters import Statistic, sample_counters
 from fleetlens.operators.snapshots import with_names
+from fleetlens.primitives.joins import lookup
 from fleetlens.sources.schemas import INSTANCE_KEY, RUN_KEY, SNAPSHOT_KEY
 
 SGA_PARAMETERS = ("sga_max_size", "sga_target")
@@ -43,18 +44,16 @@ def instance_memory_peaks(counters: DataFrame) -> DataFrame:
     )
 
 
-def latest_settings(counters: DataFrame, snapshots: DataFrame, instances: DataFrame) -> DataFrame:
-    """The SGA and PGA sizes at each instance's last snapshot, if that snapshot has both."""
-    last = snapshots.groupBy(*INSTANCE_KEY).agg(
-        F.max("snap_id").alias("snap_id"), F.max_by("startup_time", "snap_id").alias("startup_time")
-    )
+def settings_at(counters: DataFrame, snapshots: DataFrame, instances: DataFrame) -> DataFrame:
+    """The SGA and PGA sizes at each of some distinct snapshots that has both. Only their parameters are aggregated."""
     name, size = F.col("stat_name"), _byte_count("text_value")
     settings = counters.where("stat_group = 'parameter'").where(name.isin(*SGA_PARAMETERS, *PGA_PARAMETERS))
-    sizes = settings.groupBy(*SNAPSHOT_KEY).agg(
+    by_snapshot = lookup(settings, snapshots, SNAPSHOT_KEY).groupBy(*SNAPSHOT_KEY, "startup_time")
+    sizes = by_snapshot.agg(
         F.max(F.when(name.isin(*SGA_PARAMETERS), size)).alias("sga_bytes"),
         F.max(F.when(name.isin(*PGA_PARAMETERS), size)).alias("pga_bytes"),
     )
-    return with_names(sizes.dropna().join(last, list(SNAPSHOT_KEY)), instances).select(
+    return with_names(sizes.dropna(), instances).select(
         *SNAPSHOT_KEY, "host_name", "instance_name", "sga_bytes", "pga_bytes"
     )
 

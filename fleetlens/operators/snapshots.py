@@ -27,6 +27,12 @@ def recent(snapshots: DataFrame, as_of: datetime, days: float) -> DataFrame:
     return snapshots.where(F.col("begin_interval_time") > at(as_of - timedelta(days=days)))
 
 
+def last_snapshots(snapshots: DataFrame) -> DataFrame:
+    """The key and ``startup_time`` of each instance's snapshot with the greatest id."""
+    latest = [F.max("snap_id").alias("snap_id"), F.max_by("startup_time", "snap_id").alias("startup_time")]
+    return snapshots.groupBy(*INSTANCE_KEY).agg(*latest)
+
+
 def id_spans(rows: DataFrame) -> DataFrame:
     """For each instance of some rows, the snapshot ids just below (``low``) and just above (``high``) all of theirs."""
     return rows.groupBy(*INSTANCE_KEY).agg(F.expr("min(snap_id) - 1 AS low"), F.expr("max(snap_id) + 1 AS high"))

@@ -13,7 +13,6 @@ from fleetlens.operators.snapshots import time_axis
 from fleetlens.operators.throughput import READ_BYTES, WRITE_BYTES
 from fleetlens.primitives.joins import lookup
 from fleetlens.sources.schemas import INSTANCE_KEY, KEYS, SNAPSHOT_KEY, STATISTIC_KEY
-from fleetlens.storage import materialize
 
 _MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 _TOTALS = {"db_time": DB_TIME, "db_cpu": FOREGROUND_CPU, "read_bytes": READ_BYTES, "write_bytes": WRITE_BYTES}
@@ -30,20 +29,42 @@ _CAPTIONS = {
 }
 
 
-def window_figures(
-    snapshots: DataFrame, counters: DataFrame, sql_stats: DataFrame, start: datetime, stop: datetime
-) -> DataFrame:
+def window_ranges(snapshots: DataFrame, start: datetime, stop: datetime) -> DataFrame:
     """One row per instance with a snapshot in the window, between its database's first and last such snapshot.
 
     The window is taken in whole hours and opens an hour early, since a report needs a baseline. The ``outcome``
     is ``incomplete`` if the instance lacks two such snapshots, ``restarted`` if they are of different runs, and
-    else ``ok``; only then are there figures. Of tied events or statements, the least name is the top one.
+    else ``ok``.
     """
     if stop < start:
         raise ValueError(f"The window ends at {stop}, before its start at {start}.")
-    # Stored, so that Spark knows its size and can narrow the facts without shuffling them.
-    ranges = materialize(_instance_ranges(snapshots, start, stop))
-    sound = ranges.where("outcome = 'ok'").select(*INSTANCE_KEY, "begin_snap", "end_snap")
+    times = time_axis(snapshots)
+    opens, closes = truncate_time(at(start), HOUR) - HOUR, truncate_time(at(stop), HOUR) + HOUR
+    fitting = times.where((F.col("begin_time") >= opens) & (F.col("end_time") < closes))
+    bounds = fitting.groupBy("dbid").agg(F.min("snap_id").alias("begin_snap"), F.max("snap_id").alias("end_snap"))
+    instances = lookup(fitting.select(*INSTANCE_KEY).distinct(), bounds, ["dbid"])
+    outcome = """CASE WHEN begin_snap = end_snap OR first IS NULL OR last IS NULL THEN 'incomplete'
+        WHEN first.startup_time != last.startup_time THEN 'restarted' ELSE 'ok' END"""
+    elapsed = micros_between("first.end_time", "last.end_time") / _MICROS_PER_MINUTE
+    return (
+        lookup(_ends(instances), times, SNAPSHOT_KEY, "left")
+        .withColumn("found", F.expr("IF(end_time IS NULL, NULL, struct(startup_time, end_time))"))
+        .groupBy(instances.columns)
+        .agg(F.expr("max(IF(is_end, NULL, found)) AS first"), F.expr("max(IF(is_end, found, NULL)) AS last"))
+        .withColumn("outcome", F.expr(outcome))
+        .withColumn("elapsed_min", F.when(F.col("outcome") == "ok", elapsed))
+        .drop("first", "last")
+    )
+
+
+def window_snapshots(ranges: DataFrame) -> DataFrame:
+    """The keys of the snapshots between which lie all facts that the figures of some ranges need."""
+    return _ends(_sound(ranges)).select(*SNAPSHOT_KEY)
+
+
+def window_figures(ranges: DataFrame, counters: DataFrame, sql_stats: DataFrame) -> DataFrame:
+    """Add the figures of the ranges that are ``ok``. Of tied events or statements, the least name is the top one."""
+    sound = _sound(ranges)
     return (
         ranges.join(_counter_rises(counters, sound), list(INSTANCE_KEY), "left")
         .join(_top_statements(sql_stats, sound), list(INSTANCE_KEY), "left")
@@ -68,24 +89,8 @@ def report_page() -> Column:
     return F.format_string(page, *map(_escaped, (*INSTANCE_KEY, *_CAPTIONS)))
 
 
-def _instance_ranges(snapshots: DataFrame, start: datetime, stop: datetime) -> DataFrame:
-    times = time_axis(snapshots)
-    opens, closes = truncate_time(at(start), HOUR) - HOUR, truncate_time(at(stop), HOUR) + HOUR
-    fitting = times.where((F.col("begin_time") >= opens) & (F.col("end_time") < closes))
-    bounds = fitting.groupBy("dbid").agg(F.min("snap_id").alias("begin_snap"), F.max("snap_id").alias("end_snap"))
-    instances = lookup(fitting.select(*INSTANCE_KEY).distinct(), bounds, ["dbid"])
-    outcome = """CASE WHEN begin_snap = end_snap OR first IS NULL OR last IS NULL THEN 'incomplete'
-        WHEN first.startup_time != last.startup_time THEN 'restarted' ELSE 'ok' END"""
-    elapsed = micros_between("first.end_time", "last.end_time") / _MICROS_PER_MINUTE
-    return (
-        lookup(_ends(instances), times, SNAPSHOT_KEY, "left")
-        .withColumn("found", F.expr("IF(end_time IS NULL, NULL, struct(startup_time, end_time))"))
-        .groupBy(instances.columns)
-        .agg(F.expr("max(IF(is_end, NULL, found)) AS first"), F.expr("max(IF(is_end, found, NULL)) AS last"))
-        .withColumn("outcome", F.expr(outcome))
-        .withColumn("elapsed_min", F.when(F.col("outcome") == "ok", elapsed))
-        .drop("first", "last")
-    )
+def _sound(ranges: DataFrame) -> DataFrame:
+    return ranges.where("outcome = 'ok'").select(*INSTANCE_KEY, "begin_snap", "end_snap")
 
 
 def _ends(ranges: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def vcpu_usage(
     """
     tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
     snapshots = healthy(recent(tables["db_snapshots"], as_of, days))
-    usage = output.write_table(cpu.vcpu_usage(tables["counters"], snapshots, tables["db_instances"], headroom))
+    counters = tables.around(snapshots)["counters"]
+    usage = output.write_table(cpu.vcpu_usage(counters, snapshots, tables["db_instances"], headroom))
     output.write_csv(usage)
     return usage
 
@@ -56,7 +57,7 @@ def fleet_vcpu_collect(
     tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
     snapshots = healthy(recent(tables["db_snapshots"], as_of, days))
     instances = tables["db_instances"].where(~is_storage_manager("instance_name"))
-    usage = output.write_table(cpu.vcpu_usage(tables["counters"], snapshots, instances))
+    usage = output.write_table(cpu.vcpu_usage(tables.around(snapshots)["counters"], snapshots, instances))
 
     record = [
         F.lit("cpu").alias("record_tag"),
@@ -79,7 +80,7 @@ def cpu_minutes_per_hour(
     """The CPU minutes that each instance used per hour in each recent healthy snapshot, without headroom."""
     tables = FleetTables(spark, data_dir, dbids)
     snapshots = healthy(recent(tables["db_snapshots"], as_of, days))
-    usage = cpu.vcpu_usage(tables["counters"], snapshots, tables["db_instances"], factor=60)
+    usage = cpu.vcpu_usage(tables.around(snapshots)["counters"], snapshots, tables["db_instances"], factor=60)
     return usage.withColumnRenamed("vcpu", "cpu_minutes")
 
 
@@ -139,4 +140,4 @@ def cluster_vcpu_timeline(
     """One vCPU timeline per database that continues when a two-node cluster becomes a single instance."""
     tables = FleetTables(spark, data_dir, dbids)
     snapshots = recent(tables["db_snapshots"], as_of, days)
-    return cpu.database_timeline(tables["counters"], snapshots, tables["db_instances"])
+    return cpu.database_timeline(tables.around(snapshots)["counters"], snapshots, tables["db_instances"])

@@ -10,13 +10,13 @@ from fleetlens.functions.text import join_fields, two_decimals
 from fleetlens.functions.times import format_time
 from fleetlens.operators import memory, throughput, waits
 from fleetlens.operators.counters import CUMULATIVE_GROUPS, Statistic, all_deltas
-from fleetlens.operators.snapshots import healthy, recent
-from fleetlens.operators.window_report import report_page, window_figures
+from fleetlens.operators.snapshots import healthy, last_snapshots, recent
+from fleetlens.operators.window_report import report_page, window_figures, window_ranges, window_snapshots
 from fleetlens.plans.defaults import AS_OF, RECORD_MARKER, WORKING_DAY
 from fleetlens.sinks.output import OutputFolder
 from fleetlens.sources.schemas import INSTANCE_KEY
 from fleetlens.sources.tables import Databases, FleetTables
-from fleetlens.storage import materialize
+from fleetlens.storage import materialize, release
 
 
 def counter_deltas(
@@ -55,7 +55,8 @@ def redo_daily(
 ) -> DataFrame:
     """The redo volume of each instance and day, which sizes archive storage and standby links."""
     tables = FleetTables(spark, data_dir, dbids)
-    return throughput.daily_redo(tables["counters"], recent(tables["db_snapshots"], as_of, days))
+    snapshots = recent(tables["db_snapshots"], as_of, days)
+    return throughput.daily_redo(tables.around(snapshots)["counters"], snapshots)
 
 
 def io_throughput(
@@ -64,7 +65,7 @@ def io_throughput(
     """The bytes that each instance read and wrote per second in each recent snapshot."""
     tables = FleetTables(spark, data_dir, dbids)
     snapshots = recent(tables["db_snapshots"], as_of, days)
-    return throughput.read_write_rates(tables["counters"], snapshots, tables["db_instances"])
+    return throughput.read_write_rates(tables.around(snapshots)["counters"], snapshots, tables["db_instances"])
 
 
 def io_by_filetype(
@@ -110,7 +111,8 @@ def peak_logical_reads(
 ) -> DataFrame:
     """The snapshot in which each instance read the most from its cache: where to look for heavy SQL."""
     tables = FleetTables(spark, data_dir, dbids)
-    return throughput.logical_read_peaks(tables["counters"], recent(tables["db_snapshots"], as_of, days), limit)
+    snapshots = recent(tables["db_snapshots"], as_of, days)
+    return throughput.logical_read_peaks(tables.around(snapshots)["counters"], snapshots, limit)
 
 
 def weekly_io_profile(
@@ -145,7 +147,8 @@ def wait_event_deltas(
 ) -> DataFrame:
     """How often and how long each instance waited on one event in each recent snapshot."""
     tables = FleetTables(spark, data_dir, dbids)
-    return waits.event_deltas(tables["counters"], recent(tables["db_snapshots"], as_of, days), event)
+    snapshots = recent(tables["db_snapshots"], as_of, days)
+    return waits.event_deltas(tables.around(snapshots)["counters"], snapshots, event)
 
 
 def top_wait_events(spark: SparkSession, data_dir: str, *, limit: int = 5, dbids: Databases = None) -> DataFrame:
@@ -163,7 +166,8 @@ def max_pga(spark: SparkSession, data_dir: str, *, dbids: Databases = None) -> D
 def latest_memory_settings(spark: SparkSession, data_dir: str, *, dbids: Databases = None) -> DataFrame:
     """The shared and process memory that each instance was configured with at its last snapshot."""
     tables = FleetTables(spark, data_dir, dbids)
-    return memory.latest_settings(tables["counters"], tables["db_snapshots"], tables["db_instances"])
+    last = last_snapshots(tables["db_snapshots"])
+    return memory.settings_at(tables.around(last)["counters"], last, tables["db_instances"])
 
 
 def workload_window_report(
@@ -181,7 +185,10 @@ def workload_window_report(
     databases that were not chosen stay as they are.
     """
     tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
-    figures = materialize(window_figures(tables["db_snapshots"], tables["counters"], tables["sql_stats"], start, stop))
+    ranges = materialize(window_ranges(tables["db_snapshots"], start, stop))
+    facts = tables.around(window_snapshots(ranges))
+    figures = materialize(window_figures(ranges, facts["counters"], facts["sql_stats"]))
+    release(ranges)
     window = f"{start:%Y%m%dT%H%M}-{stop:%Y%m%dT%H%M}"
     output.write_pages(figures.where("outcome = 'ok'"), report_page(), INSTANCE_KEY, f"reports/{window}")
     return figures
@@ -198,8 +205,8 @@ def _io_rates(
 ) -> DataFrame:
     tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
     snapshots = recent(tables["db_snapshots"], as_of, days)
-    rates = throughput.io_class_rates(tables["io_counters"], snapshots, tables["db_instances"], io_kind)
-    rates = output.write_table(rates)
+    io_counters = tables.around(snapshots)["io_counters"]
+    rates = output.write_table(throughput.io_class_rates(io_counters, snapshots, tables["db_instances"], io_kind))
     record = join_fields(
         ",",
         "host_name",

@@ -1,13 +1,18 @@
 """The input tables of a data folder, as batch frames or as streams."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from fleetlens.sinks.append_tables import scan
 from fleetlens.sources.files import named, read_folder
 from fleetlens.sources.listings import list_folder
-from fleetlens.sources.schemas import BUCKET, SCHEMAS
+from fleetlens.sources.pieces import as_pieces, read_pieces
+from fleetlens.sources.schemas import BUCKET, FACT_TABLES, SCHEMAS, table_path
+from fleetlens.sources.zones import FileZones, SnapshotZones
 from fleetlens.storage import exists
 
 # A large backlog is worked off in batches of this size, so that a failure repeats only the last one.
@@ -17,11 +22,6 @@ _BATCH_BYTES = 64 * 2**30
 Databases = Sequence[int] | None
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where a data folder keeps a table: a Parquet file, or a folder of them."""
-    return f"{folder}/{name}.parquet"
-
-
 @dataclass(frozen=True)
 class FleetTables:
     """Reads ``<folder>/<table>.parquet`` with the table's declared schema: ``tables["counters"]``.
@@ -32,9 +32,21 @@ class FleetTables:
     spark: SparkSession
     folder: str
     dbids: Databases = None
+    zones: SnapshotZones | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.chosen(self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.folder, name)).drop(BUCKET))
+        if self.zones is None or name not in FACT_TABLES:
+            return self.chosen(self._whole(name))
+        index = FileZones(self.spark, self.folder)
+        if index.table.is_new():
+            facts = self._whole(name)
+        else:
+            facts = scan(self.spark, index.files_within(name, self.zones), StructType.fromDDL(SCHEMAS[name]))
+        return self.zones.narrow(self.chosen(facts))
+
+    def around(self, snapshots: DataFrame) -> Self:
+        """The same tables for a job that needs only the facts of some ``snapshots``. Most others are not even read."""
+        return replace(self, zones=SnapshotZones.of(snapshots))
 
     def chosen(self, rows: DataFrame) -> DataFrame:
         """The rows of the chosen databases."""
@@ -42,15 +54,28 @@ class FleetTables:
             return rows
         return rows.where(rows["dbid"].isin(list(self.dbids)))
 
-    def files(self, pattern: str = "*") -> DataFrame:
+    def files(self, *patterns: str) -> DataFrame:
         """The host files with matching names: from the ``host_files`` table, or else from the folder itself."""
-        if exists(self.spark, table_path(self.folder, "host_files")):
-            return named(self["host_files"], pattern)
-        return read_folder(self.spark, self.folder, pattern)
+        if self._has_collected_files():
+            return named(self["host_files"], *patterns)
+        return read_folder(self.spark, self.folder, *patterns)
+
+    def pieces(self, *patterns: str, with_empty: bool = False) -> DataFrame:
+        """The same files as pieces, so that they may have any size.
+
+        The table lists its empty files anyway. In a folder, finding them takes a walk that ``with_empty`` asks for.
+        """
+        if self._has_collected_files():
+            return as_pieces(self.files(*patterns))
+        pieces = read_pieces(self.spark, self.folder, *patterns)
+        if not with_empty:
+            return pieces
+        empty = named(self.listing(), *patterns).where("size_bytes = 0").selectExpr("*", "'' AS file_text")
+        return pieces.unionByName(as_pieces(empty))
 
     def listing(self) -> DataFrame:
         """All host files without their text, empty and hidden ones included."""
-        if exists(self.spark, table_path(self.folder, "host_files")):
+        if self._has_collected_files():
             return self["host_files"].drop("file_text")
         return list_folder(self.spark, self.folder)
 
@@ -60,3 +85,9 @@ class FleetTables:
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **limit)
         # A file stream takes a folder or a pattern; a one-name pattern also admits a single file.
         return reader.parquet(table_path(self.folder, f"{{{name}}}"))
+
+    def _whole(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.folder, name)).drop(BUCKET)
+
+    def _has_collected_files(self) -> bool:
+        return exists(self.spark, table_path(self.folder, "host_files"))

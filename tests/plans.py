@@ -1,8 +1,27 @@
-"""Looks at the physical plans that Spark chooses."""
+"""Looks at the physical plans that Spark chooses, and at the work that they do."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as ``explain`` prints it. After ``collect`` it is the final adaptive plan."""
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def task_totals(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """After the block, the dictionary has the rows that its tasks ``read`` from files and ``shuffled``."""
+    context, group, totals = spark.sparkContext, uuid4().hex, {}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield totals
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stage_ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(stage) for stage in stage_ids if tracker.getStageInfo(stage)]
+    totals["read"] = sum(stage.inputRecords() for stage in stages)
+    totals["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
