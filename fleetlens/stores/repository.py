@@ -3,15 +3,17 @@
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.actions import run_together
+from fleetlens.functions.columns import fingerprint
 from fleetlens.primitives.joins import lookup
 from fleetlens.sinks.append_tables import AppendTable
 from fleetlens.sinks.buckets import DatabaseBuckets, Reach
-from fleetlens.sources.schemas import FACT_TABLES, KEYS, RUN_KEY, SCHEMAS, SNAPSHOT_KEY
-from fleetlens.sources.tables import table_path
+from fleetlens.sinks.keyed_table import KeyedTable
+from fleetlens.sources.schemas import FACT_TABLES, KEYS, RUN_KEY, SCHEMAS, SNAPSHOT_KEY, table_path
+from fleetlens.sources.zones import FileZones
 from fleetlens.storage import materialize, release
 
 _ROW_COUNTS = {
@@ -20,13 +22,22 @@ _ROW_COUNTS = {
     "io_counters": "io_rows",
     "sql_stats": "sql_rows",
 }
+_LEDGER = """
+    export_id bigint, digest bigint, dbid_count bigint, outcome string,
+    snapshot_rows bigint, counter_rows bigint, io_rows bigint, sql_rows bigint"""
+_REJECT_REASON = """
+    CASE WHEN export_id IS NULL THEN 'no snapshot' WHEN dbid_count > 1 THEN 'export holds several databases' END"""
 
 
 class Repository:
     """Five tables without copies, laid out like a data folder so that every workload job can read them.
 
     Snapshots and facts lie in folders by database, and a load reads only the folders and snapshot ids of its
-    exports. What cannot be loaded is kept under ``set_aside``, with a ``reject_reason``.
+    exports. The facts' files are sorted by time and listed in a zone map. What cannot be loaded is kept under
+    ``set_aside``, with a ``reject_reason``.
+
+    The ``ledger`` has a digest of each export as it was last loaded, and its report. The entry without an
+    ``export_id`` stands for the facts without a snapshot and for the runs, which many exports share.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -46,47 +57,64 @@ class Repository:
             )
             for name, key in KEYS.items()
         }
+        self.ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER, ["export_id"])
+        self._zones = FileZones(spark, folder)
 
     def load(self, staged: Mapping[str, DataFrame]) -> DataFrame:
         """Merge every staged export that holds exactly one database, and report on all of them.
 
-        Rows that are already there are skipped, so a load that stopped is resumed by repeating it.
-        Snapshots are stored last: jobs see a fact only through its snapshot, so never half an export.
+        An export whose digest is in the ledger costs one scan, and none of its facts is shuffled or written. The
+        ledger takes the others in one commit, after all five tables have their rows. A load that stopped before is
+        resumed by repeating it, since rows that are already there are skipped.
         """
-        snapshots = staged["db_snapshots"]
-        exports = materialize(snapshots.groupBy("export_id").agg(F.count_distinct("dbid").alias("dbid_count")))
-        judged = materialize(
-            lookup(snapshots.distinct(), exports, ["export_id"]).withColumn("is_accepted", F.expr("dbid_count = 1"))
-        )
-        by_run = judged.groupBy(*RUN_KEY).agg(F.bool_or("is_accepted").alias("is_accepted"))
-        by_snapshot = judged.select(*SNAPSHOT_KEY, "is_accepted")
-        reach = self._buckets.reach(judged.where("is_accepted"), snapshots_around=0)
+        outline = materialize(_outline(staged))
+        exports, entered = _export_digests(outline), self.ledger.read()
+        pending = materialize(lookup(exports, entered, ["export_id", "digest"], "left_anti", nulls_match=True))
+        if not pending.isEmpty():
+            verdicts = pending.selectExpr("export_id", f"{_REJECT_REASON} AS reject_reason")
+            counts = self._merge(staged, lookup(outline, verdicts, ["export_id"], nulls_match=True), outline)
+            outcomes = pending.withColumn("outcome", F.expr("IF(dbid_count = 1, 'loaded', 'rejected')"))
+            entries = outcomes.join(counts, "export_id", "left").fillna(0, list(_ROW_COUNTS.values()))
+            commit, _ = run_together(self._spark, lambda: self.ledger.prepare(entries), self._zones.refresh)
+            commit()
+        release(pending)
+        return self.ledger.read(exports.select("export_id")).drop("digest")
 
-        run_together(
+    def _merge(self, staged: Mapping[str, DataFrame], judged: DataFrame, outline: DataFrame) -> DataFrame:
+        """Store the rows of the ``judged`` snapshot keys on either side, and count what their exports then have."""
+        accepted, refused = run_together(
             self._spark,
-            partial(self._take_in, "db_instances", staged["db_instances"], by_run, None),
-            *[partial(self._take_in, name, staged[name], by_snapshot, reach) for name in FACT_TABLES],
+            lambda: materialize(judged.where("reject_reason IS NULL").select(*SNAPSHOT_KEY, "export_id", "day")),
+            lambda: materialize(judged.where("reject_reason IS NOT NULL").select(*SNAPSHOT_KEY, "reject_reason")),
         )
-        self._sort_out("db_snapshots", judged, reach)
+        reach = self._buckets.reach(accepted, snapshots_around=0)
 
-        outcomes = exports.withColumn("outcome", F.expr("IF(dbid_count = 1, 'loaded', 'rejected')"))
-        counts = self._stored_rows_by_export(judged.where("is_accepted"), reach)
-        return outcomes.join(counts, "export_id", "left").fillna(0, list(_ROW_COUNTS.values()))
+        def store(name: str) -> None:
+            self.tables[name].append_by_day(lookup(staged[name], accepted.drop("export_id"), SNAPSHOT_KEY), reach)
 
-    def _take_in(self, name: str, rows: DataFrame, verdicts: DataFrame, reach: Reach | None) -> None:
-        """Judge the staged rows of one table in a single pass, and store them on either side."""
-        judged = materialize(lookup(rows.distinct(), verdicts, verdicts.drop("is_accepted").columns, "left"))
-        self._sort_out(name, judged, reach)
-        release(judged)
+        def set_aside(name: str) -> None:
+            self.set_aside[name].append_new(lookup(staged[name], refused, SNAPSHOT_KEY).distinct())
 
-    def _sort_out(self, name: str, judged: DataFrame, reach: Reach | None) -> None:
-        reason = F.expr("IF(is_accepted IS NULL, 'no snapshot', 'export holds several databases')")
-        rejected = judged.where("is_accepted IS NOT TRUE").withColumn("reject_reason", reason)
         run_together(
             self._spark,
-            lambda: self.tables[name].append_new(judged.where("is_accepted"), reach),
-            lambda: self.set_aside[name].append_new(rejected),
+            *[partial(store, name) for name in FACT_TABLES],
+            *[partial(set_aside, name) for name in _ROW_COUNTS],
+            lambda: self._merge_runs(staged["db_instances"], outline),
         )
+        # Jobs see a fact only through its snapshot, so with the snapshots stored last they never see half an export.
+        store("db_snapshots")
+        release(refused)
+        return self._stored_rows_by_export(accepted, reach)
+
+    def _merge_runs(self, instances: DataFrame, outline: DataFrame) -> None:
+        """A run is stored if any accepted export has a snapshot of it, be that export new or not."""
+        sizes = lookup(outline, _export_digests(outline).drop("digest"), ["export_id"])
+        by_run = sizes.groupBy(*RUN_KEY).agg(*[F.min(name).alias(name) for name in ("export_id", "dbid_count")])
+        runs = lookup(instances.distinct(), by_run, RUN_KEY, "left")
+        judged = materialize(runs.withColumn("reject_reason", F.expr(_REJECT_REASON)))
+        self.tables["db_instances"].append_new(judged.where("reject_reason IS NULL"))
+        self.set_aside["db_instances"].append_new(judged.where("reject_reason IS NOT NULL"))
+        release(judged)
 
     def _stored_rows_by_export(self, snapshots: DataFrame, reach: Reach) -> DataFrame:
         """How many rows of each table the repository holds for the exports of some snapshots."""
@@ -98,3 +126,31 @@ class Repository:
             .groupBy("export_id")
             .agg(*[F.sum(column).alias(column) for column in _ROW_COUNTS.values()])
         )
+
+
+def _outline(staged: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per staged snapshot key: a digest of all its rows and, if it has a snapshot, its export, run and day.
+
+    The hashes of the rows are added up where they are read. Runs count under a key without a ``snap_id``.
+    """
+    described = {"export_id": "export_id", "startup_time": "startup_time", "day": "date(begin_interval_time)"}
+
+    def hashed(name: str) -> DataFrame:
+        rows = staged[name]
+        key = [column for column in SNAPSHOT_KEY if column in rows.columns]
+        extra = [F.expr(value).alias(column) for column, value in described.items() if name == "db_snapshots"]
+        return rows.select(*key, fingerprint(F.lit(name), *rows.columns).alias("hash"), *extra)
+
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(hashed, KEYS))
+    merged = [_sum_of_hashes().alias("digest"), *[F.max(name).alias(name) for name in described]]
+    return rows.groupBy(*SNAPSHOT_KEY).agg(*merged)
+
+
+def _sum_of_hashes() -> Column:
+    """Half by half, since a sum must not overflow, and an exclusive or would cancel a row against its copy."""
+    return F.expr(f"xxhash64(sum(shiftright(hash, 32)), sum(hash & {2**32 - 1}))")
+
+
+def _export_digests(outline: DataFrame) -> DataFrame:
+    figures = [F.bit_xor("digest").alias("digest"), F.count_distinct("dbid").alias("dbid_count")]
+    return outline.groupBy("export_id").agg(*figures)

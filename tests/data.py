@@ -1,6 +1,7 @@
 """Builders for small made-up inputs, and readers for what jobs write."""
 
 import csv
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -39,13 +40,19 @@ def only_bucket_of(dbid: int, folder: str) -> Iterator[None]:
     (own,) = {file.parent.name for file in files if dbid in pq.ParquetFile(file).read()["dbid"].to_pylist()}
     others = {file: file.read_bytes() for file in files if file.parent.name != own}
     assert others
-    # These files are deliberately made unreadable for the length of the block.
+
+    def swap_in(file: Path, content: bytes) -> None:
+        before = file.stat()
+        file.write_bytes(content)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    # These files are deliberately made unreadable for the length of the block, and look unchanged from outside.
     for file, content in others.items():
-        file.write_bytes(bytes(len(content)))
+        swap_in(file, bytes(len(content)))
     yield
     assert {file for file in Path(folder).rglob(f"{BUCKET}=*/*.parquet") if file.parent.name != own} == set(others)
     for file, content in others.items():
-        file.write_bytes(content)
+        swap_in(file, content)
 
 
 def written_lines(folder: str) -> list[str]:

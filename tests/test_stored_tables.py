@@ -13,55 +13,24 @@ from fleetlens.plans import repository
 from fleetlens.plans.definitions import definition
 from fleetlens.plans.workload import counter_deltas
 from fleetlens.sinks.append_tables import AppendTable, DayTable
-from fleetlens.sinks.keyed_table import KeyedTable
 from fleetlens.sources.schemas import KEYS
 from fleetlens.sources.tables import FleetTables
 from fleetlens.storage import materialize, release, shared_folder
+from fleetlens.stores.repository import Repository
 from fleetlens.stores.result_tables import RedoTable, VcpuTable, arrival_batches
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.data import START, cpu_counters, host_file, only_bucket_of, read_rows, run, snapshot, write_tables
 
 
-@pytest.fixture
-def pairs(spark):
-    return lambda *rows: spark.createDataFrame(list(rows), "key string, value int")
-
-
-def test_the_latest_upsert_or_delete_of_a_key_wins_across_compactions(spark, pairs, out):
-    table = KeyedTable(spark, out, "key string, value int", ["key"], compact_after=2)
-    assert table.is_new() and table.read().isEmpty()
-    table.upsert(pairs(("a", 9), ("b", 9), (None, 9)))
-    table.upsert(pairs(("a", None), ("b", -1)), delete_when=F.col("value") < 0)
-    assert_same_rows(table.read().collect(), [("a", None), (None, 9)])
-    assert table.superseded() == []
-
-    table.upsert(pairs((None, 1)))
-    table.upsert(pairs(("b", 2)))
-    assert_same_rows(table.read().collect(), [("a", None), ("b", 2), (None, 1)])
-    assert table.read(pairs(("b", 0)).select("key")).collect() == [("b", 2)]
-    assert len(table.superseded()) == 3
-
-
-def test_an_upsert_that_did_not_complete_is_invisible(spark, pairs, out):
-    table = KeyedTable(spark, out, "key string, value int", ["key"])
-    table.upsert(pairs(("a", 1)))
-    # What a crash during the commit leaves behind: data files without the completion mark.
-    half_written = pairs(("a", 2)).selectExpr("*", "2 AS _version", "false AS _deleted").write
-    half_written.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{out}/000000002-changes")
-    assert table.read().collect() == [("a", 1)]
-    table.upsert(pairs(("b", 3)))
-    assert_same_rows(table.read().collect(), [("a", 1), ("b", 3)])
-
-
-@pytest.mark.parametrize("monthly_folders", [False, True])
-def test_a_day_table_reads_only_the_days_asked_for(spark, out, monthly_folders):
+def test_a_day_table_reads_only_the_days_asked_for(spark, out):
     rows = [(date(2024, 1, 30) + timedelta(days=i), None) for i in range(4)]
-    table = DayTable(spark, out, "day date, value int", "day", monthly_folders=monthly_folders)
+    table = DayTable(spark, out, "day date, value int", "day")
     for batch in (rows[:3], rows[1:]):
         frame = spark.createDataFrame(batch, table.schema)
-        table.append_new(frame, table.days_in(frame))
+        table.append_new(frame, table.stored_days_in(frame))
     assert_same_rows(table.read().collect(), rows)
-    assert table.read([date(2024, 2, 1)]).collect() == [rows[2]]
+    one_day = table.read([date(2024, 2, 1)])
+    assert one_day.collect() == [rows[2]] and len(one_day.inputFiles()) == 1
     assert table.read([]).isEmpty()
 
 
@@ -88,21 +57,43 @@ def test_a_stopped_partial_and_repeated_load_ends_like_a_single_one(spark, awkwa
     first_delivery = write_tables(tmp_path, **staged | {"db_snapshots": later_exports})
     repository.repository_load(spark, first_delivery, output_dir=out)
 
-    append_new = AppendTable.append_new
+    append_by_day = AppendTable.append_by_day
 
     def fail_on_snapshots(table, *arguments):
         if table.path == f"{out}/db_snapshots.parquet":
             raise InterruptedError
-        append_new(table, *arguments)
+        append_by_day(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(AppendTable, "append_new", fail_on_snapshots)
+        patch.setattr(AppendTable, "append_by_day", fail_on_snapshots)
         repository.repository_load(spark, awkward_dir, output_dir=out)
 
     report = repository.repository_load(spark, awkward_dir, output_dir=out)
     assert_matches_sql(report, awkward_dir, definition("repository_load"))
 
 
+def test_a_repeated_load_writes_nothing_and_a_changed_export_still_loads(spark, data_folder, monkeypatch, out):
+    folder = data_folder(
+        db_snapshots=[snapshot(i, dbid=dbid, export_id=dbid) for dbid in range(12) for i in (1, 2)],
+        db_instances=[run(dbid=dbid) for dbid in range(12)],
+        counters=[row for dbid in range(12) for i in (1, 7) for row in cpu_counters(i, i, dbid=dbid)],
+        io_counters=[],
+        sql_stats=[],
+    )
+    first = repository.repository_load(spark, folder, output_dir=out).collect()
+    files = set(Path(out).rglob("*"))
+    with monkeypatch.context() as patch:
+        patch.delattr(Repository, "_merge")
+        assert_same_rows(repository.repository_load(spark, folder, output_dir=out).collect(), first)
+    assert set(Path(out).rglob("*")) == files
+
+    # A row and its copy would cancel out in an exclusive or of their hashes.
+    data_folder(counters=cpu_counters(2, 2, dbid=3)[:1] * 2)
+    with only_bucket_of(3, out):
+        report = repository.repository_load(spark, folder, output_dir=out).collect()
+    assert set(report) ^ set(first) == {(3, 1, "loaded", 2, 2, 0, 0), (3, 1, "loaded", 2, 3, 0, 0)}
+
+
 def test_every_staged_row_is_either_loaded_or_set_aside(spark, awkward_dir, out):
     repository.repository_load(spark, awkward_dir, output_dir=out)
     staged, loaded, aside = (FleetTables(spark, folder) for folder in (awkward_dir, out, f"{out}/set_aside"))
