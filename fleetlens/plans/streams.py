@@ -25,7 +25,7 @@ def stream_host_metrics(
 ) -> DataFrame:
     """Five-minute host metrics, revised whenever a late sample lands.
 
-    Keeps the buckets' revisions as ``table`` by day, the ``samples`` behind it and the stream's ``progress``.
+    Keeps the buckets as ``table`` by day, the ``samples`` behind it and the stream's ``progress``.
     """
     tables, folder = FleetTables(spark, data_dir), OutputFolder(spark, output_dir).folder
     buckets = HostMetricBuckets(spark, folder, timedelta(seconds=bucket_seconds))
@@ -44,7 +44,8 @@ def stream_counter_deltas(
 ) -> DataFrame:
     """Counter increases between consecutive snapshots, each written once whichever value comes first.
 
-    Keeps ``table``, the values that are ``waiting`` for a partner or a snapshot, and the stream's ``progress``.
+    Keeps ``table``, the values that are ``waiting`` for a partner or a snapshot, the ids of the pairs that are
+    ``retired``, and the stream's ``progress``.
     """
     tables, folder = FleetTables(spark, data_dir), OutputFolder(spark, output_dir).folder
     deltas = CounterDeltas(spark, folder, timedelta(hours=max_gap_hours))
@@ -63,7 +64,8 @@ def stream_vcpu_daily_peaks(
 ) -> DataFrame:
     """Each instance's daily mean and peak vCPU, corrected as late counters come in.
 
-    Keeps ``table``, the ``readings`` behind it, the values still ``waiting`` and the stream's ``progress``.
+    Keeps ``table``, the ``readings`` behind it, the values still ``waiting``, the ids of the pairs that are
+    ``retired``, and the stream's ``progress``.
     """
     tables, folder = FleetTables(spark, data_dir), OutputFolder(spark, output_dir).folder
     peaks = VcpuDailyPeaks(spark, folder)

@@ -3,7 +3,8 @@
 A rise needs a counter at two consecutive snapshots. Each arriving value is therefore filed, by its own snapshot
 key and before any join, as one half of two pairs: the later half of its snapshot's, and the earlier half of the
 next one's. A pair waits until it has both halves and both its snapshots are known, and is then retired. The pairs
-wait in a table rather than in streaming state, which no watermark could bound.
+wait in a table rather than in streaming state, which no watermark could bound. The ids of the retired pairs are kept as
+ranges, so that a value which is delivered again does not wait for a partner that has long gone.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,10 +22,11 @@ from fleetlens.operators.cpu import CPU_STATISTICS, as_readings
 from fleetlens.operators.snapshots import id_spans, time_axis, with_length, within_spans
 from fleetlens.primitives.joins import lookup
 from fleetlens.primitives.series import with_predecessor
-from fleetlens.sinks.append_tables import AppendTable, DayTable
+from fleetlens.sinks.append_tables import AppendTable
 from fleetlens.sinks.buckets import DatabaseBuckets, Reach
 from fleetlens.sinks.keyed_table import KeyedTable
 from fleetlens.sources.schemas import INSTANCE_KEY, SNAPSHOT_KEY, STATISTIC_KEY
+from fleetlens.streaming.id_ranges import IdRanges
 
 STREAMED_GROUPS = ("time_model", "sysstat")
 
@@ -35,12 +37,14 @@ class WaitingPairs:
     """The pairs that still lack a value or a snapshot, keyed by their later snapshot and the ``series`` columns."""
 
     def __init__(self, spark: SparkSession, folder: str, series: Sequence[str], values: Sequence[str]) -> None:
+        self._spark = spark
         self.buckets = DatabaseBuckets.of_folder(spark, folder)
         self._key, self._values = [*SNAPSHOT_KEY, *series], values
         fields = [_SNAPSHOT_FIELDS, *[f"{name} string" for name in series]]
         for side in ("earlier", "later"):
             fields += [f"{side}_{name} bigint, {side}_has_{name} boolean" for name in values]
-        self.table = KeyedTable(spark, f"{folder}/waiting", ", ".join(fields), self._key, buckets=self.buckets)
+        self.table = KeyedTable(spark, f"{folder}/waiting", ", ".join(fields), self._key, parts=self.buckets)
+        self.retired = IdRanges(spark, f"{folder}/retired", series, self.buckets)
 
     @contextmanager
     def completed_by(self, arrivals: DataFrame, snapshots: DataFrame) -> Iterator[tuple[DataFrame, Reach]]:
@@ -56,14 +60,27 @@ class WaitingPairs:
             if not self.table.is_new():
                 waiting = self.table.read(arrived.select(*SNAPSHOT_KEY).distinct(), reach)
                 halves = self._merged(halves.unionByName(waiting.withColumn("was_waiting", F.lit(True))))
+            halves = self.retired.marked(halves, "is_retired", reach)
 
             times = within_spans(time_axis(snapshots).where(reach.bounds), id_spans(arrived)).distinct()
             times = with_predecessor(times, INSTANCE_KEY, "snap_id", ["startup_time", "end_time"])
             is_complete = F.expr(f"({' AND '.join(flags)} AND startup_time IS NOT NULL) IS TRUE")
             with cached(lookup(halves, times, SNAPSHOT_KEY, "left").withColumn("is_complete", is_complete)) as pairs:
                 rises = {f"{name}_rise": F.expr(f"later_{name} - earlier_{name}") for name in self._values}
-                yield pairs.where("is_complete AND startup_time = prev_startup_time").withColumns(rises), reach
-                self.table.upsert(pairs.where("was_waiting OR NOT is_complete"), delete_when=F.col("is_complete"))
+                completed = pairs.where("is_complete AND NOT is_retired")
+                yield completed.where("startup_time = prev_startup_time").withColumns(rises), reach
+                self._retire(pairs, completed, reach)
+
+    def _retire(self, pairs: DataFrame, completed: DataFrame, reach: Reach) -> None:
+        """Note the completed pairs, and only then forget their halves, which a repeated batch would otherwise miss."""
+        is_done = F.expr("is_complete OR is_retired")
+        commits = run_together(
+            self._spark,
+            lambda: self.retired.prepare(completed, reach),
+            lambda: self.table.prepare(pairs.where(F.col("was_waiting") | ~is_done), delete_when=is_done),
+        )
+        for commit in commits:
+            commit()
 
     def _halves(self, arrivals: DataFrame) -> DataFrame:
         sides = [
@@ -124,10 +141,9 @@ class VcpuDailyPeaks:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self.waiting = WaitingPairs(spark, folder, [], list(CPU_STATISTICS))
-        self._readings = DayTable(
-            spark, f"{folder}/readings", self._READING_SCHEMA, "usage_day", SNAPSHOT_KEY, monthly_folders=True
-        )
-        self._peaks = KeyedTable(spark, f"{folder}/table", self._PEAK_SCHEMA, self._KEY)
+        by_day, buckets = ["usage_day", *SNAPSHOT_KEY], self.waiting.buckets
+        self._readings = KeyedTable(spark, f"{folder}/readings", self._READING_SCHEMA, by_day, parts=buckets)
+        self._peaks = KeyedTable(spark, f"{folder}/table", self._PEAK_SCHEMA, self._KEY, parts=buckets)
 
     @staticmethod
     def prepare(counters: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -138,13 +154,12 @@ class VcpuDailyPeaks:
         """Take in a prepared batch, given the table of all ``snapshots`` so far."""
         with self.waiting.completed_by(arrivals, snapshots) as (pairs, reach):
             dated = as_readings(with_length(pairs)).withColumn("usage_day", F.to_date("begin_time"))
-            arrived = dated.select(self._readings.schema.names)
-            stored = self._readings.read(self._readings.stored_days_in(arrived)).where(reach.bounds)
-            stored = lookup(stored, arrived.select(*self._KEY).distinct(), self._KEY, "left_semi")
+            arrived = dated.select(self._readings.columns)
+            stored = self._same_days(arrived, reach)
             new = lookup(arrived, stored, SNAPSHOT_KEY, "left_anti")
             run_together(
                 self._spark,
-                lambda: self._readings.append(new),
+                lambda: self._readings.upsert(new),
                 lambda: self._peaks.upsert(daily_peaks(new.union(stored))),
             )
 
@@ -152,6 +167,13 @@ class VcpuDailyPeaks:
         """The current figures of every instance and day."""
         return self._peaks.read()
 
+    def _same_days(self, arrived: DataFrame, reach: Reach) -> DataFrame:
+        """The stored readings of the arrivals' instances and days, which reach beyond the arrivals' snapshot ids."""
+        if self._readings.is_new():
+            return self._readings.read()
+        period = F.col("usage_day").between(*arrived.select(F.min("usage_day"), F.max("usage_day")).first())
+        return self._readings.read(arrived.select(*self._KEY).distinct(), reach._replace(bounds=period))
+
 
 def _with_announcements(values: DataFrame, snapshots: DataFrame) -> DataFrame:
     return values.unionByName(snapshots.select(*SNAPSHOT_KEY), allowMissingColumns=True)

@@ -1,6 +1,7 @@
 """Host metric buckets that stay exact however late a sample arrives."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,29 +10,29 @@ from fleetlens.actions import cached
 from fleetlens.functions.times import at, truncate_time
 from fleetlens.operators import host_metrics
 from fleetlens.primitives.joins import lookup
-from fleetlens.sinks.append_tables import DayTable
-from fleetlens.stores.host_samples import sample_table
+from fleetlens.sinks.buckets import Parts, Reach
+from fleetlens.sinks.keyed_table import KeyedTable
 
 _KEY = ["host_name", "bucket_start"]
+_SAMPLES = f"host_name string, sample_time timestamp_ntz, {host_metrics.METRIC_FIELDS}"
+_BUCKETS = f"host_name string, bucket_start timestamp_ntz, sample_count bigint, {host_metrics.METRIC_FIELDS}"
 
 
 class HostMetricBuckets:
-    """Keeps the distinct samples by day, and appends a revision of each bucket that a batch adds to.
+    """Keeps the distinct ``samples`` and the ``buckets`` by day, and recomputes each bucket that a batch adds to.
 
-    A bucket only gains samples, so its current revision is the one that counts the most, and nothing is rewritten.
-    The history lies in tables rather than in streaming state, so executors hold nothing between batches.
+    A batch opens only the days that it touches. A day's files are merged as they pile up, and into one layer when
+    ``settle_after`` batches have passed it by; a late sample opens it again. The history lies in tables rather than in
+    streaming state, so executors hold nothing between batches.
     """
 
-    _SCHEMA = f"""
-        host_name string, bucket_start timestamp_ntz, sample_count bigint, {host_metrics.METRIC_FIELDS},
-        bucket_day date"""
-
-    def __init__(self, spark: SparkSession, folder: str, width: timedelta) -> None:
+    def __init__(self, spark: SparkSession, folder: str, width: timedelta, *, settle_after: int = 12) -> None:
         if width <= timedelta(0) or timedelta(days=1) % width:
             raise ValueError(f"the bucket width must divide a day, got {width}")
         self._width = width
-        self._samples = sample_table(spark, f"{folder}/samples")
-        self._revisions = DayTable(spark, f"{folder}/table", self._SCHEMA, "bucket_day", [*_KEY, "sample_count"])
+        table = partial(KeyedTable, spark, settle_after=settle_after)
+        self.samples = table(f"{folder}/samples", _SAMPLES, parts=Parts("sample_day", F.to_date("sample_time")))
+        self.buckets = table(f"{folder}/table", _BUCKETS, _KEY, parts=Parts("bucket_day", F.to_date("bucket_start")))
 
     @staticmethod
     def prepare(files: DataFrame) -> DataFrame:
@@ -42,24 +43,19 @@ class HostMetricBuckets:
         """Take in a prepared batch."""
         bucket_start = truncate_time("sample_time", self._width).alias("bucket_start")
         with cached(samples.distinct()) as arrived:
-            days = self._samples.days_in(arrived)
+            touched = arrived.select("host_name", bucket_start).distinct()
+            corners = [bound(name) for name in _KEY for bound in (F.min, F.max)]
+            days, *hosts, first, last = touched.select(F.collect_set(F.to_date("bucket_start")), *corners).first()
             if not days:
                 return
-            touched = arrived.select("host_name", bucket_start).distinct()
-            # Each batch appends files of its own, so these bounds skip most of a day's files by their statistics.
-            *hosts, first, last = touched.select([bound(name) for name in _KEY for bound in (F.min, F.max)]).first()
-
-            def nearby(table: DayTable, time: str) -> DataFrame:
-                is_near = F.col("host_name").between(*hosts) & (F.col(time) >= at(first))
-                return table.read(days).where(is_near & (F.col(time) < at(last) + self._width))
-
-            self._samples.append_absent(arrived, nearby(self._samples, "sample_time"))
-            members = lookup(nearby(self._samples, "sample_time").select("*", bucket_start), touched, _KEY, "left_semi")
-            revised = host_metrics.bucket_means(members.drop("bucket_start"), self._width)
-            revised = revised.withColumn("bucket_day", F.to_date("bucket_start"))
-            self._revisions.append_absent(revised, nearby(self._revisions, "bucket_start"))
+            self.samples.upsert(arrived)
+            # Each layer holds the samples of some batches, so these bounds skip most of a day by its files' statistics.
+            in_period = F.col("sample_time").between(at(first), at(last) + self._width)
+            is_near = F.col("host_name").between(*hosts) & in_period
+            nearby = self.samples.read(reach=Reach(frozenset(map(str, days)), is_near))
+            members = lookup(nearby.select("*", bucket_start), touched, _KEY, "left_semi")
+            self.buckets.upsert(host_metrics.bucket_means(members.drop("bucket_start"), self._width))
 
     def read(self) -> DataFrame:
         """The current buckets."""
-        latest = [F.max_by(name, "sample_count").alias(name) for name in ("sample_count", *host_metrics.METRICS)]
-        return self._revisions.read().groupBy(_KEY).agg(*latest)
+        return self.buckets.read()

@@ -1,14 +1,19 @@
 """Streams end in the same state as their definitions, whatever the arrival order, batches and restarts."""
 
+from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fleetlens.plans import streams
 from fleetlens.plans.definitions import definition
 from fleetlens.plans.hosts import host_metric_buckets
+from fleetlens.sinks.buckets import Reach
 from fleetlens.sources.tables import FleetTables
 from fleetlens.streaming.counters import CounterDeltas, VcpuDailyPeaks
 from fleetlens.streaming.follow import follow
@@ -16,6 +21,7 @@ from fleetlens.streaming.host_metrics import HostMetricBuckets
 from fleetlens.streaming.report_index import ReportIndex
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.data import cpu_counters, host_file, only_bucket_of, read_rows, snapshot
+from tests.plans import plan_of
 
 
 @pytest.mark.parametrize(
@@ -68,6 +74,36 @@ def test_a_snapshot_that_comes_alone_releases_its_values_and_retires_them(spark,
     assert {row.snap_id for row in VcpuDailyPeaks(spark, out).waiting.table.read().collect()} == {1, 3}
 
 
+@pytest.mark.parametrize("make_feed", [VcpuDailyPeaks, partial(CounterDeltas, max_gap=timedelta(hours=2))])
+def test_values_that_are_delivered_again_do_not_wait(spark, data_folder, out, make_feed):
+    ids = [*range(4090, 4094), *range(4095, 4100)]
+    rows = [row for i in range(4090, 4100) for row in cpu_counters(i, i)]
+    tables = FleetTables(spark, data_folder(db_snapshots=[snapshot(i) for i in range(4090, 4100)], counters=rows))
+    feed = make_feed(spark, out)
+
+    def deliver(*snap_ids: int) -> tuple[list, list]:
+        counters = tables["counters"].where(F.col("snap_id").isin(*snap_ids))
+        feed.apply(feed.prepare(counters, tables["db_snapshots"].limit(0)), tables["db_snapshots"])
+        return sorted(feed.waiting.table.read().collect(), key=str), sorted(feed.read().collect())
+
+    def retired() -> set[tuple]:
+        return {pair for row in feed.waiting.retired.table.read().collect() for pair in zip(row.firsts, row.stops)}
+
+    state = deliver(*ids)
+    assert retired() == {(4091, 4094), (4096, 4100)}
+    assert deliver(4092) == state and deliver(4095, 4098) == state
+    waiting, _ = deliver(4094)
+    assert {row.snap_id for row in waiting} == {4090, 4100} and retired() == {(4091, 4096), (4096, 4100)}
+
+
+def test_a_day_that_comes_in_many_batches_counts_all_its_readings(spark, data_folder, out):
+    for snap_ids in (range(8), [8]):
+        counters = [row for i in snap_ids for row in cpu_counters(i, 100 * i - i * i)]
+        folder = data_folder(db_snapshots=[snapshot(i) for i in snap_ids], counters=counters)
+        peaks = streams.stream_vcpu_daily_peaks(spark, folder, output_dir=out)
+    assert_matches_sql(peaks, folder, definition("stream_vcpu_daily_peaks"))
+
+
 def test_counters_of_one_database_touch_only_its_own_bucket(spark, data_folder, out):
     def deliver(dbids, snap_ids) -> str:
         return data_folder(
@@ -90,14 +126,36 @@ def test_a_late_sample_revises_its_bucket_and_no_other(spark, data_folder, out):
     own_host = sampler_file("a", ("2024-01-01 00:00:00", 1), ("2024-01-20 00:00:00", 5))
     folder = data_folder(host_files=[own_host, other_host])
     streams.stream_host_metrics(spark, folder, output_dir=out)
-    other_day = Path(out, "table", "bucket_day=2024-01-20")
-    files_before = set(other_day.iterdir())
+    files_before = set(Path(out, "table").rglob("bucket_day=2024-01-20/*"))
 
     data_folder(host_files=[sampler_file("b", ("2024-01-01 00:04:59", 3), ("2024-01-01 00:00:00", 1))])
     buckets = streams.stream_host_metrics(spark, folder, output_dir=out)
     assert_same_rows(buckets.select("sample_count", "cpu_usr").collect(), [(2, 2.0), (1, 5.0), (1, 7.0)])
-    assert spark.read.parquet(f"{out}/table").count() == 4
-    assert set(other_day.iterdir()) == files_before
+    assert spark.read.parquet(f"{out}/table", recursiveFileLookup=True).count() == 4
+    assert files_before and set(Path(out, "table").rglob("bucket_day=2024-01-20/*")) == files_before
+
+
+def test_the_files_of_a_day_stay_few_and_a_settled_day_takes_a_late_sample(spark, monkeypatch, settings, out):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr("fleetlens.sinks.layers._GRACE_COMMITS", 1)
+    feed, most_files = HostMetricBuckets(spark, out, timedelta(minutes=5), settle_after=2), 0
+
+    def deliver(time: str, value: int) -> None:
+        file = host_file("/dstat_1.csv", time + f",{value}" * 10)
+        feed.apply(feed.prepare(spark.createDataFrame(pa.Table.from_pylist([file]))))
+
+    for hour in range(18):
+        deliver(f"2024-01-01 {hour:02}:00:00", 1)
+        most_files = max(most_files, len(list(Path(out, "table").rglob("*.parquet"))))
+    assert most_files <= 10
+
+    for hour in range(2):
+        deliver(f"2024-01-02 {hour:02}:00:00", 1)
+    first_day = feed.buckets.read(reach=Reach(frozenset(["2024-01-01"]), "true"))
+    assert len(first_day.inputFiles()) == 1 and "Exchange" not in plan_of(first_day)
+
+    deliver("2024-01-01 03:04:00", 5)
+    assert_same_rows(feed.read().select("sample_count", "cpu_usr").collect(), [(1, 1.0)] * 19 + [(2, 3.0)])
 
 
 def test_pages_without_a_key_are_set_aside(spark, data_folder, out):
