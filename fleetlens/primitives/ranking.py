@@ -1,4 +1,4 @@
-"""Row numbers for groups, or whole tables, that are too large for one task.
+"""Row numbers and running totals for groups, or whole tables, that are too large for one task.
 
 The rows are range-sorted, which cuts a large group into slices on many tasks, and numbered within their
 slice. Adding the sizes of the earlier slices gives the final number. The sorted rows are stored once, so
@@ -44,6 +44,17 @@ def number_rows_by_group(
     return numbered.withColumn(name, F.expr("_place + _shift")).drop("_slice", "_place", "_shift")
 
 
+def with_totals_before(rows: DataFrame, group: Sequence[str], order: Sequence[str], **amounts: str) -> DataFrame:
+    """Add a column for each keyword: the sum of its amount over the group's earlier rows. ``order`` leaves no ties."""
+    placed = _sort_into_slices(rows, [*group, *order])
+    slices = placed.groupBy(*group, "_slice").agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    so_far = Window.partitionBy(*group).orderBy("_slice")
+    in_slice = Window.partitionBy("_slice", *group).orderBy("_place")
+    carried = slices.withColumns({name: F.sum(name).over(so_far) - F.col(name) for name in amounts})
+    totals = {name: F.col(name) + F.sum(amount).over(in_slice) - F.col(amount) for name, amount in amounts.items()}
+    return lookup(placed, carried, ["_slice", *group], nulls_match=True).withColumns(totals).drop("_slice", "_place")
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with ``rank_no`` from 1. ``order`` must leave no ties."""
     # Up to this threshold Spark cuts each task's rows to the limit before it shuffles them.

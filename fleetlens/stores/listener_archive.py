@@ -4,36 +4,38 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from fleetlens.functions.times import format_time
-from fleetlens.operators.listener_logs import ARCHIVE_KEY, ORDER_IN_ARCHIVE, line_figures
+from fleetlens.operators.listener_logs import ARCHIVE_KEY, line_figures
 from fleetlens.primitives.joins import lookup
-from fleetlens.sinks.append_tables import empty_frame
+from fleetlens.sinks.gzip_files import GzipFiles, deflate, host_folder, inflate, owner_of
 from fleetlens.sinks.keyed_table import KeyedTable
-from fleetlens.storage import exists, materialize, release
+from fleetlens.sources.pieces import digest_of, line_hashes
+from fleetlens.storage import materialize, release
 
-_PART_KEY = [*ARCHIVE_KEY, "part"]
-_PARTS = "text string, host_name string, log_month string, part string"
-# ``digest`` and ``file_lines`` describe the whole file, and the other figures what this entry added of it.
+PART_BYTES = 256 * 2**20
+
+_VERSION = ["file_path", "digest"]
+_MEMBER = ["owner", "position"]
+# ``digest`` and ``file_lines`` describe a whole log. The rest describes its piece that follows ``position`` lines,
+# and ``lines_ahead`` is the place of that piece in its archive.
 _LISTING = """
-    file_path string, digest string, file_lines int, host_name string, log_month string, log_day timestamp_ntz,
-    part string, delivery_no int, line_count int, char_count int, first_line string, last_line string"""
+    host_name string, file_path string, digest bigint, position bigint, file_lines bigint, owner string,
+    log_month string, log_day timestamp_ntz, delivery_no int, part bigint, lines_ahead bigint, byte_count bigint,
+    line_count int, char_count int, first_line string, last_line string, staged_in string"""
 
 
 class ListenerArchive:
-    """One folder of gzip text per host and month, and a ``listing`` of the daily logs that went in.
+    """A few numbered gzip parts per host and month, and a ``listing`` that places every piece of every log in them.
 
-    A run adds subfolders and leaves the earlier ones alone. An archive's files, taken in path order, concatenate to
-    one gzip stream of its lines. A log is listed only after its lines are written, and subfolders are numbered from
-    the listing, so the next attempt replaces what an interrupted one left. Keep an archive with one of
-    :meth:`roll` and :meth:`append`, not both.
+    The parts of an archive, taken by name, unpack to its lines. Logs that go at the end make new parts of about
+    ``part_bytes`` before compression, and a log that belongs further up joins the part in which its place is. Keep an
+    archive with one of :meth:`roll` and :meth:`append`, not both.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._path = f"{folder}/archives"
-        self.listing = KeyedTable(spark, f"{folder}/listing", _LISTING, ["file_path", "digest"])
+    def __init__(self, spark: SparkSession, folder: str, part_bytes: int = PART_BYTES) -> None:
+        self._part_bytes = part_bytes
+        self.listing = KeyedTable(spark, f"{folder}/listing", _LISTING, ["host_name", *_VERSION, "position"])
+        self._parts = GzipFiles(spark, folder, "archives", self.listing)
 
     def roll(self, logs: DataFrame) -> None:
         """Add the ``logs`` that are new or changed, each after what its date already has.
@@ -42,75 +44,91 @@ class ListenerArchive:
         """
         listed = self.listing.read()
         latest = listed.groupBy("file_path").agg(F.expr("max(struct(delivery_no, file_lines, digest)) AS known"))
-        changed = lookup(_with_digest(logs), listed, self.listing.key, "left_anti")
-        has_grown = _digest("slice(lines, 1, known.file_lines)") == F.col("known.digest")
-        lines = F.when(has_grown, F.expr("slice(lines, known.file_lines + 1, file_lines)")).otherwise(F.col("lines"))
-        added = lookup(changed, latest, ["file_path"], "left").withColumn("lines", lines).drop("known")
-        self._add(added, [*ARCHIVE_KEY, "log_day"], format_time("log_day", "yyyyMMdd-"))
+        known_hashes = F.expr("filter(hashes, (one, place) -> lines_before + place < known.file_lines)")
+        has_grown = digest_of(known_hashes) == F.max("known.digest")
+        archived_lines = F.when(has_grown, F.max("known.file_lines")).otherwise(0).alias("archived_lines")
+        versions = _versions(lookup(_hashed(logs), latest, ["file_path"], "left"), archived_lines)
+        self._add(logs, lookup(versions, listed, _VERSION, "left_anti"), ["log_day", "delivery_no"])
 
     def append(self, logs: DataFrame, delivery_no: int | None = None) -> None:
         """Add the ``logs`` whose path is new at the ends of their archives, so that no archived line moves."""
-        added = lookup(_with_digest(logs), self.listing.read(), ["file_path"], "left_anti")
-        self._add(added, ARCHIVE_KEY, F.lit(""), delivery_no)
+        versions = _versions(_hashed(logs), F.lit(0).alias("archived_lines"))
+        news = lookup(versions, self.listing.read(), ["file_path"], "left_anti")
+        self._add(logs, news, ["delivery_no", "log_day"], delivery_no)
 
     def removable(self, logs: DataFrame) -> DataFrame:
         """The hosts and paths of those ``logs`` that are archived with just their present lines."""
-        archived = lookup(_with_digest(logs), self.listing.read(), self.listing.key, "left_semi")
+        archived = lookup(_versions(_hashed(logs)), self.listing.read(), [*_VERSION, "file_lines"], "left_semi")
         return archived.select("host_name", "file_path")
 
     def lines(self) -> DataFrame:
-        """Every line, read from the gzip files, with its ``line_no`` in its archive and its ``delivery_no``."""
-        if exists(self._spark, self._path):
-            files = self._spark.read.schema(_PARTS).text(self._path, wholetext=True).select("*", "_metadata.file_name")
-        else:
-            files = empty_frame(self._spark, StructType.fromDDL(f"{_PARTS}, file_name string"))
-        files = files.select(
-            F.url_decode(F.coalesce("host_name", F.lit(""))).alias("host_name"),
-            "log_month",
-            "part",
-            F.regexp_extract("file_name", r"^part-(\d+)", 1).cast("int").alias("task_no"),
-            F.regexp_extract("file_name", r"c(\d+)\.txt", 1).cast("int").alias("file_no"),
-            F.regexp_extract_all("text", F.lit(r"([^\n]*+)\n"), 1).alias("lines"),
-        )
-        file_key = [*_PART_KEY, "task_no", "file_no"]
-        parts = self.listing.read().where("line_count > 0").select(*_PART_KEY, "delivery_no").distinct()
-        so_far = F.sum("size").over(Window.partitionBy(*ARCHIVE_KEY).orderBy(file_key))
-        sizes = lookup(files.select(*file_key, F.size("lines").alias("size")), parts, _PART_KEY)
-        placed = lookup(files, sizes.withColumn("before", so_far - F.col("size")), file_key)
-        return placed.select(*ARCHIVE_KEY, "before", "delivery_no", F.posexplode("lines")).selectExpr(
-            *ARCHIVE_KEY, "before + pos + 1 AS line_no", "col AS line", "delivery_no"
+        """Every line, from one pass over the gzip files, with its ``line_no`` in its archive and ``delivery_no``."""
+        listed = self.listing.read().where("line_count > 0")
+        places = listed.select(*_MEMBER, *ARCHIVE_KEY, "lines_ahead", "delivery_no")
+        pieces = inflate(lookup(self._parts.members(listed.select(_part_file())), places, _MEMBER))
+        lines = F.regexp_extract_all(F.col("content").cast("string"), F.lit(r"([^\n]*+)\n"), 1)
+        return pieces.select(*ARCHIVE_KEY, "lines_ahead", "delivery_no", F.posexplode(lines)).selectExpr(
+            *ARCHIVE_KEY, "lines_ahead + pos + 1 AS line_no", "col AS line", "delivery_no"
         )
 
-    def _add(self, logs: DataFrame, scope: Sequence[str], prefix: Column, delivery_no: int | None = None) -> None:
-        """Write the logs of each ``scope`` to its next subfolder, and then list them."""
-        listed = self.listing.read()
+    def _add(self, logs: DataFrame, news: DataFrame, order: Sequence[str], delivery_no: int | None = None) -> None:
+        """Archive the lines that ``news`` has beyond its ``archived_lines``, and place them by ``order``."""
+        self._parts.resume()
         if delivery_no is None:
-            delivery_no = 1 + (listed.select(F.max("delivery_no")).first()[0] or 0)
-        earlier = listed.groupBy(*scope).agg(F.count_distinct("part").alias("parts"))
-        part = F.concat(prefix, F.format_string("%06d", F.expr("coalesce(parts, 0) + 1")))
-        placed = {"part": part, "delivery_no": F.lit(delivery_no)}
-        added = materialize(lookup(logs, earlier, scope, "left").withColumns(placed))
-        if not added.isEmpty():
-            self._write(added)
-            self.listing.upsert(added.withColumns(line_figures()))
-        release(added)
-
-    def _write(self, logs: DataFrame) -> None:
-        # Range-sorting whole files spreads a busy host's month over several tasks. Their number is fixed,
-        # because opening many small archives costs more than their bytes suggest.
-        order, tasks = [*_PART_KEY, *ORDER_IN_ARCHIVE], int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        written = {"text": F.array_join("lines", "\n"), "host_name": F.url_encode("host_name")}
-        texts = logs.where("size(lines) > 0").withColumns(written)
-        ordered = texts.repartitionByRange(tasks, *order).sortWithinPartitions(order).select(*_PART_KEY, "text")
-        writer = ordered.write.partitionBy(*_PART_KEY).option("maxRecordsPerFile", 1)
-        if exists(self._spark, self._path):
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.text(self._path, compression="gzip")
-
-
-def _digest(lines: str) -> Column:
-    return F.sha2(F.array_join(F.array_append(F.expr(lines), ""), "\n"), 256)
-
-
-def _with_digest(logs: DataFrame) -> DataFrame:
-    return logs.withColumns({"digest": _digest("lines"), "file_lines": F.size("lines")})
+            delivery_no = 1 + (self.listing.read().select(F.max("delivery_no")).first()[0] or 0)
+        news = materialize(news.withColumn("delivery_no", F.lit(delivery_no)))
+        added = materialize(deflate(_new_pieces(lookup(logs, news.drop("host_name"), ["file_path"]))))
+        placed = materialize(self._placed(added.drop("member"), [*order, "file_path", "position"]))
+        if not placed.isEmpty():
+            written = placed.where("is_written")
+            carried = self._parts.members(written.where("NOT is_new").select(_part_file()))
+            members = lookup(added.select(carried.columns).union(carried), written, _MEMBER)
+            self._parts.replace(members, _part_file(), ["lines_ahead"], lambda _: placed.where("has_moved"))
+        release(news, added, placed)
+
+    def _placed(self, added: DataFrame, order: Sequence[str]) -> DataFrame:
+        """All entries of the archives that get new ones, with their ``part`` and ``lines_ahead`` from now on."""
+        listed = self.listing.read(added.select("host_name").distinct())
+        listed = lookup(listed, added.select(*ARCHIVE_KEY).distinct(), ARCHIVE_KEY, "left_semi")
+        entries = listed.unionByName(added, allowMissingColumns=True).withColumn("is_new", F.isnull("lines_ahead"))
+
+        archive = Window.partitionBy(*ARCHIVE_KEY)
+        so_far, from_end = archive.orderBy(*order), archive.orderBy(*map(F.desc, order))
+        trailing = F.when(F.isnull("next_part"), F.col("byte_count")).otherwise(0)
+        parts_filled = F.call_function("div", F.sum(trailing).over(so_far) - trailing, F.lit(self._part_bytes))
+        new_part = F.coalesce(F.max("part").over(archive), F.lit(0)) + 1 + parts_filled
+        lines_ahead = F.sum("line_count").over(so_far) - F.col("line_count")
+        places = {
+            "part": F.when(F.col("line_count") > 0, F.coalesce("next_part", new_part)),
+            "lines_ahead": lines_ahead,
+            "has_moved": ~lines_ahead.eqNullSafe(F.col("lines_ahead")),
+        }
+        is_written = F.isnotnull("part") & F.bool_or("is_new").over(Window.partitionBy(*ARCHIVE_KEY, "part"))
+        followed = entries.withColumn("next_part", F.min("part").over(from_end))
+        return followed.withColumns(places).withColumn("is_written", is_written)
+
+
+def _part_file() -> Column:
+    return F.format_string("%s/listener_%s.%06d.log.gz", host_folder(), "log_month", "part")
+
+
+def _hashed(logs: DataFrame) -> DataFrame:
+    return logs.select("host_name", "file_path", "lines_before", line_hashes("lines").alias("hashes"))
+
+
+def _versions(hashed: DataFrame, *more: Column) -> DataFrame:
+    figures = [digest_of("hashes").alias("digest"), F.sum(F.size("hashes")).alias("file_lines")]
+    return hashed.groupBy("host_name", "file_path").agg(*figures, *more)
+
+
+def _new_pieces(logs: DataFrame) -> DataFrame:
+    """Drop the archived lines of each piece. A log's first piece stays even if it is empty, so that it is listed."""
+    lines = F.expr("filter(lines, (line, place) -> lines_before + place >= archived_lines)")
+    content = F.array_join(F.array_append("lines", ""), "\n").cast("binary")
+    return (
+        logs.withColumn("lines", lines)
+        .where("lines_before = 0 OR size(lines) > 0")
+        .withColumns({"owner": owner_of(*_VERSION), "position": F.col("lines_before"), "content": content})
+        .withColumns({"byte_count": F.length("content").cast("bigint"), **line_figures()})
+        .drop("lines", "lines_before", "archived_lines")
+    )

@@ -10,6 +10,7 @@ from fleetlens.plans import hosts
 from fleetlens.sinks.keyed_table import KeyedTable
 from fleetlens.sources.files import read_metrics_csv
 from fleetlens.sources.tables import FleetTables
+from fleetlens.stores.listener_archive import ListenerArchive
 from tests.compare import assert_same_rows
 from tests.data import host_file, write_tables, written_csv
 from tests.plans import plan_of
@@ -73,19 +74,19 @@ def test_unpaired_nfs_samples_drop_out(spark, data_folder):
     assert hosts.nfs_total_throughput(spark, folder).collect() == [("/nfsiostats_1.csv", 1, 80, 80, 160)]
 
 
-def test_archives_hold_every_line_in_order_even_when_split_over_tasks(spark, data_folder, out):
+@pytest.mark.parametrize(("part_bytes", "part_count"), [(2**20, 1), (250, 3)])
+def test_archives_hold_every_line_in_order_in_a_few_bounded_parts(spark, data_folder, out, part_bytes, part_count):
     texts = {day: f"day {day}\r\n\nday {day}\nopen end" for day in range(31, 0, -1)}
     logs = [host_file(f"/{99 - day}/listener_202401{day:02}.log", text) for day, text in texts.items()]
     logs += [host_file("/listener_20240201.log", "\n"), host_file("/listener_20240301.log")]
     folder = data_folder(host_files=logs)
     for _ in range(2):
-        manifest = hosts.listener_log_archive(spark, folder, output_dir=out)
+        manifest = hosts.listener_log_archive(spark, folder, part_bytes=part_bytes, output_dir=out)
 
     def parts(month: str) -> list[bytes]:
-        archive = Path(out, "archives", "host_name=host1", f"log_month={month}")
-        return [part.read_bytes() for part in sorted(archive.rglob("part-*.gz"))]
+        return [part.read_bytes() for part in sorted(Path(out, "archives", "host_name=host1").glob(f"*_{month}.*.gz"))]
 
-    assert len(parts("2024-01")) > 1
+    assert len(parts("2024-01")) == part_count
     expected = "".join(f"day {day}\n\nday {day}\nopen end\n" for day in sorted(texts))
     assert gzip.decompress(b"".join(parts("2024-01"))).decode() == expected
     assert gzip.decompress(b"".join(parts("2024-02"))) == b"\n"
@@ -101,7 +102,7 @@ def test_archives_outlive_their_daily_logs(spark, tmp_path, out):
 
 
 def archived_text(out: str) -> str:
-    return gzip.decompress(b"".join(part.read_bytes() for part in sorted(Path(out).rglob("part-*.gz")))).decode()
+    return gzip.decompress(b"".join(part.read_bytes() for part in sorted(Path(out).rglob("*.gz")))).decode()
 
 
 def test_runs_that_each_see_one_log_build_the_month_in_date_order(spark, tmp_path, out):
@@ -111,6 +112,9 @@ def test_runs_that_each_see_one_log_build_the_month_in_date_order(spark, tmp_pat
         manifest = hosts.listener_log_archive(spark, folder, output_dir=out)
     assert archived_text(out) == "a\ngrown\nb\nc\n"
     assert manifest.collect() == [("host1", "2024-01", 3, 4, 8, "a", "c")]
+    lines = ListenerArchive(spark, out).lines()
+    assert sorted(lines.select("line_no", "line").collect()) == list(enumerate(["a", "grown", "b", "c"], 1))
+    assert plan_of(lines).count("FileScan text") == 1
 
 
 def test_appended_lines_never_move_or_double_even_after_a_crash(spark, tmp_path, monkeypatch, out):
