@@ -1,18 +1,23 @@
 """NFS recordings: alternating read and write samples whose line order is their only clock.
 
 A recording is one input row, so pairing by position and exact quartiles need no shuffle, and their
-memory is bounded by the size of that row.
+memory is bounded by the size of that row. For recordings of any size, ``sample_summaries`` takes a row per sample.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numbers import quantile_of_sorted
+from fleetlens.functions.numbers import quantile_of_ranked, quantile_of_sorted
 from fleetlens.functions.text import lines_of
-from fleetlens.sources.files import explode_lines, named
+from fleetlens.primitives.ranking import number_rows_by_group
+from fleetlens.sources.files import named
+from fleetlens.sources.pieces import explode_lines
 from fleetlens.sources.records import RecordFormat
 
-_RECORDINGS = "nfsiostats_*.csv"
+RECORDINGS = "nfsiostats_*.csv"
+# The header names of the columns that a summary needs.
+EXPORT_COLUMNS = {"type": "text", "op_s": "number", "kB_s": "number", "kB_op": "number", "avg_exe_ms": "number"}
+
 _SAMPLE_FORMAT = RecordFormat("op_type string, op_s double, kb_s double, kb_op double, avg_exe_ms double")
 _QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
@@ -52,9 +57,38 @@ def recording_summaries(files: DataFrame) -> DataFrame:
     )
 
 
+def sample_summaries(samples: DataFrame) -> DataFrame:
+    """The same figures from rows with ``file_path``, ``line_no`` and ``EXPORT_COLUMNS``, by two range sorts."""
+    samples = samples.where("type IN ('read', 'write')")
+    samples = number_rows_by_group(samples, ["file_path", "type"], ["line_no"], "sample_no")
+    read, write = (f"max(IF(type = '{kind}', op_s * kB_op, NULL))" for kind in ("read", "write"))
+    figures = [F.expr(f"{read} + {write} AS total"), F.count("*").alias("sides")]
+    pairs = samples.groupBy("file_path", "sample_no").agg(*figures)
+    series = (
+        samples.selectExpr("file_path", "type || '_latency' AS metric", "avg_exe_ms AS value", "sample_no")
+        .union(samples.where("type = 'read'").selectExpr("file_path", "'read_kb_s'", "kB_s", "sample_no"))
+        .union(pairs.where("sides = 2").selectExpr("file_path", "'total_kb_s'", "total", "sample_no"))
+    )
+    known = number_rows_by_group(series.dropna(), ["file_path", "metric"], ["value", "sample_no"], "rank_no")
+    ranked = "value", "rank_no", "group_size"
+    quartiles = [quantile_of_ranked(*ranked, share).alias(name) for name, share in _QUARTILES.items()]
+    return (
+        known.unionByName(series.where("value IS NULL"), allowMissingColumns=True)
+        .groupBy("file_path", "metric")
+        .agg(
+            F.count("value").alias("value_count"),
+            F.expr("count_if(value IS NULL) AS missing_count"),
+            F.min("value").alias("min_value"),
+            *quartiles,
+            F.avg("value").alias("mean_value"),
+            F.max("value").alias("max_value"),
+        )
+    )
+
+
 def latency_quantiles(files: DataFrame, accuracy: int) -> DataFrame:
     """Read and write latency quartiles over all recordings, with a rank error of at most ``1 / accuracy``."""
-    samples = _SAMPLE_FORMAT.read(explode_lines(named(files, _RECORDINGS).select("file_text")))
+    samples = _SAMPLE_FORMAT.read(explode_lines(named(files, RECORDINGS)))
     quartiles = F.percentile_approx("avg_exe_ms", list(_QUARTILES.values()), accuracy)
     return (
         samples.where("op_type IN ('read', 'write') AND avg_exe_ms IS NOT NULL")
@@ -76,7 +110,7 @@ def _recordings(files: DataFrame) -> DataFrame:
 
     records = F.filter(F.transform(lines_of("file_text"), _SAMPLE_FORMAT.split), _SAMPLE_FORMAT.has_all_fields)
     return (
-        named(files, _RECORDINGS)
+        named(files, RECORDINGS)
         .select("file_path", F.transform(records, as_sample).alias("samples"))
         .selectExpr(
             "file_path",

@@ -12,7 +12,9 @@ from fleetlens.sinks.output import OutputFolder
 from fleetlens.sources.records import RecordFormat
 from fleetlens.sources.tables import FleetTables
 from fleetlens.stores.host_samples import HostSamples
-from fleetlens.stores.listener_archive import ListenerArchive
+from fleetlens.stores.listener_archive import PART_BYTES, ListenerArchive
+from fleetlens.stores.log_bundles import LogBundles
+from fleetlens.stores.metric_exports import MetricExports
 
 # The records that fleet_vcpu_collect writes.
 VCPU_RECORD = (
@@ -36,7 +38,7 @@ def capture_to_csv(
     """
     output = OutputFolder(spark, output_dir, data_dir)
     record_format = RecordFormat(record_schema, time_layout=time_layout, trim=True)
-    captures = FleetTables(spark, data_dir).files("*.cap")
+    captures = FleetTables(spark, data_dir).pieces("*.cap")
     records = output.write_table(spools.tagged_records(captures, marker, record_format))
     good = records.where("reject_reason IS NULL").select(record_format.names)
     bad = records.where("reject_reason IS NOT NULL").select("file_path", "line_no", "line", "reject_reason")
@@ -46,7 +48,7 @@ def capture_to_csv(
 
 def capture_error_scan(spark: SparkSession, data_dir: str, *, marker: str = "ORA-") -> DataFrame:
     """Whether each captured collection run hit a database error, and the first such line."""
-    return spools.error_summary(FleetTables(spark, data_dir).files("*.cap"), marker)
+    return spools.error_summary(FleetTables(spark, data_dir).pieces("*.cap"), marker)
 
 
 def spool_cleanup(
@@ -60,7 +62,7 @@ def spool_cleanup(
 
     Writes ``table``, from which ``file_path`` and ``line_no`` restore each spool in its original order.
     """
-    lines = spools.clean_lines(FleetTables(spark, data_dir).files("*.lst"), noise_markers)
+    lines = spools.clean_lines(FleetTables(spark, data_dir).pieces("*.lst"), noise_markers)
     return OutputFolder(spark, output_dir, data_dir).write_table(lines)
 
 
@@ -75,7 +77,7 @@ def fleet_spool_union(
 
     Writes ``table``.
     """
-    lines = spools.lines_by_source(FleetTables(spark, data_dir).files("*.lst"), noise_markers)
+    lines = spools.lines_by_source(FleetTables(spark, data_dir).pieces("*.lst"), noise_markers)
     return OutputFolder(spark, output_dir, data_dir).write_table(lines)
 
 
@@ -85,7 +87,7 @@ def host_metrics_ingest(spark: SparkSession, data_dir: str, *, output_dir: str |
     Keeps ``table``, which takes each sample once, and the ``rejected`` lines that are no samples.
     """
     samples = HostSamples(spark, OutputFolder(spark, output_dir).folder)
-    samples.apply(FleetTables(spark, data_dir).files("*.csv"))
+    samples.apply(FleetTables(spark, data_dir).pieces(host_metrics.SAMPLER_FILES))
     return samples.table.read()
 
 
@@ -93,7 +95,8 @@ def host_metric_buckets(
     spark: SparkSession, data_dir: str, *, bucket_seconds: int = host_metrics.BUCKET_SECONDS
 ) -> DataFrame:
     """The mean CPU, disk, network, paging and system metrics of each host, every five minutes."""
-    samples = host_metrics.samples_of(host_metrics.sampler_lines(FleetTables(spark, data_dir).files("*.csv")))
+    pieces = FleetTables(spark, data_dir).pieces(host_metrics.SAMPLER_FILES)
+    samples = host_metrics.samples_of(host_metrics.sampler_lines(pieces))
     return host_metrics.bucket_means(samples.distinct(), timedelta(seconds=bucket_seconds))
 
 
@@ -101,32 +104,83 @@ def io_series_by_instance(
     spark: SparkSession, data_dir: str, *, instances: Sequence[str] = ("MART1", "MART2", "STAGE")
 ) -> DataFrame:
     """Exported I/O rates laid out for a chart: one row per time and one column per charted instance."""
-    return host_metrics.io_series(FleetTables(spark, data_dir).files("*.csv"), instances)
+    return host_metrics.io_series(FleetTables(spark, data_dir).pieces(host_metrics.IO_RATE_FILES), instances)
 
 
 def nfs_io_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minimum, quartiles, mean and maximum of latency and throughput in each NFS recording."""
-    return nfs.recording_summaries(FleetTables(spark, data_dir).files("*.csv"))
+    return nfs.recording_summaries(FleetTables(spark, data_dir).files(nfs.RECORDINGS))
 
 
 def nfs_total_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """The read, write and total throughput of each NFS recording, sample by sample."""
-    return nfs.paired_throughput(FleetTables(spark, data_dir).files("*.csv"))
+    return nfs.paired_throughput(FleetTables(spark, data_dir).files(nfs.RECORDINGS))
 
 
 def nfs_latency_quantiles_approx(spark: SparkSession, data_dir: str, *, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate quartiles of NFS read and write latency over all recordings together."""
-    return nfs.latency_quantiles(FleetTables(spark, data_dir).files("*.csv"), accuracy)
+    return nfs.latency_quantiles(FleetTables(spark, data_dir).pieces(nfs.RECORDINGS), accuracy)
 
 
-def listener_log_archive(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def metric_exports_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    patterns: Sequence[str] = (nfs.RECORDINGS, host_metrics.IO_RATE_FILES),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load CSV exports by their header names, with the types that their values show, and return all stored values.
+
+    Keeps the values under ``loads`` and each file's columns in ``catalog``. Writes ``ragged``, the records with too
+    few or too many fields.
+    """
+    output = OutputFolder(spark, output_dir, data_dir)
+    exports = MetricExports(spark, output.folder)
+    exports.load(FleetTables(spark, data_dir).pieces(*patterns))
+    output.write_table(exports.ragged_records(), "ragged")
+    return exports.values()
+
+
+def metric_export_table(
+    spark: SparkSession, exports_dir: str, *, columns: Sequence[str], patterns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """The records of exports that were loaded into a folder, as a typed table of the columns with the given names."""
+    return MetricExports(spark, exports_dir).table(columns, *patterns)
+
+
+def nfs_export_summary(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """The figures of nfs_io_summary for recordings of any size, whose header says which column is which.
+
+    Keeps the loaded recordings, as metric_exports_ingest does.
+    """
+    exports = MetricExports(spark, OutputFolder(spark, output_dir).folder)
+    exports.load(FleetTables(spark, data_dir).pieces(nfs.RECORDINGS))
+    return nfs.sample_summaries(exports.table(nfs.EXPORT_COLUMNS, nfs.RECORDINGS))
+
+
+def monthly_log_bundles(
+    spark: SparkSession, data_dir: str, *, kinds: Sequence[str] = ("log", "lst", "cap"), output_dir: str | None = None
+) -> DataFrame:
+    """Consolidate each host's logs, spools and captures into one gzip file per kind and month, and locate each in it.
+
+    Keeps ``bundles`` and their ``index``. The originals stay as they are, and may be gone by the next run.
+    """
+    bundles = LogBundles(spark, OutputFolder(spark, output_dir).folder)
+    files = FleetTables(spark, data_dir).pieces(*[f"*.{kind}" for kind in kinds], with_empty=True)
+    bundles.consolidate(files.where("content IS NOT NULL"))
+    return bundles.read()
+
+
+def listener_log_archive(
+    spark: SparkSession, data_dir: str, *, part_bytes: int = PART_BYTES, output_dir: str | None = None
+) -> DataFrame:
     """Roll daily listener logs into a compressed archive per host and month, and describe each archive.
 
     Keeps ``archives``, in date order, and the ``listing`` of the logs in them. The daily files stay as they are, and
     may be gone by the next run.
     """
-    archive = ListenerArchive(spark, OutputFolder(spark, output_dir).folder)
-    archive.roll(listener_logs.daily_logs(FleetTables(spark, data_dir).files("listener_*.log")))
+    archive = ListenerArchive(spark, OutputFolder(spark, output_dir).folder, part_bytes)
+    archive.roll(listener_logs.daily_logs(FleetTables(spark, data_dir).pieces(listener_logs.DAILY_LOGS)))
     return listener_logs.archive_manifest(archive.listing.read())
 
 
@@ -149,6 +203,6 @@ def listener_client_inventory(spark: SparkSession, data_dir: str, *, output_dir:
 
     Writes the parsed ``connections``.
     """
-    logs = listener_logs.daily_logs(FleetTables(spark, data_dir).files("listener_*.log"))
+    logs = listener_logs.daily_logs(FleetTables(spark, data_dir).pieces(listener_logs.DAILY_LOGS))
     connected = OutputFolder(spark, output_dir, data_dir).write_table(listener_logs.connections(logs), "connections")
     return listener_logs.client_inventory(connected)

@@ -321,6 +321,8 @@ def _host_files(dice: _Dice) -> list[dict]:
             for folder in range(8):
                 lines = [make_line() for _ in range(dice.pick(0, 1, 2, 25, 25, 25))]
                 texts[f"/{folder}/listener/{name}"] = dice.or_null(dice.text(lines))
+    for path in [f"/{folder}/listener/nfsiostats_1.csv" for folder in range(5)]:
+        texts[path] = texts[path] and f"type,op_s,kB_s,kB_op,avg_exe_ms\n{texts[path]}"
     texts |= {f"/reports/{i}.html": dice.or_null(_report(dice), 0.03) for i in range(120)}
 
     names = "x_Purge_DIAG Show_PB locked_sessions.txt lockedXsessions a.trc a.TRC a.trm a.aud a.log".split()
