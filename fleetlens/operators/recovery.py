@@ -1,9 +1,10 @@
-"""How far the backed-up logs can roll each backup forward."""
+"""Which archived logs the backups hold, and how far those can roll each backup forward."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.backups import SESSION_KEY, pieces_of, session_spans
+from fleetlens.operators.backups import SESSION_KEY, archived_log_bounds, pieces_of, session_spans
+from fleetlens.primitives.intervals import with_covering_ranges
 from fleetlens.primitives.joins import lookup
 from fleetlens.primitives.series import merge_ranges
 
@@ -40,6 +41,30 @@ def recovery_reach(backup_files: DataFrame, piece_logs: DataFrame, catalog: Data
     )
 
 
+def log_coverage(backup_files: DataFrame, piece_logs: DataFrame, catalog: DataFrame, keep: int) -> DataFrame:
+    """For each archived log of a current history: how many completed pieces hold it, and since when.
+
+    A log that none holds is ``lost_if_purged`` if a purge that keeps the last ``keep`` applied logs would take it.
+    """
+    history = ["dbid", "resetlogs_time"]
+    thread = [*history, "log_thread"]
+    logs = backup_files.where("file_kind = 'archived_log'").select("record_id", *thread, "log_sequence")
+    current = lookup(logs.dropna().distinct(), catalog.select(history), history, "left_semi")
+    completed = pieces_of(backup_files).selectExpr("record_id", "dbid", "completion_time AS first_saved_at")
+    ranges = piece_logs.drop("first_time", "next_time").dropna().distinct()
+    held = lookup(ranges, completed.dropna().distinct(), ["record_id"])
+    bounds = "first_sequence", "last_sequence"
+    covered = with_covering_ranges(current, held, thread, "log_sequence", *bounds, least_of="first_saved_at")
+    return lookup(covered, archived_log_bounds(backup_files, catalog, keep), _THREAD_KEY, "left").selectExpr(
+        "record_id",
+        *_THREAD_KEY,
+        "log_sequence",
+        "covering_count AS copy_count",
+        "first_saved_at",
+        "(covering_count = 0 AND log_sequence <= until_sequence) IS TRUE AS lost_if_purged",
+    )
+
+
 def log_chains(pieces: DataFrame, piece_logs: DataFrame, catalog: DataFrame) -> DataFrame:
     """The unbroken runs of sequences in each thread's completed pieces, within the current log history."""
     history = ["dbid", "resetlogs_time"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import backups
-from fleetlens.operators.recovery import recovery_reach
+from fleetlens.operators.recovery import log_coverage, recovery_reach
 from fleetlens.plans.defaults import AS_OF
 from fleetlens.sinks.output import OutputFolder
 from fleetlens.sources.tables import Databases, FleetTables
@@ -123,6 +123,20 @@ def archivelog_sequence_gaps(spark: SparkSession, data_dir: str, *, dbids: Datab
     return backups.archived_log_gaps(tables["backup_files"], tables["db_catalog"])
 
 
+def archivelog_backup_coverage(
+    spark: SparkSession, data_dir: str, *, keep: int = 50, dbids: Databases = None, output_dir: str | None = None
+) -> DataFrame:
+    """How many finished backups hold each archived log, and which logs the next purge would lose for good.
+
+    Writes ``table``, and as CSV the ``unsaved`` logs that no backup holds, by database, thread and sequence.
+    """
+    tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
+    coverage = log_coverage(tables["backup_files"], tables["backup_piece_logs"], tables["db_catalog"], keep)
+    coverage, order = output.write_table(coverage), ["dbid", "log_thread", "log_sequence", "record_id"]
+    output.write_csv(coverage.where("copy_count = 0").select(*order, "lost_if_purged").orderBy(order), "unsaved")
+    return coverage
+
+
 def backup_restore_plan(
     spark: SparkSession,
     data_dir: str,

@@ -47,6 +47,44 @@ def flatten_intervals(intervals: DataFrame, key: str, identity: Sequence[str], v
     return exact.withColumnRenamed("first", "position").selectExpr(columns).union(filled)
 
 
+def with_covering_ranges(
+    points: DataFrame, ranges: DataFrame, key: Sequence[str], position: str, first: str, last: str, least_of: str
+) -> DataFrame:
+    """Add to distinct ``points`` the ``covering_count`` of their key's ranges, and the least value among those.
+
+    Positions and bounds are any long integers, bounds included. Each range is cut into disjoint blocks whose sizes are
+    powers of two, at most two of each size, and a point lies in one block of each size. So the two sides meet in an
+    equi-join on blocks that are already aggregated, however many ranges overlap.
+    """
+    level_of = f"coalesce(length(bin(try_add(try_subtract({last}, {first}), 1))) - 1, 63)"
+    proper = ranges.where(f"{first} <= {last}").withColumn("top_level", F.expr(level_of))
+    rest = "~shiftleft(-1L, level)"
+    inner = {
+        "low": F.expr(f"shiftright({first}, level) + int(({first} & {rest}) != 0)"),
+        "high": F.expr(f"shiftright({last}, level) - int(({last} & {rest}) != {rest})"),
+    }
+    blocks = (
+        proper.withColumn("level", F.expr("explode(sequence(0, top_level))"))
+        .withColumns(inner)
+        .where("low <= high")
+        .withColumn("block", F.expr("explode(array(IF(low % 2 != 0, low, NULL), IF(high % 2 = 0, high, NULL)))"))
+        .where("block IS NOT NULL")
+        .groupBy(*key, "level", "block")
+        .agg(F.count("*").alias("covering_count"), F.min(least_of).alias(least_of))
+    )
+    top_levels = proper.groupBy(*key).agg(F.max("top_level").alias("top_level"))
+    memberships = (
+        lookup(points, top_levels, key, "left")
+        .withColumn("level", F.expr("explode(sequence(0, coalesce(top_level, 0)))"))
+        .withColumn("block", F.expr(f"shiftright({position}, level)"))
+    )
+    return (
+        lookup(memberships, blocks, [*key, "level", "block"], "left")
+        .groupBy(points.columns)
+        .agg(F.expr("coalesce(sum(covering_count), 0) AS covering_count"), F.min(least_of).alias(least_of))
+    )
+
+
 def _boundaries(intervals: DataFrame, key: str) -> DataFrame:
     """One row per distinct date, describing the segment that starts there; the last has no ``end_date``.
 
