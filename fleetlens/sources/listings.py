@@ -1,4 +1,4 @@
-"""Complete listings of mounted folders, made by the executors one level of subfolders at a time.
+"""Complete listings of folders on any storage.
 
 Spark's file sources leave out empty files and names that start with ``_`` or ``.``. Retention has to see those too.
 """
@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import from_epoch_micros
-from fleetlens.sources.files import host_below, read_folder
-from fleetlens.storage import exists, materialize, qualified, release
+from fleetlens.shipping import ship_package
+from fleetlens.sources.files import as_text, host_below
+from fleetlens.storage import exists, files_below, materialize, qualified, release
 
 _MOUNTED = "file:"
 _ENTRY = "path binary, is_folder boolean, modified long, size_bytes long"
@@ -25,22 +26,17 @@ _ENTRIES_PER_BATCH = 10_000
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``host_files`` columns but ``file_text`` for each regular file below a folder.
 
-    Symbolic links are neither listed nor followed, and what vanishes during the walk is left out. Storage that is
-    not mounted, such as an object store, is listed by Spark and so lacks the empty and hidden files.
+    The executors walk a mounted folder, one level of subfolders at a time. They neither list nor follow symbolic
+    links, and leave out what vanishes meanwhile. Other storage, such as HDFS or an object store, is out of their
+    Python's reach, so the driver asks it for its entries and passes them on in bounded batches.
     """
     root = qualified(spark, folder)
-    if not root.startswith(_MOUNTED):
-        return read_folder(spark, folder).drop("file_text")
     if not exists(spark, root):
         raise FileNotFoundError(f"There is no folder {folder}.")
-
-    levels, folders = [], spark.range(1).select(F.lit(root.removeprefix(_MOUNTED).encode()).alias("path"))
-    while not folders.isEmpty():
-        levels.append(materialize(_entries(folders)))
-        folders = levels[-1].where("is_folder").select("path").repartition(spark.sparkContext.defaultParallelism)
-
-    path = F.concat(F.lit(_MOUNTED), F.make_valid_utf8(F.col("path").cast("string")))
-    files = reduce(DataFrame.union, levels).where("NOT is_folder")
+    walk, prefix = (_walk_mounted, _MOUNTED) if root.startswith(_MOUNTED) else (_walk_store, "")
+    scratch = walk(spark, root)
+    path = F.concat(F.lit(prefix), as_text("path"))
+    files = reduce(DataFrame.union, scratch).where("NOT is_folder")
     listing = materialize(
         files.select(
             path.alias("file_path"),
@@ -49,10 +45,32 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
             "size_bytes",
         )
     )
-    release(*levels)
+    release(*scratch)
     return listing
 
 
+def _walk_mounted(spark: SparkSession, root: str) -> list[DataFrame]:
+    levels, folders = [], spark.range(1).select(F.lit(root.removeprefix(_MOUNTED).encode()).alias("path"))
+    while not folders.isEmpty():
+        levels.append(materialize(_entries(folders)))
+        folders = levels[-1].where("is_folder").select("path").repartition(spark.sparkContext.defaultParallelism)
+    return levels
+
+
+def _walk_store(spark: SparkSession, root: str) -> list[DataFrame]:
+    found = (
+        {"path": path.encode(), "is_folder": False, "modified": 1000 * millis, "size_bytes": size}
+        for path, size, millis in files_below(spark, root)
+    )
+    batches = (spark.createDataFrame(pa.table(batch), _ENTRY) for batch in _in_batches(found))
+    return [materialize(spark.createDataFrame([], _ENTRY), batches)]
+
+
+def _in_batches(entries: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
 def _entries(folders: DataFrame) -> DataFrame:
     """The files and folders directly inside each folder. A folder of any size is read in bounded batches."""
 
@@ -71,8 +89,8 @@ def _entries(folders: DataFrame) -> DataFrame:
                 yield {"path": entry.path, "is_folder": is_folder, "modified": modified, "size_bytes": status.st_size}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (entry for batch in batches for folder in batch["path"].to_pylist() for entry in inside(folder))
-        while some := list(islice(found, _ENTRIES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some)
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        return _in_batches(entry for path in paths for entry in inside(path))
 
+    ship_package(folders.sparkSession)
     return folders.mapInArrow(scan, _ENTRY)

@@ -42,8 +42,16 @@ def test_an_empty_folder_has_no_rows_and_a_missing_one_is_an_error(spark, tmp_pa
         list_folder(spark, str(tmp_path / "missing"))
 
 
-def test_retention_covers_empty_and_hidden_files(spark, hosts, out):
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_retention_covers_empty_and_hidden_files_on_any_storage(spark, hosts, in_a_store, monkeypatch, out, is_mounted):
+    monkeypatch.setattr("fleetlens.sources.listings._ENTRIES_PER_BATCH", 3)
+    folder = f"file:{hosts}" if is_mounted else in_a_store(hosts)
     rules = [FileRule(rule_id=1, folder="trace", pattern="*.trc", days=7, action="delete")]
-    plan = file_retention_plan(spark, str(hosts), rules=rules, as_of=datetime(2024, 1, 31), output_dir=out)
+    plan = file_retention_plan(spark, folder, rules=rules, as_of=datetime(2024, 1, 31), output_dir=out)
     due = {row.file_path for row in plan.where("planned_action = 'delete'").collect()}
-    assert due == {f"file:{hosts}/{name}" for name in PLAIN[:1] + HIDDEN + EMPTY}
+    assert due == {f"{folder}/{name}" for name in PLAIN[:1] + HIDDEN + EMPTY}
+
+
+def test_a_store_is_listed_like_a_mounted_folder(spark, hosts, in_a_store):
+    mounted, stored = (sorted(list_folder(spark, folder).collect()) for folder in (str(hosts), in_a_store(hosts)))
+    assert [row[1:] for row in stored] == [row[1:] for row in mounted]
