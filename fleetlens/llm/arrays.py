@@ -101,6 +101,13 @@ class Ragged:
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
 
+def is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(values.shape, bool)
+    return known.take(np.searchsorted(known, values), mode="clip") == values
+
+
 def places_in_queue(queues: np.ndarray) -> np.ndarray:
     """For each entry, how many earlier entries have the same value."""
     order = np.argsort(queues, kind="stable")

@@ -1,16 +1,17 @@
 """Groups near-duplicate documents with Order MinHash, and verifies every link by banded alignment.
 
-A text is the sequence of its lower-cased word shingles. The similarity of two texts is the share of their best
-alignment that matches: ``matched / (matched + unmatched in either)``. It equals the Jaccard similarity of the
-shingles if what the texts share is in the same order, and is less if passages have moved. Classes are the
-connected groups of similar texts.
+A text is the sequence of its lower-cased words. The similarity of two texts is the share of their best alignment
+that matches: ``matched / (matched + unmatched in either)``, where a word can match only if it lies in a shingle that
+both texts have. So an edited word costs that word and not all its shingles, common words do not match by chance, and
+a passage that has moved counts as changed. Classes are the connected groups of similar texts.
 
 Exact copies become one text at once. Texts that share a sketch key form a bucket, and no bucket is cut short:
 
 1. Each member is aligned with the bucket's most central member. That settles a group of near copies of any size
    with about one alignment per text.
-2. In crowded buckets, members with too many shingles of their own are shown to have no partner there. That
-   settles a passage which a great many different texts quote.
+2. In crowded buckets, a member that the crowd's common shingles do not cover well enough can only be similar to a
+   text with which it shares a rare one. It leaves the crowd for the small buckets of those shingles. That settles a
+   template or passage which a great many different texts share, even if each of them has near copies of its own.
 3. The members that are still apart from the bucket's main group meet all its members, in blocks of bounded size,
    as parity bitmaps. Only the few pairs that the bitmaps cannot rule out are emitted and aligned.
 """
@@ -24,12 +25,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm import order_minhash
-from fleetlens.llm.arrays import Ragged
+from fleetlens.llm.arrays import Ragged, is_among, places_in_queue, scramble, window_hashes
 from fleetlens.llm.chunks import Columns, map_chunks
-from fleetlens.llm.expressions import spare_name, text_or_empty
+from fleetlens.llm.expressions import let, spare_name, text_or_empty
 from fleetlens.llm.words import Words, split_words
 from fleetlens.primitives.components import connected_components
 from fleetlens.primitives.joins import lookup
+from fleetlens.primitives.ranking import top_per_group
 from fleetlens.storage import materialize, release
 
 _WORD_HASH = "<u4"
@@ -39,33 +41,37 @@ _WORD_HASH = "<u4"
 class Similarity:
     """What counts as a near duplicate, and how it is searched for.
 
-    A pair of similarity ``s`` shares a band's key with a probability of about ``s ** minima``. With the defaults,
-    a pair right at the threshold shares none three times in a million.
+    Two texts whose shingles have the Jaccard similarity ``j`` share a band's key with a probability of about
+    ``j ** minima``. With the defaults they share none once in ten billion times at 0.8, once in ten thousand if a
+    twentieth of the words are replaced at random, and once in two hundred if so many are that the threshold is reached.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 24
-    minima: int = 4
+    bands: int = 32
+    minima: int = 3
     # A bucket of more members is crowded, and is compared in blocks of about this size.
     block_size: int = 1024
+    # A shingle that occurs more often among the members of crowded buckets is common.
+    rare_count: int = 32
 
     def shingles(self, words: Ragged) -> Ragged:
-        return order_minhash.shingles(words, self.shingle_words)
+        return window_hashes(words, self.shingle_words)
 
-    def labelled(self, words: Ragged) -> Ragged:
-        return order_minhash.with_occurrence_labels(self.shingles(words))
+    def covered(self, is_marked: np.ndarray) -> np.ndarray:
+        return order_minhash.covered_words(is_marked, self.shingle_words)
 
-    def budget(self, total_shingles: Column | np.ndarray | int) -> Column | np.ndarray | float:
-        """The most shingles that two similar texts, of this many together, leave unmatched."""
-        return total_shingles * ((1 - self.threshold) / (1 + self.threshold)) + 1e-9
+    def budget(self, total_words: Column | np.ndarray | int) -> Column | np.ndarray | float:
+        """The most words that two similar texts, of this many together, leave unmatched."""
+        return total_words * ((1 - self.threshold) / (1 + self.threshold)) + 1e-9
 
 
 def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per ``doc_id`` with its ``class_id``, the least id of its group, and whether it ``is_duplicate``.
 
-    A null text is empty, and a text of fewer words than a shingle matches only the same words. Rows without an id
-    take no part. Of rows with the same id, the text with the least digest stands for it. Other columns are ignored.
+    A null text is empty, a text of fewer words than a shingle matches only the same words, and one of any length is
+    aligned whole. Rows without an id take no part. Of rows with the same id, the text with the least digest stands for
+    it. Other columns are ignored, and no rows give no rows.
     """
     texts = documents.where("doc_id IS NOT NULL").select("doc_id", _digest().alias("digest"), text_or_empty())
     sketches = materialize(_sketches(texts, similarity))
@@ -73,7 +79,7 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     profiles = materialize(_profiles(texts, _bucket_mates(originals, similarity), similarity))
 
     central_links = materialize(_aligned(_pairs_with_centres(profiles, similarity), profiles, similarity))
-    members = materialize(_unsettled_members(profiles, central_links, similarity))
+    members = _unsettled_members(profiles, central_links, similarity)
     other_links = _aligned(_plausible_pairs(members, similarity), profiles, similarity)
     roots = connected_components(central_links.union(other_links).select("node", "partner"))
     release(profiles, central_links, members)
@@ -97,15 +103,16 @@ def _digest() -> Column:
     return F.substring(F.unhex(F.sha2(text_or_empty(), 256)), 1, 16)
 
 
-def _word_hashes(chunk: pa.RecordBatch) -> Ragged:
+def _word_hashes(chunk: pa.RecordBatch, similarity: Similarity) -> Ragged:
     distinct, codes = split_words(chunk["text"])
     hashes = Words(pc.utf8_lower(distinct), codes).hashed()
-    return hashes.holding(hashes.values.astype(_WORD_HASH))
+    return order_minhash.padded(hashes.holding(hashes.values.astype(_WORD_HASH)), similarity.shingle_words)
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(chunk: pa.RecordBatch) -> Columns:
-        keys = order_minhash.sketch(similarity.labelled(_word_hashes(chunk)), similarity.bands, similarity.minima)
+        labelled = order_minhash.with_occurrence_labels(similarity.shingles(_word_hashes(chunk, similarity)))
+        keys = order_minhash.sketch(labelled, similarity.bands, similarity.minima)
         lists = Ragged.of_lengths(keys.ravel(), np.full(len(keys), similarity.bands)).to_lists()
         return [chunk["doc_id"], chunk["digest"], lists]
 
@@ -127,12 +134,12 @@ def _bucket_mates(originals: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _profiles(texts: DataFrame, mates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add what comparisons need to ``mates``: the number of shingles, the parity bitmap and the words' hashes."""
+    """Add what comparisons need to ``mates``: the number of words, their parity bitmap and their hashes."""
     known = mates.drop("digest")
 
     def profile(chunk: pa.RecordBatch) -> Columns:
-        words = _word_hashes(chunk)
-        labelled = similarity.labelled(words)
+        words = _word_hashes(chunk, similarity)
+        labelled = order_minhash.with_occurrence_labels(words.holding(scramble(words.values.astype(np.uint64))))
         parity = order_minhash.parity_bitmaps(labelled)
         return [*chunk.columns[:-1], labelled.lengths, parity.to_binary(), words.to_binary()]
 
@@ -156,29 +163,53 @@ def _aligned(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> D
     both = lookup(lookup(pairs, partners, ["partner"]), profiles.select("node", "words"), ["node"])
 
     def align(chunk: pa.RecordBatch) -> Columns:
-        sides = [similarity.shingles(Ragged.of_binary(chunk[name], _WORD_HASH)) for name in ("words", "partner_words")]
-        similar = []
-        for left, right, left_set, right_set in zip(*sides, *map(order_minhash.with_occurrence_labels, sides)):
-            budget = similarity.budget(len(left) + len(right))
-            unshared = len(np.setxor1d(left_set, right_set, assume_unique=True))
-            similar.append(unshared <= budget and order_minhash.align_within(left, right, budget))
+        texts, similar = [Ragged.of_binary(chunk[name], _WORD_HASH) for name in ("words", "partner_words")], []
+        for left, right, left_shingles, right_shingles in zip(*texts, *map(similarity.shingles, texts)):
+            total = len(left) + len(right)
+            left = left[similarity.covered(is_among(left_shingles, np.sort(right_shingles)))]
+            right = right[similarity.covered(is_among(right_shingles, np.sort(left_shingles)))]
+            budget = similarity.budget(total) - (total - len(left) - len(right))
+            similar.append(order_minhash.align_within(left, right, budget))
         return chunk.select(["node", "partner", "centrality"]).filter(similar).columns
 
     return map_chunks(both, align, "node long, partner long, centrality long")
 
 
-def _own_shingles(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row with the ``node`` for each shingle that only one of all members of crowded buckets has."""
+def _rare_shingles(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each shingle that is rare among the members of crowded buckets, its ``uses``: a ``node`` and a ``place``."""
 
-    def count(chunk: pa.RecordBatch) -> Columns:
-        labelled = similarity.labelled(Ragged.of_binary(chunk["words"], _WORD_HASH))
-        shingles, first, counts = np.unique(labelled.values, return_index=True, return_counts=True)
-        return [shingles.view(np.int64), counts, chunk["node"].take(labelled.owners[first])]
+    def list_uses(chunk: pa.RecordBatch) -> Columns:
+        shingles = similarity.shingles(Ragged.of_binary(chunk["words"], _WORD_HASH))
+        # One use too many is enough to show that a shingle is common.
+        listed = places_in_queue(shingles.values) <= similarity.rare_count
+        nodes = chunk["node"].take(shingles.owners[listed])
+        return [shingles.values[listed].view(np.int64), nodes, shingles.places[listed]]
 
     crowd = profiles.where("size(crowded_buckets) > 0").select("node", "words")
-    counted = map_chunks(crowd, count, "shingle long, texts long, node long")
-    totals = counted.groupBy("shingle").agg(F.sum("texts").alias("texts"), F.min("node").alias("node"))
-    return totals.where("texts = 1").select("node")
+    uses = map_chunks(crowd, list_uses, "shingle long, node long, place int")
+    enough = top_per_group(uses, ["shingle"], ["node", "place"], similarity.rare_count + 1)
+    by_shingle = enough.groupBy("shingle").agg(F.collect_list(F.struct("node", "place")).alias("uses"))
+    return by_shingle.where(F.size("uses") <= similarity.rare_count).select("uses")
+
+
+def _rare_facts(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per member of a crowded bucket, the ``places`` of its rare shingles and the ``rare_buckets`` that these make.
+
+    Shingles that the same texts share make the same bucket.
+    """
+    holders = "sort_array(array_distinct(uses.node))"
+    bucket = f"IF(array_min(uses.node) < array_max(uses.node), xxhash64({holders}), NULL) AS bucket"
+    uses = _rare_shingles(profiles, similarity).selectExpr(bucket, "uses").selectExpr("bucket", "inline(uses)")
+    places = F.sort_array(F.collect_list("place")).alias("places")
+    return uses.groupBy("node").agg(places, F.collect_set("bucket").alias("rare_buckets"))
+
+
+def _words_beyond_the_crowd(width: int) -> Column:
+    """How many words of a text lie only in rare shingles: each ends a run of ``width`` places that are not common."""
+    outside = f"slice(sequence(0, {width}), 2, {width - 1})"
+    before, after = (f"transform({outside}, step -> {start} - {width} + step)" for start in ("0", "int(size)"))
+    uncommon = F.expr(f"concat({before}, coalesce(places, array()), {after})")
+    return let(uncommon, lambda run: F.size(F.filter(run, lambda start, i: F.get(run, i + width - 1) - start < width)))
 
 
 def _unsettled_members(profiles: DataFrame, links: DataFrame, similarity: Similarity) -> DataFrame:
@@ -187,20 +218,20 @@ def _unsettled_members(profiles: DataFrame, links: DataFrame, similarity: Simila
     Texts with the same ``anchor``, the most central text that they are linked to, are connected. A member is
     ``loose`` unless it has its bucket's most common anchor.
     """
-    facts = links.unionByName(_own_shingles(profiles, similarity), allowMissingColumns=True)
-    known = facts.groupBy("node").agg(
-        F.expr("max(struct(centrality, partner)).partner AS partner"), F.expr("count_if(partner IS NULL) AS own")
-    )
-    may_match_in_crowd = F.coalesce("own", F.lit(0)) <= F.col("size") * (1 - similarity.threshold) + 1e-9
-    buckets = F.when(may_match_in_crowd, F.concat("small_buckets", "crowded_buckets")).otherwise(F.col("small_buckets"))
-    members = profiles.join(known, "node", "left").select(
-        F.explode(buckets).alias("bucket"), "node", F.coalesce("partner", "node").alias("anchor"), "size", "parity"
-    )
+    anchors = links.groupBy("node").agg(F.expr("max(struct(centrality, partner)).partner AS partner"))
+    beyond = _words_beyond_the_crowd(similarity.shingle_words)
+    in_crowd = F.when(beyond <= F.col("size") * (1 - similarity.threshold) + 1e-9, F.col("crowded_buckets"))
+    buckets = F.flatten(F.array_compact(F.array("small_buckets", "rare_buckets", in_crowd))).alias("buckets")
+    known = profiles.join(anchors, "node", "left").join(_rare_facts(profiles, similarity), "node", "left")
+    texts = materialize(known.select(buckets, "node", F.coalesce("partner", "node").alias("anchor"), "size", "parity"))
+    members = texts.withColumn("bucket", F.explode("buckets")).drop("buckets")
     groups = members.groupBy("bucket", "anchor").count().groupBy("bucket")
     sizes = groups.agg(F.expr("sum(count) AS n_members"), F.expr("max(struct(count, anchor)) AS main"))
     unsettled = sizes.selectExpr("bucket", "n_members", "n_members - main.count AS n_loose", "main.anchor AS main")
     placed = lookup(members, unsettled.where("n_loose > 0"), ["bucket"])
-    return placed.withColumn("loose", F.expr("anchor != main")).drop("main")
+    placed = materialize(placed.withColumn("loose", F.expr("anchor != main")).drop("main"))
+    release(texts)
+    return placed
 
 
 def _plausible_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:

@@ -5,25 +5,32 @@ The sketch is that of Marçais et al., "Locality-sensitive hashing for the edit
 
 import numpy as np
 
-from fleetlens.llm.arrays import Ragged, scramble, window_hashes
+from fleetlens.llm.arrays import Ragged, scramble
 
 _HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 _TAKEN = np.iinfo(np.uint64).max
-_PARITY_BITS_PER_SHINGLE = 4
+_PARITY_BITS_PER_VALUE = 4
 _MOST_PARITY_BITS = 2**17
 _FIRST_BAND = 32
 _ROWS_PER_STEP = 128
 
 
-def shingles(words: Ragged, size: int) -> Ragged:
-    """The hashes of each text's runs of ``size`` words. A shorter text is one shingle."""
+def padded(words: Ragged, size: int) -> Ragged:
+    """Fill each text of fewer than ``size`` words up with zeros, so that it is one shingle."""
     missing = np.maximum(size - words.lengths, 0)
-    padded = np.insert(words.values, np.repeat(words.offsets[1:], missing), 0)
-    return window_hashes(Ragged.of_lengths(padded, words.lengths + missing), size)
+    return Ragged.of_lengths(np.insert(words.values, np.repeat(words.offsets[1:], missing), 0), words.lengths + missing)
+
+
+def covered_words(is_marked: np.ndarray, size: int) -> np.ndarray:
+    """Which words of a text lie in one of its marked shingles of ``size`` words."""
+    covered = np.zeros(len(is_marked) + size - 1, bool)
+    for shift in range(size):
+        covered[shift : shift + len(is_marked)] |= is_marked
+    return covered
 
 
 def with_occurrence_labels(texts: Ragged) -> Ragged:
-    """Make the shingles of a text distinct, by mixing in how often each has occurred before."""
+    """Make the shingles or words of a text distinct, by mixing in how often each has occurred before."""
     keys = texts.values + texts.owners.astype(np.uint64)
     order = np.argsort(keys)
     twins = np.flatnonzero(np.diff(keys[order]) == 0)
@@ -61,12 +68,12 @@ def sketch(labelled: Ragged, bands: int, minima: int) -> np.ndarray:
 
 
 def parity_bitmaps(labelled: Ragged) -> Ragged:
-    """For each text, a power of two of 64-bit words in which every shingle has flipped one bit.
+    """For each text, a power of two of 64-bit words in which every labelled value has flipped one bit.
 
-    Shared shingles cancel out, so two bitmaps, folded to one width, differ in no more bits than the texts differ
-    in shingles. That rules most dissimilar pairs out, and never a similar one.
+    Shared values cancel out, so two bitmaps, folded to one width, differ in no more bits than the texts differ
+    in values. That rules most dissimilar pairs out, and never a similar one.
     """
-    wanted = np.clip(labelled.lengths * _PARITY_BITS_PER_SHINGLE, 64, _MOST_PARITY_BITS)
+    wanted = np.clip(labelled.lengths * _PARITY_BITS_PER_VALUE, 64, _MOST_PARITY_BITS)
     widths = 2 ** np.ceil(np.log2(wanted)).astype(np.int64)
     bitmaps = Ragged.of_lengths(np.zeros(widths.sum() // 64, np.uint64), widths // 64)
     owners = labelled.owners

@@ -24,7 +24,7 @@ from fleetlens.llm.surrogates import replace_personal_data
 from fleetlens.llm.token_store import read_token_store, with_binary_ids, write_token_store
 from fleetlens.llm.tokenization import Encoding
 from fleetlens.llm.url_filter import UrlRule, filter_urls
-from fleetlens.sources.tables import table_path
+from fleetlens.sources.schemas import table_path
 from fleetlens.storage import fresh_folder
 
 URL_RULES = (

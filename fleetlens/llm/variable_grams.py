@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fleetlens.llm.arrays import HASH_BASE, Ragged, scramble
+from fleetlens.llm.arrays import HASH_BASE, Ragged, is_among, scramble
 
 # For each of the gram lengths in turn, the sorted hashes of the frequent grams.
 Dictionary = Sequence[np.ndarray]
@@ -86,8 +86,7 @@ class Rings:
         for frequent, length in zip(dictionary, lengths):
             yield positions, length
             positions = positions[self._sizes[positions] > length]
-            grams = self._hashes(positions, length)
-            positions = positions[frequent.take(np.searchsorted(frequent, grams), mode="clip") == grams]
+            positions = positions[is_among(self._hashes(positions, length), frequent)]
         yield positions, next(lengths)
 
     def _hashes(self, positions: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:

@@ -22,12 +22,18 @@ def common_subsequence(left, right) -> int:
 
 
 def plain_classes(texts: list) -> list[int]:
-    words = [[word.lower() for word in words_of(text)] for text in texts]
-    shingles = [[hash(tuple(own[at : at + 5])) for at in range(max(len(own) - 4, 1))] for own in words]
+    words = [[hash(word.lower()) for word in words_of(text)] for text in texts]
+    words = [own + [0] * (5 - len(own)) for own in words]
+    shingles = [[tuple(own[at : at + 5]) for at in range(len(own) - 4)] for own in words]
+
+    def within(text: int, shared: set) -> list[int]:
+        places = {at + step for at, shingle in enumerate(shingles[text]) if shingle in shared for step in range(5)}
+        return [words[text][at] for at in sorted(places)]
+
     classes = list(range(len(texts)))
-    for (a, left), (b, right) in combinations(enumerate(shingles), 2):
-        if classes[a] != classes[b] and not set(left).isdisjoint(right):
-            matched = common_subsequence(left, right)
+    for (a, left), (b, right) in combinations(enumerate(words), 2):
+        if classes[a] != classes[b] and (shared := set(shingles[a]) & set(shingles[b])):
+            matched = common_subsequence(within(a, shared), within(b, shared))
             if 5 * matched >= 4 * (len(left) + len(right) - matched):
                 low, high = sorted((classes[a], classes[b]))
                 classes = [low if own == high else own for own in classes]
@@ -104,6 +110,30 @@ def test_large_groups_take_a_few_alignments_per_text(documents, monkeypatch):
     assert sum(counts) < 6 * len(found)
 
 
+def test_a_copy_with_a_twentieth_of_its_words_replaced_is_found(documents):
+    dice, originals = Random(7), [invented_words(seed, 300) for seed in range(100)]
+    places = [set(dice.sample(range(300), 15)) for _ in originals]
+    copies = [["x" if at in own else word for at, word in enumerate(words)] for words, own in zip(originals, places)]
+    found = find_near_duplicates(documents(map(" ".join, originals + copies))).collect()
+    assert all(row.class_id == row.doc_id % 100 for row in found)
+
+
+def test_pages_of_one_template_that_each_have_a_twin_are_not_compared_with_each_other(documents, monkeypatch):
+    plausible_pairs, meetings = near_duplicates._plausible_pairs, []
+
+    def counting(members, *arguments):
+        meetings.append(members.selectExpr("coalesce(sum(n_loose), 0)").first()[0])
+        return plausible_pairs(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_plausible_pairs", counting)
+    # Each page also shares half of its own words with the next, which is not enough to link them.
+    pages = [invented_words(0, 70) + invented_words(at, 15) + invented_words(at + 1, 15) for at in range(1, 1001)]
+    twins = [[*page[:50], "today", *page[50:]] for page in pages]
+    found = find_near_duplicates(documents(map(" ".join, pages + twins)), Similarity(block_size=50)).collect()
+    assert all(row.class_id == row.doc_id % 1000 for row in found)
+    assert meetings[0] < 50 * len(found)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = " ".join(invented_words(1, 100))
     rows = [("x", 7, text), ("y", 3, f"{text} more"), ("y", 3, f"{text} more"), ("z", 5, None), ("n", None, "no id")]

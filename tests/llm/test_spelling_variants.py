@@ -66,7 +66,8 @@ def test_no_list_is_long_even_if_all_words_share_a_long_stem_and_ending():
 @pytest.mark.parametrize("pruning", [GramPruning(list_size=3), GramPruning(grams_per_length=4)], ids=["fine", "coarse"])
 def test_any_dictionary_finds_all_near_words_of_a_dense_vocabulary(occurrences, pruning):
     dice = Random(5)
-    counts = {"".join(dice.choices("abé", k=dice.randint(1, 8))): dice.choice([1, 2, 2, 10, 10, 50]) for _ in range(2000)}
+    words = ["".join(dice.choices("abé", k=dice.randint(1, 8))) for _ in range(2000)]
+    counts = {word: dice.choice([1, 2, 2, 10, 10, 50]) for word in words}
     found = group_spelling_variants(occurrences(counts), min_length=1, min_count=2, pruning=pruning)
     assert_same_rows(found.collect(), plain_groups(counts, 1, 2))
 
