@@ -1,14 +1,17 @@
 """Run one corpus job and write its result as Parquet: ``python -m fleetlens.llm JOB DATA_DIR OUTPUT_DIR``."""
 
 import argparse
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from fleetlens.llm.queries import JOBS, stored_token_ids
+from fleetlens.llm.queries import JOBS, SURROGATE_KEY_SETTING, pseudonymized_texts, stored_token_ids
 from fleetlens.session import build_session
 from fleetlens.sinks.output import OutputFolder
 
+KEY_VARIABLE = "SURROGATE_KEY"
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse a command line and run its job."""
@@ -22,6 +25,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(job=job)
     options = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(options.master)
+    if options.job is pseudonymized_texts and not spark.conf.get(SURROGATE_KEY_SETTING, None):
+        if not os.environ.get(KEY_VARIABLE):
+            parser.error(f"Surrogates need a secret key, in {KEY_VARIABLE} or in the setting {SURROGATE_KEY_SETTING}.")
+        spark.conf.set(SURROGATE_KEY_SETTING, os.environ[KEY_VARIABLE])
     own_files = {"output_dir": options.output_dir} if options.job is stored_token_ids else {}
     result = options.job(spark, options.data_dir, **own_files)
     OutputFolder(spark, options.output_dir, options.data_dir).write_table(result)

@@ -1,6 +1,7 @@
-"""The kinds of personal data: how each is found in a text, and how a stand-in of the same shape is made.
+"""The kinds of personal identifiers: how each is found in a text, and how a stand-in of the same shape is made.
 
-Everything here builds Spark expressions. Quantifiers are bounded, so matching takes linear time in any text.
+Everything here builds Spark expressions. A pattern gives up within a bounded distance or takes all that it has read,
+so matching takes linear time in any text.
 """
 
 import hashlib
@@ -12,29 +13,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.expressions import array_sum, let
 
-# Common given names by script and gender.
-GIVEN_NAMES: Mapping[tuple[str, str], tuple[str, ...]] = {
-    group: tuple(names.split())
-    for group, names in {
-        ("Latin", "female"): """Alice Amelia Ana Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily
-            Emma Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Katharina Laura Linda Lisa Lucía
-            Margaret Maria María Marie Mary Monika Nathalie Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan""",
-        ("Latin", "male"): """Ahmed Alejandro Andreas Andrew Antonio Bob Carlos Charles Christopher Daniel David
-            François George Hans Henry Jacques James Javier Jean John José Joseph Juan Jürgen Klaus Louis Luis Manuel
-            Matthew Michael Miguel Nicolas Paul Peter Pierre Rahul Richard Robert Stefan Thomas William Wolfgang""",
-        ("Cyrillic", "female"): "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-        ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
-        ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία",
-        ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης",
-    }.items()
-}
-TITLE = (
-    r"(?:(?:Mrs|Mr|Ms|Dr|Prof|Mme|Mlle|Sra|Sr)\.?|Miss|Herrn?|Frau|Madame|Monsieur|Señora|Señor"
-    "|[Гг](?:-н|-жа|осподин|оспожа)|[Κκ](?:ύριος|υρία))"
-)
-# The first letter of any title or name, which is much cheaper to test than all of them.
-PERSON_START = r"(?=[\p{Lu}гκ])"
-NAME_PART = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?(?![\p{LC}\p{N}])"
 # Only letters with case continue a word: Chinese, Japanese and Thai put no space around an address or a number.
 WORD_START = r"(?<![\p{LC}\p{N}])"
 
@@ -57,9 +35,9 @@ _ALPHABETS = (
     (r"\p{L}", "abcdefghijklmnopqrstuvwxyz"),
 )
 _HEXADECIMAL = ((r"\d", "0123456789"), ("[a-f]", "abcdef"))
-# The endings by which Slavic and Greek surnames show gender.
-_GENDER_ENDING = r"(?<=..)(?:[oe]v[aá]?|sk(?:i|y|aya|a)|[оеё]ва?|ина?|ск(?:ий|ая)|[οό]ς|ο[υύ]|[ηήαά]ς?)$"
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[opsu]_|xox[abp]-|[sp]k_(?:live|test)_|sk-|eyJ)(?=[A-Za-z0-9])"
+_KEY_BLOCK = "-----BEGIN [A-Z ]{0,32}PRIVATE KEY(?: BLOCK)?-----"
+_BASE64, _BREAK = r"[A-Za-z\d+/=]", r"(?:\s|\\[nr])*+"
 _KEY_LABEL = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
@@ -96,12 +74,14 @@ class Kind:
     """Mentions that fit ``pattern`` and have the same ``canonical`` form are one entity.
 
     ``invent`` makes a stand-in for that form, and ``render`` writes the stand-in the way a mention was written.
+    ``confirm`` may turn down a mention for what a pattern cannot see.
     """
 
     pattern: str
     invent: Callable[[Column, Draw], Column]
     canonical: Callable[[Column], Column] = lambda mention: mention
     render: Callable[[Column, Column], Column] = lambda mention, surrogate: surrogate
+    confirm: Callable[[Column], Column] = lambda mention: F.lit(True)
 
 
 def keyed_seed(key: str, *parts: Column) -> Column:
@@ -110,11 +90,6 @@ def keyed_seed(key: str, *parts: Column) -> Column:
     return F.sha2(F.concat(F.lit(outer), F.sha2(F.concat_ws("\n", F.lit(inner), *parts), 256)), 256)
 
 
-def invent_surname(value: Column, draw: Draw) -> Column:
-    """A name of the same script and length, with the same ending if that shows the gender."""
-    return F.concat(draw.like(F.regexp_replace(value, _GENDER_ENDING, "")), F.regexp_extract(value, _GENDER_ENDING, 0))
-
-
 def _invent_email(value: Column, draw: Draw) -> Column:
     """Addresses of one domain get one domain again, under the same top level."""
     domain = F.regexp_extract(value, r"(@.*\.)", 1)
@@ -123,18 +98,24 @@ def _invent_email(value: Column, draw: Draw) -> Column:
     return F.concat(mailbox, by_domain.like(domain), F.substring_index(value, ".", -1))
 
 
-def _invent_card(value: Column, draw: Draw) -> Column:
-    """A number of the same network with a valid Luhn digit."""
-
+def _with_luhn_digit(digits: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
         product = digit.cast("int") * (2 - place % 2)
         return F.when(product > 9, product - 9).otherwise(product)
 
-    def completed(digits: Column) -> Column:
-        total = array_sum(F.transform(_characters(F.reverse(digits)), weighted))
-        return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
+    total = array_sum(F.transform(_characters(F.reverse(digits)), weighted))
+    return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
+
+
+def _is_card(mention: Column) -> Column:
+    """Digits in a card's groups count even with a typing error. A bare number needs a card's first and last digit."""
+    is_valid = mention.rlike("^[2-6]") & (_with_luhn_digit(F.left(mention, F.length(mention) - 1)) == mention)
+    return F.when(mention.rlike(r"\D"), True).otherwise(is_valid)
 
-    return let(F.concat(F.substring(value, 1, 1), draw.like(F.substr(value, F.lit(3)))), completed)
+
+def _invent_card(value: Column, draw: Draw) -> Column:
+    """A number of the same network with a valid Luhn digit."""
+    return let(F.concat(F.substring(value, 1, 1), draw.like(F.substr(value, F.lit(3)))), _with_luhn_digit)
 
 
 def _invent_iban(value: Column, draw: Draw) -> Column:
@@ -169,8 +150,9 @@ def _invent_ipv4(value: Column, draw: Draw) -> Column:
 
 
 def _invent_secret(value: Column, draw: Draw) -> Column:
-    """A key keeps the prefix that names its issuer, and a hexadecimal one stays hexadecimal."""
-    prefix, body = F.regexp_extract(value, f"^{_KEY_PREFIX}", 0), F.regexp_replace(value, f"^{_KEY_PREFIX}", "")
+    """A key keeps the prefix that names its issuer or format, and a hexadecimal one stays hexadecimal."""
+    start = f"^(?:{_KEY_PREFIX}|{_KEY_BLOCK})"
+    prefix, body = F.regexp_extract(value, start, 0), F.regexp_replace(value, start, "")
     is_hexadecimal = body.rlike(r"^[\p{XDigit}-]+$")
     return F.concat(prefix, F.when(is_hexadecimal, draw.like(body, _HEXADECIMAL)).otherwise(draw.like(body)))
 
@@ -224,6 +206,7 @@ IDENTIFIERS: Mapping[str, Kind] = {
         _invent_card,
         _compact,
         _spaced_like,
+        _is_card,
     ),
     "ssn": Kind(r"\d{3}-\d{2}-\d{4}(?!\d)", _invent_number, _compact, _spaced_like),
     "ipv4": Kind(rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)", _invent_ipv4),
@@ -242,10 +225,11 @@ IDENTIFIERS: Mapping[str, Kind] = {
         _render_phone,
     ),
     "secret": Kind(
-        rf"{_KEY_PREFIX}[\w.-]{{15,2048}}\w"
-        # A labelled value counts if it is quoted, assigned or holds a digit, which a word of a sentence is not.
-        rf"""|(?<=[=:"']|[=:] )(?<={_KEY_LABEL}["']? ?[=:] ?["']?)(?:(?<=[="'])|(?=\S{{0,64}}\d))"""
-        r"""[!@#$%^*/+_-]{0,4}[\p{L}\d][^\s"',;<>&]{4,2048}[^\s"',;<>&.)]""",
+        rf"{_KEY_BLOCK}(?:{_BREAK}(?:[\w-]++: [^\n]*+|{_BASE64}{{16,}}+|{_BASE64}++(?={_BREAK}(?:=|-----))))++"
+        rf"|{_KEY_PREFIX}[\w.-]{{15,}}\w"
+        # A labelled value counts if it is quoted, assigned, long or holds a digit, which a word of a sentence is not.
+        rf"""|(?<=[=:"']|[=:] )(?<={_KEY_LABEL}["']? ?[=:] ?["']?)(?:(?<=[="'])|(?=\S{{0,24}}\d|\S{{24}}))"""
+        r"""[!@#$%^*/+_-]{0,4}[\p{L}\d][^\s"',;<>&]{4,}[^\s"',;<>&.)]""",
         _invent_secret,
     ),
 }

@@ -2,43 +2,32 @@
 
 One entity has one surrogate throughout the corpus, however it is written, and different entities have different
 ones. A proposed surrogate is refused if it is a real value of the corpus or belongs to another entity, and its
-entity then proposes the next. Given names come from short lists, so they are instead exchanged in a keyed cycle
-within their script and gender. Names are replaced part by part, which ties "Ms. Smith" to "Mary Smith".
+entity then proposes the next. The listed given names are instead exchanged in a keyed cycle within their script and
+gender, and other given names draw from those lists. Names are replaced part by part, which ties "Ms. Smith" to
+"Mary Smith".
 
 All of it is Spark SQL. Only the documents that hold personal data are shuffled.
 """
 
 import hmac
-import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.entities import (
-    GIVEN_NAMES,
-    IDENTIFIERS,
-    NAME_PART,
-    PERSON_START,
-    TITLE,
-    WORD_START,
-    Draw,
-    Kind,
-    invent_surname,
-    keyed_seed,
-)
+from fleetlens.llm import names
+from fleetlens.llm.entities import IDENTIFIERS, WORD_START, Draw, Kind, keyed_seed
 from fleetlens.llm.expressions import with_column_once
+from fleetlens.llm.names import GIVEN_NAMES, HAN_NAME, NAME_PART, NamePools
 from fleetlens.primitives.joins import lookup
 from fleetlens.storage import materialize, release
 
-NamePools = Mapping[tuple[str, str], Sequence[str]]
-
 _ENTITY = ["value", "kind"]
 _SPANS = "array<struct<start: long, length: int, kind: string>>"
 _IDENTIFIER = "|".join(kind.pattern for kind in IDENTIFIERS.values())
-_INVENTED = {**IDENTIFIERS, "surname": Kind(NAME_PART, invent_surname)}
-# After this many refusals a format counts as used up, and each further proposal is one character longer.
+_BY_PATTERN = {**IDENTIFIERS, "full_name": Kind(r"\p{IsHan}{1,3}", names.invent_han_name)}
+# After this many refusals a format counts as used up, and each further proposal is one character or name longer.
 _ATTEMPTS_IN_FORMAT = 6
 
 
@@ -47,23 +36,25 @@ def replace_personal_data(
 ) -> DataFrame:
     """Replace the personal data in each whole ``text``, and add ``output``, the surrogates' spans in the new text.
 
-    It finds e-mail and IP addresses, phone, card, account and social security numbers, keys and passwords, and
-    names that follow a title or start with one of ``given_names``, whose parts are then replaced wherever the
-    document uses them. A span has ``start`` (in code points from 0), ``length`` and ``kind``. The same ``key``
-    and corpus give the same surrogates; keep the key secret.
+    It finds e-mail and IP addresses, phone, card, account and social security numbers, keys and passwords of any
+    length, and the names that ``names`` describes, whose parts are then replaced wherever the document uses them.
+    A span has ``start`` (in code points from 0), ``length`` and ``kind``. The same ``key`` and corpus give the same
+    surrogates; keep the key secret.
 
     Texts without personal data, null and empty ones included, stay as they are and have no spans. Every row is
-    returned, even if repeated. Other columns stay as they are, except that one named ``output`` is replaced.
+    returned, even if repeated, and no rows give no rows. Other columns stay as they are, except that one named
+    ``output`` is replaced.
     """
     exchanged = _exchange_given_names(given_names, key)
-    person = _person_pattern(list(exchanged))
+    person = names.person_pattern([name for pool in given_names.values() for name in pool])
     rows = documents.select(F.struct("*").alias("document"))
-    is_personal = F.col("document.text").rlike(f"{WORD_START}(?:{_IDENTIFIER}|{person})")
+    is_personal = F.col("document.text").rlike(f"{WORD_START}(?:{_IDENTIFIER}|{person}|{HAN_NAME})")
 
     personal = materialize(_cut_at_mentions(rows.where(is_personal), person))
-    mentions = _mentions(personal, list(exchanged))
-    surrogates = _assign_surrogates(mentions.select(*_ENTITY).distinct(), key, exchanged)
-    rewritten = personal.join(_replacements(lookup(mentions, surrogates, _ENTITY)), "row", "left")
+    mentions = _mentions(personal, exchanged)
+    entities = mentions.where("kind IS NOT NULL").groupBy(_ENTITY).agg(F.min("gender").alias("gender"))
+    surrogates = _assign_surrogates(entities, key, exchanged, given_names)
+    rewritten = personal.join(_replacements(lookup(mentions, surrogates, _ENTITY, "left")), "row", "left")
     replacements, no_spans = F.coalesce("replacements", F.array()), F.array().cast(_SPANS)
     text = F.array_join(F.zip_with("gaps", replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
 
@@ -73,102 +64,120 @@ def replace_personal_data(
 
 
 def _exchange_given_names(pools: NamePools, key: str) -> dict[str, str]:
-    """Map each name to the next of its pool in an order that the key decides."""
+    """Map each name, in lower case, to the next of its pool in an order that the key decides."""
     exchanged: dict[str, str] = {}
-    for group, names in pools.items():
-        cycle = sorted(set(names), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+    for group, pool in pools.items():
+        cycle = sorted(set(map(str.lower, pool)), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         if len(cycle) < 2 or exchanged.keys() & cycle:
             raise ValueError(f"The given names of {group} must be two or more, and in no other group.")
         exchanged.update(zip(cycle, cycle[1:] + cycle[:1]))
     return exchanged
 
 
-def _person_pattern(given_names: Sequence[str]) -> str:
-    given = "|".join(map(re.escape, sorted(given_names))) or "(?!)"
-    initial, particle = r"(?:\p{Lu}\. )?", "(?:(?:van der|van|von|de la|de|di) )?"
-    titled, named = f"(?:{TITLE} ){{1,3}}+(?:{NAME_PART} )?", f"(?:(?:{given}) ){{1,3}}"
-    return f"{PERSON_START}(?:{titled}|{named}){initial}{particle}{NAME_PART}"
-
-
 def _cut_at_mentions(rows: DataFrame, person: str) -> DataFrame:
-    """Number the rows, and replace each text by its ``mentions`` and the ``gaps`` around them."""
-    text = F.col("document.text")
-    people = F.array_join(F.regexp_extract_all(text, F.lit(WORD_START + person), 0), " ")
-    parts = F.regexp_extract_all(people, F.lit(f"{WORD_START}(?!{TITLE} ){NAME_PART}"), 0)
-    any_part = F.array_join(F.array_append(F.array_distinct(parts), "(?!)"), "|")
-    before, after = rf"{WORD_START}(?:{_IDENTIFIER}|(?=\p{{Lu}})(?=(?:", rf")(?!\p{{LC}})){NAME_PART})"
-    return with_column_once(rows, "pattern", F.concat(F.lit(before), any_part, F.lit(after))).select(
+    """Number the rows, and replace each text by its ``mentions``, the ``gaps`` around them and its ``first_names``."""
+    text, people = F.col("document.text"), F.col("people")
+    cased, han = (F.regexp_extract_all(text, F.lit(name), 0) for name in (WORD_START + person, HAN_NAME))
+    named = with_column_once(rows, "people", F.array_join(cased, "\n"))
+    han_names = F.filter(F.array_distinct(han), lambda name: F.length(name) > 1)
+    pattern = F.concat(
+        F.lit(rf"{WORD_START}(?:{_IDENTIFIER}|(?=\p{{Lu}})(?=(?iu:"),
+        F.array_join(F.array_append(names.parts_of(people), "(?!)"), "|"),
+        F.lit(rf")(?!\p{{LC}})){NAME_PART}|"),
+        F.array_join(F.array_prepend(han_names, HAN_NAME), "|"),
+        F.lit(")"),
+    )
+    return with_column_once(named, "pattern", pattern).select(
         F.monotonically_increasing_id().alias("row"),
         F.col("document").withField("text", F.lit("")).alias("document"),
         F.regexp_extract_all(text, F.col("pattern"), 0).alias("mentions"),
         F.split(text, F.col("pattern")).alias("gaps"),
+        names.first_names_of(people).alias("first_names"),
     )
 
 
-def _by_kind(kinds: Mapping[str, Kind], value_for: Callable[[Kind], Column], otherwise: Column) -> Column:
-    return F.coalesce(*[F.when(F.col("kind") == name, value_for(kind)) for name, kind in kinds.items()], otherwise)
+def _by_kind(value_for: Callable[[Kind], Column], for_names: Column) -> Column:
+    choices = [F.when(F.col("kind") == name, value_for(kind)) for name, kind in _BY_PATTERN.items()]
+    return F.coalesce(*choices, for_names)
+
 
+def _is_listed(name: Column, exchanged: Mapping[str, str]) -> Column:
+    return name.rlike(rf"^{names.one_of(exchanged)}\z")
 
-def _mentions(personal: DataFrame, given_names: Sequence[str]) -> DataFrame:
-    """One row per mention, with its entity and the length of the gap before it."""
+
+def _mentions(personal: DataFrame, exchanged: Mapping[str, str]) -> DataFrame:
+    """One row per mention, with its entity and the length of the gap before it. A false alarm has no ``kind``."""
     mention = F.col("mention")
+
+    def is_first_name(gender: str) -> Column:
+        return F.array_contains(f"first_names.{gender}", F.lower(mention))
+
+    is_given = _is_listed(F.lower(mention), exchanged) | is_first_name("any")
     kind = F.coalesce(
-        *[F.when(mention.rlike(rf"^(?:{kind.pattern})\z"), name) for name, kind in IDENTIFIERS.items()],
-        F.when(mention.isin(given_names), "given_name"),
-        F.when(mention.rlike(rf"^{NAME_PART}\z"), "surname"),
-        # Only a secret can have been found by the label before it.
+        *[F.when(mention.rlike(rf"^(?:{kind.pattern})\z"), name) for name, kind in _BY_PATTERN.items()],
+        F.when(mention.rlike(rf"^{NAME_PART}\z"), F.when(is_given, "given_name").otherwise("surname")),
+        # Only a secret can have been found by what stands around it.
         F.lit("secret"),
     )
     listed = F.transform(
         "mentions",
         lambda found, at: F.struct(at.alias("place"), found.alias("mention"), F.length(F.col("gaps")[at]).alias("gap")),
     )
-    kinded = with_column_once(personal.select("row", F.inline(listed)), "kind", kind)
-    return kinded.withColumn("value", _by_kind(IDENTIFIERS, lambda kind: kind.canonical(mention), mention))
+    facts = {
+        "kind": F.when(_by_kind(lambda kind: kind.confirm(mention), F.lit(True)), F.col("kind")),
+        "value": _by_kind(lambda kind: kind.canonical(mention), F.lower(mention)),
+        "gender": F.when(is_first_name("female"), "female").when(is_first_name("male"), "male"),
+    }
+    return with_column_once(personal.select("row", "first_names", F.inline(listed)), "kind", kind).withColumns(facts)
 
 
-def _assign_surrogates(entities: DataFrame, key: str, exchanged: Mapping[str, str]) -> DataFrame:
-    """Add a ``surrogate`` that no other entity of the kind has, as its value or as its surrogate."""
-    entities, value = materialize(entities), F.col("value")
+def _assign_surrogates(entities: DataFrame, key: str, exchanged: Mapping[str, str], pools: NamePools) -> DataFrame:
+    """Give each entity a ``surrogate`` that no other of the kind has, as its value or as its surrogate."""
+    entities, value, is_given = materialize(entities), F.col("value"), F.col("kind") == "given_name"
     draw = Draw(key, F.col("seed"), F.greatest(F.col("attempt") - _ATTEMPTS_IN_FORMAT + 1, F.lit(0)))
-    invented = _by_kind(_INVENTED, lambda kind: kind.invent(value, draw), F.lit(None))
-    next_name = F.map_from_arrays(F.lit(list(exchanged)), F.lit(list(exchanged.values()))).cast("map<string, string>")
-
-    settled = entities.where("kind = 'given_name'").withColumn("surrogate", next_name[value])
-    waiting, attempts = entities.where("kind != 'given_name'"), []
+    given_name = F.when(is_given, names.invent_given_name(value, F.col("gender"), draw, pools))
+    new_name = F.coalesce(given_name, names.invent_surname(value, draw))
+    invented = _by_kind(lambda kind: kind.invent(value, draw), new_name)
+    next_name = F.str_to_map(F.lit(",".join(map(":".join, exchanged.items()))))
+
+    is_exchanged = is_given & _is_listed(value, exchanged)
+    settled = entities.where(is_exchanged).select(*_ENTITY, next_name[value].alias("surrogate"))
+    waiting, attempts = entities.where(~is_exchanged), []
     for attempt in count():
         if waiting.isEmpty():
             break
         seed = keyed_seed(key, F.col("kind"), value, F.lit(str(attempt)))
         seeded = with_column_once(waiting.withColumn("attempt", F.lit(attempt)), "seed", seed)
-        proposals = materialize(seeded.select(*_ENTITY, "seed", invented.alias("surrogate")))
+        proposals = materialize(seeded.select(*entities.columns, "seed", invented.alias("surrogate")))
         taken = entities.selectExpr("value AS surrogate", "kind").union(settled.select("surrogate", "kind"))
-        attempts.append(materialize(_without_collisions(proposals, taken, list(exchanged))))
+        attempts.append(materialize(_without_collisions(proposals, taken, exchanged)))
         release(proposals)
-        settled = settled.union(attempts[-1].where("surrogate IS NOT NULL"))
-        waiting = attempts[-1].where("surrogate IS NULL").select(*_ENTITY)
+        settled = settled.union(attempts[-1].where("surrogate IS NOT NULL").select(settled.columns))
+        waiting = attempts[-1].where("surrogate IS NULL").select(entities.columns)
     surrogates = materialize(settled)
     release(entities, *attempts)
     return surrogates
 
 
-def _without_collisions(proposals: DataFrame, taken: DataFrame, given_names: Sequence[str]) -> DataFrame:
+def _without_collisions(proposals: DataFrame, taken: DataFrame, exchanged: Mapping[str, str]) -> DataFrame:
     """Void the surrogates that are ``taken``. Of entities that propose the same one, the least seed gets it."""
     claims = proposals.select("surrogate", "kind", "seed").union(taken.withColumn("seed", F.lit("")))
     contested = claims.groupBy("surrogate", "kind").agg(F.min("seed").alias("winner"), F.count("*").alias("claims"))
     judged = lookup(proposals, contested.where("claims > 1"), ["surrogate", "kind"], "left")
-    granted = F.expr("winner IS NULL OR winner = seed") & ~F.col("surrogate").isin(given_names)
-    return judged.select(*_ENTITY, F.when(granted, F.col("surrogate")).alias("surrogate"))
+    is_mistakable = (F.col("kind") == "surname") & _is_listed(F.col("surrogate"), exchanged)
+    granted = F.expr("winner IS NULL OR winner = seed") & ~is_mistakable
+    return judged.select(*_ENTITY, "gender", F.when(granted, F.col("surrogate")).alias("surrogate"))
 
 
 def _replacements(mentions: DataFrame) -> DataFrame:
     """For each document, the ``replacements`` of its mentions in order, and their ``spans``."""
     mention, surrogate = F.col("mention"), F.col("surrogate")
-    written = _by_kind(IDENTIFIERS, lambda kind: kind.render(mention, surrogate), surrogate)
-    rendered = mentions.select("row", "place", "gap", "kind", written.alias("written"))
+    written = _by_kind(lambda kind: kind.render(mention, surrogate), names.render_name(mention, surrogate))
+    rendered = mentions.select("row", "place", "gap", "kind", F.coalesce(written, mention).alias("written"))
     length = F.length("written")
     end = F.sum(F.col("gap") + length).over(Window.partitionBy("row").orderBy("place"))
     span = F.struct((end - length).alias("start"), length.alias("length"), "kind")
     found = F.sort_array(F.collect_list(F.struct("span", "written"))).alias("found")
     by_document = rendered.withColumn("span", span).groupBy("row").agg(found)
-    return by_document.selectExpr("row", "found.written AS replacements", "found.span AS spans")
+    spans = "filter(found.span, span -> span.kind IS NOT NULL) AS spans"
+    return by_document.selectExpr("row", "found.written AS replacements", spans)
