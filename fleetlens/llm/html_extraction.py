@@ -3,6 +3,7 @@
 Stripping the markup leaves lines of text, and a blank line for each layout boundary between them, so it does
 not matter how the source was wrapped. Text lengths are summed over a sliding window of lines. An article shows as
 a surge of that sum and ends where it dives to nothing; menus and link lists have no weight, and notices stay low.
+A box whose name only hints at furniture has its weight halved, and the sums then decide about it.
 """
 
 from bisect import bisect_right
@@ -33,7 +34,8 @@ def extract_main_text(pages: DataFrame, *, window_lines: int = 2, surge_chars: i
     sum of a window surges at ``surge_chars``, or at its peak on a page that never gets there.
 
     A null or empty page, or one that holds only furniture, gives an empty text. Pages of any length are read
-    whole. Rows are handled one by one, even if repeated, and other columns are ignored.
+    whole. Of two layouts with equal claims to be the article, the earlier is taken. Rows are handled one by one, even
+    if repeated, other columns are ignored, and no rows give no rows.
     """
 
     def extract(chunk: pa.RecordBatch) -> Columns:
@@ -54,7 +56,9 @@ def main_text(html: str, window_lines: int = 2, surge_chars: int = 80) -> str:
     stretches = _stretches(lines, weights, window_lines)
     level = min(surge_chars, max(peak for _, peak in stretches))
     article = _article(lines, weights, stretches, level)
-    return "\n".join(lines[number].text for number in article if weights[number] or _reads_as_prose(lines[number]))
+    left_out = _faint_boxes(lines, weights, article, window_lines, level)
+    shown = [number for number in article if weights[number] or _reads_as_prose(lines[number])]
+    return "\n".join(lines[number].text for number in shown if lines[number].element.suspect not in left_out)
 
 
 def _weights(lines: list[Line]) -> list[int]:
@@ -63,7 +67,11 @@ def _weights(lines: list[Line]) -> list[int]:
         len(line.text) if line.element.block == "h1" else (len(line.text) - line.link_chars) * (not _is_link(line))
         for line in lines
     ]
+    weights = [(weight + 1) // 2 if _is_suspect(line.element) else weight for line, weight in zip(lines, weights)]
     declared = [weight * bool(line.element.article_depth) for line, weight in zip(lines, weights)]
+    for number, (line, following) in enumerate(pairwise(lines)):
+        if _heads_article(line, following):
+            declared[number] = weights[number]
     has_headline = any(line.element.article_depth and line.element.block == "h1" for line in lines)
     return declared if has_headline or sum(declared) * _HEADLINE_FAVOUR > sum(weights) else weights
 
@@ -115,7 +123,10 @@ def _article(lines: list[Line], weights: list[int], stretches: list[tuple[range,
     shared_depth = min((line.shallowest for line in lines[headline + 1 : anchor + 1]), default=0)
     box = _box_around(lines, anchor, declared_depth or shared_depth)
     if declared_depth:
-        body = [stretch for stretch in layouts if any(_layout(lines[number].element) == chosen for number in stretch)]
+        # Within an ``article`` element, whatever surges belongs to it, however it is laid out.
+        is_article = _ancestor_at(lines[anchor].element, declared_depth).tag != "main"
+        own = {stretch for stretch in surges if is_article and _is_plain_part(lines[heaviest(stretch)], declared_depth)}
+        body = [s for s in layouts if s in own or any(_layout(lines[number].element) == chosen for number in s)]
     inside = [stretch for stretch in body if heaviest(stretch) in box]
     article = range(inside[0].start, inside[-1].stop)
     # A headline that shares only the page's body with the text may be the name of the site.
@@ -124,20 +135,35 @@ def _article(lines: list[Line], weights: list[int], stretches: list[tuple[range,
         later = [stretch for stretch in layouts if stretch.start >= article.stop and heaviest(stretch) in own_box]
         start = min([article.start, *(number for number in headlines if number in box)])
         article = range(start, _continued_to(lines, weights, article, later))
-    return range(max(article.start, box.start), min(article.stop, box.stop))
+    start = max(article.start, box.start)
+    if box.start and _heads_article(lines[box.start - 1], lines[box.start]):
+        start = box.start - 1
+    return range(start, min(article.stop, box.stop))
+
+
+def _faint_boxes(lines: list[Line], weights: list[int], article: range, window_lines: int, level: int) -> set[Element]:
+    """The suspect boxes whose own sums never surge or that trail the article without a heading, but not its bulk."""
+    by_box: dict[Element, list[int]] = {}
+    for number in article:
+        if _is_suspect(lines[number].element):
+            by_box.setdefault(lines[number].element.suspect, []).append(weights[number])
+    half, window = sum(weights[article.start : article.stop]) / 2, np.ones(window_lines)
+    faint = {box for box, own in by_box.items() if np.convolve(own, window).max() < level}
+    trailing = {box for box in by_box if box is lines[article[-1]].element.suspect and not box.has_heading}
+    return {box for box in faint | trailing if sum(by_box[box]) < half}
 
 
 def _continued_to(lines: list[Line], weights: list[int], article: range, later: list[range]) -> int:
     """Where an article ends, given the ``later`` stretches of its box, which are laid out differently.
 
-    It goes on through sections and listings, and from a lead of one paragraph into a longer body.
+    It goes on through sections and listings, and from a lead into a longer body.
     """
-    paragraphs = [weights[number] for number in article if lines[number].element.block not in HEADINGS]
+    lead = sum(weights[number] for number in article if lines[number].element.block not in HEADINGS)
     stop, body_layout = article.stop, None
     for stretch in later:
         element = lines[max(stretch, key=weights.__getitem__)].element
-        follows_lead = stop == article.stop and len(paragraphs) == 1 and element.container.lines > 1
-        if follows_lead and element.container.chars > paragraphs[0]:
+        follows_lead = stop == article.stop and element.container.lines > 1
+        if follows_lead and element.container.chars > lead:
             body_layout = _layout(element)
         if _layout(element) == body_layout or element.container.tag == "section" or element.block == "pre":
             stop = stretch.stop
@@ -159,6 +185,27 @@ def _box_around(lines: list[Line], anchor: int, depth: int) -> range:
     return range(exits[after - 1] if after else 0, exits[after] if after < len(exits) else len(lines))
 
 
+def _ancestor_at(element: Element, depth: int) -> Element:
+    while element.depth > depth:
+        element = element.parent
+    return element.container
+
+
+def _is_suspect(element: Element) -> bool:
+    return element.suspect is not None and element.suspect.tag not in ("article", "section")
+
+
+def _is_plain_part(line: Line, article_depth: int) -> bool:
+    """Whether a line of an article is neither in a suspect box nor in an article within it, as a comment would be."""
+    return line.element.article_depth == article_depth and not _is_suspect(line.element)
+
+
+def _heads_article(line: Line, following: Line) -> bool:
+    """Whether a headline stands directly before, and beside, a declared article that begins without one."""
+    is_beside = following.element.article_depth - 1 == following.shallowest == line.element.depth
+    return is_beside and line.element.block == "h1" != following.element.block
+
+
 def _is_link(line: Line) -> bool:
     return line.link_chars > _MAX_LINK_SHARE * len(line.text)
 

@@ -34,6 +34,13 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pagination popup promo related replies reply share side sidebar social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+# The words that only say where or how furniture is laid out. Beside any other, a furniture word may mean anything.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box buttons col column container content count form global holder icons inner "
+    "inline item items js label left link links list main media mobile outer page panel policy post posts primary "
+    "reader right secondary section signup site slot sticky stories sub text thread tools top unit user wrap "
+    "wrapper".split()
+)
 # The headings under which sites put their readers' comments and their own teasers, in four languages.
 _FURNITURE_HEADING = re.compile(
     r"""[\W\d]*+(?: (?:readers?['’]?\ |user\ )?comments? | (?<=\d\ )(?:responses?|replies|reply)
@@ -41,13 +48,13 @@ _FURNITURE_HEADING = re.compile(
         | (?:leser)?kommentare? | commentaires? | comentarios? )[\W\d]*+""",
     re.IGNORECASE | re.VERBOSE,
 )
-# A quoted value may have any length, but a distant quote closes it only if the tag can go on from there. Otherwise
+# A quoted value may have any length, but the next quote closes it only if the tag can go on from there. Otherwise
 # the value was left unclosed, and must not swallow the text up to the next quote.
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)
            | (/?)([a-z][^\s/<>]*+)
-             ((?: =\s*+(?: "[^"]{0,4096}+" | '[^']{0,4096}+' | (?:"[^"]*+"|'[^']*+')(?=\s|/?>|\Z|[\w:-]++=["']) )
+             ((?: =\s*+(?:"[^"]*+"|'[^']*+')(?=\s|/?>|\Z|[\w:-]++=["'])
                 | [^>=]++ | = )*+)>?
            | [!?/][^>]*+>? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
@@ -68,6 +75,7 @@ class Element:
     """An element of the page, within ``depth`` containers. ``style`` stands for their tags and classes.
 
     ``article_depth`` is the depth of the innermost element around it that declares the main content, or 0.
+    ``suspect`` is the innermost one whose name has a furniture word among others, as ``ad-x9`` and ``side-effects`` do.
     """
 
     tag: str
@@ -80,6 +88,8 @@ class Element:
     is_header: bool = False
     article_depth: int = 0
     has_headline: bool = False
+    has_heading: bool = False
+    suspect: "Element | None" = None
     chars: int = 0
     lines: int = 0
 
@@ -151,14 +161,15 @@ class _Reader:
         if is_empty or (tag == "a" and "href" not in attributes.lower()):
             return
         describe = _describe if len(attributes) <= _MAX_CACHED_CHARS else _describe.__wrapped__
-        parent, (classes, marks, is_main) = self._top, describe(tag, attributes)
+        parent, (classes, marks, is_suspect, is_main) = self._top, describe(tag, attributes)
         element = Element(tag, parent, parent.container, tag if tag in _BLOCKS else parent.block, parent.style)
         element.depth = parent.depth + (tag in _CONTAINERS)
         element.article_depth = element.depth if is_main else parent.article_depth
         # In a listing, classes such as ``comment`` only colour the syntax.
         is_syntax = tag == "span" and self._open["pre"] + self._open["code"] > 0 and "hidden" not in marks
         element.furniture, element.is_header = bool(marks) and not is_syntax, marks == {"header"}
-        element.has_headline = tag in ("h1", "main")
+        element.has_headline, element.has_heading = tag in ("h1", "main"), tag in HEADINGS
+        element.suspect = element if is_suspect and tag in _BLOCKS else parent.suspect
         if tag in _CONTAINERS:
             element.container, element.style = element, hash((parent.style, tag, classes))
         self._top = element
@@ -202,10 +213,12 @@ class _Reader:
         for element in reversed(elements):
             element.parent.chars += element.chars
             element.parent.has_headline |= element.has_headline
+            element.parent.has_heading |= element.has_heading
         for element in elements:
             parent = element.parent
             wraps_page = element.chars > root.chars * (0.5 if element.has_headline else 0.95)
-            if wraps_page and not element.is_header and (element.has_headline or element.tag == "form"):
+            is_headed = element.has_headline if root.has_headline else element.has_heading and element.tag == "div"
+            if wraps_page and not element.is_header and (is_headed or element.tag == "form"):
                 element.furniture = False
             if parent.furniture:
                 element.is_header = parent.is_header and (element.is_header or not element.furniture)
@@ -215,19 +228,23 @@ class _Reader:
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
-    """An element's classes without digits, what marks it as furniture, and whether it declares the main content."""
+def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool, bool]:
+    """An element's classes without digits, what marks it as furniture, and whether it is suspect or the main one."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     is_main = tag in ("article", "main") or values.get("role") == "main" or values.get("itemprop") == "articlebody"
     # The id of a heading is usually made from its words.
     naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
     names = _DESCRIPTIVE_CLASS.sub("", " ".join(values.get(name, "") for name in naming))
-    marks = _FURNITURE_TAGS & {tag}
-    if tag not in ("html", "body", "main"):
-        marks |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", names))
+    marks, is_suspect = _FURNITURE_TAGS & {tag}, False
+    for name in names.split() if tag not in ("html", "body", "main") else ():
+        words = set(re.findall("[a-z]+", name)) - _LAYOUT_WORDS
+        if words <= _FURNITURE_WORDS:
+            marks |= words
+        elif words & _FURNITURE_WORDS:
+            is_suspect = True
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE_STYLE.search(values.get("style", "")):
         marks |= {"hidden"}
-    return re.sub(r"[-_]\d+", "", values.get("class", "")), marks, is_main
+    return re.sub(r"[-_]\d+", "", values.get("class", "")), marks, is_suspect, is_main
 
 
 def _plain(text: str) -> str:

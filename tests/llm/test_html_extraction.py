@@ -1,10 +1,14 @@
 """Main text of made-up pages in many layouts, some of them deliberately broken."""
 
+import re
+from html import unescape
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from fleetlens.llm.html_extraction import extract_main_text, main_text
+from tests.data import read_rows
 from tests.llm.texts import prose
 
 FIRST, SECOND, REMARK, BLURB = prose(1, 30), prose(2, 30), prose(3, 30), prose(4, 14)
@@ -39,6 +43,13 @@ LAYOUTS = {
     "comments under a heading": f"<article>{ARTICLE}<div><h3>2 Comments</h3><p>{REMARK}<p>{BLURB}</div></article>",
     "comments without a box": f'<div>{ARTICLE}<h2 id="comments">Kommentare (1)</h2><h3>Someone</h3><p>{REMARK}</div>',
     "teasers inside": ARTICLE.replace("<p>Short", f"<div><h3>Related posts</h3><p>{BLURB}</div><p>Short"),
+    "wrapper with a furniture word": f'<div class="content-sidebar-wrap"><article>{ARTICLE.replace("h1", "h2")}',
+    "wrapper named as furniture": f'<div class="sidebar-wrap"><div>{ARTICLE.replace("h1", "h2")}</div></div>',
+    "headline before the article": f'<h1>Title</h1><article class="post comments-open">{ARTICLE[14:]}</article>{BLURB}',
+    "section with a furniture word": f'<article>{ARTICLE.replace("<p>End", "<section id=side-effects><p>End")}',
+    "span with a furniture word": ARTICLE.replace("Short", 'Sh<span class="share-price">or</span>t'),
+    "faint suspect inside": ARTICLE.replace("<p>Short", f'<div class="promo-xl">{BLURB}</div><p>Short'),
+    "suspect thread at the end": f'<article>{ARTICLE}<div class="acme-comments"><p>{REMARK}</div></article>',
     "raw text": f"<script>s = '</p>{BLURB}'</script><!-- <p>{BLURB} --><style>p {{}}</style>{ARTICLE}<script>cut off",
 }
 
@@ -71,9 +82,48 @@ def test_a_marker_counts_after_an_attribute_of_any_length(marker, quote, filler)
     assert main_text(f"<article><h1>Title</h1><p>{FIRST}</p>{box}{REST}</article>") == EXPECTED
 
 
-def test_an_unclosed_quote_does_not_swallow_a_long_article():
-    html = '<div class="text>' + f"<p>{FIRST}" * 100 + f'</div><div class="footer">{BLURB}</div>'
-    assert main_text(html) == "\n".join([FIRST] * 100)
+@pytest.mark.parametrize("paragraphs", [1, 100])
+def test_an_unclosed_quote_swallows_no_article_of_any_length(paragraphs):
+    html = '<div class="text>' + f"<p>{FIRST}" * paragraphs + f'</div><div class="footer">{BLURB}</div>'
+    assert main_text(html) == "\n".join([FIRST] * paragraphs)
+
+
+@pytest.mark.parametrize(("box", "body_size"), [("article", 10), ("article", 1), ("main", 10), ("div", 10)])
+def test_an_introduction_of_several_paragraphs_is_followed_into_the_body(box, body_size):
+    intro, body = [FIRST, SECOND], [prose(seed, 30) for seed in range(10, 10 + body_size)]
+    parts = f'<div class="intro"><p>{"<p>".join(intro)}</div><div class="body"><p>{"<p>".join(body)}</div>'
+    html = f"<body><{box}><h1>Title</h1>{parts}</{box}><div>{BLURB}</div>"
+    assert main_text(html) == "\n".join(["Title", *intro, *body])
+
+
+def test_a_suspect_box_stays_if_its_halved_text_still_surges():
+    html = ARTICLE.replace("<p>Short", f'<div class="social-history"><p>{REMARK}</div><p>Short')
+    assert main_text(html) == EXPECTED.replace("Short", f"{REMARK}\nShort")
+
+
+def test_of_two_layouts_with_equal_text_the_earlier_is_the_article():
+    assert main_text(f'<div class="a"><p>{FIRST}</div><div class="b"><p>{SECOND}</div>') == FIRST
+
+
+@given(st.lists(st.sampled_from([0, 0, 0, 3, 20, 45, 90]), min_size=1), st.integers(1, 4))
+def test_on_bare_lines_the_text_runs_from_the_first_surge_to_the_last_dive(lengths, window):
+    html = "<br>".join("x" * length or '<a href="/">link</a>' for length in lengths)
+    sums = [sum(lengths[max(end - window, 0) : end]) for end in range(len(lengths) + window + 1)]
+    surges = [end for end, total in enumerate(sums) if total and total >= min(80, max(sums))] or [0]
+    rise = max(end for end in range(surges[0] + 1) if not sums[end])
+    dive = min(end for end in range(surges[-1], len(sums)) if not sums[end])
+    assert main_text(html, window) == "\n".join("x" * length for length in lengths[rise:dive] if length)
+
+
+def test_the_sample_pages_give_their_articles_even_without_telling_tags_and_classes(sample_dir):
+    pages, hits = [row["html"] for row in read_rows(sample_dir, "pages")], 0
+    for html in pages:
+        blocks = re.split("</?(?:h1|p|br)>", html[html.index("<article>") : html.index("</article>")])
+        texts = (" ".join(unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+        expected = "\n".join(filter(None, texts))
+        assert main_text(html) == expected
+        hits += main_text(re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", html)) == expected
+    assert hits >= 0.97 * len(pages)
 
 
 def test_references_are_decoded_once_and_inline_markup_leaves_no_gap():
