@@ -1,8 +1,9 @@
 """Scores documents with a neural language model that is trained on the corpus itself.
 
-Spark counts every training word. The most frequent ones are tokens of a log-bilinear model. All others are its
-one token "rare", whose probability they divide in proportion to their exact counts, so every word of the corpus
-has a probability of its own although the model has a fixed size. Texts are read twice: to count and to encode.
+Spark counts every training word. The most frequent ones are tokens of a log-bilinear model. All others are hashed to
+further tokens, so every word has trained vectors, as context and as outcome, although the model has a fixed size. The
+words that share a token divide its probability by their exact counts, and one more count is left for the unseen words
+that hash to it. Texts are read twice: to count and to encode.
 
 Training sees every training document once. The documents are dealt to shards of a fixed size; in each cycle
 some shards each train a copy of the model, and Spark averages the copies for the next cycle.
@@ -22,51 +23,65 @@ from fleetlens.llm.arrays import Ragged
 from fleetlens.llm.chunks import Columns, map_chunks, map_partitions
 from fleetlens.llm.expressions import text_or_empty
 from fleetlens.llm.log_bilinear import LogBilinearModel
-from fleetlens.llm.words import Words, split_words
+from fleetlens.llm.words import Words, split_words, word_hashes
 from fleetlens.primitives.joins import lookup
+from fleetlens.primitives.ranking import number_rows
 from fleetlens.storage import materialize, release
 
-_RARE, _END, _FIRST_WORD = 0, 1, 2
 _TOKEN = "<u2"
 _COPY = "tokens long, state binary"
-_COPIES_PER_TASK = 16
+_COPIES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The sizes that bound the model, what is broadcast and the work of one task. None of them drops data."""
+    """The size of the model, and the bounds on what is broadcast and on the work of one task."""
 
-    model_words: int = 8190
-    classes: int = 64
+    # The words that have a token of their own, and the tokens that all other words share.
+    model_words: int = 8191
+    shared_tokens: int = 8192
+    classes: int = 128
     dimensions: int = 32
     context_size: int = 2
     cycles: int = 4
     shard_tokens: int = 2_500_000
-    # The counts of this many frequent words, of up to this many bytes, are broadcast; the others are joined.
+    # The counts of this many frequent words are broadcast, and the others are joined. Longer words always are.
     broadcast_words: int = 200_000
     broadcast_word_bytes: int = 64
 
     def __post_init__(self) -> None:
-        if self.model_words + _FIRST_WORD > np.iinfo(_TOKEN).max:
-            raise ValueError(f"Tokens are 16-bit numbers, so {self.model_words} model words are too many.")
+        if not 0 < self.shared_tokens < np.iinfo(_TOKEN).max - self.model_words:
+            raise ValueError("Tokens are 16-bit numbers, and at least one of them must be shared.")
+        if self.broadcast_words < self.model_words:
+            raise ValueError("The model's own words must be among those that are broadcast.")
 
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """The frequent ``words`` by falling ``counts``, of which the first ``modelled`` are tokens, and corpus totals."""
+    """The frequent ``words`` by falling ``counts``, and corpus totals.
+
+    A text's end, each of the first ``modelled`` words and each of ``n_shared`` hash values has a slot, in that order.
+    """
 
     words: pa.Array
     counts: np.ndarray
     modelled: int
+    n_shared: int
     n_documents: int
     n_tokens: int
     n_distinct: int
+    slot_counts: np.ndarray | None = None
+
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The slot of each word, and its count if it is among the frequent ones."""
+        ranks = pc.index_in(words, value_set=self.words).fill_null(len(self.words)).to_numpy()
+        hashed = self.modelled + (word_hashes(words) % self.n_shared).astype(np.int64)
+        return 1 + np.where(ranks < self.modelled, ranks, hashed), np.append(self.counts, 0)[ranks]
 
     @property
-    def token_counts(self) -> np.ndarray:
-        """The count of each token. A word or an end that was never seen counts as seen once."""
-        words = self.counts[: self.modelled]
-        return np.concatenate([[self.n_tokens - self.n_documents - words.sum() + 1, max(self.n_documents, 1)], words])
+    def tokens(self) -> np.ndarray:
+        """The token of each slot. The model wants the frequent ones first."""
+        return np.argsort(np.argsort(-self.slot_counts, kind="stable")).astype(_TOKEN)
 
 
 def score_documents(documents: DataFrame, held_out: Column, settings: ModelSettings = ModelSettings()) -> DataFrame:
@@ -76,9 +91,10 @@ def score_documents(documents: DataFrame, held_out: Column, settings: ModelSetti
     ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, and two log10 probabilities of the
     text: ``base_score`` by add-one unigram counts and ``score`` by the model, with its ``perplexity``.
 
-    A null text is empty, and so has only its end. A row for which ``held_out`` is null is held out. Every row
-    counts and is scored, even if repeated, and other columns are ignored. Without training documents all words
-    are unknown. Words with equal counts rank by spelling, so the input's order and partitions do not matter.
+    A null text is empty, and so has only its end; one of any length is read whole. A row for which ``held_out`` is
+    null is held out. Every row counts and is scored, even if repeated, and other columns are ignored. Without training
+    documents all words are unknown, and no rows give no rows. Words with equal counts rank by spelling, so the input's
+    order and partitions do not matter.
     """
     texts = documents.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), text_or_empty())
     training = texts.where("NOT held_out")
@@ -122,23 +138,40 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 
 def _read_vocabulary(counts: DataFrame, n_documents: int, settings: ModelSettings) -> _Vocabulary:
-    """Fetch at most ``broadcast_words`` words. A histogram of the counts' logarithms says how frequent they must be."""
-    bands = counts.groupBy(F.floor(16 * F.log2("n"))).agg(F.min("n"), F.count("*"), F.sum("n")).collect()
-    least_count, n_words, n_tokens = np.iinfo(np.int64).max, 0, n_documents
-    for _, least, words, occurrences in sorted(bands, reverse=True):
-        n_words, n_tokens = n_words + words, n_tokens + occurrences
-        if n_words <= settings.broadcast_words:
-            least_count = least
-    frequent = counts.where((F.col("n") >= least_count) & (F.octet_length("word") <= settings.broadcast_word_bytes))
-    table = frequent.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    return _Vocabulary(
+    n_words, n_occurrences = counts.select(F.count("*"), F.expr("coalesce(sum(n), 0)")).first()
+    short_words = counts.where(F.octet_length("word") <= settings.broadcast_word_bytes)
+    table = _most_frequent(short_words, settings.broadcast_words)
+    modelled = min(len(table), settings.model_words)
+    vocabulary = _Vocabulary(
         words=table["word"].combine_chunks(),
         counts=table["n"].to_numpy(),
-        modelled=min(len(table), settings.model_words),
+        modelled=modelled,
+        n_shared=min(n_words - modelled + 1, settings.shared_tokens),
         n_documents=n_documents,
-        n_tokens=n_tokens,
+        n_tokens=n_documents + n_occurrences,
         n_distinct=n_words + (n_documents > 0),
     )
+    shared = counts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def place(chunk: pa.RecordBatch) -> Columns:
+        return [shared.value.look_up(chunk["word"])[0], chunk["n"]]
+
+    # An end that was never seen counts as seen once, like the unseen words of each shared slot.
+    slot_counts = np.repeat([max(n_documents, 1), 0, 1], [1, modelled, vocabulary.n_shared])
+    for slot, total in map_chunks(counts, place, "slot long, n long").groupBy("slot").sum("n").collect():
+        slot_counts[slot] += total
+    return replace(vocabulary, slot_counts=slot_counts)
+
+
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """Exactly the first words by count and spelling. A histogram of the counts spares most words the sort."""
+    bands = counts.groupBy(F.floor(16 * F.log2("n"))).agg(F.min("n"), F.count("*")).collect()
+    least_count = wanted = limit
+    for _, least_count, words in sorted(bands, reverse=True):
+        if (wanted := wanted - words) <= 0:
+            break
+    ranked = number_rows(counts.where(F.col("n") >= least_count), [F.desc("n"), "word"], "rank")
+    return ranked.where(F.col("rank") <= limit).toArrow().sort_by("rank")
 
 
 def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
@@ -147,17 +180,16 @@ def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
 
     def encode(chunk: pa.RecordBatch) -> Columns:
         known, words = shared.value, _words_of(chunk)
-        ranks = pc.index_in(words.distinct, value_set=known.words).fill_null(len(known.words)).to_numpy()
-        counts, is_token = np.append(known.counts, 0)[ranks], ranks < known.modelled
-        tokens = words.mapped(np.where(is_token, ranks + _FIRST_WORD, _RARE).astype(_TOKEN)).ended_by(_END)
+        (slots, counts), token_of = known.look_up(words.distinct), known.tokens
+        tokens = words.mapped(token_of[slots]).ended_by(token_of[0])
         others = words.codes.where(words.mapped(counts == 0).values)
-        share_of_rare = np.where(is_token, 1, np.maximum(counts, 1) / known.token_counts[_RARE])
+        share_of_slot = np.maximum(counts, 1) / known.slot_counts[slots]
         return [
             chunk["doc_id"],
             chunk["held_out"],
             words.codes.lengths - others.lengths + (known.n_documents > 0),
             words.mapped(np.log10(counts + 1)).sums() + math.log10(known.n_documents + 1),
-            words.mapped(np.log10(share_of_rare)).sums(),
+            words.mapped(np.log10(share_of_slot)).sums(),
             tokens.to_binary(),
             pa.ListArray.from_arrays(pa.array(others.offsets, pa.int32()), words.distinct.take(others.values)),
         ]
@@ -167,7 +199,7 @@ def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
 
 
 def _train(encoded: DataFrame, vocabulary: _Vocabulary, settings: ModelSettings) -> LogBilinearModel:
-    counts = vocabulary.token_counts
+    counts = np.sort(vocabulary.slot_counts)[::-1]
     model = LogBilinearModel.from_counts(counts, settings.classes, settings.dimensions, settings.context_size)
     squares = np.zeros(len(model.weights), np.float32)
     shards = vocabulary.n_tokens // max(settings.cycles * settings.shard_tokens, 1) + 1

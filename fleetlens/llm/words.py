@@ -26,8 +26,13 @@ class Words(NamedTuple):
 
     def hashed(self) -> Ragged:
         """The texts with each word replaced by its 64-bit hash."""
-        spellings = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return self.mapped(np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings)))
+        return self.mapped(word_hashes(self.distinct))
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
 def split_words(texts: pa.Array) -> Words:

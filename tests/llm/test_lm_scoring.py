@@ -5,12 +5,15 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.llm import lm_scoring
 from fleetlens.llm.arrays import Ragged
 from fleetlens.llm.lm_scoring import ModelSettings, score_documents
 from fleetlens.llm.log_bilinear import LogBilinearModel
+from fleetlens.llm.words import word_hashes
 from tests.compare import assert_same_rows
 from tests.llm.texts import ODD_TEXTS, words_of
 
@@ -30,6 +33,20 @@ def as_texts(rows: list[list[int]]) -> Ragged:
     return Ragged.of_lengths(np.concatenate(rows).astype(np.uint16), np.array([len(row) for row in rows]))
 
 
+def plain_log10_probability(model: LogBilinearModel, tokens: np.ndarray) -> float:
+    inputs, outputs, classes, positions = model._parts(model.weights.astype(float))
+    history, total = [len(outputs)] * model.context_size, 0.0
+    for token in tokens:
+        predicted = sum(weight * inputs[earlier] for weight, earlier in zip(positions, reversed(history)))
+        predicted[-1] = 1
+        own = np.searchsorted(model.class_starts, token, side="right") - 1
+        odds, class_odds = np.exp(outputs @ predicted), np.exp(classes @ predicted)
+        within = odds[token] / odds[model.class_starts[own] : model.class_starts[own + 1]].sum()
+        total += math.log10(class_odds[own] / class_odds.sum() * within)
+        history.append(token)
+    return total
+
+
 @pytest.fixture(scope="module")
 def trained() -> LogBilinearModel:
     texts = as_texts([chain(Random(seed), 200) for seed in range(600)])
@@ -78,12 +95,14 @@ def test_counts_are_exact_and_results_do_not_depend_on_partitions(documents):
     assert [row.score for row in again] == pytest.approx([row.score for row in scored], rel=1e-5)
 
 
-def test_all_words_and_one_unknown_share_the_whole_probability(documents):
+def test_all_words_and_an_unseen_one_per_shared_token_have_the_whole_probability(documents):
     words = [f"w{number}" for number in range(40)]
     training = " ".join(word for number, word in enumerate(words) for _ in range(1 + number // 2))
     # Without cycles the model ignores context, so a word's probability is its text's over that of the end.
-    settings = ModelSettings(model_words=12, broadcast_words=25, cycles=0)
-    table = documents([training, "", "unseen", *words])
+    settings = ModelSettings(model_words=12, shared_tokens=3, broadcast_words=25, cycles=0)
+    unseen = [f"unseen{number}" for number in range(30)]
+    one_per_token = dict(zip(word_hashes(pa.array(unseen)) % 3, unseen)).values()
+    table = documents([training, "", *one_per_token, *words])
     scored = sorted(score_documents(table, F.col("doc_id") > 0, settings).collect())
     end = scored[1].score
     assert 10**end + sum(10 ** (row.score - end) for row in scored[2:]) == pytest.approx(1, abs=1e-5)
@@ -95,3 +114,25 @@ def test_held_out_text_beats_the_base_and_its_own_shuffled_words(documents):
     *_, fluent, shuffled = sorted(score_documents(documents(texts), F.col("doc_id") >= 400).collect())
     assert fluent.base_score == pytest.approx(shuffled.base_score)
     assert shuffled.score < fluent.base_score < fluent.score - 50
+
+
+def test_context_decides_between_equally_frequent_words_that_have_no_token_of_their_own(documents, monkeypatch):
+    train, fitted = lm_scoring._train, []
+
+    def recording(encoded, vocabulary, settings):
+        fitted.extend([vocabulary, train(encoded, vocabulary, settings)])
+        return fitted[-1]
+
+    monkeypatch.setattr(lm_scoring, "_train", recording)
+    pairs = [f"a{number} {'z' * 70}{number}" for number in range(20)]
+    texts = [" ".join(Random(seed).sample(pairs, 20)) for seed in range(1000)] + [pairs[1], f"a1 {'z' * 70}2"]
+    settings = ModelSettings(model_words=5, classes=6, broadcast_words=19)
+    *_, usual, unusual = sorted(score_documents(documents(texts), F.col("doc_id") >= 1000, settings).collect())
+    assert usual.base_score == unusual.base_score and usual.score > unusual.score + 1
+
+    vocabulary, model = fitted
+    # More words tie for first place than are broadcast, and the first by spelling get the tokens.
+    assert vocabulary.words[: vocabulary.modelled].to_pylist() == ["a0", "a1", "a10", "a11", "a12"]
+    slots = [*vocabulary.look_up(pa.array(pairs[1].split()))[0], 0]
+    shares = sum(math.log10(1000 / vocabulary.slot_counts[slot]) for slot in slots)
+    assert usual.score == pytest.approx(plain_log10_probability(model, vocabulary.tokens[slots]) + shares, abs=1e-4)
