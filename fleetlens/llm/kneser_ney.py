@@ -1,92 +1,103 @@
-"""An interpolated Kneser-Ney model of characters (Chen and Goodman, 1998), held in sorted arrays of hashes."""
+"""Interpolated Kneser-Ney models of characters (Chen and Goodman, 1998), held in sorted arrays of hashes.
 
-from collections.abc import Iterable
-from dataclasses import dataclass
-from typing import NamedTuple, Self
+The surprise at a character is written as a sum: that of a blind guess, plus a term for each ending of its context that
+the model has seen, plus one for each ending of the n-gram that it has seen. No term depends on which others apply, so a
+model of any size can be split anywhere, and the parts' sums added up.
+"""
+
+import math
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import scramble
+from fleetlens.llm.arrays import Ragged, scramble
+from fleetlens.llm.chunks import Columns, map_chunks
+from fleetlens.primitives.joins import lookup
+from fleetlens.storage import materialize, release
 
 CODE_POINTS = 0x110000
+BLIND_BITS = math.log2(CODE_POINTS)
+
+# An n-gram is four bytes for each code point.
+_ENDING, _CONTEXT = "substring(gram, 5)", "substring(gram, 1, length(gram) - 4)"
 
 
-class _HashArray(NamedTuple):
-    """Values by sorted 64-bit keys: twelve bytes an entry, found by binary search."""
+class KneserNeyModel(NamedTuple):
+    """Some or all terms of one model, in ``bits`` by sorted 64-bit ``keys``, found by binary search."""
 
     keys: np.ndarray
-    values: np.ndarray
+    bits: np.ndarray
 
-    def get(self, keys: np.ndarray, default: float) -> np.ndarray:
+    def sums(self, keys: np.ndarray) -> np.ndarray:
+        """For each row of :func:`lookup_keys`, the sum of the terms that are here."""
         if not len(self.keys):
-            return np.full(len(keys), default)
+            return np.zeros(len(keys))
         slots = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[slots] == keys, self.values[slots], default)
+        return np.where(self.keys[slots] == keys, self.bits[slots], 0).sum(axis=1)
 
 
-class OrderCounts(NamedTuple):
-    """The n-grams that a model holds of one order, one row of code points each, with their positive ``counts``.
+def lookup_keys(grams: np.ndarray) -> np.ndarray:
+    """For each row of code points, the keys of all terms that can apply to its last one."""
+    widths = range(1, grams.shape[1] + 1)
+    return np.column_stack([key for width in widths for key in (_keys(grams[:, -width:]), ~_keys(grams[:, -width:-1]))])
 
-    The rest describes all n-grams of that order, held or pruned: ``totals`` has the sum of the counts in each
-    row's context, and ``once`` and ``twice`` are the numbers of n-grams with a count of 1 and 2.
-    """
 
-    grams: np.ndarray
-    counts: np.ndarray
-    totals: np.ndarray
-    once: int
-    twice: int
-
-
-@dataclass(frozen=True)
-class KneserNeyModel:
-    """For each order from 1 up: each n-gram's discounted share, and what each context leaves to the order below."""
-
-    orders: tuple[tuple[_HashArray, _HashArray], ...]
-
-    @classmethod
-    def estimate(cls, grams: np.ndarray, counts: np.ndarray) -> Self:
-        """Fit a model to distinct n-grams, one row of code points each, with positive ``counts``."""
-        orders = []
-        while grams.shape[1]:
-            once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-            _, context_of = np.unique(_keys(grams[:, :-1]), return_inverse=True)
-            orders.append(OrderCounts(grams, counts, np.bincount(context_of, counts)[context_of], once, twice))
-            # A shorter n-gram counts the different characters that it follows.
-            _, first, counts = np.unique(_keys(grams[:, 1:]), return_index=True, return_counts=True)
-            grams = grams[first, 1:]
-        return cls.from_orders(reversed(orders))
-
-    @classmethod
-    def from_orders(cls, counted: Iterable[OrderCounts]) -> Self:
-        """Fit a model to each order from 1 up. A context leaves the mass of its pruned n-grams to the order below."""
-        orders = []
-        for grams, counts, totals, once, twice in counted:
-            discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
-            contexts, first, context_of = np.unique(_keys(grams[:, :-1]), return_index=True, return_inverse=True)
-            pruned = totals[first] - np.bincount(context_of, counts)
-            keys = _keys(grams)
-            by_key = np.argsort(keys)
-            shares = ((counts - discount) / totals).astype(np.float32)
-            left_over = ((discount * np.bincount(context_of) + pruned) / totals[first]).astype(np.float32)
-            orders.append((_HashArray(keys[by_key], shares[by_key]), _HashArray(contexts, left_over)))
-        return cls(tuple(orders))
-
-    def bits(self, keys: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The surprise at the last character of each n-gram, given the n-grams' :func:`lookup_keys`."""
-        probability = np.full(len(keys[0][0]), 1 / CODE_POINTS)
-        for (shares, left_over), (grams, contexts) in zip(self.orders, keys):
-            probability = shares.get(grams, 0.0) + left_over.get(contexts, 1.0) * probability
-        return -np.log2(probability)
-
-
-def lookup_keys(grams: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each order from 1 up, the keys of the n-grams' endings and of those endings' contexts."""
-    return [(_keys(grams[:, -order:]), _keys(grams[:, -order:-1])) for order in range(1, grams.shape[1] + 1)]
+def estimate_terms(counts: DataFrame, model: Sequence[str], order: int) -> DataFrame:
+    """Fit a model for each value of the ``model`` columns to all its n-grams (``gram``, ``n``) of one ``order``.
+
+    Returns a scratch table of each model's terms: their ``key``, ``bits``, and ``uses`` in the training texts.
+    """
+    grams, level = materialize(_all_orders(counts, model, order)), [*model, "width"]
+    discount = "least(greatest(count_if(n = 1) / greatest(count_if(n = 1) + 2 * count_if(n = 2), 1), 0.1), 0.9)"
+    discounts = grams.groupBy(level).agg(F.expr(discount).alias("discount"))
+    placed = grams.withColumn("context", F.expr(_CONTEXT))
+    totals = placed.groupBy(*level, "context").agg(F.sum("n").alias("total"), F.count("*").alias("followers"))
+    shares = {"share": F.expr("(n - discount) / total"), "left_over": F.expr("discount * followers / total")}
+    fitted = materialize(lookup(lookup(placed, totals, ["context", *level]), discounts, level).withColumns(shares))
+
+    orders = [fitted.where("width = 1").withColumn("lower", F.lit(1 / CODE_POINTS))]
+    for width in range(2, order + 1):
+        below = orders[-1].selectExpr(*model, "gram AS ending", "share + left_over * lower AS lower")
+        own = fitted.where(F.col("width") == width).withColumn("ending", F.expr(_ENDING))
+        orders.append(lookup(own, below, ["ending", *model]).drop("ending"))
+    gains = reduce(DataFrame.union, orders).selectExpr(*model, "gram", "-log2(1 + share / left_over / lower)", "uses")
+    losses = fitted.groupBy(*model, "context").agg(-F.log2(F.max("left_over")), F.sum("uses"))
+    spelled = gains.withColumn("is_context", F.lit(False)).union(losses.withColumn("is_context", F.lit(True)))
+    terms = materialize(_keyed(spelled.toDF(*model, "points", "bits", "uses", "is_context")))
+    release(grams, fitted)
+    return terms
+
+
+def _all_orders(counts: DataFrame, model: Sequence[str], order: int) -> DataFrame:
+    """The n-grams of every ``width``. A shorter one counts the different characters that it follows."""
+    orders = [counts.selectExpr(*model, "gram", "n", "n AS uses", f"{order} AS width")]
+    for width in range(order - 1, 0, -1):
+        endings = orders[-1].groupBy(*model, F.expr(_ENDING).alias("gram"))
+        orders.append(endings.agg(F.count("*").alias("n"), F.sum("uses").alias("uses"), F.lit(width).alias("width")))
+    return reduce(DataFrame.union, orders)
+
+
+def _keyed(terms: DataFrame) -> DataFrame:
+    kept = terms.drop("points", "is_context")
+
+    def hashed(chunk: pa.RecordBatch) -> Columns:
+        points, keys = Ragged.of_binary(chunk["points"], "<u4"), np.empty(len(chunk), np.int64)
+        for width in np.unique(points.lengths):
+            rows = np.flatnonzero(points.lengths == width)
+            keys[rows] = _keys(points.take(rows).values.reshape(len(rows), width))
+        is_context = chunk["is_context"].to_numpy(zero_copy_only=False)
+        return [*chunk.drop_columns(["points", "is_context"]).columns, np.where(is_context, ~keys, keys)]
+
+    return map_chunks(terms, hashed, f"{kept.schema.toNullable().toDDL()}, key long")
 
 
 def _keys(grams: np.ndarray) -> np.ndarray:
     keys = np.zeros(len(grams), np.uint64)
     for column in grams.T:
         keys = scramble(keys + column)
-    return keys
+    return keys.view(np.int64)

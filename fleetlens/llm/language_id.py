@@ -10,19 +10,18 @@ languages can be trusted. The final models are then fitted to all counts.
 
 import math
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlens.llm.arrays import Ragged, window_hashes
+from fleetlens.llm.arrays import Ragged, is_among, window_hashes
 from fleetlens.llm.chunks import Columns, map_chunks, map_partitions
-from fleetlens.llm.expressions import text_or_empty
-from fleetlens.llm.kneser_ney import KneserNeyModel, OrderCounts, lookup_keys
+from fleetlens.llm.expressions import spare_name, text_or_empty
+from fleetlens.llm.kneser_ney import BLIND_BITS, KneserNeyModel, estimate_terms, lookup_keys
 from fleetlens.llm.words import Words, folded_words
 from fleetlens.primitives.joins import lookup
 from fleetlens.primitives.ranking import top_per_group
@@ -31,46 +30,38 @@ from fleetlens.storage import materialize, release
 UNDETERMINED = "und"
 _SEPARATOR = r"[^\p{L}\p{M}]+()"
 _TEMPERATURES = np.geomspace(0.5, 50, 41)
-_PREDICTION = "lang_pred string, score double, cross_entropy double, rejected boolean"
-# The columns that name one order of one model.
-_MODEL_ORDER = ("early", "lang", "width")
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """Sorted ``languages``, each with its model and the cross-entropy above which a text is not in it."""
+    """Sorted ``languages``, each with its model and the cross-entropy above which a text is not in it.
+
+    ``models`` hold the terms of the ``frequent_keys``, and go to every task. Any other terms are in the table ``tail``.
+    """
 
     order: int
     languages: tuple[str, ...]
     models: tuple[KneserNeyModel, ...]
+    frequent_keys: np.ndarray
+    tail: DataFrame | None
     limits: np.ndarray
     temperature: float = 1.0
 
-    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per character for each text and language, and the characters of each text, word ends included."""
-        words = folded_words(texts, _SEPARATOR)
-        grams, spellings = _spell(words, self.order)
-        keys, lengths = lookup_keys(grams), words.mapped(spellings.lengths).sums()
-        bits = np.zeros((len(texts), len(self.models)))
-        for column, model in zip(bits.T, self.models):
-            column[:] = words.mapped(spellings.holding(model.bits(keys)[spellings.values]).sums()).sums()
-        return bits / np.maximum(lengths, 1)[:, None], lengths
-
 
 def fit_language_models(
     labelled: DataFrame,
     *,
     order: int = 4,
-    max_grams: int = 1_000_000,
+    broadcast_terms: int = 2_000_000,
     max_languages: int = 500,
     calibration_texts: int = 500,
     false_rejection_rate: float = 0.02,
 ) -> LanguageModels:
     """Learn from ``text`` and ``lang`` of all rows that have a language and a letter.
 
-    Discounts, context totals and continuation counts come from all n-grams. Only then are the models pruned, to
-    bound what is broadcast: they hold at most ``max_grams`` n-grams of each order, an equal number of the most
-    frequent for each language, and the mass of the others goes to the order below.
+    Every n-gram of every whole text is in its language's model, and a repeated row counts again. Other columns are
+    ignored, and no rows give no languages. At most ``broadcast_terms`` of the models' most used terms are broadcast
+    and the others joined, which changes no result.
 
     Calibration uses at most ``calibration_texts`` distinct texts of a language. A language with too few of them
     to promise ``false_rejection_rate`` rejects nothing.
@@ -87,9 +78,10 @@ def fit_language_models(
     texts = texts.withColumn("lot", lot).withColumn("set_aside", F.col("lot") < rates[F.col("lang")])
 
     counts = materialize(_count_grams(texts, order))
-    grams = materialize(_all_orders(counts, order))
-    early, final = _estimate(grams, order, max_grams // max(len(sizes), 1))
-    release(counts, grams)
+    both = counts.selectExpr("lang", "gram", "stack(2, true, n_early, false, n) AS (early, n)").where("n > 0")
+    terms = estimate_terms(both, ["early", "lang"], order)
+    early, final = _split(terms, order, broadcast_terms)
+    release(counts, terms)
 
     tried = _try(texts.where("set_aside"), early)
     trials = top_per_group(tried, ["lang"], ["lot"], calibration_texts).toArrow()
@@ -107,31 +99,70 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
         The text is too surprising even for that language, as texts in languages that were not learned are.
 
     A text that is null or has no letter, and any text if no language was learned, is ``und`` and rejected, with
-    score 0 and no cross-entropy. Rows are handled one by one, even if repeated.
+    score 0 and no cross-entropy. Rows are handled one by one, even if repeated, and no rows give no rows.
+    """
+    measured, entropies, length = _measured(documents.withColumn("text", text_or_empty()), models)
+    least = F.array_min(entropies)
+    best = F.array_position(entropies, least).cast("int") - 1
+    odds = F.transform(entropies, lambda entropy: F.exp((least - entropy) * F.sqrt(length) / models.temperature))
+    prediction = {
+        "lang_pred": F.coalesce(F.get(_names(models.languages), best), F.lit(UNDETERMINED)),
+        "score": F.coalesce(1 / F.aggregate(odds, F.lit(0.0), lambda total, one: total + one), F.lit(0.0)),
+        "cross_entropy": least,
+        "rejected": F.coalesce(least > F.get(F.lit(models.limits), best), F.lit(True)),
+    }
+    kept = [f"`{name.replace('`', '``')}`" for name in documents.drop("text", *prediction).columns]
+    return measured.select(*kept, *[value.alias(name) for name, value in prediction.items()])
+
+
+def _measured(texts: DataFrame, models: LanguageModels) -> tuple[DataFrame, Column, Column]:
+    """The rows without ``text``, its bits per character by language, and its characters with their word ends.
+
+    The second is null if there is no letter or no language.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(models)
-    prediction = StructType.fromDDL(_PREDICTION)
-    texts = documents.drop(*prediction.names).withColumn("text", text_or_empty())
+    order, has_tail = models.order, models.tail is not None
+    shared = texts.sparkSession.sparkContext.broadcast((models.models, models.frequent_keys))
+    bits, length, rare_keys, row = (spare_name(texts, name) for name in ("bits", "length", "rare_keys", "row"))
 
-    def predict(chunk: pa.RecordBatch) -> Columns:
-        known = shared.value
-        entropies, lengths = known.cross_entropies(chunk["text"])
+    def measure(chunk: pa.RecordBatch) -> Columns:
+        (heads, frequent_keys), words = shared.value, folded_words(chunk["text"], _SEPARATOR)
+        grams, spellings = _spell(words, order)
+        keys, lengths = lookup_keys(grams), words.mapped(spellings.lengths).sums()
+        sums = np.zeros((len(chunk), len(heads))) + BLIND_BITS * lengths[:, None]
+        for column, model in zip(sums.T, heads):
+            column += words.mapped(spellings.holding(model.sums(keys)[spellings.values]).sums()).sums()
+        rare = pa.nulls(len(chunk))
+        if has_tail:
+            is_rare = ~is_among(keys, frequent_keys)
+            rare = words.codes.expand(spellings.expand(Ragged.of_lengths(keys[is_rare], is_rare.sum(1)))).to_lists()
         has_letter = pc.match_substring_regex(chunk["text"], r"\p{L}").to_numpy(zero_copy_only=False)
-        told = np.flatnonzero(has_letter & bool(known.languages))
-        best, score, least = np.full(len(chunk), -1), np.zeros(len(chunk)), np.full(len(chunk), np.inf)
-        if len(told):
-            best[told], least[told] = entropies[told].argmin(axis=1), entropies[told].min(axis=1)
-            score[told] = _beliefs(entropies[told], lengths[told], known.temperature).max(axis=1)
-        return [
-            *chunk.drop_columns(["text"]).columns,
-            np.array([*known.languages, UNDETERMINED], object)[best],
-            score,
-            pa.array(least, mask=best < 0),
-            least > np.append(known.limits, 0)[best],
-        ]
-
-    schema = StructType([*texts.drop("text").schema, *prediction])
-    return map_partitions(texts, lambda chunks: map(predict, chunks), schema)
+        by_language = Ragged.of_lengths(sums.ravel(), np.full(len(chunk), len(heads))).to_lists()
+        return [*chunk.drop_columns(["text"]).columns, by_language, lengths * has_letter, rare]
+
+    added = StructType.fromDDL(f"{bits} array<double>, {length} double, {rare_keys} array<long>")
+    schema = StructType([*texts.drop("text").schema, *added])
+    # Spark cannot hand a column with a dot in its name to Python.
+    numbered = texts.toDF(*[name if name == "text" else str(place) for place, name in enumerate(texts.columns)])
+    measured = map_partitions(numbered, lambda chunks: map(measure, chunks), schema)
+    if has_tail:
+        measured = materialize(measured.withColumn(row, F.monotonically_increasing_id()))
+        rest = _tail_sums(measured.select(row, F.explode(rare_keys)).toDF("row", "key"), models).toDF(row, rare_keys)
+        whole = F.coalesce(F.zip_with(bits, rare_keys, lambda head, tail: head + tail), bits)
+        measured = measured.drop(rare_keys).join(rest, row, "left").withColumn(bits, whole)
+    is_told = (F.col(length) > 0) & F.lit(bool(models.languages))
+    return measured, F.when(is_told, F.transform(bits, lambda total: total / F.col(length))), F.col(length)
+
+
+def _tail_sums(uses: DataFrame, models: LanguageModels) -> DataFrame:
+    """For each ``row``, what the terms of its rare keys add to each language. A key that no model has adds nothing."""
+    found = lookup(uses.groupBy("row", "key").count(), models.tail, ["key"]).selectExpr("row", "count", "inline(terms)")
+    sums = found.groupBy("row", "number").agg(F.expr("sum(count * bits) AS bits"))
+    by_row = sums.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("number", "bits"))).alias("sums"))
+    return by_row.selectExpr("row", f"transform(sequence(0, {len(models.languages) - 1}), n -> coalesce(sums[n], 0))")
+
+
+def _names(languages: tuple[str, ...]) -> Column:
+    return F.lit(list(languages)).cast("array<string>")
 
 
 def _spell(words: Words, order: int) -> tuple[np.ndarray, Ragged]:
@@ -168,59 +199,36 @@ def _count_grams(texts: DataFrame, order: int) -> DataFrame:
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("n_early").alias("n_early"))
 
 
-def _all_orders(counts: DataFrame, order: int) -> DataFrame:
-    """The count ``n`` of each n-gram of any ``width``, once for the ``early`` models and once for the final ones."""
-    longest = counts.selectExpr("lang", "gram", "stack(2, true, n_early, false, n) AS (early, n)").where("n > 0")
-    orders = [longest.withColumn("width", F.lit(order))]
-    for width in range(order - 1, 0, -1):
-        # A shorter n-gram counts the different characters, of four bytes each, that it follows.
-        endings = orders[-1].groupBy("early", "lang", F.expr("substring(gram, 5)").alias("gram"))
-        orders.append(endings.agg(F.count("*").alias("n")).withColumn("width", F.lit(width)))
-    return reduce(DataFrame.unionByName, orders)
-
-
-def _estimate(grams: DataFrame, order: int, limit: int) -> tuple[LanguageModels, LanguageModels]:
-    """The early and the final models, fitted to all ``grams`` and pruned to ``limit`` for each language and order."""
-    tallies = grams.groupBy(*_MODEL_ORDER).agg(F.expr("count_if(n = 1)"), F.expr("count_if(n = 2)")).collect()
-    rare = {(early, lang, width): (once, twice) for early, lang, width, once, twice in tallies}
-    languages = tuple(sorted({row.lang for row in tallies}))
-
-    context = F.expr("substring(gram, 1, length(gram) - 4)").alias("context")
-    totals = grams.groupBy(*_MODEL_ORDER, context).agg(F.sum("n").alias("total"))
-    frequent = top_per_group(grams, _MODEL_ORDER, [F.desc("n"), "gram"], limit).select(*grams.columns, context)
-    kept = materialize(lookup(frequent, totals, ["context", *_MODEL_ORDER]).drop("context"))
-
-    def counted(own: pa.Table, early: bool, language: str, width: int) -> OrderCounts:
-        rows = own.filter(pc.equal(own["width"], width))
-        points = np.frombuffer(b"".join(rows["gram"].to_numpy()), "<u4").reshape(-1, width)
-        once, twice = rare.get((early, language, width), (0, 0))
-        return OrderCounts(points, rows["n"].to_numpy(), rows["total"].to_numpy(), once, twice)
+def _split(terms: DataFrame, order: int, limit: int) -> tuple[LanguageModels, LanguageModels]:
+    """The early and the final models. A key is broadcast with its terms in all languages, or not at all."""
+    languages = tuple(sorted(row.lang for row in terms.select("lang").distinct().collect()))
+    number = (F.array_position(_names(languages), F.col("lang")).cast("int") - 1).alias("number")
+    band, listed = F.floor(4 * F.log2(F.sum("uses"))), F.collect_list(F.struct(number, "bits"))
+    by_key = materialize(terms.groupBy("early", "key").agg(band.alias("band"), listed.alias("terms")))
+    bands = sorted(by_key.groupBy("band", "early").agg(F.sum(F.size("terms")).alias("size")).collect(), reverse=True)
 
     def fitted(early: bool) -> LanguageModels:
-        table, models = kept.where(F.col("early") == early).drop("early").toArrow(), []
-        for language in languages:
-            own = table.filter(pc.equal(table["lang"], language))
-            orders = (counted(own, early, language, width) for width in range(1, order + 1))
-            models.append(KneserNeyModel.from_orders(orders))
-        return LanguageModels(order, languages, tuple(models), np.full(len(languages), np.inf))
+        own, own_bands = by_key.where(F.col("early") == early), [row for row in bands if row.early == early]
+        totals = np.cumsum([row.size for row in own_bands])
+        beyond = [row.band for row, total in zip(own_bands, totals) if total > limit]
+        is_rare = F.col("band") <= max(beyond, default=-1)
+        head = own.where(~is_rare).selectExpr("key", "inline(terms)").toArrow().sort_by("key")
+        keys, numbers, bits = (column.to_numpy() for column in head.columns)
+        models = tuple(KneserNeyModel(keys[numbers == n], bits[numbers == n]) for n in range(len(languages)))
+        tail = own.where(is_rare).select("key", "terms") if beyond else None
+        return LanguageModels(order, languages, models, np.unique(keys), tail, np.full(len(languages), np.inf))
 
-    both = fitted(early=True), fitted(early=False)
-    release(kept)
-    return both
+    return fitted(early=True), fitted(early=False)
 
 
 def _try(texts: DataFrame, models: LanguageModels) -> DataFrame:
     """For each distinct text, its ``own`` language's cross-entropy and the least of the others, its ``rival``."""
-    shared = texts.sparkSession.sparkContext.broadcast(models)
-
-    def measure(chunk: pa.RecordBatch) -> Columns:
-        entropies, lengths = shared.value.cross_entropies(chunk["text"])
-        is_own = chunk["lang"].to_numpy(zero_copy_only=False)[:, None] == np.array(shared.value.languages, object)
-        own, rival = (entropies.min(axis=1, where=side, initial=np.inf) for side in (is_own, ~is_own))
-        return [chunk["lang"], chunk["lot"], lengths, own, rival]
-
-    measured = map_chunks(texts, measure, "lang string, lot double, length double, own double, rival double")
-    return measured.where("length > 0").distinct()
+    measured, entropies, length = _measured(texts, models)
+    place = F.array_position(_names(models.languages), F.col("lang")).cast("int") - 1
+    rival = F.coalesce(F.array_min(F.filter(entropies, lambda _, at: at != place)), F.lit(math.inf))
+    figures = {"length": length, "own": F.get(entropies, place), "rival": rival}
+    by_text = measured.where(length > 0).withColumns(figures).groupBy("lang", "lot")
+    return by_text.agg(*[F.min(name).alias(name) for name in figures])
 
 
 def _calibrated(models: LanguageModels, trials: pa.Table, false_rejection_rate: float) -> LanguageModels:
@@ -236,7 +244,7 @@ def _calibrated(models: LanguageModels, trials: pa.Table, false_rejection_rate:
     def log_loss(temperature: float) -> float:
         return -np.log(_beliefs(np.column_stack([own, rival]), lengths, temperature)[:, 0] + 1e-9).sum()
 
-    return replace(models, limits=np.array(limits), temperature=min(_TEMPERATURES, key=log_loss))
+    return replace(models, limits=np.array(limits), temperature=float(min(_TEMPERATURES, key=log_loss)))
 
 
 def _beliefs(entropies: np.ndarray, lengths: np.ndarray, temperature: float) -> np.ndarray:

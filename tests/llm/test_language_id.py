@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from fleetlens.llm.kneser_ney import CODE_POINTS, KneserNeyModel, lookup_keys
+from fleetlens.llm.kneser_ney import BLIND_BITS, CODE_POINTS, lookup_keys
 from fleetlens.llm.language_id import fit_language_models, identify_languages
 
 SYLLABLES = {
@@ -36,39 +36,49 @@ def points(grams) -> np.ndarray:
     return np.array([list(map(ord, gram)) for gram in grams], np.uint32)
 
 
-def test_probabilities_follow_the_formula_and_add_up_to_one():
-    text = sentence(Random(1), SYLLABLES["bb"], 40)
-    counts = Counter(text[at : at + 3] for at in range(len(text) - 2))
-    model = KneserNeyModel.estimate(points(counts), np.array(list(counts.values())))
-    for context in ("ka", "ßk", "qa", "qq"):
-        grams = [context + char for char in [*set(text), "😀"]]
-        *seen, unseen = 2 ** -model.bits(lookup_keys(points(grams)))
-        assert [*seen, unseen] == pytest.approx([textbook_probability(counts, gram) for gram in grams], rel=1e-5)
-        assert sum(seen) + unseen * (CODE_POINTS - len(seen)) == pytest.approx(1)
-
-
-@pytest.mark.parametrize("max_grams", [20, 300, 1_000_000])
-def test_all_counts_shape_a_model_and_pruned_mass_backs_off(spark, max_grams):
-    texts = {lang: sentence(Random(3), SYLLABLES[lang], 200) for lang in ("bb", "cc")}
-    fitted = fit_language_models(spark.createDataFrame(texts.items(), "lang string, text string"), max_grams=max_grams)
-    assert fitted.languages == tuple(texts)
-    for text, model in zip(texts.values(), fitted.models, strict=True):
-        counts = Counter(f"   {word} "[at : at + 4] for word in text.split() for at in range(len(word) + 1))
-        whole = KneserNeyModel.estimate(points(counts), np.array(list(counts.values())))
-        for (shares, _), (all_shares, _) in zip(model.orders, whole.orders, strict=True):
-            assert shares.values == pytest.approx(all_shares.get(shares.keys, 0.0))
-            assert len(shares.keys) == min(len(all_shares.keys), max_grams // 2)
-        for context in {gram[:-1] for gram in counts}:
-            *seen, unseen = 2 ** -model.bits(lookup_keys(points(context + char for char in [*set(text), "😀"])))
+def grams_of(text: str) -> list[str]:
+    return [f"   {word} "[at : at + 4] for word in text.split() for at in range(len(word) + 1)]
+
+
+@pytest.fixture
+def two_languages(spark):
+    texts = {lang: sentence(Random(3), SYLLABLES[lang], 200) for lang in ("aa", "bb")}
+    counts = {lang: Counter(grams_of(text)) for lang, text in texts.items()}
+    return spark.createDataFrame(texts.items(), "lang string, text string"), counts
+
+
+def test_probabilities_follow_the_formula_and_add_up_to_one(two_languages):
+    labelled, counts = two_languages
+    fitted = fit_language_models(labelled)
+    assert fitted.languages == tuple(counts) and fitted.tail is None
+    for own, model in zip(counts.values(), fitted.models, strict=True):
+        for context in {gram[:-1] for gram in own} | {"ßka", "qka", "qqq"}:
+            grams = [context + char for char in [*set("".join(own)), "😀"]]
+            *seen, unseen = 2 ** -(BLIND_BITS + model.sums(lookup_keys(points(grams))))
+            assert [*seen, unseen] == pytest.approx([textbook_probability(own, gram) for gram in grams])
             assert sum(seen) + unseen * (CODE_POINTS - len(seen)) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("max_grams", [300, 1_000_000])
-def test_known_languages_are_told_apart_and_others_rejected(spark, documents, max_grams):
+@pytest.mark.parametrize("broadcast_terms", [0, 300, 1_000_000])
+def test_cross_entropies_use_every_gram_however_few_are_broadcast(two_languages, documents, broadcast_terms):
+    labelled, counts = two_languages
+    fitted = fit_language_models(labelled, broadcast_terms=broadcast_terms)
+    assert sum(len(model.keys) for model in fitted.models) <= broadcast_terms
+    texts = [sentence(Random(seed), syllables, 8) for seed in range(3) for syllables in SYLLABLES.values()]
+    clashing = documents([*texts, None]).selectExpr("*", "1 AS bits", "2 AS row", "3 AS `a.b`", "4 AS Score")
+    *predictions, empty = sorted(identify_languages(clashing, fitted).collect())
+    assert empty[1:] == (1, 2, 3, "und", 0.0, None, True)
+    for text, row in zip(texts, predictions, strict=True):
+        surprises = {lang: [textbook_probability(own, gram) for gram in grams_of(text)] for lang, own in counts.items()}
+        entropy, lang = min((-np.log2(chances).mean(), lang) for lang, chances in surprises.items())
+        assert (row.lang_pred, row.cross_entropy) == (lang, pytest.approx(entropy))
+
+
+def test_known_languages_are_told_apart_and_others_rejected(spark, documents):
     dice = Random(2)
     rows = [(sentence(dice, SYLLABLES[lang], 20), lang) for lang in list(SYLLABLES) * 400]
     rows += [(None, "aa"), ("123", "digits"), ("unlabelled", None)]
-    models = fit_language_models(spark.createDataFrame(rows, "text string, lang string"), max_grams=max_grams)
+    models = fit_language_models(spark.createDataFrame(rows, "text string, lang string"))
     assert models.languages == ("aa", "bb", "cc")
 
     truth = list(SYLLABLES) * 100
