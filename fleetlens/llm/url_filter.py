@@ -7,16 +7,18 @@ is not. Both spread in the same Spark joins over one row per pair of linked host
 
 import string
 from collections.abc import Sequence
-from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.actions import cached
 from fleetlens.llm.expressions import text_or_empty, with_column_once
 from fleetlens.primitives.joins import lookup
 from fleetlens.storage import materialize, release
 
+_SENDER = ["host", "trusting"]
+_LANE = [*_SENDER, "lane"]
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _UNSEEN = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z))"
 # The target of an anchor that names a host, from the two slashes on. Other anchors stay on their own host.
@@ -46,7 +48,8 @@ def filter_urls(
     its host's distrust exceeds both ``max_distrust`` and its trust.
 
     A null URL, or one without ``://``, has an empty host and path, takes no part in the graph and is allowed. A
-    null ``html`` has no links. Every row gets a result, even if repeated. Other columns are ignored.
+    null ``html`` has no links, and one of any length is read whole. Every row gets a result, even if repeated. Other
+    columns are ignored, and no rows give no rows.
     """
     located = _locate(pages.select("page_id", "url", "html"), rules)
     links = materialize(_outward_links(located, rules))
@@ -60,7 +63,9 @@ def filter_urls(
     return judged.select("page_id", "host", "path", "rule", verdict, "trust", "distrust")
 
 
-def rank_hosts(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+def rank_hosts(
+    edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tolerance: float = 0.001, lane_arcs: int = 100_000
+) -> DataFrame:
     """Spread ``seeds`` (``host``, ``trust``, ``distrust``) over distinct ``edges`` (``source``, ``target``).
 
     A host's score is its seed plus ``damping`` times what its neighbours pass on, each dividing its own score
@@ -71,26 +76,44 @@ def rank_hosts(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tol
     when all later ones together could not add more than ``tolerance`` of one seed, even if it all gathered on one
     host. So every score is within ``tolerance`` of the exact one, and the number of steps grows at most with the
     logarithm of the number of seeds. Hosts that nothing reaches have no row.
+
+    The arcs are partitioned once and stay in place, so a step shuffles only scores. Those of a hub are dealt to lanes
+    of about ``lane_arcs``, each of which gets a copy of its score.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError(f"Need 0 <= damping < 1 and tolerance > 0, got {damping} and {tolerance}")
     arcs = edges.selectExpr("stack(2, source, true, target, target, false, source) AS (host, trusting, receiver)")
-    shares = arcs.groupBy("host", "trusting").agg((damping / F.count("*")).alias("share"))
-    arcs = materialize(lookup(arcs, shares, ["host", "trusting"]))
+    degrees = arcs.groupBy(_SENDER).count().withColumn("lanes", F.expr(f"(count - 1) div {lane_arcs} + 1"))
+    hubs = materialize(degrees.where("lanes > 1").drop("count"))
+    dealt = {"share": damping / F.col("count"), "lane": F.expr("pmod(xxhash64(receiver), lanes)")}
+    arcs = materialize(lookup(arcs, degrees, _SENDER).withColumns(dealt).drop("count", "lanes"))
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     first = seeds.selectExpr("host", "stack(2, true, double(trust), false, double(distrust)) AS (trusting, gain)")
-    steps = [materialize(first.where("gain > 0"))]
-    totals = [F.expr("sum(IF(trusting, gain, 0)) AS trust"), F.expr("sum(IF(trusting, 0, gain)) AS distrust")]
-    while max(steps[-1].select(totals).fillna(0).first()) * damping / (1 - damping) > tolerance:
-        passed = lookup(arcs, steps[-1], ["host", "trusting"])
-        received = passed.groupBy(F.col("receiver").alias("host"), "trusting")
-        steps.append(materialize(received.agg(F.expr("sum(gain * share) AS gain"))))
-
-    standing = materialize(reduce(DataFrame.union, steps).groupBy("host").agg(*totals))
-    release(arcs, *steps)
+    scores = materialize(first.where("gain > 0").withColumn("total", F.col("gain")))
+    with cached(arcs.repartition(tasks, *_LANE).sortWithinPartitions(_LANE)) as placed:
+        while max(scores.select(_by_kind("gain")).fillna(0).first()) * damping / (1 - damping) > tolerance:
+            earlier, scores = scores, materialize(_spread(scores, placed, hubs))
+            release(earlier)
+
+    standing = materialize(scores.groupBy("host").agg(*_by_kind("total")))
+    release(arcs, hubs, scores)
     return standing
 
 
+def _spread(scores: DataFrame, arcs: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Pass each host's last ``gain`` along its arcs, and add what arrives to the ``total``."""
+    moving = lookup(scores.where("gain > 0"), hubs, _SENDER, "left")
+    by_lane = moving.withColumn("lane", F.expr("explode(sequence(0L, coalesce(lanes, 1) - 1))"))
+    passed = arcs.join(by_lane, _LANE).selectExpr("receiver", "trusting", "gain * share", "gain * share")
+    parts = scores.withColumn("gain", F.lit(0.0)).union(passed)
+    return parts.groupBy(_SENDER).agg(F.sum("gain").alias("gain"), F.sum("total").alias("total"))
+
+
+def _by_kind(amount: str) -> list[Column]:
+    return [F.expr(f"sum(IF(trusting, {amount}, 0)) AS trust"), F.expr(f"sum(IF(trusting, 0, {amount})) AS distrust")]
+
+
 def _locate(rows: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     """Replace ``url`` by its ``host`` and ``path``, and the ``rule`` that fits with its ``verdict``."""
     url, host, path = text_or_empty("url"), F.col("place.host"), F.col("place.path")

@@ -6,9 +6,12 @@ from random import Random
 import numpy as np
 import pytest
 
+from fleetlens.llm import url_filter
 from fleetlens.llm.queries import URL_RULES
 from fleetlens.llm.url_filter import UrlRule, filter_urls, rank_hosts
+from fleetlens.storage import exists
 from tests.compare import assert_same_rows
+from tests.plans import task_totals
 
 
 @pytest.fixture
@@ -73,6 +76,7 @@ def test_scores_solve_the_pagerank_equations_in_a_graph_with_cycles_and_a_hub(sp
         spark.createDataFrame(seeds, "host int, trust double, distrust double"),
         damping=damping,
         tolerance=1e-3,
+        lane_arcs=4,
     )
     scores, start = np.zeros((2, count, 2))
     for table, rows in ((scores, standing.collect()), (start, seeds)):
@@ -84,6 +88,23 @@ def test_scores_solve_the_pagerank_equations_in_a_graph_with_cycles_and_a_hub(sp
         assert scores[:, channel] == pytest.approx(exact, abs=1e-3)
 
 
+def test_a_step_shuffles_no_arcs_and_leaves_no_table_behind(spark, monkeypatch):
+    spread, steps = url_filter._spread, []
+
+    def watching(scores, arcs, hubs):
+        assert arcs.count() == 20_000 and not any(exists(spark, file) for file in steps)
+        with task_totals(spark) as totals:
+            spread(scores, arcs, hubs).collect()
+        assert totals["shuffled"] < 2000
+        steps.append(scores.inputFiles()[0])
+        return spread(scores, arcs, hubs)
+
+    monkeypatch.setattr(url_filter, "_spread", watching)
+    edges = spark.range(10_000).selectExpr("id % 100 AS source", "id div 100 AS target")
+    rank_hosts(edges, spark.range(1).selectExpr("id AS host", "1 AS trust", "0 AS distrust"), damping=0.1)
+    assert len(steps) == 3
+
+
 @pytest.mark.parametrize("unrelated", [0, 3000])
 def test_unrelated_seed_hosts_change_no_verdict(pages, unrelated):
     chain = ["spam.net", *(f"hop{hop}.test" for hop in range(1, 7))]
