@@ -15,6 +15,7 @@ from fleetlens.llm.expressions import WORD, array_sum, let, text_or_empty, with_
 _SYMBOL = r"[#*$%&|<>]"
 _NOISE = r"[#*$%&|<>^~]+|[!?]{2,}"
 _SENTENCE_END = r"""[.!?…؟।]["'”’»)\]]{0,3}(?:\s|$)|[。！？]|[:;]\s*$"""
+_OPEN_CLAUSE = r"(?:,|\b(?:a|and|at|by|de|der|die|for|from|in|of|the|to|with))\s*$"
 _MENU_SEPARATOR = r" [|»›·•>/] "
 _WINDOW_WORDS = 3
 
@@ -33,6 +34,8 @@ class QualityRules:
     notice_chars: int = 200
     # Shorter lines may repeat.
     min_repeated_line_chars: int = 20
+    # A line of such a length needs no sentence end if it runs on into the next.
+    wrapped_chars: tuple[int, int] = (40, 120)
     navigation_phrases: tuple[str, ...] = (
         "skip to (?:main )?content",
         "back to (?:the )?top",
@@ -77,7 +80,7 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules(), o
         The text passes the base test and lost no more than ``max_lost_share``.
 
     A null text is judged as an empty one, which has too few words. Rows are judged one by one, so repeated rows
-    get equal results. All columns stay as they are, except that one named ``output`` is replaced.
+    get equal results and no rows give no rows. All columns stay, except that one named ``output`` is replaced.
     """
 
     def assess(text: Column) -> Column:
@@ -105,12 +108,16 @@ def _verdict(words: Column, lines: Column, n_symbols: Column, rules: QualityRule
     )
 
 
-def _broken_rule(line: Column, repeated: Column, rules: QualityRules) -> Column:
+def _broken_rule(line: Column, following: Column, repeated: Column, rules: QualityRules) -> Column:
     """The name of the first rule that a line with a word breaks, or null."""
     length = F.length(line)
     entries = F.regexp_count(line, F.lit(_MENU_SEPARATOR)) + 1
     is_menu = entries >= F.greatest(F.lit(3), length / rules.menu_entry_chars)
     is_noisy = _matched_chars(line, _NOISE) > F.greatest(F.lit(2), length * rules.max_noise_share)
+    # A wrapped line ended because the next word would have made it longer than lines are.
+    next_word = F.length(F.substring_index(following, " ", 1))
+    is_wrapped = length.between(*rules.wrapped_chars) & (next_word > 0) & (length + next_word >= F.length(following))
+    runs_on = is_wrapped & (following.rlike(r"^\p{Ll}") | line.rlike(_OPEN_CLAUSE))
 
     def says(phrases: tuple[str, ...], frame: str) -> Column:
         pattern = frame.format("|".join(phrases) or "(?!)")
@@ -119,7 +126,7 @@ def _broken_rule(line: Column, repeated: Column, rules: QualityRules) -> Column:
     return (
         F.when(is_menu | says(rules.navigation_phrases, r"^\W*(?:{})\W*$"), "navigation")
         .when(says(rules.boilerplate_phrases, r"(?<!\w)(?:{})"), "boilerplate")
-        .when(is_noisy | ~line.rlike(_SENTENCE_END), "punctuation")
+        .when(is_noisy | ~(line.rlike(_SENTENCE_END) | runs_on.eqNullSafe(True)), "punctuation")
         .when(repeated & (length >= rules.min_repeated_line_chars), "repetition")
     )
 
@@ -135,12 +142,17 @@ def _judged_lines(text: Column, rules: QualityRules) -> Column:
             line.alias("line"),
             worded.alias("worded"),
             repeated.alias("repeated"),
-            F.when(worded, _broken_rule(line, repeated, rules)).alias("broken"),
+            F.when(worded, _broken_rule(line, entry["following"], repeated, rules)).alias("broken"),
         )
 
-    lines = F.transform(F.split(text, "\n"), lambda line, place: F.struct(line.alias("line"), place.alias("place")))
+    def entries(lines: Column) -> Column:
+        def entry(line: Column, place: Column) -> Column:
+            return F.struct(line.alias("line"), place.alias("place"), F.get(lines, place + 1).alias("following"))
+
+        return F.transform(lines, entry)
+
     return let(
-        F.sort_array(lines),
+        F.sort_array(let(F.split(text, "\n"), entries)),
         lambda by_line: F.sort_array(F.transform(by_line, lambda entry, at: judge(entry, F.get(by_line, at - 1)))),
     )
 

@@ -1,9 +1,11 @@
 """The figures against brute force, and the line rules by hand. The junk is made up for the tests."""
 
+import re
+import textwrap
 from collections import Counter
 from random import Random
 
-from fleetlens.llm.quality import assess_quality
+from fleetlens.llm.quality import QualityRules, assess_quality
 from tests.llm.texts import ODD_TEXTS, invented_words, prose, words_of
 from tests.plans import plan_of
 
@@ -59,6 +61,39 @@ def test_each_rule_removes_its_lines_and_leaves_prose(documents):
         assert quality.clean_text == (body if rule else f"{body}\n{line}")
 
 
+def test_prose_stays_when_it_is_wrapped(documents):
+    sentences = [" ".join(invented_words(seed, 30)).capitalize() + "." for seed in range(5)]
+    texts = [textwrap.fill(" ".join(sentences), width) for width in (50, 72, 100)]
+    assert [(quality.kept, quality.clean_text) for quality in assessed(documents(texts))] == [(True, t) for t in texts]
+
+
+def plain_cleaning(text: str) -> tuple:
+    rules, lines, broken = QualityRules(), text.split("\n"), []
+    for place, (line, following) in enumerate(zip(lines, [*lines[1:], ""])):
+        small, word = line.lower() * (len(line) <= 200), following.split(" ")[0]
+        is_menu = len(re.split(" [|»›·•>/] ", line)) >= max(3, len(line) / 30)
+        noise = len("".join(re.findall("[#*$%&|<>^~]+|[!?]{2,}", line)))
+        is_wrapped = 40 <= len(line) <= 120 and word and len(line + word) >= len(following)
+        runs_on = is_wrapped and (word[0].islower() or line.endswith(" in"))
+        faults = {
+            "navigation": is_menu or re.fullmatch(rf"\W*({'|'.join(rules.navigation_phrases)})\W*", small),
+            "boilerplate": re.search(rf"\b({'|'.join(rules.boilerplate_phrases)})", small),
+            "punctuation": noise > max(2, len(line) / 10) or not (re.search(r"[.!?](\s|$)|:$", line) or runs_on),
+            "repetition": line in lines[:place] and len(line) >= 20,
+        }
+        broken.append(next((name for name, applies in faults.items() if applies and line), None))
+    removed = [line for line, rule in zip(lines, broken) if rule]
+    clean = "\n".join(line for line, rule in zip(lines, broken) if not rule)
+    return len(removed), sorted({*broken} - {None}), len("".join(removed)) / max(len("".join(lines)), 1), clean
+
+
+def test_the_line_rules_equal_brute_force(documents):
+    dice, pieces = Random(2), [*invented_words(3, 12), "End.", "so:", "|", "|", "###", "Sign in", "privacy policy"]
+    lines = [" ".join(dice.choices(pieces, k=dice.choice([0, 1, 3, 8, 8, 40]))) for _ in range(60)]
+    texts = ["\n".join(dice.choices(lines, k=12)) for _ in range(100)]
+    assert [quality[7:] for quality in assessed(documents(texts))] == [plain_cleaning(text) for text in texts]
+
+
 def test_a_document_that_loses_too_much_is_rejected(documents):
     body = "".join(prose(1, 60).split("\n"))[:479] + "."
     at_the_limit, beyond = assessed(documents(f"{body}\n{'x' * length}" for length in (320, 321)))
