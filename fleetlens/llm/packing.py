@@ -1,8 +1,11 @@
 """Packs documents into training sequences of a fixed length by bounded-space online best fit.
 
 Documents are cut only where they exceed a sequence. The pieces are dealt to shards by a hash, and each shard's
-pieces stream, longest first, through a packer that keeps a fixed number of sequences open. A piece goes to the
-open sequence that it leaves fullest. If none has room and no more may be open, the fullest is closed.
+pieces stream, in the order of their ids, through a packer that keeps a fixed number of sequences open. A piece goes
+to the open sequence that it leaves fullest. If none has room and no more may be open, the fullest is closed.
+
+The stream arrives in small batches, and the longest pieces of a batch are placed first. The packer still holds no more
+than one batch and its open sequences, and wastes far less space than it would piece by piece.
 """
 
 from collections.abc import Iterator
@@ -46,7 +49,9 @@ def shards_for(documents: DataFrame, documents_per_shard: int = 16384) -> int:
     return documents.count() // documents_per_shard + 1
 
 
-def pack_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_LENGTH, open_bins: int = 8192) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, shards: int, capacity: int = SEQUENCE_LENGTH, open_bins: int = 128, batch_pieces: int = 512
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (gapless from 0) to pieces with ``doc_id``, ``piece`` and ``length``.
 
     Other columns travel along, so drop ``ids`` first if only the plan is wanted; columns named like the two
@@ -58,19 +63,19 @@ def pack_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_LENGTH,
         pieces.drop("sequence_id", "offset")
         .withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)) * _IDS_PER_SHARD)
         .repartitionById(shards, F.expr(f"int(sequence_id div {_IDS_PER_SHARD})"))
-        .sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
+        .sortWithinPartitions("sequence_id", "doc_id", "piece", "length")
     )
 
     def pack(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         release_encoder()
         shard = packer = None
-        for chunk in chunks:
-            places = []
-            for first_id, length in zip(chunk["sequence_id"].to_numpy().tolist(), chunk["length"].to_numpy().tolist()):
+        for arrivals in _in_batches(chunks, batch_pieces):
+            batch, places = arrivals.sort_by([("sequence_id", "ascending"), ("length", "descending")]), []
+            for first_id, length in zip(batch["sequence_id"].to_numpy().tolist(), batch["length"].to_numpy().tolist()):
                 if first_id != shard:
                     shard, packer = first_id, BestFit(capacity, open_bins, first_id)
                 places.append(packer.place(length))
-            yield [*chunk.columns[:-1], *np.array(places).T]
+            yield [*batch.columns[:-1], *np.array(places).T]
 
     return map_partitions(ordered, pack, StructType([*ordered.schema]).add("offset", "long"))
 
@@ -139,5 +144,16 @@ class BestFit:
         return bins.pop()
 
 
+def _in_batches(chunks: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of exactly ``size``, but for the last, however Spark has cut them."""
+    waiting: list[pa.RecordBatch] = []
+    for chunk in chunks:
+        rows = pa.concat_batches([*waiting, chunk])
+        *full, last = (rows.slice(start, size) for start in range(0, len(rows), size))
+        yield from full
+        waiting = [last]
+    yield from waiting
+
+
 def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1

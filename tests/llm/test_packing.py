@@ -1,6 +1,6 @@
 """The packer against a plain list of bins, and documents through packing and back."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
@@ -55,6 +55,13 @@ def test_the_sample_corpus_needs_hardly_more_sequences_than_its_tokens_fill(spar
     assert sequences <= 1.005 * tokens / 2048
 
 
+def test_with_the_usual_settings_sequences_are_closed_although_later_pieces_would_fit(spark):
+    pieces = spark.range(1024).selectExpr("id AS doc_id", "0 AS piece", "IF(id < 512, 1500, 500) AS length")
+    sizes = pack_pieces(pieces, 1).groupBy("sequence_id").count().select("count").collect()
+    # Only the 128 sequences that are still open take a short piece. The other short ones go four to a sequence.
+    assert Counter(size for (size,) in sizes) == {1: 512 - 128, 2: 128, 4: (512 - 128) // 4}
+
+
 def test_ties_are_packed_alike_in_any_input_order(spark):
     pieces = spark.range(500).selectExpr("id AS doc_id", "0 AS piece", "1 + id % 3 AS length", "'old' AS offset")
     first, second = (pack_pieces(rows, 5, capacity=8, open_bins=3) for rows in (pieces, pieces.repartition(3)))
