@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, with the operators of ``fleetlens.llm``.
 
 Each stage takes the session, the documents that the stage before kept, and the data folder. All but the last
-return the columns that they were given, with ``n_chars`` following any change of ``text``. No documents give no
-rows; the operators' docstrings say how they treat null, empty and repeated rows.
+return the columns that they were given, with ``n_chars`` following any change of ``text``. Further columns may
+have any names, and nulls in them are passed on. No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,30 +19,47 @@ from fleetlens.storage import materialize, release
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, and the failing lines of the others."""
+    """Drop the documents that the quality rules reject, and the failing lines of the others.
+
+    Null and empty texts are too short and go. Long texts are judged whole, and repeated rows each on their own.
+    """
     quality = spare_name(docs, "quality")
     kept = assess_quality(docs, output=quality).where(F.col(quality)["kept"])
     return _recounted(kept.withColumn("text", F.col(quality)["clean_text"]).drop(quality))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies, comparing whole texts.
+
+    Null and empty texts are one group. Rows without an id go. Of rows with one id, even with different texts, only one
+    can stay: that whose text has the least digest.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold at least half of an item of the folder's benchmark."""
+    """Drop the documents that hold at least half of an item of the folder's benchmark, anywhere in their text.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by surrogates. No document goes."""
+    """Replace the personal data of each whole text by surrogates.
+
+    No row goes, be it repeated or without an id, and null and empty texts stay as they are.
+    """
     spans = spare_name(docs, "entities")
     return _recounted(replace_personal_data(docs, surrogate_key(spark), output=spans).drop(spans))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place each piece of each document, with its ``ids`` and their checksum, in a sequence of 2048 tokens."""
+    """Place each piece of each document, with its ``ids`` and their checksum, in a sequence of 2048 tokens.
+
+    A null or empty text is its end id alone, and a long one is cut into pieces. Every row is packed, be it repeated or
+    without an id, and pieces of equal length go by id. Other columns are left behind.
+    """
     return pack_pieces(with_checksum(cut_pieces(docs, standard_encoding(PACKING_END_ID))), shards_for(docs))
 
 

@@ -43,8 +43,9 @@ def find_contamination(
     and for the most covered item, ties to the least id: ``item_id``, ``coverage`` and ``tiles``, which are null
     for a clean document.
 
-    Null, empty and too short texts match nothing, on either side. Items with equal tokens count as one, under
-    their least id. Every document row gets a result, even if repeated. Other columns are ignored.
+    Null, empty and too short texts match nothing, on either side, and long ones are searched whole. Items with equal
+    tokens count as one, under their least id. Every document row gets a result, even if repeated, so no documents give
+    no rows, and without items all are clean. Other columns are ignored.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError(f"Need min_match >= 1 and 0 < min_coverage <= 1, got {min_match} and {min_coverage}")

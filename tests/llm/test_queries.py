@@ -112,6 +112,12 @@ def test_each_stage_takes_odd_rows_and_keeps_their_columns(spark, odd_dir):
     assert counts == {"quality_rules": 6, "near_duplicates": 9, "decontamination": 13, "personal_data": 15}
 
 
+def test_packing_and_the_whole_pipeline_take_odd_rows(spark, odd_dir):
+    given = queries.read_table(spark, odd_dir, "documents")
+    assert corpus_pipeline.pack(spark, given, odd_dir).where("piece = 0").count() == given.count()
+    assert sorted(corpus_pipeline.run(spark, odd_dir).where("piece = 0").select("doc_id").collect()) == [(5,), (6,)]
+
+
 def test_the_decisions_of_every_stage_take_effect(spark, tmp_path, plain_ids):
     texts = {
         1: prose(1, 3000),
