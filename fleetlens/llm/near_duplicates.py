@@ -9,13 +9,16 @@ Exact copies become one text at once. Texts that share a sketch key form a bucke
 
 1. Each member is aligned with the bucket's most central member. That settles a group of near copies of any size
    with about one alignment per text.
-2. In crowded buckets, a member that the crowd's common shingles do not cover well enough can only be similar to a
-   text with which it shares a rare one. It leaves the crowd for the small buckets of those shingles. That settles a
-   template or passage which a great many different texts share, even if each of them has near copies of its own.
-3. The members that are still apart from the bucket's main group meet all its members, in blocks of bounded size,
-   as parity bitmaps. Only the few pairs that the bitmaps cannot rule out are emitted and aligned.
+2. The crowded buckets that remain around one group become one crowd. Members that share a rare shingle meet in the
+   small bucket of that shingle. All others can only match in the words that the crowd's common shingles cover, so just
+   those words are compared, and a member with too few of them leaves the crowd. That settles a template or passage
+   which a great many different texts share, even if each of them has near copies of its own.
+3. The members that are still apart from the main group of their bucket or crowd meet all its members as parity
+   bitmaps. A small bucket emits the few pairs that these cannot rule out, to be aligned. A crowd emits no pairs: its
+   blocks, of bounded size, align on the spot and give just the links that join something new.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,10 +27,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.actions import run_together
 from fleetlens.llm import order_minhash
 from fleetlens.llm.arrays import Ragged, is_among, places_in_queue, scramble, window_hashes
 from fleetlens.llm.chunks import Columns, map_chunks
-from fleetlens.llm.expressions import let, spare_name, text_or_empty
+from fleetlens.llm.expressions import spare_name, text_or_empty
 from fleetlens.llm.words import Words, split_words
 from fleetlens.primitives.components import connected_components
 from fleetlens.primitives.joins import lookup
@@ -35,6 +39,8 @@ from fleetlens.primitives.ranking import top_per_group
 from fleetlens.storage import materialize, release
 
 _WORD_HASH = "<u4"
+# In a block, a text counts once for every so many words.
+_WORDS_PER_MEMBER = 512
 
 
 @dataclass(frozen=True)
@@ -50,10 +56,10 @@ class Similarity:
     shingle_words: int = 5
     bands: int = 32
     minima: int = 3
-    # A bucket of more members is crowded, and is compared in blocks of about this size.
-    block_size: int = 1024
-    # A shingle that occurs more often among the members of crowded buckets is common.
+    # A bucket of more members is crowded, and a shingle that occurs more often in the crowds is common.
     rare_count: int = 32
+    # A crowd is compared in blocks of about this size.
+    block_size: int = 1024
 
     def shingles(self, words: Ragged) -> Ragged:
         return window_hashes(words, self.shingle_words)
@@ -61,6 +67,19 @@ class Similarity:
     def covered(self, is_marked: np.ndarray) -> np.ndarray:
         return order_minhash.covered_words(is_marked, self.shingle_words)
 
+    def within(self, texts: Ragged, is_marked: np.ndarray) -> Ragged:
+        """The words of some texts that lie in a marked shingle. The marks follow the shingles of all texts."""
+        begins = np.zeros(len(texts.values), bool)
+        begins[texts.window_starts(self.shingle_words).values] = is_marked
+        return texts.where(self.covered(begins)[: len(begins)])
+
+    def holds(self, left: np.ndarray, right: np.ndarray, left_shingles: np.ndarray, right_shingles: np.ndarray) -> bool:
+        """Whether two texts are similar."""
+        total = len(left) + len(right)
+        left = left[self.covered(is_among(left_shingles, np.sort(right_shingles)))]
+        right = right[self.covered(is_among(right_shingles, np.sort(left_shingles)))]
+        return order_minhash.align_within(left, right, self.budget(total) - (total - len(left) - len(right)))
+
     def budget(self, total_words: Column | np.ndarray | int) -> Column | np.ndarray | float:
         """The most words that two similar texts, of this many together, leave unmatched."""
         return total_words * ((1 - self.threshold) / (1 + self.threshold)) + 1e-9
@@ -79,10 +98,10 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     profiles = materialize(_profiles(texts, _bucket_mates(originals, similarity), similarity))
 
     central_links = materialize(_aligned(_pairs_with_centres(profiles, similarity), profiles, similarity))
-    members = _unsettled_members(profiles, central_links, similarity)
-    other_links = _aligned(_plausible_pairs(members, similarity), profiles, similarity)
-    roots = connected_components(central_links.union(other_links).select("node", "partner"))
-    release(profiles, central_links, members)
+    in_buckets, in_crowds = _unsettled_members(profiles, central_links, similarity)
+    links = central_links.union(_aligned(_plausible_pairs(in_buckets, similarity), profiles, similarity))
+    roots = connected_components(links.select("node", "partner").union(_links_in_crowds(in_crowds, similarity)))
+    release(profiles, central_links, in_buckets, in_crowds)
 
     classes = originals.join(roots, "node", "left").selectExpr("digest", "coalesce(root, node) AS class_id")
     classified = lookup(sketches.select("doc_id", "digest"), classes, ["digest"])
@@ -109,6 +128,11 @@ def _word_hashes(chunk: pa.RecordBatch, similarity: Similarity) -> Ragged:
     return order_minhash.padded(hashes.holding(hashes.values.astype(_WORD_HASH)), similarity.shingle_words)
 
 
+def _parity(words: Ragged) -> pa.Array:
+    labelled = order_minhash.with_occurrence_labels(words.holding(scramble(words.values.astype(np.uint64))))
+    return order_minhash.parity_bitmaps(labelled).to_binary()
+
+
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(chunk: pa.RecordBatch) -> Columns:
         labelled = order_minhash.with_occurrence_labels(similarity.shingles(_word_hashes(chunk, similarity)))
@@ -124,7 +148,7 @@ def _bucket_mates(originals: DataFrame, similarity: Similarity) -> DataFrame:
     """The texts that share a bucket, with those buckets. The fuller they are, the more central is the text."""
     entries = originals.select("node", F.explode("keys").alias("bucket"))
     shared = lookup(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"])
-    crowded = F.col("count") > similarity.block_size
+    crowded = F.col("count") > similarity.rare_count
     mates = shared.groupBy("node").agg(
         F.sum("count").alias("centrality"),
         F.collect_list(F.when(~crowded, F.col("bucket"))).alias("small_buckets"),
@@ -139,9 +163,7 @@ def _profiles(texts: DataFrame, mates: DataFrame, similarity: Similarity) -> Dat
 
     def profile(chunk: pa.RecordBatch) -> Columns:
         words = _word_hashes(chunk, similarity)
-        labelled = order_minhash.with_occurrence_labels(words.holding(scramble(words.values.astype(np.uint64))))
-        parity = order_minhash.parity_bitmaps(labelled)
-        return [*chunk.columns[:-1], labelled.lengths, parity.to_binary(), words.to_binary()]
+        return [*chunk.columns[:-1], words.lengths, _parity(words), words.to_binary()]
 
     fetched = mates.join(texts.withColumnRenamed("doc_id", "node"), ["node", "digest"])
     schema = f"{known.schema.toNullable().toDDL()}, size long, parity binary, words binary"
@@ -149,9 +171,12 @@ def _profiles(texts: DataFrame, mates: DataFrame, similarity: Similarity) -> Dat
 
 
 def _pairs_with_centres(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text with the most central member of each of its buckets, unless their sizes alone are too different."""
+    """Each text with the most central member of each of its buckets, unless their sizes alone are too different.
+
+    Of equally central members, the shortest has the least that the others lack.
+    """
     members = profiles.withColumn("bucket", F.explode(F.concat("small_buckets", "crowded_buckets")))
-    centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node", "size")).alias("centre"))
+    centres = members.groupBy("bucket").agg(F.expr("max(struct(centrality, -size, node, size)) AS centre"))
     is_near = F.expr("abs(size - centre.size)") <= similarity.budget(F.expr("size + centre.size"))
     paired = lookup(members.select("bucket", "node", "size"), centres, ["bucket"]).where(is_near)
     return paired.selectExpr("node", "centre.node AS partner").where("node != partner").distinct()
@@ -163,20 +188,15 @@ def _aligned(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> D
     both = lookup(lookup(pairs, partners, ["partner"]), profiles.select("node", "words"), ["node"])
 
     def align(chunk: pa.RecordBatch) -> Columns:
-        texts, similar = [Ragged.of_binary(chunk[name], _WORD_HASH) for name in ("words", "partner_words")], []
-        for left, right, left_shingles, right_shingles in zip(*texts, *map(similarity.shingles, texts)):
-            total = len(left) + len(right)
-            left = left[similarity.covered(is_among(left_shingles, np.sort(right_shingles)))]
-            right = right[similarity.covered(is_among(right_shingles, np.sort(left_shingles)))]
-            budget = similarity.budget(total) - (total - len(left) - len(right))
-            similar.append(order_minhash.align_within(left, right, budget))
+        texts = [Ragged.of_binary(chunk[name], _WORD_HASH) for name in ("words", "partner_words")]
+        similar = list(map(similarity.holds, *texts, *map(similarity.shingles, texts)))
         return chunk.select(["node", "partner", "centrality"]).filter(similar).columns
 
     return map_chunks(both, align, "node long, partner long, centrality long")
 
 
-def _rare_shingles(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each shingle that is rare among the members of crowded buckets, its ``uses``: a ``node`` and a ``place``."""
+def _rare_shingles(crowded: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each shingle that is rare among the ``crowded`` texts, its ``uses``: a ``node`` and a ``place``."""
 
     def list_uses(chunk: pa.RecordBatch) -> Columns:
         shingles = similarity.shingles(Ragged.of_binary(chunk["words"], _WORD_HASH))
@@ -185,86 +205,156 @@ def _rare_shingles(profiles: DataFrame, similarity: Similarity) -> DataFrame:
         nodes = chunk["node"].take(shingles.owners[listed])
         return [shingles.values[listed].view(np.int64), nodes, shingles.places[listed]]
 
-    crowd = profiles.where("size(crowded_buckets) > 0").select("node", "words")
-    uses = map_chunks(crowd, list_uses, "shingle long, node long, place int")
+    uses = map_chunks(crowded.select("node", "words"), list_uses, "shingle long, node long, place int")
     enough = top_per_group(uses, ["shingle"], ["node", "place"], similarity.rare_count + 1)
     by_shingle = enough.groupBy("shingle").agg(F.collect_list(F.struct("node", "place")).alias("uses"))
     return by_shingle.where(F.size("uses") <= similarity.rare_count).select("uses")
 
 
-def _rare_facts(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per member of a crowded bucket, the ``places`` of its rare shingles and the ``rare_buckets`` that these make.
+def _rare_facts(crowded: DataFrame, similarity: Similarity) -> DataFrame:
+    """For the ``crowded`` texts, the ``places`` of their rare shingles and the ``rare_buckets`` that these make.
 
     Shingles that the same texts share make the same bucket.
     """
     holders = "sort_array(array_distinct(uses.node))"
     bucket = f"IF(array_min(uses.node) < array_max(uses.node), xxhash64({holders}), NULL) AS bucket"
-    uses = _rare_shingles(profiles, similarity).selectExpr(bucket, "uses").selectExpr("bucket", "inline(uses)")
-    places = F.sort_array(F.collect_list("place")).alias("places")
-    return uses.groupBy("node").agg(places, F.collect_set("bucket").alias("rare_buckets"))
+    uses = _rare_shingles(crowded, similarity).selectExpr(bucket, "uses").selectExpr("bucket", "inline(uses)")
+    return uses.groupBy("node").agg(
+        F.collect_list("place").alias("places"), F.collect_set("bucket").alias("rare_buckets")
+    )
 
 
-def _words_beyond_the_crowd(width: int) -> Column:
-    """How many words of a text lie only in rare shingles: each ends a run of ``width`` places that are not common."""
-    outside = f"slice(sequence(0, {width}), 2, {width - 1})"
-    before, after = (f"transform({outside}, step -> {start} - {width} + step)" for start in ("0", "int(size)"))
-    uncommon = F.expr(f"concat({before}, coalesce(places, array()), {after})")
-    return let(uncommon, lambda run: F.size(F.filter(run, lambda start, i: F.get(run, i + width - 1) - start < width)))
+def _with_common_parts(crowded: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace ``words`` by ``rare_buckets``, the ``common_parity`` of the common ones and the number ``beyond``.
+
+    A text keeps its ``crowds`` only if its common words would do for the best possible partner.
+    """
+    known = crowded.join(_rare_facts(crowded, similarity), "node", "left")
+    kept = known.drop("words", "places")
+
+    def describe(chunk: pa.RecordBatch) -> Columns:
+        words, places = Ragged.of_binary(chunk["words"], _WORD_HASH), chunk["places"]
+        rare = Ragged.of_lengths(places.flatten().to_numpy(), places.value_lengths().fill_null(0).to_numpy())
+        starts = words.window_starts(similarity.shingle_words)
+        is_common = np.ones(len(starts.values), bool)
+        is_common[starts.offsets[rare.owners] + rare.values] = False
+        common = similarity.within(words, is_common)
+        return [*chunk.columns[:-2], words.lengths - common.lengths, _parity(common)]
+
+    schema = f"{kept.schema.toNullable().toDDL()}, beyond long, common_parity binary"
+    described = map_chunks(known.select(*kept.columns, "words", "places"), describe, schema)
+    common = F.expr("size - beyond")
+    total = F.col("size") + F.greatest(common, "smallest")
+    has_enough = total - 2 * common <= similarity.budget(total)
+    return described.withColumn("crowds", F.when(has_enough, F.col("crowds")))
+
+
+def _unsettled_members(profiles: DataFrame, links: DataFrame, similarity: Similarity) -> list[DataFrame]:
+    """The members of the small buckets, and those of the crowds, in which not all are known to be connected.
+
+    Texts with the same ``anchor``, the most central text that they are linked to, are connected.
+    """
+    anchors = links.groupBy("node").agg(F.expr("max(struct(centrality, partner)).partner AS partner"))
+    anchored = profiles.drop("words").join(anchors, "node", "left")
+    texts = materialize(anchored.withColumn("anchor", F.coalesce("partner", "node")))
+    crowds = _in_unsettled(texts, "crowded_buckets").groupBy("node", "anchor").agg(
+        F.collect_set("main").alias("crowds"), F.min("smallest").alias("smallest")
+    )
+    crowded = materialize(profiles.select("node", "size", "parity", "words").join(crowds, "node"))
+    described = materialize(_with_common_parts(crowded, similarity))
+
+    own, whole = ["node", "anchor", "size"], ["0L AS beyond", "parity"]
+    apart = texts.selectExpr(*own, *whole, "small_buckets").union(described.selectExpr(*own, *whole, "rare_buckets"))
+    together = described.selectExpr(*own, "beyond", "common_parity AS parity", "crowds")
+    members = run_together(
+        profiles.sparkSession,
+        lambda: materialize(_in_unsettled(apart, "small_buckets")),
+        lambda: materialize(_in_unsettled(together, "crowds").join(crowded.select("node", "words"), "node")),
+    )
+    release(texts, crowded, described)
+    return members
 
 
-def _unsettled_members(profiles: DataFrame, links: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of the buckets in which not all are known to be connected.
+def _in_unsettled(texts: DataFrame, buckets: str) -> DataFrame:
+    """A row for each text and each of its ``buckets`` that has several anchors, with the figures of that bucket.
 
-    Texts with the same ``anchor``, the most central text that they are linked to, are connected. A member is
-    ``loose`` unless it has its bucket's most common anchor.
+    A member is *loose* unless it has the ``main`` anchor, the bucket's most common one.
     """
-    anchors = links.groupBy("node").agg(F.expr("max(struct(centrality, partner)).partner AS partner"))
-    beyond = _words_beyond_the_crowd(similarity.shingle_words)
-    in_crowd = F.when(beyond <= F.col("size") * (1 - similarity.threshold) + 1e-9, F.col("crowded_buckets"))
-    buckets = F.flatten(F.array_compact(F.array("small_buckets", "rare_buckets", in_crowd))).alias("buckets")
-    known = profiles.join(anchors, "node", "left").join(_rare_facts(profiles, similarity), "node", "left")
-    texts = materialize(known.select(buckets, "node", F.coalesce("partner", "node").alias("anchor"), "size", "parity"))
-    members = texts.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    groups = members.groupBy("bucket", "anchor").count().groupBy("bucket")
-    sizes = groups.agg(F.expr("sum(count) AS n_members"), F.expr("max(struct(count, anchor)) AS main"))
-    unsettled = sizes.selectExpr("bucket", "n_members", "n_members - main.count AS n_loose", "main.anchor AS main")
-    placed = lookup(members, unsettled.where("n_loose > 0"), ["bucket"])
-    placed = materialize(placed.withColumn("loose", F.expr("anchor != main")).drop("main"))
-    release(texts)
-    return placed
+    members = texts.withColumn("bucket", F.explode(buckets)).drop(buckets)
+    count = F.expr(f"sum((size - 1) div {_WORDS_PER_MEMBER} + 1) AS count")
+    groups = members.groupBy("bucket", "anchor").agg(count, F.min("size").alias("size"))
+    figures = [
+        "sum(count) AS n_members",
+        "sum(count) - max(count) AS n_loose",
+        "max(struct(count, anchor)).anchor AS main",
+        "min(size) AS smallest",
+    ]
+    return lookup(members, groups.groupBy("bucket").agg(*map(F.expr, figures)).where("n_loose > 0"), ["bucket"])
 
 
 def _plausible_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Meet each block of a bucket's loose members with each block of all its members."""
+    """The pairs within small buckets that are not connected yet and may be similar."""
+
+    def compare(chunk: pa.RecordBatch) -> Columns:
+        node, pairs = chunk["cell"].flatten().field("node").to_numpy(), [np.empty((0, 2), np.int64)]
+        for asker, close in _close_entries(chunk["cell"], similarity):
+            pairs.append(np.column_stack([np.maximum(node[close], node[asker]), np.minimum(node[close], node[asker])]))
+        return np.concatenate(pairs).T
+
+    return map_chunks(_cells(members, similarity), compare, "node long, partner long").distinct()
+
+
+def _links_in_crowds(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough of the similar pairs within crowds to connect whatever all of them would."""
+
+    def link(chunk: pa.RecordBatch) -> Columns:
+        entries, links = chunk["cell"].flatten(), []
+        node, group = (np.array(entries.field(name)) for name in ("node", "anchor"))
+        words = Ragged.of_binary(entries.field("words"), _WORD_HASH)
+        for asker, close in _close_entries(chunk["cell"], similarity):
+            close, own = close[group[close] != group[asker]], words.take(np.array([asker]))
+            others, own_shingles = words.take(close), similarity.shingles(own).values
+            shingles, totals = similarity.shingles(others), others.lengths + len(own.values)
+            matchable = similarity.within(others, is_among(shingles.values, np.sort(own_shingles))).lengths
+            slack = similarity.budget(totals) - (totals - 2 * matchable)
+            for at in np.argsort(-slack, kind="stable")[: (slack >= 0).sum()]:
+                other = close[at]
+                if group[other] != group[asker] and similarity.holds(own[0], others[at], own_shingles, shingles[at]):
+                    group[group == group[asker]] = group[other]
+                    links.append((node[asker], node[other]))
+        return np.array(links, np.int64).reshape(-1, 2).T
+
+    return map_chunks(_cells(members, similarity, "words"), link, "node long, partner long")
+
+
+def _cells(members: DataFrame, similarity: Similarity, *more: str) -> DataFrame:
+    """A ``cell`` of entries for each block of a bucket's loose members, who ask, and each block of all its members."""
+    fields = ", ".join(["node", "anchor", "size", "beyond", "parity", "anchor != main AS loose", *more])
 
     def blocks(count: str) -> str:
         return f"(({count} - 1) div {similarity.block_size} + 1)"
 
     def dealt(some: DataFrame, row: str, column: str, asks: bool) -> DataFrame:
-        entry = f"struct(node, anchor, size, parity, loose, {asks} AS asks) AS entry"
+        entry = f"struct({fields}, {asks} AS asks) AS entry"
         return some.selectExpr("bucket", f"{row} AS block_row", f"{column} AS block_column", entry)
 
     own = {count: f"pmod(xxhash64(node), {blocks(count)})" for count in ("n_loose", "n_members")}
     every = {count: f"explode(sequence(0, {blocks(count)} - 1))" for count in ("n_loose", "n_members")}
-    asking = dealt(members.where("loose"), own["n_loose"], every["n_members"], asks=True)
+    asking = dealt(members.where("anchor != main"), own["n_loose"], every["n_members"], asks=True)
     asked = dealt(members, every["n_loose"], own["n_members"], asks=False)
     by_cell = asking.union(asked).groupBy("bucket", "block_row", "block_column")
-    cells = by_cell.agg(F.collect_list("entry").alias("cell"))
-
-    def compare(chunk: pa.RecordBatch) -> Columns:
-        return _compare_cells(chunk["cell"], similarity).T
-
-    return map_chunks(cells.select("cell"), compare, "node long, partner long").distinct()
+    return by_cell.agg(F.collect_list("entry").alias("cell")).select("cell")
 
 
-def _compare_cells(cells: pa.ListArray, similarity: Similarity) -> np.ndarray:
-    """The pairs of an asking and an asked entry of a cell that are not connected yet and may be similar."""
+def _close_entries(cells: pa.ListArray, similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
+    """Yield asking entries, each with asked ones of its cell that have another anchor and may be similar to it."""
     entries = cells.flatten()
-    node, anchor, size, loose, asks = (
-        entries.field(name).to_numpy(zero_copy_only=False) for name in ("node", "anchor", "size", "loose", "asks")
+    node, anchor, size, beyond, loose, asks = (
+        entries.field(name).to_numpy(zero_copy_only=False)
+        for name in ("node", "anchor", "size", "beyond", "loose", "asks")
     )
     parity = Ragged.of_binary(entries.field("parity"), "<u8")
-    widths, pairs = parity.lengths, [np.empty((0, 2), np.int64)]
+    widths = parity.lengths
     for cell in Ragged.of_lengths(np.arange(len(entries)), cells.value_lengths().to_numpy()):
         # A pair is compared at the narrower of its two widths.
         for width in set(widths[cell].tolist()):
@@ -274,8 +364,6 @@ def _compare_cells(cells: pa.ListArray, similarity: Similarity) -> np.ndarray:
             for asker, bitmap in zip(wide[asks[wide]], folded[asks[wide]]):
                 due = (anchor[asked] != anchor[asker]) & (np.minimum(widths[asked], widths[asker]) == width)
                 due &= ~loose[asked] | (node[asked] < node[asker])
-                unshared = np.bitwise_count(bitmaps[due] ^ bitmap).sum(axis=1)
-                close = node[asked[due]][unshared <= similarity.budget(size[asked[due]] + size[asker])]
-                if len(close):
-                    pairs.append(np.column_stack([np.maximum(close, node[asker]), np.minimum(close, node[asker])]))
-    return np.concatenate(pairs)
+                unshared = np.bitwise_count(bitmaps[due] ^ bitmap).sum(axis=1) + beyond[asked[due]] + beyond[asker]
+                if len(close := asked[due][unshared <= similarity.budget(size[asked[due]] + size[asker])]):
+                    yield asker, close

@@ -80,8 +80,8 @@ def test_sketches_feel_order_and_repeats_which_sets_do_not():
     assert (keys[1:] == keys[0]).mean(axis=1) == pytest.approx([1, 0.8**4, 0, 2 * 0.5**4, 1 / 3**4], abs=0.05)
 
 
-@pytest.mark.parametrize("block_size", [4, 1024])
-def test_classes_equal_brute_force(documents, block_size):
+@pytest.mark.parametrize("similarity", [Similarity(rare_count=4, block_size=4), Similarity()], ids=["crowded", "usual"])
+def test_classes_equal_brute_force(documents, similarity):
     dice, base, quoted = Random(1), invented_words(1, 120), invented_words(2, 100)
     texts = [edited(dice, base, dice.randrange(9)) for _ in range(60)]
     texts += [quoted + invented_words(10 + number, dice.randrange(5, 60)) for number in range(30)]
@@ -90,11 +90,13 @@ def test_classes_equal_brute_force(documents, block_size):
     texts += [base[60:] + base[:60], base[:10] * 12, edited(dice, base[:10] * 12, 1), base[:3], base[:4]]
     texts = [" ".join(map(str, words)) for words in texts] + ODD_TEXTS + ["\n".join(base).upper()] * 40
     dice.shuffle(texts)
-    found = sorted(find_near_duplicates(documents(texts), Similarity(block_size=block_size)).collect())
+    found = sorted(find_near_duplicates(documents(texts), similarity).collect())
     assert found == [(doc_id, own, own != doc_id) for doc_id, own in enumerate(plain_classes(texts))]
 
 
-def test_large_groups_take_a_few_alignments_per_text(documents, monkeypatch):
+@pytest.fixture
+def alignments(monkeypatch) -> list[int]:
+    """How many pairs each step aligns."""
     aligned, counts = near_duplicates._aligned, []
 
     def counting(pairs, *arguments):
@@ -102,12 +104,37 @@ def test_large_groups_take_a_few_alignments_per_text(documents, monkeypatch):
         return aligned(pairs, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_aligned", counting)
+    return counts
+
+
+def test_large_groups_take_a_few_alignments_per_text(documents, alignments):
     base, quoted = invented_words(1, 150), invented_words(2, 70)
     copies = [[*base[: number % 150], f"edit{number}", *base[number % 150 :]] for number in range(1500)]
     quoting = [quoted + invented_words(10 + number, 30) for number in range(1500)]
     found = find_near_duplicates(documents(map(" ".join, copies + quoting)), Similarity(block_size=100)).collect()
     assert {row.class_id for row in found} == {0, *range(1500, 3000)}
-    assert sum(counts) < 6 * len(found)
+    assert sum(alignments) < 6 * len(found)
+
+
+def test_crowds_with_members_on_both_sides_of_the_threshold_give_a_link_per_text_at_most(documents, monkeypatch):
+    links_in_crowds, counts = near_duplicates._links_in_crowds, []
+
+    def counting(*arguments):
+        links = links_in_crowds(*arguments)
+        counts.append(links.count())
+        return links
+
+    monkeypatch.setattr(near_duplicates, "_links_in_crowds", counting)
+    dice, vocabulary = Random(3), invented_words(0, 300)
+    base, quoted = invented_words(1, 150), invented_words(2, 200)
+    copies = [edited(dice, base, dice.randrange(30)) for _ in range(700)]
+    own_sizes = [4 + number % 90 for number in range(700)]
+    quoting = [[*dice.choices(vocabulary, k=size - 1), at, *quoted] for at, size in enumerate(own_sizes)]
+    texts = [" ".join(map(str, words)) for words in quoting + copies]
+    classes = [row.class_id for row in sorted(find_near_duplicates(documents(texts)).collect())]
+    # The 200 quoted words make up for 50 others, of which the shortest text has four.
+    assert classes[:700] == [0 if size <= 46 else at for at, size in enumerate(own_sizes)]
+    assert 0 < counts[0] < len(texts)
 
 
 def test_a_copy_with_a_twentieth_of_its_words_replaced_is_found(documents):
@@ -119,19 +146,19 @@ def test_a_copy_with_a_twentieth_of_its_words_replaced_is_found(documents):
 
 
 def test_pages_of_one_template_that_each_have_a_twin_are_not_compared_with_each_other(documents, monkeypatch):
-    plausible_pairs, meetings = near_duplicates._plausible_pairs, []
+    cells, meetings = near_duplicates._cells, []
 
     def counting(members, *arguments):
         meetings.append(members.selectExpr("coalesce(sum(n_loose), 0)").first()[0])
-        return plausible_pairs(members, *arguments)
+        return cells(members, *arguments)
 
-    monkeypatch.setattr(near_duplicates, "_plausible_pairs", counting)
+    monkeypatch.setattr(near_duplicates, "_cells", counting)
     # Each page also shares half of its own words with the next, which is not enough to link them.
     pages = [invented_words(0, 70) + invented_words(at, 15) + invented_words(at + 1, 15) for at in range(1, 1001)]
     twins = [[*page[:50], "today", *page[50:]] for page in pages]
     found = find_near_duplicates(documents(map(" ".join, pages + twins)), Similarity(block_size=50)).collect()
     assert all(row.class_id == row.doc_id % 1000 for row in found)
-    assert meetings[0] < 50 * len(found)
+    assert sum(meetings) < 50 * len(found)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
