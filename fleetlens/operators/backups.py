@@ -13,7 +13,7 @@ from fleetlens.functions.columns import any_of
 from fleetlens.functions.numbers import GIB, round_ratio
 from fleetlens.functions.text import file_name
 from fleetlens.functions.times import DAY, HOUR, at, micros_between, micros_in, truncate_time
-from fleetlens.primitives.joins import lookup
+from fleetlens.primitives.joins import lookup, salted_lookup
 from fleetlens.primitives.ranking import top_per_group
 from fleetlens.primitives.series import with_previous
 
@@ -125,7 +125,7 @@ def overdue_pieces(backup_files: DataFrame, catalog: DataFrame, as_of: datetime,
     overdue = pieces.where("is_overdue").select(
         "record_id", "dbid", file_name("piece_path").alias("piece_name"), "completion_time"
     )
-    return lookup(overdue, databases, ["dbid"])
+    return salted_lookup(overdue, databases, ["dbid"], by="record_id")
 
 
 def policy_checks(catalog: DataFrame, grace_days: int, archive_limit_pct: int) -> DataFrame:
@@ -240,7 +240,7 @@ def _pieces_before(backup_files: DataFrame, anchors: DataFrame, as_of: datetime)
     """The pieces completed before their database's ``anchor_time``, unless they are still to be kept."""
     releasable = pieces_of(backup_files).where(F.isnull("keep_until") | (F.col("keep_until") <= at(as_of)))
     pieces = releasable.select("record_id", "dbid", "piece_path", "completion_time").distinct()
-    return lookup(pieces, anchors, ["dbid"], condition="completion_time < anchor_time")
+    return salted_lookup(pieces, anchors, ["dbid"], by="record_id", condition="completion_time < anchor_time")
 
 
 def _server_pieces(backup_files: DataFrame, catalog: DataFrame, as_of: datetime, grace_days: int) -> DataFrame:
@@ -249,7 +249,7 @@ def _server_pieces(backup_files: DataFrame, catalog: DataFrame, as_of: datetime,
     pieces = pieces.select("record_id", "dbid", "piece_path", "completion_time").distinct()
     targets = catalog.select("dbid", _target_days(grace_days).alias("target_days"))
     is_overdue = _age("completion_time", as_of) > _days("target_days")
-    return lookup(pieces, targets, ["dbid"]).withColumn("is_overdue", is_overdue)
+    return salted_lookup(pieces, targets, ["dbid"], by="record_id").withColumn("is_overdue", is_overdue)
 
 
 def _target_days(grace_days: int) -> Column:

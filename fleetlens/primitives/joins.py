@@ -1,4 +1,4 @@
-"""An equi-join whose hot keys Spark can always split."""
+"""Equi-joins whose hot keys are split over many tasks."""
 
 import zlib
 from collections.abc import Sequence
@@ -36,3 +36,15 @@ def lookup(
     if condition:
         terms.append(f"({condition})")
     return rows.join(other.withColumnsRenamed(renamed), F.expr(" AND ".join(terms)), how).drop(*renamed.values())
+
+
+def salted_lookup(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], *, by: str, condition: str | None = None, salts: int = 32
+) -> DataFrame:
+    """An inner :func:`lookup` that spreads each key's rows by another column, without waiting for Spark to see a skew.
+
+    ``other`` is repeated for every salt, so it should be small beside ``rows``, like one row per database.
+    """
+    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({by}), {salts})"))
+    repeated = other.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+    return lookup(salted, repeated, [*keys, "_salt"], condition=condition).drop("_salt")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetlens.primitives import series
 from fleetlens.primitives.components import connected_components
 from fleetlens.primitives.intervals import elementary_segments, flatten_intervals
-from fleetlens.primitives.joins import lookup
+from fleetlens.primitives.joins import lookup, salted_lookup
 from fleetlens.primitives.ranking import number_rows, number_rows_by_group, top_per_group
 from tests.compare import assert_same_rows
 from tests.plans import plan_of
@@ -138,6 +138,16 @@ def test_lookups_let_spark_split_a_hot_key_among_other_steps_on_that_key(spark,
     assert plan_of(below_peak).count("skew=true") == 2
 
 
+def test_a_salted_lookup_spreads_a_hot_key_of_any_size(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(3000).selectExpr("IF(id < 2900, 0, id) AS key", "id")
+    means = rows.groupBy("key").agg(F.avg("id").alias("mean"))
+    joined = salted_lookup(rows, means, ["key"], by="id", condition="id > mean")
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in found) == [(0, number, 1449.5) for number in range(1450, 2900)]
+    assert len({row.task for row in found}) > 4
+
+
 def test_lookup_matches_keys_of_different_widths_and_nulls_only_on_request(spark):
     rows = spark.createDataFrame([(1,), (None,)], "key int")
     other = spark.createDataFrame([(1, "one"), (2**40, "wide"), (None, "none")], "key bigint, name string")
