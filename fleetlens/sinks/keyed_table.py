@@ -62,12 +62,13 @@ class KeyedTable:
         if changes := [layer for stack in stacks for layer in stack[1:]]:
             bases = [stack[0] for stack in stacks if len(stack) > 1]
             older, newer = rows(bases), rows(changes)
+            # While the changes are small, Spark broadcasts their keys, and the bulk of the table is not shuffled.
+            untouched = lookup(older, newer, self.key, "left_anti", nulls_match=True)
             if self._precedence:
-                current = current.union(self._winners(older.union(newer)))
-            else:
-                # While the changes are small, Spark broadcasts their keys, and the bulk of the table is not shuffled.
-                untouched = lookup(older, newer, self.key, "left_anti", nulls_match=True)
-                current = current.union(untouched).union(self._winners(newer) if len(changes) > len(bases) else newer)
+                newer = self._winners(newer.union(lookup(older, newer, self.key, "left_semi", nulls_match=True)))
+            elif len(changes) > len(bases):
+                newer = self._winners(newer)
+            current = current.union(untouched).union(newer)
         return current.where("NOT _deleted").select(self.columns)
 
     def upsert(self, rows: DataFrame, *, delete_when: Column | None = None) -> None:

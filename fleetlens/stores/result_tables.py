@@ -19,12 +19,12 @@ from fleetlens.operators.cpu import CPU_STATISTICS, DB_TIME, HEADROOM
 from fleetlens.operators.snapshots import healthy, id_spans, with_length, with_names, within_spans
 from fleetlens.primitives.joins import lookup
 from fleetlens.sinks.append_tables import AppendTable
-from fleetlens.sinks.buckets import DatabaseBuckets
+from fleetlens.sinks.buckets import DatabaseBuckets, Reach
 from fleetlens.sinks.keyed_table import KeyedTable
 from fleetlens.sources.pieces import explode_lines
 from fleetlens.sources.records import RecordFormat
 from fleetlens.sources.schemas import INSTANCE_KEY, RUN_KEY, SCHEMAS, SNAPSHOT_KEY
-from fleetlens.storage import materialize, release
+from fleetlens.storage import exists, materialize, release
 
 _NAME_LENGTHS = {"host_name": 25, "instance_name": 25}
 
@@ -91,46 +91,47 @@ class VcpuTable:
 
     def apply(self, samples: DataFrame, instances: DataFrame) -> None:
         """Take in a batch of prepared samples and of runs. What is stored already costs no recomputation."""
-        arrived = samples.select(self._samples.schema.names)
-        stored = self._samples.read(self._buckets.reach(arrived, snapshots_around=0))
-        new_samples, new_runs = run_together(
-            self._spark,
-            lambda: materialize(lookup(arrived, stored, arrived.columns, "left_anti", nulls_match=True)),
-            lambda: materialize(lookup(instances.distinct(), self._runs.read(), RUN_KEY, "left_anti")),
+        arrived, known_runs = samples.select(self._samples.schema.names), self._runs.read()
+        new_runs = lookup(instances.distinct(), known_runs, RUN_KEY, "left_anti")
+        new_samples, newly_named = run_together(
+            self._spark, lambda: materialize(self._unknown(arrived)), lambda: self._stored_of(new_runs)
         )
-        pairs = materialize(check_texts(self._pairs(self._affected(new_samples, new_runs)), _NAME_LENGTHS))
-        self._publish(check_unique(pairs, self.KEY))
+        news, runs = new_samples.union(newly_named), known_runs.unionByName(new_runs)
+        stored, reach = self._stored_around(news, runs)
+        pairs = materialize(check_texts(self._pairs(_affected(news, stored, runs)), _NAME_LENGTHS))
+        self._publish(check_unique(pairs, self.KEY), reach)
         # The news is stored last, so that a batch which stopped earlier is news again when it is repeated.
         run_together(self._spark, lambda: self._samples.append(new_samples), lambda: self._runs.append(new_runs))
-        release(new_samples, new_runs, pairs)
-
-    def _affected(self, new_samples: DataFrame, new_runs: DataFrame) -> DataFrame:
-        """The named samples that are next to some news, or have the name and snapshot id of one that is."""
-        runs = self._runs.read().unionByName(new_runs)
-        newly_named = lookup(self._samples.read(self._buckets.reach(new_runs)), new_runs, RUN_KEY, "left_semi")
-        news = new_samples.union(newly_named)
-        stored = self._stored_around(news, runs)
-        parts = stored.withColumn("is_new", F.lit(False)).union(news.withColumn("is_new", F.lit(True)))
-        named = with_names(with_length(_combined(parts)).where("startup_time IS NOT NULL"), runs, "left")
-        around = "explode(sequence(snap_id - 1, snap_id + 1)) AS snap_id"
-        neighbours = named.where("is_new").selectExpr(around, *_NAME_LENGTHS).distinct()
-        return lookup(named, neighbours, neighbours.columns, "left_semi", nulls_match=True)
-
-    def _stored_around(self, news: DataFrame, runs: DataFrame) -> DataFrame:
+        release(new_samples, pairs)
+
+    def _unknown(self, arrived: DataFrame) -> DataFrame:
+        """Those of some samples that are not stored yet."""
+        stored = self._samples.read(self._reach(arrived, snapshots_around=0))
+        return lookup(arrived, stored, arrived.columns, "left_anti", nulls_match=True)
+
+    def _stored_of(self, runs: DataFrame) -> DataFrame:
+        return lookup(self._samples.read(self._reach(runs)), runs, RUN_KEY, "left_semi")
+
+    def _stored_around(self, news: DataFrame, runs: DataFrame) -> tuple[DataFrame, Reach | None]:
         """The stored samples within the span of ids that the news of their instance, or of its namesakes, has."""
         names, span = list(_NAME_LENGTHS), [F.min("low").alias("low"), F.max("high").alias("high")]
         own = id_spans(news)
         by_name = lookup(runs, own, INSTANCE_KEY).groupBy(names).agg(*span)
         spans = own.union(lookup(runs, by_name, names).select(own.columns)).groupBy(*INSTANCE_KEY).agg(*span)
-        reach = self._buckets.reach(spans.selectExpr("dbid", "explode(array(low, high)) AS snap_id"), 0)
-        return within_spans(self._samples.read(reach), spans)
+        reach = self._reach(spans.selectExpr("dbid", "explode(array(low, high)) AS snap_id"), snapshots_around=0)
+        return within_spans(self._samples.read(reach), spans), reach
 
-    def _publish(self, checked: DataFrame) -> None:
+    def _reach(self, rows: DataFrame, snapshots_around: int | None = None) -> Reach | None:
+        """Until there are stored samples, there is nothing to skip."""
+        return self._buckets.reach(rows, snapshots_around) if exists(self._spark, self._samples.path) else None
+
+    def _publish(self, checked: DataFrame, reach: Reach | None) -> None:
         is_rejected = F.isnotnull("reject_reason")
         accepted, rejected = checked.where(~is_rejected), checked.where(is_rejected)
         withdrawn = rejected.select(*self.KEY, "reject_reason").distinct()
         changes = accepted.unionByName(withdrawn, allowMissingColumns=True)
-        cleared = lookup(accepted, self.rejected.read().select(self.rejected.key), self.rejected.key, "left_semi")
+        rejected_before = self.rejected.read(reach=reach and reach._replace(bounds="true"))
+        cleared = lookup(accepted, rejected_before.select(self.rejected.key), self.rejected.key, "left_semi")
         run_together(
             self._spark,
             lambda: self.rejected.upsert(rejected.union(cleared), delete_when=~is_rejected),
@@ -201,6 +202,15 @@ class RedoTable:
         return self.table.read().select(*self.KEY, *self._VALUES)
 
 
+def _affected(news: DataFrame, stored: DataFrame, runs: DataFrame) -> DataFrame:
+    """The named samples that are next to some news, or have the name and snapshot id of one that is."""
+    parts = stored.withColumn("is_new", F.lit(False)).union(news.withColumn("is_new", F.lit(True)))
+    named = with_names(with_length(_combined(parts)).where("startup_time IS NOT NULL"), runs, "left")
+    around = "explode(sequence(snap_id - 1, snap_id + 1)) AS snap_id"
+    neighbours = named.where("is_new").selectExpr(around, *_NAME_LENGTHS).distinct()
+    return lookup(named, neighbours, neighbours.columns, "left_semi", nulls_match=True)
+
+
 def _combined(parts: DataFrame) -> DataFrame:
     """Put together what several rows say about each snapshot."""
     merged = [F.max(name).alias(name) for name in parts.columns if name not in SNAPSHOT_KEY]

@@ -12,7 +12,7 @@ from fleetlens.sinks.keyed_table import KeyedTable, _layers_to_keep
 from fleetlens.sinks.layers import Layer, LayeredFolder
 from fleetlens.storage import OwnPath, move
 from tests.compare import assert_same_rows
-from tests.plans import plan_of
+from tests.plans import plan_of, task_totals
 
 SCHEMA = "key string, value int"
 
@@ -82,6 +82,16 @@ def test_precedence_outlasts_a_compaction(spark, pairs, out):
     assert table.read().collect() == [("a", 9)]
 
 
+def test_precedence_is_settled_among_the_changed_keys_alone(spark, pairs, by_initial, out):
+    table = KeyedTable(spark, out, SCHEMA, ["key"], precedence=["value"], parts=by_initial)
+    stored = {f"a{number}": 5 for number in range(1000)}
+    table.upsert(pairs(*stored.items()))
+    table.upsert(pairs(("a1", 9), ("a2", 1), ("another", 1)))
+    with task_totals(spark) as totals:
+        assert sorted(table.read().collect()) == sorted((stored | {"a1": 9, "another": 1}).items())
+    assert totals["shuffled"] < 10
+
+
 def test_a_write_that_stops_before_its_manifest_changes_nothing(spark, pairs, by_initial, monkeypatch, out):
     def reopened() -> KeyedTable:
         return KeyedTable(spark, out, SCHEMA, ["key"], parts=by_initial)
