@@ -3,13 +3,17 @@
 Spark's file sources leave out empty files and names that start with ``_`` or ``.``. Retention has to see those too.
 """
 
+import logging
 import os
+import re
 import stat
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType, SubTreeFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,8 @@ from fleetlens.shipping import ship_package
 from fleetlens.sources.files import as_text, host_below
 from fleetlens.storage import exists, files_below, materialize, qualified, release
 
+logger = logging.getLogger(__name__)
+
 _MOUNTED = "file:"
 _ENTRY = "path binary, is_folder boolean, modified long, size_bytes long"
 _ENTRIES_PER_BATCH = 10_000
@@ -26,16 +32,20 @@ _ENTRIES_PER_BATCH = 10_000
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``host_files`` columns but ``file_text`` for each regular file below a folder.
 
-    The executors walk a mounted folder, one level of subfolders at a time. They neither list nor follow symbolic
-    links, and leave out what vanishes meanwhile. Other storage, such as HDFS or an object store, is out of their
-    Python's reach, so the driver asks it for its entries and passes them on in bounded batches.
+    The executors walk the folder, one level of subfolders at a time, and leave out what vanishes meanwhile. In a
+    mounted folder they neither list nor follow symbolic links. They reach HDFS and object stores through Arrow. Only
+    if that cannot open the folder does the driver ask Hadoop for its entries, and pass them on in bounded batches.
     """
     root = qualified(spark, folder)
     if not exists(spark, root):
         raise FileNotFoundError(f"There is no folder {folder}.")
-    walk, prefix = (_walk_mounted, _MOUNTED) if root.startswith(_MOUNTED) else (_walk_store, "")
-    scratch = walk(spark, root)
-    path = F.concat(F.lit(prefix), as_text("path"))
+    if root.startswith(_MOUNTED):
+        scratch = _walk(spark, partial(_in_mounted, root.removeprefix(_MOUNTED).encode()))
+    elif store := _open_store(root):
+        scratch = _walk(spark, partial(_in_store, store))
+    else:
+        scratch = [_list_through_hadoop(spark, root)]
+    path = F.concat(F.lit(root), as_text("path"))
     files = reduce(DataFrame.union, scratch).where("NOT is_folder")
     listing = materialize(
         files.select(
@@ -49,48 +59,66 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return listing
 
 
-def _walk_mounted(spark: SparkSession, root: str) -> list[DataFrame]:
-    levels, folders = [], spark.range(1).select(F.lit(root.removeprefix(_MOUNTED).encode()).alias("path"))
+def _walk(spark: SparkSession, inside: Callable[[bytes], Iterator[dict]]) -> list[DataFrame]:
+    """The entries of each level. ``inside`` gives those directly in one folder, all by their paths below the root."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        return _in_batches(entry for path in paths for entry in inside(path))
+
+    ship_package(spark)
+    levels, folders = [], spark.range(1).select(F.lit(b"").alias("path"))
     while not folders.isEmpty():
-        levels.append(materialize(_entries(folders)))
+        levels.append(materialize(folders.mapInArrow(scan, _ENTRY)))
         folders = levels[-1].where("is_folder").select("path").repartition(spark.sparkContext.defaultParallelism)
     return levels
 
 
-def _walk_store(spark: SparkSession, root: str) -> list[DataFrame]:
+def _in_mounted(root: bytes, folder: bytes) -> Iterator[dict]:
+    try:
+        entries = os.scandir(root + folder)
+    except FileNotFoundError:
+        return
+    for entry in entries:
+        try:
+            status = entry.stat(follow_symlinks=False)
+        except FileNotFoundError:
+            continue
+        if (is_folder := stat.S_ISDIR(status.st_mode)) or stat.S_ISREG(status.st_mode):
+            yield _entry(entry.path.removeprefix(root), is_folder, status.st_mtime_ns, status.st_size)
+
+
+def _open_store(root: str) -> FileSystem | None:
+    """A folder as a file system of its own, which can be sent to the executors, if Arrow can reach it."""
+    try:
+        store, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(root.rstrip("/"), safe=":/@")))
+        if store.get_file_info(path).type != FileType.Directory:
+            raise NotADirectoryError(path)
+    except (OSError, pa.ArrowException) as reason:
+        logger.warning("The driver lists %s, since Arrow cannot open it: %s", root, reason)
+        return None
+    return SubTreeFileSystem(path, store)
+
+
+def _in_store(store: FileSystem, folder: bytes) -> Iterator[dict]:
+    for info in store.get_file_info(FileSelector(folder.decode(), allow_not_found=True)):
+        if info.type in (FileType.File, FileType.Directory):
+            yield _entry(info.path.encode(), not info.is_file, info.mtime_ns or 0, info.size or 0)
+
+
+def _list_through_hadoop(spark: SparkSession, root: str) -> DataFrame:
     found = (
-        {"path": path.encode(), "is_folder": False, "modified": 1000 * millis, "size_bytes": size}
+        _entry(path.removeprefix(root).encode(), False, millis * 10**6, size)
         for path, size, millis in files_below(spark, root)
     )
     batches = (spark.createDataFrame(pa.table(batch), _ENTRY) for batch in _in_batches(found))
-    return [materialize(spark.createDataFrame([], _ENTRY), batches)]
+    return materialize(spark.createDataFrame([], _ENTRY), batches)
+
+
+def _entry(path: bytes, is_folder: bool, nanos: int, size: int) -> dict:
+    return {"path": path, "is_folder": is_folder, "modified": nanos // 1000, "size_bytes": size}
 
 
 def _in_batches(entries: Iterator[dict]) -> Iterator[pa.RecordBatch]:
     while some := list(islice(entries, _ENTRIES_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(some)
-
-
-def _entries(folders: DataFrame) -> DataFrame:
-    """The files and folders directly inside each folder. A folder of any size is read in bounded batches."""
-
-    def inside(folder: bytes) -> Iterator[dict]:
-        try:
-            entries = os.scandir(folder)
-        except FileNotFoundError:
-            return
-        for entry in entries:
-            try:
-                status = entry.stat(follow_symlinks=False)
-            except FileNotFoundError:
-                continue
-            if (is_folder := stat.S_ISDIR(status.st_mode)) or stat.S_ISREG(status.st_mode):
-                modified = status.st_mtime_ns // 1000
-                yield {"path": entry.path, "is_folder": is_folder, "modified": modified, "size_bytes": status.st_size}
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paths = (path for batch in batches for path in batch["path"].to_pylist())
-        return _in_batches(entry for path in paths for entry in inside(path))
-
-    ship_package(folders.sparkSession)
-    return folders.mapInArrow(scan, _ENTRY)

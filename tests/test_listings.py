@@ -3,8 +3,10 @@
 import os
 from datetime import UTC, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from fleetlens.operators.retention import FileRule
 from fleetlens.plans.retention import file_retention_plan
@@ -55,3 +57,11 @@ def test_retention_covers_empty_and_hidden_files_on_any_storage(spark, hosts, in
 def test_a_store_is_listed_like_a_mounted_folder(spark, hosts, in_a_store):
     mounted, stored = (sorted(list_folder(spark, folder).collect()) for folder in (str(hosts), in_a_store(hosts)))
     assert [row[1:] for row in stored] == [row[1:] for row in mounted]
+
+
+def test_the_executors_list_a_store_that_arrow_can_open_as_hadoop_would(spark, hosts, in_a_store, monkeypatch):
+    through_hadoop = sorted(list_folder(spark, in_a_store(hosts)).collect())
+    arrow = SimpleNamespace(from_uri={in_a_store(hosts): (LocalFileSystem(), str(hosts))}.get)
+    monkeypatch.setattr("fleetlens.sources.listings.FileSystem", arrow)
+    monkeypatch.delattr("fleetlens.sources.listings.files_below")
+    assert sorted(list_folder(spark, in_a_store(hosts)).collect()) == through_hadoop
