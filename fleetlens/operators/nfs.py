@@ -1,18 +1,22 @@
 """NFS recordings: alternating read and write samples whose line order is their only clock.
 
-A recording is one input row, so pairing by position and exact quartiles need no shuffle, and their
-memory is bounded by the size of that row. For recordings of any size, ``sample_summaries`` takes a row per sample.
+A recording that comes as one piece is paired and summarised within its row, with no shuffle. The samples of a larger
+one are numbered by a prefix sum over its pieces, so that many tasks can pair and sort them.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import quantile_of_ranked, quantile_of_sorted
 from fleetlens.functions.text import lines_of
+from fleetlens.primitives.joins import lookup
 from fleetlens.primitives.ranking import number_rows_by_group
 from fleetlens.sources.files import named
-from fleetlens.sources.pieces import explode_lines
+from fleetlens.sources.pieces import as_pieces, explode_lines
 from fleetlens.sources.records import RecordFormat
+from fleetlens.storage import materialize
 
 RECORDINGS = "nfsiostats_*.csv"
 # The header names of the columns that a summary needs.
@@ -27,21 +31,77 @@ _PAIRS = """transform(slice(reads, 1, size(writes)), (read, n) -> struct(
 
 
 def paired_throughput(files: DataFrame) -> DataFrame:
-    """The read, write and total kB/s of each recording's n-th pair of samples."""
-    pairs = _recordings(files).selectExpr("file_path", f"inline({_PAIRS})")
+    """The read, write and total kB/s of the n-th pair of samples of each recording, whole or in pieces."""
+    pairs = _at_any_size(files, _pairs_in_rows, _pairs_of_samples)
     return pairs.withColumn("total_kb_s", F.expr("read_kb_s + write_kb_s"))
 
 
 def recording_summaries(files: DataFrame) -> DataFrame:
-    """Minimum, exact quartiles, mean and maximum of each recording's latencies and throughputs."""
+    """Minimum, exact quartiles, mean and maximum of the latencies and throughputs of each such recording."""
+    return _at_any_size(files, _summaries_in_rows, _summaries_of_samples)
+
+
+def sample_summaries(samples: DataFrame) -> DataFrame:
+    """The same figures from rows with ``file_path``, ``line_no`` and ``EXPORT_COLUMNS``."""
+    samples = samples.where("type IN ('read', 'write')").withColumnRenamed("type", "op_type")
+    return _summaries_of_samples(number_rows_by_group(samples, ["file_path", "op_type"], ["line_no"], "sample_no"))
+
+
+def latency_quantiles(files: DataFrame, accuracy: int) -> DataFrame:
+    """Read and write latency quartiles over all recordings, with a rank error of at most ``1 / accuracy``."""
+    samples = _SAMPLE_FORMAT.read(explode_lines(named(files, RECORDINGS)))
+    quartiles = F.percentile_approx("avg_exe_ms", list(_QUARTILES.values()), accuracy)
+    return (
+        samples.where("op_type IN ('read', 'write') AND avg_exe_ms IS NOT NULL")
+        .groupBy("op_type")
+        .agg(
+            F.count("*").alias("value_count"),
+            F.min("avg_exe_ms").alias("min_ms"),
+            *[quartiles[i].alias(f"{name}_ms") for i, name in enumerate(_QUARTILES)],
+            F.max("avg_exe_ms").alias("max_ms"),
+        )
+    )
+
+
+def _at_any_size(
+    files: DataFrame, in_rows: Callable[[DataFrame], DataFrame], of_samples: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    pieces = named(as_pieces(files), RECORDINGS)
+    result, cut = in_rows(_sample_arrays(pieces.where("is_whole"))), pieces.where("NOT is_whole")
+    return result if cut.isEmpty() else result.unionByName(of_samples(_numbered_samples(_sample_arrays(cut))))
+
+
+def _numbered_samples(pieces: DataFrame) -> DataFrame:
+    """One row per sample, with its ``sample_no`` among those of its file and type."""
+    pieces, place = materialize(pieces), ["file_path", "lines_before"]
+    so_far = Window.partitionBy("file_path").orderBy("lines_before")
+    ahead = [(F.sum(F.size(side)).over(so_far) - F.size(side)).alias(f"{side}_ahead") for side in ("reads", "writes")]
+    return (
+        lookup(pieces, pieces.select(*place, *ahead), place)
+        .selectExpr("file_path", "stack(2, reads_ahead, reads, writes_ahead, writes) AS (ahead, samples)")
+        .select("file_path", "ahead", F.posexplode("samples"))
+        .selectExpr("file_path", "int(ahead + pos + 1) AS sample_no", "col.*")
+    )
+
+
+def _pairs_in_rows(recordings: DataFrame) -> DataFrame:
+    return recordings.selectExpr("file_path", f"inline({_PAIRS})")
+
+
+def _pairs_of_samples(samples: DataFrame) -> DataFrame:
+    rates = [F.expr(f"max(IF(op_type = '{kind}', op_s * kb_op, NULL)) AS {kind}_kb_s") for kind in ("read", "write")]
+    pairs = samples.groupBy("file_path", "sample_no").agg(*rates, F.count("*").alias("sides"))
+    return pairs.where("sides = 2").drop("sides")
+
+
+def _summaries_in_rows(recordings: DataFrame) -> DataFrame:
     series = f"""stack(4,
         'write_latency', writes.avg_exe_ms,
         'read_latency', reads.avg_exe_ms,
         'read_kb_s', reads.kb_s,
         'total_kb_s', transform({_PAIRS}, pair -> pair.read_kb_s + pair.write_kb_s)) AS (metric, series)"""
     return (
-        _recordings(files)
-        .selectExpr("file_path", series)
+        recordings.selectExpr("file_path", series)
         .where("size(series) > 0")
         .withColumn("known", F.sort_array(F.array_compact("series")))
         .select(
@@ -57,17 +117,12 @@ def recording_summaries(files: DataFrame) -> DataFrame:
     )
 
 
-def sample_summaries(samples: DataFrame) -> DataFrame:
-    """The same figures from rows with ``file_path``, ``line_no`` and ``EXPORT_COLUMNS``, by two range sorts."""
-    samples = samples.where("type IN ('read', 'write')")
-    samples = number_rows_by_group(samples, ["file_path", "type"], ["line_no"], "sample_no")
-    read, write = (f"max(IF(type = '{kind}', op_s * kB_op, NULL))" for kind in ("read", "write"))
-    figures = [F.expr(f"{read} + {write} AS total"), F.count("*").alias("sides")]
-    pairs = samples.groupBy("file_path", "sample_no").agg(*figures)
+def _summaries_of_samples(samples: DataFrame) -> DataFrame:
+    pairs = _pairs_of_samples(samples)
     series = (
-        samples.selectExpr("file_path", "type || '_latency' AS metric", "avg_exe_ms AS value", "sample_no")
-        .union(samples.where("type = 'read'").selectExpr("file_path", "'read_kb_s'", "kB_s", "sample_no"))
-        .union(pairs.where("sides = 2").selectExpr("file_path", "'total_kb_s'", "total", "sample_no"))
+        samples.selectExpr("file_path", "op_type || '_latency' AS metric", "avg_exe_ms AS value", "sample_no")
+        .union(samples.where("op_type = 'read'").selectExpr("file_path", "'read_kb_s'", "kb_s", "sample_no"))
+        .union(pairs.selectExpr("file_path", "'total_kb_s'", "read_kb_s + write_kb_s", "sample_no"))
     )
     known = number_rows_by_group(series.dropna(), ["file_path", "metric"], ["value", "sample_no"], "rank_no")
     ranked = "value", "rank_no", "group_size"
@@ -86,35 +141,16 @@ def sample_summaries(samples: DataFrame) -> DataFrame:
     )
 
 
-def latency_quantiles(files: DataFrame, accuracy: int) -> DataFrame:
-    """Read and write latency quartiles over all recordings, with a rank error of at most ``1 / accuracy``."""
-    samples = _SAMPLE_FORMAT.read(explode_lines(named(files, RECORDINGS)))
-    quartiles = F.percentile_approx("avg_exe_ms", list(_QUARTILES.values()), accuracy)
-    return (
-        samples.where("op_type IN ('read', 'write') AND avg_exe_ms IS NOT NULL")
-        .groupBy("op_type")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.min("avg_exe_ms").alias("min_ms"),
-            *[quartiles[i].alias(f"{name}_ms") for i, name in enumerate(_QUARTILES)],
-            F.max("avg_exe_ms").alias("max_ms"),
-        )
-    )
-
-
-def _recordings(files: DataFrame) -> DataFrame:
-    """One row per recording, with its ``reads`` and ``writes`` as arrays of typed samples in line order."""
+def _sample_arrays(pieces: DataFrame) -> DataFrame:
+    """One row per piece, with its ``reads`` and ``writes`` as arrays of typed samples in line order."""
 
     def as_sample(pieces: Column) -> Column:
         return F.struct(*[value.alias(name) for name, value in _SAMPLE_FORMAT.values(pieces).items()])
 
     records = F.filter(F.transform(lines_of("file_text"), _SAMPLE_FORMAT.split), _SAMPLE_FORMAT.has_all_fields)
-    return (
-        named(files, RECORDINGS)
-        .select("file_path", F.transform(records, as_sample).alias("samples"))
-        .selectExpr(
-            "file_path",
-            "filter(samples, sample -> sample.op_type = 'read') AS reads",
-            "filter(samples, sample -> sample.op_type = 'write') AS writes",
-        )
+    return pieces.select("file_path", "lines_before", F.transform(records, as_sample).alias("samples")).selectExpr(
+        "file_path",
+        "lines_before",
+        "filter(samples, sample -> sample.op_type = 'read') AS reads",
+        "filter(samples, sample -> sample.op_type = 'write') AS writes",
     )

@@ -19,6 +19,9 @@ from fleetlens.sources.records import RecordFormat
 # What marks a spool line as a repeated column header or as echoed SQL.
 NOISE_MARKERS = ("instance_name", "'")
 
+# A message of the database, its network layer, its backup tool or its client.
+ERROR_CODE = "(?:ORA|TNS|RMAN|SP2)-[0-9]+"
+
 _BANNER = "------ ([^ ]+) ------"
 
 
@@ -56,6 +59,25 @@ def error_summary(captures: DataFrame, marker: str) -> DataFrame:
     return by_file.select("file_path", "host_name", "error_lines", "failed", "first_error_line_no", "first_error")
 
 
+def matching_lines(files: DataFrame, pattern: str) -> DataFrame:
+    """The numbered lines in which a regular expression is found."""
+    return explode_lines(files, "file_path", number_type="bigint").where(F.col("line").rlike(pattern))
+
+
+def error_code_counts(lines: DataFrame, pattern: str) -> DataFrame:
+    """Per bundle and code that ``pattern`` finds in some of its ``lines``: the lines and files, and the first place."""
+    bundle, first = ["host_name", "file_kind", "bundle_month"], "struct(bundle_line_no, file_path, line_no)"
+    coded = lines.withColumn("error_code", F.explode(F.array_distinct(F.regexp_extract_all("line", F.lit(pattern), 0))))
+    return (
+        coded.groupBy(*bundle, "error_code", "file_path")
+        .agg(F.count("*").alias("lines"), F.expr(f"min({first}) AS first"))
+        .groupBy(*bundle, "error_code")
+        .agg(F.sum("lines").alias("line_count"), F.count("*").alias("file_count"), F.min("first").alias("first"))
+        .withColumns({f"first_{name}": F.col("first")[name] for name in ("file_path", "line_no", "bundle_line_no")})
+        .drop("first")
+    )
+
+
 def clean_lines(spools: DataFrame, noise_markers: Sequence[str] = NOISE_MARKERS) -> DataFrame:
     """The numbered lines of each spool that are neither empty nor hold a noise marker."""
     return explode_lines(spools, "file_path").where(~_is_noise(noise_markers))

@@ -4,11 +4,14 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.actions import run_together
 from fleetlens.operators import host_metrics, listener_logs, nfs, spools
 from fleetlens.plans.defaults import QUANTILE_ACCURACY, RECORD_MARKER
 from fleetlens.sinks.output import OutputFolder
+from fleetlens.sources.bundles import Bundles, with_bundle_places
+from fleetlens.sources.files import named
 from fleetlens.sources.records import RecordFormat
 from fleetlens.sources.tables import FleetTables
 from fleetlens.stores.host_samples import HostSamples
@@ -109,12 +112,12 @@ def io_series_by_instance(
 
 def nfs_io_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minimum, quartiles, mean and maximum of latency and throughput in each NFS recording."""
-    return nfs.recording_summaries(FleetTables(spark, data_dir).files(nfs.RECORDINGS))
+    return nfs.recording_summaries(FleetTables(spark, data_dir).pieces(nfs.RECORDINGS))
 
 
 def nfs_total_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """The read, write and total throughput of each NFS recording, sample by sample."""
-    return nfs.paired_throughput(FleetTables(spark, data_dir).files(nfs.RECORDINGS))
+    return nfs.paired_throughput(FleetTables(spark, data_dir).pieces(nfs.RECORDINGS))
 
 
 def nfs_latency_quantiles_approx(spark: SparkSession, data_dir: str, *, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -171,6 +174,42 @@ def monthly_log_bundles(
     return bundles.read()
 
 
+def search_log_bundles(
+    spark: SparkSession,
+    bundles_dir: str,
+    *,
+    pattern: str,
+    names: Sequence[str] = ("*",),
+    host_names: Sequence[str] | None = None,
+    months: Sequence[str] | None = None,
+) -> DataFrame:
+    """The bundled lines in which a regular expression is found, with their places in the original and in the bundle.
+
+    Only the bundles that hold a file of the chosen names, hosts and months (``2024-01``) are opened.
+    """
+    if not Bundles.are_in(spark, bundles_dir):
+        raise FileNotFoundError(f"There are no bundles in {bundles_dir}.")
+    bundles = Bundles(spark, bundles_dir)
+    entries = named(bundles.index.read(), *names)
+    for column, wanted in (("host_name", host_names), ("bundle_month", months)):
+        if wanted is not None:
+            entries = entries.where(F.col(column).isin(list(wanted)))
+    return _found_in(bundles, entries, pattern)
+
+
+def bundled_error_codes(
+    spark: SparkSession, data_dir: str, *, pattern: str = spools.ERROR_CODE, output_dir: str | None = None
+) -> DataFrame:
+    """Each host's error codes by month, from all logs that were ever bundled, also those that have since been purged.
+
+    Keeps ``bundles`` and their ``index``, as monthly_log_bundles does.
+    """
+    folder = OutputFolder(spark, output_dir).folder
+    monthly_log_bundles(spark, data_dir, output_dir=folder)
+    bundles = Bundles(spark, folder)
+    return spools.error_code_counts(_found_in(bundles, bundles.index.read(), pattern), pattern)
+
+
 def listener_log_archive(
     spark: SparkSession, data_dir: str, *, part_bytes: int = PART_BYTES, output_dir: str | None = None
 ) -> DataFrame:
@@ -206,3 +245,7 @@ def listener_client_inventory(spark: SparkSession, data_dir: str, *, output_dir:
     logs = listener_logs.daily_logs(FleetTables(spark, data_dir).pieces(listener_logs.DAILY_LOGS))
     connected = OutputFolder(spark, output_dir, data_dir).write_table(listener_logs.connections(logs), "connections")
     return listener_logs.client_inventory(connected)
+
+
+def _found_in(bundles: Bundles, entries: DataFrame, pattern: str) -> DataFrame:
+    return with_bundle_places(spools.matching_lines(bundles.pieces(entries), pattern), entries)

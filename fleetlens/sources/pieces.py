@@ -59,6 +59,11 @@ def explode_lines(files: DataFrame, *kept: str, number_type: str = "int") -> Dat
     return lines.select(*kept, F.expr("lines_before + place + 1").cast(number_type).alias("line_no"), "line")
 
 
+def line_feeds(content: str) -> Column:
+    """How many line feeds some bytes hold."""
+    return F.length(content) - F.octet_length(F.replace(F.col(content).cast("string"), F.lit("\n")))
+
+
 def line_hashes(lines: Column | str) -> Column:
     """A hash of each of a piece's ``lines`` with its number in the file."""
     return F.transform(lines, lambda line, place: F.xxhash64(F.col("lines_before") + place, line))

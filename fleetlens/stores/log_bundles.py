@@ -7,37 +7,29 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import format_time
 from fleetlens.primitives.joins import lookup
 from fleetlens.primitives.ranking import with_totals_before
-from fleetlens.sinks.gzip_files import GzipFiles, deflate, host_folder, owner_of
-from fleetlens.sinks.keyed_table import KeyedTable
-from fleetlens.sources.pieces import as_pieces, content_digest
+from fleetlens.sinks.gzip_files import deflate, host_folder, owner_of
+from fleetlens.sources.bundles import Bundles, not_whole
+from fleetlens.sources.pieces import as_pieces, content_digest, line_feeds
 from fleetlens.storage import materialize, release
 
-INDEX_COLUMNS = """
-    file_path string, host_name string, file_kind string, bundle_month string, byte_count bigint, line_count bigint,
-    bytes_before bigint, lines_before bigint, content_sha256 string"""
-_BOOKKEEPING = "bundle_path string, mtime timestamp_ntz, bundled_bytes bigint, digest bigint, staged_in string"
 _ORDER = ["mtime", "file_path"]
 _FILE = ["host_name", "file_kind", "bundle_month", "bundle_path", *_ORDER]
 _VERSION = ["file_path", "host_name", "mtime", "byte_count", "digest"]
 
 
-class LogBundles:
+class LogBundles(Bundles):
     """Keeps ``bundles`` and their ``index``. A bundle holds its files byte for byte, by time of change and then path.
 
     A line feed is added after a file that does not end in one. Originals may vanish once they are bundled: a bundle is
     rewritten only when one of its files is new or has changed, and then takes the others over from its former self.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.index = KeyedTable(spark, f"{folder}/index", f"{INDEX_COLUMNS}, {_BOOKKEEPING}", ["file_path"])
-        self._bundles = GzipFiles(spark, folder, "bundles", self.index)
-
     def consolidate(self, files: DataFrame) -> None:
         """Take in some files that have a text, whole or in pieces. A changed file replaces its earlier version."""
         self._bundles.resume()
@@ -50,10 +42,6 @@ class LogBundles:
             self._rewrite(touched, lookup(pieces, news, ["file_path"], "left_semi"), news, kept.select(news.columns))
         release(news)
 
-    def read(self) -> DataFrame:
-        """Where each original lies in its bundle."""
-        return self.index.read().select(self.index.columns[: self.index.columns.index("bundle_path")])
-
     def _rewrite(self, bundles: DataFrame, pieces: DataFrame, news: DataFrame, kept: DataFrame) -> None:
         owner, place = owner_of("file_path").alias("owner"), ["bundle_path", *_ORDER]
         fresh = deflate(pieces.select(*place, owner, F.col("bytes_before").alias("position"), "content"))
@@ -64,9 +52,8 @@ class LogBundles:
         placed = with_totals_before(news.union(kept), ["bundle_path"], _ORDER, **sizes).select("*", owner)
 
         def entries_of(written: DataFrame) -> DataFrame:
-            failure = F.raise_error(F.format_string("%s is not whole in %s.", "file_path", "bundle_path"))
             digest = F.expr("IF(byte_count = bundled_bytes, of_all, of_all_but_last)")
-            checked = F.when(F.expr("bytes_found = bundled_bytes"), digest).otherwise(failure)
+            checked = F.when(F.expr("bytes_found = bundled_bytes"), digest).otherwise(not_whole())
             return placed.join(_digests(written), "owner", "left").withColumn("content_sha256", checked)
 
         self._bundles.replace(members, F.col("bundle_path"), [*_ORDER, "position"], entries_of)
@@ -85,11 +72,11 @@ def _bundled_pieces(files: DataFrame) -> DataFrame:
 
 
 def _measured(pieces: DataFrame) -> DataFrame:
-    line_feeds = F.length("content") - F.octet_length(F.replace(F.col("content").cast("string"), F.lit("\n")))
     return pieces.groupBy(_FILE).agg(
         F.sum("byte_count").alias("byte_count"),
         F.sum(F.length("content")).alias("bundled_bytes"),
-        F.sum(line_feeds).alias("line_count"),
+        F.sum(line_feeds("content")).alias("line_count"),
+        F.count("*").alias("piece_count"),
         content_digest().alias("digest"),
     )
 

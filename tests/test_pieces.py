@@ -25,6 +25,8 @@ LINE_JOBS = [
     hosts.listener_log_archive,
     hosts.metric_exports_ingest,
     hosts.monthly_log_bundles,
+    hosts.nfs_io_summary,
+    hosts.nfs_total_throughput,
     repository.redo_table_upsert,
 ]
 
