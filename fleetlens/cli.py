@@ -13,6 +13,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.functions.times import Period
 from fleetlens.operators.retention import FileRule, load_file_rules
 from fleetlens.plans.registry import JOBS
 from fleetlens.session import build_session
@@ -65,6 +66,7 @@ def moment(text: str) -> datetime:
 _CONVERTERS = {
     datetime: {"type": moment, "metavar": "TIME|now"},
     time: {"type": time.fromisoformat, "metavar": "HH:MM"},
+    Period: {"type": Period.parse, "metavar": "START..STOP", "help": "by when snapshots begin; an end may be empty"},
     DataFrame: {"metavar": "PARQUET_PATH"},
     Sequence[FileRule]: {"type": load_file_rules, "metavar": "CSV_FILE", "help": "default: the standard policy"},
 }
@@ -86,7 +88,7 @@ def _argument_settings(parameter: inspect.Parameter) -> dict:
     if kind is bool:
         return {"action": argparse.BooleanOptionalAction, "default": parameter.default}
     # A forgotten time must not make a look-back or a purge count from some fixed day.
-    if parameter.default is parameter.empty or kind is datetime:
+    if parameter.default is parameter.empty or kind is datetime or isinstance(parameter.default, Period):
         settings = {"required": True}
     else:
         settings = {"default": parameter.default, "help": "default: %(default)s"}

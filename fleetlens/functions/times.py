@@ -5,7 +5,9 @@ shifts the wall-clock times that fall in a daylight-saving gap. These helpers ne
 """
 
 import re
+from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +24,28 @@ _ONE_MICROSECOND = "INTERVAL '0.000001' SECOND"
 _ISO_LAYOUT = "yyyy-MM-dd HH:mm:ss"
 
 
+@dataclass(frozen=True)
+class Period:
+    """The times from ``start`` on and before ``stop``. Either end may be open."""
+
+    start: datetime | None = None
+    stop: datetime | None = None
+
+    def __post_init__(self) -> None:
+        if self.start and self.stop and self.stop < self.start:
+            raise ValueError(f"The period ends at {self.stop}, before its start at {self.start}.")
+
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """Read ``START..STOP`` in ISO form, such as ``2024-01-01..2024-01-08T12:00`` or ``2024-01-01..``."""
+        start, stop = text.split("..")
+        return cls(*[datetime.fromisoformat(end) if end else None for end in (start, stop)])
+
+    def holds(self, time: str) -> Column:
+        """Whether a column's time lies in the period."""
+        return (F.col(time) >= at(self.start or datetime.min)) & (F.col(time) < at(self.stop or datetime.max))
+
+
 def at(moment: datetime) -> Column:
     """A zone-less timestamp literal."""
     if moment.tzinfo is not None:

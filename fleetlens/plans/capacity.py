@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.times import at
+from fleetlens.functions.times import Period, at
 from fleetlens.operators import capacity, forecast
 from fleetlens.operators.cpu import HEADROOM, vcpu_readings
 from fleetlens.operators.smoothing import smooth_curve
@@ -18,10 +18,15 @@ from fleetlens.storage import materialize
 
 
 def vcpu_moving_mean(
-    spark: SparkSession, data_dir: str, *, window_hours: float = 24, dbids: Databases = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window_hours: float = 24,
+    period: Period | None = None,
+    dbids: Databases = None,
 ) -> DataFrame:
     """Each instance's vCPU series beside its centred moving mean, which evens out the daily rhythm."""
-    return capacity.moving_mean(_readings(spark, data_dir, dbids), timedelta(hours=window_hours / 2))
+    return capacity.moving_mean(_readings(spark, data_dir, period, dbids), timedelta(hours=window_hours / 2))
 
 
 def vcpu_smooth_curve(
@@ -41,10 +46,15 @@ def vcpu_smooth_curve(
 
 
 def vcpu_growth_trend(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, dbids: Databases = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    period: Period | None = None,
+    dbids: Databases = None,
 ) -> DataFrame:
     """The straight line through each instance's vCPU history, to see which instances are growing."""
-    return capacity.growth_trend(_readings(spark, data_dir, dbids), as_of)
+    return capacity.growth_trend(_readings(spark, data_dir, period, dbids), as_of)
 
 
 def vcpu_next_day_forecast(
@@ -62,7 +72,8 @@ def vcpu_next_day_forecast(
     Writes the ``model``, the predictions as ``table``, and the ``errors`` of model and baseline as CSV.
     """
     output = OutputFolder(spark, output_dir, data_dir)
-    readings = materialize(_readings(spark, data_dir, dbids).select(*SNAPSHOT_KEY, "begin_time", "end_time", "vcpu"))
+    history = _readings(spark, data_dir, None, dbids)
+    readings = materialize(history.select(*SNAPSHOT_KEY, "begin_time", "end_time", "vcpu"))
     is_training = F.col("end_time") < at(as_of - timedelta(days=held_out_days))
     model = output.write_table(forecast.fit_weekly_rhythm(readings.where(is_training), min_readings), "model")
     predictions = output.write_table(forecast.predict(model, readings.where(~is_training)))
@@ -71,21 +82,28 @@ def vcpu_next_day_forecast(
 
 
 def vcpu_quantiles_approx(
-    spark: SparkSession, data_dir: str, *, accuracy: int = QUANTILE_ACCURACY, dbids: Databases = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    accuracy: int = QUANTILE_ACCURACY,
+    period: Period | None = None,
+    dbids: Databases = None,
 ) -> DataFrame:
     """The approximate median, 95th and 99th percentile of vCPU use across the fleet, by hour of the day."""
-    return capacity.hourly_quantiles(_readings(spark, data_dir, dbids), accuracy)
+    return capacity.hourly_quantiles(_readings(spark, data_dir, period, dbids), accuracy)
 
 
-def busiest_snapshots(spark: SparkSession, data_dir: str, *, limit: int = 20, dbids: Databases = None) -> DataFrame:
+def busiest_snapshots(
+    spark: SparkSession, data_dir: str, *, limit: int = 20, period: Period | None = None, dbids: Databases = None
+) -> DataFrame:
     """The snapshots with the highest vCPU use in the whole fleet."""
     instances = FleetTables(spark, data_dir, dbids)["db_instances"]
-    return capacity.busiest_readings(_readings(spark, data_dir, dbids), instances, limit)
+    return capacity.busiest_readings(_readings(spark, data_dir, period, dbids), instances, limit)
 
 
-def host_vcpu_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_vcpu_peaks(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
     """The busiest hour of each host and day, counting all the instances that share the host."""
-    return capacity.host_peaks(_readings(spark, data_dir), FleetTables(spark, data_dir)["db_instances"])
+    return capacity.host_peaks(_readings(spark, data_dir, period), FleetTables(spark, data_dir)["db_instances"])
 
 
 def instance_sizing_profile(
@@ -93,6 +111,7 @@ def instance_sizing_profile(
     data_dir: str,
     *,
     headroom: float = HEADROOM,
+    period: Period | None = None,
     dbids: Databases = None,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -100,8 +119,8 @@ def instance_sizing_profile(
 
     Writes ``table`` and ``csv`` with a header.
     """
-    tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
-    profile = output.write_table(capacity.sizing_profile(tables["counters"], tables["db_snapshots"], headroom))
+    tables, output = FleetTables(spark, data_dir, dbids).during(period), OutputFolder(spark, output_dir, data_dir)
+    profile = output.write_table(capacity.sizing_profile(tables.exactly("counters"), tables["db_snapshots"], headroom))
     output.write_csv(profile, header=True)
     return profile
 
@@ -111,18 +130,21 @@ def host_migration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.migration_groups(FleetTables(spark, data_dir)["db_instances"])
 
 
-def migration_group_sizing(spark: SparkSession, data_dir: str, *, headroom: float = HEADROOM) -> DataFrame:
+def migration_group_sizing(
+    spark: SparkSession, data_dir: str, *, headroom: float = HEADROOM, period: Period | None = None
+) -> DataFrame:
     """The vCPUs to order for each migration group, host by host or as one shared pool."""
-    return capacity.group_sizing(_readings(spark, data_dir), FleetTables(spark, data_dir)["db_instances"], headroom)
+    instances = FleetTables(spark, data_dir)["db_instances"]
+    return capacity.group_sizing(_readings(spark, data_dir, period), instances, headroom)
 
 
 def quiet_maintenance_windows(
-    spark: SparkSession, data_dir: str, *, hours: int = 4, dbids: Databases = None
+    spark: SparkSession, data_dir: str, *, hours: int = 4, period: Period | None = None, dbids: Databases = None
 ) -> DataFrame:
     """The hours of the day in which each database is least busy, for backups and cut-overs."""
-    return capacity.quietest_windows(_readings(spark, data_dir, dbids), hours)
+    return capacity.quietest_windows(_readings(spark, data_dir, period, dbids), hours)
 
 
-def _readings(spark: SparkSession, data_dir: str, dbids: Databases = None) -> DataFrame:
-    tables = FleetTables(spark, data_dir, dbids)
+def _readings(spark: SparkSession, data_dir: str, period: Period | None, dbids: Databases = None) -> DataFrame:
+    tables = FleetTables(spark, data_dir, dbids).during(period)
     return vcpu_readings(tables["counters"], tables["db_snapshots"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.actions import run_together
 from fleetlens.functions.text import join_fields, two_decimals
-from fleetlens.functions.times import format_time
+from fleetlens.functions.times import Period, format_time
 from fleetlens.operators import cpu
 from fleetlens.operators.catalog import is_storage_manager
 from fleetlens.operators.snapshots import healthy, recent
@@ -85,13 +85,18 @@ def cpu_minutes_per_hour(
 
 
 def db_cpu_per_second(
-    spark: SparkSession, data_dir: str, *, dbids: Databases = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period | None = None,
+    dbids: Databases = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Foreground CPU seconds per second over the whole history of every instance.
 
     Writes ``table`` and sorted ``lines``.
     """
-    tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
+    tables, output = FleetTables(spark, data_dir, dbids).during(period), OutputFolder(spark, output_dir, data_dir)
     rates = cpu.foreground_cpu_rates(tables["counters"], tables["db_snapshots"], tables["db_instances"])
     rates = output.write_table(rates)
     fields = ["host_name", "instance_name", format_time("end_time", _EXPORT_TIME), two_decimals("cpu_per_sec")]
@@ -100,13 +105,18 @@ def db_cpu_per_second(
 
 
 def db_cpu_adjacent(
-    spark: SparkSession, data_dir: str, *, dbids: Databases = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period | None = None,
+    dbids: Databases = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Foreground CPU per second between directly consecutive healthy snapshots, which no gap inflates.
 
     Writes ``table`` and ``csv``.
     """
-    tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
+    tables, output = FleetTables(spark, data_dir, dbids).during(period), OutputFolder(spark, output_dir, data_dir)
     snapshots = healthy(tables["db_snapshots"])
     rates = output.write_table(cpu.adjacent_foreground_cpu_rates(tables["counters"], snapshots, tables["db_instances"]))
     output.write_csv(rates)
@@ -114,13 +124,18 @@ def db_cpu_adjacent(
 
 
 def os_cpu_counters(
-    spark: SparkSession, data_dir: str, *, dbids: Databases = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period | None = None,
+    dbids: Databases = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The operating system's raw busy and idle counters by host, instance and time.
 
     Writes ``table`` and sorted ``lines``.
     """
-    tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
+    tables, output = FleetTables(spark, data_dir, dbids).during(period), OutputFolder(spark, output_dir, data_dir)
     counters = cpu.host_cpu_counters(tables["counters"], tables["db_snapshots"], tables["db_instances"])
     counters = output.write_table(counters)
     fields = ["host_name", "instance_name", "stat_name", format_time("end_time", _EXPORT_TIME), "stat_value"]
@@ -128,9 +143,11 @@ def os_cpu_counters(
     return counters
 
 
-def host_cpu_busy_share(spark: SparkSession, data_dir: str, *, dbids: Databases = None) -> DataFrame:
+def host_cpu_busy_share(
+    spark: SparkSession, data_dir: str, *, period: Period | None = None, dbids: Databases = None
+) -> DataFrame:
     """How busy each instance's host was in each snapshot, and how much of that the instance caused."""
-    tables = FleetTables(spark, data_dir, dbids)
+    tables = FleetTables(spark, data_dir, dbids).during(period)
     return cpu.host_busy_share(tables["counters"], tables["db_snapshots"])
 
 

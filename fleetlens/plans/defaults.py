@@ -2,10 +2,14 @@
 
 from datetime import datetime
 
+from fleetlens.functions.times import Period
+
 # The times of a job that is called from Python without any. Jobs never read the clock, so that a rerun gives
 # the same rows. The command line has no default times: a scheduled run must pass its own (``--as-of now``).
 AS_OF = datetime(2024, 1, 31)
 WORKING_DAY = (datetime(2024, 1, 30, 8, 30), datetime(2024, 1, 30, 18, 15))
+MORNING = Period(datetime(2024, 1, 30), datetime(2024, 1, 30, 12))
+AFTERNOON = Period(MORNING.stop, AS_OF)
 
 # Approximate quantiles are within 1 / QUANTILE_ACCURACY of the true rank.
 QUANTILE_ACCURACY = 1000

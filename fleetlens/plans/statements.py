@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import statements
+from fleetlens.functions.times import Period
+from fleetlens.operators import comparison, statements
+from fleetlens.plans.defaults import AFTERNOON, MORNING
 from fleetlens.sources.tables import Databases, FleetTables
 
 
@@ -12,19 +14,25 @@ def sql_exec_history(
     *,
     sql_id: str | None = None,
     instance_number: int | None = None,
+    period: Period | None = None,
     dbids: Databases = None,
 ) -> DataFrame:
     """The plan, cost and work of all statements, or of one, in every snapshot in which they ran."""
-    tables = FleetTables(spark, data_dir, dbids)
+    tables = FleetTables(spark, data_dir, dbids).during(period)
     chosen = statements.select_statements(tables["sql_stats"], sql_id, instance_number)
     return statements.execution_history(chosen, tables["db_snapshots"])
 
 
 def sql_plan_stats(
-    spark: SparkSession, data_dir: str, *, sql_id: str | None = None, dbids: Databases = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sql_id: str | None = None,
+    period: Period | None = None,
+    dbids: Databases = None,
 ) -> DataFrame:
     """Rows, reads and time per execution, to compare a statement's plans snapshot by snapshot."""
-    tables = FleetTables(spark, data_dir, dbids)
+    tables = FleetTables(spark, data_dir, dbids).during(period)
     chosen = statements.select_statements(tables["sql_stats"], sql_id)
     return statements.work_per_execution(chosen, tables["db_snapshots"])
 
@@ -35,27 +43,55 @@ def sql_io_stats(
     *,
     sql_id: str | None = None,
     instance_number: int | None = None,
+    period: Period | None = None,
     dbids: Databases = None,
 ) -> DataFrame:
     """MiB read, fetches and storage-cell bytes per execution, for each statement, plan and snapshot."""
-    tables = FleetTables(spark, data_dir, dbids)
+    tables = FleetTables(spark, data_dir, dbids).during(period)
     chosen = statements.select_statements(tables["sql_stats"], sql_id, instance_number)
     return statements.io_per_execution(chosen, tables["db_snapshots"])
 
 
-def top_statements(spark: SparkSession, data_dir: str, *, limit: int = 10, dbids: Databases = None) -> DataFrame:
+def top_statements(
+    spark: SparkSession, data_dir: str, *, limit: int = 10, period: Period | None = None, dbids: Databases = None
+) -> DataFrame:
     """The statements that took the most time in each database: where tuning pays off."""
-    return statements.most_expensive(FleetTables(spark, data_dir, dbids)["sql_stats"], limit)
+    tables = FleetTables(spark, data_dir, dbids).during(period)
+    return statements.most_expensive(tables.exactly("sql_stats"), limit)
 
 
 def sql_plan_regressions(
-    spark: SparkSession, data_dir: str, *, min_slowdown: float = 2, dbids: Databases = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_slowdown: float = 2,
+    period: Period | None = None,
+    dbids: Databases = None,
 ) -> DataFrame:
     """The statements whose current plan is much slower than one that they have used before."""
-    return statements.plan_regressions(FleetTables(spark, data_dir, dbids)["sql_stats"], min_slowdown)
+    tables = FleetTables(spark, data_dir, dbids).during(period)
+    return statements.plan_regressions(tables.exactly("sql_stats"), min_slowdown)
 
 
-def distinct_statements_approx(spark: SparkSession, data_dir: str, *, dbids: Databases = None) -> DataFrame:
+def statement_period_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    before: Period = MORNING,
+    after: Period = AFTERNOON,
+    limit: int = 10,
+    dbids: Databases = None,
+) -> DataFrame:
+    """The statements that added the most load from one period to another, and whether by running more or slower."""
+    fleet = FleetTables(spark, data_dir, dbids)
+    sides = fleet.during(before), fleet.during(after)
+    work = [comparison.statement_work(side["sql_stats"], side["db_snapshots"]) for side in sides]
+    return comparison.compare_statements(*work, limit)
+
+
+def distinct_statements_approx(
+    spark: SparkSession, data_dir: str, *, period: Period | None = None, dbids: Databases = None
+) -> DataFrame:
     """Roughly how many different statements and plans the fleet runs each day."""
-    tables = FleetTables(spark, data_dir, dbids)
+    tables = FleetTables(spark, data_dir, dbids).during(period)
     return statements.daily_variety(tables["sql_stats"], tables["db_snapshots"])

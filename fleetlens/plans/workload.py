@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import join_fields, two_decimals
-from fleetlens.functions.times import format_time
-from fleetlens.operators import memory, throughput, waits
+from fleetlens.functions.times import Period, format_time
+from fleetlens.operators import comparison, memory, throughput, waits
 from fleetlens.operators.counters import CUMULATIVE_GROUPS, Statistic, all_deltas
 from fleetlens.operators.snapshots import healthy, last_snapshots, recent
 from fleetlens.operators.window_report import report_page, window_figures, window_ranges, window_snapshots
-from fleetlens.plans.defaults import AS_OF, RECORD_MARKER, WORKING_DAY
+from fleetlens.plans.defaults import AFTERNOON, AS_OF, MORNING, RECORD_MARKER, WORKING_DAY
 from fleetlens.sinks.output import OutputFolder
 from fleetlens.sources.schemas import INSTANCE_KEY
 from fleetlens.sources.tables import Databases, FleetTables
@@ -20,10 +20,15 @@ from fleetlens.storage import materialize, release
 
 
 def counter_deltas(
-    spark: SparkSession, data_dir: str, *, groups: Sequence[str] = CUMULATIVE_GROUPS, dbids: Databases = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    groups: Sequence[str] = CUMULATIVE_GROUPS,
+    period: Period | None = None,
+    dbids: Databases = None,
 ) -> DataFrame:
     """Every cumulative counter as its increase per snapshot, never across a restart."""
-    tables = FleetTables(spark, data_dir, dbids)
+    tables = FleetTables(spark, data_dir, dbids).during(period)
     return all_deltas(tables["counters"], tables["db_snapshots"], groups)
 
 
@@ -31,7 +36,9 @@ def redo_rate(
     spark: SparkSession,
     data_dir: str,
     *,
-    excluded_instances: Sequence[str] = ("awr",),
+    excluded_instances: Sequence[str] = ("awr",
+    ),
+    period: Period | None = None,
     dbids: Databases = None,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -40,7 +47,7 @@ def redo_rate(
     By default the instance that hosts the repository itself is left out. Writes ``table`` and ordered
     ``lines``, in the format that ``redo_table_upsert`` loads.
     """
-    tables, output = FleetTables(spark, data_dir, dbids), OutputFolder(spark, output_dir, data_dir)
+    tables, output = FleetTables(spark, data_dir, dbids).during(period), OutputFolder(spark, output_dir, data_dir)
     name = F.col("instance_name")
     instances = tables["db_instances"].where(name.isNotNull() & ~name.isin(list(excluded_instances)))
     rates = output.write_table(throughput.redo_rates(tables["counters"], tables["db_snapshots"], instances))
@@ -116,24 +123,42 @@ def peak_logical_reads(
 
 
 def weekly_io_profile(
-    spark: SparkSession, data_dir: str, *, instance_names: Sequence[str] | None = None, dbids: Databases = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    instance_names: Sequence[str] | None = None,
+    period: Period | None = None,
+    dbids: Databases = None,
 ) -> DataFrame:
     """Read plus write throughput by weekday and hour, of the fleet or of the listed instances."""
-    return _weekly_profile(spark, data_dir, dbids, instance_names, throughput.READ_BYTES, throughput.WRITE_BYTES)
+    tables = FleetTables(spark, data_dir, dbids).during(period)
+    return _weekly_profile(tables, instance_names, throughput.READ_BYTES, throughput.WRITE_BYTES)
 
 
 def weekly_write_profile(
-    spark: SparkSession, data_dir: str, *, instance_names: Sequence[str] | None = None, dbids: Databases = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    instance_names: Sequence[str] | None = None,
+    period: Period | None = None,
+    dbids: Databases = None,
 ) -> DataFrame:
     """Write throughput by weekday and hour, of the fleet or of the listed instances."""
-    return _weekly_profile(spark, data_dir, dbids, instance_names, throughput.WRITE_BYTES)
+    tables = FleetTables(spark, data_dir, dbids).during(period)
+    return _weekly_profile(tables, instance_names, throughput.WRITE_BYTES)
 
 
 def weekly_redo_profile(
-    spark: SparkSession, data_dir: str, *, instance_names: Sequence[str] | None = None, dbids: Databases = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    instance_names: Sequence[str] | None = None,
+    period: Period | None = None,
+    dbids: Databases = None,
 ) -> DataFrame:
     """Redo throughput by weekday and hour, of the fleet or of the listed instances."""
-    return _weekly_profile(spark, data_dir, dbids, instance_names, throughput.REDO_BYTES)
+    tables = FleetTables(spark, data_dir, dbids).during(period)
+    return _weekly_profile(tables, instance_names, throughput.REDO_BYTES)
 
 
 def wait_event_deltas(
@@ -151,21 +176,25 @@ def wait_event_deltas(
     return waits.event_deltas(tables.around(snapshots)["counters"], snapshots, event)
 
 
-def top_wait_events(spark: SparkSession, data_dir: str, *, limit: int = 5, dbids: Databases = None) -> DataFrame:
+def top_wait_events(
+    spark: SparkSession, data_dir: str, *, limit: int = 5, period: Period | None = None, dbids: Databases = None
+) -> DataFrame:
     """The events that cost each database the most waiting time, day by day."""
-    tables = FleetTables(spark, data_dir, dbids)
+    tables = FleetTables(spark, data_dir, dbids).during(period)
     return waits.top_events(tables["counters"], tables["db_snapshots"], limit)
 
 
-def max_pga(spark: SparkSession, data_dir: str, *, dbids: Databases = None) -> DataFrame:
+def max_pga(spark: SparkSession, data_dir: str, *, period: Period | None = None, dbids: Databases = None) -> DataFrame:
     """The high-water mark of process memory under each instance name."""
-    tables = FleetTables(spark, data_dir, dbids)
+    tables = FleetTables(spark, data_dir, dbids).during(period)
     return memory.pga_peaks(tables["counters"], tables["db_snapshots"], tables["db_instances"])
 
 
-def latest_memory_settings(spark: SparkSession, data_dir: str, *, dbids: Databases = None) -> DataFrame:
+def latest_memory_settings(
+    spark: SparkSession, data_dir: str, *, period: Period | None = None, dbids: Databases = None
+) -> DataFrame:
     """The shared and process memory that each instance was configured with at its last snapshot."""
-    tables = FleetTables(spark, data_dir, dbids)
+    tables = FleetTables(spark, data_dir, dbids).during(period)
     last = last_snapshots(tables["db_snapshots"])
     return memory.settings_at(tables.around(last)["counters"], last, tables["db_instances"])
 
@@ -194,6 +223,22 @@ def workload_window_report(
     return figures
 
 
+def workload_period_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    before: Period = MORNING,
+    after: Period = AFTERNOON,
+    min_factor: float = 1.5,
+    dbids: Databases = None,
+) -> DataFrame:
+    """Every statistic and wait of each database in two periods, and which rose or fell: what a cut-over changed."""
+    fleet = FleetTables(spark, data_dir, dbids)
+    sides = fleet.during(before), fleet.during(after)
+    rates = [comparison.statistic_rates(side["counters"], healthy(side["db_snapshots"])) for side in sides]
+    return comparison.compare_rates(*rates, min_factor)
+
+
 def _io_rates(
     spark: SparkSession,
     data_dir: str,
@@ -221,10 +266,7 @@ def _io_rates(
     return rates
 
 
-def _weekly_profile(
-    spark: SparkSession, data_dir: str, dbids: Databases, instance_names: Sequence[str] | None, *statistics: Statistic
-) -> DataFrame:
-    tables = FleetTables(spark, data_dir, dbids)
+def _weekly_profile(tables: FleetTables, instance_names: Sequence[str] | None, *statistics: Statistic) -> DataFrame:
     instances = tables["db_instances"]
     if instance_names is not None:
         instances = instances.where(F.col("instance_name").isin(list(instance_names)))

@@ -7,11 +7,14 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fleetlens.functions.times import Period
+from fleetlens.primitives.joins import lookup
 from fleetlens.sinks.append_tables import scan
+from fleetlens.sources.bundles import Bundles
 from fleetlens.sources.files import named, read_folder
 from fleetlens.sources.listings import list_folder
 from fleetlens.sources.pieces import as_pieces, read_pieces
-from fleetlens.sources.schemas import BUCKET, FACT_TABLES, SCHEMAS, table_path
+from fleetlens.sources.schemas import BUCKET, FACT_TABLES, SCHEMAS, SNAPSHOT_KEY, table_path
 from fleetlens.sources.zones import FileZones, SnapshotZones
 from fleetlens.storage import exists
 
@@ -33,8 +36,11 @@ class FleetTables:
     folder: str
     dbids: Databases = None
     zones: SnapshotZones | None = None
+    period: Period | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
+        if self.period and name == "db_snapshots":
+            return self.chosen(self._whole(name)).where(self.period.holds("begin_interval_time"))
         if self.zones is None or name not in FACT_TABLES:
             return self.chosen(self._whole(name))
         index = FileZones(self.spark, self.folder)
@@ -48,6 +54,17 @@ class FleetTables:
         """The same tables for a job that needs only the facts of some ``snapshots``. Most others are not even read."""
         return replace(self, zones=SnapshotZones.of(snapshots))
 
+    def during(self, period: Period | None) -> Self:
+        """The same tables with only the snapshots that begin in a ``period``, and the facts around those."""
+        limited = replace(self, period=period)
+        return limited.around(limited["db_snapshots"]) if period else self
+
+    def exactly(self, name: str) -> DataFrame:
+        """A fact table without any row from outside the period, for a job that does not look at the snapshots."""
+        if self.period is None:
+            return self[name]
+        return lookup(self[name], self["db_snapshots"].select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi")
+
     def chosen(self, rows: DataFrame) -> DataFrame:
         """The rows of the chosen databases."""
         if self.dbids is None or "dbid" not in rows.columns:
@@ -61,12 +78,15 @@ class FleetTables:
         return read_folder(self.spark, self.folder, *patterns)
 
     def pieces(self, *patterns: str, with_empty: bool = False) -> DataFrame:
-        """The same files as pieces, so that they may have any size.
+        """The same files as pieces, so that they may have any size. A folder of bundles gives their originals.
 
         The table lists its empty files anyway. In a folder, finding them takes a walk that ``with_empty`` asks for.
         """
         if self._has_collected_files():
             return as_pieces(self.files(*patterns))
+        if Bundles.are_in(self.spark, self.folder):
+            bundles = Bundles(self.spark, self.folder)
+            return bundles.pieces(named(bundles.index.read(), *patterns))
         pieces = read_pieces(self.spark, self.folder, *patterns)
         if not with_empty:
             return pieces

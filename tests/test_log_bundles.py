@@ -11,9 +11,10 @@ from random import Random
 import pytest
 from pyspark.errors import PySparkException
 
-from fleetlens.plans.hosts import monthly_log_bundles
+from fleetlens.plans.hosts import bundled_error_codes, capture_error_scan, monthly_log_bundles, search_log_bundles
 from fleetlens.sinks.gzip_files import _SEPARATOR, GzipFiles
 from fleetlens.sinks.keyed_table import KeyedTable
+from fleetlens.sources.tables import FleetTables
 from fleetlens.stores.log_bundles import LogBundles
 from tests.data import START, host_file, write_tables
 
@@ -90,13 +91,34 @@ def test_a_run_that_stops_before_or_after_its_commit_loses_and_doubles_nothing(s
     assert list(unpacked(out).values()) == [b"a\nb\n"] and originals(spark, out) == {"a.log": b"a", "b.log": b"b"}
 
 
-def test_a_damaged_bundle_is_not_carried_on(deliver, out):
+def test_a_damaged_bundle_is_neither_carried_on_nor_read(spark, deliver, out):
     deliver(host_file("/a.log", "a"))
     bundle = Path(out, "bundles/host_name=host1/2024-01.log.gz")
     bundle.write_bytes(b"")
     with pytest.raises(PySparkException, match="/a.log is not whole"):
         deliver(host_file("/b.log", "b"))
     assert bundle.read_bytes() == b""
+    with pytest.raises(Exception, match="/a.log is not whole"):
+        search_log_bundles(spark, out, pattern="a").collect()
+
+
+def test_purged_logs_can_still_be_queried_in_their_bundles(spark, deliver, tmp_path, out):
+    first = [host_file("/a.cap", "fine\r\nORA-1 ORA-1 TNS-2"), host_file("/empty.cap", "")]
+    deliver(*first, host_file("/other.log", "ORA-1", host_name="host2"))
+    later = write_tables(tmp_path / "later", host_files=[host_file("/b.cap", "ORA-1\nORA-1\n", mtime=LATER)])
+    assert sorted(bundled_error_codes(spark, later, output_dir=out).collect()) == [
+        ("host1", "cap", "2024-01", "ORA-1", 3, 2, "/a.cap", 2, 2),
+        ("host1", "cap", "2024-01", "TNS-2", 1, 1, "/a.cap", 2, 2),
+        ("host2", "log", "2024-01", "ORA-1", 1, 1, "/other.log", 1, 1),
+    ]
+
+    # Neither of these needs the other host's bundle, which is deliberately spoiled.
+    Path(out, "bundles/host_name=host2/2024-01.log.gz").write_bytes(b"spoiled")
+    scanned = capture_error_scan(spark, out).select("file_path", "error_lines")
+    assert sorted(scanned.collect()) == [("/a.cap", 1), ("/b.cap", 2), ("/empty.cap", 0)]
+    found = search_log_bundles(spark, out, pattern="ORA-1$", host_names=["host1"], months=["2024-01"])
+    places = found.select("file_path", "line_no", "bundle_line_no")
+    assert sorted(places.collect()) == [("/b.cap", 1, 3), ("/b.cap", 2, 4)]
 
 
 def test_a_folder_of_large_empty_and_binary_files_is_bundled_on_any_storage(spark, tmp_path, in_a_store, settings, out):
@@ -114,3 +136,10 @@ def test_a_folder_of_large_empty_and_binary_files_is_bundled_on_any_storage(spar
     monthly_log_bundles(spark, in_a_store(host.parent), output_dir=in_a_store(out))
     assert originals(spark, out) == contents and len(unpacked(out)) == 1
     assert {file.name: file.read_bytes() for file in host.iterdir()} == contents
+
+    restored = dict.fromkeys(contents, b"")
+    for piece in FleetTables(spark, in_a_store(out)).pieces("*.log").orderBy("bytes_before").collect():
+        so_far = restored[name := Path(piece.file_path).name]
+        assert (piece.bytes_before, piece.lines_before) == (len(so_far), so_far.count(b"\n"))
+        restored[name] += piece.content
+    assert restored == contents

@@ -9,7 +9,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from fleetlens.plans import repository, workload
+from fleetlens.functions.times import Period
+from fleetlens.plans import repository, statements, workload
 from fleetlens.sources.schemas import FACT_TABLES
 from fleetlens.sources.tables import FleetTables
 from fleetlens.sources.zones import FileZones, SnapshotZones
@@ -22,6 +23,7 @@ JOBS = {
     "look-back": partial(workload.io_by_filetype, as_of=START + 2 * DAY),
     "window": partial(workload.workload_window_report, start=START + DAY, stop=START + 1.5 * DAY),
     "latest": workload.latest_memory_settings,
+    "period": partial(statements.top_statements, period=Period(START, START + DAY)),
 }
 IO_COLUMNS = ["_".join(words) for words in product(["small", "large"], ["read", "write"], ["megabytes", "reqs"])]
 SETTINGS = [counter(0, "parameter", name, None, text_value="7") for name in ("sga_target", "pga_aggregate_target")]
