@@ -1,45 +1,38 @@
 """Approximate nearest neighbours by Euclidean distance, through learned partitions.
 
-The neighbour graph of a bounded sample is cut into balanced parts, and a classifier learns that cut. Every vector is
-then stored under its most probable partition. A query goes to several of its most probable ones, whose members are
-ranked by their exact distance. How many it takes is measured, not guessed: some stored vectors are searched by brute
-force among all, and the index probes as many partitions as hold the wanted share of their true neighbours.
+The neighbour graph of a bounded sample is cut into balanced parts, and a classifier learns that cut; see
+``partition_tree``. Every vector is then stored under its most probable partition. A query goes to several of its most
+probable ones, whose members are ranked by their exact distance: few if the classifier is sure, and more if it is not.
 
-A partition of any size is cut into blocks, and the queries that it draws into lanes. A task holds one block at a time
-and lets one lane pass by it, so neither copies of one vector nor a popular region can crowd a task.
+How far to go is measured, not guessed. Some stored vectors are searched by brute force among all, and a search allows
+as much doubt about a partition as it takes to reach the wanted share of their true neighbours.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import Ragged, places_in_queue
-from fleetlens.llm.chunks import Columns, map_chunks, map_partitions
-from fleetlens.llm.router import Router, with_width
+from fleetlens.llm.arrays import places_in_queue
+from fleetlens.llm.cells import meet_in_cells
+from fleetlens.llm.chunks import Columns, map_partitions
+from fleetlens.llm.partition_tree import PartitionTree, TreeSettings
+from fleetlens.llm.router import as_matrix, with_width
 from fleetlens.primitives.ranking import top_per_group
-from fleetlens.storage import materialize
+from fleetlens.storage import materialize, release
 
 _FOUND = "query_id long, vec_id long, score double"
-# Fewer sample points than this say too little about the shape of a partition.
-_POINTS_PER_PARTITION = 16
 _DISTANCES_AT_ONCE = 2**21
 
 
 @dataclass(frozen=True)
-class IndexSettings:
-    """How an index is learned. Only the two samples, of bounded size, are ever in one place."""
-
-    partitions: int = 128
-    # The vectors from which the partitions are learned, and the edges of each in their graph.
-    sample_size: int = 16_384
-    graph_degree: int = 10
-    imbalance: float = 0.1
+class IndexSettings(TreeSettings):
+    """How an index is learned, and how good it must be. Only samples of bounded size are ever in one place."""
+
     # The share of the true ``neighbours`` that a search must find, and the vectors on which that is measured.
     neighbours: int = 10
     target_recall: float = 0.97
@@ -48,15 +41,15 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored ``entries`` (``id``, ``vector``, ``partition``) with the classifier that placed them."""
+    """The stored ``entries`` (``id``, ``vector``, ``partition``) with the classifiers that placed them."""
 
     entries: DataFrame
-    router: Router
-    sizes: np.ndarray
+    tree: PartitionTree
+    mean_partition_rows: float
     neighbours: int
-    probes: int
-    # The recall that was measured against brute force, for one probe, two probes and so on.
-    recalls: np.ndarray
+    # A query visits the partitions about which it has at most this doubt. The recall of that is against brute force.
+    most_doubt: float
+    recall: float
 
 
 def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
@@ -66,17 +59,13 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     component. Vectors may differ in length; a missing component is zero. No rows give an index that finds nothing.
     """
     usable = _usable(vectors)
-    sample = np.unique(_matrix(_sample(usable, settings.sample_size, seed=1)["vector"]), axis=0)
-    parts = max(1, min(settings.partitions, len(sample) // _POINTS_PER_PARTITION))
-    router = Router.fit(sample if len(sample) else np.ones((1, 1)), parts, settings.graph_degree, settings.imbalance)
-
-    def place(chunk: pa.RecordBatch) -> Columns:
-        return [*chunk.columns, router.scores(_matrix(chunk["vector"])).argmax(axis=1)]
-
-    entries = materialize(map_chunks(usable, place, f"{usable.schema.toNullable().toDDL()}, partition int"))
-    recalls = _measure_recalls(entries, router, settings)
-    probes = min(1 + int(np.searchsorted(recalls, settings.target_recall)), parts)
-    return VectorIndex(entries, router, _partition_counts(entries, parts), settings.neighbours, probes, recalls)
+    n_rows = usable.count()
+    tree, placed = PartitionTree.grow(usable, _sample(usable, n_rows, settings.sample_size, seed=1)["vector"], settings)
+    entries, count = placed.select("id", "vector", "partition"), settings.neighbours
+    doubts = _doubts_about_neighbours(_sample(entries, n_rows, settings.trial_queries, seed=2), entries, tree, count)
+    most_doubt = float(np.quantile(doubts, settings.target_recall, method="higher"))
+    mean_rows = n_rows / max(entries.select("partition").distinct().count(), 1)
+    return VectorIndex(entries, tree, mean_rows, count, most_doubt, float(np.mean(doubts <= most_doubt)))
 
 
 def search(index: VectorIndex, queries: DataFrame, *, block_values: int = 2**22) -> DataFrame:
@@ -85,28 +74,32 @@ def search(index: VectorIndex, queries: DataFrame, *, block_values: int = 2**22)
     ``score`` is the exact distance in double precision, and ties go to the smaller ``vec_id``. A query never finds its
     own id, and gets fewer rows than the index's ``neighbours`` only if the whole index has no more. ``queries`` are
     read like the indexed vectors; of those with one id, the least vector stands for it. Entries that are equal in id
-    and vector count once. A block, and a lane of queries, has about ``block_values`` components.
+    and vector count once. A task holds about ``block_values`` components at most, however large a partition is.
     """
-    router, sizes, count, probes = index.router, index.sizes, index.neighbours, index.probes
-    asked = _usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
-
-    def route(chunk: pa.RecordBatch) -> Columns:
-        choices = router.choices(_matrix(chunk["vector"]))
-        return [*chunk.columns, Ragged.of_lengths(choices.ravel(), np.full(len(choices), len(sizes))).to_lists()]
-
-    def nearest_in(routed: DataFrame, partitions: Column) -> DataFrame:
-        visits = routed.select("id", "vector", F.explode(partitions).alias("partition"))
-        found = _rank_in_cells(index, visits, max(1, block_values // len(router.centre)))
-        return top_per_group(found, ["query_id"], ["score", "vec_id"], count)
+    count, lane_rows = index.neighbours, max(1, block_values // len(index.tree.root.centre))
+    block_rows = min(lane_rows, int(2 * index.mean_partition_rows) + 1)
+
+    def rank(members: pa.RecordBatch, lane: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        block = Block(members["id"].to_numpy(), as_matrix(members["vector"]), count)
+        for chunk in lane:
+            for query, entry, distances in block.nearest(chunk["id"].to_numpy(), as_matrix(chunk["vector"])):
+                yield [chunk["id"].take(query), members["id"].take(entry), distances]
+
+    def nearest(some: DataFrame, most_doubt: float) -> DataFrame:
+        visits = index.tree.route(some, most_doubt)
+        passing = visits.select(index.entries.columns)
+        met = meet_in_cells(index.entries, passing, rank, _FOUND, block_rows=block_rows, lane_rows=lane_rows)
+        best = materialize(top_per_group(met, ["query_id"], ["score", "vec_id"], count))
+        release(visits)
+        return best
 
-    routed = map_chunks(asked, route, f"{asked.schema.toNullable().toDDL()}, choices array<int>")
-    found = materialize(nearest_in(routed, F.slice("choices", 1, probes)))
+    asked = _usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
+    found = nearest(asked, index.most_doubt)
     # The few queries whose partitions hold too little are asked again, of all partitions.
-    answered = found.where(F.col("rank_no") == count).selectExpr("query_id AS id")
-    wanting = asked.select("id").join(answered, "id", "left_anti")
+    answered = found.where(F.col("rank_no") == count).select("query_id")
+    wanting = asked.join(answered.toDF("id"), "id", "left_anti")
     if not wanting.isEmpty():
-        again = nearest_in(routed.join(wanting, "id", "left_semi"), F.col("choices"))
-        found = found.join(answered.toDF("query_id"), "query_id", "left_semi").unionByName(again)
+        found = found.join(answered, "query_id", "left_semi").unionByName(nearest(wanting, math.inf))
     return found.selectExpr("query_id", "rank_no AS rank", "vec_id", "score")
 
 
@@ -132,8 +125,7 @@ class Block:
             query, entry = self._shortlist(ids[start : start + step], vectors[start : start + step])
             query += start
             distances = np.sqrt(_squared_lengths(vectors[query] - self._vectors[entry]) + beyond[query])
-            best = np.lexsort((self._ids[entry], distances))
-            best = best[places_in_queue(query[best]) < self._count]
+            best = _leading(query, self._ids[entry], distances, self._count)
             yield query[best], self._rows[entry[best]], distances[best]
 
     def _shortlist(self, ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,6 +138,16 @@ class Block:
         return np.nonzero(~(rough - error > limit) & ~is_own)
 
 
+def _leading(queries: np.ndarray, ids: np.ndarray, distances: np.ndarray, count: int) -> np.ndarray:
+    """The positions of the ``count`` nearest finds of each query."""
+    order = np.lexsort((ids, distances))
+    return order[places_in_queue(queries[order]) < count]
+
+
+def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.square(vectors).sum(axis=1)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     # Single precision is kept, since it halves what is stored and widens exactly.
     kind = "array<float>" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
@@ -155,88 +157,35 @@ def _usable(vectors: DataFrame) -> DataFrame:
         AND NOT array_contains(vector, float('-inf')) AND (array_max(vector) > 0 OR array_min(vector) < 0)""")
 
 
-def _sample(rows: DataFrame, size: int, seed: int) -> dict[str, pa.Array]:
+def _sample(rows: DataFrame, n_rows: int, size: int, seed: int) -> dict[str, pa.Array]:
     """At most ``size`` rows, chosen by a hash of their id, so that neither order nor partitioning matters."""
     lot = F.xxhash64(F.lit(seed), "id")
     # Discarding most rows first keeps each task from sending a whole sample of its own.
-    share = min(1.0, (2 * size + 100) / max(rows.count(), 1))
+    share = min(1.0, (2 * size + 100) / max(n_rows, 1))
     drawn = rows.where(lot <= int(2**64 * share) - 2**63 - 1).orderBy(lot, "vector").limit(size).toArrow()
     return {name: drawn[name].combine_chunks() for name in ("id", "vector")}
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    rows = Ragged.of_lengths(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
-    matrix = np.zeros((len(rows), rows.lengths.max(initial=1)))
-    matrix[np.arange(matrix.shape[1]) < rows.lengths[:, None]] = rows.values
-    return matrix
-
-
-def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.square(vectors).sum(axis=1)
-
-
-def _partition_counts(rows: DataFrame, parts: int) -> np.ndarray:
-    counts = dict(rows.groupBy("partition").count().collect())
-    return np.array([counts.get(partition, 0) for partition in range(parts)])
-
-
-def _measure_recalls(entries: DataFrame, router: Router, settings: IndexSettings) -> np.ndarray:
-    """Find the true neighbours of some entries among all, and see how early their partitions would be probed."""
-    trials, count = _sample(entries, settings.trial_queries, seed=2), settings.neighbours
-    ids, vectors = trials["id"].to_numpy(), _matrix(trials["vector"])
+def _doubts_about_neighbours(
+    trials: dict[str, pa.Array], entries: DataFrame, tree: PartitionTree, count: int
+) -> np.ndarray:
+    """Find the true neighbours of some vectors among all entries, and each vector's doubt about their partitions."""
+    ids, vectors = trials["id"].to_numpy(), as_matrix(trials["vector"])
 
     def scan(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        best = [np.empty(0, np.int64)] * 4
         for chunk in chunks:
-            block = Block(chunk["id"].to_numpy(), _matrix(chunk["vector"]), count)
-            for trial, entry, distances in block.nearest(ids, vectors):
-                yield [trial, chunk["id"].take(entry), distances, chunk["partition"].take(entry)]
-
-    found = map_partitions(entries, scan, f"{_FOUND}, partition int")
-    true = top_per_group(found, ["query_id"], ["score", "vec_id"], count).toArrow()
+            own_ids, partitions = chunk["id"].to_numpy(), chunk["partition"].to_numpy()
+            for trial, entry, distances in Block(own_ids, as_matrix(chunk["vector"]), count).nearest(ids, vectors):
+                found = list(map(np.concatenate, zip(best, [trial, own_ids[entry], distances, partitions[entry]])))
+                kept = _leading(*found[:3], count)
+                best = [column[kept] for column in found]
+        yield best
+
+    met = map_partitions(entries, scan, f"{_FOUND}, goal long")
+    true = top_per_group(met, ["query_id"], ["score", "vec_id"], count).toArrow()
     if not true.num_rows:
-        return np.ones(router.parts)
-    turns = np.argsort(router.choices(vectors), axis=1)[true["query_id"].to_numpy(), true["partition"].to_numpy()]
-    return np.cumsum(np.bincount(turns, minlength=router.parts)) / len(turns)
-
-
-def _rank_in_cells(index: VectorIndex, visits: DataFrame, block_rows: int) -> DataFrame:
-    """The nearest entries of every block for each query that ``visits`` the block's partition."""
-    count, demand = index.neighbours, _partition_counts(visits, len(index.sizes))
-    blocks = np.ceil(index.sizes / min(block_rows, 2 * index.sizes.mean() + 1)).astype(np.int64)
-    lanes = np.ceil(demand / block_rows).astype(np.int64)
-    cells = blocks * lanes
-    grid = {"blocks": blocks, "lanes": lanes, "first": np.cumsum(cells) - cells}
-
-    def dealt(rows: DataFrame, own: str, every: str, cell: str, is_query: bool) -> DataFrame:
-        sized = rows.withColumns({name: F.lit(numbers)[F.col("partition")] for name, numbers in grid.items()})
-        copies = sized.where("blocks * lanes > 0").selectExpr(
-            "*", f"pmod(xxhash64(id), {own}) AS own", f"explode(sequence(0, {every} - 1)) AS other"
-        )
-        return copies.selectExpr(f"first + {cell} AS cell", f"{is_query} AS is_query", "id", "vector")
-
-    entries = dealt(index.entries, "blocks", "lanes", "own * lanes + other", is_query=False)
-    queries = dealt(visits, "lanes", "blocks", "other * lanes + own", is_query=True)
-    needed = int((index.sizes * lanes + demand * blocks).sum() // (2 * block_rows))
-    tasks = max(needed, int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    both = entries.union(queries).repartitionById(tasks, F.expr(f"int(cell % {tasks})"))
-
-    def rank(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        held = None
-        for (cell, is_query), runs in groupby(_runs(chunks), itemgetter(0)):
-            if not is_query:
-                members = pa.concat_batches([run for _, run in runs])
-                held, block = cell, Block(members["id"].to_numpy(), _matrix(members["vector"]), count)
-            elif cell == held:
-                for _, run in runs:
-                    for query, entry, distances in block.nearest(run["id"].to_numpy(), _matrix(run["vector"])):
-                        yield [run["id"].take(query), members["id"].take(entry), distances]
-
-    return map_partitions(both.sortWithinPartitions("cell", "is_query"), rank, _FOUND)
-
-
-def _runs(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
-    """Cut sorted chunks wherever the cell or the side changes."""
-    for chunk in chunks:
-        sides = 2 * chunk["cell"].to_numpy() + chunk["is_query"].to_numpy(zero_copy_only=False)
-        for start, end in pairwise([*np.flatnonzero(np.diff(sides, prepend=-1)), len(sides)]):
-            yield divmod(int(sides[start]), 2), chunk.slice(start, end - start)
+        return np.array([math.inf])
+    sought = {"id": true["query_id"], "vector": trials["vector"].take(true["query_id"]), "goal": true["goal"]}
+    routed = tree.route(entries.sparkSession.createDataFrame(pa.table(sought)))
+    return routed.select("doubt").toArrow()["doubt"].to_numpy()

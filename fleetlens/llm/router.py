@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 
 from fleetlens.llm.graph_partition import balanced_partition, neighbour_graph
 
@@ -51,13 +52,12 @@ class Router:
     def parts(self) -> int:
         return self.to_parts.shape[1]
 
-    def scores(self, vectors: np.ndarray) -> np.ndarray:
-        """The log-probability of each part for each vector, up to a constant per vector."""
-        return self._features(self._standardised(vectors)) @ self.to_parts
-
-    def choices(self, vectors: np.ndarray) -> np.ndarray:
-        """All parts for each vector, the most probable first."""
-        return np.argsort(-self.scores(vectors), axis=1, kind="stable")
+    def doubts(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, how far the log-probability of each part is below the greatest. Exactly one is zero."""
+        scores = np.nan_to_num(self._features(self._standardised(vectors)) @ self.to_parts)
+        doubts = np.maximum(scores.max(axis=1, keepdims=True) - scores, np.finfo(np.float32).tiny)
+        doubts[np.arange(len(scores)), scores.argmax(axis=1)] = 0
+        return doubts
 
     def _standardised(self, vectors: np.ndarray) -> np.ndarray:
         points = (with_width(vectors, len(self.centre)) - self.centre) / self.scale
@@ -87,6 +87,14 @@ class Router:
                 matrix -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
+def as_matrix(vectors: pa.Array) -> np.ndarray:
+    """Some vectors as rows of doubles, the shorter ones filled up with zeros."""
+    lengths = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(lengths), lengths.max(initial=1)))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    return matrix
+
+
 def with_width(vectors: np.ndarray, width: int) -> np.ndarray:
     """The first ``width`` components of each row, with zeros for those that it lacks."""
     missing = width - vectors.shape[1]

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from fleetlens.llm.graph_partition import _halved, balanced_partition, neighbour_graph
-from fleetlens.llm.nearest_neighbours import Block, IndexSettings, build_index, search
+from fleetlens.llm.nearest_neighbours import Block, IndexSettings, VectorIndex, build_index, search
 from fleetlens.llm.queries import nearest_embeddings, read_table
 from fleetlens.llm.router import Router
 from tests.compare import assert_same_rows
@@ -33,6 +33,10 @@ def clustered(count: int, clusters: int, seed: int = 0) -> np.ndarray:
     return dice.normal(size=(clusters, 16))[dice.integers(clusters, size=count)] + dice.normal(0, 0.3, (count, 16))
 
 
+def visits(index: VectorIndex, queries: str):
+    return index.tree.route(index.entries.where(queries), index.most_doubt)
+
+
 @pytest.fixture
 def vectors(spark):
     return lambda rows: spark.createDataFrame(rows, "vec_id long, embedding array<double>")
@@ -51,7 +55,8 @@ def test_the_router_sends_unseen_points_where_their_nearest_sample_point_went():
     sample, unseen = np.split(clustered(2300, 40), [2000])
     router = Router.fit(sample, 16, 10, 0.1)
     nearest = np.linalg.norm(unseen[:, None] - sample, axis=2).argmin(axis=1)
-    assert (router.choices(unseen)[:, :2] == router.choices(sample)[nearest, :1]).any(axis=1).mean() > 0.95
+    first_two, own = router.doubts(unseen).argsort(axis=1)[:, :2], router.doubts(sample).argmin(axis=1)
+    assert (first_two == own[nearest, None]).any(axis=1).mean() > 0.95
 
 
 def test_a_block_tells_apart_distances_that_a_matrix_product_cannot():
@@ -65,10 +70,23 @@ def test_on_clustered_vectors_a_few_probes_reach_the_recall_that_was_measured(ve
     rows = list(enumerate(clustered(3000, 60).tolist()))
     index = build_index(vectors(rows), IndexSettings(partitions=32, sample_size=1000, trial_queries=100))
     found = search(index, vectors(rows[::20])).collect()
-    assert index.sizes.sum() == len(rows) and index.probes <= 6 and index.recalls[index.probes - 1] >= 0.97
+    assert index.entries.count() == len(rows) and visits(index, "id % 20 = 0").count() <= 6 * 150
+    assert index.recall >= 0.97
     assert len(found) == 1500 and recall(found, brute_force(rows, rows[::20])) > 0.93
 
 
+def test_large_partitions_are_divided_again_and_only_copies_stay_together(vectors):
+    points = clustered(4000, 100).tolist()
+    rows = list(enumerate(points + points[:1] * 2000))
+    index = build_index(vectors(rows), IndexSettings(partitions=6, partition_rows=300, sample_size=900))
+    sizes = index.entries.groupBy("partition").count()
+    *others, largest = sorted(row["count"] for row in sizes.collect())
+    assert len(others) > 24 and max(others) <= 300 and 2000 < largest < 2300 and sum(others) + largest == len(rows)
+
+    assert recall(search(index, vectors(rows[::50])).collect(), brute_force(rows, rows[::50])) > 0.93
+    assert visits(index, "id % 50 = 0").count() < 120 * len(others) / 5
+
+
 def test_the_sample_vectors_are_found_with_their_exact_distances(spark, sample_dir):
     rows = read_table(spark, sample_dir, "embeddings").select("vec_id", "embedding").collect()
     found, true = nearest_embeddings(spark, sample_dir, query_step=20).collect(), brute_force(rows, rows[::20])
@@ -81,13 +99,13 @@ def test_blocks_and_lanes_lose_nothing_when_a_third_of_the_rows_is_one_vector(ve
     points = clustered(300, 10).tolist()
     rows = [(vec_id, points[0 if vec_id % 3 == 0 else vec_id]) for vec_id in range(300)]
     index = build_index(vectors(rows), IndexSettings(partitions=8))
-    found = search(replace(index, probes=8), vectors(rows[::5]), block_values=16 * 20)
+    found = search(replace(index, most_doubt=math.inf), vectors(rows[::5]), block_values=16 * 20)
     assert_same_rows(found.collect(), brute_force(rows, rows[::5]))
 
 
 def test_a_query_whose_partitions_hold_too_few_entries_still_gets_all_its_neighbours(vectors):
     rows = list(enumerate(clustered(64, 4).tolist()))
-    index = replace(build_index(vectors(rows)), probes=1, neighbours=40)
+    index = replace(build_index(vectors(rows)), most_doubt=0, neighbours=40)
     assert_same_rows(search(index, vectors(rows[:3])).collect(), brute_force(rows, rows[:3], 40))
 
 
