@@ -31,8 +31,8 @@ LETTERS = "A-Za-zÀ-ÿ"
 class GramPruning:
     """A gram is frequent if over ``list_size`` words have it.
 
-    On a vocabulary so large that more than ``grams_per_length`` could be, the size is raised until they cannot. That
-    bounds the dictionary, which every task gets, at eight bytes a gram.
+    Every task gets the dictionary, so it has at most ``grams_per_length`` of them, at eight bytes each. On a vocabulary
+    so large that there could be more, it takes the most frequent, and the others are joined to their words.
     """
 
     list_size: int = 24
@@ -95,8 +95,7 @@ def group_spelling_variants(
 
 def _near_pairs(vocabulary: DataFrame, pruning: GramPruning) -> DataFrame:
     """Every two words that are one edit apart, once, the longer first: ``word``, ``n``, ``partner``, ``partner_n``."""
-    words = vocabulary.select("id", "word")
-    candidates = _merge_lists(_inverted_lists(words, _gram_dictionary(words, pruning)))
+    candidates = _merge_lists(_inverted_lists(*_gram_dictionary(vocabulary.select("id", "word"), pruning)))
     partners = vocabulary.selectExpr("id AS partner_id", "word AS partner", "n AS partner_n")
     spelled = lookup(lookup(candidates, vocabulary, ["id"]), partners, ["partner_id"]).drop("id", "partner_id")
 
@@ -106,27 +105,53 @@ def _near_pairs(vocabulary: DataFrame, pruning: GramPruning) -> DataFrame:
     return map_chunks(spelled, verify, "word string, n long, partner string, partner_n long")
 
 
-def _gram_dictionary(words: DataFrame, pruning: GramPruning) -> Dictionary:
-    """Count the extensions of the frequent grams in one pass per length, until none of them is frequent."""
+def _gram_dictionary(words: DataFrame, pruning: GramPruning) -> tuple[DataFrame, Dictionary]:
+    """Count the extensions of the frequent grams in one pass per length, until none of them is frequent.
+
+    Returns the words, with the frequent grams that are ``listed`` for them alone, and the dictionary.
+    """
     positions = words.select(F.sum(F.length("word") + 1)).first()[0] or 0
-    list_size, dictionary = max(pruning.list_size, positions // pruning.grams_per_length), []
+    widespread, dictionary = positions // pruning.grams_per_length, []
+    words = words.withColumn("listed", F.array().cast("array<long>"))
 
     def count(chunk: pa.RecordBatch) -> Columns:
-        return np.unique(Rings(chunk["word"]).extensions(dictionary).gram, return_counts=True)
+        return np.unique(_rings(chunk).extensions(dictionary).gram, return_counts=True)
 
     while True:
         totals = map_chunks(words, count, "gram long, words long").groupBy("gram").agg(F.sum("words").alias("words"))
-        frequent = totals.where(F.col("words") > list_size).select("gram").toArrow()["gram"].to_numpy()
-        if not len(frequent):
-            return dictionary
-        dictionary.append(np.sort(frequent))
+        frequent, has_others = totals.where(F.col("words") > pruning.list_size), False
+        if widespread > pruning.list_size:
+            frequent = materialize(frequent)
+            others = frequent.where(F.col("words") <= widespread)
+            if has_others := not others.isEmpty():
+                words = materialize(_with_listed(words, dictionary, others))
+        shared = frequent.where(F.col("words") > widespread).select("gram").toArrow()["gram"].to_numpy()
+        if not len(shared) and not has_others:
+            return words, dictionary
+        dictionary.append(np.sort(shared))
+
+
+def _with_listed(words: DataFrame, dictionary: Dictionary, grams: DataFrame) -> DataFrame:
+    """List for each word which of some ``grams`` of the next length it has."""
+
+    def extend(chunk: pa.RecordBatch) -> Columns:
+        postings = _rings(chunk).extensions(dictionary)
+        return [chunk["id"].take(postings.word), postings.gram]
+
+    held = lookup(map_chunks(words, extend, "id long, gram long"), grams.select("gram"), ["gram"], "left_semi")
+    more = words.join(held.groupBy("id").agg(F.collect_list("gram").alias("more")), "id", "left")
+    return more.selectExpr("id", "word", "concat(listed, coalesce(more, array())) AS listed")
+
+
+def _rings(chunk: pa.RecordBatch) -> Rings:
+    return Rings(chunk["word"], chunk["listed"])
 
 
 def _inverted_lists(words: DataFrame, dictionary: Dictionary) -> DataFrame:
     """A row per word and distinct gram, with the number of the word's grams that any partner ``must_share``."""
 
     def decompose(chunk: pa.RecordBatch) -> Columns:
-        (word, gram, first, last), affected = Rings(chunk["word"]).decompose(dictionary)
+        (word, gram, first, last), affected = _rings(chunk).decompose(dictionary)
         must_share = np.bincount(word) - affected
         return [gram, chunk["id"].take(word), pc.utf8_length(chunk["word"]).take(word), first, last, must_share[word]]
 

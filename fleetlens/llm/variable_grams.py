@@ -52,7 +52,9 @@ def code_points(words: pa.Array) -> Ragged:
 class Rings:
     """Some words, none of them empty, with the hash of any stretch of their rings in constant time."""
 
-    def __init__(self, words: pa.Array) -> None:
+    def __init__(self, words: pa.Array, listed: pa.ListArray | None = None) -> None:
+        """``listed`` gives each word those of its frequent grams that the dictionary leaves out."""
+        self._listed = np.empty(0, np.int64) if listed is None else np.unique(listed.flatten().to_numpy())
         self._rings = code_points(words).ended_by(_MARK)
         self._owners, self._places = self._rings.owners, self._rings.places
         self._sizes = self._rings.lengths[self._owners]
@@ -86,7 +88,8 @@ class Rings:
         for frequent, length in zip(dictionary, lengths):
             yield positions, length
             positions = positions[self._sizes[positions] > length]
-            positions = positions[is_among(self._hashes(positions, length), frequent)]
+            grams = self._hashes(positions, length)
+            positions = positions[is_among(grams, frequent) | is_among(grams, self._listed)]
         yield positions, next(lengths)
 
     def _hashes(self, positions: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:

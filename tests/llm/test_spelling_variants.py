@@ -11,7 +11,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fleetlens.llm.spelling_variants import GramPruning, group_spelling_variants, letter_runs
+from fleetlens.llm.spelling_variants import (
+    GramPruning,
+    _gram_dictionary,
+    _inverted_lists,
+    group_spelling_variants,
+    letter_runs,
+)
 from fleetlens.llm.variable_grams import Rings, differ_by_one_edit
 from tests.compare import assert_same_rows
 from tests.llm.plain_spellings import is_one_edit, plain_groups
@@ -63,7 +69,23 @@ def test_no_list_is_long_even_if_all_words_share_a_long_stem_and_ending():
     assert np.unique(postings.gram, return_counts=True)[1].max() <= 24
 
 
-@pytest.mark.parametrize("pruning", [GramPruning(list_size=3), GramPruning(grams_per_length=4)], ids=["fine", "coarse"])
+def test_lists_stay_short_when_the_dictionary_cannot_hold_all_frequent_grams(spark):
+    spellings = ["pre" + "".join(middle) for middle in product("abcdefgh", repeat=3)]
+    words = spark.createDataFrame(list(enumerate(spellings)), "id long, word string")
+    listing, dictionary = _gram_dictionary(words, GramPruning(list_size=8, grams_per_length=20))
+    assert max(map(len, dictionary)) <= 20 and not listing.where("size(listed) > 0").isEmpty()
+
+    rings = Rings(pa.array(spellings))
+    whole, _ = rings.decompose(dictionary_of(rings, 8))
+    postings = _inverted_lists(listing, dictionary).select("id", "gram").collect()
+    assert sorted(postings) == sorted(zip(whole.word.tolist(), whole.gram.tolist()))
+
+
+@pytest.mark.parametrize(
+    "pruning",
+    [GramPruning(list_size=3), GramPruning(list_size=500), GramPruning(list_size=12, grams_per_length=64)],
+    ids=["fine", "coarse", "joined"],
+)
 def test_any_dictionary_finds_all_near_words_of_a_dense_vocabulary(occurrences, pruning):
     dice = Random(5)
     words = ["".join(dice.choices("abé", k=dice.randint(1, 8))) for _ in range(2000)]
