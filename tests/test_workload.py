@@ -141,7 +141,10 @@ def test_statistic_and_time_filters_reach_the_scans(spark, sample_dir, settings)
     assert "EqualTo(stat_name,redo size)" in plan
     assert "GreaterThan(begin_interval_time" in plan
     assert "text_value" not in plan
-    assert "Join" not in plan
+    assert "GreaterThanOrEqual(snap_id" in plan
+    # Counters meet their snapshots without a join. The only one drops rows by the zone map, ahead of any shuffle.
+    (join,) = [line for line in plan.splitlines() if "Join" in line]
+    assert "BroadcastHashJoin" in join and "LeftSemi" in join and "_slot" in join
 
 
 def test_the_earliest_of_equal_peaks_wins(spark, data_folder):
