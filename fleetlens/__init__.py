@@ -1,3 +1,3 @@
 """Spark analytics for the telemetry of a database fleet."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
