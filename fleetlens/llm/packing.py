@@ -14,12 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetlens.llm.arrays import Ragged
-from fleetlens.llm.chunks import Columns, map_chunks, map_partitions
+from fleetlens.llm.chunks import Columns, map_chunks
 from fleetlens.llm.expressions import text_or_empty
 from fleetlens.llm.tokenization import Encoding, release_encoder
+from fleetlens.shipping import ship_package
 
 SEQUENCE_LENGTH = 2048
 _IDS_PER_SHARD = 2**32
@@ -66,18 +66,22 @@ def pack_pieces(
         .sortWithinPartitions("sequence_id", "doc_id", "piece", "length")
     )
 
-    def pack(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    @F.arrow_udf("array<long>")
+    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         release_encoder()
         shard = packer = None
-        for arrivals in _in_batches(chunks, batch_pieces):
-            batch, places = arrivals.sort_by([("sequence_id", "ascending"), ("length", "descending")]), []
-            for first_id, length in zip(batch["sequence_id"].to_numpy().tolist(), batch["length"].to_numpy().tolist()):
-                if first_id != shard:
-                    shard, packer = first_id, BestFit(capacity, open_bins, first_id)
-                places.append(packer.place(length))
-            yield [*batch.columns[:-1], *np.array(places).T]
-
-    return map_partitions(ordered, pack, StructType([*ordered.schema]).add("offset", "long"))
+        for arrivals in _in_batches(map(pa.RecordBatch.from_struct_array, batches), batch_pieces):
+            (first_ids, lengths), places = arrivals.to_pydict().values(), [None] * len(arrivals)
+            for at in sorted(range(len(arrivals)), key=lambda at: (first_ids[at], -lengths[at])):
+                if first_ids[at] != shard:
+                    shard, packer = first_ids[at], BestFit(capacity, open_bins, first_ids[at])
+                places[at] = packer.place(lengths[at])
+            yield pa.array(places, pa.list_(pa.int64()))
+
+    # Only the lengths go to Python. A place depends on the rows before it, so Spark must neither reorder nor skip any.
+    ship_package(pieces.sparkSession)
+    placed = ordered.withColumn("offset", pack.asNondeterministic()(F.struct("sequence_id", "length")))
+    return placed.withColumns({"sequence_id": F.col("offset")[0], "offset": F.col("offset")[1]})
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

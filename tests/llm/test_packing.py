@@ -66,3 +66,10 @@ def test_ties_are_packed_alike_in_any_input_order(spark):
     pieces = spark.range(500).selectExpr("id AS doc_id", "0 AS piece", "1 + id % 3 AS length", "'old' AS offset")
     first, second = (pack_pieces(rows, 5, capacity=8, open_bins=3) for rows in (pieces, pieces.repartition(3)))
     assert sorted(first.collect()) == sorted(second.collect())
+
+
+def test_later_filters_and_joins_change_no_place(spark):
+    pieces = spark.range(3000).selectExpr("id AS doc_id", "0 AS piece", "1 + pmod(hash(id), 2048) AS length")
+    packed = pack_pieces(pieces, 2)
+    some = packed.where("length > 1000").join(pieces.select("doc_id"), "doc_id")
+    assert sorted(some.collect()) == sorted(row for row in packed.collect() if row.length > 1000)
