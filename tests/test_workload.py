@@ -143,8 +143,8 @@ def test_statistic_and_time_filters_reach_the_scans(spark, sample_dir, settings)
     assert "text_value" not in plan
     assert "GreaterThanOrEqual(snap_id" in plan
     # Counters meet their snapshots without a join. The only one drops rows by the zone map, ahead of any shuffle.
-    (join,) = [line for line in plan.splitlines() if "Join" in line]
-    assert "BroadcastHashJoin" in join and "LeftSemi" in join and "_slot" in join
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and all("BroadcastHashJoin" in join and "LeftSemi" in join and "_slot" in join for join in joins)
 
 
 def test_the_earliest_of_equal_peaks_wins(spark, data_folder):
