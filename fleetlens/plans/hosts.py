@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.actions import run_together
 from fleetlens.operators import host_metrics, listener_logs, nfs, spools
+from fleetlens.operators.record_repair import repair_records
 from fleetlens.plans.defaults import QUANTILE_ACCURACY, RECORD_MARKER
 from fleetlens.sinks.output import OutputFolder
 from fleetlens.sources.bundles import Bundles, with_bundle_places
@@ -49,6 +50,31 @@ def capture_to_csv(
     return records.selectExpr("file_path", "line_no", "reject_reason IS NULL AS parse_ok", *record_format.names)
 
 
+def capture_record_repairs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    marker: str = RECORD_MARKER,
+    record_schema: str = VCPU_RECORD,
+    time_layout: str = "yyyy-MM-dd HH:mm",
+    max_lines: int = 4,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The records that capture_to_csv rejects, mended where a terminal wrapped them or a decimal comma split them.
+
+    A record may be wrapped over up to ``max_lines`` lines. Writes all of them as ``table``, the mended ones as ``csv``
+    in the layout of capture_to_csv, and those beyond repair, with their text, as ``rejected``.
+    """
+    output = OutputFolder(spark, output_dir, data_dir)
+    record_format = RecordFormat(record_schema, time_layout=time_layout, trim=True)
+    captures = FleetTables(spark, data_dir).pieces("*.cap")
+    records = output.write_table(repair_records(captures, marker, record_format, max_lines))
+    mended = records.where("repair IS NOT NULL").select(record_format.names)
+    lost = records.where("repair IS NULL").select("file_path", "line_no", "line", "reject_reason")
+    run_together(spark, lambda: output.write_csv(mended), lambda: output.write_table(lost, "rejected"))
+    return records.drop("line", "reject_reason")
+
+
 def capture_error_scan(spark: SparkSession, data_dir: str, *, marker: str = "ORA-") -> DataFrame:
     """Whether each captured collection run hit a database error, and the first such line."""
     return spools.error_summary(FleetTables(spark, data_dir).pieces("*.cap"), marker)

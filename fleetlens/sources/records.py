@@ -16,6 +16,8 @@ from fleetlens.functions.columns import with_columns_once
 from fleetlens.functions.text import plain_decimal, whole_number
 from fleetlens.functions.times import parse_time
 
+_COMMA_DECIMAL = " *-?[0-9]*,[0-9]+ *"
+
 
 @dataclass(frozen=True)
 class RecordFormat:
@@ -66,6 +68,31 @@ class RecordFormat:
                 reason = reason.when(is_missing, f"{field.name} is missing")
         return records.withColumn("reject_reason", reason).drop("_pieces")
 
+    def is_faultless(self, pieces: Column) -> Column:
+        """Whether :meth:`read_strictly` would accept a line of these pieces."""
+        holds, values = self.has_all_fields(pieces), self.values(pieces)
+        for i, field in enumerate(self._fields):
+            holds &= values[field.name].isNotNull() | (F.lit(field.nullable) & (self._text(pieces, i) == ""))
+        return holds
+
+    def with_decimal_points(self, line: Column) -> Column:
+        """A line with a point for each decimal comma, or null unless exactly one reading gives it the right width.
+
+        Where commas also separate the fields, the line is read once with its decimal commas as early as possible and
+        once with them as late as possible. If these readings agree, there is no other.
+        """
+        separator = rf"\Q{self.separator}\E"
+        piece, is_double = f"(?:(?!{separator}).)*+", [isinstance(one.dataType, DoubleType) for one in self._fields]
+
+        def reading(number: str) -> Column:
+            pattern = rf"(?s)\A{separator.join(f'({number if double else piece})' for double in is_double)}\z"
+            texts = [F.regexp_extract(line, pattern, i + 1) for i in range(len(is_double))]
+            pointed = [F.translate(text, ",", ".") if double else text for text, double in zip(texts, is_double)]
+            return F.when(line.rlike(pattern), F.concat_ws(self.separator, *pointed))
+
+        early, late = reading(f"{_COMMA_DECIMAL}|{piece}"), reading(f"{piece}|{_COMMA_DECIMAL}")
+        return F.when(early == late, early)
+
     @property
     def names(self) -> list[str]:
         """The field names, in order."""
