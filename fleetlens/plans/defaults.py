@@ -10,6 +10,7 @@ AS_OF = datetime(2024, 1, 31)
 WORKING_DAY = (datetime(2024, 1, 30, 8, 30), datetime(2024, 1, 30, 18, 15))
 MORNING = Period(datetime(2024, 1, 30), datetime(2024, 1, 30, 12))
 AFTERNOON = Period(MORNING.stop, AS_OF)
+LAST_WEEK = Period(datetime(2024, 1, 24), AS_OF)
 
 # Approximate quantiles are within 1 / QUANTILE_ACCURACY of the true rank.
 QUANTILE_ACCURACY = 1000

@@ -16,7 +16,8 @@ from fleetlens.sources.schemas import FACT_TABLES, KEYS, RUN_KEY, SCHEMAS, SNAPS
 from fleetlens.sources.zones import FileZones
 from fleetlens.storage import materialize, release
 
-_ROW_COUNTS = {
+# What reports call the number of rows of each table.
+ROW_COUNTS = {
     "db_snapshots": "snapshot_rows",
     "counters": "counter_rows",
     "io_counters": "io_rows",
@@ -43,7 +44,7 @@ class Repository:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._buckets = DatabaseBuckets.of_folder(spark, folder)
-        layouts = dict.fromkeys(_ROW_COUNTS, self._buckets)
+        layouts = dict.fromkeys(ROW_COUNTS, self._buckets)
         self.tables = {
             name: AppendTable(spark, table_path(folder, name), SCHEMAS[name], key, buckets=layouts.get(name))
             for name, key in KEYS.items()
@@ -74,7 +75,7 @@ class Repository:
             verdicts = pending.selectExpr("export_id", f"{_REJECT_REASON} AS reject_reason")
             counts = self._merge(staged, lookup(outline, verdicts, ["export_id"], nulls_match=True), outline)
             outcomes = pending.withColumn("outcome", F.expr("IF(dbid_count = 1, 'loaded', 'rejected')"))
-            entries = outcomes.join(counts, "export_id", "left").fillna(0, list(_ROW_COUNTS.values()))
+            entries = outcomes.join(counts, "export_id", "left").fillna(0, list(ROW_COUNTS.values()))
             commit, _ = run_together(self._spark, lambda: self.ledger.prepare(entries), self._zones.refresh)
             commit()
         release(pending)
@@ -98,7 +99,7 @@ class Repository:
         run_together(
             self._spark,
             *[partial(store, name) for name in FACT_TABLES],
-            *[partial(set_aside, name) for name in _ROW_COUNTS],
+            *[partial(set_aside, name) for name in ROW_COUNTS],
             lambda: self._merge_runs(staged["db_instances"], outline),
         )
         # Jobs see a fact only through its snapshot, so with the snapshots stored last they never see half an export.
@@ -118,13 +119,13 @@ class Repository:
 
     def _stored_rows_by_export(self, snapshots: DataFrame, reach: Reach) -> DataFrame:
         """How many rows of each table the repository holds for the exports of some snapshots."""
-        rows = [self.tables[name].read(reach).selectExpr(*SNAPSHOT_KEY, f"'{name}' AS source") for name in _ROW_COUNTS]
-        counts = [F.expr(f"count_if(source = '{name}') AS {column}") for name, column in _ROW_COUNTS.items()]
+        rows = [self.tables[name].read(reach).selectExpr(*SNAPSHOT_KEY, f"'{name}' AS source") for name in ROW_COUNTS]
+        counts = [F.expr(f"count_if(source = '{name}') AS {column}") for name, column in ROW_COUNTS.items()]
         per_snapshot = reduce(DataFrame.union, rows).groupBy(*SNAPSHOT_KEY).agg(*counts)
         return (
             lookup(per_snapshot, snapshots.select(*SNAPSHOT_KEY, "export_id"), SNAPSHOT_KEY)
             .groupBy("export_id")
-            .agg(*[F.sum(column).alias(column) for column in _ROW_COUNTS.values()])
+            .agg(*[F.sum(column).alias(column) for column in ROW_COUNTS.values()])
         )
 
 

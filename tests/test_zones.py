@@ -22,6 +22,7 @@ DAY = timedelta(days=1)
 JOBS = {
     "look-back": partial(workload.io_by_filetype, as_of=START + 2 * DAY),
     "window": partial(workload.workload_window_report, start=START + DAY, stop=START + 1.5 * DAY),
+    "extract": partial(repository.repository_extract, period=Period(START, START + DAY)),
     "latest": workload.latest_memory_settings,
     "period": partial(statements.top_statements, period=Period(START, START + DAY)),
 }
