@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,7 @@ from fleetlens.shipping import ship_package
 CHUNK_BYTES = 3 * 2**20
 # What a row, or an element of a list, counts for besides its texts.
 _ENTRY_BYTES = 64
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -31,10 +32,13 @@ def map_partitions(
 ) -> DataFrame:
     """Like :func:`map_chunks`, for a ``function`` that carries state through the chunks of a partition."""
     ship_package(rows.sparkSession)
+    _ask_for_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     target = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # With one allocator, numpy reuses what Arrow has freed, and the other way round.
+        pa.set_memory_pool(pa.system_memory_pool())
         for columns in function(chunk for batch in batches for chunk in _cut(batch)):
             arrays = [_as_array(column, field.type) for column, field in zip(columns, target, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=target)
@@ -44,12 +48,22 @@ def map_partitions(
 
 
 def return_free_memory() -> None:
-    """Hand freed memory back to the system. Both allocators would keep it for as long as the worker is reused."""
+    """Hand freed memory back to the system. The allocators would keep it for as long as the worker is reused."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)
 
 
+def _ask_for_small_batches(spark: SparkSession) -> None:
+    """Have Spark send about one chunk at a time, unless the session names a size of its own.
+
+    A batch is held twice outside the JVM's heap and up to twice in Python, and by default has up to 64 MB. Spark reads
+    the setting when a query runs, so it stays set. The margin is for the row that takes a batch over its limit.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES * 9 // 10)
+
+
 def _cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices that are not empty and that exceed ``CHUNK_BYTES`` by at most their first row."""
     sizes = np.full(batch.num_rows, _ENTRY_BYTES)
