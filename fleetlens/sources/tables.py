@@ -20,6 +20,8 @@ from fleetlens.storage import exists
 
 # A large backlog is worked off in batches of this size, so that a failure repeats only the last one.
 _BATCH_BYTES = 64 * 2**30
+# Spark would ignore a file that is a week older than the newest, and moved or restored files keep their times.
+_ANY_FILE_AGE = "36500d"
 
 # The databases that a job is to cover, by ``dbid``. None means the whole fleet.
 Databases = Sequence[int] | None
@@ -104,7 +106,7 @@ class FleetTables:
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **limit)
         # A file stream takes a folder or a pattern; a one-name pattern also admits a single file.
-        return reader.parquet(table_path(self.folder, f"{{{name}}}"))
+        return reader.option("maxFileAge", _ANY_FILE_AGE).parquet(table_path(self.folder, f"{{{name}}}"))
 
     def _whole(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.folder, name)).drop(BUCKET)
