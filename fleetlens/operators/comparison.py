@@ -11,29 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import MICROS_PER_SECOND
-from fleetlens.operators.counters import series_deltas
+from fleetlens.operators.counters import database_rises
 from fleetlens.operators.snapshots import with_times
 from fleetlens.primitives.joins import salted_lookup
 from fleetlens.primitives.ranking import top_per_group
 from fleetlens.sources.schemas import KEYS, STATISTIC_KEY
 
-# The operating system's counters describe a host, which several databases may share.
-_DATABASE_GROUPS = ("time_model", "sysstat", "event")
 _SIDES = ("before", "after")
 _MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 
 
 def statistic_rates(counters: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Per database and statistic: how many ``snapshots`` have a rise, the ``rate`` per second and its ``peak``.
-
-    A wait event counts by the microseconds waited. A counter that fell and a snapshot without length are left out.
-    """
-    amounts = counters.where(F.col("stat_group").isin(*_DATABASE_GROUPS)).withColumn(
-        "amount", F.expr("IF(stat_group = 'event', time_waited_micro, stat_value)")
-    )
+    """Per database and statistic: how many ``snapshots`` have a rise, the ``rate`` per second and its ``peak``."""
     return (
-        series_deltas(amounts, snapshots, STATISTIC_KEY, ["amount"], ["length_micros"])
-        .where("prev_snap_id + 1 = snap_id AND amount_delta >= 0 AND length_micros > 0")
+        database_rises(counters, snapshots)
         .groupBy("dbid", *STATISTIC_KEY, "snap_id")
         .agg(F.expr("sum(CAST(amount_delta AS DECIMAL(19))) AS amount"), F.max("length_micros").alias("micros"))
         .groupBy("dbid", *STATISTIC_KEY)

@@ -23,6 +23,8 @@ from fleetlens.primitives.series import distinct_with_previous, with_predecessor
 from fleetlens.sources.schemas import RUN_KEY, SNAPSHOT_KEY, STATISTIC_KEY
 
 CUMULATIVE_GROUPS = ("time_model", "sysstat", "osstat", "event")
+# The operating system's counters describe a host, which several databases may share.
+DATABASE_GROUPS = ("time_model", "sysstat", "event")
 
 
 class Statistic(NamedTuple):
@@ -126,6 +128,18 @@ def all_deltas(counters: DataFrame, snapshots: DataFrame, groups: Collection[str
     )
 
 
+def database_rises(counters: DataFrame, snapshots: DataFrame, *times: str) -> DataFrame:
+    """The rise of each database statistic as ``amount_delta``, with ``length_micros`` and any further ``times``.
+
+    A wait event counts by the microseconds waited. A counter that fell and a snapshot without length are left out.
+    """
+    amounts = counters.where(F.col("stat_group").isin(*DATABASE_GROUPS)).withColumn(
+        "amount", F.expr("IF(stat_group = 'event', time_waited_micro, stat_value)")
+    )
+    deltas = series_deltas(amounts, snapshots, STATISTIC_KEY, ["amount"], ["length_micros", *times])
+    return deltas.where("prev_snap_id + 1 = snap_id AND amount_delta >= 0 AND length_micros > 0")
+
+
 def _sampled_snapshots(counters: DataFrame, snapshots: DataFrame, statistics: Mapping[str, Statistic]) -> DataFrame:
     has_any = " OR ".join(f"has_{name}" for name in statistics)
     return sample_counters(counters, snapshots, statistics).where(has_any)

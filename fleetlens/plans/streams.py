@@ -4,11 +4,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.functions.times import Period
 from fleetlens.operators.host_metrics import BUCKET_SECONDS
+from fleetlens.operators.rollups import monthly_growth
 from fleetlens.sinks.output import OutputFolder
 from fleetlens.sources.tables import FleetTables
 from fleetlens.streaming import watermarked
 from fleetlens.streaming.counters import CounterDeltas, VcpuDailyPeaks
+from fleetlens.streaming.daily_rollup import DailyRollup
 from fleetlens.streaming.follow import append_to_table, follow
 from fleetlens.streaming.host_metrics import HostMetricBuckets
 from fleetlens.streaming.report_index import ReportIndex
@@ -74,6 +77,37 @@ def stream_vcpu_daily_peaks(
     return peaks.read()
 
 
+def workload_daily_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    within: Period | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Every statistic and wait of each instance summed up by day, in a table that outlives the snapshots' retention.
+
+    Keeps ``days`` by month and the stream's ``progress``. Only the days with news are summed up again. Returns all
+    stored days, or those that begin ``within`` a period.
+    """
+    tables, folder = FleetTables(spark, data_dir), OutputFolder(spark, output_dir).folder
+    rollup = DailyRollup(spark, folder)
+    arrivals = rollup.prepare(tables.stream("counters", files_per_batch), tables.stream("db_snapshots"))
+    follow(arrivals, lambda batch: rollup.apply(batch, tables), folder, poll_seconds)
+    return rollup.read(within or Period())
+
+
+def workload_monthly_growth(
+    spark: SparkSession, data_dir: str, *, within: Period | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """How every statistic and wait of each instance grew from month to month, also over history that has been purged.
+
+    It first brings the table of workload_daily_rollup in ``output_dir`` up to date.
+    """
+    return monthly_growth(workload_daily_rollup(spark, data_dir, within=within, output_dir=output_dir))
+
+
 def stream_report_index(
     spark: SparkSession,
     data_dir: str,

@@ -93,6 +93,10 @@ class KeyedTable:
         """Whether no upsert has completed yet."""
         return self._folder.is_new()
 
+    def stored_parts(self) -> list[str]:
+        """The parts that have any layer, from which a reader can choose its reach."""
+        return sorted(self._folder.stacks())
+
     def superseded(self) -> list[str]:
         """What new readers ignore and the table's owner may remove. A run removes only what it wrote itself."""
         return self._folder.superseded()
