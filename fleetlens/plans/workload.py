@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import join_fields, two_decimals
 from fleetlens.functions.times import Period, format_time
-from fleetlens.operators import comparison, memory, throughput, waits
+from fleetlens.operators import comparison, memory, parameters, throughput, waits
 from fleetlens.operators.counters import CUMULATIVE_GROUPS, Statistic, all_deltas
 from fleetlens.operators.snapshots import healthy, last_snapshots, recent
 from fleetlens.operators.window_report import report_page, window_figures, window_ranges, window_snapshots
@@ -36,8 +36,7 @@ def redo_rate(
     spark: SparkSession,
     data_dir: str,
     *,
-    excluded_instances: Sequence[str] = ("awr",
-    ),
+    excluded_instances: Sequence[str] = ("awr",),
     period: Period | None = None,
     dbids: Databases = None,
     output_dir: str | None = None,
@@ -199,6 +198,26 @@ def latest_memory_settings(
     return memory.settings_at(tables.around(last)["counters"], last, tables["db_instances"])
 
 
+def parameter_history(
+    spark: SparkSession, data_dir: str, *, period: Period | None = None, dbids: Databases = None
+) -> DataFrame:
+    """From when to when each parameter of each instance had which value, and whether a restart brought it."""
+    tables = FleetTables(spark, data_dir, dbids).during(period)
+    return parameters.value_periods(tables["counters"], tables["db_snapshots"])
+
+
+def cluster_parameter_drift(
+    spark: SparkSession, data_dir: str, *, max_lag: int = 24, period: Period | None = None, dbids: Databases = None
+) -> DataFrame:
+    """The cluster members whose latest parameters differ from their cluster's, so that a failover changes behaviour.
+
+    An instance whose last snapshot is more than ``max_lag`` ids behind counts as retired.
+    """
+    tables = FleetTables(spark, data_dir, dbids).during(period)
+    members = parameters.cluster_members(tables["db_snapshots"], max_lag)
+    return parameters.deviating_values(tables.around(members)["counters"], members)
+
+
 def workload_window_report(
     spark: SparkSession,
     data_dir: str,
