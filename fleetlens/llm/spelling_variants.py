@@ -112,20 +112,23 @@ def _gram_dictionary(words: DataFrame, pruning: GramPruning) -> tuple[DataFrame,
     """
     positions = words.select(F.sum(F.length("word") + 1)).first()[0] or 0
     widespread, dictionary = positions // pruning.grams_per_length, []
-    words = words.withColumn("listed", F.array().cast("array<long>"))
+    words, scratch = words.withColumn("listed", F.array().cast("array<long>")), []
 
     def count(chunk: pa.RecordBatch) -> Columns:
         return np.unique(_rings(chunk).extensions(dictionary).gram, return_counts=True)
 
     while True:
         totals = map_chunks(words, count, "gram long, words long").groupBy("gram").agg(F.sum("words").alias("words"))
-        frequent, has_others = totals.where(F.col("words") > pruning.list_size), False
+        frequent, has_others, spent = totals.where(F.col("words") > pruning.list_size), False, []
         if widespread > pruning.list_size:
             frequent = materialize(frequent)
+            spent.append(frequent)
             others = frequent.where(F.col("words") <= widespread)
             if has_others := not others.isEmpty():
                 words = materialize(_with_listed(words, dictionary, others))
+                spent, scratch = spent + scratch, [words]
         shared = frequent.where(F.col("words") > widespread).select("gram").toArrow()["gram"].to_numpy()
+        release(*spent)
         if not len(shared) and not has_others:
             return words, dictionary
         dictionary.append(np.sort(shared))

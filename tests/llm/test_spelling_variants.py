@@ -69,11 +69,13 @@ def test_no_list_is_long_even_if_all_words_share_a_long_stem_and_ending():
     assert np.unique(postings.gram, return_counts=True)[1].max() <= 24
 
 
-def test_lists_stay_short_when_the_dictionary_cannot_hold_all_frequent_grams(spark):
+def test_lists_stay_short_when_the_dictionary_cannot_hold_all_frequent_grams(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("fleetlens.storage.shared_folder", lambda _: str(tmp_path))
     spellings = ["pre" + "".join(middle) for middle in product("abcdefgh", repeat=3)]
     words = spark.createDataFrame(list(enumerate(spellings)), "id long, word string")
     listing, dictionary = _gram_dictionary(words, GramPruning(list_size=8, grams_per_length=20))
     assert max(map(len, dictionary)) <= 20 and not listing.where("size(listed) > 0").isEmpty()
+    assert len(list(tmp_path.rglob("scratch-*"))) == 1
 
     rings = Rings(pa.array(spellings))
     whole, _ = rings.decompose(dictionary_of(rings, 8))
