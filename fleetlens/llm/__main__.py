@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from fleetlens.llm.queries import JOBS, SURROGATE_KEY_SETTING, pseudonymized_texts, stored_token_ids
+from fleetlens.llm.queries import JOBS, SURROGATE_KEY_SETTING, indexed_neighbours, pseudonymized_texts, stored_token_ids
 from fleetlens.session import build_session
 from fleetlens.sinks.output import OutputFolder
 
@@ -29,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         if not os.environ.get(KEY_VARIABLE):
             parser.error(f"Surrogates need a secret key, in {KEY_VARIABLE} or in the setting {SURROGATE_KEY_SETTING}.")
         spark.conf.set(SURROGATE_KEY_SETTING, os.environ[KEY_VARIABLE])
-    own_files = {"output_dir": options.output_dir} if options.job is stored_token_ids else {}
+    own_files = {"output_dir": options.output_dir} if options.job in (stored_token_ids, indexed_neighbours) else {}
     result = options.job(spark, options.data_dir, **own_files)
     OutputFolder(spark, options.output_dir, options.data_dir).write_table(result)
 

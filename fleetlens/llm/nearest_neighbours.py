@@ -60,7 +60,22 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     """
     usable = _usable(vectors)
     n_rows = usable.count()
-    tree, placed = PartitionTree.grow(usable, _sample(usable, n_rows, settings.sample_size, seed=1)["vector"], settings)
+    tree, placed = learn_partitions(usable, n_rows, settings)
+    return calibrate(placed, n_rows, tree, settings)
+
+
+def one_per_id(vectors: DataFrame) -> DataFrame:
+    """Each ``id`` that has a usable ``vector``, with the least of them."""
+    return _usable(vectors).groupBy("id").agg(F.min("vector").alias("vector"))
+
+
+def learn_partitions(usable: DataFrame, n_rows: int, settings: TreeSettings) -> tuple[PartitionTree, DataFrame]:
+    """The partitions of ``n_rows`` usable vectors, and a scratch table of the vectors with their ``partition``."""
+    return PartitionTree.grow(usable, _sample(usable, n_rows, settings.sample_size, seed=1)["vector"], settings)
+
+
+def calibrate(placed: DataFrame, n_rows: int, tree: PartitionTree, settings: IndexSettings) -> VectorIndex:
+    """The index of the ``n_rows`` vectors that a tree has placed, with the probing that its target recall needs."""
     entries, count = placed.select("id", "vector", "partition"), settings.neighbours
     doubts = _doubts_about_neighbours(_sample(entries, n_rows, settings.trial_queries, seed=2), entries, tree, count)
     most_doubt = float(np.quantile(doubts, settings.target_recall, method="higher"))
@@ -93,7 +108,7 @@ def search(index: VectorIndex, queries: DataFrame, *, block_values: int = 2**22)
         release(visits)
         return best
 
-    asked = _usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
+    asked = one_per_id(queries)
     found = nearest(asked, index.most_doubt)
     # The few queries whose partitions hold too little are asked again, of all partitions.
     answered = found.where(F.col("rank_no") == count).select("query_id")

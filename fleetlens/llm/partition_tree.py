@@ -9,21 +9,20 @@ and not where each classifier would rather send it. It only grows on the way dow
 once. A partition's id holds the choice of each level in one byte.
 """
 
-import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.cells import meet_in_cells
 from fleetlens.llm.chunks import Columns, map_chunks
 from fleetlens.llm.router import Router, as_matrix
 from fleetlens.primitives.joins import lookup
-from fleetlens.storage import materialize, release
+from fleetlens.storage import OwnPath, child_names, literal_glob, materialize, read_bytes, release
 
 _LEVEL_BITS = 8
 _MOST_LEVELS = 7
@@ -79,6 +78,19 @@ class PartitionTree:
             entries = _one_level_down(entries, levels[-1], level, 0, settings.partition_rows)
         return cls(root, tuple(levels), settings.partition_rows), entries
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, lane_rows: int) -> Self:
+        """The tree that :meth:`save` left in a folder."""
+        levels = [f"{folder}/levels/{name}" for name in child_names(spark, f"{folder}/levels")]
+        root = Router.from_bytes(read_bytes(spark, f"{folder}/root.npz"))
+        return cls(root, tuple(spark.read.parquet(literal_glob(level)) for level in levels), lane_rows)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the classifiers to a new folder."""
+        for level, routers in enumerate(self.levels, 1):
+            routers.write.parquet(f"{folder}/levels/{level}")
+        OwnPath(spark, f"{folder}/root.npz").write_whole(self.root.to_bytes())
+
     def route(self, vectors: DataFrame, most_doubt: float = 0) -> DataFrame:
         """A stored row for each vector and each ``partition`` about which it has at most so much ``doubt``.
 
@@ -96,7 +108,7 @@ def _routers_for(sizes: DataFrame, entries: DataFrame, settings: TreeSettings) -
     def learn(drawn: pa.Table) -> pa.Table:
         sample = drawn.sort_by("lot").slice(0, settings.sample_size)
         router = settings.learn(sample["vector"].combine_chunks(), drawn["parts"][0].as_py())
-        found = pa.table({"partition": drawn["partition"][:1], "router": [pickle.dumps(router)]})
+        found = pa.table({"partition": drawn["partition"][:1], "router": [router.to_bytes()]})
         return found.slice(0, int(router.parts > 1))
 
     parts = F.least(F.ceil(4 * F.col("count") / settings.partition_rows), F.lit(settings.partitions))
@@ -119,7 +131,7 @@ def _one_level_down(rows: DataFrame, routers: DataFrame, level: int, most_doubt:
     """Replace a table of ``rows`` by one in which those of the divided partitions have moved on."""
 
     def move(block: pa.RecordBatch, lane: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        router = pickle.loads(block["router"][0].as_py())
+        router = Router.from_bytes(block["router"][0].as_py())
         return (_step(router, chunk, level, most_doubt) for chunk in lane)
 
     held = routers.withColumn("id", F.col("partition"))

@@ -20,6 +20,7 @@ from fleetlens.llm.nearest_neighbours import build_index, search
 from fleetlens.llm.packing import cut_pieces, pack_pieces, shards_for
 from fleetlens.llm.quality import assess_quality
 from fleetlens.llm.spelling_variants import group_spelling_variants, letter_runs
+from fleetlens.llm.stored_index import StoredIndex
 from fleetlens.llm.surrogates import replace_personal_data
 from fleetlens.llm.token_store import read_token_store, with_binary_ids, write_token_store
 from fleetlens.llm.tokenization import Encoding
@@ -127,6 +128,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, *, query_step: int =
     return search(build_index(vectors), vectors.where(F.col("vec_id") % query_step == 0))
 
 
+def indexed_neighbours(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Add the vectors to the stored index, and give each of them its ten nearest among all that were ever added."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    stored = StoredIndex(spark, f"{output_dir or fresh_folder(spark, 'output')}/index")
+    stored.update(vectors)
+    return search(build_index(vectors) if stored.is_new() else stored.open(), vectors)
+
+
 def conversation_audits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults of each conversation, and the cheapest edits that repair its structure."""
     return repair_conversations(read_table(spark, data_dir, "conversations")).report()
@@ -155,7 +164,7 @@ DOCUMENT_JOBS = (
     packed_pieces,
     stored_token_ids,
 )
-JOBS = (*DOCUMENT_JOBS, nearest_embeddings, conversation_audits, repaired_turns, spelling_groups)
+JOBS = (*DOCUMENT_JOBS, nearest_embeddings, indexed_neighbours, conversation_audits, repaired_turns, spelling_groups)
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -5,6 +5,7 @@ the distribution of parts among itself and its neighbours, so the second and thi
 """
 
 from dataclasses import dataclass
+from io import BytesIO
 from typing import Self
 
 import numpy as np
@@ -48,6 +49,18 @@ class Router:
             router._learn(points, np.column_stack([labels, labels[graph]]), dice)
         return router
 
+    @classmethod
+    def from_bytes(cls, content: bytes) -> Self:
+        """The inverse of :meth:`to_bytes`."""
+        with np.load(BytesIO(content), allow_pickle=False) as arrays:
+            return cls(arrays["centre"], float(arrays["scale"]), arrays["to_hidden"], arrays["to_parts"])
+
+    def to_bytes(self) -> bytes:
+        """The weights as plain arrays, so that reading them back runs no stored code."""
+        buffer = BytesIO()
+        np.savez(buffer, **vars(self))
+        return buffer.getvalue()
+
     @property
     def parts(self) -> int:
         return self.to_parts.shape[1]
