@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.times import HOUR, at, micros_between, seconds_between, truncate_time, whole_seconds_between
 from fleetlens.primitives.joins import lookup
-from fleetlens.primitives.series import distinct_with_previous
-from fleetlens.sources.schemas import FACT_TABLES, INSTANCE_KEY, KEYS, RUN_KEY, SNAPSHOT_KEY
+from fleetlens.primitives.series import distinct_with_previous, merge_ranges
+from fleetlens.sources.schemas import FACT_TABLES, INSTANCE_KEY, KEYS, RUN_KEY, SNAPSHOT_KEY, STATISTIC_KEY
 
 
 def healthy(snapshots: DataFrame) -> DataFrame:
@@ -99,6 +99,27 @@ def history_gaps(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def missing_ranges(counters: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each database's longest ranges of ids, ``low_snap`` to ``high_snap``, in all of which an instance lacks a row.
+
+    A range ``lacks_snapshots`` if an id between two snapshots, or one that has counters, has no snapshot. It
+    ``lacks_counters`` if a statistic has no row at an id between two of its rows. No range is spelled out id by id.
+    """
+
+    def holes(rows: DataFrame, *series: str) -> DataFrame:
+        steps = distinct_with_previous(rows.select(*series, "snap_id"), series, "snap_id")
+        between = steps.selectExpr("dbid", "previous.snap_id + 1 AS low_snap", "snap_id - 1 AS high_snap")
+        return between.where("low_snap <= high_snap")
+
+    orphans = lookup(counters.select(*SNAPSHOT_KEY).distinct(), snapshots, SNAPSHOT_KEY, "left_anti")
+    no_snapshot = holes(snapshots, *INSTANCE_KEY).union(orphans.select("dbid", "snap_id", "snap_id"))
+    no_counter = holes(counters, *INSTANCE_KEY, *STATISTIC_KEY)
+    flagged = no_snapshot.selectExpr("*", "true AS lacks_snapshots", "false AS lacks_counters").union(
+        no_counter.selectExpr("*", "false", "true")
+    )
+    return merge_ranges(flagged, ["dbid"], "low_snap", "high_snap", lacks_snapshots=F.max, lacks_counters=F.max)
+
+
 def snapshot_ranges(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add ``begin_snap`` and ``end_snap`` to distinct requests ``(dbid, start_time, stop_time, ...)``.
 

@@ -16,6 +16,7 @@ from fleetlens.functions.times import epoch_micros, format_time, from_epoch_micr
 from fleetlens.operators.constraints import check_texts, check_unique
 from fleetlens.operators.counters import spread_statistics, with_rises
 from fleetlens.operators.cpu import CPU_STATISTICS, DB_TIME, HEADROOM
+from fleetlens.operators.revisions import corrections
 from fleetlens.operators.snapshots import healthy, id_spans, with_length, with_names, within_spans
 from fleetlens.primitives.joins import lookup
 from fleetlens.sinks.append_tables import AppendTable
@@ -180,12 +181,9 @@ class RedoTable:
 
     def apply(self, spools: DataFrame) -> None:
         """Take in a batch of spool files, whole or in pieces."""
-        lines = explode_lines(spools, "file_path", "mtime")
-        records = self._FORMAT.read_strictly(lines.where(self._FORMAT.has_all_fields(self._FORMAT.split("line"))))
-        checked = materialize(check_texts(records, _NAME_LENGTHS | {"snap_date": 14}))
+        checked = materialize(self._checked(spools))
         winners = (
-            checked.where("reject_reason IS NULL")
-            .withColumn("redo_mo_s", F.col("redo_bytes_s") / MIB)
+            self._accepted(checked)
             .groupBy(*self.KEY)
             .agg(F.max(F.struct(*self._ORIGIN, *self._VALUES)).alias("latest"))
             .select(*self.KEY, "latest.*")
@@ -201,6 +199,21 @@ class RedoTable:
         """The current rows, without their origin."""
         return self.table.read().select(*self.KEY, *self._VALUES)
 
+    @classmethod
+    def corrections_in(cls, spools: DataFrame) -> DataFrame:
+        """The accepted records of some spools that replace an earlier one with other values."""
+        return corrections(cls._accepted(cls._checked(spools)), cls.KEY, cls._VALUES, cls._ORIGIN)
+
+    @classmethod
+    def _checked(cls, spools: DataFrame) -> DataFrame:
+        lines = explode_lines(spools, "file_path", "mtime")
+        records = cls._FORMAT.read_strictly(lines.where(cls._FORMAT.has_all_fields(cls._FORMAT.split("line"))))
+        return check_texts(records, _NAME_LENGTHS | {"snap_date": 14})
+
+    @staticmethod
+    def _accepted(checked: DataFrame) -> DataFrame:
+        return checked.where("reject_reason IS NULL").withColumn("redo_mo_s", F.col("redo_bytes_s") / MIB)
+
 
 def _affected(news: DataFrame, stored: DataFrame, runs: DataFrame) -> DataFrame:
     """The named samples that are next to some news, or have the name and snapshot id of one that is."""

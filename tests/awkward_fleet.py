@@ -39,7 +39,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """All tables, as lists of rows."""
     dice = _Dice(seed)
     tables = _workload(dice) | _administration(dice) | _stays(dice) | {"host_files": _host_files(dice)}
-    tables["host_files"] += _connection_logs(dice)
+    tables["host_files"] += _connection_logs(dice) + _overlapping_spools(_Dice(seed))
     return tables | {"backup_piece_logs": _piece_logs(dice)}
 
 
@@ -256,6 +256,21 @@ def _piece_logs(dice: _Dice) -> list[dict]:
     return dice.with_copies(rows)
 
 
+def _overlapping_spools(dice: _Dice) -> list[dict]:
+    """Spools, some of the same age, that repeat and correct the records of a few keys."""
+
+    def record() -> str:
+        snap, dbid, secs = dice.pick("7", "007", "8"), dice.pick(1, 1, 1, 2), dice.pick(3600, 3600, 1800)
+        return f"spooler|{snap}|{dbid}|A|20240130-08:00|{secs}|{dice.pick('', '0', '-0', '.5', '0.50', '9', 'NA')}"
+
+    listed = {"host_name": "spooler", "size_bytes": 500}
+    return [
+        {"file_path": f"/overlap/{at}.lst", "mtime": datetime(2024, 1, 30, at % 2), **listed}
+        | {"file_text": dice.text([record() for _ in range(12)])}
+        for at in range(4)
+    ]
+
+
 def _connection_logs(dice: _Dice) -> list[dict]:
     def line() -> str:
         fields = [

@@ -32,10 +32,12 @@ def test_job_matches_its_definition_on_an_awkward_fleet(spark, awkward_dir, sett
 @pytest.mark.parametrize(
     "name",
     [
+        "cluster_parameter_drift",
         "host_migration_groups",
         "inventory_export",
         "listener_client_inventory",
         "listener_log_archive",
+        "redo_table_corrections",
         "redo_table_upsert",
         "repository_load",
         "snapshot_retention",
@@ -46,6 +48,7 @@ def test_job_matches_its_definition_on_an_awkward_fleet(spark, awkward_dir, sett
         "vcpu_next_day_forecast",
         "vcpu_smooth_curve",
         "vcpu_table_upsert",
+        "workload_monthly_growth",
         "workload_window_report",
     ],
 )
