@@ -7,7 +7,9 @@ can therefore write and read members as if they were lines, and carry them into
 """
 
 import gzip
+import os
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -18,7 +20,8 @@ from pyspark.sql.types import StructType
 
 from fleetlens.sinks.append_tables import empty_frame
 from fleetlens.sinks.keyed_table import KeyedTable
-from fleetlens.storage import OwnPath, child_names, exists, literal_glob, make_folder, move
+from fleetlens.sinks.mounted_files import gather_records, mounted_path, move_mounted, stage_records, staged_in
+from fleetlens.storage import OwnPath, child_names, exists, literal_glob, make_folder, move, release
 
 # The header of a member without and with a comment, and what follows the header if the member is empty (RFC 1952).
 _PLAIN_HEADER = bytes.fromhex("1f8b 08 00 00000000 00 ff")
@@ -32,6 +35,8 @@ _STILL_PACKED = {
     "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".gz",
 }
 _OWNER_DIGITS, _POSITION_DIGITS = 32, 16
+# A move mostly waits for the storage.
+_MOVES_AT_ONCE = 8
 
 
 def owner_of(*key: Column | str) -> Column:
@@ -90,8 +95,9 @@ class GzipFiles:
 
     def __init__(self, spark: SparkSession, folder: str, name: str, index: KeyedTable) -> None:
         """``index`` needs a column ``staged_in``, which is filled here."""
-        self._spark, self._index = spark, index
+        self._spark, self._index, self._name = spark, index, name
         self._path, self._staging, self._superseded = (f"{folder}/{part}" for part in (name, "staging", "superseded"))
+        self._mounted = mounted_path(spark, folder)
 
     def members(self, files: DataFrame) -> DataFrame:
         """``owner``, ``position`` and ``member`` for all members of the files whose relative paths a column holds."""
@@ -107,41 +113,70 @@ class GzipFiles:
         """
         attempt = uuid4().hex
         staging = OwnPath(self._spark, f"{self._staging}/{attempt}")
-        # A fixed number of tasks, because opening many small files costs more than their bytes suggest.
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        dealt = members.withColumn("file", F.concat(file, F.lit(".new"))).repartition(tasks, "file")
-        ordered = dealt.sortWithinPartitions("file", *order)
-        writer = ordered.select("file", F.col("member").cast("string")).write.partitionBy("file")
-        writer.options(**_AS_LINES, compression="none", maxRecordsPerFile=0).text(staging.path)
-        self._index.upsert(entries_of(self._members_in([staging.path])).withColumn("staged_in", F.lit(attempt)))
+
+        def records(name: Column) -> DataFrame:
+            ordered = self._dealt(members.withColumn("file", name), "file").sortWithinPartitions("file", *order)
+            return ordered.select("file", F.col("member").alias("record"))
+
+        def enter(written: DataFrame) -> None:
+            self._index.upsert(entries_of(written).withColumn("staged_in", F.lit(attempt)))
+
+        if self._mounted:
+            paths = stage_records(records(file), f"{self._mounted}/staging/{attempt}", _SEPARATOR)
+            gathered = gather_records(self._dealt(paths, "path"), _SEPARATOR)
+            enter(self._members_of(gathered))
+            release(paths, gathered)
+        else:
+            lines = records(F.concat(file, F.lit(".new"))).withColumn("record", F.col("record").cast("string"))
+            writer = lines.write.partitionBy("file")
+            writer.options(**_AS_LINES, compression="none", maxRecordsPerFile=0).text(staging.path)
+            enter(self._members_in([staging.path]))
         self._publish(attempt)
         staging.remove()
 
     def resume(self) -> None:
         """Move into place whatever an interrupted run had entered in the index."""
-        if attempts := [name for name in child_names(self._spark, self._staging) if self._staged_files(name)]:
+        if attempts := [name for name in child_names(self._spark, self._staging) if self._staged_folders(name)]:
             entered = self._index.read().where(F.col("staged_in").isin(attempts)).select("staged_in").distinct()
             for row in entered.collect():
                 self._publish(row.staged_in)
 
+    def _dealt(self, rows: DataFrame, file: str) -> DataFrame:
+        """A fixed number of tasks, because opening many small files costs more than their bytes suggest."""
+        return rows.repartition(int(self._spark.conf.get("spark.sql.shuffle.partitions")), file)
+
     def _publish(self, attempt: str) -> None:
+        def publish(folder: str) -> None:
+            (self._publish_share if folder.startswith("task=") else self._publish_file)(attempt, folder)
+
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(publish, self._staged_folders(attempt)))
+
+    def _publish_share(self, attempt: str, folder: str) -> None:
+        for file, staged in staged_in(f"{self._mounted}/staging/{attempt}/{folder}").items():
+            if os.path.exists(target := f"{self._mounted}/{self._name}/{file}"):
+                move_mounted(target, f"{self._mounted}/superseded/{attempt}/{file}.old")
+            move_mounted(staged, target)
+
+    def _publish_file(self, attempt: str, folder: str) -> None:
         def move_to(source: str, target: str) -> None:
             make_folder(self._spark, target.rpartition("/")[0])
             move(self._spark, source, target)
 
-        for file, staged in self._staged_files(attempt).items():
+        file, staged = unquote(folder.removeprefix("file=").removesuffix(".new")), f"{self._staging}/{attempt}/{folder}"
+        for part in child_names(self._spark, staged):
             if exists(self._spark, f"{self._path}/{file}"):
                 move_to(f"{self._path}/{file}", f"{self._superseded}/{attempt}/{file}.old")
-            move_to(staged, f"{self._path}/{file}")
+            move_to(f"{staged}/{part}", f"{self._path}/{file}")
+
+    def _staged_folders(self, attempt: str) -> list[str]:
+        """One folder per task in a mounted folder, and one per file where Spark's writer has staged them."""
+        names = child_names(self._spark, f"{self._staging}/{attempt}")
+        return [name for name in names if name.startswith(("task=", "file="))]
 
-    def _staged_files(self, attempt: str) -> dict[str, str]:
-        folder = f"{self._staging}/{attempt}"
-        return {
-            unquote(name.removeprefix("file=").removesuffix(".new")): f"{folder}/{name}/{part}"
-            for name in child_names(self._spark, folder)
-            if name.startswith("file=")
-            for part in child_names(self._spark, f"{folder}/{name}")
-        }
+    def _members_of(self, gathered: DataFrame) -> DataFrame:
+        large = [f"file:{row.large_path}" for row in gathered.select("large_path").dropna().collect()]
+        return _labelled(gathered.select("record").dropna()).union(self._members_in(large))
 
     def _members_in(self, paths: Sequence[str]) -> DataFrame:
         if paths:
@@ -149,10 +184,15 @@ class GzipFiles:
             lines = reader.text([literal_glob(path) for path in paths])
         else:
             lines = empty_frame(self._spark, StructType.fromDDL("value string"))
-        member, start = F.col("value").cast("binary"), len(_COMMENTED_HEADER) + 1
-        position = F.substring(member, start + _OWNER_DIGITS, _POSITION_DIGITS).cast("string")
-        return lines.where("value != ''").select(
-            F.substring(member, start, _OWNER_DIGITS).cast("string").alias("owner"),
-            position.try_cast("bigint").alias("position"),
-            member.alias("member"),
-        )
+        return _labelled(lines.where("value != ''").select(F.col("value").cast("binary").alias("record")))
+
+
+def _labelled(records: DataFrame) -> DataFrame:
+    """Each ``record`` as a ``member``, with the ``owner`` and ``position`` that its header names."""
+    start = len(_COMMENTED_HEADER) + 1
+    position = F.substring("record", start + _OWNER_DIGITS, _POSITION_DIGITS).cast("string")
+    return records.select(
+        F.substring("record", start, _OWNER_DIGITS).cast("string").alias("owner"),
+        position.try_cast("bigint").alias("position"),
+        F.col("record").alias("member"),
+    )

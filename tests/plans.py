@@ -14,7 +14,7 @@ def plan_of(rows: DataFrame) -> str:
 
 @contextmanager
 def task_totals(spark: SparkSession) -> Iterator[dict[str, int]]:
-    """After the block, the dictionary has the rows that its tasks ``read`` from files and ``shuffled``."""
+    """After the block, the dictionary has its ``tasks``, and the rows that they ``read`` and ``shuffled``."""
     context, group, totals = spark.sparkContext, uuid4().hex, {}
     context.setLocalProperty("spark.jobGroup.id", group)
     yield totals
@@ -25,3 +25,4 @@ def task_totals(spark: SparkSession) -> Iterator[dict[str, int]]:
     stages = [store.lastStageAttempt(stage) for stage in stage_ids if tracker.getStageInfo(stage)]
     totals["read"] = sum(stage.inputRecords() for stage in stages)
     totals["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
+    totals["tasks"] = sum(stage.numCompleteTasks() for stage in stages)

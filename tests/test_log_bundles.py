@@ -11,12 +11,15 @@ from random import Random
 import pytest
 from pyspark.errors import PySparkException
 
+from fleetlens import storage
 from fleetlens.plans.hosts import bundled_error_codes, capture_error_scan, monthly_log_bundles, search_log_bundles
 from fleetlens.sinks.gzip_files import _SEPARATOR, GzipFiles
 from fleetlens.sinks.keyed_table import KeyedTable
+from fleetlens.sinks.mounted_files import move_mounted
 from fleetlens.sources.tables import FleetTables
 from fleetlens.stores.log_bundles import LogBundles
 from tests.data import START, host_file, write_tables
+from tests.plans import task_totals
 
 LATER, NEXT_MONTH = START + timedelta(hours=1), START + timedelta(days=5)
 
@@ -143,3 +146,39 @@ def test_a_folder_of_large_empty_and_binary_files_is_bundled_on_any_storage(spar
         assert (piece.bytes_before, piece.lines_before) == (len(so_far), so_far.count(b"\n"))
         restored[name] += piece.content
     assert restored == contents
+
+
+def test_many_bundles_cost_neither_a_task_nor_a_call_to_hadoop_each(spark, deliver, monkeypatch, out):
+    located, locate = [], storage._locate
+    monkeypatch.setattr(storage, "_locate", lambda session, path: located.append(path) or locate(session, path))
+    with task_totals(spark) as totals:
+        deliver(*[host_file(f"/{number}.log", str(number), host_name=f"host{number}") for number in range(400)])
+    assert totals["tasks"] < 200 and len(located) < 200
+    assert originals(spark, out) == {f"{number}.log": b"%d" % number for number in range(400)}
+    assert len(unpacked(out)) == 400
+
+
+def test_small_and_large_bundles_that_hadoop_wrote_are_carried_on_when_mounted(
+    spark, deliver, tmp_path, in_a_store, monkeypatch, out
+):
+    monkeypatch.setattr("fleetlens.sinks.mounted_files._LARGE_BYTES", 500)
+    large = Random(0).randbytes(1000).hex()
+    first = write_tables(tmp_path / "first", host_files=[host_file("/a.log", large), host_file("/c.cap", "c")])
+    monthly_log_bundles(spark, first, output_dir=in_a_store(out))
+    deliver(host_file("/b.log", "b"), host_file("/d.cap", "d"))
+    assert originals(spark, out) == {"a.log": large.encode(), "b.log": b"b", "c.cap": b"c", "d.cap": b"d"}
+    assert {row.value for row in spark.read.text(f"{out}/bundles").collect()} == {large, "b", "c", "d"}
+
+
+def test_a_run_that_stops_between_two_moves_is_finished_by_the_next(spark, deliver, monkeypatch, out):
+    def move_and_stop(source: str, target: str):
+        move_mounted(source, target)
+        raise InterruptedError
+
+    deliver(host_file("/a.log", "a"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("fleetlens.sinks.gzip_files.move_mounted", move_and_stop)
+        deliver(host_file("/b.log", "b"))
+    deliver(host_file("/b.log", "b"))
+    assert list(unpacked(out).values()) == [b"a\nb\n"]
+    assert [gzip.decompress(file.read_bytes()) for file in Path(out, "superseded").rglob("*.old")] == [b"a\n"]
