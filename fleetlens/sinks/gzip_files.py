@@ -101,6 +101,9 @@ class GzipFiles:
 
     def members(self, files: DataFrame) -> DataFrame:
         """``owner``, ``position`` and ``member`` for all members of the files whose relative paths a column holds."""
+        if self._mounted:
+            paths = files.toDF("file").select(F.concat(F.lit(f"{self._mounted}/{self._name}/"), "file").alias("path"))
+            return self._members_of(gather_records(self._dealt(paths, "path").distinct(), _SEPARATOR))
         paths = [f"{self._path}/{row[0]}" for row in files.distinct().collect()]
         return self._members_in(paths)
 

@@ -182,3 +182,13 @@ def test_a_run_that_stops_between_two_moves_is_finished_by_the_next(spark, deliv
     deliver(host_file("/b.log", "b"))
     assert list(unpacked(out).values()) == [b"a\nb\n"]
     assert [gzip.decompress(file.read_bytes()) for file in Path(out, "superseded").rglob("*.old")] == [b"a\n"]
+
+
+def test_many_bundles_are_searched_by_a_few_tasks(spark, data_folder, out):
+    files = [host_file(f"/{number}.log", f"ORA-{number}", host_name=f"host{number}") for number in range(400)]
+    with task_totals(spark) as totals:
+        found = bundled_error_codes(spark, data_folder(host_files=files), output_dir=out).collect()
+    assert totals["tasks"] < 200
+    assert sorted(found) == sorted(
+        (f"host{number}", "log", "2024-01", f"ORA-{number}", 1, 1, f"/{number}.log", 1, 1) for number in range(400)
+    )
