@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.times import HOUR, at, micros_between, seconds_between, truncate_time, whole_seconds_between
 from fleetlens.primitives.joins import lookup
 from fleetlens.primitives.series import distinct_with_previous, merge_ranges
+from fleetlens.primitives.sizing import tasks_for
 from fleetlens.sources.schemas import FACT_TABLES, INSTANCE_KEY, KEYS, RUN_KEY, SNAPSHOT_KEY, STATISTIC_KEY
 
 
@@ -160,18 +161,25 @@ def snapshot_ranges(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def fact_quality(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per fact table and database: its rows, the surplus copies, and the distinct rows without a snapshot."""
-    per_snapshot = [
-        tables[name]
-        .groupBy(*KEYS[name])
-        .count()
-        .groupBy(F.lit(name).alias("table_name"), *SNAPSHOT_KEY)
-        .agg(F.sum("count").alias("delivered"), F.count("*").alias("different"))
-        for name in FACT_TABLES
-    ]
-    known = tables["db_snapshots"].select(*SNAPSHOT_KEY).distinct().withColumn("is_known", F.lit(True))
+    """Per fact table and database: its rows, the surplus copies, and the distinct rows without a snapshot.
+
+    Nearly every key is different, so counting them where they are read would only fill each task's memory. The keys
+    are first dealt out by snapshot, to as many tasks as their number needs, and meet their snapshots there.
+    """
+    known = tables["db_snapshots"].selectExpr(*SNAPSHOT_KEY, "true AS is_snapshot").dropna()
+
+    def per_snapshot(name: str) -> DataFrame:
+        keys = tables[name].selectExpr(*KEYS[name], "false AS is_snapshot").unionByName(known, allowMissingColumns=True)
+        counts = keys.repartition(tasks_for(keys), *SNAPSHOT_KEY).groupBy(keys.columns).count()
+        return counts.groupBy(F.lit(name).alias("table_name"), *SNAPSHOT_KEY).agg(
+            F.expr("sum(IF(is_snapshot, 0, count)) AS delivered"),
+            F.expr("count_if(NOT is_snapshot) AS different"),
+            F.expr("bool_or(is_snapshot) AS is_known"),
+        )
+
     return (
-        lookup(reduce(DataFrame.union, per_snapshot), known, SNAPSHOT_KEY, "left")
+        reduce(DataFrame.union, map(per_snapshot, FACT_TABLES))
+        .where("different > 0")
         .groupBy("table_name", "dbid")
         .agg(
             F.expr("sum(delivered) AS row_count"),
