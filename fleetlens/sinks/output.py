@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from fleetlens.storage import child_names, fresh_folder, is_inside
+from fleetlens.storage import child_names, exists, fresh_folder, is_inside
 
 logger = logging.getLogger(__name__)
 
@@ -60,9 +60,13 @@ class OutputFolder:
         path = f"{self.folder}/{name}"
         if self._source and is_inside(self._spark, self._source, path):
             raise ValueError(f"Writing to {path} could replace the input in {self._source}.")
+        # A fixed number of tasks, because Spark would judge the pages by their bytes and leave all files to one.
+        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = rows.select(*key, page.alias("page")).repartition(tasks, *key).write.partitionBy(*key)
+        # To overwrite, the driver exchanges the folders one by one. A new folder has none to exchange.
+        mode = "overwrite" if exists(self._spark, path) else "errorifexists"
         # Only Spark's CSV writer can choose a file extension. It adds nothing to text without tabs and quotes.
-        writer = rows.select(*key, page.alias("page")).repartition(*key).write.partitionBy(*key)
-        writer.options(partitionOverwriteMode="dynamic", extension="htm").csv(path, mode="overwrite", sep="\t")
+        writer.options(partitionOverwriteMode="dynamic", extension="htm").csv(path, mode=mode, sep="\t")
 
     def _replaceable_path(self, name: str) -> str:
         """The location of one result, checked to hold neither the job's input nor anyone else's files."""

@@ -64,3 +64,13 @@ def test_snapshot_ranges_of_own_requests_may_be_open_ended(spark, folder):
     requests = spark.createDataFrame(rows * 2, schema)
     ranges = report_snapshot_ranges(spark, folder, requests=requests).select("ticket", "begin_snap", "end_snap")
     assert_same_rows(ranges.collect(), [(0, 2, 4), (1, 2, 6), (2, None, None), (3, None, None)])
+
+
+def test_the_pages_of_a_fleet_are_written_by_many_tasks(spark, data_folder, settings, out):
+    settings({"spark.sql.shuffle.partitions": "4"})
+    snapshots = [snapshot(i, dbid=dbid) for dbid in range(40) for i in (2, 4)]
+    fleet = data_folder(db_snapshots=snapshots, counters=[], sql_stats=[])
+    for _ in range(2):
+        workload_window_report(spark, fleet, **WINDOW, output_dir=out)
+        tasks = [page.name.split("-")[1] for page in Path(out).rglob("*.htm")]
+        assert len(tasks) == 40 and len(set(tasks)) == 4
