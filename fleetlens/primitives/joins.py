@@ -6,6 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Some tens of MB, for rows of a few numbers.
+_MOST_BROADCAST_ROWS = 2**19
+
 
 def lookup(
     rows: DataFrame,
@@ -48,3 +51,8 @@ def salted_lookup(
     salted = rows.withColumn("_salt", F.expr(f"pmod(hash({by}), {salts})"))
     repeated = other.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     return lookup(salted, repeated, [*keys, "_salt"], condition=condition).drop("_salt")
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count some stored, narrow rows, and have them broadcast if they are few. More are joined like any table."""
+    return F.broadcast(rows) if rows.count() <= _MOST_BROADCAST_ROWS else rows

@@ -8,13 +8,15 @@ import secrets
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.primitives.joins import lookup
+from fleetlens.primitives.sizing import tasks_for
 from fleetlens.sinks.buckets import DatabaseBuckets, Reach
-from fleetlens.sources.schemas import BUCKET
+from fleetlens.sinks.snapshot_days import SnapshotDays
+from fleetlens.sources.schemas import BUCKET, SNAPSHOT_KEY
 from fleetlens.storage import child_names, exists, literal_glob
 
 
@@ -57,15 +59,23 @@ class AppendTable:
         else:
             _append(rows.sortWithinPartitions(self.key).write, self.path)
 
-    def append_by_day(self, rows: DataFrame, reach: Reach) -> None:
-        """Like :meth:`append_new`, for a table in buckets and rows that have copies and an extra column ``day``.
+    def append_by_day(self, rows: DataFrame, days: SnapshotDays, reach: Reach) -> None:
+        """Like :meth:`append_new`, for a table in buckets and rows that have copies. Only those of ``days`` are added.
 
-        One range sort drops the copies and gives each file a stretch of time, which lets a zone map skip it.
+        The rows are shuffled once, by a range sort on their estimated day. It brings them to their snapshots, drops the
+        copies and gives each file a stretch of time, which lets a zone map skip it.
         """
-        order = [BUCKET, "day", "dbid", "snap_id"]
-        absent = lookup(rows, self.read(reach), self.key, "left_anti").select(*self.schema.names, "day")
-        ranged = absent.withColumn(BUCKET, self._buckets.value).repartitionByRange(*order).distinct()
-        _append(ranged.sortWithinPartitions(order).drop("day").write.partitionBy(BUCKET), self.path)
+        place = [BUCKET, "estimated_day", "dbid", "snap_id"]
+        near = days.estimate(rows.select(self.schema.names))
+        absent = lookup(near, self.read(reach), self.key, "left_anti")
+        snapshots = days.estimate(days.snapshots.selectExpr(*SNAPSHOT_KEY, "day", "true AS is_snapshot"))
+        both = absent.unionByName(snapshots, allowMissingColumns=True).withColumn(BUCKET, self._buckets.value)
+        ranged = both.repartitionByRange(tasks_for(near), *place).distinct()
+        snapshot = Window.partitionBy(*place, "instance_number")
+        found = {"day": F.max("day").over(snapshot), "has_snapshot": F.max("is_snapshot").over(snapshot)}
+        dated = ranged.withColumns(found).where("has_snapshot AND is_snapshot IS NULL")
+        ordered = dated.sortWithinPartitions(BUCKET, "day", "dbid", "snap_id")
+        _append(ordered.select(*self.schema.names, BUCKET).write.partitionBy(BUCKET), self.path)
 
 
 class DayTable:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from fleetlens.actions import run_together
 from fleetlens.functions.columns import fingerprint
-from fleetlens.primitives.joins import lookup
+from fleetlens.primitives.joins import broadcast_if_few, lookup
 from fleetlens.sinks.append_tables import AppendTable
 from fleetlens.sinks.buckets import DatabaseBuckets, Reach
 from fleetlens.sinks.keyed_table import KeyedTable
+from fleetlens.sinks.snapshot_days import SnapshotDays
 from fleetlens.sources.schemas import FACT_TABLES, KEYS, RUN_KEY, SCHEMAS, SNAPSHOT_KEY, table_path
 from fleetlens.sources.zones import FileZones
 from fleetlens.storage import materialize, release
@@ -64,9 +65,10 @@ class Repository:
     def load(self, staged: Mapping[str, DataFrame]) -> DataFrame:
         """Merge every staged export that holds exactly one database, and report on all of them.
 
-        An export whose digest is in the ledger costs one scan, and none of its facts is shuffled or written. The
-        ledger takes the others in one commit, after all five tables have their rows. A load that stopped before is
-        resumed by repeating it, since rows that are already there are skipped.
+        An export whose digest is in the ledger is only scanned. None of its facts is written, and they are shuffled
+        only if they lie between new snapshots of their instance. The ledger takes the others in one commit, after all
+        five tables have their rows. A load that stopped before is resumed by repeating it, since rows that are already
+        there are skipped.
         """
         outline = materialize(_outline(staged))
         exports, entered = _export_digests(outline), self.ledger.read()
@@ -88,13 +90,18 @@ class Repository:
             lambda: materialize(judged.where("reject_reason IS NULL").select(*SNAPSHOT_KEY, "export_id", "day")),
             lambda: materialize(judged.where("reject_reason IS NOT NULL").select(*SNAPSHOT_KEY, "reject_reason")),
         )
-        reach = self._buckets.reach(accepted, snapshots_around=0)
+        reach, days, reasons = run_together(
+            self._spark,
+            lambda: self._buckets.reach(accepted, snapshots_around=0),
+            lambda: SnapshotDays.of(accepted),
+            lambda: broadcast_if_few(refused),
+        )
 
         def store(name: str) -> None:
-            self.tables[name].append_by_day(lookup(staged[name], accepted.drop("export_id"), SNAPSHOT_KEY), reach)
+            self.tables[name].append_by_day(staged[name], days, reach)
 
         def set_aside(name: str) -> None:
-            self.set_aside[name].append_new(lookup(staged[name], refused, SNAPSHOT_KEY).distinct())
+            self.set_aside[name].append_new(lookup(staged[name], reasons, SNAPSHOT_KEY).distinct())
 
         run_together(
             self._spark,
@@ -104,7 +111,7 @@ class Repository:
         )
         # Jobs see a fact only through its snapshot, so with the snapshots stored last they never see half an export.
         store("db_snapshots")
-        release(refused)
+        release(refused, days.spans)
         return self._stored_rows_by_export(accepted, reach)
 
     def _merge_runs(self, instances: DataFrame, outline: DataFrame) -> None:

@@ -19,7 +19,8 @@ from fleetlens.storage import materialize, release, shared_folder
 from fleetlens.stores.repository import Repository
 from fleetlens.stores.result_tables import RedoTable, VcpuTable, arrival_batches
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.data import START, cpu_counters, host_file, only_bucket_of, read_rows, run, snapshot, write_tables
+from tests.data import START, counter, cpu_counters, host_file, only_bucket_of, read_rows, run, snapshot, write_tables
+from tests.plans import task_totals
 
 
 def test_a_day_table_reads_only_the_days_asked_for(spark, out):
@@ -104,6 +105,17 @@ def test_every_staged_row_is_either_loaded_or_set_aside(spark, awkward_dir, out)
     assert assert_matches_sql(counter_deltas(spark, out), out, definition("counter_deltas"))
 
 
+def test_a_load_shuffles_each_fact_once_even_if_its_snapshots_cannot_be_broadcast(spark, data_folder, settings, out):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    facts = [counter(i, "sysstat", f"statistic {number}", i) for i in range(50) for number in range(200)]
+    tables = {"db_snapshots": [snapshot(i) for i in range(50)], "db_instances": [run()], "counters": facts + facts[:9]}
+    folder = data_folder(**tables, io_counters=[], sql_stats=[])
+    with task_totals(spark) as totals:
+        report = repository.repository_load(spark, folder, output_dir=out).collect()
+    assert report == [(1, 1, "loaded", 50, len(facts), 0, 0)]
+    assert len(facts) < totals["shuffled"] < 1.2 * len(facts)
+
+
 @pytest.mark.parametrize("count", [1, 2, 50])
 def test_batches_hold_every_row_once(spark, awkward_dir, count):
     snapshots = FleetTables(spark, awkward_dir)["db_snapshots"]
