@@ -37,6 +37,8 @@ _STILL_PACKED = {
 _OWNER_DIGITS, _POSITION_DIGITS = 32, 16
 # A move mostly waits for the storage.
 _MOVES_AT_ONCE = 8
+# Spark's reader lists this many files without a task for each, and needs no scratch copy of them.
+_FEW_FILES = 32
 
 
 def owner_of(*key: Column | str) -> Column:
@@ -101,7 +103,7 @@ class GzipFiles:
 
     def members(self, files: DataFrame) -> DataFrame:
         """``owner``, ``position`` and ``member`` for all members of the files whose relative paths a column holds."""
-        if self._mounted:
+        if self._mounted and files.distinct().count() > _FEW_FILES:
             paths = files.toDF("file").select(F.concat(F.lit(f"{self._mounted}/{self._name}/"), "file").alias("path"))
             return self._members_of(gather_records(self._dealt(paths, "path").distinct(), _SEPARATOR))
         paths = [f"{self._path}/{row[0]}" for row in files.distinct().collect()]
